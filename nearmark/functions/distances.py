@@ -18,27 +18,34 @@ METRICS = ("l2", "ip", "cosine")
 
 CHUNK_ROWS = 1 << 15
 TILE_PAIRS = 1 << 22
-RESCORED_COMPONENTS = 1 << 16
+SMALL_TILE_PAIRS = 1 << 17
+TILE_ROWS = 256
+RESCORED_COMPONENTS = 1 << 14
 # Beyond these, single precision overflows or its error bound says nothing.
 LARGEST_SINGLE_VALUE = 1e15
 LARGEST_SINGLE_DIM = 50_000
 
 
-def _sum_in_order(terms: np.ndarray) -> np.ndarray:
-    """Row sums added left to right, which is bit for bit what the SQL expressions give."""
+def _dot_in_order(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row-wise inner products added left to right, which is bit for bit what the SQL expressions give."""
+    terms = np.multiply(left, right, dtype=np.float64)
     return np.cumsum(terms, axis=1, out=terms)[:, -1]
 
 
-def exact_scores(left: np.ndarray, right: np.ndarray, metric: str = "l2") -> np.ndarray:
-    """The score of each row of ``left`` against the same row of ``right``."""
-    if metric == "l2":
-        gaps = np.subtract(left, right, dtype=np.float64)
-        return _sum_in_order(np.square(gaps, out=gaps))
-    products = _sum_in_order(np.multiply(left, right, dtype=np.float64))
-    if metric == "ip":
-        return -products
-    lengths = [np.sqrt(_sum_in_order(np.square(side, dtype=np.float64))) for side in (left, right)]
-    return -products / (lengths[0] * lengths[1])
+def exact_scores(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray, metric: str = "l2") -> np.ndarray:
+    """The score of each pair of rows, worked out in portions that stay in the cache."""
+    scores, step = np.empty(len(left_rows)), max(1, RESCORED_COMPONENTS // left.shape[1])
+    for start in range(0, len(scores), step):
+        part = slice(start, start + step)
+        a, b = left.take(left_rows[part], 0), right.take(right_rows[part], 0)
+        if metric == "l2":
+            gaps = np.subtract(a, b, dtype=np.float64)
+            scores[part] = _dot_in_order(gaps, gaps)
+        elif metric == "ip":
+            scores[part] = -_dot_in_order(a, b)
+        else:
+            scores[part] = -_dot_in_order(a, b) / (np.sqrt(_dot_in_order(a, a)) * np.sqrt(_dot_in_order(b, b)))
+    return scores
 
 
 def chunks(rows: np.ndarray) -> list[np.ndarray]:
@@ -91,7 +98,7 @@ class ScoreEstimates:
 
     def tiles(self) -> Iterator[tuple[slice, np.ndarray]]:
         """Ranges of queries with their unshifted estimates against the whole base block."""
-        step = max(1, TILE_PAIRS // len(self.right))
+        step = max(1, SMALL_TILE_PAIRS // len(self.right), min(TILE_ROWS, TILE_PAIRS // len(self.right)))
         tile = np.empty((min(step, len(self.left)), len(self.right)), self.left.dtype)
         for start in range(0, len(self.left), step):
             rows = slice(start, min(start + step, len(self.left)))
@@ -103,12 +110,13 @@ class ScoreEstimates:
 
 
 def _kth_or_above(tile: np.ndarray, k: int) -> np.ndarray:
-    """Per row, a value that at least ``k`` entries, and not many more, stay at or below."""
+    """Per row, a value that at least ``k`` entries, and not many more, stay at or below.
+
+    The ``k``-th smallest of the minima of groups of columns is such a value, and cheap to find.
+    """
     rows, width = tile.shape
     if width < k:
         return np.full(rows, np.inf)
-    if k == 1:
-        return tile.min(axis=1)
     folds = width // max(8 * k, 256)
     if folds > 1:
         tile = tile[:, : width - width % folds].reshape(rows, folds, -1).min(axis=1)
@@ -118,13 +126,12 @@ def _kth_or_above(tile: np.ndarray, k: int) -> np.ndarray:
 def close_pairs(
     queries: np.ndarray, base: np.ndarray, k: int, metric: str = "l2", bounds: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield ``(query rows, base rows, exact scores)``, ordered by query row and base row.
+    """Yield ``(query rows, base rows, exact scores)``, ordered by query row.
 
     Every query's ``k`` best pairs and all their ties are among them, except for pairs that score
     worse than its entry in ``bounds``. A query's pairs all come in the same batch.
     """
     estimates = ScoreEstimates(queries, base, metric)
-    step = max(1, RESCORED_COMPONENTS // base.shape[1])
     for rows, tile in estimates.tiles():
         worst = estimates.widened(rows, _kth_or_above(tile, k) + estimates.shift[rows])
         if bounds is not None:
@@ -132,35 +139,41 @@ def close_pairs(
         cut = (estimates.widened(rows, worst) - estimates.shift[rows]).astype(tile.dtype)
         query_rows, base_rows = np.divmod(np.flatnonzero(tile <= cut[:, None]), len(base))
         query_rows += rows.start
-        scores = np.empty(len(query_rows))
-        for start in range(0, len(scores), step):
-            part = slice(start, start + step)
-            scores[part] = exact_scores(queries.take(query_rows[part], 0), base.take(base_rows[part], 0), metric)
-        if len(scores):
-            yield query_rows, base_rows, scores
-
-
-def nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centroid, ties going to the first, and its squared distance to it."""
-    cells, distances = np.empty(len(points), np.int32), np.empty(len(points))
-    for rows, candidates, scores in close_pairs(points, centroids, 1):
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        distances[rows[starts]] = np.minimum.reduceat(scores, starts)
-        tied = np.where(scores == distances[rows], candidates, len(centroids))
-        cells[rows[starts]] = np.minimum.reduceat(tied, starts)
-    return cells, distances
+        if len(query_rows):
+            yield query_rows, base_rows, exact_scores(queries, base, query_rows, base_rows, metric)
 
 
 def nearest_first(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """Each point's ``count`` nearest centroids, or all if there are fewer, nearest first."""
+    """Each point's ``count`` nearest centroids, or all if there are fewer; ties go to the first."""
     count = min(count, len(centroids))
     nearest = np.empty((len(points), count), np.int32)
-    for rows, candidates, scores in close_pairs(points, centroids, count):
-        point_rows, ids, padded_scores = side_by_side(rows, candidates, scores)
-        nearest[point_rows] = np.take_along_axis(ids, np.argsort(padded_scores, axis=1, kind="stable")[:, :count], axis=1)
+    for pairs in close_pairs(points, centroids, count):
+        rows, candidates, scores = side_by_side(*pairs)
+        nearest[rows] = best_of(candidates, scores, count)[0]
     return nearest
 
 
+def nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Like :func:`nearest_first` for one centroid, but only close calls are scored exactly."""
+    estimates = ScoreEstimates(points, centroids)
+    cells, close_call = np.empty(len(points), np.int32), np.empty(len(points), bool)
+    for rows, tile in estimates.tiles():
+        entries, row_starts = tile.reshape(-1), np.arange(0, tile.size, len(centroids))
+        cells[rows] = tile.argmin(axis=1)
+        best = entries[row_starts + cells[rows]] + estimates.shift[rows]
+        entries[row_starts + cells[rows]] = np.inf
+        runner_up = entries[row_starts + tile.argmin(axis=1)] + estimates.shift[rows]
+        close_call[rows] = runner_up <= estimates.widened(rows, estimates.widened(rows, best))
+    if close_call.any():
+        cells[close_call] = nearest_first(points[close_call], centroids, 1)[:, 0]
+    return cells
+
+
+def centroid_distances(points: np.ndarray, centroids: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each point's squared distance to the centroid of its cell."""
+    return exact_scores(points, centroids, np.arange(len(points)), cells)
+
+
 def side_by_side(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct values of the sorted ``rows``, each with a padded row of its ids and scores."""
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
@@ -191,3 +204,10 @@ def copy_groups(vectors: np.ndarray) -> np.ndarray:
     row_type = pa.binary(canonical.shape[1] * canonical.itemsize)
     rows = pa.Array.from_buffers(row_type, len(canonical), [None, pa.py_buffer(canonical)])
     return rows.dictionary_encode().indices.to_numpy()
+
+
+def may_have_copies(vectors: np.ndarray, count: int) -> bool:
+    """A quick guess at whether some vector occurs more than ``count`` times."""
+    with np.errstate(all="ignore"):
+        shadows = np.sort(vectors @ np.cos(np.arange(vectors.shape[1], dtype=vectors.dtype)))
+    return bool((shadows[count:] == shadows[:-count]).any())

@@ -12,13 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.distances import ScoreEstimates, chunks, close_pairs, copy_groups
+from nearmark.functions.distances import ScoreEstimates, chunks, close_pairs, copy_groups, squared_norms
 from nearmark.functions.sql import aggregate, over, with_columns
-from nearmark.functions.vectors import squared_l2
 from nearmark.operators.ordering import running_total
 from nearmark.operators.search import DEFAULT_DEPTH, QUERY, Queries
 from nearmark.operators.side_input import BlockTask
-from nearmark.operators.statistics import centres
 from nearmark.runtime import pin
 
 SUMMARY_POINTS = 500
@@ -26,20 +24,29 @@ SUMMARIES_PER_BATCH = 1000
 
 
 class _SmallestDistances(BlockTask):
-    """Counts the base rows at each of a query's ``k`` smallest distinct distances."""
+    """Counts the base rows at each of a query's ``k`` smallest distinct distances.
+
+    One more row per query, whose ``dist`` is null, counts all base rows and sums their distances.
+    """
+
+    SCHEMA = "dataset string, query_id bigint, dist double, n bigint, dist_sum double"
 
     def __init__(self, queries: pa.Table):
         self._queries, self._vectors = queries, arrow.to_matrix(queries["embedding"])
         self._k = queries["k"][0].as_py()
         self._bounds = np.full(len(queries), np.inf)
         self._tally = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        self._n_rows, self._dist_sums = 0, np.zeros(len(queries))
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:
-        vectors = arrow.to_matrix(block["embedding"])
-        _, distinct, copies = np.unique(copy_groups(vectors), return_index=True, return_counts=True)
-        for chunk, weights in zip(chunks(distinct), chunks(copies)):
-            pairs = close_pairs(self._vectors, vectors.take(chunk, 0), self._k, bounds=self._bounds)
-            self._count([(query_rows, dists, weights[base_rows]) for query_rows, base_rows, dists in pairs])
+        for vectors in chunks(arrow.to_matrix(block["embedding"])):
+            _, distinct, copies = np.unique(copy_groups(vectors), return_index=True, return_counts=True)
+            pairs = close_pairs(self._vectors, vectors.take(distinct, 0), self._k, bounds=self._bounds)
+            self._count([(query_rows, dists, copies[base_rows]) for query_rows, base_rows, dists in pairs])
+            # A sum of distances needs no pairs: it follows from the rows' centre and their scatter.
+            centre = vectors.mean(axis=0, dtype=np.float64)
+            self._dist_sums += len(vectors) * squared_norms(self._vectors - centre) + squared_norms(vectors - centre).sum()
+            self._n_rows += len(vectors)
         return ()
 
     def _count(self, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
@@ -51,20 +58,27 @@ class _SmallestDistances(BlockTask):
         self._bounds[rows[places == self._k - 1]] = dists[places == self._k - 1]
         self._tally = tuple(column[places < self._k] for column in (rows, dists, counts))
 
-    def finish(self) -> Iterable[pa.RecordBatch]:
-        rows, dists, counts = self._tally
-        return [arrow.extended(self._queries, QUERY, rows, dist=dists, n=counts)]
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        (rows, dists, counts), size = self._tally, len(self._vectors)
+        yield arrow.extended(self._queries, QUERY, rows, dist=dists, n=counts, dist_sum=np.zeros(len(rows)))
+        overall = {"dist": pa.nulls(size, pa.float64()), "n": np.full(size, self._n_rows), "dist_sum": self._dist_sums}
+        yield arrow.extended(self._queries, QUERY, **overall)
 
 
 def smallest_distances(base: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Each query's smallest distances ``dist``, with ``n`` base rows at and ``n_closer`` below each.
 
     The counts are complete up to the distance of the ``k``-th base row that differs from the query.
+    ``mean_dist`` is the query's mean distance to the whole base.
     """
-    partial = Queries(queries, k + 1).compare(base, _SmallestDistances, "dataset string, query_id bigint, dist double, n bigint")
-    leading = with_columns(partial, place=f"dense_rank() {over(QUERY, 'dist')}").where(f"place <= {k + 1}")
-    counts = aggregate(leading, [*QUERY, "dist"], n="sum(n)")
-    return with_columns(counts, n_closer=f"sum(n) {over(QUERY, 'dist')} - n")
+    partial = Queries(queries, k + 1).compare(base, _SmallestDistances, _SmallestDistances.SCHEMA)
+    leading = with_columns(partial, place=f"dense_rank() {over(QUERY, 'dist NULLS FIRST')}").where(f"place <= {k + 2}")
+    counts = with_columns(
+        aggregate(leading, [*QUERY, "dist"], n="sum(n)", dist_sum="sum(dist_sum)"),
+        mean_dist=f"first(dist_sum / n) {over(QUERY, 'dist NULLS FIRST')}",
+        n_closer=f"sum(IF(dist IS NULL, 0, n)) {over(QUERY, 'dist NULLS FIRST')} - n",
+    )
+    return counts.where("dist IS NOT NULL").drop("dist_sum")
 
 
 def boundary_ties(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH) -> DataFrame:
@@ -87,27 +101,20 @@ def boundary_ties(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH) -
 
 
 def hardness(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH) -> DataFrame:
-    """Relative contrast, and the local intrinsic dimension from the ``k`` smallest positive distances.
-
-    A query's mean distance needs no pairs: it is its distance to the base's centre plus the spread.
-    """
+    """Relative contrast, and the local intrinsic dimension from the ``k`` smallest positive distances."""
     equal_rows = f"sum(IF(dist = 0, n, 0)) {over(QUERY)}"
     taken = with_columns(
         smallest_distances(base, queries, k),
         taken=f"IF(dist = 0, 0, greatest(0, least(n, {k} + {equal_rows} - n_closer)))",
     )
-    nearby = aggregate(
+    return aggregate(
         with_columns(taken, radius=f"max(IF(taken > 0, dist, NULL)) {over(QUERY)}"),
         QUERY,
         nearest_dist="min(dist)",
+        mean_dist="first(mean_dist)",
+        contrast="sqrt(try_divide(first(mean_dist), min(dist)))",
         lid="try_divide(2 * sum(taken), sum(IF(taken > 0, taken * ln(radius / dist), NULL)))",
     )
-    overall = queries.join(centres(base), "dataset").selectExpr(
-        *QUERY, f"{squared_l2('embedding', 'centre')} + spread AS mean_dist"
-    )
-    return nearby.join(overall, list(QUERY)).selectExpr(
-        *QUERY, "nearest_dist", "mean_dist", "sqrt(try_divide(mean_dist, nearest_dist)) AS contrast", "lid"
-    )
 
 
 class _DistanceSummary(BlockTask):

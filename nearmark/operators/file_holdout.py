@@ -54,14 +54,14 @@ class FileHoldout:
     ``SEED:POSITION``; 'numpy' reproduces splits made with NumPy's ``Generator.choice``.
     """
 
-    def __init__(self, sizes: DataFrame, total_rows: int, seed: int = DEFAULT_SEED, sampler: str = "hash"):
+    def __init__(self, sizes: DataFrame, total_rows: int, most_held: int, seed: int = DEFAULT_SEED, sampler: str = "hash"):
         if sampler not in SAMPLERS:
             raise ValueError(f"sampler must be one of {SAMPLERS}, not {sampler!r}")
         if sampler == "numpy":
             drawn = _drawn_by_numpy(sizes, seed)
         else:
             candidates = positions(sizes, "n_rows", "source_id", total_rows)
-            drawn = draw_ids(candidates, ["dataset", "n_held"], "source_id", "n_held", seed)
+            drawn = draw_ids(candidates, ["n_held", "dataset"], "source_id", most_held, seed, fewer="n_held")
         every_span = sizes.selectExpr(
             "dataset", f"explode(sequence(0L, (n_rows - 1) DIV {SPAN_ROWS})) AS span", "n_rows", "NULL AS source_id"
         )

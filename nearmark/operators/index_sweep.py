@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
 from nearmark.functions.centroids import SAMPLE_BYTES, fit_sample, in_sample
-from nearmark.functions.distances import nearest_centroids, nearest_first
+from nearmark.functions.distances import nearest_centroid, nearest_first
 from nearmark.functions.sql import aggregate, over, with_columns
 from nearmark.operators.cleaning import once
 from nearmark.operators.search import QUERY, nearest_lists
@@ -63,7 +63,7 @@ class _Assign(_IndexTask):
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:
         vectors = arrow.to_matrix(block["embedding"])
-        cells = np.column_stack([nearest_centroids(vectors, centroids)[0] for centroids in self._indexes])
+        cells = np.column_stack([nearest_centroid(vectors, centroids) for centroids in self._indexes])
         counts = np.broadcast_to(np.array([len(centroids) for centroids in self._indexes], np.int32), cells.shape)
         return [arrow.extended(block, ["dataset", "vec_id"], n_cells=arrow.to_lists(counts), cell=arrow.to_lists(cells))]
 

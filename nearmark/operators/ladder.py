@@ -24,7 +24,7 @@ def ladder_lists(base: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     The rows that a rung adds are searched once, and their lists count for that rung and all above.
     """
     numbering, stretch = Numbering(base, ["dataset"], "vec_id"), "concat(rung, ':', dataset)"
-    placed = with_columns(numbering.rows("vec_id"), rung=_rung("vec_id"))
+    placed = with_columns(numbering.place(base, "vec_id"), rung=_rung("vec_id"))
     asked = queries.join(numbering.sizes(), "dataset").selectExpr("*", f"explode(sequence({FIRST_RUNG}, {_rung('total - 1')})) AS rung")
     added = nearest_lists(
         with_columns(placed, stretch=stretch), with_columns(asked, stretch=stretch), k, within="stretch", by=[*QUERY, "total", "rung"]

@@ -39,44 +39,56 @@ def running_total(table: Pinned, keys: Sequence[str], order: str, weight: str, o
 
 
 class Numbering:
-    """Positions from 0, without gaps, of each group's rows in the order of an integer column.
+    """Positions from 0, without gaps, of each group's distinct ids in ascending order.
 
-    Rows equal in ``keys`` and ``order`` are taken for copies, and one of them stays. Spans are
-    counted right away, from the ids alone; the rows themselves are later shuffled once.
+    The ids are read once and kept as bit masks, 64 to a word, so that little more than a bit per
+    id is shuffled and stored. ``keys`` must not be null.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: str):
-        self._keys, self._order, self._columns = list(keys), order, rows.columns
-        self._rows = with_columns(rows, span=f"shiftright({order}, {SPAN_BITS})")
-        ids = self._rows.select(*keys, "span", order).repartition(*keys, "span")
-        self._spans = pin(aggregate(ids, [*keys, "span"], span_rows=f"count(DISTINCT {order})"))
+    def __init__(self, ids: DataFrame, keys: Sequence[str], order: str):
+        self._keys, self._order = list(keys), order
+        bits = ids.selectExpr(*keys, f"shiftright({order}, 6) AS word", f"shiftleft(1L, int({order} & 63)) AS bit")
+        words = with_columns(aggregate(bits, [*keys, "word"], mask="bit_or(bit)"), span=f"shiftright(word, {SPAN_BITS - 6})")
+        masks = "sort_array(collect_list(struct(word, mask)))"
+        self._spans = pin(aggregate(words, ["span", *keys], span_rows="sum(bit_count(mask))", words=masks), n_ids="sum(span_rows)")
+        self._starts = running_total(self._spans, keys, "span", "span_rows", 64 - SPAN_BITS)
 
     def sizes(self) -> DataFrame:
-        """Each group's number of rows, as ``total``, ready to be joined."""
+        """Each group's number of ids, as ``total``, ready to be joined."""
         return self._spans.as_lookup(aggregate(self._spans.frame, self._keys, total="sum(span_rows)"))
 
-    def rows(self, name: str, limit: str | None = None) -> DataFrame:
-        """The rows with their position as column ``name``.
+    def ids(self, name: str) -> DataFrame:
+        """The keys, every id, its position as column ``name`` and its group's ``total``.
 
-        ``limit`` keeps only that many of each group; it is SQL over the keys and ``total``.
+        Spark takes the result for as small as the masks, so joins must not let it be broadcast.
         """
-        starts = running_total(self._spans, self._keys, "span", "span_rows", 64 - SPAN_BITS)
+        members = "flatten(transform(words, w -> filter(sequence(64 * w.word, 64 * w.word + 63), (id, bit) -> getbit(w.mask, bit) = 1)))"
+        spans = spread(self._starts, self._spans.measures["n_ids"] or 0)
+        each = spans.selectExpr(*self._keys, "before", "total", f"posexplode({members}) AS (place, {self._order})")
+        return each.selectExpr(*self._keys, self._order, f"before + place AS {name}", "total")
+
+    def place(self, rows: DataFrame, name: str, limit: str | None = None) -> DataFrame:
+        """Give ``rows``, which hold all ids of their groups, their position as column ``name``.
+
+        Rows with the same id are taken for copies, and one of them stays. They come out in runs of
+        consecutive positions. ``limit``, SQL over the keys and ``total``, keeps only that many.
+        """
+        starts, span_keys = self._starts.drop("words", "span_rows"), ["span", *self._keys]
         if limit is not None:
             starts = starts.where(f"before < {limit}")
-        span_keys = ["span", *self._keys]
         in_span = over(span_keys, self._order)
         numbered = with_columns(
-            self._rows.join(self._spans.as_lookup(starts), span_keys),
+            with_columns(rows, span=f"shiftright({self._order}, {SPAN_BITS})").join(self._spans.as_lookup(starts), span_keys),
             row_position=f"before + dense_rank() {in_span} - 1",
             is_copy=f"{self._order} <=> lag({self._order}) {in_span}",
         )
         kept = numbered.where("NOT is_copy" if limit is None else f"NOT is_copy AND row_position < {limit}")
-        return kept.selectExpr(*(column for column in self._columns if column != name), f"row_position AS {name}")
+        return kept.selectExpr(*(column for column in rows.columns if column != name), f"row_position AS {name}")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str, limit: str | None = None) -> DataFrame:
-    """Give each distinct row its position within its group; see :class:`Numbering`."""
-    return Numbering(rows, keys, order).rows(name, limit)
+    """Give each distinct row its position within its group; see :meth:`Numbering.place`."""
+    return Numbering(rows, keys, order).place(rows, name, limit)
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int | str) -> DataFrame:

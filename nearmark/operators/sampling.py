@@ -7,45 +7,60 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nearmark.functions.sql import aggregate, over, with_columns
-from nearmark.operators.ordering import number_rows
-from nearmark.runtime import pin
+from nearmark.operators.ordering import Numbering
+from nearmark.runtime import Pinned, pin
 
 DEFAULT_SEED = 42
+# Up to this rank, Spark cuts every partition to its leading rows before it shuffles them.
+LARGEST_PARTIAL_RANK = 1000
 BUCKET_DIGITS = 3
 
 
-def draw_ids(rows: DataFrame, keys: Sequence[str], id_column: str, size: int | str, seed: int = DEFAULT_SEED) -> DataFrame:
+def _lot(id_column: str, seed: int) -> str:
+    return f"md5(concat('{int(seed)}:', {id_column}))"
+
+
+def draw_ids(
+    rows: DataFrame, keys: Sequence[str], id_column: str, size: int, seed: int = DEFAULT_SEED, fewer: str = "NULL"
+) -> DataFrame:
     """Draw ``size`` distinct ids from each group: those with the smallest MD5 of ``SEED:ID``.
 
-    ``size`` is a number, or SQL over the keys and ``total``, the group's number of distinct ids.
-    The draw depends on nothing but the seed and the ids. No task sorts a whole group: ids fall
-    into 4,096 buckets by their first hash digits, and only the leading buckets are ranked.
+    ``fewer`` is SQL over the keys for groups that are to give less. The draw depends on nothing
+    but the seed and the ids, and no task sorts a whole group.
     """
-    lot = f"md5(concat('{int(seed)}:', {id_column}))"
-    bucket_keys = [*keys, "bucket"]
-    bucket = f"int(conv(left({lot}, {BUCKET_DIGITS}), 16, 10))"
+    quota = f"least({size}, {fewer})"
+    if size > LARGEST_PARTIAL_RANK:
+        return _draw_many(rows, keys, id_column, quota, seed)
+    ranked = with_columns(rows.select(*keys, id_column), place=f"dense_rank() {over(keys, _lot(id_column, seed))}")
+    return ranked.where(f"place <= {size} AND place <= {quota}").select(*keys, id_column).distinct()
+
+
+def _draw_many(rows: DataFrame, keys: Sequence[str], id_column: str, quota: str, seed: int) -> DataFrame:
+    """Count ids in 4,096 buckets by their first hash digits, and rank only within the leading buckets."""
+    bucket_keys, bucket = ["bucket", *keys], f"int(conv(left({_lot(id_column, seed)}, {BUCKET_DIGITS}), 16, 10))"
     # Declaring the bucket non-null spares the join a filter that would hash every id again.
     ids = rows.selectExpr(*keys, id_column, f"coalesce({bucket}, 0) AS bucket").repartition(*bucket_keys).distinct()
-    buckets = with_columns(
-        aggregate(ids, bucket_keys, bucket_ids="count(*)"),
-        before=f"sum(bucket_ids) {over(keys, 'bucket')} - bucket_ids",
-        total=f"sum(bucket_ids) {over(keys)}",
-    )
-    quotas = buckets.selectExpr(*bucket_keys, f"({size}) - before AS quota").where("quota > 0")
-    leading = ids.join(quotas.hint("shuffle_hash"), bucket_keys)
-    ranked = with_columns(leading, place=f"row_number() {over(bucket_keys, lot)}")
+    before = f"sum(bucket_ids) {over(keys, 'bucket')} - bucket_ids"
+    quotas = aggregate(ids, bucket_keys, bucket_ids="count(*)").selectExpr(*bucket_keys, f"{quota} - ({before}) AS quota")
+    leading = ids.join(quotas.where("quota > 0").hint("shuffle_hash"), bucket_keys)
+    ranked = with_columns(leading, place=f"row_number() {over(bucket_keys, _lot(id_column, seed))}")
     return ranked.where("place <= quota").select(*keys, id_column)
 
 
-def assign_roles(rows: DataFrame, keys: Sequence[str], id_column: str, size: int | str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``role``: 'query' for the rows of ``size`` drawn ids per group, 'base' for the rest.
+def assign_roles(rows: DataFrame, drawn: Pinned) -> DataFrame:
+    """Add ``role``: 'query' for the rows whose keys and id were ``drawn``, 'base' for the rest."""
+    queries = drawn.as_lookup().selectExpr("*", "'query' AS role")
+    return with_columns(rows.join(queries, drawn.frame.columns, "left"), role="coalesce(role, 'base')")
 
-    The sides are disjoint by id; equal vectors may land on both.
-    """
-    drawn = pin(draw_ids(rows, keys, id_column, size, seed).selectExpr("*", "'query' AS role"))
-    return with_columns(rows.join(drawn.as_lookup(), [id_column, *keys], "left"), role="coalesce(role, 'base')")
 
+def hold_out(
+    rows: DataFrame, keys: Sequence[str], id_column: str, size: int, seed: int = DEFAULT_SEED, fewer: str = "NULL"
+) -> DataFrame:
+    """Split each group into drawn queries and the remaining base; ``fewer`` may use the group's ``total``.
 
-def hold_out(rows: DataFrame, keys: Sequence[str], id_column: str, size: int | str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Like :func:`assign_roles`, and add ``new_id``, which numbers each side from 0 in id order."""
-    return number_rows(assign_roles(rows, keys, id_column, size, seed), [*keys, "role"], id_column, "new_id")
+    Adds ``role`` and ``new_id``, which numbers each side from 0 in id order. The sides are disjoint
+    by id; equal vectors may land on both.
+    """
+    ids = Numbering(rows, keys, id_column).ids("position")
+    drawn = pin(draw_ids(ids, ["total", *keys], id_column, size, seed, fewer).drop("total"))
+    return Numbering(assign_roles(ids, drawn), [*keys, "role"], id_column).place(assign_roles(rows, drawn), "new_id")

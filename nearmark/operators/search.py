@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.distances import METRICS, best_of, chunks, close_pairs, copy_groups, side_by_side
+from nearmark.functions.distances import METRICS, best_of, chunks, close_pairs, copy_groups, may_have_copies, side_by_side
 from nearmark.functions.sql import schema_with
 from nearmark.operators.side_input import BlockTask, TaskFactory, map_tiles, map_with_broadcast
 from nearmark.runtime import broadcast_limit, pin, row_bytes
@@ -43,13 +43,12 @@ class _Lists:
 
 
 def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-    """The rows that could be in a top ``k``: each id once, and of equal vectors the first ``k``."""
+    """The rows that could be in a top ``k``: each id once, and of many equal vectors the first ``k``."""
     _, rows = np.unique(ids, return_index=True)
-    copies = copy_groups(vectors)[rows]
-    sizes = np.bincount(copies)
-    if sizes.max() <= k:
+    if not may_have_copies(vectors, k):
         return rows
-    return rows[np.argsort(copies, kind="stable")][arrow.places_in_runs(sizes) < k]
+    copies = copy_groups(vectors)[rows]
+    return rows[np.argsort(copies, kind="stable")][arrow.places_in_runs(np.bincount(copies)) < k]
 
 
 class _TopK(BlockTask):

@@ -20,6 +20,7 @@ from nearmark.runtime import Pinned, pin, row_bytes, task_count
 
 BLOCK_SIZE_SETTING = "spark.nearmark.blockBytes"
 DEFAULT_BLOCK_BYTES = 48 << 20
+BUFFER_BYTES = 16 << 20
 SMALLEST_SIDE_BLOCK_ROWS = 512
 TASKS_PER_SLOT = 4
 
@@ -56,7 +57,7 @@ def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, sch
     The number of tasks follows the cluster and not the data, and so does the volume of what the
     tasks gather.
     """
-    spark, block_bytes = rows.sparkSession, _block_bytes(rows)
+    spark, block_bytes = rows.sparkSession, min(_block_bytes(rows), BUFFER_BYTES)
     shipped = spark.sparkContext.broadcast(side.toArrow())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

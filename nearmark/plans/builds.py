@@ -127,6 +127,7 @@ class Build:
             plan,
             n_files="count_if(problem IS NULL)",
             corpus_rows="coalesce(sum(IF(problem IS NULL AND n_held IS NOT NULL, n_rows, 0)), 0)",
+            most_held="coalesce(max(IF(problem IS NULL, n_held, NULL)), 1)",
         )
 
     @cached_property
@@ -140,7 +141,8 @@ class Build:
     @cached_property
     def _holdout(self) -> FileHoldout:
         sizes = self._files.frame.where("n_held IS NOT NULL AND role = 'base'").select("dataset", "source.n_rows", "n_held")
-        return FileHoldout(sizes, self._plan.measures["corpus_rows"], self._seed, self._sampler)
+        measures = self._plan.measures
+        return FileHoldout(sizes, measures["corpus_rows"], measures["most_held"], self._seed, self._sampler)
 
     def _slabs(self, due: Pinned) -> DataFrame:
         """The content of the ``due`` files."""

@@ -8,8 +8,8 @@ from nearmark.functions.files import dataset_file, safe_name, signature
 from nearmark.functions.sql import aggregate, over, with_columns
 from nearmark.functions.vectors import is_usable, padded_ids
 from nearmark.operators.cleaning import FAULT, usable, with_dim
-from nearmark.operators.ordering import number_rows
-from nearmark.operators.sampling import DEFAULT_SEED, assign_roles
+from nearmark.operators.ordering import Numbering
+from nearmark.operators.sampling import DEFAULT_SEED, assign_roles, draw_ids
 from nearmark.operators.search import DEFAULT_DEPTH, ranked
 from nearmark.plans.inputs import vectors_by_role
 from nearmark.plans.validation import validate
@@ -22,26 +22,32 @@ from nearmark.sources.tables import read_table
 from nearmark.storage import Folder
 
 
-def _export(rows: DataFrame, group: str, id_column: str, layout: str, folder: Folder) -> DataFrame:
-    """Write each group's ``embedding`` values in id order to a file of its own, and read them back.
+def _export(rows: DataFrame, origins: DataFrame, layout: str, folder: Folder) -> DataFrame:
+    """Write each group's ``embedding`` values to a file of its own by ``record_no``, and read them back.
 
-    Returns every record's position, the id that it came from, its offset and its digest.
+    ``origins`` has the group, an id and ``record_no``. Returns it with each record's offset and digest.
     """
-    numbered = pin(number_rows(rows, [group], id_column, "record_no")).frame
-    slabs = encode(numbered.selectExpr(group, "record_no AS vec_id", "embedding"), layout)
+    group, id_column, _ = origins.columns
+    slabs = encode(rows.selectExpr(group, "record_no AS vec_id", "embedding"), layout)
     written = write_or_report(with_columns(slabs, file_path=f"concat({safe_name(group)}, '.{layout}')"), folder)
     records = split_records(read_back(written, folder), [group]).selectExpr(
         group, "vec_id AS record_no", "vec_id * length(record) AS byte_offset", "md5(record) AS record_md5"
     )
-    origins = numbered.drop("embedding").hint("merge")
-    return records.join(origins, ["record_no", group]).select(group, "record_no", id_column, "byte_offset", "record_md5")
+    traced = records.join(origins.hint("merge"), ["record_no", group])
+    return traced.select(group, "record_no", id_column, "byte_offset", "record_md5")
 
 
 def _export_base(vectors: DataFrame, reason: str, layout: str, folder: Folder) -> DataFrame:
-    """Export the vectors for which the SQL ``reason`` is null; the others go to ``rows_left_out``."""
-    judged = with_columns(vectors, reason=reason)
-    report(judged.where("reason IS NOT NULL").select("dataset", "vec_id", "reason").distinct(), folder, "rows_left_out")
-    return _export(judged.where("reason IS NULL").select("dataset", "vec_id", "embedding"), "dataset", "vec_id", layout, folder)
+    """Export the vectors for which the SQL ``reason`` is null; the others go to ``rows_left_out``.
+
+    Numbering each reason's ids apart lets one scan serve both the positions and the report.
+    """
+    judged = with_columns(vectors, reason=f"coalesce({reason}, '')").select("dataset", "reason", "vec_id", "embedding")
+    numbering = Numbering(judged, ["dataset", "reason"], "vec_id")
+    ids = numbering.ids("record_no")
+    report(ids.where("reason != ''").select("dataset", "vec_id", "reason"), folder, "rows_left_out")
+    origins = ids.where("reason = ''").select("dataset", "vec_id", "record_no")
+    return _export(numbering.place(judged.where("reason = ''"), "record_no"), origins, layout, folder)
 
 
 def write_fvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -62,7 +68,9 @@ def write_ivecs(spark: SparkSession, tables: str, output: str | None = None, k:
     """Export the published lists as ``SUITE.ivecs``, padded to ``k``; a suite with an id beyond int32 is refused."""
     published = read_table(spark, tables, "neighbor_lists").where("origin = 'published'")
     lists = published.selectExpr("suite", "query_id", f"{padded_ids('neighbor_ids', k)} AS embedding")
-    return _export(lists, "suite", "query_id", "ivecs", output_folder(spark, output, "export"))
+    numbering = Numbering(lists, ["suite"], "query_id")
+    origins = numbering.ids("record_no").drop("total")
+    return _export(numbering.place(lists, "record_no"), origins, "ivecs", output_folder(spark, output, "export"))
 
 
 def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, k: int = DEFAULT_DEPTH) -> Pinned:
@@ -73,23 +81,24 @@ def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, k: int = DEF
     has changed. Returns the datasets' searches, which name their ground-truth files.
     """
     digests = vectors.selectExpr("row_id", "dataset", "role", "size(embedding) AS dim", "xxhash64(row_id, embedding) AS digest")
-    sides = aggregate(digests.distinct(), ["dataset", "role"], dim="bigint(max(dim))", n_rows="count(*)", digest="bit_xor(digest)")
+    digests = pin(digests.distinct()).frame
+    sides = aggregate(digests, ["dataset", "role"], dim="bigint(max(dim))", n_rows="count(*)", digest="bit_xor(digest)")
     files = pin(
         with_columns(sides, n_sides=f"count(*) {over(['dataset'])}", layout="'fvecs'")
         .where("n_sides = 2")
         .selectExpr("*", f"{dataset_file('dataset', 'role', 'layout')} AS file_path", f"{signature('n_rows', 'digest')} AS signature")
     )
-    _write_sides(vectors, target.unfinished(files), target.folder)
+    _write_sides(vectors, digests, target.unfinished(files), target.folder)
     searches = pin(plan_searches(files.frame, k))
     target.write_ground_truth(target.store, searches, k)
     validate(target.store, target.folder)
     return searches
 
 
-def _write_sides(vectors: DataFrame, due: Pinned, folder: Folder) -> None:
+def _write_sides(vectors: DataFrame, ids: DataFrame, due: Pinned, folder: Folder) -> None:
     if due.rows:
         side = ["dataset", "role"]
-        numbered = number_rows(vectors.join(due.as_lookup(), side, "left_semi"), side, "row_id", "vec_id")
+        numbered = Numbering(ids, side, "row_id").place(vectors.join(due.as_lookup(), side, "left_semi"), "vec_id")
         slabs = encode(numbered.select(*side, "vec_id", "embedding"), "fvecs")
         write_files(slabs.join(due.as_lookup().select(*side, *OUTPUT, "n_rows"), side), folder)
 
@@ -121,9 +130,7 @@ def build_from_embeddings(
     """
     table = read_table(spark, tables, "embeddings")
     dim = aggregate(table.where("array_size(embedding) > 0"), [], dim="min_by(size(embedding), vec_id)").first().dim
-    vectors = table.where(is_usable("embedding", str(dim or 0)))
-    sides = assign_roles(vectors, [], "vec_id", num_queries, seed).selectExpr(
-        "'embeddings' AS dataset", "role", "vec_id AS row_id", "embedding"
-    )
+    vectors = table.where(is_usable("embedding", str(dim or 0))).selectExpr("'embeddings' AS dataset", "vec_id AS row_id", "embedding")
+    sides = assign_roles(vectors, pin(draw_ids(vectors, ["dataset"], "row_id", num_queries, seed)))
     target = BenchmarkFolder(spark, output_folder(spark, output, "benchmarks"))
     return ranked(target.neighbor_lists(publish_benchmarks(sides, target, k))).drop("dataset")

@@ -8,7 +8,7 @@ from nearmark.functions.sql import over, with_columns
 from nearmark.functions.vectors import INTEGER_TYPES, narrowed, norm, unit_vector
 from nearmark.operators import pairs
 from nearmark.operators.cleaning import once, usable
-from nearmark.operators.ordering import first_rows, number_rows
+from nearmark.operators.ordering import Numbering, first_rows
 from nearmark.operators.sampling import DEFAULT_SEED, draw_ids, hold_out
 from nearmark.plans.inputs import usable_vectors, vectors_by_role
 from nearmark.runtime import output_folder, pin
@@ -46,28 +46,29 @@ def exclude_rows(spark: SparkSession, tables: str) -> DataFrame:
 def reindex_dense(spark: SparkSession, tables: str) -> DataFrame:
     """The position that each usable base vector has once all others are removed."""
     ids = usable_vectors(spark, tables, "base").selectExpr("dataset", "vec_id AS source_id")
-    return number_rows(ids, ["dataset"], "source_id", "new_id").select("dataset", "new_id", "source_id")
+    return Numbering(ids, ["dataset"], "source_id").ids("new_id").select("dataset", "new_id", "source_id")
 
 
 def remap_neighbor_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Proposed ids rewritten to the positions of :func:`reindex_dense`; null where the row is gone."""
     proposed = read_table(spark, tables, "candidate_pairs").where("vec_id IS NOT NULL").withColumnRenamed("vec_id", "old_id")
     mapping = reindex_dense(spark, tables).withColumnRenamed("source_id", "old_id")
-    return proposed.distinct().join(mapping, ["old_id", "dataset"], "left").select("dataset", "query_id", "old_id", "new_id")
+    return proposed.distinct().join(mapping.hint("merge"), ["old_id", "dataset"], "left").select("dataset", "query_id", "old_id", "new_id")
 
 
 def holdout_split(
     spark: SparkSession,
     tables: str,
     output: str | None = None,
-    size: int | str = "least(1000, total DIV 10)",
+    size: int = 1000,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Split each collection into seeded queries and a compacted base, both renumbered from 0.
 
-    The table ``holdout`` gets a partition for each of the two roles.
+    No collection gives up more than a tenth of its rows. The table ``holdout`` gets a partition
+    for each of the two roles.
     """
-    sides = hold_out(usable_vectors(spark, tables, "base"), ["dataset"], "vec_id", size, seed)
+    sides = hold_out(usable_vectors(spark, tables, "base"), ["dataset"], "vec_id", size, seed, fewer="total DIV 10")
     table = VersionedTable(spark, output_folder(spark, output, "holdout") / "holdout")
     return table.replace(sides.selectExpr("dataset", "role", "new_id", "vec_id AS source_id", "embedding"), partition_by=["role"])
 
