@@ -8,11 +8,18 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Column = pa.Array | pa.ChunkedArray
 Rows = pa.Table | pa.RecordBatch
 
 
+def schema_of(ddl: str) -> pa.Schema:
+    """The Arrow schema that Spark expects for a DDL string. It takes a session, so call it before the task."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def _whole(column: Column) -> pa.Array:
     if isinstance(column, pa.Array):
         return column

@@ -26,6 +26,11 @@ def is_usable(vector: str, dim: str) -> str:
     return f"(coalesce(array_size({vector}) = {dim}, false) AND {is_finite(vector)})"
 
 
+def has_score(vector: str, metric: str) -> str:
+    """Whether the vector can be compared under ``metric``: it is finite and, for the cosine, not zero."""
+    return f"({is_finite(vector)} AND ({metric} != 'cosine' OR array_max({vector}) > 0 OR array_min({vector}) < 0))"
+
+
 def squared_l2(left: str, right: str) -> str:
     """The sum of squared differences, added from the first component to the last."""
     differences = f"zip_with({left}, {right}, (x, y) -> double(x) - double(y))"

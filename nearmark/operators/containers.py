@@ -8,7 +8,7 @@ from nearmark.functions.sql import aggregate, first_label
 
 # The array that plays each role. Names match exactly.
 ARRAY_NAMES = {"base": "train", "query": "test", "groundtruth": "neighbors"}
-_KNOWN = tuple(ARRAY_NAMES.values())
+KNOWN_ARRAYS = tuple(ARRAY_NAMES.values())
 
 
 def to_roles(rows: DataFrame, k: int) -> DataFrame:
@@ -17,7 +17,7 @@ def to_roles(rows: DataFrame, k: int) -> DataFrame:
     A null component becomes NaN. An id that is null or does not fit becomes the padding id -1.
     """
     ids = f"transform(slice(cells, 1, {k}), id -> coalesce(try_cast(id AS int), -1))"
-    return rows.where(f"array_name IN {_KNOWN}").selectExpr(
+    return rows.where(f"array_name IN {KNOWN_ARRAYS}").selectExpr(
         "container",
         first_label({role: f"array_name = '{name}'" for role, name in ARRAY_NAMES.items()}) + " AS role",
         "row_no",
@@ -28,5 +28,5 @@ def to_roles(rows: DataFrame, k: int) -> DataFrame:
 
 def missing_arrays(rows: DataFrame) -> DataFrame:
     """One row for each known array that a container lacks."""
-    present = aggregate(rows, ["container"], names=f"collect_set(array_name) FILTER (WHERE array_name IN {_KNOWN})")
-    return present.selectExpr("container", f"explode(array_except(array{_KNOWN}, names)) AS array_name")
+    present = aggregate(rows, ["container"], names=f"collect_set(array_name) FILTER (WHERE array_name IN {KNOWN_ARRAYS})")
+    return present.selectExpr("container", f"explode(array_except(array{KNOWN_ARRAYS}, names)) AS array_name")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
 from nearmark.functions.sql import aggregate, schema_with
-from nearmark.operators.ordering import positions, running_total, spread
+from nearmark.operators.ordering import NARROW_ROW_BYTES, positions, running_total
 from nearmark.operators.sampling import DEFAULT_SEED, draw_ids
-from nearmark.runtime import pin
+from nearmark.runtime import pin, spread
 from nearmark.sources.layouts import ROW_BYTES
 
 SPAN_ROWS = 1 << 16
@@ -95,6 +95,6 @@ class FileHoldout:
         """``dataset``, each base row's ``new_id``, and the ``source_id`` that it had in the file."""
         start = f"span * {SPAN_ROWS}"
         kept = f"array_except(sequence({start}, least({start} + {SPAN_ROWS}, n_rows) - 1), held)"
-        spans = spread(self._index, self._total_rows)
+        spans = spread(self._index, self._total_rows * NARROW_ROW_BYTES)
         rows = spans.selectExpr("dataset", f"{start} - before AS first_id", f"posexplode({kept}) AS (place, source_id)")
         return rows.selectExpr("dataset", "first_id + place AS new_id", "source_id")

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nearmark.functions.sql import aggregate, over, with_columns
-from nearmark.runtime import Pinned, pin, task_count
+from nearmark.runtime import Pinned, pin, spread
 
 SPAN_BITS = 12
 LARGEST_WINDOW_ROWS = 1 << 20
@@ -58,12 +59,9 @@ class Numbering:
         return self._spans.as_lookup(aggregate(self._spans.frame, self._keys, total="sum(span_rows)"))
 
     def ids(self, name: str) -> DataFrame:
-        """The keys, every id, its position as column ``name`` and its group's ``total``.
-
-        Spark takes the result for as small as the masks, so joins must not let it be broadcast.
-        """
+        """The keys, every id, its position as column ``name`` and its group's ``total``."""
         members = "flatten(transform(words, w -> filter(sequence(64 * w.word, 64 * w.word + 63), (id, bit) -> getbit(w.mask, bit) = 1)))"
-        spans = spread(self._starts, self._spans.measures["n_ids"] or 0)
+        spans = spread(self._starts, (self._spans.measures["n_ids"] or 0) * NARROW_ROW_BYTES)
         each = spans.selectExpr(*self._keys, "before", "total", f"posexplode({members}) AS (place, {self._order})")
         return each.selectExpr(*self._keys, self._order, f"before + place AS {name}", "total")
 
@@ -101,10 +99,9 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int | st
     return number_rows(rows, keys, order, "place", str(count)).drop("place")
 
 
-def spread(seeds: DataFrame, total: int) -> DataFrame:
-    """Deal out few rows that are about to be exploded into ``total`` narrow ones."""
-    tasks = task_count(seeds.sparkSession, total * NARROW_ROW_BYTES)
-    return seeds.repartition(tasks) if tasks > 1 else seeds
+def in_runs(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Shuffle rows so that each task holds long runs of consecutive positions."""
+    return rows.repartition(*keys, F.expr(f"shiftright({position}, {SPAN_BITS})")).sortWithinPartitions(*keys, position)
 
 
 def positions(counts: DataFrame, count: str, name: str, total: int) -> DataFrame:
@@ -115,4 +112,4 @@ def positions(counts: DataFrame, count: str, name: str, total: int) -> DataFrame
     width = 1 << SPAN_BITS
     spans = counts.where(f"{count} > 0").selectExpr("*", f"explode(sequence(0L, {count} - 1, {width}L)) AS span")
     each = f"explode(sequence(span, least(span + {width}, {count}) - 1)) AS {name}"
-    return spread(spans, total).selectExpr(*counts.columns, each)
+    return spread(spans, total * NARROW_ROW_BYTES).selectExpr(*counts.columns, each)

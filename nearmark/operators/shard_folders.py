@@ -17,9 +17,9 @@ def place_shards(shards: DataFrame) -> DataFrame:
     """
     folder = over(["folder"])
     problems = {
-        "unsound_shard": f"count(problem) {folder} > 0",
         "mixed_layouts": f"min(layout) {folder} != max(layout) {folder}",
         "mixed_dimensions": f"min(dim) {folder} != max(dim) {folder}",
     }
     first_id = f"sum(n_rows) {over(['folder'], 'file_path')} - n_rows"
-    return shards.selectExpr("folder", *REQUEST, f"{first_id} AS first_id", f"{first_label(problems)} AS problem")
+    problem = f"coalesce(min(problem) {folder}, {first_label(problems)})"
+    return shards.selectExpr("folder", *REQUEST, f"{first_id} AS first_id", f"{problem} AS problem")

@@ -11,8 +11,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from nearmark.functions import arrow
 from nearmark.functions.sql import aggregate
@@ -100,7 +98,7 @@ def map_tiles(
         )
         return placed.repartition(partitions, *tile).groupBy(*tile)
 
-    output = to_arrow_schema(StructType.fromDDL(schema))
+    output = arrow.schema_of(schema)
 
     def run(block: pa.Table, side_block: pa.Table) -> pa.Table:
         if not len(block) or not len(side_block):

@@ -14,22 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions.files import safe_name, signature
 from nearmark.functions.sql import aggregate, first_label, with_columns
-from nearmark.operators import catalog, recipes
+from nearmark.operators import recipes
 from nearmark.operators.file_holdout import FileHoldout
 from nearmark.operators.recipes import HOLDOUT_FLOWS, TEXT_FLOWS
 from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.operators.search import DEFAULT_DEPTH, ranked
-from nearmark.plans.validation import DATASETS, finished_datasets
 from nearmark.runtime import Pinned, output_folder, pin
 from nearmark.sinks.benchmarks import OUTPUT, BenchmarkFolder, plan_searches
 from nearmark.sinks.reports import report
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sinks.vector_files import write_files
 from nearmark.sources import text
-from nearmark.sources.blocks import BlockStore
+from nearmark.sources.downloads import Downloads, TableDownloads
+from nearmark.sources.folders import FolderStore
 from nearmark.sources.layouts import describe
 from nearmark.sources.slabs import encode, split_records, transcode
-from nearmark.sources.store import REQUEST, FileStore
+from nearmark.sources.store import REQUEST
 from nearmark.sources.tables import read_table
 
 CONVERTED = "_converted"
@@ -38,7 +38,7 @@ NEIGHBOR = ["dataset", "query_id", "rank", "neighbor_id", "dist"]
 
 
 class Build:
-    """One run over the recipes of a ``flow``, with given ``names``, or all of them.
+    """One run over the ``chosen`` recipes, which include the parents of their subsets.
 
     The steps are: convert text, plan and check every dataset, write base, query, learn and shipped
     ground-truth files, and search. A parent is therefore finished before any of its subsets.
@@ -46,22 +46,20 @@ class Build:
 
     def __init__(
         self,
-        spark: SparkSession,
-        tables: str,
+        chosen: DataFrame,
+        downloads: Downloads,
         output: str | None = None,
         *,
-        flow: str | None = None,
-        names: Collection[str] | None = None,
         k: int = DEFAULT_DEPTH,
         seed: int = DEFAULT_SEED,
         sampler: str = "hash",
     ):
-        self._spark, self._tables, self._k, self._seed, self._sampler = spark, tables, k, seed, sampler
+        self._spark = spark = chosen.sparkSession
+        self._downloads, self._k, self._seed, self._sampler = downloads, k, seed, sampler
         self._target = BenchmarkFolder(spark, output_folder(spark, output, "benchmarks"))
-        chosen = recipes.choose(read_table(spark, tables, "recipes"), flow, names)
         self._needs = pin(recipes.needed_sources(recipes.resolve(chosen)), flows=f"collect_set(IF(flow IN {recipes.FLOWS}, flow, ''))")
         self._flows = set(self._needs.measures["flows"])
-        self._stored = BlockStore.open(spark, tables).only(self._needs.as_lookup())
+        self._stored = downloads.binary(self._needs.as_lookup())
         self._words = VersionedTable(
             spark,
             self._target.folder / "_tables/words",
@@ -85,9 +83,8 @@ class Build:
     @cached_property
     def _texts(self) -> Pinned:
         """The text recipes with their converted file. A checksum of the lines stands in for a date."""
-        lines = read_table(self._spark, self._tables, "text_lines")
         wanted = self._needs.frame.where(IS_TEXT)
-        used = lines.join(self._needs.as_lookup(wanted), "file_path", "left_semi")
+        used = self._downloads.lines(self._needs.as_lookup(wanted))
         checksums = aggregate(used, ["file_path"], checksum="sum(CAST(xxhash64(line_no, line_text) AS decimal(20)))")
         texts = with_columns(
             wanted.join(self._needs.as_lookup(checksums), "file_path", "left"),
@@ -102,11 +99,10 @@ class Build:
         due = self._target.unfinished(self._texts)
         if due.rows:
             jobs = due.as_lookup().selectExpr("dataset", "flow", "text_path AS file_path", "row_limit AS max_vectors")
-            lines = read_table(self._spark, self._tables, "text_lines").join(jobs, "file_path", "left_semi")
-            parsed = pin(text.parse_lines(lines)).frame
+            parsed = pin(text.parse_lines(self._downloads.lines(jobs))).frame
             shapes = text.text_shapes(text.file_openings(parsed).join(jobs, "file_path"), "flow = 'headed_text'", "max_vectors")
             self._write_words(pin(text.word_vectors(parsed, pin(shapes), ["dataset"])), due)
-        converted = self._texts.as_lookup(self._target.store.files([CONVERTED]))
+        converted = self._texts.as_lookup(FolderStore(self._spark, self._target.folder, [CONVERTED]).files())
         return self._texts.frame.join(converted, OUTPUT, "left").withColumnRenamed("signature", "version").drop("text_path", "checksum")
 
     def _write_words(self, words: Pinned, due: Pinned) -> None:
@@ -202,31 +198,36 @@ class Build:
         return named.select(*NEIGHBOR, "query_token", "neighbor_token")
 
 
+def _build(spark: SparkSession, tables: str, output: str | None, **choice) -> Build:
+    chosen = recipes.choose(read_table(spark, tables, "recipes"), **choice)
+    return Build(chosen, TableDownloads(spark, tables), output).run()
+
+
 def build_all_datasets(
     spark: SparkSession, tables: str, output: str | None = None, names: Collection[str] | None = None
 ) -> DataFrame:
     """Build every recipe, or the named ones and their parents; returns what each dataset holds."""
-    return Build(spark, tables, output, names=names).run().summary()
+    return _build(spark, tables, output, names=names).summary()
 
 
 def build_from_split(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build from publishers' base and query files; returns the exact ground truth that replaces theirs."""
-    return Build(spark, tables, output, flow="split").run().neighbors()
+    return _build(spark, tables, output, flow="split").neighbors()
 
 
 def build_from_corpus(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build from single binary collections by holding out queries; returns the ground truth."""
-    return Build(spark, tables, output, flow="corpus").run().traced_neighbors()
+    return _build(spark, tables, output, flow="corpus").traced_neighbors()
 
 
 def build_from_headed_text(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build from word-vector text with a count header; returns the ground truth with its words."""
-    return Build(spark, tables, output, flow="headed_text").run().named_neighbors()
+    return _build(spark, tables, output, flow="headed_text").named_neighbors()
 
 
 def build_from_plain_text(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build from headerless word-vector text; returns the ground truth with its words."""
-    return Build(spark, tables, output, flow="plain_text").run().named_neighbors()
+    return _build(spark, tables, output, flow="plain_text").named_neighbors()
 
 
 def build_subset(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -234,21 +235,21 @@ def build_subset(spark: SparkSession, tables: str, output: str | None = None) ->
 
     It has to be computed anew, because the parent's may name rows beyond the cut.
     """
-    return Build(spark, tables, output, flow="subset").run().neighbors()
+    return _build(spark, tables, output, flow="subset").neighbors()
 
 
 def build_from_published(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Import published benchmarks without searching; returns a digest of every written record."""
-    return Build(spark, tables, output, flow="published").run().record_digests()
+    return _build(spark, tables, output, flow="published").record_digests()
 
 
 def check_presence(spark: SparkSession, tables: str) -> DataFrame:
     """Before a long build, whether each source that a recipe names is there and readable."""
     own = read_table(spark, tables, "recipes").where(f"flow IN {recipes.FLOWS} AND flow != 'subset'")
     needs = pin(recipes.needed_sources(recipes.resolve(own)))
-    listed = BlockStore.open(spark, tables).only(needs.as_lookup()).files()
+    downloads = TableDownloads(spark, tables)
+    listed, lines = downloads.binary(needs.as_lookup()).files(), downloads.lines(needs.as_lookup())
     binary = describe(needs.frame.where(f"NOT {IS_TEXT}").join(needs.as_lookup(listed), "file_path", "left"), recipes.SOURCE_LAYOUT)
-    lines = read_table(spark, tables, "text_lines").join(needs.as_lookup(), "file_path", "left_semi")
     lengths = aggregate(lines, ["file_path"], n_rows="count(DISTINCT line_no)")
     texts = with_columns(
         needs.frame.where(IS_TEXT).join(needs.as_lookup(lengths), "file_path", "left"),
@@ -258,26 +259,3 @@ def check_presence(spark: SparkSession, tables: str) -> DataFrame:
     return binary.unionByName(texts, allowMissingColumns=True).selectExpr(
         "dataset", "role", "file_path", f"{status} AS status", "IF(problem IS NULL, n_rows, NULL) AS n_rows"
     )
-
-
-def refresh(store: FileStore, target: BenchmarkFolder, root: str = "", k: int = DEFAULT_DEPTH) -> DataFrame:
-    """Recompute the ground truth that is missing, unsound, or older than its base or query file.
-
-    New files get the old ones' paths in ``target``, which may be the store's own folder. Datasets
-    whose base and queries cannot be searched are left alone. Returns the new ground truth.
-    """
-    stale = "gt IS NULL OR gt.problem IS NOT NULL OR gt.modified_at < greatest(base.modified_at, query.modified_at)"
-    datasets = catalog.discover(describe(store.files()), root)
-    due = with_columns(
-        datasets.where(f"{catalog.sound('base', 'query')} AND base.dim = query.dim AND ({stale})"),
-        file_path=r"regexp_replace(base.file_path, r'base\.[fb]vecs\z', 'groundtruth.ivecs')",
-        signature=signature("base", "query", str(k)),
-    )
-    searches = pin(due)
-    target.write_ground_truth(store, searches, k)
-    return ranked(target.neighbor_lists(searches))
-
-
-def refresh_ground_truth(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Run :func:`refresh` on the finished datasets."""
-    return refresh(finished_datasets(spark, tables), BenchmarkFolder(spark, output_folder(spark, output, "refreshed")), DATASETS)

@@ -85,10 +85,9 @@ def convert_vectors(spark: SparkSession, tables: str, output: str | None = None)
 
 def convert_text(lines: DataFrame, folder: Folder, headed: bool, max_vectors: int | None = None) -> DataFrame:
     """Convert word-vector text to fvecs, skipping malformed lines; returns the kept words and vectors."""
-    parsed = pin(text.parse_lines(lines)).frame
-    shapes = pin(text.text_shapes(text.file_openings(parsed), str(headed), "NULL" if max_vectors is None else str(max_vectors)))
-    report(shapes.frame.where("dim IS NULL").selectExpr("file_path", "'no_dimension' AS problem"), folder, "unreadable_files")
-    words = pin(text.word_vectors(parsed, shapes, ["file_path"])).frame
+    words, unreadable = text.read_words(lines, headed, max_vectors)
+    report(unreadable, folder, "unreadable_files")
+    words = pin(words).frame
     write_files(with_columns(encode(words.drop("token"), "fvecs"), file_path=_converted_path("layout")), folder)
     return words
 

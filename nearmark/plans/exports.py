@@ -33,7 +33,7 @@ def _export(rows: DataFrame, origins: DataFrame, layout: str, folder: Folder) ->
     records = split_records(read_back(written, folder), [group]).selectExpr(
         group, "vec_id AS record_no", "vec_id * length(record) AS byte_offset", "md5(record) AS record_md5"
     )
-    traced = records.join(origins.hint("merge"), ["record_no", group])
+    traced = records.join(origins, ["record_no", group])
     return traced.select(group, "record_no", id_column, "byte_offset", "record_md5")
 
 

@@ -14,9 +14,11 @@ def dot(left: str, right: str) -> str:
 
 
 def _usable(table: str) -> str:
-    return f"SELECT DISTINCT * FROM {table} JOIN vector_sets USING (dataset) WHERE len(embedding) = dim AND {finite('embedding')}"
+    return f"SELECT DISTINCT * FROM {table} JOIN vector_sets USING (dataset) WHERE {IS_USABLE}"
 
 
+IS_USABLE = f"dim > 0 AND len(embedding) = dim AND {finite('embedding')}"
+
 USABLE_VECTORS = f"""
 base AS ({_usable("base_vectors")}),
 queries AS ({_usable("query_vectors")}),

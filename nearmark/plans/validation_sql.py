@@ -29,7 +29,7 @@ judged AS (
         list_filter(range(len(embedding)), lambda i: isnan(embedding[i + 1]))[1] AS first_nan,
         list_filter(range(len(embedding)), lambda i: isinf(embedding[i + 1]))[1] AS first_infinite,
         CASE WHEN dim IS NULL THEN 'unknown_dataset' WHEN embedding IS NULL THEN 'null_vector'
-             WHEN len(embedding) != dim THEN 'wrong_length' WHEN first_null IS NOT NULL THEN 'null_component'
+             WHEN len(embedding) != dim OR dim = 0 THEN 'wrong_length' WHEN first_null IS NOT NULL THEN 'null_component'
              WHEN first_nan IS NOT NULL THEN 'nan' WHEN first_infinite IS NOT NULL THEN 'infinite' END AS reason,
         CASE WHEN len(embedding) = dim THEN coalesce(first_null, first_nan, first_infinite)::INT END AS component
     FROM vectors LEFT JOIN vector_sets USING (dataset)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearmark.functions.sql import with_columns
 from nearmark.operators.catalog import discover
 from nearmark.plans.validation import DATASETS, finished_datasets
-from nearmark.runtime import output_folder, pin
+from nearmark.runtime import no_rows, output_folder, pin
 from nearmark.sinks.reports import report
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sources.layouts import ELEMENT_TYPE, describe
@@ -39,7 +39,7 @@ class VectorStore:
         if self._folder.holds("vectors"):
             stored = self._spark.read.schema(VECTORS).parquet((self._folder / "vectors").uri)
         else:
-            stored = self._spark.createDataFrame([], VECTORS)
+            stored = no_rows(self._spark, VECTORS)
         return stored.join(self.ledger.read(), PARTITION).select("dataset", "role", "vec_id", "elem_type", "embedding")
 
     def synchronise(self, store: FileStore, root: str = "") -> None:

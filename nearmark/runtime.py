@@ -52,6 +52,25 @@ def task_count(spark: SparkSession, nbytes: int) -> int:
     return max(1, worthwhile, math.ceil(nbytes / TASK_BYTES))
 
 
+def no_rows(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return _of_unknown_size(spark, schema).limit(0)
+
+
+def _of_unknown_size(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)
+
+
+def spread(seeds: DataFrame, nbytes: int) -> DataFrame:
+    """Deal out a few rows, such as row ranges, from which tasks are about to make ``nbytes`` of data.
+
+    Spark would take that data for as small as the seeds and broadcast it in joins. A union with
+    an empty table of unknown size costs nothing and makes it wait for the true size.
+    """
+    tasks = task_count(seeds.sparkSession, nbytes)
+    return seeds if tasks == 1 else seeds.repartition(tasks).union(_of_unknown_size(seeds.sparkSession, seeds.schema))
+
+
 def _value_bytes(name: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"8L + coalesce(octet_length({name}), 0)"

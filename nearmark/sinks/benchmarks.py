@@ -8,9 +8,9 @@ from nearmark.functions.files import dataset_file, signature
 from nearmark.functions.sql import aggregate, with_columns
 from nearmark.functions.vectors import is_finite, padded_ids
 from nearmark.operators.catalog import requests_for
-from nearmark.operators.ordering import SPAN_BITS, positions
+from nearmark.operators.ordering import in_runs, positions
 from nearmark.operators.search import DEFAULT_DEPTH, LISTS, QUERY, Queries
-from nearmark.runtime import pin
+from nearmark.runtime import Pinned, pin
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sinks.vector_files import write_files
 from nearmark.sources.folders import FolderStore
@@ -38,12 +38,8 @@ def ground_truth_slabs(targets: DataFrame, lists: DataFrame, k: int, total_queri
     ``targets`` has a row per ``dataset``; its columns become the slabs' labels.
     """
     slots = positions(targets, "n_rows", "query_id", total_queries)
-    rows = slots.join(lists.select(*QUERY, "neighbor_ids").hint("merge"), list(QUERY), "left")
-    ordered = rows.selectExpr("*", f"shiftright(query_id, {SPAN_BITS}) AS span").repartition("dataset", "span")
-    records = ordered.sortWithinPartitions(*QUERY).selectExpr(
-        *targets.columns, "query_id AS vec_id", f"{padded_ids('neighbor_ids', k)} AS embedding"
-    )
-    return encode(records, "ivecs")
+    rows = in_runs(slots.join(lists.select(*QUERY, "neighbor_ids").hint("merge"), list(QUERY), "left"), ["dataset"], "query_id")
+    return encode(rows.selectExpr(*targets.columns, "query_id AS vec_id", f"{padded_ids('neighbor_ids', k)} AS embedding"), "ivecs")
 
 
 class BenchmarkFolder:
@@ -59,7 +55,7 @@ class BenchmarkFolder:
         self.store = FolderStore(spark, folder)
         names = [entry.base_name for entry in folder.entries()]
         written = [name for name in names if not name.startswith((".", "_tables", "_reports"))]
-        self._finished = pin(self.store.files(written).select(*OUTPUT)) if written else None
+        self._finished = pin(FolderStore(spark, folder, written).files().select(*OUTPUT)) if written else None
         schema = f"dataset string, query_id bigint, {LISTS}, signature string"
         self._neighbors = VersionedTable(spark, folder / "_tables/neighbors", schema, [*QUERY, "signature"])
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions.sql import over, with_columns
+from nearmark.runtime import no_rows
 from nearmark.storage import Folder
 
 COMMIT_MARKER = "_COMMITTED"
@@ -56,7 +57,7 @@ class VersionedTable:
         if not folders and self._schema is None:
             raise FileNotFoundError(f"No table has been written to {self.folder.uri}")
         if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return no_rows(self._spark, self._schema)
         reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
         rows = reader.parquet(*folders)
         return rows if len(folders) == 1 else self._newest(rows, "_metadata.file_path")

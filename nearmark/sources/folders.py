@@ -12,22 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions import arrow
 from nearmark.functions.sql import schema_with
-from nearmark.runtime import pin, task_count
+from nearmark.runtime import pin, spread
 from nearmark.sources.layouts import HEAD_BYTES, LAYOUTS, RECORD_LAYOUTS
 from nearmark.sources.slabs import SLAB_BYTES
 from nearmark.sources.store import REQUEST
 from nearmark.storage import Folder, VectorFile
 
-LISTING = pa.schema(
-    [
-        ("file_path", pa.string()),
-        ("modified_at", pa.timestamp("us", "UTC")),
-        ("file_bytes", pa.int64()),
-        ("head", pa.binary()),
-        ("signature", pa.string()),
-    ]
-)
-LISTING_DDL = "file_path string, modified_at timestamp, file_bytes bigint, head binary, signature string"
+LISTING = "file_path string, modified_at timestamp, file_bytes bigint, head binary, signature string"
 
 
 def _listed(folder: Folder, path: str) -> dict:
@@ -79,7 +70,7 @@ def _ranges(folder: Folder, request: dict) -> Iterator[dict]:
         raise OSError(f"{request['file_path']} holds {done} rows, not {request['n_rows']}")
 
 
-def read_ranges(ranges: DataFrame, folder: Folder, nbytes: int | None = None) -> DataFrame:
+def _read_ranges(ranges: DataFrame, folder: Folder, nbytes: int | None = None) -> DataFrame:
     """Replace ``part_path``, ``part_offset`` and ``slab_bytes`` by those bytes, as ``data``.
 
     The ranges are dealt out to as many tasks as their total size calls for, which is measured
@@ -100,8 +91,7 @@ def read_ranges(ranges: DataFrame, folder: Folder, nbytes: int | None = None) ->
     if nbytes is None:
         planned = pin(ranges, data_bytes="coalesce(sum(slab_bytes), 0)")
         ranges, nbytes = planned.frame, planned.measures["data_bytes"]
-    spread = ranges.repartition(task_count(ranges.sparkSession, nbytes))
-    return spread.mapInArrow(task, schema_with(ranges, labels, "data binary"))
+    return spread(ranges, nbytes).mapInArrow(task, schema_with(ranges, labels, "data binary"))
 
 
 class FolderStore:
@@ -111,26 +101,24 @@ class FolderStore:
     this library counts as one file.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Folder):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, root: str | Folder, paths: list[str] | None = None):
+        """``paths`` limits the listing to these files and folders under ``root``."""
+        self._spark, self._paths = spark, paths
         self.root = Folder.at(root)
 
-    def files(self, paths: list[str] | None = None) -> DataFrame:
-        """List the whole folder, or the given ``paths`` in it, each of them in a task.
-
-        The extra column ``signature`` is set for finished files that were written with one.
-        """
-        folder = self.root
+    def files(self) -> DataFrame:
+        """Tasks list the top-level entries. ``signature`` is set for finished files written with one."""
+        folder, paths, schema = self.root, self._paths, arrow.schema_of(LISTING)
         if paths is None:
             paths = [entry.base_name for entry in folder.entries() if not entry.base_name.startswith(".")]
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for top in filter(folder.holds, batch["path"].to_pylist()):
-                    yield pa.RecordBatch.from_pylist([_listed(folder, path) for path in _walk(folder, top)], LISTING)
+                    yield pa.RecordBatch.from_pylist([_listed(folder, path) for path in _walk(folder, top)], schema)
 
         tops = self._spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        return tops.mapInArrow(task, LISTING_DDL).selectExpr("*", "false AS ranged")
+        return tops.mapInArrow(task, LISTING).selectExpr("*", "false AS ranged")
 
     def read(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
         """A caller who knows about how many bytes are requested can spare a job by saying so."""
@@ -143,4 +131,4 @@ class FolderStore:
                         yield arrow.labelled(batch.slice(row), labels, **columns)
 
         schema = schema_with(requests, labels, "first_row bigint, part_path string, part_offset bigint, slab_bytes bigint")
-        return read_ranges(requests.mapInArrow(task, schema), folder, nbytes)
+        return _read_ranges(requests.mapInArrow(task, schema), folder, nbytes)

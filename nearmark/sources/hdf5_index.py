@@ -1,0 +1,106 @@
+"""Where the two-dimensional arrays of an HDF5 file lie.
+
+Benchmark files keep each array as one run of bytes in the root group, which is what h5py does by
+default. Finding those runs takes a few header fields of the HDF5 File Format Specification, so
+such files need no HDF5 library. Everything else is left to h5py, which is optional.
+"""
+
+from __future__ import annotations
+
+import struct
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+
+# The format's signature, followed by superblock version 0 with eight-byte offsets and lengths.
+SIGNATURE = b"\x89HDF\r\n\x1a\n"
+CLASSIC_OPENING = SIGNATURE + bytes([0, 0, 0, 0, 0, 8, 8])
+ROOT_HEADER_POINTER = 64
+# Types of object header messages.
+DATASPACE, DATATYPE, LAYOUT, CONTINUATION, SYMBOL_TABLE = 0x01, 0x03, 0x08, 0x10, 0x11
+CONTIGUOUS = bytes([3, 1])
+UNDEFINED = 2**64 - 1
+
+
+class StoredArray(NamedTuple):
+    """``byte_offset`` is None for an array that is chunked or compressed."""
+
+    array_name: str
+    dtype: str
+    n_rows: int
+    dim: int
+    byte_offset: int | None
+
+
+class _BeyondClassic(Exception):
+    pass
+
+
+def _fields(file: pa.NativeFile, offset: int, pattern: str) -> tuple:
+    return struct.unpack(pattern, file.read_at(struct.calcsize(pattern), offset))
+
+
+def _messages(file: pa.NativeFile, header: int) -> dict[int, bytes]:
+    version, size = _fields(file, header, "<B7xI")
+    if version != 1:
+        raise _BeyondClassic
+    messages, blocks = {}, [(header + 16, size)]
+    for start, length in blocks:
+        block = file.read_at(length, start)
+        while len(block) >= 8:
+            kind, size = struct.unpack_from("<HH", block)
+            messages[kind], block = block[8 : 8 + size], block[8 + size :]
+            if kind == CONTINUATION:
+                blocks.append(struct.unpack_from("<QQ", messages[kind]))
+    return messages
+
+
+def _members(file: pa.NativeFile, node: int) -> Iterator[tuple[int, int]]:
+    """Name offset and header address of every group member below a node of the group's tree."""
+    kind, count = _fields(file, node, "<4s2xH")
+    for entry in range(count):
+        if kind == b"TREE":
+            yield from _members(file, *_fields(file, node + 32 + 16 * entry, "<Q"))
+        else:
+            yield _fields(file, node + 8 + 40 * entry, "<QQ")
+
+
+def _classic_arrays(file: pa.NativeFile) -> Iterator[StoredArray]:
+    is_classic = file.read_at(len(CLASSIC_OPENING), 0) == CLASSIC_OPENING
+    root = _messages(file, *_fields(file, ROOT_HEADER_POINTER, "<Q")) if is_classic else {}
+    if SYMBOL_TABLE not in root:
+        raise _BeyondClassic
+    tree, heap = struct.unpack_from("<QQ", root[SYMBOL_TABLE])
+    names = file.read_at(*_fields(file, heap, "<8xQ8xQ"))
+    for name_offset, header in _members(file, tree):
+        messages = {} if header == UNDEFINED else _messages(file, header)
+        if LAYOUT not in messages or messages[DATASPACE][1] != 2:
+            continue
+        shape = struct.unpack_from("<QQ", messages[DATASPACE], 8 if messages[DATASPACE][0] == 1 else 4)
+        type_class, flags, width = struct.unpack_from("<BB2xI", messages[DATATYPE])
+        if type_class not in (0x10, 0x11) or not messages[LAYOUT].startswith(CONTIGUOUS):
+            raise _BeyondClassic
+        kind = "f" if type_class == 0x11 else "i" if flags & 8 else "u"
+        (offset,) = struct.unpack_from("<Q", messages[LAYOUT], len(CONTIGUOUS))
+        name = names[name_offset:].partition(b"\0")[0].decode()
+        yield StoredArray(name, f"{'<>'[flags & 1]}{kind}{width}", *shape, None if offset == UNDEFINED else offset)
+
+
+def open_with_h5py(file: pa.NativeFile):
+    try:
+        import h5py
+    except ImportError as error:
+        raise ImportError("Only h5py can read a file that is not classic HDF5 with contiguous arrays") from error
+    return h5py.File(file, "r")
+
+
+def stored_arrays(file: pa.NativeFile) -> list[StoredArray]:
+    """The numeric two-dimensional arrays in the root group."""
+    try:
+        return list(_classic_arrays(file))
+    except _BeyondClassic:
+        with open_with_h5py(file) as container:
+            arrays = {name: item for name, item in container.items() if getattr(item, "ndim", 0) == 2}
+            numeric = {name: array for name, array in arrays.items() if array.dtype.kind in "iuf"}
+            return [StoredArray(name, array.dtype.str, *array.shape, array.id.get_offset()) for name, array in numeric.items()]

@@ -62,12 +62,13 @@ def ground_truth_layout(path: str) -> str:
     return f"IF({extension(path)} = 'ivecs', 'ivecs', 'ibin')"
 
 
-def describe(files: DataFrame, layout: str = BY_EXTENSION) -> DataFrame:
+def describe(files: DataFrame, layout: str = BY_EXTENSION, needed_rows: int | None = None) -> DataFrame:
     """Work out each file's shape from its ``file_bytes``, ``head`` and ``ranged`` columns.
 
     Adds ``layout``, ``dim``, ``row_bytes``, ``n_rows`` (whole rows present) and ``problem``, which
     is null for a sound file and else 'missing', 'unknown_layout', 'bad_header' or 'cut'. A ranged
-    matrix was fetched in part on purpose, so it need not hold all the rows that it claims.
+    matrix was fetched in part on purpose, so it need not hold all the rows that it claims, and
+    no matrix need hold more than ``needed_rows``.
     """
     is_matrix = f"layout IN {MATRIX_LAYOUTS}"
     words = with_columns(files, layout=layout, word_0=uint32_at("head", 0), word_1=uint32_at("head", 4))
@@ -81,7 +82,7 @@ def describe(files: DataFrame, layout: str = BY_EXTENSION) -> DataFrame:
             "missing": "file_bytes IS NULL",
             "unknown_layout": f"layout NOT IN {tuple(LAYOUTS)}",
             "bad_header": "dim IS NULL",
-            "cut": f"IF({is_matrix}, n_rows < IF(ranged, 1, word_0), file_bytes % row_bytes > 0)",
+            "cut": f"IF({is_matrix}, n_rows < IF(ranged, 1, least(word_0, {needed_rows or 'NULL'})), file_bytes % row_bytes > 0)",
         }
     )
     return sized.selectExpr(

@@ -92,6 +92,14 @@ def word_vectors(parsed: DataFrame, shapes: Pinned, labels: list[str]) -> DataFr
     return numbered.select(*labels, "vec_id", "token", "embedding")
 
 
+def read_words(lines: DataFrame, headed: bool, max_vectors: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The :func:`word_vectors` of every ``file_path``, and the files that have no dimension."""
+    parsed = pin(parse_lines(lines)).frame
+    shapes = pin(text_shapes(file_openings(parsed), str(headed), "NULL" if max_vectors is None else str(max_vectors)))
+    unreadable = shapes.frame.where("dim IS NULL").selectExpr("file_path", "'no_dimension' AS problem")
+    return word_vectors(parsed, shapes, ["file_path"]), unreadable
+
+
 def rejected_lines(lines: DataFrame, headed: str) -> DataFrame:
     """The lines that a conversion skips as malformed, with ``n_tokens`` and the ``reason``."""
     parsed = pin(parse_lines(lines).drop("token", "embedding")).frame

@@ -34,6 +34,12 @@ class Folder:
             text = "file:" + os.path.abspath(text)
         return cls(text.rstrip("/"))
 
+    @classmethod
+    def around(cls, location: str | os.PathLike) -> tuple[Folder, str]:
+        """The folder that holds ``location``, and its name there."""
+        parent, _, name = cls.at(location).uri.rpartition("/")
+        return cls(parent), name
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(f"{self.uri}/{name}")
 

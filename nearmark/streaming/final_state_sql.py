@@ -1,10 +1,10 @@
 """DuckDB SQL for what the streams have stored once they have read their whole table."""
 
 from nearmark.plans.evaluation_sql import RANKED_HITS
-from nearmark.plans.inputs_sql import FILE_CONTENTS, dot, finite, uint32
+from nearmark.plans.inputs_sql import FILE_CONTENTS, IS_USABLE, dot, uint32
 
 _ARRIVALS = f"""
-(SELECT DISTINCT *, coalesce(len(embedding) = dim AND {finite("embedding")}, false) AS usable
+(SELECT DISTINCT *, coalesce({IS_USABLE}, false) AS usable
  FROM base_vectors LEFT JOIN vector_sets USING (dataset))
 """
 

@@ -117,7 +117,7 @@ class Tables:
 
         def keep(row):
             vector, dim = row["embedding"], self.sets.get(row["dataset"], {}).get("dim")
-            return vector is not None and len(vector) == dim and None not in vector and np.isfinite(vector).all()
+            return bool(vector) and len(vector) == dim and None not in vector and np.isfinite(vector).all()
 
         groups = self._ordered(f"{role}_vectors", "dataset", "query_id" if role == "query" else "vec_id", "embedding", keep)
         return {name: (np.array(list(rows)), np.array(list(rows.values()))) for name, rows in groups.items()}
