@@ -154,10 +154,10 @@ def write_ground_truth(
     spark: SparkSession, base: str, queries: str, target: str, k: int = DEFAULT_DEPTH, metric: str = "l2"
 ) -> None:
     """Write, as ivecs padded with -1, the positions of each query's ``k`` best base rows."""
-    sides = [Collection.open(spark, path) for path in (base, queries)]
-    if sides[0].dim != sides[1].dim:
-        raise ValueError(f"The base has {sides[0].dim} dimensions and the queries have {sides[1].dim}")
-    base_rows, query_rows = (decode(side.slabs, ["dataset"]).where(has_score("embedding", repr(metric))) for side in sides)
-    lists = nearest_lists(base_rows, query_rows.withColumnRenamed("vec_id", "query_id"), k, metric)
-    whole_file = spark.sql(f"SELECT '' AS dataset, {sides[1].n_rows}L AS n_rows")
-    _write(ground_truth_slabs(whole_file, lists, k, sides[1].n_rows), target)
+    searched, asked = Collection.open(spark, base), Collection.open(spark, queries)
+    if searched.dim != asked.dim:
+        raise ValueError(f"The base has {searched.dim} dimensions and the queries have {asked.dim}")
+    rows = decode(asked.slabs, ["dataset"]).where(has_score("embedding", repr(metric)))
+    lists = nearest_lists(searched.slabs, rows.withColumnRenamed("vec_id", "query_id"), k, metric)
+    whole_file = spark.sql(f"SELECT '' AS dataset, {asked.n_rows}L AS n_rows")
+    _write(ground_truth_slabs(whole_file, lists, k, asked.n_rows), target)

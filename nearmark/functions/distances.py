@@ -50,7 +50,7 @@ def exact_scores(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, rig
 
 def chunks(rows: np.ndarray) -> list[np.ndarray]:
     """Even parts of ``rows``, each narrow enough for a tile to hold many queries."""
-    return np.array_split(rows, -(-len(rows) // CHUNK_ROWS))
+    return np.array_split(rows, -(-len(rows) // CHUNK_ROWS)) if len(rows) else []
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:

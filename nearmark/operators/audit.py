@@ -33,8 +33,7 @@ def _stored_answers(store: FileStore, datasets: DataFrame) -> DataFrame:
 
 def _with_truth(answers: DataFrame, base: DataFrame) -> DataFrame:
     """Add the true ``neighbor_ids`` and ``dists`` among finite vectors, as deep as the stored list."""
-    finite = is_finite("embedding")
-    truth = nearest_lists(base.where(finite), with_columns(answers.where(finite), k="size(stored_ids)"), k=None)
+    truth = nearest_lists(base, with_columns(answers.where(is_finite("embedding")), k="size(stored_ids)"), k=None)
     joined = answers.drop("embedding").join(truth.hint("merge"), list(QUERY), "left")
     return with_columns(joined, neighbor_ids="coalesce(neighbor_ids, array())", dists="coalesce(dists, array())")
 
@@ -54,7 +53,7 @@ def audit_sample(store: FileStore, verified: Pinned, size: int = DEFAULT_SAMPLE,
     drawn = draw_ids(answers.frame, ["dataset"], "query_id", size, seed)
     sampled = pin(answers.frame.join(answers.as_lookup(drawn), list(QUERY), "left_semi")).frame
     counts = aggregate(
-        _with_truth(sampled, decode(store.read(requests_for(datasets, "base")), ["dataset"])),
+        _with_truth(sampled, store.read(requests_for(datasets, "base"))),
         ["dataset"],
         gt_sampled="int(count(*))",
         gt_passed=f"int(count_if({_same_set('stored_ids', 'neighbor_ids')}))",
@@ -74,9 +73,9 @@ def audit_all(store: FileStore, verified: Pinned) -> DataFrame:
     """
     datasets = verified.frame.where("status = 'OK'")
     answers = pin(_stored_answers(store, datasets)).frame
-    base = decode(store.read(requests_for(datasets, "base")), ["dataset"])
+    base = store.read(requests_for(datasets, "base"))
     pairs = pin(answers.selectExpr(*QUERY, "posexplode(stored_ids) AS (place, vec_id)"))
-    named = base.join(pairs.as_lookup(), ["dataset", "vec_id"], "left_semi")
+    named = decode(base, ["dataset"]).join(pairs.as_lookup(), ["dataset", "vec_id"], "left_semi")
     stored_dists = ordered_list(f"coalesce(dist, {INFINITY})", "place")
     measured = aggregate(score_pairs(pairs.frame, named, answers), QUERY, stored_dists=stored_dists)
     compared = _with_truth(answers, base).join(measured.hint("merge"), list(QUERY))

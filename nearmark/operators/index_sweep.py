@@ -107,7 +107,7 @@ def sweep(base: DataFrame, queries: DataFrame, indexes: Pinned, probe_counts: Se
         n_base="sum(n_rows) DIV n_queries",
     )
     by_cost = "distances_per_query, recall DESC, n_cells, n_probes ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return scores.selectExpr(
+    return scores.where("n_base > 0").selectExpr(
         *INDEX,
         "n_probes",
         "n_queries",

@@ -18,6 +18,7 @@ from nearmark.functions.distances import METRICS, best_of, chunks, close_pairs,
 from nearmark.functions.sql import schema_with
 from nearmark.operators.side_input import BlockTask, TaskFactory, map_tiles, map_with_broadcast
 from nearmark.runtime import broadcast_limit, pin, row_bytes
+from nearmark.sources.slabs import SLAB_COLUMNS, SlabRows
 
 DEFAULT_DEPTH = 100
 QUERY = ("dataset", "query_id")
@@ -51,6 +52,16 @@ def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     return rows[np.argsort(copies, kind="stable")][arrow.places_in_runs(np.bincount(copies)) < k]
 
 
+def _base_rows(block: pa.Table, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors of a block. Slabs still hold the rows that have no score."""
+    if "data" not in block.column_names:
+        return block["vec_id"].to_numpy(), arrow.to_matrix(block["embedding"])
+    rows = SlabRows(block)
+    vectors = rows.components()
+    has_score = np.isfinite(vectors).all(axis=1) & (metric != "cosine" or vectors.any(axis=1))
+    return rows.positions()[has_score], vectors[has_score].astype(np.float32, copy=False)
+
+
 class _TopK(BlockTask):
     """Keeps each query's best base rows over all blocks that a task sees."""
 
@@ -59,17 +70,19 @@ class _TopK(BlockTask):
         self._k, self._metric = pc.max(queries["k"]).as_py(), queries["metric"][0].as_py()
         shape = (len(queries), self._k)
         self._best = _Lists(queries, np.full(shape, -1), np.full(shape, np.inf))
+        self._radii = queries["radius"].to_numpy()
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:
-        ids, vectors = block["vec_id"].to_numpy(), arrow.to_matrix(block["embedding"])
+        ids, vectors = _base_rows(block, self._metric)
         for chunk in chunks(_contenders(ids, vectors, self._k)):
-            pairs = close_pairs(self._vectors, vectors.take(chunk, 0), self._k, self._metric, self._best.scores[:, -1])
+            bounds = np.minimum(self._best.scores[:, -1], self._radii)
+            pairs = close_pairs(self._vectors, vectors.take(chunk, 0), self._k, self._metric, bounds)
             for query_rows, base_rows, scores in pairs:
                 self._best.merge(*side_by_side(query_rows, ids[chunk[base_rows]], scores))
         return ()
 
     def finish(self) -> Iterable[pa.RecordBatch]:
-        return [self._best.to_batch(self._by, np.arange(len(self._vectors)))]
+        return [self._best.to_batch(self._by, np.flatnonzero(np.isfinite(self._best.scores[:, 0])))]
 
 
 def _merge_runs(partial: pa.RecordBatch, by: Sequence[str]) -> pa.RecordBatch:
@@ -117,6 +130,7 @@ class Queries:
         within: The column in which a query and the base rows that it is compared with agree.
         by: The non-null columns that identify a query.
         tiled: Do not try a broadcast. Tiles are faster when there are very many queries.
+        radius: SQL for a distance beyond which a query's neighbours need not be found.
     """
 
     def __init__(
@@ -128,6 +142,7 @@ class Queries:
         within: str = "dataset",
         by: Sequence[str] = QUERY,
         tiled: bool = False,
+        radius: str = "double('inf')",
     ):
         if k is not None and k < 1:
             raise ValueError(f"k must be positive, not {k}")
@@ -135,7 +150,7 @@ class Queries:
             raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
         self._within, self._by, self._tiled = within, list(by), tiled
         depth, measure = f"int({k or 'k'}) AS k", "metric" if metric is None else f"'{metric}' AS metric"
-        self._frame = queries.selectExpr(*dict.fromkeys([within, *by, "embedding", depth, measure]))
+        self._frame = queries.selectExpr(*dict.fromkeys([within, *by, "embedding", depth, measure]), f"{radius} AS radius")
         self._memory = f"{row_bytes(self._frame)} + 16L * k"
         self.count = None
         if not tiled:
@@ -145,15 +160,19 @@ class Queries:
 
     def compare(self, base: DataFrame, start: TaskFactory, schema: str) -> DataFrame:
         """Run tasks so that every query meets each of its base rows exactly once."""
-        base = base.select(self._within, "vec_id", "embedding")
+        base = base.select(self._within, *(SLAB_COLUMNS if "data" in base.columns else ("vec_id", "embedding")))
         if self._tiled:
             return map_tiles(base, self._frame, start, schema, self._within, side_row_bytes=self._memory)
         return map_with_broadcast(base, self._frame, start, schema, self._within)
 
+    def partial_lists(self, base: DataFrame) -> DataFrame:
+        """Each task's lists, which :func:`merge_lists` makes one per query."""
+        by = self._by
+        return self.compare(base, lambda side: _TopK(side, by), schema_with(self._frame, [*by, "k"], LISTS))
+
     def nearest(self, base: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Each query's best rows of ``base``, merged with its ``known`` list from earlier searches."""
-        by = self._by
-        partial = self.compare(base, lambda side: _TopK(side, by), schema_with(self._frame, [*by, "k"], LISTS))
+        partial, by = self.partial_lists(base), self._by
         if known is not None:
             depths = self._frame.select(*by, "k")
             lists = ["slice(neighbor_ids, 1, k)", "slice(dists, 1, k)"]
@@ -167,7 +186,8 @@ def nearest_lists(
     """The ``k`` best base rows of every query's dataset, or all if there are fewer.
 
     Args:
-        base: ``dataset``, ``vec_id`` and ``embedding``. Repeated rows count once.
+        base: ``dataset``, ``vec_id`` and ``embedding``. Repeated rows count once. Or slabs with a
+            ``dataset``, which is much faster for files; their non-finite rows are skipped.
         queries: ``dataset``, ``query_id`` and ``embedding``. On both sides, a dataset's vectors
             must be finite and equally long, and non-zero under the cosine.
         k, metric, options: As for :class:`Queries`.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
 from nearmark.functions.sql import aggregate
-from nearmark.runtime import Pinned, pin, row_bytes, task_count
+from nearmark.runtime import Pinned, busy_task_count, pin, row_bytes
 
 BLOCK_SIZE_SETTING = "spark.nearmark.blockBytes"
 DEFAULT_BLOCK_BYTES = 48 << 20
@@ -87,7 +87,7 @@ def map_tiles(
         _grid(rows, side, key, side_row_bytes),
         moved_bytes="coalesce(sum(double(rows_bytes) * side_blocks + double(side_bytes) * row_blocks), 0)",
     )
-    tile, partitions = [key, "row_block", "side_block"], task_count(spark, grid.measures["moved_bytes"])
+    tile, partitions = [key, "row_block", "side_block"], busy_task_count(spark, grid.measures["moved_bytes"])
 
     def tiled(table: DataFrame, own: str, other: str):
         # Aliases keep the two sides' columns apart when they come from the same table.

@@ -116,7 +116,7 @@ class Build:
     def _plan(self) -> Pinned:
         sources = [self._convert_texts()] if self._flows & set(TEXT_FLOWS) else []
         if self._flows - set(TEXT_FLOWS) or not sources:
-            listed = with_columns(self._stored.files(), version=signature("modified_at", "file_bytes"))
+            listed = with_columns(self._stored.files(), version=signature("modified_at", "file_bytes")).drop("signature")
             sources.append(self._needs.frame.where(f"NOT {IS_TEXT}").join(self._needs.as_lookup(listed), "file_path", "left"))
         plan = recipes.plan_outputs(reduce(DataFrame.unionByName, sources), f"{self._sampler}:{self._seed}")
         return pin(
@@ -132,7 +132,7 @@ class Build:
 
     @cached_property
     def _searches(self) -> Pinned:
-        return pin(plan_searches(self._files.frame.where("flow != 'published'"), self._k))
+        return plan_searches(self._files.frame.where("flow != 'published'"), self._k)
 
     @cached_property
     def _holdout(self) -> FileHoldout:

@@ -89,7 +89,7 @@ def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, k: int = DEF
         .selectExpr("*", f"{dataset_file('dataset', 'role', 'layout')} AS file_path", f"{signature('n_rows', 'digest')} AS signature")
     )
     _write_sides(vectors, digests, target.unfinished(files), target.folder)
-    searches = pin(plan_searches(files.frame, k))
+    searches = plan_searches(files.frame, k)
     target.write_ground_truth(target.store, searches, k)
     validate(target.store, target.folder)
     return searches

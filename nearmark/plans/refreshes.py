@@ -9,8 +9,8 @@ from nearmark.functions.sql import with_columns
 from nearmark.operators import catalog
 from nearmark.operators.search import DEFAULT_DEPTH, ranked
 from nearmark.plans.validation import DATASETS, finished_datasets
-from nearmark.runtime import output_folder, pin
-from nearmark.sinks.benchmarks import BenchmarkFolder
+from nearmark.runtime import output_folder
+from nearmark.sinks.benchmarks import BenchmarkFolder, pin_searches
 from nearmark.sources.layouts import describe
 from nearmark.sources.store import FileStore
 
@@ -28,7 +28,7 @@ def refresh(store: FileStore, target: BenchmarkFolder, root: str = "", k: int =
         file_path=r"regexp_replace(base.file_path, r'base\.[fb]vecs\z', 'groundtruth.ivecs')",
         signature=signature("base", "query", str(k)),
     )
-    searches = pin(due)
+    searches = pin_searches(due)
     target.write_ground_truth(store, searches, k)
     return ranked(target.neighbor_lists(searches))
 

@@ -52,6 +52,11 @@ def task_count(spark: SparkSession, nbytes: int) -> int:
     return max(1, worthwhile, math.ceil(nbytes / TASK_BYTES))
 
 
+def busy_task_count(spark: SparkSession, nbytes: int) -> int:
+    """Like :func:`task_count`, for work that is heavy enough to use every core on few bytes."""
+    return max(spark.sparkContext.defaultParallelism, task_count(spark, nbytes))
+
+
 def no_rows(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return _of_unknown_size(spark, schema).limit(0)
@@ -95,6 +100,7 @@ class Pinned:
     rows: int
     nbytes: int
     measures: dict[str, Any]
+    measured_by: dict[str, str]
 
     @property
     def is_small(self) -> bool:
@@ -128,4 +134,4 @@ def pin(frame: DataFrame, **measures: str) -> Pinned:
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
     saved = frame.observe(observation, *columns).checkpoint()
     found = dict(observation.get)
-    return Pinned(saved, found.pop("rows"), found.pop("nbytes"), found)
+    return Pinned(saved, found.pop("rows"), found.pop("nbytes"), found, measures)

@@ -8,7 +8,7 @@ from nearmark.functions.files import dataset_file, signature
 from nearmark.functions.sql import aggregate, with_columns
 from nearmark.functions.vectors import is_finite, padded_ids
 from nearmark.operators.catalog import requests_for
-from nearmark.operators.ordering import in_runs, positions
+from nearmark.operators.ordering import SPAN_BITS, positions
 from nearmark.operators.search import DEFAULT_DEPTH, LISTS, QUERY, Queries
 from nearmark.runtime import Pinned, pin
 from nearmark.sinks.tables import VersionedTable
@@ -19,27 +19,38 @@ from nearmark.sources.store import FileStore
 from nearmark.storage import Folder
 
 OUTPUT = ["file_path", "signature"]
+SIDES = ("base", "query")
 
 
-def plan_searches(files: DataFrame, k: int) -> DataFrame:
+def pin_searches(searches: DataFrame) -> Pinned:
+    """Pin searches with the volume of each side's vectors, which decides how many tasks read them."""
+    return pin(searches, **{f"{role}_bytes": f"sum(4 * {role}.dim * {role}.n_rows)" for role in SIDES})
+
+
+def plan_searches(files: DataFrame, k: int) -> Pinned:
     """The search that gives each dataset of planned base and query ``files`` its ground truth."""
     file = "any_value(struct(file_path, layout, dim, n_rows, signature))"
-    sides = {role: f"{file} FILTER (WHERE role = '{role}')" for role in ("base", "query")}
-    return with_columns(
+    sides = {role: f"{file} FILTER (WHERE role = '{role}')" for role in SIDES}
+    searches = with_columns(
         aggregate(files, ["dataset"], **sides),
         file_path=dataset_file("dataset", "'groundtruth'", "'ivecs'"),
         signature=signature("base.signature || query.signature", str(k)),
     )
+    return pin_searches(searches)
 
 
 def ground_truth_slabs(targets: DataFrame, lists: DataFrame, k: int, total_queries: int) -> DataFrame:
     """ivecs slabs with a row of ``k`` ids, padded with -1, for each of a dataset's ``n_rows`` queries.
 
-    ``targets`` has a row per ``dataset``; its columns become the slabs' labels.
+    ``targets`` has a row per ``dataset``, which is also the slabs' label.
     """
-    slots = positions(targets, "n_rows", "query_id", total_queries)
-    rows = in_runs(slots.join(lists.select(*QUERY, "neighbor_ids").hint("merge"), list(QUERY), "left"), ["dataset"], "query_id")
-    return encode(rows.selectExpr(*targets.columns, "query_id AS vec_id", f"{padded_ids('neighbor_ids', k)} AS embedding"), "ivecs")
+    slots = positions(targets, "n_rows", "query_id", total_queries).selectExpr(*QUERY, "NULL AS neighbor_ids")
+    both = with_columns(slots.union(lists.select(*QUERY, "neighbor_ids")), span=f"shiftright(query_id, {SPAN_BITS})")
+    rows = aggregate(both.repartition("span", "dataset"), ["span", *QUERY], ids="any_value(neighbor_ids, true)")
+    records = rows.sortWithinPartitions("span", *QUERY).selectExpr(
+        "dataset", "query_id AS vec_id", f"{padded_ids('ids', k)} AS embedding"
+    )
+    return encode(records, "ivecs")
 
 
 class BenchmarkFolder:
@@ -63,7 +74,7 @@ class BenchmarkFolder:
         """The rows of ``outputs`` whose ``file_path`` is not there with their ``signature``."""
         if self._finished is None:
             return outputs
-        return pin(outputs.frame.join(self._finished.as_lookup(), OUTPUT, "left_anti"))
+        return pin(outputs.frame.join(self._finished.as_lookup(), OUTPUT, "left_anti"), **outputs.measured_by)
 
     def write_ground_truth(self, store: FileStore, searches: Pinned, k: int = DEFAULT_DEPTH) -> None:
         """Run the unfinished ``searches`` together and write their ground truth.
@@ -75,14 +86,13 @@ class BenchmarkFolder:
         due = self.unfinished(searches)
         if not due.rows:
             return
-        base, queries = (
-            decode(store.read(requests_for(due.frame, role)), ["dataset"]).where(is_finite("embedding"))
-            for role in ("base", "query")
-        )
-        queries = Queries(queries.withColumnRenamed("vec_id", "query_id"), k)
+        base, asked = (store.read(requests_for(due.frame, role), due.measures[f"{role}_bytes"]) for role in SIDES)
+        finite = decode(asked, ["dataset"]).where(is_finite("embedding"))
+        queries = Queries(finite.withColumnRenamed("vec_id", "query_id"), k)
         self._neighbors.upsert(queries.nearest(base).join(due.as_lookup().select("dataset", "signature"), "dataset"))
         targets = due.frame.select("dataset", *OUTPUT, "query.n_rows")
-        write_files(ground_truth_slabs(targets, self.neighbor_lists(due), k, queries.count), self.folder)
+        slabs = ground_truth_slabs(targets, self.neighbor_lists(due), k, queries.count)
+        write_files(slabs.join(due.as_lookup(targets), "dataset"), self.folder)
 
     def neighbor_lists(self, searches: Pinned) -> DataFrame:
         """The stored lists, with distances, of finished ``searches``."""

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from nearmark.functions.sql import over, with_columns
 from nearmark.runtime import no_rows
@@ -73,9 +73,9 @@ class VersionedTable:
         stored = self.read()
         return stored.dtypes == rows.dtypes and stored.exceptAll(rows).union(rows.exceptAll(stored)).isEmpty()
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        written = self._commit(rows, self.latest() + 1, "snapshot", partition_by)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored. ``options`` go to Spark's writer."""
+        written = self._commit(rows.write.partitionBy(*partition_by).options(**options), self.latest() + 1, "snapshot")
         return self._spark.read.schema(rows.schema).parquet(written.uri).select(*rows.columns)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
@@ -87,17 +87,19 @@ class VersionedTable:
         earlier, latest = len(self.versions()), self.latest()
         number = latest + 1 if number is None else number
         if number <= latest:
+            # A stream's stateful operators commit only if their batch is computed.
+            rows.write.save(format="noop", mode="append")
             return
         if 0 < earlier <= UPSERTS_PER_SNAPSHOT:
-            self._commit(rows, number, "changes")
+            self._commit(rows.write, number, "changes")
             return
         if earlier:
             both = self.read().selectExpr("*", "0 AS is_new").unionByName(rows.selectExpr("*", "1 AS is_new"))
             rows = self._newest(both, "is_new").drop("is_new")
-        self._commit(rows, number, "snapshot")
+        self._commit(rows.write, number, "snapshot")
 
-    def _commit(self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()) -> Folder:
+    def _commit(self, writer: DataFrameWriter, number: int, kind: str) -> Folder:
         attempt = self.folder / f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(attempt.uri, partitionBy=list(partition_by) or None)
+        writer.parquet(attempt.uri)
         attempt.touch(COMMIT_MARKER)
         return attempt

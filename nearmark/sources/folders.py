@@ -121,7 +121,6 @@ class FolderStore:
         return tops.mapInArrow(task, LISTING).selectExpr("*", "false AS ranged")
 
     def read(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
-        """A caller who knows about how many bytes are requested can spare a job by saying so."""
         folder, labels = self.root, requests.columns
 
         def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,10 +28,10 @@ def _starts_slab(sizes: np.ndarray) -> np.ndarray:
     return np.diff((sizes.cumsum() - sizes) // SLAB_BYTES, prepend=-1) != 0
 
 
-class Rows:
+class SlabRows:
     """Neighbouring slabs of one layout and dimension, seen as one matrix."""
 
-    def __init__(self, slabs: pa.RecordBatch):
+    def __init__(self, slabs: arrow.Rows):
         self.slabs = slabs
         self.layout = LAYOUTS[slabs["layout"][0].as_py()]
         width = self.layout.row_bytes(slabs["dim"][0].as_py())
@@ -39,7 +39,7 @@ class Rows:
         self.counts = pc.binary_length(slabs["data"]).to_numpy() // width
 
     @classmethod
-    def of(cls, batches: Iterable[pa.RecordBatch], *also_equal: str) -> Iterator[Rows]:
+    def of(cls, batches: Iterable[pa.RecordBatch], *also_equal: str) -> Iterator[SlabRows]:
         for batch in batches:
             starts = arrow.starts_run(batch, ["layout", "dim", *also_equal])
             starts |= _starts_slab(pc.binary_length(batch["data"]).to_numpy())
@@ -48,11 +48,13 @@ class Rows:
     def components(self) -> np.ndarray:
         return np.ascontiguousarray(self.records[:, self.layout.row_header :]).view(self.layout.dtype)
 
+    def positions(self) -> np.ndarray:
+        return np.repeat(self.slabs["first_row"].to_numpy(), self.counts) + arrow.places_in_runs(self.counts)
+
     def one_by_one(self, labels: Sequence[str], **columns: pa.Array) -> pa.RecordBatch:
         """A row per record: its slab's labels, its position as ``vec_id``, and ``columns``."""
         slab = np.repeat(np.arange(len(self.counts)), self.counts)
-        positions = self.slabs["first_row"].to_numpy()[slab] + arrow.places_in_runs(self.counts)
-        return arrow.extended(self.slabs, labels, slab, vec_id=positions, **columns)
+        return arrow.extended(self.slabs, labels, slab, vec_id=self.positions(), **columns)
 
 
 def _only(slabs: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -63,7 +65,7 @@ def decode(slabs: DataFrame, labels: Sequence[str], element: str = "float") -> D
     """One row per vector: ``labels``, ``vec_id`` and an ``embedding`` of the Spark type ``element``."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in Rows.of(batches):
+        for rows in SlabRows.of(batches):
             vectors = rows.components().astype(NUMPY_TYPES[element], copy=False)
             yield rows.one_by_one(labels, embedding=arrow.to_lists(vectors))
 
@@ -75,7 +77,7 @@ def split_records(slabs: DataFrame, labels: Sequence[str]) -> DataFrame:
     """One row per record: ``labels``, ``vec_id`` and its bytes, header included, as ``record``."""
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in Rows.of(batches):
+        for rows in SlabRows.of(batches):
             count, width = rows.records.shape
             yield rows.one_by_one(labels, record=arrow.to_binary(rows.records, np.full(count, width)))
 
@@ -103,7 +105,7 @@ def transcode(slabs: DataFrame) -> DataFrame:
     labels = [name for name in slabs.columns if name not in ("layout", "data")]
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in Rows.of(batches, "file_path", "new_layout"):
+        for rows in SlabRows.of(batches, "file_path", "new_layout"):
             target = LAYOUTS[rows.slabs["new_layout"][0].as_py()]
             data = rows.slabs["data"] if target == rows.layout else _encoded(rows.components(), target, rows.counts)
             yield arrow.extended(rows.slabs, labels, data=data)

@@ -18,9 +18,10 @@ class FileStore(Protocol):
         ``head`` is the first eight bytes, or all of a shorter file.
         """
 
-    def read(self, requests: DataFrame) -> DataFrame:
+    def read(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
         """The slabs of the first ``n_rows`` rows of each requested file.
 
         A request is a distinct row with ``file_path``, ``layout``, ``dim`` and ``n_rows``. Its
-        slabs carry all its columns, and ``first_row`` and ``data``.
+        slabs carry all its columns, and ``first_row`` and ``data``. A caller who knows about how
+        many bytes that makes may say so, which can spare the store from measuring them.
         """

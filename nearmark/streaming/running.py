@@ -28,7 +28,7 @@ def table_stream(spark: SparkSession, tables: str, name: str, folder: Folder, ba
     if source.fs.get_file_info(source.path).is_file:
         parts = VersionedTable(spark, folder / "_arrivals", SCHEMAS[name])
         if not parts.versions():
-            parts.replace(table.repartition(batches * table.rdd.getNumPartitions()))
+            parts.replace(table, maxRecordsPerFile=math.ceil(table.count() / (batches * table.rdd.getNumPartitions())))
         table, source = parts.read(), parts.versions()[0].folder
     files_per_batch = min(max(1, math.ceil(len(table.inputFiles()) / batches)), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source.uri)

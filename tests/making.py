@@ -71,3 +71,19 @@ def snapshot(folder):
     """Every file under ``folder`` with its inode and time of writing."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())
     return {str(path.relative_to(folder)): (path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
+
+
+def frame(spark, name, rows):
+    """Rows in the shape of a table, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def vectors(spark, role, matrix, dataset="toy"):
+    """A matrix as the base or the queries of a dataset, numbered from 0."""
+    return frame(spark, f"{role}_vectors", [(dataset, place, list(map(float, row))) for place, row in enumerate(matrix)])
+
+
+def put(path, content):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content)
+    return str(path)
