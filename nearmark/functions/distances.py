@@ -108,6 +108,11 @@ class ScoreEstimates:
         """The most that a true score can be, given its estimate, and the other way around."""
         return scores + self._relative_error * (self._magnitude[rows] + np.abs(scores)) + self._underflow
 
+    def may_reach(self, rows: slice, tile: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Marks the pairs of a tile whose true score could be as good as their row's in ``scores``."""
+        with np.errstate(over="ignore"):
+            return tile <= (self.widened(rows, scores) - self.shift[rows]).astype(tile.dtype)[:, None]
+
 
 def _kth_or_above(tile: np.ndarray, k: int) -> np.ndarray:
     """Per row, a value that at least ``k`` entries, and not many more, stay at or below.
@@ -117,7 +122,7 @@ def _kth_or_above(tile: np.ndarray, k: int) -> np.ndarray:
     rows, width = tile.shape
     if width < k:
         return np.full(rows, np.inf)
-    folds = width // max(8 * k, 256)
+    folds = width // max(8 * k, 128)
     if folds > 1:
         tile = tile[:, : width - width % folds].reshape(rows, folds, -1).min(axis=1)
     return np.partition(tile, k - 1, axis=1)[:, k - 1]
@@ -133,11 +138,12 @@ def close_pairs(
     """
     estimates = ScoreEstimates(queries, base, metric)
     for rows, tile in estimates.tiles():
-        worst = estimates.widened(rows, _kth_or_above(tile, k) + estimates.shift[rows])
-        if bounds is not None:
-            worst = np.minimum(worst, bounds[rows])
-        cut = (estimates.widened(rows, worst) - estimates.shift[rows]).astype(tile.dtype)
-        query_rows, base_rows = np.divmod(np.flatnonzero(tile <= cut[:, None]), len(base))
+        worst = np.full(len(tile), np.inf) if bounds is None else bounds[rows]
+        close = estimates.may_reach(rows, tile, worst) if np.isfinite(worst).all() else None
+        if close is None or np.count_nonzero(close) > 2 * k * len(tile):
+            kth = estimates.widened(rows, _kth_or_above(tile, k) + estimates.shift[rows])
+            close = estimates.may_reach(rows, tile, np.minimum(worst, kth))
+        query_rows, base_rows = np.divmod(np.flatnonzero(close), len(base))
         query_rows += rows.start
         if len(query_rows):
             yield query_rows, base_rows, exact_scores(queries, base, query_rows, base_rows, metric)
@@ -153,6 +159,12 @@ def nearest_first(points: np.ndarray, centroids: np.ndarray, count: int) -> np.n
     return nearest
 
 
+def roughly_nearest_first(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+    """Like :func:`nearest_first`, but rounding may swap near ties. That is good enough for probing."""
+    tiles = ScoreEstimates(points, centroids).tiles()
+    return np.vstack([np.argsort(tile, axis=1)[:, :count].astype(np.int32) for _, tile in tiles])
+
+
 def nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Like :func:`nearest_first` for one centroid, but only close calls are scored exactly."""
     estimates = ScoreEstimates(points, centroids)

@@ -6,11 +6,13 @@ fit ``where``, ``selectExpr`` and ``spark.sql`` alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_LISTED_VALUES = 1000
+
 
 def with_columns(frame: DataFrame, **columns: str) -> DataFrame:
     """Add or replace columns."""
@@ -34,6 +36,12 @@ def over(keys: Sequence[str], order: str | None = None) -> str:
     return f"OVER ({partition} ORDER BY {order})" if order else f"OVER ({partition})"
 
 
+def one_of(column: str, values: Iterable[str | int]) -> str:
+    """A test against listed values, which Spark pushes into scans. Texts need no escaping in hexadecimal."""
+    literals = [f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L" for value in values]
+    return f"{column} IN ({', '.join(literals)})" if literals else "false"
+
+
 def first_label(conditions: Mapping[str, str], otherwise: str = "NULL") -> str:
     """The label of the first condition that holds."""
     branches = " ".join(f"WHEN {test} THEN '{label}'" for label, test in conditions.items())

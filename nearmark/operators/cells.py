@@ -7,66 +7,39 @@ applied to all rows in place.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.centroids import SAMPLE_BYTES, fit_sample, in_sample
-from nearmark.functions.distances import close_pairs, nearest_centroid, nearest_first
+from nearmark.functions.centroids import CALIBRATION_QUERIES, FEWEST_SAMPLE_ROWS, SAMPLE_BYTES, SAMPLE_ROWS_PER_CELL, Router, in_sample
+from nearmark.functions.distances import nearest_centroid
 from nearmark.functions.sql import aggregate, schema_with, with_columns
 from nearmark.operators.side_input import BlockTask, map_with_side
 from nearmark.runtime import Pinned, busy_task_count, pin
 
 MOST_CHILDREN = 1024
-SAMPLE_ROWS_PER_CHILD = 40
-CALIBRATION_QUERIES = 1000
-CALIBRATION_PAIRS = 1000
 
 WHOLE_DATASET = "xxhash64(dataset) AS cell"
 ROUTERS = "cell bigint, child int, centroid array<double>, known_rows bigint, probes int"
 
 
-class Router(NamedTuple):
-    """Per child its centroid and the sampled rows it holds, and how many children a query should probe."""
-
-    centroids: np.ndarray
-    known_rows: np.ndarray
-    probes: int
-
-
-def _probes_needed(points: np.ndarray, queries: np.ndarray, centroids: np.ndarray, depth: int, miss: float) -> int:
-    """How many cells the queries must probe to find all but ``miss`` of their ``depth`` nearest points.
-
-    Neighbours within a sample lie farther out than true neighbours and so cross more cell borders.
-    A count that is measured on a sample therefore errs on the safe side.
-    """
-    homes = nearest_centroid(points, centroids)
-    visits = np.argsort(nearest_first(queries, centroids, len(centroids)), axis=1) + 1
-    needed = [visits[rows, homes[near]][dists > 0] for rows, near, dists in close_pairs(queries, points, depth)]
-    return np.quantile(np.concatenate([[1], *needed]), 1 - miss, method="higher")
-
-
-def _fit_router(sample: pa.Table, k: int, miss: float | None) -> pa.Table:
+def _fit_router(sample: pa.Table, k: int, miss: float) -> pa.Table:
     sides = dict(arrow.groups(sample.sort_by("id"), "is_query"))
     points, queries = arrow.to_matrix(sides[False]["embedding"]), arrow.to_matrix(sides[True]["embedding"])
-    centroids = fit_sample(points, sample["children"][0].as_py(), tolerance=0.02, iterations=8)
-    sampled_share = len(points) / sample["n_base"][0].as_py()
-    depth = max(math.ceil(k * sampled_share) + 1, CALIBRATION_PAIRS // len(queries))
-    probes = 1 if miss is None else _probes_needed(points, queries, centroids, depth, miss)
-    router = arrow.labelled(
+    router = Router.fit(points, queries, sample["children"][0].as_py(), k * len(points) / sample["n_base"][0].as_py(), miss)
+    children = np.arange(len(router.centroids), dtype=np.int32)
+    rows = arrow.labelled(
         sample,
         ["cell"],
-        child=np.arange(len(centroids), dtype=np.int32),
-        centroid=arrow.to_lists(centroids),
-        known_rows=np.bincount(nearest_centroid(points, centroids), minlength=len(centroids)),
-        probes=np.full(len(centroids), probes, np.int32),
+        child=children,
+        centroid=arrow.to_lists(router.centroids),
+        known_rows=router.known_rows,
+        probes=np.full_like(children, router.probes),
     )
-    return pa.table(router)
+    return pa.table(rows)
 
 
 def _plan_children(rows: DataFrame, cell_rows: int, sample_rows_per_child: int) -> Pinned:
@@ -88,23 +61,24 @@ def _plan_children(rows: DataFrame, cell_rows: int, sample_rows_per_child: int)
     )
     return pin(
         plans,
-        stay_large="coalesce(bool_or(children > 1 AND wanted > 8 * children), false)",
+        stay_large="coalesce(bool_or(children > 1 AND wanted > 4 * children), false)",
         sample_bytes="coalesce(sum(children * child_bytes), 0)",
     )
 
 
-def train_routers(base: DataFrame, queries: DataFrame, k: int, cell_rows: int, miss: float | None) -> tuple[Pinned, bool]:
+def train_routers(base: DataFrame, queries: DataFrame, k: int, cell_rows: int, miss: float = 1) -> tuple[Pinned, bool]:
     """Routers that aim at children of ``cell_rows`` rows, and whether some will be far larger.
 
-    With ``miss``, the probes are calibrated to lose at most that share of the ``k`` nearest.
+    The probes are calibrated to lose at most the share ``miss`` of the ``k`` nearest.
     """
     rows = base.selectExpr("cell", "vec_id AS id", "embedding", "false AS is_query").union(
         queries.selectExpr("cell", "query_id", "embedding", "true")
     )
-    per_child = max(SAMPLE_ROWS_PER_CHILD, 2 * k)
+    per_child = max(SAMPLE_ROWS_PER_CELL, 2 * k)
     plans = _plan_children(rows, cell_rows, per_child)
     sampled_query = f"id = first_query OR {in_sample('id', str(CALIBRATION_QUERIES), 'n_query')}"
-    sampled_row = f"id = first_row OR {in_sample('id', f'children * {per_child}', 'n_base')}"
+    sample_rows = f"greatest(children * {per_child}, {FEWEST_SAMPLE_ROWS})"
+    sampled_row = f"id = first_row OR {in_sample('id', sample_rows, 'n_base')}"
     routers = (
         rows.join(plans.as_lookup(), "cell")
         .where(f"IF(is_query, {sampled_query}, {sampled_row})")

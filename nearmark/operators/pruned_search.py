@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
+from nearmark.functions.centroids import Router
 from nearmark.functions.distances import ScoreEstimates, nearest_centroid
-from nearmark.operators.cells import WHOLE_DATASET, Router, descend, route, train_routers
+from nearmark.operators.cells import WHOLE_DATASET, descend, route, train_routers
 from nearmark.operators.search import DEFAULT_DEPTH, QUERY, Queries, merge_lists, nearest_lists
 from nearmark.runtime import pin
 
@@ -42,7 +43,7 @@ def pruned_lists(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH, ce
     """The result of :func:`~nearmark.operators.search.nearest_lists`, with neither side broadcast."""
     base = base.selectExpr(WHOLE_DATASET, "vec_id", "embedding")
     queries = queries.selectExpr(WHOLE_DATASET, *QUERY, "embedding")
-    routers, _ = train_routers(base, queries, k, cell_rows, miss=None)
+    routers, _ = train_routers(base, queries, k, cell_rows)
     members, at_home = (pin(descend(route(side, routers))).frame for side in (base, queries))
     near = pin(nearest_lists(members, at_home, k, within="cell", tiled=True)).frame
 

@@ -6,7 +6,7 @@ on the query merges those lists. Pairs never become rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -62,25 +62,28 @@ def _base_rows(block: pa.Table, metric: str) -> tuple[np.ndarray, np.ndarray]:
     return rows.positions()[has_score], vectors[has_score].astype(np.float32, copy=False)
 
 
-class _TopK(BlockTask):
+class TopK(BlockTask):
     """Keeps each query's best base rows over all blocks that a task sees."""
 
     def __init__(self, queries: pa.Table, by: Sequence[str]):
-        self._by, self._vectors = by, arrow.to_matrix(queries["embedding"])
-        self._k, self._metric = pc.max(queries["k"]).as_py(), queries["metric"][0].as_py()
-        shape = (len(queries), self._k)
+        self.queries, self.k = arrow.to_matrix(queries["embedding"]), pc.max(queries["k"]).as_py()
+        self._by, self._metric, self._radii = by, queries["metric"][0].as_py(), queries["radius"].to_numpy()
+        shape = (len(queries), self.k)
         self._best = _Lists(queries, np.full(shape, -1), np.full(shape, np.inf))
-        self._radii = queries["radius"].to_numpy()
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:
         ids, vectors = _base_rows(block, self._metric)
-        for chunk in chunks(_contenders(ids, vectors, self._k)):
-            bounds = np.minimum(self._best.scores[:, -1], self._radii)
-            pairs = close_pairs(self._vectors, vectors.take(chunk, 0), self._k, self._metric, bounds)
-            for query_rows, base_rows, scores in pairs:
-                self._best.merge(*side_by_side(query_rows, ids[chunk[base_rows]], scores))
+        for asked, rows in self.meetings(vectors, _contenders(ids, vectors, self.k)):
+            bounds = np.minimum(self._best.scores[asked, -1], self._radii[asked])
+            pairs = close_pairs(self.queries.take(asked, 0), vectors.take(rows, 0), self.k, self._metric, bounds)
+            for left, right, scores in pairs:
+                self._best.merge(*side_by_side(asked[left], ids[rows[right]], scores))
         return ()
 
+    def meetings(self, vectors: np.ndarray, rows: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+        """Which queries to compare with which of a block's ``rows``: here all with all, in chunks."""
+        return [(np.arange(len(self.queries)), chunk) for chunk in chunks(rows)]
+
     def finish(self) -> Iterable[pa.RecordBatch]:
         return [self._best.to_batch(self._by, np.flatnonzero(np.isfinite(self._best.scores[:, 0])))]
 
@@ -131,6 +134,7 @@ class Queries:
         by: The non-null columns that identify a query.
         tiled: Do not try a broadcast. Tiles are faster when there are very many queries.
         radius: SQL for a distance beyond which a query's neighbours need not be found.
+        top_k: What searches the blocks inside a task.
     """
 
     def __init__(
@@ -143,12 +147,13 @@ class Queries:
         by: Sequence[str] = QUERY,
         tiled: bool = False,
         radius: str = "double('inf')",
+        top_k: Callable[[pa.Table, Sequence[str]], TopK] = TopK,
     ):
         if k is not None and k < 1:
             raise ValueError(f"k must be positive, not {k}")
         if metric is not None and metric not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
-        self._within, self._by, self._tiled = within, list(by), tiled
+        self._within, self._by, self.tiled, self._top_k = within, list(by), tiled, top_k
         depth, measure = f"int({k or 'k'}) AS k", "metric" if metric is None else f"'{metric}' AS metric"
         self._frame = queries.selectExpr(*dict.fromkeys([within, *by, "embedding", depth, measure]), f"{radius} AS radius")
         self._memory = f"{row_bytes(self._frame)} + 16L * k"
@@ -156,19 +161,19 @@ class Queries:
         if not tiled:
             measured = pin(self._frame, memory=f"coalesce(sum({self._memory}), 0)")
             self._frame, self.count = measured.frame, measured.rows
-            self._tiled = measured.measures["memory"] > broadcast_limit(queries.sparkSession)
+            self.tiled = measured.measures["memory"] > broadcast_limit(queries.sparkSession)
 
     def compare(self, base: DataFrame, start: TaskFactory, schema: str) -> DataFrame:
         """Run tasks so that every query meets each of its base rows exactly once."""
         base = base.select(self._within, *(SLAB_COLUMNS if "data" in base.columns else ("vec_id", "embedding")))
-        if self._tiled:
+        if self.tiled:
             return map_tiles(base, self._frame, start, schema, self._within, side_row_bytes=self._memory)
         return map_with_broadcast(base, self._frame, start, schema, self._within)
 
     def partial_lists(self, base: DataFrame) -> DataFrame:
         """Each task's lists, which :func:`merge_lists` makes one per query."""
-        by = self._by
-        return self.compare(base, lambda side: _TopK(side, by), schema_with(self._frame, [*by, "k"], LISTS))
+        by, top_k = self._by, self._top_k
+        return self.compare(base, lambda side: top_k(side, by), schema_with(self._frame, [*by, "k"], LISTS))
 
     def nearest(self, base: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Each query's best rows of ``base``, merged with its ``known`` list from earlier searches."""

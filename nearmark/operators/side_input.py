@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.sql import aggregate
-from nearmark.runtime import Pinned, busy_task_count, pin, row_bytes
+from nearmark.functions.sql import MOST_LISTED_VALUES, aggregate, one_of, with_columns
+from nearmark.runtime import Pinned, busy_task_count, pin, row_bytes, task_slots
 
 BLOCK_SIZE_SETTING = "spark.nearmark.blockBytes"
 DEFAULT_BLOCK_BYTES = 48 << 20
@@ -56,7 +56,10 @@ def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, sch
     tasks gather.
     """
     spark, block_bytes = rows.sparkSession, min(_block_bytes(rows), BUFFER_BYTES)
-    shipped = spark.sparkContext.broadcast(side.toArrow())
+    table = side.toArrow()
+    shipped, wanted = spark.sparkContext.broadcast(table), table[key].unique()
+    if len(wanted) <= MOST_LISTED_VALUES:
+        rows = rows.where(one_of(key, wanted.to_pylist()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides, tasks = dict(arrow.groups(shipped.value, key)), {}
@@ -69,8 +72,7 @@ def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, sch
         for task in tasks.values():
             yield from task.finish()
 
-    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.coalesce(TASKS_PER_SLOT * slots).mapInArrow(run, schema)
+    return rows.coalesce(TASKS_PER_SLOT * task_slots(spark)).mapInArrow(run, schema)
 
 
 def map_tiles(
@@ -82,21 +84,20 @@ def map_tiles(
     ``side_row_bytes``, SQL for the memory that a side row takes in a task, the side is hashed into
     blocks as well and a task runs for each pair of blocks.
     """
-    spark = rows.sparkSession
-    grid = pin(
-        _grid(rows, side, key, side_row_bytes),
-        moved_bytes="coalesce(sum(double(rows_bytes) * side_blocks + double(side_bytes) * row_blocks), 0)",
-    )
-    tile, partitions = [key, "row_block", "side_block"], busy_task_count(spark, grid.measures["moved_bytes"])
+    grid, moved_bytes = _grid(rows, side, key, side_row_bytes)
+    partitions = busy_task_count(rows.sparkSession, TASKS_PER_SLOT * moved_bytes)
+    # Dealing a group's tiles out in turn balances them better than hashing each.
+    slot = f"int(pmod(hash({key}) + row_block * side_blocks + side_block, {partitions}))"
 
     def tiled(table: DataFrame, own: str, other: str):
-        # Aliases keep the two sides' columns apart when they come from the same table.
-        placed = table.join(grid.as_lookup(), key).selectExpr(
-            *(f"{name} AS {name}" for name in table.columns),
+        placed = table.join(grid, key).selectExpr(
+            "*",
             f"pmod(xxhash64({', '.join(table.columns)}), {own}s) AS {own}",
             f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
-        return placed.repartition(partitions, *tile).groupBy(*tile)
+        # Aliases keep the two sides' columns apart when they come from the same table.
+        tiles = placed.selectExpr(*(f"{name} AS {name}" for name in table.columns), own, other, f"{slot} AS slot")
+        return tiles.repartitionById(partitions, "slot").groupBy("slot", "row_block", "side_block", key)
 
     output = arrow.schema_of(schema)
 
@@ -110,15 +111,29 @@ def map_tiles(
     return pairs.applyInArrow(run, schema)
 
 
-def _grid(rows: DataFrame, side: DataFrame, key: str, side_row_bytes: str | None) -> DataFrame:
-    """Per group that has rows in both tables, into how many blocks each of them is cut."""
+def _grid(rows: DataFrame, side: DataFrame, key: str, side_row_bytes: str | None) -> tuple[DataFrame, float]:
+    """Into how many blocks each group's rows and side are cut, and about how many bytes the tiles hold.
+
+    A side that may be cut is cut to fit a task, and further if its group is too much of all the work.
+    """
     block_bytes, slots = _block_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     sizes = rows.selectExpr(key, f"{row_bytes(rows)} AS row_size", "NULL AS side_size").union(
         side.selectExpr(key, "NULL", side_row_bytes or row_bytes(side))
     )
     totals = aggregate(sizes, [key], rows_bytes="sum(row_size)", side_bytes="sum(side_size)", side_rows="count(side_size)")
-    to_fill_cluster = f"least(ceil({slots} / row_blocks), side_rows DIV {SMALLEST_SIDE_BLOCK_ROWS})"
-    side_blocks = f"greatest(ceil(side_bytes / {block_bytes}), {to_fill_cluster})" if side_row_bytes else "1L"
-    return totals.where("rows_bytes > 0 AND side_rows > 0").selectExpr(
-        "*", f"ceil(rows_bytes / {block_bytes}) AS row_blocks", f"{side_blocks} AS side_blocks"
+    groups = pin(
+        totals.where("rows_bytes > 0 AND side_rows > 0").selectExpr(
+            "*",
+            "double(rows_bytes) * side_rows AS work",
+            f"ceil(rows_bytes / {block_bytes}) AS row_blocks",
+            f"ceil(side_bytes / {block_bytes}) AS side_blocks" if side_row_bytes else "1L AS side_blocks",
+        ),
+        work="coalesce(sum(work), 1)",
+        moved_bytes="coalesce(sum(double(rows_bytes) * side_blocks + double(side_bytes) * row_blocks), 0)",
     )
+    grid = groups.as_lookup()
+    if side_row_bytes:
+        fair_share = f"ceil({slots} * work / {groups.measures['work']}D / row_blocks)"
+        worthwhile = f"least({fair_share}, side_rows DIV {SMALLEST_SIDE_BLOCK_ROWS})"
+        grid = with_columns(grid, side_blocks=f"greatest(side_blocks, {worthwhile})")
+    return grid, groups.measures["moved_bytes"]

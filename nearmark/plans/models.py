@@ -22,11 +22,6 @@ def _save(model: Pinned, folder: Folder) -> Pinned:
     return model
 
 
-def _modelled_base(spark: SparkSession, tables: str, model: Pinned) -> DataFrame:
-    """The base vectors of the datasets that have a model; the others need not leave the JVM."""
-    return usable_vectors(spark, tables, "base").join(model.as_lookup(), "dataset", "left_semi")
-
-
 def kmeans_base_cells(spark: SparkSession, tables: str, n_cells: int = 16, iterations: int = 10) -> DataFrame:
     """Each base divided into k-means cells, whose sizes show how clustered and unbalanced it is."""
     cells = clustering.fixed_kmeans(distinct_vectors(spark, tables, "base"), n_cells, iterations)
@@ -36,7 +31,7 @@ def kmeans_base_cells(spark: SparkSession, tables: str, n_cells: int = 16, itera
 def _quantize(spark: SparkSession, tables: str, folder: Folder, n_codes: str, width: int | None) -> DataFrame:
     """Save a ``codebook`` and the base's ``codes``; returns each code with its learn and base distortion."""
     codebook = _save(clustering.train_codebooks(distinct_vectors(spark, tables, "learn"), n_codes, width), folder / "codebook")
-    encoded = pin(once(clustering.assign_codes(_modelled_base(spark, tables, codebook), codebook))).frame
+    encoded = pin(once(clustering.assign_codes(usable_vectors(spark, tables, "base"), codebook))).frame
     VersionedTable(spark, folder / "codes").replace(encoded.drop("errors"))
     pieces = encoded.selectExpr("dataset", "errors", "posexplode(codes) AS (subspace, code)")
     usage = aggregate(pieces, ["dataset", "subspace", "code"], n_base="count(*)", base_error="sum(errors[subspace])")
@@ -66,14 +61,14 @@ def quantize_to_bytes(spark: SparkSession, tables: str, output: str | None = Non
     """A byte version of each float base, scaled per component to the saved ``ranges`` of its learn set."""
     learn = usable_vectors(spark, tables, "learn", where="elem_type = 'float32'")
     ranges = _save(pin(projections.fit_ranges(learn)), output_folder(spark, output, "byte-quantizer") / "ranges")
-    return once(projections.to_bytes(_modelled_base(spark, tables, ranges), ranges))
+    return once(projections.to_bytes(usable_vectors(spark, tables, "base"), ranges))
 
 
 def fit_pca(spark: SparkSession, tables: str, output: str | None = None, n_axes: int = 8) -> DataFrame:
     """Each learn set's principal ``axes``, saved with its mean, and the base's variance along them."""
     fitted = projections.fit_axes(distinct_vectors(spark, tables, "learn"), n_axes)
     axes = _save(pin(fitted), output_folder(spark, output, "pca") / "axes")
-    projected = once(projections.project(_modelled_base(spark, tables, axes), axes))
+    projected = once(projections.project(usable_vectors(spark, tables, "base"), axes))
     coordinates = projected.selectExpr("dataset", "posexplode(coordinates) AS (place, x)").selectExpr("*", "place + 1 AS axis")
     kept = aggregate(coordinates, ["dataset", "axis"], base_variance="var_pop(x)")
     return axes.frame.drop("centre").join(axes.as_lookup(kept), ["dataset", "axis"], "left")

@@ -46,6 +46,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the session is set up to run at once, even before it has all its executors."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(spark: SparkSession, nbytes: int) -> int:
     """How many tasks should share ``nbytes``: enough to fill the cluster, none of them large."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(nbytes / SMALLEST_TASK_BYTES))

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearmark.functions.sql import aggregate, with_columns
+from nearmark.functions.sql import MOST_LISTED_VALUES, aggregate, one_of, with_columns
 from nearmark.operators.ordering import running_total
 from nearmark.runtime import Pinned, pin
 from nearmark.sources.layouts import FILE_HEADER_BYTES, HEAD_BYTES, ROW_BYTES
@@ -14,7 +14,8 @@ from nearmark.sources.tables import read_table
 
 # 64 block numbers form a span, which is at most 4 MiB with blocks of up to 64 KiB.
 SPAN_BITS = 6
-SPAN = ["file_path", "span"]
+SPAN = ["span", "file_path"]
+SPANS_WORTH_SKIPPING = 1000
 
 
 def _joined(value: str, order: str) -> str:
@@ -30,8 +31,7 @@ class BlockStore:
     """
 
     def __init__(self, listing: DataFrame, blocks: DataFrame):
-        self._listing = listing
-        self._blocks = with_columns(blocks, span=f"shiftright(block_no, {SPAN_BITS})")
+        self._listing, self._all_blocks = listing, blocks
 
     @classmethod
     def open(cls, spark: SparkSession, tables: str, where: str = "true") -> BlockStore:
@@ -40,8 +40,17 @@ class BlockStore:
 
     def only(self, paths: DataFrame) -> BlockStore:
         """The files whose ``file_path`` is in ``paths``, so that no work is spent on the others."""
-        tables = self._listing, self._blocks
-        return BlockStore(*(table.join(paths, "file_path", "left_semi") for table in tables))
+        return BlockStore(self._listing.join(paths, "file_path", "left_semi"), self._all_blocks)
+
+    def _blocks_of(self, files: DataFrame) -> DataFrame:
+        """At least these distinct files' blocks. A few files become a filter that lets the scan skip data."""
+        paths = [row.file_path for row in files.select("file_path").take(MOST_LISTED_VALUES + 1)]
+        blocks = self._all_blocks.where(one_of("file_path", paths) if len(paths) <= MOST_LISTED_VALUES else "true")
+        return with_columns(blocks, span=f"shiftright(block_no, {SPAN_BITS})")
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return self._blocks_of(self._listing)
 
     @cached_property
     def _spans(self) -> Pinned:
@@ -69,8 +78,9 @@ class BlockStore:
         """Payloads are shuffled once; only rows that straddle two spans move a second time."""
         labels = requests.columns
         wanted = pin(self._wanted_spans(requests))
-        blocks = self._blocks.join(wanted.as_lookup(), SPAN, "left_semi")
-        distinct = blocks.repartition(*SPAN).dropDuplicates([*SPAN, "block_no"])
+        skips_much = self._spans.rows - wanted.rows > SPANS_WORTH_SKIPPING
+        blocks = self._blocks_of(wanted.frame.select("file_path").distinct()) if skips_much else self._blocks
+        distinct = blocks.join(wanted.as_lookup(), SPAN, "left_semi").repartition(*SPAN).dropDuplicates([*SPAN, "block_no"])
         spans = aggregate(distinct, SPAN, data=_joined("payload", "block_no")).join(wanted.as_lookup(), SPAN)
 
         def piece(start: str, end: str) -> str:

@@ -10,6 +10,7 @@ from nearmark.functions.sql import aggregate, over, with_columns
 from nearmark.runtime import output_folder, pin
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sources.layouts import BY_EXTENSION, HEAD_BYTES, MATRIX_LAYOUTS, ROW_BYTES
+from nearmark.streaming.repeats import first_arrivals
 from nearmark.streaming.running import catch_up, table_stream
 
 PROGRESS = (
@@ -50,9 +51,11 @@ def track_downloads(blocks: DataFrame, table: VersionedTable) -> DataStreamWrite
     outlines = blocks.where(f"{BY_EXTENSION} IN {MATRIX_LAYOUTS}").selectExpr(
         "file_path",
         "block_no",
-        "1L AS n_blocks",
-        "bigint(length(payload)) AS file_bytes",
-        f"array(struct(block_no, substring(payload, 1, {HEAD_BYTES}) AS opening)) AS openings",
+        "length(payload) AS block_bytes",
+        f"substring(payload, 1, {HEAD_BYTES}) AS opening",
+    )
+    parts = first_arrivals(outlines, ["file_path"], "block_no").selectExpr(
+        "file_path", "1L AS n_blocks", "bigint(block_bytes) AS file_bytes", "array(struct(block_no, opening)) AS openings"
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -60,12 +63,12 @@ def track_downloads(blocks: DataFrame, table: VersionedTable) -> DataStreamWrite
         touched = table.read().join(arrived.select("file_path").distinct(), "file_path", "left_semi")
         table.upsert(_progress(touched.select(*arrived.columns).union(arrived)), batch_id)
 
-    return outlines.dropDuplicates(["file_path", "block_no"]).drop("block_no").writeStream.foreachBatch(merge)
+    return parts.writeStream.foreachBatch(merge)
 
 
 def stream_download_check(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the table ``downloads`` current, and return each file's claimed and present rows."""
     folder = output_folder(spark, output, "downloads")
     table = VersionedTable(spark, folder / "downloads", PROGRESS, ["file_path"])
-    catch_up(spark, track_downloads(table_stream(spark, tables, "file_blocks", folder), table), folder)
+    catch_up(track_downloads(table_stream(spark, tables, "file_blocks", folder), table), folder)
     return table.read().drop("openings")

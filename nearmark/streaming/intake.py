@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nearmark.functions.sql import aggregate, with_columns
 from nearmark.functions.vectors import norm
-from nearmark.operators.cleaning import FAULT, USABLE, once, with_dim
+from nearmark.operators.cleaning import FAULT, USABLE, with_dim
 from nearmark.runtime import output_folder
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sources.tables import SCHEMAS, read_table
 from nearmark.storage import Folder
+from nearmark.streaming.repeats import first_arrivals
 from nearmark.streaming.running import catch_up, table_stream
 
 INGESTED = f"{SCHEMAS['base_vectors']}, reason string, area string"
@@ -24,8 +25,23 @@ def ingest(arrivals: DataFrame, sets: DataFrame, folder: Folder) -> DataStreamWr
 
     Both areas belong to one file sink, so that a batch commits to both or to neither.
     """
-    judged = with_columns(with_dim(once(arrivals), sets), reason=FAULT).drop("dim")
-    routed = with_columns(judged, area="IF(reason IS NULL, 'store', 'quarantine')")
+    # Pandas would blur null and NaN components and shift times, so those travel as text and numbers.
+    wrapped = with_columns(with_dim(arrivals, sets), reason=FAULT).selectExpr(
+        "dataset",
+        "vec_id",
+        "reason",
+        "IF(reason IS NULL, embedding, NULL) AS embedding",
+        "IF(reason IS NULL, NULL, to_json(embedding)) AS damaged",
+        "unix_micros(written_at) AS micros",
+    )
+    routed = first_arrivals(wrapped, ["dataset"], "vec_id").selectExpr(
+        "dataset",
+        "vec_id",
+        "coalesce(embedding, from_json(damaged, 'array<float>')) AS embedding",
+        "timestamp_micros(micros) AS written_at",
+        "reason",
+        "IF(reason IS NULL, 'store', 'quarantine') AS area",
+    )
     return routed.writeStream.format("parquet").partitionBy("area").option("path", folder.uri)
 
 
@@ -33,7 +49,7 @@ def stream_ingest_vectors(spark: SparkSession, tables: str, output: str | None =
     """Run :func:`ingest` into ``vectors``; returns what store and quarantine hold of each dataset."""
     folder = output_folder(spark, output, "ingest")
     arrivals = table_stream(spark, tables, "base_vectors", folder)
-    catch_up(spark, ingest(arrivals, read_table(spark, tables, "vector_sets"), folder / "vectors"), folder)
+    catch_up(ingest(arrivals, read_table(spark, tables, "vector_sets"), folder / "vectors"), folder)
     return aggregate(
         spark.read.schema(INGESTED).parquet((folder / "vectors").uri),
         ["dataset"],
@@ -53,7 +69,7 @@ def daily_intake(arrivals: DataFrame, sets: DataFrame) -> DataFrame:
         "dataset", "vec_id", f"{UTC_DAY} AS write_date", f"IF({USABLE}, {norm('embedding')}, NULL) AS norm"
     )
     return aggregate(
-        once(measured), ["dataset", "write_date"], n_rows="count(*)", n_unusable="count_if(norm IS NULL)", mean_norm="avg(norm)"
+        first_arrivals(measured, ["dataset"], "vec_id"), ["dataset", "write_date"], n_rows="count(*)", n_unusable="count_if(norm IS NULL)", mean_norm="avg(norm)"
     )
 
 
@@ -62,5 +78,5 @@ def stream_daily_intake(spark: SparkSession, tables: str, output: str | None = N
     folder = output_folder(spark, output, "intake")
     table = VersionedTable(spark, folder / "daily_intake", DAILY_INTAKE, ["dataset", "write_date"])
     days = daily_intake(table_stream(spark, tables, "base_vectors", folder), read_table(spark, tables, "vector_sets"))
-    catch_up(spark, days.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
+    catch_up(days.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
     return table.read()

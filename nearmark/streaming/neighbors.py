@@ -41,7 +41,7 @@ def stream_ground_truth(spark: SparkSession, tables: str, output: str | None = N
     table = VersionedTable(spark, folder / "ground_truth", GROUND_TRUTH, search.QUERY)
     arrivals = usable(table_stream(spark, tables, "base_vectors", folder), read_table(spark, tables, "vector_sets"))
     queries = search.Queries(distinct_vectors(spark, tables, "query"), k)
-    catch_up(spark, maintain_ground_truth(arrivals, queries, table), folder)
+    catch_up(maintain_ground_truth(arrivals, queries, table), folder)
     return search.ranked(table.read())
 
 
@@ -74,5 +74,5 @@ def stream_merge_topk(spark: SparkSession, tables: str, output: str | None = Non
     """Keep the table ``merged_hits`` current as shards report, and return each query's best ids."""
     folder = output_folder(spark, output, "live-merge")
     table = VersionedTable(spark, folder / "merged_hits", MERGED_HITS, neighbor_lists.QUERY)
-    catch_up(spark, maintain_merged_hits(table_stream(spark, tables, "shard_hits", folder), table, k), folder)
+    catch_up(maintain_merged_hits(table_stream(spark, tables, "shard_hits", folder), table, k), folder)
     return table.read().selectExpr(*neighbor_lists.QUERY, "hits.neighbor_id AS neighbor_ids", "n_shards", "last_finished_at")

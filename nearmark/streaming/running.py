@@ -14,9 +14,6 @@ from nearmark.storage import Folder
 DEFAULT_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def table_stream(spark: SparkSession, tables: str, name: str, folder: Folder, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """A table's present and future files as a stream that takes about ``batches`` to catch up.
@@ -34,18 +31,6 @@ def table_stream(spark: SparkSession, tables: str, name: str, folder: Folder, ba
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source.uri)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: Folder) -> None:
-    """Process all input that has arrived, resuming from the checkpoint in ``folder``, then stop.
-
-    Rows may be any amount late, so state cannot expire. Unless the session has chosen a state
-    store, it is kept in RocksDB, off the heap.
-    """
-    is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
-    if is_unset:
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        query = writer.trigger(availableNow=True).option("checkpointLocation", (folder / "_checkpoint").uri).start()
-    finally:
-        if is_unset:
-            spark.conf.unset(STATE_STORE_SETTING)
-    query.awaitTermination()
+def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
+    """Process all input that has arrived, resuming from the checkpoint in ``folder``, then stop."""
+    writer.trigger(availableNow=True).option("checkpointLocation", (folder / "_checkpoint").uri).start().awaitTermination()

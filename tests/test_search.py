@@ -10,6 +10,7 @@ from nearmark.operators import approximate, cells
 from nearmark.operators.pruned_search import pruned_lists
 from nearmark.operators.search import Queries, nearest_lists, ranked
 from nearmark.operators.side_input import BLOCK_SIZE_SETTING
+from nearmark.runtime import BROADCAST_LIMIT_SETTING
 from tests.brute_force import distances, neighbors
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import vectors
@@ -74,8 +75,9 @@ def test_pruned_search_is_exact_with_ties_far_from_the_origin_and_in_cells_short
     assert_same_rows(ranked(pruned_lists(base, queries, 30, cell_rows=40)), expected)
 
 
-@pytest.mark.parametrize("kind", ["clusters", "noise"])
-def test_approximate_search_reaches_its_recall_for_shifted_queries_too(spark, kind):
+@pytest.mark.parametrize(("kind", "broadcast_bytes"), [("clusters", 1 << 20), ("noise", 1 << 20), ("clusters", 0)])
+def test_approximate_search_reaches_its_recall_for_shifted_queries_too(spark, configure, kind, broadcast_bytes):
+    configure({BROADCAST_LIMIT_SETTING: broadcast_bytes})
     points = cloud(kind, 20_200)
     base, queries = points[200:], np.vstack([points[:100], points[100:200] + 3])
     lists = approximate.approximate_lists(vectors(spark, "base", base), vectors(spark, "query", queries), 20, cell_rows=200)
@@ -89,7 +91,7 @@ def test_approximate_search_reaches_its_recall_for_shifted_queries_too(spark, ki
 
 def test_graph_divides_cells_again_and_copes_with_a_third_of_equal_vectors(spark, monkeypatch):
     monkeypatch.setattr(cells, "MOST_CHILDREN", 8)
-    monkeypatch.setattr(approximate, "COPIES_PER_TASK", 1000)
+    monkeypatch.setattr(approximate, "FINE_CELL_ROWS", 12)
     points = cloud("clusters", 6000)
     points[::3] = 0
     graph, good = rows_of(approximate.neighbor_graph(vectors(spark, "base", points), 10, cell_rows=60)), 0

@@ -46,8 +46,11 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, tables, tmp_path
     assert_matches_sql(job(spark, growing, output), tables, sql, tolerance=1e-9)
 
 
-def test_single_file_is_streamed_in_several_batches(spark, tables, tmp_path):
+def test_single_file_is_streamed_in_several_batches_and_stored_unchanged(spark, tables, tmp_path):
     intake.stream_ingest_vectors(spark, tables, tmp_path)
     assert len(list((tmp_path / "_checkpoint/commits").glob("[0-9]*"))) > 1
-    quarantine = spark.read.parquet(str(tmp_path / "vectors")).where("area = 'quarantine'")
+    written = spark.read.parquet(str(tmp_path / "vectors"))
+    quarantine = written.where("area = 'quarantine'")
     assert {"unknown_dataset", "null_vector", "nan"} <= {row.reason for row in quarantine.select("reason").collect()}
+    unchanged = "SELECT DISTINCT dataset, vec_id, embedding, written_at FROM base_vectors"
+    assert_matches_sql(written.drop("reason", "area"), tables, unchanged)
