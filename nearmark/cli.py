@@ -17,7 +17,8 @@ from nearmark.operators.file_holdout import SAMPLERS
 from nearmark.operators.recipes import DEFAULT_HOLDOUT, choose
 from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.operators.search import DEFAULT_DEPTH
-from nearmark.plans import builds, refreshes, scans, validation
+from nearmark.plans import refreshes, scans, validation
+from nearmark.plans.building import Build
 from nearmark.runtime import output_folder
 from nearmark.sinks.benchmarks import BenchmarkFolder
 from nearmark.sources.downloads import FolderDownloads, TableDownloads
@@ -43,14 +44,16 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
     chosen = choose(recipes, names=args.only)
     if args.only and (unknown := set(args.only) - {row.dataset for row in chosen.select("dataset").collect()}):
         raise ValueError(f"There is no recipe for {', '.join(sorted(unknown))}")
-    summary = builds.Build(chosen, downloads, args.output, k=args.k, seed=args.seed, sampler=args.sampler).run().summary()
+    built = Build(chosen, downloads, args.output, k=args.k, seed=args.seed, sampler=args.sampler).run()
+    summary = built.summary()
     _show(summary, "dataset")
     return int(not summary.where("status = 'failed'").isEmpty())
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check every dataset folder; fails if one has an error or there is none."""
-    verdict = validation.validate(FolderStore(spark, args.folder), output_folder(spark, args.report, "validation"), "", args.audit)
+    store, reports = FolderStore(spark, args.folder), output_folder(spark, args.report, "validation")
+    verdict = validation.validate(store, reports, audited_queries=args.audit, metric=args.metric)
     _show(verdict.frame, "status", "dataset")
     return int(not verdict.measures["passed"])
 
@@ -122,7 +125,16 @@ def _parser() -> argparse.ArgumentParser:
     option("--recipes", help="JSON lines of recipes; with it, SOURCES holds plain files and not tables")
     option("--only", nargs="+", metavar="DATASET", help="build just these datasets and their parents")
     option = command(verify, "folder")
-    option("--audit", type=int, nargs="?", const=DEFAULT_SAMPLE, default=0, metavar="N", help="search N sampled queries again")
+    option(
+        "--audit",
+        type=int,
+        nargs="?",
+        const=DEFAULT_SAMPLE,
+        default=0,
+        metavar="N",
+        help="search N sampled queries again",
+    )
+    option("--metric", choices=METRICS, default=METRICS[0], help="the metric of the audit")
     option("--report", metavar="FOLDER", help="where to keep the findings")
     command(refresh, "folder", depth)
     option = command(inspect, "path")

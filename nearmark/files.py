@@ -111,13 +111,18 @@ def write_vectors(vectors: DataFrame, path: str) -> None:
     _write(encode(in_runs(vectors.select("vec_id", "embedding"), [], "vec_id"), _output_layout(path)), path)
 
 
-def convert_file(spark: SparkSession, source: str, target: str, layout: str | None = None, limit: int | None = None) -> None:
+def convert_file(
+    spark: SparkSession, source: str, target: str, layout: str | None = None, limit: int | None = None
+) -> None:
     """Write the first ``limit`` rows of ``source``, or all, in the layout of ``target``."""
     new_layout = _output_layout(target)
     if (layout or _extension(source)) in TEXT_LAYOUTS:
         _write(encode(read_vectors(spark, source, layout, limit).drop("token"), new_layout), target)
     else:
-        _write(transcode(with_columns(Collection.open(spark, source, layout, limit).slabs, new_layout=repr(new_layout))), target)
+        _write(
+            transcode(with_columns(Collection.open(spark, source, layout, limit).slabs, new_layout=repr(new_layout))),
+            target,
+        )
 
 
 def convert_hdf5(spark: SparkSession, source: str, dataset_folder: str, k: int = DEFAULT_DEPTH) -> None:

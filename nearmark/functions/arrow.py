@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -33,7 +33,7 @@ def to_matrix(lists: Column) -> np.ndarray:
 
 def to_padded_matrix(lists: Column, width: int, filler: float) -> np.ndarray:
     """A column of lists of at most ``width`` entries as a matrix, padded on the right."""
-    values = _whole(pc.list_flatten(lists)).to_numpy()
+    values = _whole(pc.list_flatten(lists)).to_numpy(zero_copy_only=False)
     matrix = np.full((len(lists), width), filler, values.dtype)
     matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = values
     return matrix
@@ -117,3 +117,14 @@ def buffered(batches: Iterable[pa.RecordBatch], nbytes: int) -> Iterator[pa.Tabl
             pending, size = [], 0
     if pending:
         yield pa.Table.from_batches(pending)
+
+
+def for_each_row(expand: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]) -> Callable:
+    """A ``mapInArrow`` task for rows that each stand for much data, such as a file or a slab."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from expand(batch.slice(row, 1))
+
+    return task

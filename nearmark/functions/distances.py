@@ -32,7 +32,9 @@ def _dot_in_order(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.cumsum(terms, axis=1, out=terms)[:, -1]
 
 
-def exact_scores(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray, metric: str = "l2") -> np.ndarray:
+def exact_scores(
+    left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray, metric: str = "l2"
+) -> np.ndarray:
     """The score of each pair of rows, worked out in portions that stay in the cache."""
     scores, step = np.empty(len(left_rows)), max(1, RESCORED_COMPONENTS // left.shape[1])
     for start in range(0, len(scores), step):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from nearmark.functions.sql import aggregate, ordered_list, with_columns
-from nearmark.functions.vectors import is_finite
+from nearmark.functions.distances import METRICS
+from nearmark.functions.sql import aggregate, ordered_list, over, with_columns
+from nearmark.functions.vectors import has_score
 from nearmark.operators.catalog import STATUS, requests_for
 from nearmark.operators.pairs import score_pairs
 from nearmark.operators.sampling import DEFAULT_SEED, draw_ids
@@ -31,9 +34,16 @@ def _stored_answers(store: FileStore, datasets: DataFrame) -> DataFrame:
     )
 
 
-def _with_truth(answers: DataFrame, base: DataFrame) -> DataFrame:
+def _sampled_answers(store: FileStore, datasets: DataFrame, size: int, seed: int) -> DataFrame:
+    answers = pin(_stored_answers(store, datasets))
+    drawn = draw_ids(answers.frame, ["dataset"], "query_id", size, seed)
+    return pin(answers.frame.join(answers.as_lookup(drawn), list(QUERY), "left_semi")).frame
+
+
+def _with_truth(answers: DataFrame, base: DataFrame, metric: str = "l2") -> DataFrame:
     """Add the true ``neighbor_ids`` and ``dists`` among finite vectors, as deep as the stored list."""
-    truth = nearest_lists(base, with_columns(answers.where(is_finite("embedding")), k="size(stored_ids)"), k=None)
+    queries = with_columns(answers.where(has_score("embedding", repr(metric))), k="size(stored_ids)")
+    truth = nearest_lists(base, queries, k=None, metric=metric)
     joined = answers.drop("embedding").join(truth.hint("merge"), list(QUERY), "left")
     return with_columns(joined, neighbor_ids="coalesce(neighbor_ids, array())", dists="coalesce(dists, array())")
 
@@ -42,18 +52,18 @@ def _same_set(left: str, right: str) -> str:
     return f"sort_array(array_distinct({left})) = sort_array({right})"
 
 
-def audit_sample(store: FileStore, verified: Pinned, size: int = DEFAULT_SAMPLE, seed: int = DEFAULT_SEED) -> DataFrame:
+def audit_sample(
+    store: FileStore, verified: Pinned, size: int = DEFAULT_SAMPLE, metric: str = "l2", seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Search ``size`` sampled queries of each dataset that has passed the structural checks.
 
     Adds ``gt_sampled`` and ``gt_passed``, null without an audit. A query passes if its stored ids
     are, as a set, its nearest; one that does not adds the error 'gt_mismatch'.
     """
     datasets = verified.frame.where("status = 'OK'")
-    answers = pin(_stored_answers(store, datasets))
-    drawn = draw_ids(answers.frame, ["dataset"], "query_id", size, seed)
-    sampled = pin(answers.frame.join(answers.as_lookup(drawn), list(QUERY), "left_semi")).frame
+    sampled = _sampled_answers(store, datasets, size, seed)
     counts = aggregate(
-        _with_truth(sampled, store.read(requests_for(datasets, "base"))),
+        _with_truth(sampled, store.read(requests_for(datasets, "base")), metric),
         ["dataset"],
         gt_sampled="int(count(*))",
         gt_passed=f"int(count_if({_same_set('stored_ids', 'neighbor_ids')}))",
@@ -65,6 +75,25 @@ def audit_sample(store: FileStore, verified: Pinned, size: int = DEFAULT_SAMPLE,
     return with_columns(audited, status=STATUS)
 
 
+def agreement_by_metric(
+    store: FileStore, verified: Pinned, size: int = DEFAULT_SAMPLE, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Per sound dataset and metric, the share of sampled queries' stored ids that a search confirms.
+
+    ``is_best`` marks the metrics with a dataset's highest ``agreement``; for unit vectors all are.
+    """
+    datasets = verified.frame.where("status = 'OK'")
+    sampled, base = _sampled_answers(store, datasets, size, seed), store.read(requests_for(datasets, "base"))
+    searches = [with_columns(_with_truth(sampled, base, metric), metric=repr(metric)) for metric in METRICS]
+    scores = aggregate(
+        reduce(DataFrame.union, searches),
+        ["dataset", "metric"],
+        n_sampled="int(count(*))",
+        agreement="sum(size(array_intersect(stored_ids, neighbor_ids))) / sum(size(stored_ids))",
+    )
+    return with_columns(scores, is_best=f"agreement = max(agreement) {over(['dataset'])}")
+
+
 def audit_all(store: FileStore, verified: Pinned) -> DataFrame:
     """Judge every query's stored list, telling mistakes from other tie-breaks and from wrong order.
 

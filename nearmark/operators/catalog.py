@@ -34,7 +34,9 @@ def discover(files: DataFrame, root: str = "") -> DataFrame:
     """
     below_root = f"substring(file_path, {len(root) + 1})"
     parts = (f"regexp_extract({below_root}, r'{DATASET_FILE}', {group})" for group in (1, 2, 3))
-    named = files.where(files.file_path.startswith(root)).selectExpr(*parts, "struct(*)").toDF("dataset", "prefix", "ending", "file")
+    named = files.where(files.file_path.startswith(root)).selectExpr(*parts, "struct(*)").toDF(
+        "dataset", "prefix", "ending", "file"
+    )
 
     def file(ending: str) -> str:
         return f"any_value(file) FILTER (WHERE ending = '{ending}')"
@@ -63,7 +65,9 @@ def sound(*roles: str) -> str:
 
 def requests_for(catalog: DataFrame, role: str, *labels: str) -> DataFrame:
     """Requests to read the whole ``role`` file of each dataset."""
-    return catalog.selectExpr("dataset", *labels, *(f"{role}.{name}" for name in ("file_path", "layout", "dim", "n_rows")))
+    return catalog.selectExpr(
+        "dataset", *labels, *(f"{role}.{name}" for name in ("file_path", "layout", "dim", "n_rows"))
+    )
 
 
 def verify(store: FileStore, catalog: Pinned) -> DataFrame:

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.centroids import CALIBRATION_QUERIES, FEWEST_SAMPLE_ROWS, SAMPLE_BYTES, SAMPLE_ROWS_PER_CELL, Router, in_sample
+from nearmark.functions.centroids import (
+    CALIBRATION_QUERIES,
+    FEWEST_SAMPLE_ROWS,
+    SAMPLE_BYTES,
+    SAMPLE_ROWS_PER_CELL,
+    Router,
+    in_sample,
+)
 from nearmark.functions.distances import nearest_centroid
 from nearmark.functions.sql import aggregate, schema_with, with_columns
 from nearmark.operators.side_input import BlockTask, map_with_side
@@ -29,7 +36,9 @@ ROUTERS = "cell bigint, child int, centroid array<double>, known_rows bigint, pr
 def _fit_router(sample: pa.Table, k: int, miss: float) -> pa.Table:
     sides = dict(arrow.groups(sample.sort_by("id"), "is_query"))
     points, queries = arrow.to_matrix(sides[False]["embedding"]), arrow.to_matrix(sides[True]["embedding"])
-    router = Router.fit(points, queries, sample["children"][0].as_py(), k * len(points) / sample["n_base"][0].as_py(), miss)
+    router = Router.fit(
+        points, queries, sample["children"][0].as_py(), k * len(points) / sample["n_base"][0].as_py(), miss
+    )
     children = np.arange(len(router.centroids), dtype=np.int32)
     rows = arrow.labelled(
         sample,
@@ -61,8 +70,8 @@ def _plan_children(rows: DataFrame, cell_rows: int, sample_rows_per_child: int)
     )
     return pin(
         plans,
-        stay_large="coalesce(bool_or(children > 1 AND wanted > 4 * children), false)",
-        sample_bytes="coalesce(sum(children * child_bytes), 0)",
+        stay_large="bool_or(children > 1 AND wanted > 4 * children)",
+        sample_bytes="sum(children * child_bytes)",
     )
 
 
@@ -97,7 +106,9 @@ Choice = Callable[[Router, pa.Table], pa.ListArray]
 class _Route(BlockTask):
     def __init__(self, rows: pa.Table, columns: list[str], choose: Choice):
         rows = rows.sort_by("child")
-        self._router = Router(arrow.to_matrix(rows["centroid"]), rows["known_rows"].to_numpy(), rows["probes"][0].as_py())
+        self._router = Router(
+            arrow.to_matrix(rows["centroid"]), rows["known_rows"].to_numpy(), rows["probes"][0].as_py()
+        )
         self._columns, self._choose = columns, choose
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:

@@ -28,5 +28,7 @@ def to_roles(rows: DataFrame, k: int) -> DataFrame:
 
 def missing_arrays(rows: DataFrame) -> DataFrame:
     """One row for each known array that a container lacks."""
-    present = aggregate(rows, ["container"], names=f"collect_set(array_name) FILTER (WHERE array_name IN {KNOWN_ARRAYS})")
+    present = aggregate(
+        rows, ["container"], names=f"collect_set(array_name) FILTER (WHERE array_name IN {KNOWN_ARRAYS})"
+    )
     return present.selectExpr("container", f"explode(array_except(array{KNOWN_ARRAYS}, names)) AS array_name")

@@ -45,7 +45,8 @@ class _SmallestDistances(BlockTask):
             self._count([(query_rows, dists, copies[base_rows]) for query_rows, base_rows, dists in pairs])
             # A sum of distances needs no pairs: it follows from the rows' centre and their scatter.
             centre = vectors.mean(axis=0, dtype=np.float64)
-            self._dist_sums += len(vectors) * squared_norms(self._vectors - centre) + squared_norms(vectors - centre).sum()
+            scatter = squared_norms(vectors - centre).sum()
+            self._dist_sums += len(vectors) * squared_norms(self._vectors - centre) + scatter
             self._n_rows += len(vectors)
         return ()
 
@@ -159,7 +160,9 @@ class _DistanceSummary(BlockTask):
 
 def distance_quantiles(base: DataFrame, queries: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Quantiles of all query-to-base distances of each dataset, within 0.4% of their rank."""
-    summaries = Queries(queries, 1).compare(base, _DistanceSummary, "dataset string, dist double, bits bigint, n bigint")
+    summaries = Queries(queries, 1).compare(
+        base, _DistanceSummary, "dataset string, dist double, bits bigint, n bigint"
+    )
     points = pin(aggregate(summaries, ["dataset", "bits"], dist="first(dist)", n="sum(n)"))
     return (
         running_total(points, ["dataset"], "bits", "n")

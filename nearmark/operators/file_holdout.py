@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from nearmark.operators.ordering import NARROW_ROW_BYTES, positions, running_tot
 from nearmark.operators.sampling import DEFAULT_SEED, draw_ids
 from nearmark.runtime import pin, spread
 from nearmark.sources.layouts import ROW_BYTES
+from nearmark.sources.slabs import SLAB_COLUMNS, SlabRows
 
 SPAN_ROWS = 1 << 16
 SAMPLERS = ("hash", "numpy")
@@ -22,28 +23,24 @@ SAMPLERS = ("hash", "numpy")
 def _drawn_by_numpy(sizes: DataFrame, seed: int) -> DataFrame:
     """The positions that NumPy's seeded generator picks. Only they, not the rows, are in one task."""
 
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, size in enumerate(batch.to_pylist()):
-                drawn = np.random.default_rng(seed).choice(size["n_rows"], size["n_held"], replace=False)
-                yield arrow.labelled(batch.slice(row), ["dataset"], source_id=drawn)
+    def draw(size: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        n_rows, n_held = size["n_rows"][0].as_py(), size["n_held"][0].as_py()
+        drawn = np.random.default_rng(seed).choice(n_rows, n_held, replace=False)
+        yield arrow.labelled(size, ["dataset"], source_id=drawn)
 
-    return sizes.mapInArrow(task, "dataset string, source_id bigint")
+    return sizes.mapInArrow(arrow.for_each_row(draw), "dataset string, source_id bigint")
 
 
-def _cut(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in pieces:
-        for row in range(len(batch)):
-            piece = batch.slice(row, 1)
-            first_row, before, stride = (piece[name][0].as_py() for name in ("first_row", "before", "stride"))
-            held = piece["held"][0].values.to_numpy()
-            records = arrow.joined_bytes(piece["data"]).reshape(-1, stride)
-            is_query = np.isin(np.arange(first_row, first_row + len(records)), held)
-            earlier = before + np.searchsorted(held, first_row)
-            for role, start, kept in (("base", first_row - earlier, records[~is_query]), ("query", earlier, records[is_query])):
-                if len(kept):
-                    data = arrow.to_binary(kept, [kept.size])
-                    yield arrow.labelled(piece, ["dataset", "layout", "dim"], role=[role], first_row=[start], data=data)
+def _cut(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The base slab and the query slab of a one-row batch that lies within one span."""
+    rows, held = SlabRows(piece), piece["held"][0].values.to_numpy()
+    source_ids = rows.positions()
+    is_query = np.isin(source_ids, held)
+    earlier = piece["before"][0].as_py() + np.searchsorted(held, source_ids[0])
+    for role, first_row, mine in (("base", source_ids[0] - earlier, ~is_query), ("query", earlier, is_query)):
+        if (records := rows.records[mine]).size:
+            data = arrow.to_binary(records, [records.size])
+            yield arrow.labelled(piece, ["dataset", "layout", "dim"], role=[role], first_row=[first_row], data=data)
 
 
 class FileHoldout:
@@ -54,7 +51,9 @@ class FileHoldout:
     ``SEED:POSITION``; 'numpy' reproduces splits made with NumPy's ``Generator.choice``.
     """
 
-    def __init__(self, sizes: DataFrame, total_rows: int, most_held: int, seed: int = DEFAULT_SEED, sampler: str = "hash"):
+    def __init__(
+        self, sizes: DataFrame, total_rows: int, most_held: int, seed: int = DEFAULT_SEED, sampler: str = "hash"
+    ):
         if sampler not in SAMPLERS:
             raise ValueError(f"sampler must be one of {SAMPLERS}, not {sampler!r}")
         if sampler == "numpy":
@@ -66,16 +65,17 @@ class FileHoldout:
             "dataset", f"explode(sequence(0L, (n_rows - 1) DIV {SPAN_ROWS})) AS span", "n_rows", "NULL AS source_id"
         )
         marks = every_span.union(drawn.selectExpr("dataset", f"source_id DIV {SPAN_ROWS}", "NULL", "source_id"))
-        self._spans = pin(aggregate(marks, ["dataset", "span"], n_rows="max(n_rows)", held="sort_array(collect_list(source_id))"))
+        self._spans = pin(
+            aggregate(marks, ["dataset", "span"], n_rows="max(n_rows)", held="sort_array(collect_list(source_id))")
+        )
         self._index = running_total(self._spans, ["dataset"], "span", "size(held)")
         self._total_rows = total_rows
 
     def split(self, slabs: DataFrame) -> DataFrame:
         """Cut slabs labelled with their ``dataset`` into renumbered slabs with a ``role``."""
-        spanned = slabs.selectExpr("dataset", "layout", "dim", "first_row", "data", f"{ROW_BYTES} AS stride").selectExpr(
-            "*",
-            f"explode(sequence(first_row DIV {SPAN_ROWS}, (first_row + length(data) DIV stride - 1) DIV {SPAN_ROWS})) AS span",
-        )
+        last_row = "(first_row + length(data) DIV stride - 1)"
+        spans = f"explode(sequence(first_row DIV {SPAN_ROWS}, {last_row} DIV {SPAN_ROWS})) AS span"
+        spanned = slabs.selectExpr("dataset", *SLAB_COLUMNS, f"{ROW_BYTES} AS stride").selectExpr("*", spans)
         start = f"greatest(first_row, span * {SPAN_ROWS})"
         length = f"least(((span + 1) * {SPAN_ROWS} - {start}) * stride, length(data))"
         pieces = spanned.selectExpr(
@@ -84,12 +84,13 @@ class FileHoldout:
             f"{start} AS first_row",
         )
         schema = schema_with(slabs, ["dataset", "layout", "dim"], "role string, first_row bigint, data binary")
-        return pieces.join(self._spans.as_lookup(self._index), ["dataset", "span"]).mapInArrow(_cut, schema)
+        placed = pieces.join(self._spans.as_lookup(self._index), ["dataset", "span"])
+        return placed.mapInArrow(arrow.for_each_row(_cut), schema)
 
     def query_origins(self) -> DataFrame:
         """``dataset``, each query's ``new_id``, and the ``source_id`` that it had in the file."""
         held = self._index.selectExpr("dataset", "before", "posexplode(held) AS (place, source_id)")
-        return held.selectExpr("dataset", "before + place AS new_id", "source_id")
+        return self._spans.as_lookup(held.selectExpr("dataset", "before + place AS new_id", "source_id"))
 
     def base_origins(self) -> DataFrame:
         """``dataset``, each base row's ``new_id``, and the ``source_id`` that it had in the file."""

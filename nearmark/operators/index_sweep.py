@@ -13,15 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.centroids import SAMPLE_BYTES, fit_sample, in_sample
+from nearmark.functions.centroids import fit_sample
 from nearmark.functions.distances import nearest_centroid, nearest_first
 from nearmark.functions.sql import aggregate, over, with_columns
 from nearmark.operators.cleaning import once
+from nearmark.operators.sampling import set_sizes, training_samples
 from nearmark.operators.search import QUERY, nearest_lists
 from nearmark.operators.side_input import BlockTask, map_with_side
 from nearmark.runtime import Pinned, pin
 
 INDEX = ["dataset", "n_cells"]
+TRAINING_SET = ["dataset", "trained_on"]
 TRAINING_ROWS_PER_CELL = 64
 FEWEST_ROWS_PER_CELL = 4
 
@@ -33,7 +35,9 @@ def _fit_indexes(sample: pa.Table, cell_counts: Sequence[int]) -> pa.Table:
         centroids = fit_sample(points, count, tolerance=0.01)
         if len(centroids) == count:
             columns = {"n_cells": np.full(count, count, np.int32), "cell": np.arange(count, dtype=np.int32)}
-            indexes.append(arrow.labelled(sample, ["dataset", "trained_on"], **columns, centroid=arrow.to_lists(centroids)))
+            indexes.append(
+                arrow.labelled(sample, ["dataset", "trained_on"], **columns, centroid=arrow.to_lists(centroids))
+            )
     return pa.Table.from_batches(indexes)
 
 
@@ -41,15 +45,11 @@ def train_indexes(base: DataFrame, learn: DataFrame, cell_counts: Sequence[int])
     """Centroids of every index, from a bounded sample of the learn set or, lacking one, the base."""
     columns = ["dataset", "vec_id", "embedding"]
     rows = learn.selectExpr(*columns, "'learn' AS trained_on").union(base.selectExpr(*columns, "'base'"))
-    sizes = aggregate(rows, ["dataset", "trained_on"], n_rows="count(*)", first_id="min(vec_id)")
-    chosen = with_columns(sizes, n_sets=f"count(*) {over(['dataset'])}").where("n_sets = 1 OR trained_on = 'learn'")
-    wanted = f"least({TRAINING_ROWS_PER_CELL * max(cell_counts)}, {SAMPLE_BYTES // 4} DIV size(embedding))"
-    sample = rows.join(pin(chosen).as_lookup(), ["dataset", "trained_on"]).where(
-        f"vec_id = first_id OR {in_sample('vec_id', wanted, 'n_rows')}"
-    )
-    by_dataset = once(sample.repartition(base.sparkSession.sparkContext.defaultParallelism, "dataset")).groupBy("dataset")
+    sizes = with_columns(set_sizes(rows, TRAINING_SET), n_sets=f"count(*) {over(['dataset'])}")
+    chosen = sizes.where("n_sets = 1 OR trained_on = 'learn'")
+    samples = training_samples(rows, chosen, TRAINING_SET, str(TRAINING_ROWS_PER_CELL * max(cell_counts)))
     schema = "dataset string, trained_on string, n_cells int, cell int, centroid array<double>"
-    return pin(by_dataset.applyInArrow(lambda group: _fit_indexes(group, cell_counts), schema))
+    return pin(samples.applyInArrow(lambda group: _fit_indexes(group, cell_counts), schema))
 
 
 class _IndexTask(BlockTask):
@@ -65,7 +65,9 @@ class _Assign(_IndexTask):
         vectors = arrow.to_matrix(block["embedding"])
         cells = np.column_stack([nearest_centroid(vectors, centroids) for centroids in self._indexes])
         counts = np.broadcast_to(np.array([len(centroids) for centroids in self._indexes], np.int32), cells.shape)
-        return [arrow.extended(block, ["dataset", "vec_id"], n_cells=arrow.to_lists(counts), cell=arrow.to_lists(cells))]
+        return [
+            arrow.extended(block, ["dataset", "vec_id"], n_cells=arrow.to_lists(counts), cell=arrow.to_lists(cells))
+        ]
 
 
 class _Probe(_IndexTask):
@@ -77,26 +79,30 @@ class _Probe(_IndexTask):
             yield arrow.extended(block, QUERY, route=arrow.to_lists(route))
 
 
-def sweep(base: DataFrame, queries: DataFrame, indexes: Pinned, probe_counts: Sequence[int], k: int) -> DataFrame:
-    """Score every index under every number of probes up to its number of cells.
-
-    ``recall`` is the share of the true top ``k`` found, ``distances_per_query`` counts centroids and
-    scanned rows, ``cost`` is that relative to a full scan, and ``on_frontier`` marks the settings
-    of a dataset that no cheaper one matches in recall.
-    """
-    queries, in_cells = once(queries, "query_id"), "inline(arrays_zip(n_cells, cell))"
-    members = pin(once(map_with_side(base.select("dataset", "vec_id", "embedding"), indexes, _Assign, _Assign.SCHEMA))).frame
+def _visits(base: DataFrame, queries: DataFrame, indexes: Pinned, k: int) -> DataFrame:
+    """Per index and query, every cell in probing order with its ``n_rows`` and true neighbours ``n_hits``."""
+    assigned = map_with_side(base.select("dataset", "vec_id", "embedding"), indexes, _Assign, _Assign.SCHEMA)
+    members, in_cells = pin(once(assigned)).frame, "inline(arrays_zip(n_cells, cell))"
     sizes = aggregate(members.selectExpr("dataset", in_cells), [*INDEX, "cell"], n_rows="count(*)")
     truth = pin(nearest_lists(base, queries, k).selectExpr(*QUERY, "explode(neighbor_ids) AS vec_id"))
     homes = members.join(truth.as_lookup(), ["dataset", "vec_id"]).selectExpr(*QUERY, in_cells)
     hits = aggregate(homes, [*INDEX, "cell", "query_id"], n_hits="count(*)")
-
     routes = map_with_side(queries.select(*QUERY, "embedding"), indexes, _Probe, _Probe.SCHEMA)
-    visits = (
+    return (
         routes.selectExpr(*QUERY, "size(route) AS n_cells", "posexplode(route) AS (visit, cell)")
         .join(indexes.as_lookup(sizes), [*INDEX, "cell"], "left")
-        .join(hits.hint("shuffle_hash"), [*INDEX, "cell", "query_id"], "left")
+        .join(hits.hint("merge"), [*INDEX, "cell", "query_id"], "left")
     )
+
+
+def sweep(base: DataFrame, queries: DataFrame, indexes: Pinned, probe_counts: Sequence[int], k: int) -> DataFrame:
+    """Score every index under every number of probes up to its number of cells.
+
+    ``recall`` is the share of the true top ``k`` found, ``distances_per_query`` counts centroids and
+    scanned rows, ``cost`` is that relative to a full scan, and ``on_frontier`` marks the settings
+    of a dataset that no cheaper one matches in recall.
+    """
+    visits = _visits(base, queries, indexes, k)
     steps = aggregate(visits, [*INDEX, "visit"], n_queries="count(*)", n_rows="sum(n_rows)", n_hits="sum(n_hits)")
     settings = steps.selectExpr("*", f"explode(array({', '.join(map(str, probe_counts))})) AS n_probes")
     scores = aggregate(

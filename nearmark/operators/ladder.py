@@ -25,9 +25,17 @@ def ladder_lists(base: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """
     numbering, stretch = Numbering(base, ["dataset"], "vec_id"), "concat(rung, ':', dataset)"
     placed = with_columns(numbering.place(base, "vec_id"), rung=_rung("vec_id"))
-    asked = queries.join(numbering.sizes(), "dataset").selectExpr("*", f"explode(sequence({FIRST_RUNG}, {_rung('total - 1')})) AS rung")
+    asked = queries.join(numbering.sizes(), "dataset").selectExpr(
+        "*", f"explode(sequence({FIRST_RUNG}, {_rung('total - 1')})) AS rung"
+    )
     added = nearest_lists(
-        with_columns(placed, stretch=stretch), with_columns(asked, stretch=stretch), k, within="stretch", by=[*QUERY, "total", "rung"]
+        with_columns(placed, stretch=stretch),
+        with_columns(asked, stretch=stretch),
+        k,
+        within="stretch",
+        by=[*QUERY, "total", "rung"],
     )
     lifted = added.selectExpr("*", f"explode(sequence(rung, {_rung('total - 1')})) AS upper_rung")
-    return merge_lists(with_columns(lifted, subset_size="least(bigint(pow(10, upper_rung)), total)", k=str(k)), [*SUBSET, "query_id"])
+    return merge_lists(
+        with_columns(lifted, subset_size="least(bigint(pow(10, upper_rung)), total)", k=str(k)), [*SUBSET, "query_id"]
+    )

@@ -78,7 +78,7 @@ def findings(lists: DataFrame) -> DataFrame:
 def recall(answers: DataFrame, truth: DataFrame, depths: Sequence[int]) -> DataFrame:
     """Per suite and depth ``k``, the share of the true top ``k`` that the ranked answers' top ``k`` hold."""
     answered = aggregate(answers, QUERY, answer=ordered_list("neighbor_id", "rank"))
-    wanted = truth.selectExpr(*QUERY, f"slice(neighbor_ids, 1, {max(depths)}) AS neighbor_ids").dropDuplicates(QUERY[::-1])
+    wanted = truncate(truth, max(depths)).select(*QUERY, "neighbor_ids")
     cases = wanted.join(answered, QUERY, "left").selectExpr("*", f"explode(array({', '.join(map(str, depths))})) AS k")
     counts = aggregate(
         with_columns(cases, wanted="array_distinct(filter(slice(neighbor_ids, 1, k), id -> id >= 0))"),

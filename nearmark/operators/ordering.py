@@ -49,9 +49,13 @@ class Numbering:
     def __init__(self, ids: DataFrame, keys: Sequence[str], order: str):
         self._keys, self._order = list(keys), order
         bits = ids.selectExpr(*keys, f"shiftright({order}, 6) AS word", f"shiftleft(1L, int({order} & 63)) AS bit")
-        words = with_columns(aggregate(bits, [*keys, "word"], mask="bit_or(bit)"), span=f"shiftright(word, {SPAN_BITS - 6})")
+        words = with_columns(
+            aggregate(bits, [*keys, "word"], mask="bit_or(bit)"), span=f"shiftright(word, {SPAN_BITS - 6})"
+        )
         masks = "sort_array(collect_list(struct(word, mask)))"
-        self._spans = pin(aggregate(words, ["span", *keys], span_rows="sum(bit_count(mask))", words=masks), n_ids="sum(span_rows)")
+        self._spans = pin(
+            aggregate(words, ["span", *keys], span_rows="sum(bit_count(mask))", words=masks), n_ids="sum(span_rows)"
+        )
         self._starts = running_total(self._spans, keys, "span", "span_rows", 64 - SPAN_BITS)
 
     def sizes(self) -> DataFrame:
@@ -60,8 +64,9 @@ class Numbering:
 
     def ids(self, name: str) -> DataFrame:
         """The keys, every id, its position as column ``name`` and its group's ``total``."""
-        members = "flatten(transform(words, w -> filter(sequence(64 * w.word, 64 * w.word + 63), (id, bit) -> getbit(w.mask, bit) = 1)))"
-        spans = spread(self._starts, (self._spans.measures["n_ids"] or 0) * NARROW_ROW_BYTES)
+        set_bits = "filter(sequence(64 * w.word, 64 * w.word + 63), (id, bit) -> getbit(w.mask, bit) = 1)"
+        members = f"flatten(transform(words, w -> {set_bits}))"
+        spans = spread(self._starts, self._spans.measures["n_ids"] * NARROW_ROW_BYTES)
         each = spans.selectExpr(*self._keys, "before", "total", f"posexplode({members}) AS (place, {self._order})")
         return each.selectExpr(*self._keys, self._order, f"before + place AS {name}", "total")
 
@@ -76,7 +81,9 @@ class Numbering:
             starts = starts.where(f"before < {limit}")
         in_span = over(span_keys, self._order)
         numbered = with_columns(
-            with_columns(rows, span=f"shiftright({self._order}, {SPAN_BITS})").join(self._spans.as_lookup(starts), span_keys),
+            with_columns(rows, span=f"shiftright({self._order}, {SPAN_BITS})").join(
+                self._spans.as_lookup(starts), span_keys
+            ),
             row_position=f"before + dense_rank() {in_span} - 1",
             is_copy=f"{self._order} <=> lag({self._order}) {in_span}",
         )

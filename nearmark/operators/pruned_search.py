@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
 from nearmark.functions.centroids import Router
-from nearmark.functions.distances import ScoreEstimates, nearest_centroid
+from nearmark.functions.distances import ScoreEstimates, nearest_centroid, squared_norms
 from nearmark.operators.cells import WHOLE_DATASET, descend, route, train_routers
 from nearmark.operators.search import DEFAULT_DEPTH, QUERY, Queries, merge_lists, nearest_lists
 from nearmark.runtime import pin
@@ -23,18 +23,23 @@ CELL_ROWS = 1 << 14
 FEWEST_QUERIES = 150_000
 # Far more than the relative rounding error of any distance involved.
 SAFETY = 1e-6
+# The radius of a query whose own cell has too few rows. No two float32 vectors are this far apart.
+UNBOUNDED = 1e200
 
 
 def _other_children_in_reach(router: Router, queries: pa.Table) -> pa.ListArray:
-    points, radii = arrow.to_matrix(queries["embedding"]), queries["radius"].to_numpy()
-    between = ScoreEstimates(router.centroids, router.centroids, double=True)
-    gaps = np.vstack([between.widened(rows, tile.T + between.shift[rows]).T for rows, tile in between.tiles()])
-    homes, estimates, lists = nearest_centroid(points, router.centroids), ScoreEstimates(points, router.centroids, double=True), []
+    """The children, but for a query's own, whose border is within its (squared) ``radius``.
+
+    With squared distances a and b to two centroids that are g apart, the border is (b - a) / 2g away.
+    """
+    points, radii, centroids = arrow.to_matrix(queries["embedding"]), queries["radius"].to_numpy(), router.centroids
+    gaps = np.sqrt([squared_norms(centroids - centroid) for centroid in centroids])
+    homes, estimates, lists = nearest_centroid(points, centroids), ScoreEstimates(points, centroids, double=True), []
     for rows, tile in estimates.tiles():
-        children = np.broadcast_to(np.arange(tile.shape[1], dtype=np.int32), tile.shape)
+        children = np.broadcast_to(np.arange(len(centroids), dtype=np.int32), tile.shape)
         is_home, radius = children == homes[rows, None], radii[rows, None]
         slack = SAFETY * (np.abs(tile) + estimates.shift[rows, None] + radius)
-        in_reach = tile - tile[is_home][:, None] <= 2 * np.sqrt(radius * gaps[homes[rows]]) + slack
+        in_reach = tile - tile[is_home][:, None] <= 2 * gaps[homes[rows]] * np.sqrt(radius) + slack
         lists.append(arrow.to_lists(children, in_reach & ~is_home))
     return pa.concat_arrays(lists)
 
@@ -48,7 +53,7 @@ def pruned_lists(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH, ce
     near = pin(nearest_lists(members, at_home, k, within="cell", tiled=True)).frame
 
     radii = near.selectExpr(*QUERY, f"get(dists, {k - 1}) AS radius").hint("merge")
-    bounded = queries.join(radii, list(QUERY), "left").fillna({"radius": float("inf")})
+    bounded = queries.join(radii, list(QUERY), "left").fillna({"radius": UNBOUNDED})
     visitors = descend(pin(route(bounded, routers, _other_children_in_reach)).frame)
     far = Queries(visitors, k, within="cell", tiled=True, radius="radius").partial_lists(members)
     return merge_lists(far.unionByName(near.selectExpr("*", f"{k} AS k")))

@@ -22,6 +22,7 @@ from nearmark.sources.layouts import VECTOR_LAYOUTS, describe, ground_truth_layo
 TEXT_FLOWS = ("headed_text", "plain_text")
 HOLDOUT_FLOWS = ("corpus", *TEXT_FLOWS)
 FLOWS = ("split", *HOLDOUT_FLOWS, "published", "subset")
+IS_TEXT = f"flow IN {TEXT_FLOWS}"
 DEFAULT_HOLDOUT = 1000
 # Ground-truth files hold int32 positions.
 MOST_BASE_ROWS = 2**31
@@ -84,41 +85,47 @@ def needed_sources(resolved: DataFrame) -> DataFrame:
     )
 
 
-def plan_outputs(sources: DataFrame, holdout_settings: str) -> DataFrame:
-    """One row per file to write, from needed sources that have their listing's columns and a ``version``.
-
-    ``source`` is the request to read, and ``file_path``, ``layout``, ``dim``, ``n_rows`` and
-    ``signature`` describe the output. All rows of a dataset that cannot be built have a ``problem``.
-    """
-    dataset = over(["dataset"])
+def _judge(sources: DataFrame) -> DataFrame:
+    """Describe each source, cut it to its limit, and give all of a dataset's sources its ``problem``."""
+    dataset, searched = over(["dataset"]), "flow != 'published'"
     misfits = {
         "wrong_layout": f"bool_or(flow IN ('split', 'corpus') AND layout NOT IN {VECTOR_LAYOUTS}) {dataset}",
-        "dim_mismatch": f"flow != 'published' AND min(search_dim) {dataset} != max(search_dim) {dataset}",
+        "dim_mismatch": f"{searched} AND min(search_dim) {dataset} != max(search_dim) {dataset}",
         "impossible_query_count": "n_held NOT BETWEEN 1 AND n_rows - 1",
-        "ids_exceed_int32": f"flow != 'published' AND max(IF(role = 'base', n_rows, 0)) {dataset} > {MOST_BASE_ROWS}",
+        "ids_exceed_int32": f"{searched} AND max(IF(role = 'base', n_rows, 0)) {dataset} > {MOST_BASE_ROWS}",
     }
     limited = with_columns(
-        describe(sources, SOURCE_LAYOUT), n_rows="least(n_rows, row_limit)", search_dim="IF(role IN ('base', 'query'), dim, NULL)"
-    )
-    judged = with_columns(
-        limited, problem=f"coalesce(recipe_problem, min(concat(role, '_', problem)) {dataset}, {first_label(misfits)})"
+        describe(sources, SOURCE_LAYOUT),
+        n_rows="least(n_rows, row_limit)",
+        search_dim="IF(role IN ('base', 'query'), dim, NULL)",
+        problem=f"IF({IS_TEXT} AND problem = 'missing', 'no_usable_lines', concat(role, '_', problem))",
     )
-    sides = judged.selectExpr(
+    return with_columns(limited, problem=f"coalesce(recipe_problem, min(problem) {dataset}, {first_label(misfits)})")
+
+
+def plan_outputs(sources: DataFrame, draw: str) -> DataFrame:
+    """One row per file to write, from needed sources that have their listing's columns and a ``version``.
+
+    ``source`` is the request to read, and ``file_path``, ``layout``, ``dim``, ``n_rows`` and
+    ``signature`` describe the output. All rows of a dataset that cannot be built have a ``problem``.
+    ``draw`` names the way in which queries are held out, so that another way counts as a change.
+    """
+    layouts = {"bvecs": "source.layout = 'bvecs'", "ivecs": "source.layout IN ('ivecs', 'ibin') AND flow = 'published'"}
+    sides = _judge(sources).selectExpr(
         "dataset",
         "flow",
         "problem",
         "n_asked",
         "n_held",
-        "version",
+        f"IF(n_held IS NULL, version, concat(version, '{draw}')) AS version",
         "struct(file_path, layout, dim, n_rows) AS source",
         "explode(IF(n_held IS NULL, array(role), array('base', 'query'))) AS role",
     )
     return sides.selectExpr(
         "* EXCEPT (version)",
-        """CASE WHEN source.layout = 'bvecs' THEN 'bvecs'
-                WHEN source.layout IN ('ivecs', 'ibin') AND flow = 'published' THEN 'ivecs' ELSE 'fvecs' END AS layout""",
+        first_label(layouts, "'fvecs'") + " AS layout",
         "source.dim",
-        "CASE WHEN n_held IS NULL THEN source.n_rows WHEN role = 'base' THEN source.n_rows - n_held ELSE n_held END AS n_rows",
+        "coalesce(IF(role = 'base', source.n_rows - n_held, n_held), source.n_rows) AS n_rows",
         f"{dataset_file('dataset', 'role', 'layout')} AS file_path",
-        f"{signature('source', 'version', 'role', 'n_held', f'IF(n_held IS NULL, NULL, {holdout_settings!r})')} AS signature",
+        f"{signature('source', 'version', 'role', 'n_held')} AS signature",
     )

@@ -1,11 +1,12 @@
-"""Seeded samples of exact size, and the query holdouts made from them."""
+"""Seeded samples of exact size, query holdouts, and bounded samples to start training from."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
+from nearmark.functions.centroids import SAMPLE_BYTES, in_sample
 from nearmark.functions.sql import aggregate, over, with_columns
 from nearmark.operators.ordering import Numbering
 from nearmark.runtime import Pinned, pin
@@ -41,7 +42,9 @@ def _draw_many(rows: DataFrame, keys: Sequence[str], id_column: str, quota: str,
     # Declaring the bucket non-null spares the join a filter that would hash every id again.
     ids = rows.selectExpr(*keys, id_column, f"coalesce({bucket}, 0) AS bucket").repartition(*bucket_keys).distinct()
     before = f"sum(bucket_ids) {over(keys, 'bucket')} - bucket_ids"
-    quotas = aggregate(ids, bucket_keys, bucket_ids="count(*)").selectExpr(*bucket_keys, f"{quota} - ({before}) AS quota")
+    quotas = aggregate(ids, bucket_keys, bucket_ids="count(*)").selectExpr(
+        *bucket_keys, f"{quota} - ({before}) AS quota"
+    )
     leading = ids.join(quotas.where("quota > 0").hint("shuffle_hash"), bucket_keys)
     ranked = with_columns(leading, place=f"row_number() {over(bucket_keys, _lot(id_column, seed))}")
     return ranked.where("place <= quota").select(*keys, id_column)
@@ -64,3 +67,17 @@ def hold_out(
     ids = Numbering(rows, keys, id_column).ids("position")
     drawn = pin(draw_ids(ids, ["total", *keys], id_column, size, seed, fewer).drop("total"))
     return Numbering(assign_roles(ids, drawn), [*keys, "role"], id_column).place(assign_roles(rows, drawn), "new_id")
+
+
+def set_sizes(vectors: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
+    """What :func:`training_samples` must know about each set of vectors, and ``more`` aggregates."""
+    return aggregate(vectors, keys, n_rows="count(*)", first_id="min(vec_id)", **more)
+
+
+def training_samples(vectors: DataFrame, sizes: DataFrame, keys: Sequence[str], wanted: str) -> GroupedData:
+    """About ``wanted`` distinct rows of each set in ``sizes``: at least one, and few enough for a task."""
+    affordable = f"least({wanted}, {SAMPLE_BYTES} DIV (4 * size(embedding)))"
+    sized = vectors.join(pin(sizes).as_lookup(), list(keys))
+    sample = sized.where(f"vec_id = first_id OR {in_sample('vec_id', affordable, 'n_rows')}")
+    dealt = sample.repartition(vectors.sparkSession.sparkContext.defaultParallelism, *keys)
+    return dealt.dropDuplicates([*keys, "vec_id"]).groupBy(*keys)

@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.distances import METRICS, best_of, chunks, close_pairs, copy_groups, may_have_copies, side_by_side
+from nearmark.functions.distances import (
+    METRICS,
+    best_of,
+    chunks,
+    close_pairs,
+    copy_groups,
+    may_have_copies,
+    side_by_side,
+)
 from nearmark.functions.sql import schema_with
 from nearmark.operators.side_input import BlockTask, TaskFactory, map_tiles, map_with_broadcast
 from nearmark.runtime import broadcast_limit, pin, row_bytes
@@ -155,11 +163,13 @@ class Queries:
             raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
         self._within, self._by, self.tiled, self._top_k = within, list(by), tiled, top_k
         depth, measure = f"int({k or 'k'}) AS k", "metric" if metric is None else f"'{metric}' AS metric"
-        self._frame = queries.selectExpr(*dict.fromkeys([within, *by, "embedding", depth, measure]), f"{radius} AS radius")
+        self._frame = queries.selectExpr(
+            *dict.fromkeys([within, *by, "embedding", depth, measure]), f"{radius} AS radius"
+        )
         self._memory = f"{row_bytes(self._frame)} + 16L * k"
         self.count = None
         if not tiled:
-            measured = pin(self._frame, memory=f"coalesce(sum({self._memory}), 0)")
+            measured = pin(self._frame, memory=f"sum({self._memory})")
             self._frame, self.count = measured.frame, measured.rows
             self.tiled = measured.measures["memory"] > broadcast_limit(queries.sparkSession)
 

@@ -120,7 +120,9 @@ def _grid(rows: DataFrame, side: DataFrame, key: str, side_row_bytes: str | None
     sizes = rows.selectExpr(key, f"{row_bytes(rows)} AS row_size", "NULL AS side_size").union(
         side.selectExpr(key, "NULL", side_row_bytes or row_bytes(side))
     )
-    totals = aggregate(sizes, [key], rows_bytes="sum(row_size)", side_bytes="sum(side_size)", side_rows="count(side_size)")
+    totals = aggregate(
+        sizes, [key], rows_bytes="sum(row_size)", side_bytes="sum(side_size)", side_rows="count(side_size)"
+    )
     groups = pin(
         totals.where("rows_bytes > 0 AND side_rows > 0").selectExpr(
             "*",
@@ -129,7 +131,7 @@ def _grid(rows: DataFrame, side: DataFrame, key: str, side_row_bytes: str | None
             f"ceil(side_bytes / {block_bytes}) AS side_blocks" if side_row_bytes else "1L AS side_blocks",
         ),
         work="coalesce(sum(work), 1)",
-        moved_bytes="coalesce(sum(double(rows_bytes) * side_blocks + double(side_bytes) * row_blocks), 0)",
+        moved_bytes="sum(double(rows_bytes) * side_blocks + double(side_bytes) * row_blocks)",
     )
     grid = groups.as_lookup()
     if side_row_bytes:

@@ -1,202 +1,20 @@
-"""Jobs that build benchmark datasets from recipes.
-
-All chosen recipes go through each step together, so the number of Spark jobs does not depend on
-the number of datasets. A dataset that cannot be built is listed in the report ``failed_datasets``
-and does not stop the others. Given the same ``output``, a rerun does only what is missing.
-"""
+"""Jobs that build benchmark datasets from the table ``recipes``; see :class:`~nearmark.plans.building.Build`."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearmark.functions.files import safe_name, signature
 from nearmark.functions.sql import aggregate, first_label, with_columns
 from nearmark.operators import recipes
-from nearmark.operators.file_holdout import FileHoldout
-from nearmark.operators.recipes import HOLDOUT_FLOWS, TEXT_FLOWS
-from nearmark.operators.sampling import DEFAULT_SEED
-from nearmark.operators.search import DEFAULT_DEPTH, ranked
-from nearmark.runtime import Pinned, output_folder, pin
-from nearmark.sinks.benchmarks import OUTPUT, BenchmarkFolder, plan_searches
-from nearmark.sinks.reports import report
-from nearmark.sinks.tables import VersionedTable
-from nearmark.sinks.vector_files import write_files
-from nearmark.sources import text
-from nearmark.sources.downloads import Downloads, TableDownloads
-from nearmark.sources.folders import FolderStore
+from nearmark.operators.recipes import IS_TEXT
+from nearmark.plans.building import Build
+from nearmark.runtime import pin
+from nearmark.sources.downloads import TableDownloads
 from nearmark.sources.layouts import describe
-from nearmark.sources.slabs import encode, split_records, transcode
-from nearmark.sources.store import REQUEST
 from nearmark.sources.tables import read_table
 
-CONVERTED = "_converted"
-IS_TEXT = f"flow IN {TEXT_FLOWS}"
-NEIGHBOR = ["dataset", "query_id", "rank", "neighbor_id", "dist"]
-
-
-class Build:
-    """One run over the ``chosen`` recipes, which include the parents of their subsets.
-
-    The steps are: convert text, plan and check every dataset, write base, query, learn and shipped
-    ground-truth files, and search. A parent is therefore finished before any of its subsets.
-    """
-
-    def __init__(
-        self,
-        chosen: DataFrame,
-        downloads: Downloads,
-        output: str | None = None,
-        *,
-        k: int = DEFAULT_DEPTH,
-        seed: int = DEFAULT_SEED,
-        sampler: str = "hash",
-    ):
-        self._spark = spark = chosen.sparkSession
-        self._downloads, self._k, self._seed, self._sampler = downloads, k, seed, sampler
-        self._target = BenchmarkFolder(spark, output_folder(spark, output, "benchmarks"))
-        self._needs = pin(recipes.needed_sources(recipes.resolve(chosen)), flows=f"collect_set(IF(flow IN {recipes.FLOWS}, flow, ''))")
-        self._flows = set(self._needs.measures["flows"])
-        self._stored = downloads.binary(self._needs.as_lookup())
-        self._words = VersionedTable(
-            spark,
-            self._target.folder / "_tables/words",
-            "dataset string, version string, source_id bigint, token string",
-            ["source_id", "dataset", "version"],
-        )
-
-    def run(self) -> Build:
-        folder, plan = self._target.folder, self._plan.frame
-        report(plan.where("problem IS NOT NULL").select("dataset", "problem").distinct(), folder, "failed_datasets")
-        if "subset" in self._flows:
-            short = plan.where("problem IS NULL AND role = 'base' AND n_rows < n_asked")
-            report(short.select("dataset", "n_asked", "n_rows"), folder, "short_subsets")
-        due = self._target.unfinished(self._files)
-        if due.rows:
-            write_files(self._slabs(due), folder)
-        if self._flows != {"published"}:
-            self._target.write_ground_truth(self._target.store, self._searches, self._k)
-        return self
-
-    @cached_property
-    def _texts(self) -> Pinned:
-        """The text recipes with their converted file. A checksum of the lines stands in for a date."""
-        wanted = self._needs.frame.where(IS_TEXT)
-        used = self._downloads.lines(self._needs.as_lookup(wanted))
-        checksums = aggregate(used, ["file_path"], checksum="sum(CAST(xxhash64(line_no, line_text) AS decimal(20)))")
-        texts = with_columns(
-            wanted.join(self._needs.as_lookup(checksums), "file_path", "left"),
-            text_path="file_path",
-            signature=signature("flow", "file_path", "row_limit", "checksum"),
-            file_path=f"concat('{CONVERTED}/', {safe_name('dataset')}, '.fvecs')",
-        )
-        return pin(texts)
-
-    def _convert_texts(self) -> DataFrame:
-        """Convert the texts that are not converted yet; returns all of them as binary sources."""
-        due = self._target.unfinished(self._texts)
-        if due.rows:
-            jobs = due.as_lookup().selectExpr("dataset", "flow", "text_path AS file_path", "row_limit AS max_vectors")
-            parsed = pin(text.parse_lines(self._downloads.lines(jobs))).frame
-            shapes = text.text_shapes(text.file_openings(parsed).join(jobs, "file_path"), "flow = 'headed_text'", "max_vectors")
-            self._write_words(pin(text.word_vectors(parsed, pin(shapes), ["dataset"])), due)
-        converted = self._texts.as_lookup(FolderStore(self._spark, self._target.folder, [CONVERTED]).files())
-        return self._texts.frame.join(converted, OUTPUT, "left").withColumnRenamed("signature", "version").drop("text_path", "checksum")
-
-    def _write_words(self, words: Pinned, due: Pinned) -> None:
-        if words.rows:
-            outputs = due.as_lookup().select("dataset", *OUTPUT)
-            tokens = words.frame.join(outputs, "dataset")
-            self._words.upsert(tokens.selectExpr("dataset", "signature AS version", "vec_id AS source_id", "token"))
-            write_files(encode(words.frame.drop("token"), "fvecs").join(outputs, "dataset"), self._target.folder)
-
-    @cached_property
-    def _plan(self) -> Pinned:
-        sources = [self._convert_texts()] if self._flows & set(TEXT_FLOWS) else []
-        if self._flows - set(TEXT_FLOWS) or not sources:
-            listed = with_columns(self._stored.files(), version=signature("modified_at", "file_bytes")).drop("signature")
-            sources.append(self._needs.frame.where(f"NOT {IS_TEXT}").join(self._needs.as_lookup(listed), "file_path", "left"))
-        plan = recipes.plan_outputs(reduce(DataFrame.unionByName, sources), f"{self._sampler}:{self._seed}")
-        return pin(
-            plan,
-            n_files="count_if(problem IS NULL)",
-            corpus_rows="coalesce(sum(IF(problem IS NULL AND n_held IS NOT NULL, n_rows, 0)), 0)",
-            most_held="coalesce(max(IF(problem IS NULL, n_held, NULL)), 1)",
-        )
-
-    @cached_property
-    def _files(self) -> Pinned:
-        return self._plan.where("problem IS NULL", self._plan.measures["n_files"])
-
-    @cached_property
-    def _searches(self) -> Pinned:
-        return plan_searches(self._files.frame.where("flow != 'published'"), self._k)
-
-    @cached_property
-    def _holdout(self) -> FileHoldout:
-        sizes = self._files.frame.where("n_held IS NOT NULL AND role = 'base'").select("dataset", "source.n_rows", "n_held")
-        measures = self._plan.measures
-        return FileHoldout(sizes, measures["corpus_rows"], measures["most_held"], self._seed, self._sampler)
-
-    def _slabs(self, due: Pinned) -> DataFrame:
-        """The content of the ``due`` files."""
-        parts = []
-        if self._flows - set(HOLDOUT_FLOWS):
-            copies = due.frame.where("n_held IS NULL").selectExpr("dataset", "role", "layout AS new_layout", "source.*")
-            parts.append(transcode(self._stored.read(copies)).drop("file_path", "n_rows"))
-        for flows, store in ((["corpus"], self._stored), (TEXT_FLOWS, self._target.store)):
-            if self._flows & set(flows):
-                corpora = due.frame.where(due.frame.flow.isin(*flows)).select("dataset", "source.*").distinct()
-                parts.append(self._holdout.split(store.read(corpora)))
-        outputs = due.as_lookup().select("dataset", "role", *OUTPUT, "n_rows")
-        return reduce(DataFrame.unionByName, parts).join(outputs, ["dataset", "role"])
-
-    def summary(self) -> DataFrame:
-        """Each recipe's ``status`` and, if it was built, the shape of its files."""
-
-        def of(role: str, figure: str) -> str:
-            return f"max({figure}) FILTER (WHERE problem IS NULL AND role = '{role}')"
-
-        return aggregate(
-            self._plan.frame,
-            ["dataset"],
-            status="IF(count(problem) = 0, 'built', 'failed')",
-            dim=f"int({of('base', 'dim')})",
-            n_base=of("base", "n_rows"),
-            n_query=of("query", "n_rows"),
-            n_learn=of("learn", "n_rows"),
-            gt_k=f"int(coalesce({of('groundtruth', 'dim')}, {of('base', str(self._k))}))",
-        )
-
-    def record_digests(self) -> DataFrame:
-        """A digest of every record of the planned files, as read back."""
-        slabs = self._target.store.read(self._files.frame.select("dataset", "role", *REQUEST))
-        records = split_records(slabs, ["dataset", "role", "layout"])
-        return records.selectExpr("dataset", "role", "vec_id", "layout", "md5(record) AS record_md5")
-
-    def neighbors(self) -> DataFrame:
-        """The computed ground truth, with distances."""
-        return ranked(self._target.neighbor_lists(self._searches))
-
-    def traced_neighbors(self) -> DataFrame:
-        """The ground truth of holdouts, with the position that each side had in its corpus."""
-        queries = self._holdout.query_origins().toDF("dataset", "query_id", "query_source_id")
-        base = self._holdout.base_origins().toDF("dataset", "neighbor_id", "neighbor_source_id")
-        lists = self._target.neighbor_lists(self._searches).join(queries.hint("shuffle_hash"), ["dataset", "query_id"])
-        traced = ranked(lists).join(base.hint("merge"), ["neighbor_id", "dataset"])
-        return traced.select(*NEIGHBOR, "query_source_id", "neighbor_source_id")
-
-    def named_neighbors(self) -> DataFrame:
-        """The ground truth of text datasets, with the word of each side."""
-        current = self._texts.as_lookup().selectExpr("dataset", "signature AS version")
-        words, named = self._words.read().join(current, ["dataset", "version"]), self.traced_neighbors()
-        for side in ("query", "neighbor"):
-            tokens = words.selectExpr("dataset", f"source_id AS {side}_source_id", f"token AS {side}_token")
-            named = named.join(tokens, [f"{side}_source_id", "dataset"])
-        return named.select(*NEIGHBOR, "query_token", "neighbor_token")
-
 
 def _build(spark: SparkSession, tables: str, output: str | None, **choice) -> Build:
     chosen = recipes.choose(read_table(spark, tables, "recipes"), **choice)
@@ -249,7 +67,9 @@ def check_presence(spark: SparkSession, tables: str) -> DataFrame:
     needs = pin(recipes.needed_sources(recipes.resolve(own)))
     downloads = TableDownloads(spark, tables)
     listed, lines = downloads.binary(needs.as_lookup()).files(), downloads.lines(needs.as_lookup())
-    binary = describe(needs.frame.where(f"NOT {IS_TEXT}").join(needs.as_lookup(listed), "file_path", "left"), recipes.SOURCE_LAYOUT)
+    binary = describe(
+        needs.frame.where(f"NOT {IS_TEXT}").join(needs.as_lookup(listed), "file_path", "left"), recipes.SOURCE_LAYOUT
+    )
     lengths = aggregate(lines, ["file_path"], n_rows="count(DISTINCT line_no)")
     texts = with_columns(
         needs.frame.where(IS_TEXT).join(needs.as_lookup(lengths), "file_path", "left"),

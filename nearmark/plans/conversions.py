@@ -31,7 +31,9 @@ def _converted_path(layout: str) -> str:
     return f"concat({safe_path('file_path')}, '.', {layout})"
 
 
-def convert(store: FileStore, folder: Folder, new_layout: str, layout: str = BY_EXTENSION, limit: int | None = None) -> DataFrame:
+def convert(
+    store: FileStore, folder: Folder, new_layout: str, layout: str = BY_EXTENSION, limit: int | None = None
+) -> DataFrame:
     """Convert each sound file of a store, or its first ``limit`` rows; both layouts are SQL.
 
     Returns the slabs of the written files, labelled with their source's ``file_path``.
@@ -46,7 +48,9 @@ def convert(store: FileStore, folder: Folder, new_layout: str, layout: str = BY_
     return with_columns(read_back(written, folder), file_path="source")
 
 
-def _matrices_to_fvecs(spark: SparkSession, tables: str, output: str | None, layout: str, limit: int | None) -> DataFrame:
+def _matrices_to_fvecs(
+    spark: SparkSession, tables: str, output: str | None, layout: str, limit: int | None
+) -> DataFrame:
     store = BlockStore.open(spark, tables, f"{BY_EXTENSION} = '{layout}'")
     return decode(convert(store, output_folder(spark, output, "converted"), "'fvecs'", limit=limit), ["file_path"])
 
@@ -80,7 +84,9 @@ def convert_vectors(spark: SparkSession, tables: str, output: str | None = None)
     """
     store = BlockStore.open(spark, tables, f"{BY_EXTENSION} IN {VECTOR_LAYOUTS}")
     slabs = convert(store, output_folder(spark, output, "converted"), "IF(layout = 'fvecs', 'bvecs', 'fvecs')")
-    return split_records(slabs, ["file_path", "layout"]).selectExpr("file_path", "vec_id", "layout", "md5(record) AS record_md5")
+    return split_records(slabs, ["file_path", "layout"]).selectExpr(
+        "file_path", "vec_id", "layout", "md5(record) AS record_md5"
+    )
 
 
 def convert_text(lines: DataFrame, folder: Folder, headed: bool, max_vectors: int | None = None) -> DataFrame:
@@ -92,7 +98,9 @@ def convert_text(lines: DataFrame, folder: Folder, headed: bool, max_vectors: in
     return words
 
 
-def convert_headed_text(spark: SparkSession, tables: str, output: str | None = None, max_vectors: int | None = None) -> DataFrame:
+def convert_headed_text(
+    spark: SparkSession, tables: str, output: str | None = None, max_vectors: int | None = None
+) -> DataFrame:
     """Convert the ``.vec`` files, whose first line gives the number of vectors and their dimension."""
     lines = read_table(spark, tables, "text_lines").where(IS_HEADED)
     return convert_text(lines, output_folder(spark, output, "converted"), headed=True, max_vectors=max_vectors)
@@ -128,6 +136,8 @@ def convert_containers(rows: DataFrame, folder: Folder, k: int = DEFAULT_DEPTH)
     return numbered.select(*labels, "embedding", "neighbor_ids")
 
 
-def convert_hdf5_arrays(spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH) -> DataFrame:
+def convert_hdf5_arrays(
+    spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH
+) -> DataFrame:
     """Run :func:`convert_containers` on the stored rows of HDF5 arrays."""
     return convert_containers(read_table(spark, tables, "container_rows"), output_folder(spark, output, "converted"), k)

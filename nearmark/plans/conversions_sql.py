@@ -7,7 +7,8 @@ split AS (
     FROM text_lines
 ),
 openings AS (
-    SELECT file_path, min(line_no) AS first_line, arg_min(len(tokens) - 1, line_no) FILTER (len(tokens) >= 3) AS first_width,
+    SELECT file_path, min(line_no) AS first_line,
+        arg_min(len(tokens) - 1, line_no) FILTER (len(tokens) >= 3) AS first_width,
         list_transform(arg_min(tokens[1:2], line_no),
                        lambda t: CASE WHEN regexp_full_match(t, '\+?0*[1-9][0-9]*') THEN t::HUGEINT END) AS counts
     FROM split GROUP BY file_path
@@ -25,7 +26,8 @@ judged AS (
 
 _WORD_VECTORS = """
 SELECT file_path, row_number() OVER (PARTITION BY file_path ORDER BY line_no) - 1 AS vec_id, tokens[1] AS token,
-    list_transform(tokens[2:], lambda t: coalesce(TRY_CAST(t AS FLOAT), (CASE t[1] WHEN '-' THEN '-inf' ELSE 'inf' END)::FLOAT))
+    list_transform(tokens[2:],
+        lambda t: coalesce(TRY_CAST(t AS FLOAT), (CASE t[1] WHEN '-' THEN '-inf' ELSE 'inf' END)::FLOAT))
         AS embedding
 FROM judged WHERE reason IS NULL
 """
@@ -42,12 +44,14 @@ SELECT file_path, line_no, len(tokens)::INT AS n_tokens, reason FROM judged WHER
 LINE_WIDTHS = f"""
 WITH {_JUDGED_LINES},
 commonest AS (
-    SELECT file_path, (len(tokens) - 1)::INT AS common_dim FROM split WHERE len(tokens) >= 3 GROUP BY file_path, common_dim
+    SELECT file_path, (len(tokens) - 1)::INT AS common_dim FROM split WHERE len(tokens) >= 3 GROUP BY file_path,
+        common_dim
     QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY count(*) DESC, common_dim) = 1
 )
 SELECT file_path, first_width::INT AS dim, min(line_no) FILTER (len(tokens) >= 3) AS dim_line_no, common_dim,
     count(*) AS n_lines, count(*) FILTER (len(tokens) = first_width + 1) AS n_fitting
-FROM split JOIN openings USING (file_path) LEFT JOIN commonest USING (file_path) GROUP BY file_path, first_width, common_dim
+FROM split JOIN openings USING (file_path) LEFT JOIN commonest USING (file_path) GROUP BY file_path, first_width,
+    common_dim
 """
 
 CONTAINER_ROLES = """

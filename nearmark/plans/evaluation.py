@@ -17,7 +17,9 @@ def _candidates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _usable_candidates(spark: SparkSession, tables: str) -> DataFrame:
-    return pairs.score_pairs(_candidates(spark, tables), usable_vectors(spark, tables, "base"), usable_vectors(spark, tables, "query"))
+    return pairs.score_pairs(
+        _candidates(spark, tables), usable_vectors(spark, tables, "base"), usable_vectors(spark, tables, "query")
+    )
 
 
 def squared_l2(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,4 +75,4 @@ def index_parameter_sweep(
     """Recall at ``k`` against search cost for inverted-file indexes on every dataset, a row per setting."""
     base = usable_vectors(spark, tables, "base")
     indexes = index_sweep.train_indexes(base, usable_vectors(spark, tables, "learn"), cell_counts)
-    return index_sweep.sweep(base, usable_vectors(spark, tables, "query"), indexes, probe_counts, k)
+    return index_sweep.sweep(base, distinct_vectors(spark, tables, "query"), indexes, probe_counts, k)

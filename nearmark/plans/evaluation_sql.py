@@ -41,9 +41,13 @@ MERGED_HITS = f"WITH {RANKED_HITS} SELECT * FROM ranked_hits"
 
 SHARD_SEARCH_RECALL = f"""
 WITH {RANKED_HITS},
-cases AS (SELECT DISTINCT suite, query_id, neighbor_ids, unnest([1, 10, 100]) AS k FROM neighbor_lists WHERE origin = 'published'),
+cases AS (
+    SELECT DISTINCT suite, query_id, neighbor_ids, unnest([1, 10, 100]) AS k
+    FROM neighbor_lists WHERE origin = 'published'
+),
 wanted AS (
-    SELECT DISTINCT * FROM (SELECT suite, query_id, k, unnest(neighbor_ids[1:k]) AS neighbor_id FROM cases) WHERE neighbor_id >= 0
+    SELECT DISTINCT * FROM (SELECT suite, query_id, k, unnest(neighbor_ids[1:k]) AS neighbor_id FROM cases)
+    WHERE neighbor_id >= 0
 )
 SELECT suite, k, count(DISTINCT query_id) AS n_queries, count(neighbor_id) AS n_wanted,
     count(*) FILTER (rank <= k) AS n_found, n_found / nullif(n_wanted, 0) AS recall
@@ -60,7 +64,9 @@ FROM neighbor_lists l
 
 ORIGIN_COMPARISON = """
 WITH lists AS (SELECT * FROM neighbor_lists WHERE origin IN ('published', 'mirror')),
-sides AS (SELECT suite, query_id, count(DISTINCT origin) FILTER (neighbor_ids IS NOT NULL) AS n_sides FROM lists GROUP BY ALL),
+sides AS (
+    SELECT suite, query_id, count(DISTINCT origin) FILTER (neighbor_ids IS NOT NULL) AS n_sides FROM lists GROUP BY ALL
+),
 ids AS (
     SELECT suite, query_id, id, bool_or(origin = 'published') AS published, bool_or(origin = 'mirror') AS mirrored
     FROM (SELECT *, unnest(neighbor_ids) AS id FROM lists) WHERE id IS NOT NULL GROUP BY ALL

@@ -80,13 +80,19 @@ def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, k: int = DEF
     ``embedding``. A file's signature is a checksum of its rows, so a rerun rewrites exactly what
     has changed. Returns the datasets' searches, which name their ground-truth files.
     """
-    digests = vectors.selectExpr("row_id", "dataset", "role", "size(embedding) AS dim", "xxhash64(row_id, embedding) AS digest")
+    digests = vectors.selectExpr(
+        "row_id", "dataset", "role", "size(embedding) AS dim", "xxhash64(row_id, embedding) AS digest"
+    )
     digests = pin(digests.distinct()).frame
     sides = aggregate(digests, ["dataset", "role"], dim="bigint(max(dim))", n_rows="count(*)", digest="bit_xor(digest)")
     files = pin(
         with_columns(sides, n_sides=f"count(*) {over(['dataset'])}", layout="'fvecs'")
         .where("n_sides = 2")
-        .selectExpr("*", f"{dataset_file('dataset', 'role', 'layout')} AS file_path", f"{signature('n_rows', 'digest')} AS signature")
+        .selectExpr(
+            "*",
+            f"{dataset_file('dataset', 'role', 'layout')} AS file_path",
+            f"{signature('n_rows', 'digest')} AS signature",
+        )
     )
     _write_sides(vectors, digests, target.unfinished(files), target.folder)
     searches = plan_searches(files.frame, k)
@@ -112,8 +118,12 @@ def export_benchmark(spark: SparkSession, tables: str, output: str | None = None
     vectors = usable(vectors_by_role(spark, tables, "base", "query"), read_table(spark, tables, "vector_sets"))
     searches = publish_benchmarks(vectors.select("dataset", "role", "row_id", "embedding"), target, k)
     truths = searches.frame.selectExpr("dataset", "file_path", "'ivecs' AS layout", f"{k}L AS dim", "query.n_rows")
-    ids = decode(target.store.read(truths), ["dataset"], "int").selectExpr("dataset", "vec_id", "posexplode(embedding) AS (place, id)")
-    return ids.where("id >= 0").selectExpr("dataset", "vec_id AS query_id", "place + 1 AS rank", "bigint(id) AS neighbor_id")
+    ids = decode(target.store.read(truths), ["dataset"], "int").selectExpr(
+        "dataset", "vec_id", "posexplode(embedding) AS (place, id)"
+    )
+    return ids.where("id >= 0").selectExpr(
+        "dataset", "vec_id AS query_id", "place + 1 AS rank", "bigint(id) AS neighbor_id"
+    )
 
 
 def build_from_embeddings(
@@ -130,7 +140,9 @@ def build_from_embeddings(
     """
     table = read_table(spark, tables, "embeddings")
     dim = aggregate(table.where("array_size(embedding) > 0"), [], dim="min_by(size(embedding), vec_id)").first().dim
-    vectors = table.where(is_usable("embedding", str(dim or 0))).selectExpr("'embeddings' AS dataset", "vec_id AS row_id", "embedding")
+    vectors = table.where(is_usable("embedding", str(dim or 0))).selectExpr(
+        "'embeddings' AS dataset", "vec_id AS row_id", "embedding"
+    )
     sides = assign_roles(vectors, pin(draw_ids(vectors, ["dataset"], "row_id", num_queries, seed)))
     target = BenchmarkFolder(spark, output_folder(spark, output, "benchmarks"))
     return ranked(target.neighbor_lists(publish_benchmarks(sides, target, k))).drop("dataset")

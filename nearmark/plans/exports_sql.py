@@ -5,7 +5,8 @@ from nearmark.plans.inputs_sql import USABLE_VECTORS, distance, finite
 POSITIONAL_NEIGHBORS = f"""
 WITH {USABLE_VECTORS},
 slots AS (SELECT dataset, query_id, row_number() OVER (PARTITION BY dataset ORDER BY query_id) - 1 AS slot FROM queries)
-SELECT dataset, slot AS query_id, rank, new_id AS neighbor_id FROM ranked JOIN slots USING (dataset, query_id) WHERE rank <= 100
+SELECT dataset, slot AS query_id, rank, new_id AS neighbor_id FROM ranked JOIN slots USING (dataset, query_id)
+WHERE rank <= 100
 """
 
 HELD_OUT_EMBEDDING_NEIGHBORS = f"""

@@ -14,7 +14,8 @@ nearest AS (
     FROM learn q JOIN base b USING (dataset)
     QUALIFY row_number() OVER (PARTITION BY dataset, q.vec_id ORDER BY dist, b.vec_id) <= 100
 )
-SELECT dataset, query_id, list(vec_id ORDER BY dist, vec_id) AS neighbor_ids, min(dist) AS first_dist, max(dist) AS last_dist
+SELECT dataset, query_id, list(vec_id ORDER BY dist, vec_id) AS neighbor_ids, min(dist) AS first_dist,
+    max(dist) AS last_dist
 FROM nearest GROUP BY dataset, query_id
 """
 
@@ -31,7 +32,8 @@ scores AS (
     FROM terms WHERE metric != 'cosine' OR lengths > 0
 )
 SELECT dataset, query_id,
-    row_number() OVER (PARTITION BY dataset, query_id ORDER BY CASE metric WHEN 'l2' THEN score ELSE -score END, vec_id)::INT AS rank,
+    row_number() OVER (PARTITION BY dataset, query_id ORDER BY CASE metric WHEN 'l2' THEN score ELSE -score END,
+        vec_id)::INT AS rank,
     vec_id AS neighbor_id, metric, score
 FROM scores QUALIFY rank <= 100
 """

@@ -6,7 +6,8 @@ def finite(vector: str) -> str:
 
 
 def distance(left: str, right: str) -> str:
-    return f"list_sum(list_transform(list_zip({left}, {right}), lambda p: (p[1]::DOUBLE - p[2]) * (p[1]::DOUBLE - p[2])))"
+    gap = "(p[1]::DOUBLE - p[2])"
+    return f"list_sum(list_transform(list_zip({left}, {right}), lambda p: {gap} * {gap}))"
 
 
 def dot(left: str, right: str) -> str:
@@ -44,7 +45,8 @@ contents AS (
     FROM (SELECT DISTINCT * FROM file_blocks) GROUP BY file_path
 ),
 files AS (
-    SELECT file_path, ranged, modified_at, coalesce(digits, '') AS digits, strlen(coalesce(digits, '')) // 2 AS file_bytes,
+    SELECT file_path, ranged, modified_at, coalesce(digits, '') AS digits,
+        strlen(coalesce(digits, '')) // 2 AS file_bytes,
         lower(regexp_extract(file_path, '\.([^./]*)$', 1)) AS extension
     FROM stored_files LEFT JOIN contents USING (file_path)
 )

@@ -16,6 +16,8 @@ from nearmark.runtime import Pinned, output_folder, pin
 from nearmark.sinks.tables import VersionedTable
 from nearmark.storage import Folder
 
+DISTORTION = ("n_learn", "learn_error", "n_base", "base_error")
+
 
 def _save(model: Pinned, folder: Folder) -> Pinned:
     VersionedTable(model.frame.sparkSession, folder).replace(model.frame)
@@ -25,21 +27,23 @@ def _save(model: Pinned, folder: Folder) -> Pinned:
 def kmeans_base_cells(spark: SparkSession, tables: str, n_cells: int = 16, iterations: int = 10) -> DataFrame:
     """Each base divided into k-means cells, whose sizes show how clustered and unbalanced it is."""
     cells = clustering.fixed_kmeans(distinct_vectors(spark, tables, "base"), n_cells, iterations)
-    return cells.selectExpr("dataset", "code AS cell", "CAST(centroid AS array<float>) AS centroid", "n AS n_vectors", "error AS sum_dist")
+    return cells.selectExpr(
+        "dataset", "code AS cell", "CAST(centroid AS array<float>) AS centroid", "n AS n_vectors", "error AS sum_dist"
+    )
 
 
 def _quantize(spark: SparkSession, tables: str, folder: Folder, n_codes: str, width: int | None) -> DataFrame:
     """Save a ``codebook`` and the base's ``codes``; returns each code with its learn and base distortion."""
-    codebook = _save(clustering.train_codebooks(distinct_vectors(spark, tables, "learn"), n_codes, width), folder / "codebook")
+    codebook = _save(
+        clustering.train_codebooks(distinct_vectors(spark, tables, "learn"), n_codes, width), folder / "codebook"
+    )
     encoded = pin(once(clustering.assign_codes(usable_vectors(spark, tables, "base"), codebook))).frame
     VersionedTable(spark, folder / "codes").replace(encoded.drop("errors"))
     pieces = encoded.selectExpr("dataset", "errors", "posexplode(codes) AS (subspace, code)")
     usage = aggregate(pieces, ["dataset", "subspace", "code"], n_base="count(*)", base_error="sum(errors[subspace])")
     learned = with_columns(codebook.frame, subspace=f"int(first_component DIV {width or 1})")
-    return learned.join(codebook.as_lookup(usage), ["dataset", "subspace", "code"], "left").fillna(0, ["n_base", "base_error"])
-
-
-DISTORTION = ("n_learn", "learn_error", "n_base", "base_error")
+    used = learned.join(codebook.as_lookup(usage), ["dataset", "subspace", "code"], "left")
+    return used.fillna(0, ["n_base", "base_error"])
 
 
 def train_coarse_quantizer(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -69,6 +73,8 @@ def fit_pca(spark: SparkSession, tables: str, output: str | None = None, n_axes:
     fitted = projections.fit_axes(distinct_vectors(spark, tables, "learn"), n_axes)
     axes = _save(pin(fitted), output_folder(spark, output, "pca") / "axes")
     projected = once(projections.project(usable_vectors(spark, tables, "base"), axes))
-    coordinates = projected.selectExpr("dataset", "posexplode(coordinates) AS (place, x)").selectExpr("*", "place + 1 AS axis")
+    coordinates = projected.selectExpr("dataset", "posexplode(coordinates) AS (place, x)").selectExpr(
+        "*", "place + 1 AS axis"
+    )
     kept = aggregate(coordinates, ["dataset", "axis"], base_variance="var_pop(x)")
     return axes.frame.drop("centre").join(axes.as_lookup(kept), ["dataset", "axis"], "left")

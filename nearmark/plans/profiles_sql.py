@@ -15,7 +15,8 @@ COMPONENT_STATISTICS = f"WITH {USABLE_VECTORS} {_components('base')}"
 
 DISTRIBUTION_SHIFT = f"""
 WITH {USABLE_VECTORS}
-SELECT dataset, max(b.n) AS n_base, max(q.n) AS n_query, sum(b.variance) AS base_spread, sum(q.variance) AS query_spread,
+SELECT dataset, max(b.n) AS n_base, max(q.n) AS n_query, sum(b.variance) AS base_spread,
+    sum(q.variance) AS query_spread,
     sum((b.mean - q.mean) ** 2) AS centre_gap, centre_gap / nullif(base_spread, 0) AS shift
 FROM ({_components("base")}) b JOIN ({_components("queries")}) q USING (dataset, component) GROUP BY dataset
 """
@@ -32,9 +33,14 @@ QUERY_HARDNESS = f"""
 WITH {USABLE_VECTORS},
 nearby AS (
     SELECT *, max(dist) OVER (PARTITION BY dataset, query_id) AS radius
-    FROM (SELECT * FROM scored WHERE dist > 0 QUALIFY row_number() OVER (PARTITION BY dataset, query_id ORDER BY dist) <= 100)
+    FROM (
+        SELECT *
+        FROM scored WHERE dist > 0 QUALIFY row_number() OVER (PARTITION BY dataset, query_id ORDER BY dist) <= 100
+    )
 ),
-dimensions AS (SELECT dataset, query_id, 2 * count(*) / nullif(sum(ln(radius / dist)), 0) AS lid FROM nearby GROUP BY ALL)
+dimensions AS (
+    SELECT dataset, query_id, 2 * count(*) / nullif(sum(ln(radius / dist)), 0) AS lid FROM nearby GROUP BY ALL
+)
 SELECT dataset, query_id, min(dist) AS nearest_dist, avg(dist) AS mean_dist,
     sqrt(mean_dist / nullif(nearest_dist, 0)) AS contrast, lid
 FROM scored LEFT JOIN dimensions USING (dataset, query_id) GROUP BY dataset, query_id, lid

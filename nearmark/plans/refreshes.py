@@ -35,4 +35,6 @@ def refresh(store: FileStore, target: BenchmarkFolder, root: str = "", k: int =
 
 def refresh_ground_truth(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run :func:`refresh` on the finished datasets."""
-    return refresh(finished_datasets(spark, tables), BenchmarkFolder(spark, output_folder(spark, output, "refreshed")), DATASETS)
+    return refresh(
+        finished_datasets(spark, tables), BenchmarkFolder(spark, output_folder(spark, output, "refreshed")), DATASETS
+    )

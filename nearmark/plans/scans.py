@@ -51,7 +51,9 @@ def scan_ivecs(spark: SparkSession, tables: str, output: str | None = None) -> D
 def scan_shard_folders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The vector files in each folder ``shards/NAME/`` as one collection with consecutive ids."""
     store = BlockStore.open(
-        spark, tables, f"file_path LIKE 'shards/_%/%' AND file_path NOT LIKE '%/%/%/%' AND {BY_EXTENSION} IN {VECTOR_LAYOUTS}"
+        spark,
+        tables,
+        f"file_path LIKE 'shards/_%/%' AND file_path NOT LIKE '%/%/%/%' AND {BY_EXTENSION} IN {VECTOR_LAYOUTS}",
     )
     shards = pin(place_shards(with_columns(describe(store.files()), folder="split_part(file_path, '/', 2)"))).frame
     rejected = shards.where("problem IS NOT NULL").select("folder", "problem").distinct()
@@ -93,7 +95,9 @@ def preview(store: FileStore, n_rows: int) -> DataFrame:
     rows = decode(store.read(with_columns(files, n_rows=f"least(n_rows, {n_rows})")), ["file_path", "layout"], "double")
     printed = F.pandas_udf(_printed, "string")(F.slice("embedding", 1, PREVIEW_COMPONENTS), "layout")
     return rows.withColumn("printed", printed).selectExpr(
-        "file_path", "vec_id", f"concat('[', printed, IF(size(embedding) > {PREVIEW_COMPONENTS}, ', ...]', ']')) AS preview"
+        "file_path",
+        "vec_id",
+        f"concat('[', printed, IF(size(embedding) > {PREVIEW_COMPONENTS}, ', ...]', ']')) AS preview",
     )
 
 

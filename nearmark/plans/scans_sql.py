@@ -26,16 +26,21 @@ FROM files f LEFT JOIN record_files r USING (file_path)
 
 HEADER_DAMAGE = f"""
 WITH {FILE_CONTENTS}, {RECORD_FILES},
-damage AS (SELECT file_path, count(*) AS n, min(vec_id) AS first_bad_row FROM records WHERE {uint32("record", 0)} != dim GROUP BY ALL)
+damage AS (
+    SELECT file_path, count(*) AS n, min(vec_id) AS first_bad_row
+    FROM records WHERE {uint32("record", 0)} != dim GROUP BY ALL
+)
 SELECT file_path, dim::INT AS dim, n_rows, file_bytes % row_bytes AS leftover_bytes,
     CASE WHEN dim IS NOT NULL THEN coalesce(n, 0) END AS bad_headers, first_bad_row,
-    CASE WHEN dim IS NULL THEN 'unreadable' WHEN leftover_bytes > 0 THEN 'cut' WHEN n > 0 THEN 'bad_headers' ELSE 'ok' END AS verdict
+    CASE WHEN dim IS NULL THEN 'unreadable' WHEN leftover_bytes > 0 THEN 'cut' WHEN n > 0 THEN 'bad_headers'
+        ELSE 'ok' END AS verdict
 FROM record_files LEFT JOIN damage USING (file_path)
 """
 
 BYTE_VECTORS = f"""
 WITH {FILE_CONTENTS}, {RECORD_FILES}
-SELECT file_path, vec_id, list_transform(range(dim), lambda i: ('0x' || substr(record, 9 + 2 * i, 2))::SMALLINT) AS embedding
+SELECT file_path, vec_id,
+    list_transform(range(dim), lambda i: ('0x' || substr(record, 9 + 2 * i, 2))::SMALLINT) AS embedding
 FROM records WHERE extension = 'bvecs' AND is_sound
 """
 

@@ -30,7 +30,9 @@ def sample_exact(spark: SparkSession, tables: str, size: int = 20, seed: int = D
     base = _base(spark, tables)
     drawn = draw_ids(base, ["dataset"], "vec_id", size, seed)
     numbered = pin(with_columns(drawn, sample_no=f"row_number() {over(['dataset'], 'vec_id')} - 1"))
-    return once(base.join(numbered.as_lookup(), ["dataset", "vec_id"])).select("dataset", "sample_no", "vec_id", "embedding")
+    return once(base.join(numbered.as_lookup(), ["dataset", "vec_id"])).select(
+        "dataset", "sample_no", "vec_id", "embedding"
+    )
 
 
 def gather_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -51,9 +53,10 @@ def reindex_dense(spark: SparkSession, tables: str) -> DataFrame:
 
 def remap_neighbor_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Proposed ids rewritten to the positions of :func:`reindex_dense`; null where the row is gone."""
-    proposed = read_table(spark, tables, "candidate_pairs").where("vec_id IS NOT NULL").withColumnRenamed("vec_id", "old_id")
+    named = read_table(spark, tables, "candidate_pairs").where("vec_id IS NOT NULL")
+    proposed = named.withColumnRenamed("vec_id", "old_id").distinct()
     mapping = reindex_dense(spark, tables).withColumnRenamed("source_id", "old_id")
-    return proposed.distinct().join(mapping, ["old_id", "dataset"], "left").select("dataset", "query_id", "old_id", "new_id")
+    return proposed.join(mapping, ["old_id", "dataset"], "left").select("dataset", "query_id", "old_id", "new_id")
 
 
 def holdout_split(
@@ -70,7 +73,9 @@ def holdout_split(
     """
     sides = hold_out(usable_vectors(spark, tables, "base"), ["dataset"], "vec_id", size, seed, fewer="total DIV 10")
     table = VersionedTable(spark, output_folder(spark, output, "holdout") / "holdout")
-    return table.replace(sides.selectExpr("dataset", "role", "new_id", "vec_id AS source_id", "embedding"), partition_by=["role"])
+    return table.replace(
+        sides.selectExpr("dataset", "role", "new_id", "vec_id AS source_id", "embedding"), partition_by=["role"]
+    )
 
 
 def cast_elements(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,7 +87,9 @@ def cast_elements(spark: SparkSession, tables: str) -> DataFrame:
 def normalize_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Base and queries of inner-product and cosine datasets at unit length, for Euclidean-only tools."""
     angular = read_table(spark, tables, "vector_sets").where("metric IN ('ip', 'cosine')").select("dataset", "dim")
-    vectors = usable(vectors_by_role(spark, tables, "base", "query"), angular).dropDuplicates(["row_id", "dataset", "role"])
+    vectors = usable(vectors_by_role(spark, tables, "base", "query"), angular).dropDuplicates(
+        ["row_id", "dataset", "role"]
+    )
     return with_columns(vectors, norm=norm("embedding")).selectExpr(
         "dataset", "role", "row_id", "norm", f"{unit_vector('embedding', 'norm')} AS embedding"
     )

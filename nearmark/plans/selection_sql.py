@@ -11,7 +11,9 @@ QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY vec_id) <= ceil(count(*
 
 EXACT_SAMPLE = f"""
 SELECT dataset, (row_number() OVER (PARTITION BY dataset ORDER BY vec_id) - 1)::INT AS sample_no, vec_id, embedding
-FROM (SELECT * FROM {_DISTINCT_BASE} QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY md5('42:' || vec_id)) <= 20)
+FROM (
+    SELECT * FROM {_DISTINCT_BASE} QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY md5('42:' || vec_id)) <= 20
+)
 """
 
 NAMED_ROWS = f"SELECT * FROM {_DISTINCT_BASE} b SEMI JOIN candidate_pairs USING (dataset, vec_id)"
@@ -60,6 +62,7 @@ measured AS (
     ) WHERE metric IN ('ip', 'cosine')
 )
 SELECT dataset, role, row_id, norm,
-    CASE WHEN norm = 0 THEN embedding ELSE list_transform(embedding, lambda x: (x::DOUBLE / norm)::FLOAT) END AS embedding
+    CASE WHEN norm = 0 THEN embedding
+        ELSE list_transform(embedding, lambda x: (x::DOUBLE / norm)::FLOAT) END AS embedding
 FROM measured
 """

@@ -27,15 +27,19 @@ def finished_datasets(spark: SparkSession, tables: str) -> BlockStore:
     return BlockStore.open(spark, tables, f"startswith(file_path, '{DATASETS}')")
 
 
-def validate(store: FileStore, folder: Folder, root: str = "", audited_queries: int = 0) -> Pinned:
+def _verified(store: FileStore, root: str = DATASETS) -> DataFrame:
+    return catalog.verify(store, catalog.open_catalog(store, root))
+
+
+def validate(store: FileStore, folder: Folder, root: str = "", audited_queries: int = 0, metric: str = "l2") -> Pinned:
     """Check every dataset under ``root``, keep the report ``datasets_with_findings`` and log a verdict.
 
     With ``audited_queries``, datasets that pass the structural checks also have that many queries
     searched again. The measures of the result are the columns of :func:`validation_summary`.
     """
-    checked = catalog.verify(store, catalog.open_catalog(store, root))
+    checked = _verified(store, root)
     if audited_queries:
-        checked = audit.audit_sample(store, pin(checked), audited_queries)
+        checked = audit.audit_sample(store, pin(checked), audited_queries, metric)
     verdict = pin(checked.drop("base", "query", "gt"), **catalog.SUMMARY)
     report(verdict.frame.where("status != 'OK'"), folder, "datasets_with_findings")
     summary = verdict.measures
@@ -60,20 +64,34 @@ def verify_datasets_audited(
     spark: SparkSession, tables: str, output: str | None = None, sample_size: int = audit.DEFAULT_SAMPLE
 ) -> DataFrame:
     """Every finished dataset's status after its ground truth has been checked on sampled queries."""
-    verdict = validate(finished_datasets(spark, tables), output_folder(spark, output, "validation"), DATASETS, sample_size)
+    verdict = validate(
+        finished_datasets(spark, tables), output_folder(spark, output, "validation"), DATASETS, sample_size
+    )
     return verdict.frame.select("dataset", "gt_sampled", "gt_passed", "status")
 
 
 def validation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One row that says whether the finished datasets may be released."""
     store = finished_datasets(spark, tables)
-    return catalog.summarise(catalog.verify(store, catalog.open_catalog(store, DATASETS)))
+    return catalog.summarise(_verified(store))
 
 
 def audit_ground_truth_full(spark: SparkSession, tables: str) -> DataFrame:
     """For every query of every structurally sound dataset, how its stored list compares with the truth."""
     store = finished_datasets(spark, tables)
-    return audit.audit_all(store, pin(catalog.verify(store, catalog.open_catalog(store, DATASETS))))
+    return audit.audit_all(store, pin(_verified(store)))
+
+
+def identify_ground_truth_metric(
+    spark: SparkSession, tables: str, sample_size: int = audit.DEFAULT_SAMPLE
+) -> DataFrame:
+    """How well each metric explains a dataset's stored lists. Files do not say which one made them.
+
+    That tells ground truth which fails a Euclidean audit for being wrong from one that is right
+    for inner products or cosines.
+    """
+    store = finished_datasets(spark, tables)
+    return audit.agreement_by_metric(store, pin(_verified(store)), sample_size)
 
 
 def check_shapes(spark: SparkSession, tables: str) -> DataFrame:

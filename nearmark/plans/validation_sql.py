@@ -17,7 +17,8 @@ SELECT dataset, role, count(row_id) AS n_rows, count(row_id) - count(embedding)
     count(*) FILTER (len(embedding) != dim) AS n_wrong_length,
     min(len(embedding))::INT AS min_length, max(len(embedding))::INT AS max_length,
     CASE WHEN n_rows = 0 THEN 'missing' WHEN n_null + n_wrong_length > 0 THEN 'mismatch' ELSE 'ok' END AS verdict
-FROM (SELECT dataset, dim, unnest(['base', 'query', 'learn']) AS role FROM vector_sets) LEFT JOIN vectors USING (dataset, role)
+FROM (SELECT dataset, dim, unnest(['base', 'query', 'learn']) AS role FROM vector_sets)
+    LEFT JOIN vectors USING (dataset, role)
 GROUP BY dataset, role
 """
 
@@ -46,7 +47,8 @@ classified AS (
     FROM (SELECT DISTINCT * FROM candidate_pairs) LEFT JOIN ids USING (dataset, vec_id)
         LEFT JOIN (SELECT dataset, max(vec_id) AS last_id FROM ids GROUP BY dataset) USING (dataset)
 )
-SELECT dataset, count(*) AS n_pairs, count(*) FILTER (kind = 'null') AS n_null, count(*) FILTER (kind = 'negative') AS n_negative,
+SELECT dataset, count(*) AS n_pairs, count(*) FILTER (kind = 'null') AS n_null,
+    count(*) FILTER (kind = 'negative') AS n_negative,
     count(*) FILTER (kind = 'valid') AS n_valid, count(*) FILTER (kind = 'too_big') AS n_too_big,
     count(*) FILTER (kind = 'in_gap') AS n_in_gap, min(vec_id) AS min_id, max(vec_id) AS max_id
 FROM classified GROUP BY dataset
@@ -59,7 +61,8 @@ SELECT dataset, query_id, count(*) AS n_copies, min(vec_id) AS first_vec_id FROM
 
 DATASET_CATALOG = r"""
 WITH bases AS (
-    SELECT split_part(file_path, '/', 2) AS dataset, file_path AS base_path, file_path[:-11] AS stem, file_path[-5:] AS extension
+    SELECT split_part(file_path, '/', 2) AS dataset, file_path AS base_path, file_path[:-11] AS stem,
+        file_path[-5:] AS extension
     FROM stored_files
     WHERE regexp_full_match(file_path, 'datasets/[^/.][^/]*/[^/]*_base\.[fb]vecs') AND dataset != '__pycache__'
     QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY extension DESC, file_path) = 1
@@ -80,7 +83,10 @@ words AS (
     FROM sound SEMI JOIN datasets ON file_path = gt_path
 ),
 ids AS (SELECT file_path, {uint32("word", 0)} AS id FROM words WHERE place % (dim + 1) > 0),
-id_ranges AS (SELECT file_path, max(id) FILTER (id < 2147483648) AS max_id, max(id) >= 2147483648 AS negative FROM ids GROUP BY ALL)
+id_ranges AS (
+    SELECT file_path, max(id) FILTER (id < 2147483648) AS max_id, max(id) >= 2147483648 AS negative
+    FROM ids GROUP BY ALL
+)
 SELECT dataset, b.dim::INT AS dim, b.n_rows AS n_base, q.n_rows AS n_query, g.dim::INT AS gt_k,
     list_filter([
         CASE WHEN b.dim IS NULL THEN 'base_corrupt' END,

@@ -19,7 +19,10 @@ from nearmark.storage import Folder
 
 PARTITION = ["dataset", "role", "load_id"]
 VERSION = ["dataset", "role", "file_path", "modified_at", "file_bytes"]
-LEDGER = "dataset string, role string, file_path string, modified_at timestamp, file_bytes bigint, elem_type string, load_id string"
+LEDGER = (
+    "dataset string, role string, file_path string, modified_at timestamp, file_bytes bigint, "
+    "elem_type string, load_id string"
+)
 VECTORS = "vec_id bigint, embedding array<float>, dataset string, role string, load_id string"
 
 
@@ -47,17 +50,27 @@ class VectorStore:
 
         Unsound files go to the report ``unreadable_files``.
         """
-        sides = discover(describe(store.files()), root).selectExpr("dataset", "stack(2, 'base', base, 'query', query) AS (role, file)")
-        present = with_columns(sides.where("file IS NOT NULL").select("dataset", "role", "file.*"), elem_type=ELEMENT_TYPE)
+        sides = discover(describe(store.files()), root).selectExpr(
+            "dataset", "stack(2, 'base', base, 'query', query) AS (role, file)"
+        )
+        present = with_columns(
+            sides.where("file IS NOT NULL").select("dataset", "role", "file.*"), elem_type=ELEMENT_TYPE
+        )
         compared = pin(
             present.join(self.ledger.read().drop("elem_type"), VERSION, "full"),
             n_new="count_if(load_id IS NULL AND problem IS NULL)",
             n_gone="count_if(layout IS NULL)",
         )
-        report(compared.frame.where("problem IS NOT NULL").select("file_path", "problem"), self._folder, "unreadable_files")
-        sound, load_id = compared.frame.where("layout IS NOT NULL AND problem IS NULL"), f"'load-{uuid.uuid4().hex[:12]}'"
+        report(
+            compared.frame.where("problem IS NOT NULL").select("file_path", "problem"), self._folder, "unreadable_files"
+        )
+        sound, load_id = compared.frame.where(
+            "layout IS NOT NULL AND problem IS NULL"
+        ), f"'load-{uuid.uuid4().hex[:12]}'"
         if compared.measures["n_new"]:
-            vectors = decode(store.read(sound.where("load_id IS NULL").select("dataset", "role", *REQUEST)), ["dataset", "role"])
+            vectors = decode(
+                store.read(sound.where("load_id IS NULL").select("dataset", "role", *REQUEST)), ["dataset", "role"]
+            )
             with_columns(vectors, load_id=load_id).write.parquet((self._folder / "vectors").uri, "append", PARTITION)
         if compared.measures["n_new"] or compared.measures["n_gone"]:
             self.ledger.replace(sound.selectExpr(*VERSION, "elem_type", f"coalesce(load_id, {load_id}) AS load_id"))

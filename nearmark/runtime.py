@@ -132,11 +132,14 @@ class Pinned:
 
 
 def pin(frame: DataFrame, **measures: str) -> Pinned:
-    """Checkpoint ``frame`` in the shared folder, taking its size and SQL aggregates in that pass."""
+    """Checkpoint ``frame`` in the shared folder, taking its size and SQL aggregates in that pass.
+
+    An aggregate that has no value, like the sum of no rows, counts as 0.
+    """
     shared_folder(frame.sparkSession)
-    aggregates = {"rows": "count(*)", "nbytes": f"coalesce(sum({row_bytes(frame)}), 0)", **measures}
+    aggregates = {"rows": "count(*)", "nbytes": f"sum({row_bytes(frame)})", **measures}
     observation = Observation()
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
     saved = frame.observe(observation, *columns).checkpoint()
-    found = dict(observation.get)
+    found = {name: 0 if value is None else value for name, value in observation.get.items()}
     return Pinned(saved, found.pop("rows"), found.pop("nbytes"), found, measures)

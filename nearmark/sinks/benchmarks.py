@@ -96,4 +96,5 @@ class BenchmarkFolder:
 
     def neighbor_lists(self, searches: Pinned) -> DataFrame:
         """The stored lists, with distances, of finished ``searches``."""
-        return self._neighbors.read().join(searches.as_lookup(), ["dataset", "signature"], "left_semi").drop("signature")
+        current = self._neighbors.read().join(searches.as_lookup(), ["dataset", "signature"], "left_semi")
+        return current.drop("signature")

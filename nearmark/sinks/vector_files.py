@@ -121,7 +121,7 @@ def try_write_files(slabs: DataFrame, folder: Folder) -> Pinned:
             files,
             refused="count(problem)",
             example="min(concat(file_path, ': ', problem))",
-            file_bytes=f"coalesce(sum(IF(problem IS NULL, n_rows * ({ROW_BYTES}), 0)), 0)",
+            file_bytes=f"sum(IF(problem IS NULL, n_rows * ({ROW_BYTES}), 0))",
         )
     finally:
         staging.fs.delete_dir(staging.path)

@@ -80,7 +80,8 @@ class BlockStore:
         wanted = pin(self._wanted_spans(requests))
         skips_much = self._spans.rows - wanted.rows > SPANS_WORTH_SKIPPING
         blocks = self._blocks_of(wanted.frame.select("file_path").distinct()) if skips_much else self._blocks
-        distinct = blocks.join(wanted.as_lookup(), SPAN, "left_semi").repartition(*SPAN).dropDuplicates([*SPAN, "block_no"])
+        needed = blocks.join(wanted.as_lookup(), SPAN, "left_semi")
+        distinct = needed.repartition(*SPAN).dropDuplicates([*SPAN, "block_no"])
         spans = aggregate(distinct, SPAN, data=_joined("payload", "block_no")).join(wanted.as_lookup(), SPAN)
 
         def piece(start: str, end: str) -> str:

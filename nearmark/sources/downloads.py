@@ -52,5 +52,8 @@ class FolderDownloads:
         return FolderStore(self._spark, self._root, self._present(wanted))
 
     def lines(self, wanted: DataFrame) -> DataFrame:
-        files = (read_lines(self._spark, (self._root / path).uri).withColumn("file_path", F.lit(path)) for path in self._present(wanted))
+        files = (
+            read_lines(self._spark, (self._root / path).uri).withColumn("file_path", F.lit(path))
+            for path in self._present(wanted)
+        )
         return reduce(DataFrame.union, files, no_rows(self._spark, SCHEMAS["text_lines"]))

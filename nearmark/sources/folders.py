@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions import arrow
 from nearmark.functions.sql import schema_with
 from nearmark.runtime import pin, spread
-from nearmark.sources.layouts import HEAD_BYTES, LAYOUTS, RECORD_LAYOUTS
+from nearmark.sources.layouts import HEAD_BYTES, LAYOUTS
 from nearmark.sources.slabs import SLAB_BYTES
 from nearmark.sources.store import REQUEST
-from nearmark.storage import Folder, VectorFile
+from nearmark.storage import Folder, VectorFile, shard_name
 
 LISTING = "file_path string, modified_at timestamp, file_bytes bigint, head binary, signature string"
+PLACEMENT = "first_row bigint, part_path string, part_offset bigint, slab_bytes bigint"
 
 
 def _listed(folder: Folder, path: str) -> dict:
@@ -42,56 +42,42 @@ def _listed(folder: Folder, path: str) -> dict:
 
 def _walk(folder: Folder, path: str) -> Iterator[str]:
     """The logical files at or below ``path``, leaving out hidden ones."""
-    info = folder.fs.get_file_info(f"{folder.path}/{path}")
-    if info.is_file or posixpath.splitext(path)[1][1:].lower() in RECORD_LAYOUTS:
+    if folder.fs.get_file_info(f"{folder.path}/{path}").is_file or folder.holds(f"{path}/{shard_name(path, 0)}"):
         yield path
         return
-    for entry in folder.fs.get_file_info(FileSelector(info.path)):
+    for entry in (folder / path).entries():
         if not entry.base_name.startswith("."):
             yield from _walk(folder, f"{path}/{entry.base_name}")
 
 
-def _ranges(folder: Folder, request: dict) -> Iterator[dict]:
-    """Per physical part of a requested file, the columns that place each of its slabs."""
-    layout = LAYOUTS[request["layout"]]
-    stride = layout.row_bytes(request["dim"])
+def _ranges(folder: Folder, request: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A request repeated for each of its slabs, with the columns of ``PLACEMENT``."""
+    path, layout, dim, n_rows = (request[name][0].as_py() for name in REQUEST)
+    header, stride = LAYOUTS[layout].file_header, LAYOUTS[layout].row_bytes(dim)
     step, done = max(1, SLAB_BYTES // stride), 0
-    for part in VectorFile(folder, request["file_path"]).parts():
-        count = min((part.size - layout.file_header) // stride, request["n_rows"] - done)
+    for part in VectorFile(folder, path).parts():
+        count = min((part.size - header) // stride, n_rows - done)
         starts = np.arange(0, count, step)
-        yield {
-            "first_row": done + starts,
-            "part_path": pa.repeat(part.path, len(starts)),
-            "part_offset": layout.file_header + starts * stride,
-            "slab_bytes": np.minimum(step, count - starts) * stride,
-        }
+        yield arrow.labelled(
+            request,
+            request.column_names,
+            first_row=done + starts,
+            part_path=pa.repeat(part.path, len(starts)),
+            part_offset=header + starts * stride,
+            slab_bytes=np.minimum(step, count - starts) * stride,
+        )
         done += count
-    if done < request["n_rows"]:
-        raise OSError(f"{request['file_path']} holds {done} rows, not {request['n_rows']}")
+    if done < n_rows:
+        raise OSError(f"{path} holds {done} rows, not {n_rows}")
 
 
-def _read_ranges(ranges: DataFrame, folder: Folder, nbytes: int | None = None) -> DataFrame:
-    """Replace ``part_path``, ``part_offset`` and ``slab_bytes`` by those bytes, as ``data``.
-
-    The ranges are dealt out to as many tasks as their total size calls for, which is measured
-    unless the caller knows it as ``nbytes``.
-    """
-    placing = ["part_path", "part_offset", "slab_bytes"]
-    labels = [name for name in ranges.columns if name not in placing]
-
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, (path, offset, size) in enumerate(zip(*batch.select(placing).to_pydict().values())):
-                with folder.fs.open_input_file(path) as stream:
-                    data = stream.read_at(size, offset)
-                if len(data) < size:
-                    raise OSError(f"{path} ends before byte {offset + size}")
-                yield arrow.labelled(batch.slice(row), labels, data=pa.array([data], pa.binary()))
-
-    if nbytes is None:
-        planned = pin(ranges, data_bytes="coalesce(sum(slab_bytes), 0)")
-        ranges, nbytes = planned.frame, planned.measures["data_bytes"]
-    return spread(ranges, nbytes).mapInArrow(task, schema_with(ranges, labels, "data binary"))
+def _slab(folder: Folder, labels: list[str], placed: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    path, offset, size = (placed[name][0].as_py() for name in ("part_path", "part_offset", "slab_bytes"))
+    with folder.fs.open_input_file(path) as stream:
+        data = stream.read_at(size, offset)
+    if len(data) < size:
+        raise OSError(f"{path} ends before byte {offset + size}")
+    yield arrow.extended(placed, [*labels, "first_row"], data=pa.array([data], pa.binary()))
 
 
 class FolderStore:
@@ -112,22 +98,19 @@ class FolderStore:
         if paths is None:
             paths = [entry.base_name for entry in folder.entries() if not entry.base_name.startswith(".")]
 
-        def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for top in filter(folder.holds, batch["path"].to_pylist()):
-                    yield pa.RecordBatch.from_pylist([_listed(folder, path) for path in _walk(folder, top)], schema)
+        def listing(top: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            rows = [_listed(folder, path) for path in _walk(folder, top["path"][0].as_py())]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
         tops = self._spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        return tops.mapInArrow(task, LISTING).selectExpr("*", "false AS ranged")
+        return tops.mapInArrow(arrow.for_each_row(listing), LISTING).selectExpr("*", "false AS ranged")
 
     def read(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
-        folder, labels = self.root, requests.columns
-
-        def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row, request in enumerate(batch.select(REQUEST).to_pylist()):
-                    for columns in _ranges(folder, request):
-                        yield arrow.labelled(batch.slice(row), labels, **columns)
-
-        schema = schema_with(requests, labels, "first_row bigint, part_path string, part_offset bigint, slab_bytes bigint")
-        return _read_ranges(requests.mapInArrow(task, schema), folder, nbytes)
+        labels = requests.columns
+        plan = arrow.for_each_row(partial(_ranges, self.root))
+        fetch = arrow.for_each_row(partial(_slab, self.root, labels))
+        ranges = requests.mapInArrow(plan, schema_with(requests, labels, PLACEMENT))
+        if nbytes is None:
+            measured = pin(ranges, data_bytes="sum(slab_bytes)")
+            ranges, nbytes = measured.frame, measured.measures["data_bytes"]
+        return spread(ranges, nbytes).mapInArrow(fetch, schema_with(requests, labels, "first_row bigint, data binary"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from nearmark.functions import arrow
 from nearmark.runtime import pin, spread
 from nearmark.sources.hdf5_index import open_with_h5py, stored_arrays
 from nearmark.sources.slabs import SLAB_BYTES
+from nearmark.sources.tables import SCHEMAS
 from nearmark.storage import Folder
 
 ARRAYS = "container string, array_name string, dtype string, n_rows bigint, dim bigint, byte_offset bigint"
@@ -20,16 +21,15 @@ CELL_BYTES = 8
 
 def locate_arrays(paths: DataFrame, folder: Folder) -> DataFrame:
     """One row per array of each ``file_path`` in ``folder``, from the files' headers."""
+    schema = arrow.schema_of(ARRAYS)
 
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch["file_path"].to_pylist():
-                with folder.fs.open_input_file(f"{folder.path}/{path}") as file:
-                    rows = [{"container": path, **array._asdict()} for array in stored_arrays(file)]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+    def locate(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        path = row["file_path"][0].as_py()
+        with folder.fs.open_input_file(f"{folder.path}/{path}") as file:
+            arrays = stored_arrays(file)
+        yield pa.RecordBatch.from_pylist([{"container": path, **array._asdict()} for array in arrays], schema)
 
-    schema = arrow.schema_of(ARRAYS)
-    return paths.select("file_path").mapInArrow(task, ARRAYS)
+    return paths.select("file_path").mapInArrow(arrow.for_each_row(locate), ARRAYS)
 
 
 def _read_range(folder: Folder, piece: dict) -> np.ndarray:
@@ -48,15 +48,14 @@ def read_arrays(arrays: DataFrame, folder: Folder) -> DataFrame:
     Filter ``arrays`` first to skip some. Every task opens the file itself and reads only its ranges.
     """
 
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, piece in enumerate(batch.to_pylist()):
-                cells = arrow.to_lists(_read_range(folder, piece).astype(np.float64))
-                row_no = np.arange(piece["first_row"], piece["end_row"])
-                yield arrow.labelled(batch.slice(row), ["container", "array_name"], row_no=row_no, cells=cells)
+    def read(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        matrix = _read_range(folder, piece.to_pylist()[0]).astype(np.float64)
+        row_no = piece["first_row"][0].as_py() + np.arange(len(matrix))
+        yield arrow.labelled(piece, ["container", "array_name"], row_no=row_no, cells=arrow.to_lists(matrix))
 
-    found = pin(arrays.where("n_rows > 0 AND dim > 0"), n_cells="coalesce(sum(n_rows * dim), 0)")
+    found = pin(arrays.where("n_rows > 0 AND dim > 0"), n_cells="sum(n_rows * dim)")
     step = f"greatest(1, {SLAB_BYTES // CELL_BYTES} DIV dim)"
     starts = found.frame.selectExpr("*", f"explode(sequence(0L, n_rows - 1, {step})) AS first_row")
-    ranges = spread(starts.selectExpr("*", f"least(first_row + {step}, n_rows) AS end_row"), found.measures["n_cells"] * CELL_BYTES)
-    return ranges.mapInArrow(task, "container string, array_name string, row_no bigint, cells array<double>")
+    ranges = starts.selectExpr("*", f"least(first_row + {step}, n_rows) AS end_row")
+    dealt = spread(ranges, found.measures["n_cells"] * CELL_BYTES)
+    return dealt.mapInArrow(arrow.for_each_row(read), SCHEMAS["container_rows"])

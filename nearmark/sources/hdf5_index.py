@@ -103,4 +103,7 @@ def stored_arrays(file: pa.NativeFile) -> list[StoredArray]:
         with open_with_h5py(file) as container:
             arrays = {name: item for name, item in container.items() if getattr(item, "ndim", 0) == 2}
             numeric = {name: array for name, array in arrays.items() if array.dtype.kind in "iuf"}
-            return [StoredArray(name, array.dtype.str, *array.shape, array.id.get_offset()) for name, array in numeric.items()]
+            return [
+                StoredArray(name, array.dtype.str, *array.shape, array.id.get_offset())
+                for name, array in numeric.items()
+            ]

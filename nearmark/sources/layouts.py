@@ -77,12 +77,13 @@ def describe(files: DataFrame, layout: str = BY_EXTENSION, needed_rows: int | No
         dim=f"""CASE WHEN {is_matrix} AND word_0 >= 1 AND word_1 >= 1 THEN word_1
                      WHEN layout IN {RECORD_LAYOUTS} AND word_0 BETWEEN 1 AND {2**31 - 1} THEN word_0 END""",
     )
+    fewest_rows = f"IF(ranged, 1, least(word_0, {needed_rows or 'NULL'}))"
     problem = first_label(
         {
             "missing": "file_bytes IS NULL",
             "unknown_layout": f"layout NOT IN {tuple(LAYOUTS)}",
             "bad_header": "dim IS NULL",
-            "cut": f"IF({is_matrix}, n_rows < IF(ranged, 1, least(word_0, {needed_rows or 'NULL'})), file_bytes % row_bytes > 0)",
+            "cut": f"IF({is_matrix}, n_rows < {fewest_rows}, file_bytes % row_bytes > 0)",
         }
     )
     return sized.selectExpr(

@@ -109,7 +109,8 @@ def rejected_lines(lines: DataFrame, headed: str) -> DataFrame:
 
 def line_widths(lines: DataFrame) -> DataFrame:
     """Per file, the dimension that its first long line implies, beside the one most lines have."""
-    distinct = parse_lines(lines).selectExpr("file_path", "line_no", f"IF({IS_LONG}, n_tokens - 1, NULL) AS width").distinct()
+    width = f"IF({IS_LONG}, n_tokens - 1, NULL) AS width"
+    distinct = parse_lines(lines).selectExpr("file_path", "line_no", width).distinct()
     widths = aggregate(distinct, ["file_path", "width"], n="count(*)", first_line="min(line_no)")
     long_only = "FILTER (WHERE width IS NOT NULL)"
     return aggregate(

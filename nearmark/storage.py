@@ -47,7 +47,10 @@ class Folder:
     def _opened(self) -> tuple[arrow_fs.FileSystem, str]:
         if self.uri.startswith("file:"):
             return arrow_fs.LocalFileSystem(), "/" + self.uri.removeprefix("file:").lstrip("/")
-        return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
+        # Like Hadoop's, these paths are not percent-encoded, so only their start is parsed as a URI.
+        start, rest = re.fullmatch(r"([^/]*(?://[^/]*)?)(.*)", self.uri, re.DOTALL).groups()
+        fs, root = arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", start) + "/")
+        return fs, root.rstrip("/") + rest
 
     @property
     def fs(self) -> arrow_fs.FileSystem:
@@ -69,6 +72,10 @@ class Folder:
         self.fs.open_output_stream(f"{self.path}/{name}").close()
 
 
+def shard_name(file_path: str, number: int) -> str:
+    return f"part-{number:08d}{posixpath.splitext(file_path)[1]}"
+
+
 class VectorFile:
     """One logical file: a plain file, or a folder of shards that join in name order.
 
@@ -131,8 +138,7 @@ class VectorFile:
         self._write_manifest(manifest)
 
     def _publish_shards(self, staged: list[str]) -> None:
-        extension = posixpath.splitext(self.path)[1]
-        names = [f"{self.path}/part-{number:08d}{extension}" for number in range(len(staged))]
+        names = [f"{self.path}/{shard_name(self.path, number)}" for number in range(len(staged))]
         self.fs.create_dir(self.path)
         with ThreadPoolExecutor(RENAME_THREADS) as pool:
             list(pool.map(self._move_once, staged, names))

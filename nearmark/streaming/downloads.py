@@ -27,9 +27,9 @@ def _progress(parts: DataFrame) -> DataFrame:
     """
     counts = aggregate(parts, ["file_path"], n_blocks="sum(n_blocks)", file_bytes="sum(file_bytes)")
     openings = parts.selectExpr("file_path", "inline(openings)").where("length(opening) > 0")
-    leading = with_columns(openings, place=f"row_number() {over(['file_path'], 'block_no')}").where(f"place <= {HEAD_BYTES}")
+    placed = with_columns(openings, place=f"row_number() {over(['file_path'], 'block_no')}")
     heads = aggregate(
-        leading,
+        placed.where(f"place <= {HEAD_BYTES}"),
         ["file_path"],
         openings="sort_array(collect_list(struct(block_no, opening)))",
         head="listagg(opening) WITHIN GROUP (ORDER BY block_no)",
@@ -55,7 +55,10 @@ def track_downloads(blocks: DataFrame, table: VersionedTable) -> DataStreamWrite
         f"substring(payload, 1, {HEAD_BYTES}) AS opening",
     )
     parts = first_arrivals(outlines, ["file_path"], "block_no").selectExpr(
-        "file_path", "1L AS n_blocks", "bigint(block_bytes) AS file_bytes", "array(struct(block_no, opening)) AS openings"
+        "file_path",
+        "1L AS n_blocks",
+        "bigint(block_bytes) AS file_bytes",
+        "array(struct(block_no, opening)) AS openings",
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:

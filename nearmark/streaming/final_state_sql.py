@@ -16,7 +16,8 @@ FROM {_ARRIVALS} GROUP BY dataset
 
 DAILY_INTAKE = f"""
 SELECT dataset, make_timestamp(epoch_us(written_at))::DATE AS write_date, count(*) AS n_rows,
-    count(*) FILTER (NOT usable) AS n_unusable, avg(CASE WHEN usable THEN sqrt({dot("embedding", "embedding")}) END) AS mean_norm
+    count(*) FILTER (NOT usable) AS n_unusable,
+        avg(CASE WHEN usable THEN sqrt({dot("embedding", "embedding")}) END) AS mean_norm
 FROM {_ARRIVALS} WHERE written_at IS NOT NULL GROUP BY dataset, write_date
 """
 
@@ -32,7 +33,8 @@ DOWNLOAD_PROGRESS = rf"""
 WITH {FILE_CONTENTS}
 SELECT file_path, n_blocks, strlen(digits) // 2 AS file_bytes,
     CASE WHEN file_bytes >= 8 THEN {uint32("digits", 0)} END AS claimed_rows, {uint32("digits", 4)} AS dim,
-    CASE WHEN dim > 0 THEN least(claimed_rows, (file_bytes - 8) // (dim * CASE WHEN file_path ILIKE '%.i8bin' THEN 1 ELSE 4 END))
+    CASE WHEN dim > 0 THEN least(claimed_rows,
+        (file_bytes - 8) // (dim * CASE WHEN file_path ILIKE '%.i8bin' THEN 1 ELSE 4 END))
         END AS present_rows,
     coalesce(present_rows = claimed_rows, false) AS complete
 FROM contents WHERE regexp_matches(lower(file_path), '\.(fbin|i8bin|ibin)$')

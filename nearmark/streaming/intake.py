@@ -69,7 +69,11 @@ def daily_intake(arrivals: DataFrame, sets: DataFrame) -> DataFrame:
         "dataset", "vec_id", f"{UTC_DAY} AS write_date", f"IF({USABLE}, {norm('embedding')}, NULL) AS norm"
     )
     return aggregate(
-        first_arrivals(measured, ["dataset"], "vec_id"), ["dataset", "write_date"], n_rows="count(*)", n_unusable="count_if(norm IS NULL)", mean_norm="avg(norm)"
+        first_arrivals(measured, ["dataset"], "vec_id"),
+        ["dataset", "write_date"],
+        n_rows="count(*)",
+        n_unusable="count_if(norm IS NULL)",
+        mean_norm="avg(norm)",
     )
 
 

@@ -35,7 +35,9 @@ def maintain_ground_truth(arrivals: DataFrame, queries: search.Queries, table: V
     return arrivals.writeStream.foreachBatch(merge)
 
 
-def stream_ground_truth(spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH) -> DataFrame:
+def stream_ground_truth(
+    spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH
+) -> DataFrame:
     """Keep the table ``ground_truth`` equal to an exact search of all base vectors so far, and return it."""
     folder = output_folder(spark, output, "live-ground-truth")
     table = VersionedTable(spark, folder / "ground_truth", GROUND_TRUTH, search.QUERY)
@@ -59,7 +61,9 @@ def _merged(reports: DataFrame, k: int) -> DataFrame:
 def maintain_merged_hits(reports: DataFrame, table: VersionedTable, k: int = DEFAULT_DEPTH) -> DataStreamWriter:
     """Merge shard reports into ``table``. Every report's hits count, but every shard only once."""
     query = neighbor_lists.QUERY
-    hits = reports.selectExpr(*query, f"{neighbor_lists.GLOBAL_HITS} AS hits", "0 AS n_shards", "finished_at AS last_finished_at")
+    hits = reports.selectExpr(
+        *query, f"{neighbor_lists.GLOBAL_HITS} AS hits", "0 AS n_shards", "finished_at AS last_finished_at"
+    )
     new_shards = reports.select(*query, "shard_offset").dropDuplicates().selectExpr(*query, "NULL", "1", "NULL")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -75,4 +79,6 @@ def stream_merge_topk(spark: SparkSession, tables: str, output: str | None = Non
     folder = output_folder(spark, output, "live-merge")
     table = VersionedTable(spark, folder / "merged_hits", MERGED_HITS, neighbor_lists.QUERY)
     catch_up(maintain_merged_hits(table_stream(spark, tables, "shard_hits", folder), table, k), folder)
-    return table.read().selectExpr(*neighbor_lists.QUERY, "hits.neighbor_id AS neighbor_ids", "n_shards", "last_finished_at")
+    return table.read().selectExpr(
+        *neighbor_lists.QUERY, "hits.neighbor_id AS neighbor_ids", "n_shards", "last_finished_at"
+    )

@@ -34,4 +34,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], position: str) -> Dat
         state.update((zlib.compress(np.packbits(seen)),))
 
     spans = with_columns(stream, span=f"shiftright({position}, {SPAN_BITS})").groupBy("span", *keys)
-    return spans.applyInPandasWithState(keep_new, stream.schema.toNullable(), "seen binary", "append", GroupStateTimeout.NoTimeout)
+    return spans.applyInPandasWithState(
+        keep_new, stream.schema.toNullable(), "seen binary", "append", GroupStateTimeout.NoTimeout
+    )

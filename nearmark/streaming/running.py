@@ -15,7 +15,9 @@ DEFAULT_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 
 
-def table_stream(spark: SparkSession, tables: str, name: str, folder: Folder, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def table_stream(
+    spark: SparkSession, tables: str, name: str, folder: Folder, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """A table's present and future files as a stream that takes about ``batches`` to catch up.
 
     A table that is a folder of files is read in place. A file source cannot divide a single file,
@@ -25,7 +27,8 @@ def table_stream(spark: SparkSession, tables: str, name: str, folder: Folder, ba
     if source.fs.get_file_info(source.path).is_file:
         parts = VersionedTable(spark, folder / "_arrivals", SCHEMAS[name])
         if not parts.versions():
-            parts.replace(table, maxRecordsPerFile=math.ceil(table.count() / (batches * table.rdd.getNumPartitions())))
+            n_files = batches * max(1, table.rdd.getNumPartitions())
+            parts.replace(table, maxRecordsPerFile=math.ceil(table.count() / n_files))
         table, source = parts.read(), parts.versions()[0].folder
     files_per_batch = min(max(1, math.ceil(len(table.inputFiles()) / batches)), MOST_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source.uri)
@@ -33,4 +36,5 @@ def table_stream(spark: SparkSession, tables: str, name: str, folder: Folder, ba
 
 def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
     """Process all input that has arrived, resuming from the checkpoint in ``folder``, then stop."""
-    writer.trigger(availableNow=True).option("checkpointLocation", (folder / "_checkpoint").uri).start().awaitTermination()
+    query = writer.trigger(availableNow=True).option("checkpointLocation", (folder / "_checkpoint").uri).start()
+    query.awaitTermination()

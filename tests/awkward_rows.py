@@ -13,7 +13,9 @@ from tests.making import NOON, lines_of, stored
 def _collections(random):
     grid = random.integers(0, 3, (260, 5))
     crowd = np.where(random.random((400, 1)) < 0.5, 0.0, random.normal(size=(400, 3)))
-    extreme = np.array([[3e38, -3e38], [-2e38, 2e38], [1e-44, 0], [0, 1e-44], [0, 0], [-0.0, 0], [1, 1], [2**31, -(2**31)]])
+    extreme = np.array(
+        [[3e38, -3e38], [-2e38, 2e38], [1e-44, 0], [0, 1e-44], [0, 0], [-0.0, 0], [1, 1], [2**31, -(2**31)]]
+    )
     # Name: element type, metric, then base, query and learn vectors.
     return {
         "grid": ("uint8", "IP", grid, grid[:4] + 0.5, grid[:90]),
@@ -29,7 +31,9 @@ def _collections(random):
 def _vectors(random):
     tables = {name: [] for name in ("vector_sets", "base_vectors", "query_vectors", "learn_vectors", "candidate_pairs")}
     border = datetime(2025, 3, 22, tzinfo=UTC)
-    times = [None, border, border - timedelta(microseconds=1), datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC), NOON]
+    times = [
+        None, border, border - timedelta(microseconds=1), datetime(1969, 12, 31, 23, 59, 59, 500, tzinfo=UTC), NOON
+    ]
     for name, (element_type, metric, *sides) in _collections(random).items():
         dim = len(sides[1][0])
         tables["vector_sets"].append((name, dim, element_type, metric))
@@ -136,7 +140,12 @@ def _text():
         "last 8 9",
         "beyond 1 1",
     ]
-    texts = {"odd/words.VEC": ["007 2", *body], "odd/words.TXT": ["x", *body], "odd/other": body[6:], "odd/zero.vec": ["0 2", "a 1 2"]}
+    texts = {
+        "odd/words.VEC": ["007 2", *body],
+        "odd/words.TXT": ["x", *body],
+        "odd/other": body[6:],
+        "odd/zero.vec": ["0 2", "a 1 2"],
+    }
     return lines_of(texts) * 2
 
 
@@ -144,11 +153,18 @@ def _lists():
     ids = [None, [], [None], [3, 3, -1, -1], [-1, -1], [1, None, 2], list(range(130)), [*range(100), 2**40]]
     dists = [[], None, [nan], [1, 0.5, 2, 3], [0.0, -0.0], [None, 2, 1], [-1], [inf]]
     rows = [("odd/suite", place - 2, "published", *pair) for place, pair in enumerate(zip(ids, dists))]
-    rows += [("odd/suite", place - 1, "mirror", values and values[::-1], None) for place, values in enumerate(ids[2:] + ids[:3])]
+    rows += [
+        ("odd/suite", place - 1, "mirror", values and values[::-1], None)
+        for place, values in enumerate(ids[2:] + ids[:3])
+    ]
     rows += [("other origin", 0, "Published", [1], None), ("nothing wanted", 0, "published", [-1], None)]
-    hits = [None, [], [None, (None, 1), (1, None), (-1, 0), (2, nan), (3, -inf)], [(5, 0.0), (4, -0.0), (5, -2), (1, 7)]]
+    hits = [
+        None, [], [None, (None, 1), (1, None), (-1, 0), (2, nan), (3, -inf)], [(5, 0.0), (4, -0.0), (5, -2), (1, 7)]
+    ]
     reports = [("odd/suite", query, 0, values, None) for query, values in enumerate(hits)]
-    reports += [("odd/suite", 4, offset, [(i, (i * offset) % 7) for i in range(60)], NOON) for offset in (0, 30, 30, 2**40)]
+    reports += [
+        ("odd/suite", 4, offset, [(i, (i * offset) % 7) for i in range(60)], NOON) for offset in (0, 30, 30, 2**40)
+    ]
     reports += [("odd/suite", 4, 30, [(59, -1)], NOON + timedelta(days=1))]
     return {"neighbor_lists": rows * 2, "shard_hits": reports}
 

@@ -81,6 +81,14 @@ def neighbors(base, queries, k=100):
             yield query_id, rank, row, float(dists[row])
 
 
+def best_rows(base, query, k, metric):
+    base, query = base.astype(np.float64), query.astype(np.float64)
+    with np.errstate(all="ignore"):
+        products, lengths = (base * query).sum(axis=1), np.linalg.norm(base, axis=1) * np.linalg.norm(query)
+        scores = {"l2": distances(base, query), "ip": -products, "cosine": -products / lengths}[metric]
+    return set([row for row in np.argsort(scores, kind="stable") if np.isfinite(scores[row])][:k])
+
+
 def holdout_neighbors(vectors, labels, num_queries):
     size = 1000 if num_queries is None else num_queries
     if vectors is None or not 1 <= size < len(vectors):
@@ -119,7 +127,9 @@ class Tables:
             vector, dim = row["embedding"], self.sets.get(row["dataset"], {}).get("dim")
             return bool(vector) and len(vector) == dim and None not in vector and np.isfinite(vector).all()
 
-        groups = self._ordered(f"{role}_vectors", "dataset", "query_id" if role == "query" else "vec_id", "embedding", keep)
+        groups = self._ordered(
+            f"{role}_vectors", "dataset", "query_id" if role == "query" else "vec_id", "embedding", keep
+        )
         return {name: (np.array(list(rows)), np.array(list(rows.values()))) for name, rows in groups.items()}
 
     def matrix(self, path, layout=None):
@@ -173,7 +183,8 @@ class Tables:
             if re.fullmatch("shards/[^/]+/[^/]*", path) and extension(path) in ("fvecs", "bvecs"):
                 folders[path.split("/")[1]].append((path, self.matrix(path)))
         for folder, shards in folders.items():
-            if all(rows is not None for _, rows in shards) and len({(rows.dtype, rows.shape[1]) for _, rows in shards}) == 1:
+            shapes = {None if rows is None else (rows.dtype, rows.shape[1]) for _, rows in shards}
+            if len(shapes) == 1 and None not in shapes:
                 vectors = [(path, row) for path, rows in shards for row in rows.tolist()]
                 result += [(folder, place, *vector) for place, vector in enumerate(vectors)]
         return result
@@ -184,7 +195,9 @@ class Tables:
         return [(name, place, int(ids[place]), place * len(data), md5(data)) for place, data in enumerate(records)]
 
     def write_fvecs(self):
-        return [row for name, (ids, rows) in self.usable("base").items() for row in self._records(name, ids, rows, "fvecs")]
+        return [
+            row for name, (ids, rows) in self.usable("base").items() for row in self._records(name, ids, rows, "fvecs")
+        ]
 
     def write_bvecs(self):
         result = []
@@ -195,9 +208,13 @@ class Tables:
 
     def write_ivecs(self):
         result = []
-        suites = self._ordered("neighbor_lists", "suite", "query_id", "neighbor_ids", lambda row: row["origin"] == "published")
+        suites = self._ordered(
+            "neighbor_lists", "suite", "query_id", "neighbor_ids", lambda row: row["origin"] == "published"
+        )
         for suite, lists in suites.items():
-            rows = [([-1 if value is None else value for value in ids or []] + [-1] * 100)[:100] for ids in lists.values()]
+            rows = [
+                ([-1 if value is None else value for value in ids or []] + [-1] * 100)[:100] for ids in lists.values()
+            ]
             if -(2**31) <= np.min(rows) and np.max(rows) < 2**31:
                 result += self._records(suite, list(lists), rows, "ivecs")
         return result
@@ -213,7 +230,9 @@ class Tables:
             return [], None
         kept = [tokens for tokens in lines if len(tokens) - 1 == dim and all(map(NUMBER.fullmatch, tokens[1:]))][:cap]
         with np.errstate(over="ignore"):
-            return [tokens[0] for tokens in kept], np.array([list(map(float, tokens[1:])) for tokens in kept], np.float32)
+            return [tokens[0] for tokens in kept], np.array(
+                [list(map(float, tokens[1:])) for tokens in kept], np.float32
+            )
 
     def _source(self, recipe, role):
         path = recipe["gt_path" if role == "groundtruth" else f"{role}_path"]
@@ -224,7 +243,9 @@ class Tables:
         roles = [role for role in roles if role != "learn" or recipe["learn_path"] is not None]
         limits = {"base": recipe["num_vectors"], "query": recipe["num_queries"]}
         sides = {role: self._source(recipe, role)[2] for role in roles}
-        if any(rows is None for rows in sides.values()) or any(limit is not None and limit < 1 for limit in limits.values()):
+        if any(rows is None for rows in sides.values()) or any(
+            limit is not None and limit < 1 for limit in limits.values()
+        ):
             return None
         return {role: rows[: limits.get(role)] for role, rows in sides.items()}
 
@@ -234,12 +255,16 @@ class Tables:
             path, layout, _ = self._source(recipe, role)
             content = self.contents[path] if layout == WRITTEN_AS[layout] else file_bytes(vectors, WRITTEN_AS[layout])
             size = len(record(vectors[0], WRITTEN_AS[layout]))
-            rows += [(role, i, WRITTEN_AS[layout], md5(content[i * size : (i + 1) * size])) for i in range(len(vectors))]
+            rows += [
+                (role, i, WRITTEN_AS[layout], md5(content[i * size : (i + 1) * size])) for i in range(len(vectors))
+            ]
         return sides and {**sides, "rows": rows}
 
     @staticmethod
     def _searched(sides):
-        if not sides or any(rows is None for rows in sides.values()) or sides["base"].shape[1] != sides["query"].shape[1]:
+        if not sides or any(rows is None for rows in sides.values()):
+            return None
+        if sides["base"].shape[1] != sides["query"].shape[1]:
             return None
         return {**sides, "rows": list(neighbors(sides["base"], sides["query"]))}
 
@@ -300,7 +325,9 @@ class Tables:
             if sides := self.built(name):
                 n_learn = len(sides["learn"]) if "learn" in sides else None
                 depth = sides["groundtruth"].shape[1] if "groundtruth" in sides else 100
-                result.append((name, "built", sides["base"].shape[1], len(sides["base"]), len(sides["query"]), n_learn, depth))
+                result.append(
+                    (name, "built", sides["base"].shape[1], len(sides["base"]), len(sides["query"]), n_learn, depth)
+                )
             else:
                 result.append((name, "failed", None, None, None, None, None))
         return result
@@ -323,7 +350,8 @@ class Tables:
         """Each finished dataset's name and its base, query and ground-truth paths."""
         bases = {}
         for path in sorted(self.listing, key=lambda path: (path.endswith("bvecs"), path)):
-            if (found := re.fullmatch(r"datasets/([^/.][^/]*)/[^/]*_base\.[fb]vecs", path)) and found[1] != "__pycache__":
+            found = re.fullmatch(r"datasets/([^/.][^/]*)/[^/]*_base\.[fb]vecs", path)
+            if found and found[1] != "__pycache__":
                 bases.setdefault(found[1], path)
         for name, base in bases.items():
             stem = base[: -len("base.fvecs")]
@@ -365,7 +393,10 @@ class Tables:
                 result.append((name, None, None, status))
                 continue
             sample = drawn(range(len(queries)), 20)
-            passed = sum(set(truth[i].tolist()) == {row[2] for row in neighbors(base, [queries[i]], truth.shape[1])} for i in sample)
+            passed = sum(
+                set(truth[i].tolist()) == {row[2] for row in neighbors(base, [queries[i]], truth.shape[1])}
+                for i in sample
+            )
             result.append((name, len(sample), passed, "OK" if passed == len(sample) else "FAIL"))
         return result
 
@@ -376,5 +407,31 @@ class Tables:
                 dists = distances(base, queries[query_id])
                 best, along = np.argsort(dists, kind="stable")[: len(stored)].tolist(), dists[stored].tolist()
                 valid = len(set(stored)) == len(stored) and sorted(along) == dists[best].tolist()
-                result.append((name, query_id, len(set(stored) & set(best)), set(stored) == set(best), valid, along == sorted(along)))
+                result.append(
+                    (
+                        name,
+                        query_id,
+                        len(set(stored) & set(best)),
+                        set(stored) == set(best),
+                        valid,
+                        along == sorted(along),
+                    )
+                )
+        return result
+
+    def identify_ground_truth_metric(self):
+        result = []
+        for name, status, base, queries, truth in self._structures():
+            if status == "OK":
+                sample = drawn(range(len(queries)), 20)
+                confirmed = {
+                    metric: sum(
+                        len(set(truth[i]) & best_rows(base, queries[i], truth.shape[1], metric)) for i in sample
+                    )
+                    for metric in ("l2", "ip", "cosine")
+                }
+                most = max(confirmed.values())
+                result += [
+                    (name, metric, len(sample), n / truth[sample].size, n == most) for metric, n in confirmed.items()
+                ]
         return result

@@ -40,7 +40,9 @@ def _same(left, right, tolerance):
 
 def assert_same_rows(actual, expected, tolerance=0.0):
     """Rows match in any order. Floats match exactly unless there is a relative ``tolerance``."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else rows_of(rows), key=_order) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_order) for rows in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert got == wanted or _same(got, wanted, tolerance), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"

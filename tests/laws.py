@@ -90,7 +90,9 @@ def kmeans_base_cells(tables, rows):
         centroids = points[:16].astype(np.float32)
         for _ in range(10):
             cells, _ = _assigned(points, centroids)
-            centroids = np.array([cell.mean(axis=0) if len(cell) else old for cell, old in zip(cells, centroids)], np.float32)
+            centroids = np.array(
+                [cell.mean(axis=0) if len(cell) else old for cell, old in zip(cells, centroids)], np.float32
+            )
         cells, errors = _assigned(points, centroids)
         expected = [(i, centroids[i].tolist(), len(cells[i]), approx(errors[i])) for i in range(len(centroids))]
         assert found[name] == expected, name
@@ -108,7 +110,10 @@ def _check_codebook(book, learn, base):
 
 def _learn_and_base(tables):
     bases = tables.usable("base")
-    return [(name, learn, bases[name][1] if name in bases else learn[:0]) for name, (_, learn) in tables.usable("learn").items()]
+    return [
+        (name, learn, bases[name][1] if name in bases else learn[:0])
+        for name, (_, learn) in tables.usable("learn").items()
+    ]
 
 
 def train_coarse_quantizer(tables, rows):
@@ -135,7 +140,9 @@ def fit_pca(tables, rows):
         covariance = np.atleast_2d(np.cov(learn.T, bias=True))
         trace, axes = covariance.trace(), found.pop(name, [])
         eigenvalues = [value for value in np.linalg.eigvalsh(covariance)[::-1][:8] if value > trace / 1e6]
-        assert [row[:3] for row in axes] == [(i, approx(value), approx(value / trace)) for i, value in enumerate(eigenvalues, 1)]
+        assert [row[:3] for row in axes] == [
+            (i, approx(value), approx(value / trace)) for i, value in enumerate(eigenvalues, 1)
+        ]
         for place, (_, variance, _, direction, base_variance) in enumerate(axes):
             assert covariance @ direction == approx(variance * np.array(direction), abs=1e-9 * trace)
             assert [np.dot(direction, other[3]) for other in axes] == approx(np.eye(len(axes))[place], abs=1e-9)

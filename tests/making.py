@@ -25,7 +25,9 @@ COLUMNS = {
     "recipes": {"dataset": TEXT, "flow": TEXT, **PATHS, "parent": TEXT, "num_vectors": LONG, "num_queries": LONG},
     "text_lines": {"file_path": TEXT, "line_no": LONG, "line_text": TEXT},
     "container_rows": {"container": TEXT, "array_name": TEXT, "row_no": LONG, "cells": pa.list_(pa.float64())},
-    "neighbor_lists": {"suite": TEXT, "query_id": LONG, "origin": TEXT, "neighbor_ids": pa.list_(LONG), "dists": FLOATS},
+    "neighbor_lists": {
+        "suite": TEXT, "query_id": LONG, "origin": TEXT, "neighbor_ids": pa.list_(LONG), "dists": FLOATS
+    },
     "shard_hits": {"suite": TEXT, "query_id": LONG, "shard_offset": LONG, "hits": HITS, "finished_at": TIME},
 }
 
@@ -80,7 +82,9 @@ def frame(spark, name, rows):
 
 def vectors(spark, role, matrix, dataset="toy"):
     """A matrix as the base or the queries of a dataset, numbered from 0."""
-    return frame(spark, f"{role}_vectors", [(dataset, place, list(map(float, row))) for place, row in enumerate(matrix)])
+    return frame(
+        spark, f"{role}_vectors", [(dataset, place, list(map(float, row))) for place, row in enumerate(matrix)]
+    )
 
 
 def put(path, content):

@@ -18,7 +18,9 @@ def run(*arguments):
 
 def test_convert_hold_out_verify_and_refresh(spark, tmp_path, capsys):
     source, corpus = put(tmp_path / "download", file_bytes(POINTS, "fbin")), tmp_path / "all.bvecs"
-    base, queries, truth = (tmp_path / f"sets/toy/toy_{name}" for name in ("base.bvecs", "query.bvecs", "groundtruth.ivecs"))
+    base, queries, truth = (
+        tmp_path / f"sets/toy/toy_{name}" for name in ("base.bvecs", "query.bvecs", "groundtruth.ivecs")
+    )
     assert run("convert", source, corpus, "--layout", "fbin") == 0
     assert run("holdout", corpus, base, queries, "--count", 5, "--truth", truth, "-k", 3) == 0
     assert read_file(queries).tolist() == POINTS[drawn(range(40), 5)].tolist()
@@ -37,7 +39,10 @@ def test_convert_hold_out_verify_and_refresh(spark, tmp_path, capsys):
 
 def test_build_from_plain_files(spark, tmp_path, capsys):
     put(tmp_path / "downloads/all.fvecs", file_bytes(POINTS, "fvecs"))
-    put(tmp_path / "downloads/words.vec", "\n".join(["40 4", *(f"w {' '.join(map(str, row))}" for row in POINTS)]).encode())
+    put(
+        tmp_path / "downloads/words.vec",
+        "\n".join(["40 4", *(f"w {' '.join(map(str, row))}" for row in POINTS)]).encode(),
+    )
     recipes = [
         {"dataset": "binary", "flow": "corpus", "base_path": "all.fvecs", "num_queries": 5},
         {"dataset": "text", "flow": "headed_text", "base_path": "words.vec", "num_queries": 5},

@@ -46,7 +46,9 @@ def test_partial_download_is_readable_up_to_what_it_holds(spark, tmp_path):
             files.read_vectors(spark, path, "i8bin", limit)
 
 
-@pytest.mark.parametrize(("name", "content", "problem"), [("a.fvecs", b"", "bad_header"), ("a.npy", b"12345678", "unknown_layout")])
+@pytest.mark.parametrize(
+    ("name", "content", "problem"), [("a.fvecs", b"", "bad_header"), ("a.npy", b"12345678", "unknown_layout")]
+)
 def test_unusable_files_are_errors(spark, tmp_path, name, content, problem):
     with pytest.raises(ValueError, match=problem):
         files.read_vectors(spark, put(tmp_path / name, content))

@@ -37,7 +37,12 @@ def classic_file():
 
     def array(shape, datatype, address):
         space = struct.pack(f"<BB6x{len(shape)}Q", 1, len(shape), *shape)
-        return header(message(1, space), message(3, datatype), message(0, bytes(8)), message(8, struct.pack("<BBQQ", 3, 1, address, 0)))
+        return header(
+            message(1, space),
+            message(3, datatype),
+            message(0, bytes(8)),
+            message(8, struct.pack("<BBQQ", 3, 1, address, 0)),
+        )
 
     pieces = {
         0: SIGNATURE + bytes([0, 0, 0, 0, 0, 8, 8, 0]),

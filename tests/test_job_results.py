@@ -110,6 +110,7 @@ STATED_BY_BRUTE_FORCE = [
     scans.preview_vectors,
     validation.verify_datasets_audited,
     validation.audit_ground_truth_full,
+    validation.identify_ground_truth_metric,
     vector_store.load_vector_store,
 ]
 STATED_BY_LAWS = [

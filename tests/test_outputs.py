@@ -35,7 +35,12 @@ TEXT = lines_of({"words.txt": [f"w{place} {x} {y} {z}" for place, (x, y, z) in e
 
 
 def build_tables(folder, **changes):
-    return write_tables(folder, recipes=RECIPES, text_lines=TEXT, **stored({**DOWNLOADS, **changes}, times=dict.fromkeys(changes, LATER)))
+    return write_tables(
+        folder,
+        recipes=RECIPES,
+        text_lines=TEXT,
+        **stored({**DOWNLOADS, **changes}, times=dict.fromkeys(changes, LATER)),
+    )
 
 
 def collection_tables(folder, points=POINTS):
@@ -67,7 +72,9 @@ def test_build_resumes_after_a_stop_and_then_rewrites_nothing(spark, tmp_path, m
         builds.build_all_datasets(spark, tables, output)
     stopped = snapshot(output)
     builds.build_all_datasets(spark, tables, output)
-    assert rewritten(stopped, output) == {f"{name}/{name}_groundtruth.ivecs" for name in ("pair", "corpus", "words", "child")}
+    assert rewritten(stopped, output) == {
+        f"{name}/{name}_groundtruth.ivecs" for name in ("pair", "corpus", "words", "child")
+    }
 
     for name in ("pair", "corpus", "words", "parent", "child"):
         expected = Tables(tables).built(name)
@@ -89,14 +96,20 @@ def test_named_subset_brings_its_parent_and_follows_a_changed_source(spark, tmp_
     output = tmp_path / "out"
     summary = builds.build_all_datasets(spark, build_tables(tmp_path / "old"), output, names=["child"])
     assert sorted(row[:2] for row in rows_of(summary)) == [("child", "built"), ("parent", "built")]
-    before, changed = snapshot(output), build_tables(tmp_path / "new", **{"query.fvecs": file_bytes(POINTS[:3], "fvecs")})
+    before, changed = snapshot(output), build_tables(
+        tmp_path / "new", **{"query.fvecs": file_bytes(POINTS[:3], "fvecs")}
+    )
     assert_same_rows(builds.build_subset(spark, changed, output), Tables(changed).build_subset())
-    assert rewritten(before, output) == {"parent/parent_query.fvecs", "child/child_query.fvecs", "child/child_groundtruth.ivecs"}
+    assert rewritten(before, output) == {
+        "parent/parent_query.fvecs", "child/child_query.fvecs", "child/child_groundtruth.ivecs"
+    }
 
 
 def dataset_files(*names):
     parts = {"base.fvecs": POINTS, "query.fvecs": POINTS[:2], "groundtruth.ivecs": [[0], [0]]}
-    return {f"datasets/{name}/x_{ending}": file_bytes(rows, ending[-5:]) for name in names for ending, rows in parts.items()}
+    return {
+        f"datasets/{name}/x_{ending}": file_bytes(rows, ending[-5:]) for name in names for ending, rows in parts.items()
+    }
 
 
 def test_refresh_writes_only_stale_ground_truth_and_only_once(spark, tmp_path):
@@ -104,7 +117,8 @@ def test_refresh_writes_only_stale_ground_truth_and_only_once(spark, tmp_path):
     tables, output = write_tables(tmp_path / "tables", **files), tmp_path / "out"
     first = rows_of(refreshes.refresh_ground_truth(spark, tables, output))
     assert rewritten({}, output) == {"datasets/stale/x_groundtruth.ivecs"}
-    assert read_file(output / "datasets/stale/x_groundtruth.ivecs").tolist() == padded_truth(POINTS, POINTS[:2]).tolist()
+    truth = read_file(output / "datasets/stale/x_groundtruth.ivecs")
+    assert truth.tolist() == padded_truth(POINTS, POINTS[:2]).tolist()
     before = snapshot(output)
     assert_same_rows(refreshes.refresh_ground_truth(spark, tables, output), first)
     assert snapshot(output) == before
@@ -113,7 +127,9 @@ def test_refresh_writes_only_stale_ground_truth_and_only_once(spark, tmp_path):
 def test_vector_store_replaces_only_changed_files_and_hides_a_stopped_load(spark, tmp_path, monkeypatch):
     output, old = tmp_path / "out", write_tables(tmp_path / "old", **stored(dataset_files("same", "changed", "gone")))
     edits = {"datasets/changed/x_base.fvecs": file_bytes(POINTS[:5], "fvecs"), "datasets/changed/x_query.fvecs": b"cut"}
-    new = write_tables(tmp_path / "new", **stored({**dataset_files("same", "changed"), **edits}, times=dict.fromkeys(edits, LATER)))
+    new = write_tables(
+        tmp_path / "new", **stored({**dataset_files("same", "changed"), **edits}, times=dict.fromkeys(edits, LATER))
+    )
     vector_store.load_vector_store(spark, old, output)
     untouched = snapshot(output / "vectors/dataset=same")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -163,7 +179,8 @@ def test_ladder_writes_ids_and_distances_for_every_size(spark, tmp_path):
     for size in (100, 120):
         ids = read_file(tmp_path / f"out/toy/toy_ids_{size}.ivecs")
         assert ids.tolist() == padded_truth(points[:size], points[:2]).tolist()
-        assert read_file(tmp_path / f"out/toy/toy_dists_{size}.fvecs")[1].tolist() == distances(points[ids[1]], points[1]).tolist()
+        dists = read_file(tmp_path / f"out/toy/toy_dists_{size}.fvecs")
+        assert dists[1].tolist() == distances(points[ids[1]], points[1]).tolist()
 
 
 def test_extending_twice_changes_nothing(spark, tmp_path):
@@ -175,6 +192,8 @@ def test_extending_twice_changes_nothing(spark, tmp_path):
 
 def test_quantizer_saves_its_codebook_and_every_vectors_cell(spark, tmp_path):
     models.train_coarse_quantizer(spark, collection_tables(tmp_path / "tables"), tmp_path / "out")
-    centroids = [row.centroid for row in VersionedTable(spark, tmp_path / "out/codebook").read().orderBy("code").collect()]
+    centroids = [
+        row.centroid for row in VersionedTable(spark, tmp_path / "out/codebook").read().orderBy("code").collect()
+    ]
     expected = [("toy", 3 * place, [distances(centroids, point).argmin()]) for place, point in enumerate(POINTS)]
     assert_same_rows(VersionedTable(spark, tmp_path / "out/codes").read(), expected)

@@ -27,7 +27,14 @@ def shuffled_columns(plan):
 
 
 @pytest.mark.parametrize(
-    "job", [selection.first_n, scans.scan_fvecs, evaluation.squared_l2, ground_truth.knn_large_query_set, profiles.query_hardness]
+    "job",
+    [
+        selection.first_n,
+        scans.scan_fvecs,
+        evaluation.squared_l2,
+        ground_truth.knn_large_query_set,
+        profiles.query_hardness,
+    ],
 )
 def test_no_cross_join_single_partition_or_row_by_row_python(spark, tables, plan_of, job):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|BatchEvalPython", plan_of(job(spark, tables)))

@@ -28,7 +28,8 @@ def test_ties_go_to_the_smaller_id_and_a_small_base_gives_short_lists(spark):
 
 
 def test_inner_product_prefers_large_scores(spark):
-    assert ids_by_query(nearest_lists(vectors(spark, "base", PLANE), vectors(spark, "query", [(1, 0)]), 3, "ip")) == [[3, 4, 1]]
+    lists = nearest_lists(vectors(spark, "base", PLANE), vectors(spark, "query", [(1, 0)]), 3, "ip")
+    assert ids_by_query(lists) == [[3, 4, 1]]
 
 
 @pytest.mark.parametrize("tiled", [False, True])
@@ -80,7 +81,9 @@ def test_approximate_search_reaches_its_recall_for_shifted_queries_too(spark, co
     configure({BROADCAST_LIMIT_SETTING: broadcast_bytes})
     points = cloud(kind, 20_200)
     base, queries = points[200:], np.vstack([points[:100], points[100:200] + 3])
-    lists = approximate.approximate_lists(vectors(spark, "base", base), vectors(spark, "query", queries), 20, cell_rows=200)
+    lists = approximate.approximate_lists(
+        vectors(spark, "base", base), vectors(spark, "query", queries), 20, cell_rows=200
+    )
     good = 0
     for _, query_id, ids, dists in rows_of(lists):
         truth = distances(base, queries[query_id])
