@@ -92,8 +92,8 @@ def train_routers(base: DataFrame, queries: DataFrame, k: int, cell_rows: int, m
         rows.join(plans.as_lookup(), "cell")
         .where(f"IF(is_query, {sampled_query}, {sampled_row})")
         .select(*rows.columns, "n_base", "children")
+        .dropDuplicates(["id", "cell", "is_query"])
         .repartition(busy_task_count(base.sparkSession, plans.measures["sample_bytes"]), "cell")
-        .dropDuplicates(["cell", "id", "is_query"])
         .groupBy("cell")
         .applyInArrow(lambda sample: _fit_router(sample, k, miss), ROUTERS)
     )

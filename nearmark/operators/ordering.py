@@ -17,6 +17,7 @@ from nearmark.runtime import Pinned, pin, spread
 
 SPAN_BITS = 12
 LARGEST_WINDOW_ROWS = 1 << 20
+MOST_DELIVERIES = 8
 NARROW_ROW_BYTES = 32
 
 
@@ -49,13 +50,15 @@ class Numbering:
     def __init__(self, ids: DataFrame, keys: Sequence[str], order: str):
         self._keys, self._order = list(keys), order
         bits = ids.selectExpr(*keys, f"shiftright({order}, 6) AS word", f"shiftleft(1L, int({order} & 63)) AS bit")
-        words = with_columns(
-            aggregate(bits, [*keys, "word"], mask="bit_or(bit)"), span=f"shiftright(word, {SPAN_BITS - 6})"
-        )
-        masks = "sort_array(collect_list(struct(word, mask)))"
-        self._spans = pin(
-            aggregate(words, ["span", *keys], span_rows="sum(bit_count(mask))", words=masks), n_ids="sum(span_rows)"
+        words = aggregate(bits, ["word", *keys], mask="bit_or(bit)", deliveries="count(*)")
+        spans = aggregate(
+            with_columns(words, span=f"shiftright(word, {SPAN_BITS - 6})"),
+            ["span", *keys],
+            span_rows="sum(bit_count(mask))",
+            deliveries="sum(deliveries)",
+            words="sort_array(collect_list(struct(word, mask)))",
         )
+        self._spans = pin(spans, n_ids="sum(span_rows)", busiest_span="max(deliveries)")
         self._starts = running_total(self._spans, keys, "span", "span_rows", 64 - SPAN_BITS)
 
     def sizes(self) -> DataFrame:
@@ -70,20 +73,24 @@ class Numbering:
         each = spans.selectExpr(*self._keys, "before", "total", f"posexplode({members}) AS (place, {self._order})")
         return each.selectExpr(*self._keys, self._order, f"before + place AS {name}", "total")
 
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without repeats if there are so many that they would crowd a span, else as they are."""
+        is_crowded = self._spans.measures["busiest_span"] > MOST_DELIVERIES << SPAN_BITS
+        return rows.dropDuplicates([self._order, *self._keys]) if is_crowded else rows
+
     def place(self, rows: DataFrame, name: str, limit: str | None = None) -> DataFrame:
         """Give ``rows``, which hold all ids of their groups, their position as column ``name``.
 
         Rows with the same id are taken for copies, and one of them stays. They come out in runs of
         consecutive positions. ``limit``, SQL over the keys and ``total``, keeps only that many.
         """
-        starts, span_keys = self._starts.drop("words", "span_rows"), ["span", *self._keys]
+        starts, span_keys = self._starts.drop("words", "span_rows", "deliveries"), ["span", *self._keys]
         if limit is not None:
             starts = starts.where(f"before < {limit}")
         in_span = over(span_keys, self._order)
+        spanned = with_columns(self.thinned(rows), span=f"shiftright({self._order}, {SPAN_BITS})")
         numbered = with_columns(
-            with_columns(rows, span=f"shiftright({self._order}, {SPAN_BITS})").join(
-                self._spans.as_lookup(starts), span_keys
-            ),
+            spanned.join(self._spans.as_lookup(starts), span_keys),
             row_position=f"before + dense_rank() {in_span} - 1",
             is_copy=f"{self._order} <=> lag({self._order}) {in_span}",
         )

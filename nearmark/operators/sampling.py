@@ -40,7 +40,7 @@ def _draw_many(rows: DataFrame, keys: Sequence[str], id_column: str, quota: str,
     """Count ids in 4,096 buckets by their first hash digits, and rank only within the leading buckets."""
     bucket_keys, bucket = ["bucket", *keys], f"int(conv(left({_lot(id_column, seed)}, {BUCKET_DIGITS}), 16, 10))"
     # Declaring the bucket non-null spares the join a filter that would hash every id again.
-    ids = rows.selectExpr(*keys, id_column, f"coalesce({bucket}, 0) AS bucket").repartition(*bucket_keys).distinct()
+    ids = rows.selectExpr(*keys, id_column, f"coalesce({bucket}, 0) AS bucket").distinct()
     before = f"sum(bucket_ids) {over(keys, 'bucket')} - bucket_ids"
     quotas = aggregate(ids, bucket_keys, bucket_ids="count(*)").selectExpr(
         *bucket_keys, f"{quota} - ({before}) AS quota"
@@ -64,9 +64,11 @@ def hold_out(
     Adds ``role`` and ``new_id``, which numbers each side from 0 in id order. The sides are disjoint
     by id; equal vectors may land on both.
     """
-    ids = Numbering(rows, keys, id_column).ids("position")
+    whole = Numbering(rows, keys, id_column)
+    ids = whole.ids("position")
     drawn = pin(draw_ids(ids, ["total", *keys], id_column, size, seed, fewer).drop("total"))
-    return Numbering(assign_roles(ids, drawn), [*keys, "role"], id_column).place(assign_roles(rows, drawn), "new_id")
+    sides = Numbering(assign_roles(ids, drawn), [*keys, "role"], id_column)
+    return sides.place(assign_roles(whole.thinned(rows), drawn), "new_id")
 
 
 def set_sizes(vectors: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
@@ -79,5 +81,5 @@ def training_samples(vectors: DataFrame, sizes: DataFrame, keys: Sequence[str],
     affordable = f"least({wanted}, {SAMPLE_BYTES} DIV (4 * size(embedding)))"
     sized = vectors.join(pin(sizes).as_lookup(), list(keys))
     sample = sized.where(f"vec_id = first_id OR {in_sample('vec_id', affordable, 'n_rows')}")
-    dealt = sample.repartition(vectors.sparkSession.sparkContext.defaultParallelism, *keys)
-    return dealt.dropDuplicates([*keys, "vec_id"]).groupBy(*keys)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return sample.dropDuplicates(["vec_id", *keys]).repartition(cores, *keys).groupBy(*keys)

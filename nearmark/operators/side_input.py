@@ -90,9 +90,10 @@ def map_tiles(
     slot = f"int(pmod(hash({key}) + row_block * side_blocks + side_block, {partitions}))"
 
     def tiled(table: DataFrame, own: str, other: str):
+        # The partition id spreads a row that is repeated very often. A retried task has the same id.
         placed = table.join(grid, key).selectExpr(
             "*",
-            f"pmod(xxhash64({', '.join(table.columns)}), {own}s) AS {own}",
+            f"pmod(xxhash64(spark_partition_id(), {', '.join(table.columns)}), {own}s) AS {own}",
             f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
         # Aliases keep the two sides' columns apart when they come from the same table.

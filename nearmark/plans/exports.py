@@ -83,8 +83,10 @@ def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, k: int = DEF
     digests = vectors.selectExpr(
         "row_id", "dataset", "role", "size(embedding) AS dim", "xxhash64(row_id, embedding) AS digest"
     )
-    digests = pin(digests.distinct()).frame
-    sides = aggregate(digests, ["dataset", "role"], dim="bigint(max(dim))", n_rows="count(*)", digest="bit_xor(digest)")
+    digests = pin(digests).frame
+    sides = aggregate(
+        digests.distinct(), ["dataset", "role"], dim="bigint(max(dim))", n_rows="count(*)", digest="bit_xor(digest)"
+    )
     files = pin(
         with_columns(sides, n_sides=f"count(*) {over(['dataset'])}", layout="'fvecs'")
         .where("n_sides = 2")

@@ -14,12 +14,17 @@ from pyspark.sql import types as T
 
 from nearmark.storage import Folder
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT_SETTING = "spark.nearmark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 TASK_BYTES = 64 << 20
 SMALLEST_TASK_BYTES = 1 << 20
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -28,7 +33,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="nearmark-"))
     return Folder.at(context.getCheckpointDir())
@@ -48,7 +53,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the session is set up to run at once, even before it has all its executors."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def task_count(spark: SparkSession, nbytes: int) -> int:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions.sql import MOST_LISTED_VALUES, aggregate, one_of, with_columns
-from nearmark.operators.ordering import running_total
+from nearmark.operators.ordering import MOST_DELIVERIES, running_total
 from nearmark.runtime import Pinned, pin
 from nearmark.sources.layouts import FILE_HEADER_BYTES, HEAD_BYTES, ROW_BYTES
 from nearmark.sources.tables import read_table
@@ -57,9 +57,10 @@ class BlockStore:
         outlines = self._blocks.selectExpr(
             *SPAN, "block_no", "length(payload) AS block_bytes", f"substring(payload, 1, {HEAD_BYTES}) AS head"
         )
-        distinct = outlines.where("block_bytes > 0").repartition(*SPAN).distinct()
+        distinct = aggregate(outlines.where("block_bytes > 0"), outlines.columns, deliveries="count(*)")
         head = f"substring({_joined('head', 'block_no')}, 1, {HEAD_BYTES})"
-        return pin(aggregate(distinct, SPAN, span_bytes="sum(block_bytes)", head=head))
+        spans = aggregate(distinct, SPAN, span_bytes="sum(block_bytes)", deliveries="sum(deliveries)", head=head)
+        return pin(spans, busiest_span="max(deliveries)")
 
     @cached_property
     def _index(self) -> DataFrame:
@@ -77,12 +78,7 @@ class BlockStore:
     def read(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
         """Payloads are shuffled once; only rows that straddle two spans move a second time."""
         labels = requests.columns
-        wanted = pin(self._wanted_spans(requests))
-        skips_much = self._spans.rows - wanted.rows > SPANS_WORTH_SKIPPING
-        blocks = self._blocks_of(wanted.frame.select("file_path").distinct()) if skips_much else self._blocks
-        needed = blocks.join(wanted.as_lookup(), SPAN, "left_semi")
-        distinct = needed.repartition(*SPAN).dropDuplicates([*SPAN, "block_no"])
-        spans = aggregate(distinct, SPAN, data=_joined("payload", "block_no")).join(wanted.as_lookup(), SPAN)
+        spans = self._assembled(pin(self._wanted_spans(requests)))
 
         def piece(start: str, end: str) -> str:
             return f"substring(data, int({start} - span_start) + 1, int({end} - {start}))"
@@ -100,6 +96,16 @@ class BlockStore:
         mended_rows = aggregate(placed, [*labels, "first_row"], data=_joined("fragment", "fragment_start"))
         return whole_rows.unionByName(mended_rows)
 
+    def _assembled(self, wanted: Pinned) -> DataFrame:
+        """The wanted spans with their bytes as ``data``."""
+        skips_much = self._spans.rows - wanted.rows > SPANS_WORTH_SKIPPING
+        blocks = self._blocks_of(wanted.frame.select("file_path").distinct()) if skips_much else self._blocks
+        needed = blocks.join(wanted.as_lookup(), SPAN, "left_semi")
+        # Repeats are dropped after the shuffle by span, unless they are many enough to need their own.
+        is_crowded = self._spans.measures["busiest_span"] > MOST_DELIVERIES << SPAN_BITS
+        distinct = (needed if is_crowded else needed.repartition(*SPAN)).dropDuplicates([*SPAN, "block_no"])
+        return aggregate(distinct, SPAN, data=_joined("payload", "block_no")).join(wanted.as_lookup(), SPAN)
+
     def _wanted_spans(self, requests: DataFrame) -> DataFrame:
         """Each request with the spans it touches. Offsets count from the file's first row.
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from nearmark.runtime import SHUFFLE_PARTITIONS, task_slots
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sources.tables import SCHEMAS, read_table, table_path
 from nearmark.storage import Folder
@@ -34,7 +37,21 @@ def table_stream(
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source.uri)
 
 
-def catch_up(writer: DataStreamWriter, folder: Folder) -> None:
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams cannot coalesce their partitions, so unless the session chose a number, fit it to the slots."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, str(task_slots(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: Folder) -> None:
     """Process all input that has arrived, resuming from the checkpoint in ``folder``, then stop."""
-    query = writer.trigger(availableNow=True).option("checkpointLocation", (folder / "_checkpoint").uri).start()
+    with _state_partitions(spark):
+        query = writer.trigger(availableNow=True).option("checkpointLocation", (folder / "_checkpoint").uri).start()
     query.awaitTermination()

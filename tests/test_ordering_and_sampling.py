@@ -28,6 +28,13 @@ def test_numbering_is_dense_and_ordered_for_any_ids(spark, monkeypatch, largest_
     assert_same_rows(numbering.ids("position").drop("total"), expected)
 
 
+def test_row_that_is_repeated_very_often_is_numbered_once(spark):
+    rows = spark.range(100_000).selectExpr("'toy' AS dataset", "IF(id < 3, id, 7) AS vec_id")
+    numbering = ordering.Numbering(rows, ["dataset"], "vec_id")
+    assert numbering.thinned(rows).count() == 4
+    assert_same_rows(numbering.place(rows, "place").drop("dataset"), [(0, 0), (1, 1), (2, 2), (7, 3)])
+
+
 def test_first_rows_gives_all_of_a_short_group_and_rejects_a_count_of_zero(spark):
     rows = ids_of(spark, {"long": [9, 5, 70_000, 2], "short": [1]}).select("dataset", "vec_id")
     assert_same_rows(ordering.first_rows(rows, ["dataset"], "vec_id", 2), [("long", 2), ("long", 5), ("short", 1)])
