@@ -22,9 +22,9 @@ from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.operators.search import DEFAULT_DEPTH, nearest_lists
 from nearmark.operators.shard_folders import place_shards
 from nearmark.plans.conversions import convert_containers
-from nearmark.runtime import pin
+from nearmark.runtime import pin, spread, task_count
 from nearmark.sinks.benchmarks import ground_truth_slabs
-from nearmark.sinks.vector_files import write_files
+from nearmark.sinks.vector_files import shard_number, write_files
 from nearmark.sources import hdf5, text
 from nearmark.sources.folders import FolderStore
 from nearmark.sources.layouts import BY_EXTENSION, LAYOUTS, RECORD_LAYOUTS, describe
@@ -57,7 +57,8 @@ def _write(slabs: DataFrame, path: str) -> None:
 class Collection:
     """The checked content of a binary file, or of a folder of shards in name order."""
 
-    slabs: DataFrame
+    store: FolderStore
+    ranges: DataFrame
     layout: str
     dim: int
     n_rows: int
@@ -74,8 +75,9 @@ class Collection:
             raise FileNotFoundError(path)
         store = FolderStore(spark, folder, [name])
         files = describe(store.files(), repr(layout) if layout else BY_EXTENSION, needed_rows=limit)
+        known = with_columns(files.where(f"layout IN {tuple(LAYOUTS)}"), folder="split_part(file_path, '/', 1)")
         shards = pin(
-            place_shards(with_columns(files.where("NOT problem <=> 'unknown_layout'"), folder="''")),
+            place_shards(known),
             **{name: f"max({name})" for name in ("layout", "dim", "problem")},
             n_rows="sum(n_rows)",
         )
@@ -86,9 +88,25 @@ class Collection:
         if n_rows < (limit or 0):
             log.warning("%s has only %d rows, not %d", path, n_rows, limit)
         requests = with_columns(shards.frame.drop("folder", "problem"), n_rows=f"least(n_rows, {n_rows} - first_id)")
-        slabs = store.read(requests.where("n_rows > 0"), n_rows * LAYOUTS[found["layout"]].row_bytes(found["dim"]))
-        placed = with_columns(slabs, first_row="first_id + first_row", n_rows=f"{n_rows}L", dataset="''")
-        return cls(placed.drop("first_id"), found["layout"], found["dim"], n_rows)
+        ranges = store.ranges(requests.where("n_rows > 0"))
+        placed = with_columns(ranges, first_row="first_id + first_row", n_rows=f"{n_rows}L", dataset="''")
+        return cls(store, placed.drop("first_id"), found["layout"], found["dim"], n_rows)
+
+    @property
+    def nbytes(self) -> int:
+        return self.n_rows * LAYOUTS[self.layout].row_bytes(self.dim)
+
+    @property
+    def slabs(self) -> DataFrame:
+        return self.store.fetch(spread(self.ranges, self.nbytes))
+
+    def as_shards(self, layout: str) -> DataFrame:
+        """The slabs in another layout, each read by the task that will write it, so no data is shuffled."""
+        spark = self.ranges.sparkSession
+        shard = shard_number(spark, str(LAYOUTS[layout].row_bytes(self.dim)))
+        ranges = with_columns(self.ranges, shard=f"int({shard})", new_layout=repr(layout))
+        dealt = ranges.repartitionById(task_count(spark, self.nbytes), "shard").sortWithinPartitions("first_row")
+        return transcode(self.store.fetch(dealt))
 
 
 def read_vectors(spark: SparkSession, path: str, layout: str | None = None, limit: int | None = None) -> DataFrame:
@@ -119,10 +137,7 @@ def convert_file(
     if (layout or _extension(source)) in TEXT_LAYOUTS:
         _write(encode(read_vectors(spark, source, layout, limit).drop("token"), new_layout), target)
     else:
-        _write(
-            transcode(with_columns(Collection.open(spark, source, layout, limit).slabs, new_layout=repr(new_layout))),
-            target,
-        )
+        _write(Collection.open(spark, source, layout, limit).as_shards(new_layout), target)
 
 
 def convert_hdf5(spark: SparkSession, source: str, dataset_folder: str, k: int = DEFAULT_DEPTH) -> None:

@@ -8,7 +8,7 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions import arrow
 from nearmark.functions.sql import schema_with, with_columns
@@ -84,19 +84,31 @@ def _commit(shards: pa.Table, folder: Folder, labels: list[str]) -> pa.Table:
     return pa.table(arrow.labelled(shards, labels, n_rows=[n_rows], problem=pa.array([problem], pa.string())))
 
 
+def shard_number(spark: SparkSession, row_bytes: str = ROW_BYTES) -> str:
+    """SQL for the shard that a slab belongs to, which is the one in which it starts."""
+    return f"first_row * {row_bytes} DIV {int(spark.conf.get(SHARD_SIZE_SETTING, str(DEFAULT_SHARD_BYTES)))}"
+
+
+def _by_shard(slabs: DataFrame) -> DataFrame:
+    if "shard" in slabs.columns:
+        return slabs
+    numbered = with_columns(slabs, shard=shard_number(slabs.sparkSession))
+    return numbered.repartition("file_path", "shard").sortWithinPartitions("file_path", "shard", "first_row")
+
+
 def try_write_files(slabs: DataFrame, folder: Folder) -> Pinned:
     """Write slabs to the files in ``folder`` that their ``file_path`` names, replacing old content.
 
     Tasks write shards into a hidden staging folder. A file is published only once all its rows
     are there: as a plain file if one shard holds them, else as a folder of shards. Other columns
     must be constant within a file. Two are special: ``n_rows`` is the row count to insist on, and
-    ``signature`` is kept in the file's manifest.
+    ``signature`` is kept in the file's manifest. Slabs that already lie together and in order by
+    a ``shard`` column are not shuffled.
 
     Returns a row per file with its labels, ``n_rows`` and ``problem``. A file with a problem is
     left untouched; the measure ``refused`` counts those.
     """
-    shard_bytes = int(slabs.sparkSession.conf.get(SHARD_SIZE_SETTING, str(DEFAULT_SHARD_BYTES)))
-    slab_labels = [name for name in slabs.columns if name != "data"]
+    slab_labels = [name for name in slabs.columns if name not in ("data", "shard")]
     file_labels = [name for name in slab_labels if name not in ("first_row", "n_rows")]
     staging = folder / f".staging-{uuid.uuid4().hex}"
 
@@ -105,9 +117,7 @@ def try_write_files(slabs: DataFrame, folder: Folder) -> Pinned:
             yield _shard_receipt(_stage_shard(shard, staging, slab_labels), slab_labels)
 
     files = (
-        with_columns(slabs, shard=f"first_row * ({ROW_BYTES}) DIV {shard_bytes}")
-        .repartition("file_path", "shard")
-        .sortWithinPartitions("file_path", "shard", "first_row")
+        _by_shard(slabs)
         .mapInArrow(stage, schema_with(slabs, slab_labels, "staged string, slab_bytes bigint, problem string"))
         .groupBy("file_path")
         .applyInArrow(
@@ -121,7 +131,7 @@ def try_write_files(slabs: DataFrame, folder: Folder) -> Pinned:
             files,
             refused="count(problem)",
             example="min(concat(file_path, ': ', problem))",
-            file_bytes=f"sum(IF(problem IS NULL, n_rows * ({ROW_BYTES}), 0))",
+            file_bytes=f"sum(IF(problem IS NULL, n_rows * {ROW_BYTES}, 0))",
         )
     finally:
         staging.fs.delete_dir(staging.path)

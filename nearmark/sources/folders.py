@@ -18,7 +18,8 @@ from nearmark.sources.store import REQUEST
 from nearmark.storage import Folder, VectorFile, shard_name
 
 LISTING = "file_path string, modified_at timestamp, file_bytes bigint, head binary, signature string"
-PLACEMENT = "first_row bigint, part_path string, part_offset bigint, slab_bytes bigint"
+PLACE = ("part_path", "part_offset", "slab_bytes")
+PLACEMENT = "part_path string, part_offset bigint, slab_bytes bigint"
 
 
 def _listed(folder: Folder, path: str) -> dict:
@@ -51,7 +52,7 @@ def _walk(folder: Folder, path: str) -> Iterator[str]:
 
 
 def _ranges(folder: Folder, request: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """A request repeated for each of its slabs, with the columns of ``PLACEMENT``."""
+    """A request repeated for each of its slabs, with the slab's ``first_row`` and its place in storage."""
     path, layout, dim, n_rows = (request[name][0].as_py() for name in REQUEST)
     header, stride = LAYOUTS[layout].file_header, LAYOUTS[layout].row_bytes(dim)
     step, done = max(1, SLAB_BYTES // stride), 0
@@ -72,12 +73,12 @@ def _ranges(folder: Folder, request: pa.RecordBatch) -> Iterator[pa.RecordBatch]
 
 
 def _slab(folder: Folder, labels: list[str], placed: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    path, offset, size = (placed[name][0].as_py() for name in ("part_path", "part_offset", "slab_bytes"))
+    path, offset, size = (placed[name][0].as_py() for name in PLACE)
     with folder.fs.open_input_file(path) as stream:
         data = stream.read_at(size, offset)
     if len(data) < size:
         raise OSError(f"{path} ends before byte {offset + size}")
-    yield arrow.extended(placed, [*labels, "first_row"], data=pa.array([data], pa.binary()))
+    yield arrow.extended(placed, labels, data=pa.array([data], pa.binary()))
 
 
 class FolderStore:
@@ -105,12 +106,20 @@ class FolderStore:
         tops = self._spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
         return tops.mapInArrow(arrow.for_each_row(listing), LISTING).selectExpr("*", "false AS ranged")
 
+    def ranges(self, requests: DataFrame) -> DataFrame:
+        """The slabs that :meth:`read` would give, with their place in storage instead of their data."""
+        schema = schema_with(requests, requests.columns, f"first_row bigint, {PLACEMENT}")
+        return requests.mapInArrow(arrow.for_each_row(partial(_ranges, self.root)), schema)
+
+    def fetch(self, ranges: DataFrame) -> DataFrame:
+        """Read each range in the task that holds it."""
+        labels = ranges.drop(*PLACE).columns
+        task = arrow.for_each_row(partial(_slab, self.root, labels))
+        return ranges.mapInArrow(task, schema_with(ranges, labels, "data binary"))
+
     def read(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
-        labels = requests.columns
-        plan = arrow.for_each_row(partial(_ranges, self.root))
-        fetch = arrow.for_each_row(partial(_slab, self.root, labels))
-        ranges = requests.mapInArrow(plan, schema_with(requests, labels, PLACEMENT))
+        ranges = self.ranges(requests)
         if nbytes is None:
             measured = pin(ranges, data_bytes="sum(slab_bytes)")
             ranges, nbytes = measured.frame, measured.measures["data_bytes"]
-        return spread(ranges, nbytes).mapInArrow(fetch, schema_with(requests, labels, "first_row bigint, data binary"))
+        return self.fetch(spread(ranges, nbytes))

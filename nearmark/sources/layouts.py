@@ -46,15 +46,17 @@ VECTOR_LAYOUTS = ("fvecs", "bvecs")
 BY_EXTENSION = extension("file_path")
 
 
-def per_layout(value: Callable[[Layout], object], layout: str = "layout") -> str:
-    """SQL that picks ``value`` of the layout which the expression ``layout`` names."""
-    branches = " ".join(f"WHEN '{name}' THEN {value(known)}" for name, known in LAYOUTS.items())
-    return f"CASE {layout} {branches} END"
+def _per_layout(value: Callable[[Layout], int | str]) -> str:
+    """SQL for ``value`` of the layout in the column ``layout``; null for an unknown one."""
+    entries = ", ".join(f"'{name}', {value(known)!r}" for name, known in LAYOUTS.items())
+    return f"map({entries})[layout]"
 
 
-ELEMENT_TYPE = per_layout(lambda layout: f"'{layout.element_type}'")
-FILE_HEADER_BYTES = per_layout(lambda layout: layout.file_header)
-ROW_BYTES = per_layout(lambda layout: f"{layout.row_header} + {layout.dtype.itemsize}L * dim")
+ELEMENT_TYPE = _per_layout(lambda known: known.element_type)
+FILE_HEADER_BYTES = _per_layout(lambda known: known.file_header)
+_ROW_HEADER_BYTES = _per_layout(lambda known: known.row_header)
+_ELEMENT_BYTES = _per_layout(lambda known: known.dtype.itemsize)
+ROW_BYTES = f"({_ROW_HEADER_BYTES} + {_ELEMENT_BYTES} * bigint(dim))"
 
 
 def ground_truth_layout(path: str) -> str:

@@ -40,7 +40,7 @@ def _progress(parts: DataFrame) -> DataFrame:
         "file_bytes",
         f"IF(length(head) >= {HEAD_BYTES}, {uint32_at('head', 0)}, NULL) AS claimed_rows",
         f"{uint32_at('head', 4)} AS dim",
-        f"IF(dim > 0, least(claimed_rows, (file_bytes - {HEAD_BYTES}) DIV ({ROW_BYTES})), NULL) AS present_rows",
+        f"IF(dim > 0, least(claimed_rows, (file_bytes - {HEAD_BYTES}) DIV {ROW_BYTES}), NULL) AS present_rows",
         "coalesce(present_rows = claimed_rows, false) AS complete",
         "openings",
     )

@@ -62,6 +62,15 @@ def test_folder_of_shards_is_cut_in_name_order(spark, tmp_path):
     assert read_file(tmp_path / "head.fvecs").tolist() == [[1], [2], [3]]
 
 
+def test_file_larger_than_a_shard_is_converted_and_read_back(spark, tmp_path, configure):
+    configure({SHARD_SIZE_SETTING: 1 << 20})
+    rows = np.random.default_rng(10).integers(0, 256, (2500, 1000))
+    files.convert_file(spark, put(tmp_path / "large.fbin", file_bytes(rows, "fbin")), tmp_path / "bytes.bvecs")
+    files.convert_file(spark, tmp_path / "bytes.bvecs", tmp_path / "head.fvecs", limit=2200)
+    assert (tmp_path / "bytes.bvecs").is_dir()
+    assert content_of(tmp_path / "head.fvecs") == file_bytes(rows[:2200], "fvecs")
+
+
 def test_header_counts_only_valid_lines(spark, tmp_path):
     expected = [(0, "a", [1, 2]), (1, "d", [0.5, -1]), (2, "e�", [math.nan, 7])]
     assert_same_rows(files.read_vectors(spark, put(tmp_path / "words.vec", WORDS)), expected)
