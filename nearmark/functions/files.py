@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 LONGEST_NAME_BYTES = 180
 
 
 def extension(path: str) -> str:
-    """What follows the last dot of the file's name, in lower case; empty without a dot."""
-    return rf"lower(regexp_extract({path}, r'\.([^./]*)\z', 1))"
+    """What follows the last dot of the file's name, in lower case; empty without a dot.
+
+    Only ASCII letters matter, and ``lower`` would make every JVM spend seconds loading case tables.
+    """
+    return rf"translate(regexp_extract({path}, r'\.([^./]*)\z', 1), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def safe_name(name: str) -> str:

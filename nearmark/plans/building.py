@@ -7,7 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 
 from nearmark.functions.files import signature
-from nearmark.functions.sql import aggregate, with_columns
+from nearmark.functions.sql import aggregate, over, with_columns
 from nearmark.operators import recipes
 from nearmark.operators.file_holdout import FileHoldout
 from nearmark.operators.recipes import IS_TEXT
@@ -20,7 +20,7 @@ from nearmark.sinks.reports import report
 from nearmark.sinks.vector_files import write_files
 from nearmark.sources.downloads import Downloads
 from nearmark.sources.layouts import ROW_BYTES
-from nearmark.sources.slabs import split_records, transcode
+from nearmark.sources.slabs import decode, split_records, transcode
 from nearmark.sources.store import REQUEST
 
 NEIGHBOR = ["dataset", "query_id", "rank", "neighbor_id", "dist"]
@@ -143,6 +143,22 @@ class Build:
             gt_k=f"IF(count(problem) = 0, int(coalesce({of('groundtruth', 'dim')}, {self._k})), NULL)",
         )
 
+    def shipped_truth_fit(self) -> DataFrame:
+        """Per importable published recipe, whether its ground truth fits what it keeps. Needs no run."""
+        published = self._files.frame.where("flow = 'published'")
+        sizes = {
+            f"n_{role}": f"max(IF(role = '{role}', n_rows, NULL)) {over(['dataset'])}" for role in ("base", "query")
+        }
+        truths = with_columns(published, **sizes).where("role = 'groundtruth'").select("dataset", *sizes, "source.*")
+        lists = decode(self._stored.read(truths), ["dataset", *sizes], "int")
+        fit = aggregate(
+            lists,
+            ["dataset", *sizes],
+            n_lists="count(*)",
+            n_lists_out_of_range="count_if(array_min(embedding) < 0 OR array_max(embedding) >= n_base)",
+        )
+        return with_columns(fit, fits="n_lists = n_query AND n_lists_out_of_range = 0")
+
     def record_digests(self) -> DataFrame:
         """A digest of every record of the vector files and shipped ground truth, as read back."""
         requests = self._files.frame.select("dataset", "role", *REQUEST)

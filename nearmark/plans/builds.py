@@ -61,6 +61,12 @@ def build_from_published(spark: SparkSession, tables: str, output: str | None =
     return _build(spark, tables, output, flow="published").record_digests()
 
 
+def check_published_ground_truth(spark: SparkSession, tables: str) -> DataFrame:
+    """Before an import, whether each shipped ground truth still fits the base and queries as they will be cut."""
+    chosen = recipes.choose(read_table(spark, tables, "recipes"), flow="published")
+    return Build(chosen, TableDownloads(spark, tables)).shipped_truth_fit()
+
+
 def check_presence(spark: SparkSession, tables: str) -> DataFrame:
     """Before a long build, whether each source that a recipe names is there and readable."""
     own = read_table(spark, tables, "recipes").where(f"flow IN {recipes.FLOWS} AND flow != 'subset'")

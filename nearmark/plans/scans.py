@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nearmark.functions.sql import aggregate, first_label, with_columns
+from nearmark.functions.sql import with_columns
+from nearmark.operators import inspection
 from nearmark.operators.shard_folders import place_shards
 from nearmark.runtime import output_folder, pin
 from nearmark.sinks.reports import report
 from nearmark.sources.blocks import BlockStore
-from nearmark.sources.layouts import BY_EXTENSION, ELEMENT_TYPE, RECORD_LAYOUTS, VECTOR_LAYOUTS, describe
-from nearmark.sources.slabs import decode, split_records
+from nearmark.sources.layouts import BY_EXTENSION, RECORD_LAYOUTS, VECTOR_LAYOUTS, describe
+from nearmark.sources.slabs import decode
 from nearmark.sources.store import REQUEST, FileStore
 from nearmark.storage import Folder
 
-PREVIEW_COMPONENTS = 10
-
 
 def readable_files(store: FileStore, folder: Folder, layout: str = BY_EXTENSION) -> DataFrame:
     """Requests for the whole of each sound file. The others go to the report ``unreadable_files``."""
@@ -62,68 +59,16 @@ def scan_shard_folders(spark: SparkSession, tables: str, output: str | None = No
     return vectors.selectExpr("folder", "first_id + vec_id AS vec_id", "file_path", "embedding")
 
 
-def profile(store: FileStore) -> DataFrame:
-    """Each file's format, element type, dimension, record size and row count, from its header alone."""
-    errors = {"unsupported": f"layout NOT IN {RECORD_LAYOUTS}", "corrupt": "dim IS NULL"}
-    return with_columns(describe(store.files()), error=first_label(errors)).selectExpr(
-        "file_path",
-        f"IF(layout IN {RECORD_LAYOUTS}, layout, NULL) AS format",
-        f"IF(layout IN {RECORD_LAYOUTS}, {ELEMENT_TYPE}, NULL) AS dtype",
-        "IF(error IS NULL, int(dim), NULL) AS dim",
-        "IF(error IS NULL, n_rows, NULL) AS n_rows",
-        "IF(error IS NULL, row_bytes, NULL) AS row_bytes",
-        "file_bytes",
-        "IF(error IS NULL, problem IS NULL, NULL) AS size_ok",
-        "error",
-    )
-
-
 def profile_files(spark: SparkSession, tables: str) -> DataFrame:
-    """The :func:`profile` of every stored file."""
-    return profile(BlockStore.open(spark, tables))
-
-
-def _printed(components: pd.Series, layouts: pd.Series) -> pd.Series:
-    """Python prints a float's exact value; the JVM rounds its shortest decimal form a second time."""
-    patterns = layouts.map(lambda layout: "{:.4f}" if layout == "fvecs" else "{:.0f}")
-    return pd.Series([", ".join(map(pattern.format, values)) for values, pattern in zip(components, patterns)])
-
-
-def preview(store: FileStore, n_rows: int) -> DataFrame:
-    """The first whole records of each file with a usable header as text, at most ten components each."""
-    files = describe(store.files()).where(f"layout IN {RECORD_LAYOUTS} AND n_rows > 0").select(*REQUEST)
-    rows = decode(store.read(with_columns(files, n_rows=f"least(n_rows, {n_rows})")), ["file_path", "layout"], "double")
-    printed = F.pandas_udf(_printed, "string")(F.slice("embedding", 1, PREVIEW_COMPONENTS), "layout")
-    return rows.withColumn("printed", printed).selectExpr(
-        "file_path",
-        "vec_id",
-        f"concat('[', printed, IF(size(embedding) > {PREVIEW_COMPONENTS}, ', ...]', ']')) AS preview",
-    )
+    """Every stored file's format, element type, dimension, record size and row count."""
+    return inspection.profile(BlockStore.open(spark, tables))
 
 
 def preview_vectors(spark: SparkSession, tables: str, n_rows: int = 5) -> DataFrame:
-    """A :func:`preview` of every stored vector file."""
-    return preview(BlockStore.open(spark, tables, f"{BY_EXTENSION} IN {RECORD_LAYOUTS}"), n_rows)
-
-
-def integrity(store: FileStore) -> DataFrame:
-    """Compare every record's own header with its file's first, which finds damage that sizes hide."""
-    files = pin(describe(store.files()).where(f"layout IN {RECORD_LAYOUTS}"))
-    requests = files.frame.where("n_rows > 0").selectExpr(*REQUEST, "substring(head, 1, 4) AS header")
-    damaged = split_records(store.read(requests), ["file_path", "header"]).where("substring(record, 1, 4) != header")
-    damage = aggregate(damaged, ["file_path"], n_damaged="count(*)", first_bad_row="min(vec_id)")
-    verdicts = {"unreadable": "dim IS NULL", "cut": "problem = 'cut'", "bad_headers": "n_damaged > 0"}
-    return files.frame.join(files.as_lookup(damage), "file_path", "left").selectExpr(
-        "file_path",
-        "int(dim) AS dim",
-        "n_rows",
-        "file_bytes % row_bytes AS leftover_bytes",
-        "IF(dim IS NULL, NULL, coalesce(n_damaged, 0)) AS bad_headers",
-        "first_bad_row",
-        first_label(verdicts, "'ok'") + " AS verdict",
-    )
+    """The first vectors of every stored vector file in readable form, even if its end is cut off."""
+    return inspection.preview(BlockStore.open(spark, tables, f"{BY_EXTENSION} IN {RECORD_LAYOUTS}"), n_rows)
 
 
 def check_integrity(spark: SparkSession, tables: str) -> DataFrame:
-    """The :func:`integrity` of every stored vector file."""
-    return integrity(BlockStore.open(spark, tables, f"{BY_EXTENSION} IN {RECORD_LAYOUTS}"))
+    """Every stored vector file's leftover bytes and damaged record headers."""
+    return inspection.integrity(BlockStore.open(spark, tables, f"{BY_EXTENSION} IN {RECORD_LAYOUTS}"))

@@ -332,6 +332,15 @@ class Tables:
                 result.append((name, "failed", None, None, None, None, None))
         return result
 
+    def check_published_ground_truth(self):
+        result = []
+        for name, recipe in self.recipes.items():
+            if recipe["flow"] == "published" and (sides := self.built(name)):
+                n_base, n_query, lists = len(sides["base"]), len(sides["query"]), sides["groundtruth"]
+                astray = int(((lists < 0) | (lists >= n_base)).any(axis=1).sum())
+                result.append((name, n_base, n_query, len(lists), astray, len(lists) == n_query and not astray))
+        return result
+
     def check_presence(self):
         needs = {"split": ["base", "query"], "corpus": ["base"], "published": ["base", "query", "groundtruth", "learn"]}
         result = []

@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
+        # Tiny jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     with SparkSession.builder.master("local[4]").config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("ERROR")

@@ -97,6 +97,7 @@ STATED_BY_BRUTE_FORCE = [
     builds.build_subset,
     builds.build_from_published,
     builds.check_presence,
+    builds.check_published_ground_truth,
     refreshes.refresh_ground_truth,
     conversions.convert_fbin,
     conversions.convert_i8bin,
