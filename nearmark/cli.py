@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearmark import files
 from nearmark.functions.distances import METRICS
+from nearmark.operators import inspection
 from nearmark.operators.audit import DEFAULT_SAMPLE
 from nearmark.operators.file_holdout import SAMPLERS
 from nearmark.operators.recipes import DEFAULT_HOLDOUT, choose
 from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.operators.search import DEFAULT_DEPTH
-from nearmark.plans import refreshes, scans, validation
+from nearmark.plans import refreshes, validation
 from nearmark.plans.building import Build
 from nearmark.runtime import output_folder
 from nearmark.sinks.benchmarks import BenchmarkFolder
@@ -67,10 +68,12 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe a file, or all files in a folder."""
     folder, name = Folder.around(args.path)
+    if not folder.holds(name):
+        raise FileNotFoundError(args.path)
     store = FolderStore(spark, folder, [name])
-    _show(scans.integrity(store) if args.headers else scans.profile(store), "file_path")
+    _show(inspection.integrity(store) if args.headers else inspection.profile(store), "file_path")
     if args.rows:
-        _show(scans.preview(store, args.rows), "file_path", "vec_id")
+        _show(inspection.preview(store, args.rows), "file_path", "vec_id")
 
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -14,23 +14,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.centroids import (
-    CALIBRATION_QUERIES,
-    FEWEST_SAMPLE_ROWS,
-    SAMPLE_BYTES,
-    SAMPLE_ROWS_PER_CELL,
-    Router,
-    in_sample,
-)
+from nearmark.functions.centroids import CALIBRATION_QUERIES, SAMPLE_BYTES, SAMPLE_ROWS_PER_CELL, Router, in_sample
 from nearmark.functions.distances import nearest_centroid
 from nearmark.functions.sql import aggregate, schema_with, with_columns
 from nearmark.operators.side_input import BlockTask, map_with_side
 from nearmark.runtime import Pinned, busy_task_count, pin
 
 MOST_CHILDREN = 1024
+SMALLEST_SAMPLE_BYTES = 4 << 20
 
 WHOLE_DATASET = "xxhash64(dataset) AS cell"
-ROUTERS = "cell bigint, child int, centroid array<double>, known_rows bigint, probes int"
+ROUTERS = "cell bigint, child int, centroid array<double>, known_rows bigint, probes int, reach double"
 
 
 def _fit_router(sample: pa.Table, k: int, miss: float) -> pa.Table:
@@ -47,6 +41,7 @@ def _fit_router(sample: pa.Table, k: int, miss: float) -> pa.Table:
         centroid=arrow.to_lists(router.centroids),
         known_rows=router.known_rows,
         probes=np.full_like(children, router.probes),
+        reach=np.full(len(children), router.reach),
     )
     return pa.table(rows)
 
@@ -86,7 +81,8 @@ def train_routers(base: DataFrame, queries: DataFrame, k: int, cell_rows: int, m
     per_child = max(SAMPLE_ROWS_PER_CELL, 2 * k)
     plans = _plan_children(rows, cell_rows, per_child)
     sampled_query = f"id = first_query OR {in_sample('id', str(CALIBRATION_QUERIES), 'n_query')}"
-    sample_rows = f"greatest(children * {per_child}, {FEWEST_SAMPLE_ROWS})"
+    smallest = f"IF(children > 1, {SMALLEST_SAMPLE_BYTES} DIV (4 * size(embedding)), 0)"
+    sample_rows = f"greatest(children * {per_child}, {smallest})"
     sampled_row = f"id = first_row OR {in_sample('id', sample_rows, 'n_base')}"
     routers = (
         rows.join(plans.as_lookup(), "cell")
@@ -106,9 +102,8 @@ Choice = Callable[[Router, pa.Table], pa.ListArray]
 class _Route(BlockTask):
     def __init__(self, rows: pa.Table, columns: list[str], choose: Choice):
         rows = rows.sort_by("child")
-        self._router = Router(
-            arrow.to_matrix(rows["centroid"]), rows["known_rows"].to_numpy(), rows["probes"][0].as_py()
-        )
+        probing = (rows[name][0].as_py() for name in ("probes", "reach"))
+        self._router = Router(arrow.to_matrix(rows["centroid"]), rows["known_rows"].to_numpy(), *probing)
         self._columns, self._choose = columns, choose
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:

@@ -34,7 +34,7 @@ def score_pairs(pairs: DataFrame, base: DataFrame, queries: DataFrame) -> DataFr
         finite = f"IF({is_finite('embedding')}, embedding, NULL) AS {name}"
         return once(vectors.selectExpr(id_column, "dataset", finite), id_column)
 
-    resolved = pairs.hint("shuffle_hash").join(side(base, "vec_id", "base_vector"), ROW)
+    resolved = pairs.hint("merge").join(side(base, "vec_id", "base_vector"), ROW)
     resolved = resolved.join(pin(side(queries, "query_id", "query_vector")).as_lookup(), list(QUERY))
     dist = f"IF(array_size(query_vector) = array_size(base_vector), {squared_l2('query_vector', 'base_vector')}, NULL)"
     return resolved.selectExpr(*pairs.columns, f"{dist} AS dist")
@@ -50,7 +50,7 @@ def rerank(scored: DataFrame, k: int = DEFAULT_DEPTH) -> DataFrame:
     best = with_columns(scored, place=f"row_number() {over(QUERY, 'dist, vec_id')}").where(f"place <= {k}")
     lists = aggregate(best, QUERY, hits="sort_array(collect_list(struct(dist, vec_id)))")
     counts = aggregate(scored, QUERY, n_candidates="count(*)")
-    return lists.join(counts.hint("shuffle_hash"), list(QUERY)).selectExpr(
+    return lists.join(counts.hint("merge"), list(QUERY)).selectExpr(
         *QUERY, "n_candidates", "hits.vec_id AS neighbor_ids", "hits.dist AS dists"
     )
 

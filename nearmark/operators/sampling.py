@@ -45,7 +45,7 @@ def _draw_many(rows: DataFrame, keys: Sequence[str], id_column: str, quota: str,
     quotas = aggregate(ids, bucket_keys, bucket_ids="count(*)").selectExpr(
         *bucket_keys, f"{quota} - ({before}) AS quota"
     )
-    leading = ids.join(quotas.where("quota > 0").hint("shuffle_hash"), bucket_keys)
+    leading = ids.join(quotas.where("quota > 0").hint("merge"), bucket_keys)
     ranked = with_columns(leading, place=f"row_number() {over(bucket_keys, _lot(id_column, seed))}")
     return ranked.where("place <= quota").select(*keys, id_column)
 

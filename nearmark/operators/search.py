@@ -167,10 +167,11 @@ class Queries:
             *dict.fromkeys([within, *by, "embedding", depth, measure]), f"{radius} AS radius"
         )
         self._memory = f"{row_bytes(self._frame)} + 16L * k"
-        self.count = None
+        self.count = self.checksum = None
         if not tiled:
-            measured = pin(self._frame, memory=f"sum({self._memory})")
-            self._frame, self.count = measured.frame, measured.rows
+            every_column = f"xxhash64({', '.join(self._frame.columns)})"
+            measured = pin(self._frame, memory=f"sum({self._memory})", checksum=f"bit_xor({every_column})")
+            self._frame, self.count, self.checksum = measured.frame, measured.rows, measured.measures["checksum"]
             self.tiled = measured.measures["memory"] > broadcast_limit(queries.sparkSession)
 
     def compare(self, base: DataFrame, start: TaskFactory, schema: str) -> DataFrame:
@@ -191,7 +192,7 @@ class Queries:
         if known is not None:
             depths = self._frame.select(*by, "k")
             lists = ["slice(neighbor_ids, 1, k)", "slice(dists, 1, k)"]
-            partial = partial.union(known.join(depths.hint("shuffle_hash"), by).selectExpr(*by, "k", *lists))
+            partial = partial.union(known.join(depths.hint("merge"), by).selectExpr(*by, "k", *lists))
         return merge_lists(partial, by)
 
 

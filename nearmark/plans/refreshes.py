@@ -26,7 +26,7 @@ def refresh(store: FileStore, target: BenchmarkFolder, root: str = "", k: int =
     due = with_columns(
         datasets.where(f"{catalog.sound('base', 'query')} AND base.dim = query.dim AND ({stale})"),
         file_path=r"regexp_replace(base.file_path, r'base\.[fb]vecs\z', 'groundtruth.ivecs')",
-        signature=signature("base", "query", str(k)),
+        signature=signature("base", "query", "gt", str(k)),
     )
     searches = pin_searches(due)
     target.write_ground_truth(store, searches, k)

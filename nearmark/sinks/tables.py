@@ -13,6 +13,7 @@ from nearmark.runtime import no_rows
 from nearmark.storage import Folder
 
 COMMIT_MARKER = "_COMMITTED"
+BASIS_MARKER = "_BASIS_"
 UPSERTS_PER_SNAPSHOT = 16
 
 
@@ -66,6 +67,15 @@ class VersionedTable:
         ranked = with_columns(rows.selectExpr("*", f"{age} AS age"), age=f"row_number() {over(self._keys, 'age DESC')}")
         return ranked.where("age = 1").drop("age")
 
+    def insist_on(self, basis: str) -> None:
+        """Tie a table that is built up step by step to the ``basis`` of its first step."""
+        marker = f"{BASIS_MARKER}{basis}"
+        found = [entry.base_name for entry in self.folder.entries() if entry.base_name.startswith(BASIS_MARKER)]
+        if not found:
+            self.folder.touch(marker)
+        elif found != [marker]:
+            raise ValueError(f"{self.folder.uri} was begun with other inputs or settings; use a new folder")
+
     def holds_exactly(self, rows: DataFrame) -> bool:
         """Whether the table has been written and consists of just these rows."""
         if not self.versions():

@@ -94,6 +94,8 @@ def word_vectors(parsed: DataFrame, shapes: Pinned, labels: list[str]) -> DataFr
 
 def read_words(lines: DataFrame, headed: bool, max_vectors: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The :func:`word_vectors` of every ``file_path``, and the files that have no dimension."""
+    if max_vectors is not None and max_vectors < 1:
+        raise ValueError(f"max_vectors must be positive, not {max_vectors}")
     parsed = pin(parse_lines(lines)).frame
     shapes = pin(text_shapes(file_openings(parsed), str(headed), "NULL" if max_vectors is None else str(max_vectors)))
     unreadable = shapes.frame.where("dim IS NULL").selectExpr("file_path", "'no_dimension' AS problem")

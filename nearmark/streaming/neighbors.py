@@ -27,7 +27,11 @@ MERGED_HITS = (
 
 
 def maintain_ground_truth(arrivals: DataFrame, queries: search.Queries, table: VersionedTable) -> DataStreamWriter:
-    """Search each batch of usable base vectors, and only that batch, and merge its hits into ``table``."""
+    """Search each batch of usable base vectors, and only that batch, and merge its hits into ``table``.
+
+    The queries must stay the same, since a new one would have missed the earlier batches.
+    """
+    table.insist_on(str(queries.checksum))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(queries.nearest(batch, known=table.read()), batch_id)

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Results must not depend on the session's time zone.
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
         # Tiny jobs end before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    with SparkSession.builder.master("local[4]").config(map=settings).getOrCreate() as session:
+    with SparkSession.builder.master("local[*]").config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

@@ -183,11 +183,13 @@ def test_ladder_writes_ids_and_distances_for_every_size(spark, tmp_path):
         assert dists[1].tolist() == distances(points[ids[1]], points[1]).tolist()
 
 
-def test_extending_twice_changes_nothing(spark, tmp_path):
+def test_extending_twice_changes_nothing_and_other_queries_are_refused(spark, tmp_path):
     tables = collection_tables(tmp_path / "tables")
     first, second = (rows_of(ground_truth.extend_ground_truth(spark, tables, tmp_path / "out")) for _ in range(2))
     assert {row[-1] is None for row in first} == {True, False}
     assert_same_rows(second, first)
+    with pytest.raises(ValueError, match="other inputs"):
+        ground_truth.extend_ground_truth(spark, collection_tables(tmp_path / "moved", POINTS + 1), tmp_path / "out")
 
 
 def test_quantizer_saves_its_codebook_and_every_vectors_cell(spark, tmp_path):
