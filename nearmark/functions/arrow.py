@@ -28,6 +28,9 @@ def _whole(column: Column) -> pa.Array:
 
 def to_matrix(lists: Column) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
+    shortest, longest = pc.min_max(pc.list_value_length(lists)).as_py().values()
+    if shortest != longest:
+        raise ValueError(f"Vectors that belong together have from {shortest} to {longest} components")
     return _whole(pc.list_flatten(lists)).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 

@@ -70,7 +70,11 @@ class ScoreEstimates:
 
     def __init__(self, queries: np.ndarray, base: np.ndarray, metric: str = "l2", *, double: bool = False):
         dim = base.shape[1]
-        largest = max(queries.max(), -queries.min(), base.max(), -base.min())
+        largest = np.max([queries.max(), -queries.min(), base.max(), -base.min()])
+        if queries.shape[1] != dim:
+            raise ValueError(f"Cannot compare vectors of {queries.shape[1]} and {dim} components")
+        if not np.isfinite(largest):
+            raise ValueError("Cannot compare vectors with null, NaN or infinite components")
         double = double or largest > LARGEST_SINGLE_VALUE or dim > LARGEST_SINGLE_DIM
         precision = np.finfo(np.float64 if double else np.float32)
         self._relative_error = 8 * (dim + 2) * float(precision.eps)

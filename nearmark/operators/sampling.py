@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from nearmark.functions.centroids import SAMPLE_BYTES, in_sample
 from nearmark.functions.sql import aggregate, over, with_columns
@@ -32,6 +33,8 @@ def draw_ids(
     quota = f"least({size}, {fewer})"
     if size > LARGEST_PARTIAL_RANK:
         return _draw_many(rows, keys, id_column, quota, seed)
+    if not keys:
+        return rows.select(id_column).distinct().orderBy(F.expr(_lot(id_column, seed))).limit(size)
     ranked = with_columns(rows.select(*keys, id_column), place=f"dense_rank() {over(keys, _lot(id_column, seed))}")
     return ranked.where(f"place <= {size} AND place <= {quota}").select(*keys, id_column).distinct()
 

@@ -142,9 +142,8 @@ def build_from_embeddings(
     """
     table = read_table(spark, tables, "embeddings")
     dim = aggregate(table.where("array_size(embedding) > 0"), [], dim="min_by(size(embedding), vec_id)").first().dim
-    vectors = table.where(is_usable("embedding", str(dim or 0))).selectExpr(
-        "'embeddings' AS dataset", "vec_id AS row_id", "embedding"
-    )
-    sides = assign_roles(vectors, pin(draw_ids(vectors, ["dataset"], "row_id", num_queries, seed)))
+    vectors = table.where(is_usable("embedding", str(dim or 0))).withColumnRenamed("vec_id", "row_id")
+    drawn = pin(draw_ids(vectors, [], "row_id", num_queries, seed))
+    sides = with_columns(assign_roles(vectors, drawn), dataset="'embeddings'")
     target = BenchmarkFolder(spark, output_folder(spark, output, "benchmarks"))
     return ranked(target.neighbor_lists(publish_benchmarks(sides, target, k))).drop("dataset")

@@ -1,12 +1,14 @@
 """The in-task distance helpers against direct computation."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from nearmark.functions import distances as kernel
+from nearmark.functions.arrow import to_matrix
 from tests.brute_force import distances
 
 COMPONENTS = st.sampled_from(
@@ -59,6 +61,13 @@ def test_centroids_are_ordered_by_exact_distance_and_then_by_number(blocks):
     assert kernel.nearest_first(points, centroids, 3).tolist() == order[:, :3].tolist()
 
 
+@pytest.mark.parametrize("lists", [[[1, 2], [np.nan, 0]], [[1, None]], [[1], [2]], [[1], [2, 3, 4]]])
+def test_vectors_that_cannot_be_compared_are_an_error(lists):
+    with pytest.raises(ValueError, match="components"):
+        base = to_matrix(pa.array(lists, pa.list_(pa.float32())))
+        list(kernel.close_pairs(np.zeros((1, 2), np.float32), base, 1))
+
+
 def test_best_of_drops_repeated_ids_and_breaks_ties_by_id():
     ids, scores = kernel.best_of(np.array([[7, 3, 7, -1, 5]]), np.array([[1.0, 1.0, 1.0, np.inf, 2.0]]), 4)
     assert ids[0, :3].tolist() == [3, 7, 5] and scores.tolist() == [[1.0, 1.0, 2.0, np.inf]]
