@@ -103,10 +103,9 @@ def audit_all(store: FileStore, verified: Pinned) -> DataFrame:
     datasets = verified.frame.where("status = 'OK'")
     answers = pin(_stored_answers(store, datasets)).frame
     base = store.read(requests_for(datasets, "base"))
-    pairs = pin(answers.selectExpr(*QUERY, "posexplode(stored_ids) AS (place, vec_id)"))
-    named = decode(base, ["dataset"]).join(pairs.as_lookup(), ["dataset", "vec_id"], "left_semi")
+    pairs = answers.selectExpr(*QUERY, "posexplode(stored_ids) AS (place, vec_id)")
     stored_dists = ordered_list(f"coalesce(dist, {INFINITY})", "place")
-    measured = aggregate(score_pairs(pairs.frame, named, answers), QUERY, stored_dists=stored_dists)
+    measured = aggregate(score_pairs(pairs, decode(base, ["dataset"]), answers), QUERY, stored_dists=stored_dists)
     compared = _with_truth(answers, base).join(measured.hint("merge"), list(QUERY))
     return compared.selectExpr(
         "*",

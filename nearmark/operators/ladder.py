@@ -1,41 +1,42 @@
-"""Ground truth for a ladder of leading subsets, at the cost of one search of the whole base."""
+"""Ground truth for a ladder of leading subsets, at the cost of one search of the whole base.
+
+The rows that each rung adds are searched once, and their neighbours count for that rung and all
+above it. The base stays in place under its own ids; only the neighbours are given positions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from nearmark.functions.sql import with_columns
+from nearmark.functions.sql import aggregate, with_columns
 from nearmark.operators.ordering import Numbering
-from nearmark.operators.search import QUERY, merge_lists, nearest_lists
+from nearmark.operators.search import QUERY, nearest_lists, ranked
+from nearmark.runtime import pin
 
 SUBSET = ["dataset", "subset_size"]
-# The smallest subset has 10^2 rows.
-FIRST_RUNG = 2
+# Rung r, counted from 1, adds the rows from position RUNG_STARTS[r - 1] up to RUNG_STARTS[r].
+RUNG_STARTS = (0, *(10**exponent for exponent in range(2, 19)))
 
 
-def _rung(position: str) -> str:
-    """The exponent of the smallest power of ten above ``position``, which is its digit count."""
-    return f"greatest(length(string({position})), {FIRST_RUNG})"
+def _neighbors_by_rung(base: DataFrame, queries: DataFrame, ids: DataFrame, k: int) -> DataFrame:
+    starts = aggregate(ids.where(f"position IN {RUNG_STARTS}"), ["dataset"], first_ids="collect_list(vec_id)")
+    ladders = pin(starts).as_lookup()
+    sides = (
+        with_columns(base.join(ladders, "dataset"), rung="size(filter(first_ids, id -> id <= vec_id))"),
+        queries.join(ladders, "dataset").selectExpr("*", "explode(sequence(1, size(first_ids))) AS rung"),
+    )
+    stretches = (with_columns(side, stretch="concat(rung, ':', dataset)") for side in sides)
+    return ranked(nearest_lists(*stretches, k, within="stretch", by=[*QUERY, "rung"]))
 
 
 def ladder_lists(base: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Each query's nearest positions among the first 100, 1,000, ... base rows and among all.
-
-    The rows that a rung adds are searched once, and their lists count for that rung and all above.
-    """
-    numbering, stretch = Numbering(base, ["dataset"], "vec_id"), "concat(rung, ':', dataset)"
-    placed = with_columns(numbering.place(base, "vec_id"), rung=_rung("vec_id"))
-    asked = queries.join(numbering.sizes(), "dataset").selectExpr(
-        "*", f"explode(sequence({FIRST_RUNG}, {_rung('total - 1')})) AS rung"
-    )
-    added = nearest_lists(
-        with_columns(placed, stretch=stretch),
-        with_columns(asked, stretch=stretch),
-        k,
-        within="stretch",
-        by=[*QUERY, "total", "rung"],
-    )
-    lifted = added.selectExpr("*", f"explode(sequence(rung, {_rung('total - 1')})) AS upper_rung")
-    return merge_lists(
-        with_columns(lifted, subset_size="least(bigint(pow(10, upper_rung)), total)", k=str(k)), [*SUBSET, "query_id"]
+    """Each query's nearest positions among the first 100, 1,000, ... base rows and among all."""
+    ids = Numbering(base, ["dataset"], "vec_id").ids("position")
+    found = pin(_neighbors_by_rung(base, queries, ids, k).withColumnRenamed("neighbor_id", "vec_id"))
+    larger_rungs = f"filter(array{RUNG_STARTS}, (size, place) -> place >= rung AND size < total)"
+    in_subsets = ids.join(found.as_lookup(), ["vec_id", "dataset"]).selectExpr(
+        "*", f"explode(array_append({larger_rungs}, total)) AS subset_size"
     )
+    best = f"slice(sort_array(collect_list(struct(dist, position))), 1, {k})"
+    lists = aggregate(in_subsets, [*SUBSET, "query_id"], best=best)
+    return lists.selectExpr(*SUBSET, "query_id", "best.position AS neighbor_ids", "best.dist AS dists")

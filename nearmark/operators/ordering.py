@@ -61,10 +61,6 @@ class Numbering:
         self._spans = pin(spans, n_ids="sum(span_rows)", busiest_span="max(deliveries)")
         self._starts = running_total(self._spans, keys, "span", "span_rows", 64 - SPAN_BITS)
 
-    def sizes(self) -> DataFrame:
-        """Each group's number of ids, as ``total``, ready to be joined."""
-        return self._spans.as_lookup(aggregate(self._spans.frame, self._keys, total="sum(span_rows)"))
-
     def ids(self, name: str) -> DataFrame:
         """The keys, every id, its position as column ``name`` and its group's ``total``."""
         set_bits = "filter(sequence(64 * w.word, 64 * w.word + 63), (id, bit) -> getbit(w.mask, bit) = 1)"

@@ -26,16 +26,13 @@ def exclude(vectors: DataFrame, ids: DataFrame) -> DataFrame:
 def score_pairs(pairs: DataFrame, base: DataFrame, queries: DataFrame) -> DataFrame:
     """Add the squared distance ``dist`` to each pair whose query and base row exist.
 
-    The distance is null unless both vectors are finite and equally long. Base vectors meet the
-    pairs in a shuffle on the id, after which queries are looked up in place if they are few.
+    The distance is null unless both vectors are finite and equally long. The named base vectors
+    meet the pairs in a shuffle on the id, and queries are then looked up in place if they are few.
     """
-
-    def side(vectors: DataFrame, id_column: str, name: str) -> DataFrame:
-        finite = f"IF({is_finite('embedding')}, embedding, NULL) AS {name}"
-        return once(vectors.selectExpr(id_column, "dataset", finite), id_column)
-
-    resolved = pairs.hint("merge").join(side(base, "vec_id", "base_vector"), ROW)
-    resolved = resolved.join(pin(side(queries, "query_id", "query_vector")).as_lookup(), list(QUERY))
+    finite = f"IF({is_finite('embedding')}, embedding, NULL)"
+    named = gather(base, pairs).selectExpr(*ROW, f"{finite} AS base_vector")
+    asked = pin(once(queries, "query_id").selectExpr(*QUERY, f"{finite} AS query_vector"))
+    resolved = pairs.join(named.hint("merge"), ROW).join(asked.as_lookup(), list(QUERY))
     dist = f"IF(array_size(query_vector) = array_size(base_vector), {squared_l2('query_vector', 'base_vector')}, NULL)"
     return resolved.selectExpr(*pairs.columns, f"{dist} AS dist")
 

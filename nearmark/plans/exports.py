@@ -17,10 +17,12 @@ from nearmark.runtime import Pinned, output_folder, pin
 from nearmark.sinks.benchmarks import OUTPUT, BenchmarkFolder, plan_searches
 from nearmark.sinks.reports import report
 from nearmark.sinks.vector_files import read_back, write_files, write_or_report
-from nearmark.sources.slabs import decode, encode, split_records
+from nearmark.sources.slabs import encode, split_records, stored_neighbors
 from nearmark.sources.tables import read_table
 from nearmark.storage import Folder
 
+SIDE = ["dataset", "role"]
+
 
 def _export(rows: DataFrame, origins: DataFrame, layout: str, folder: Folder) -> DataFrame:
     """Write each group's ``embedding`` values to a file of its own by ``record_no``, and read them back.
@@ -73,6 +75,21 @@ def write_ivecs(spark: SparkSession, tables: str, output: str | None = None, k:
     return _export(numbering.place(lists, "record_no"), origins, "ivecs", output_folder(spark, output, "export"))
 
 
+def _plan_sides(ids: DataFrame) -> Pinned:
+    """The base and query file of each dataset that has both, from every row's ``dim`` and ``digest``."""
+    sides = aggregate(ids.distinct(), SIDE, dim="bigint(max(dim))", n_rows="count(*)", checksum="bit_xor(digest)")
+    paired = with_columns(sides, n_sides=f"count(*) {over(['dataset'])}", layout="'fvecs'").where("n_sides = 2")
+    path = dataset_file("dataset", "role", "layout")
+    return pin(with_columns(paired, file_path=path, signature=signature("n_rows", "checksum")))
+
+
+def _write_sides(vectors: DataFrame, ids: DataFrame, due: Pinned, folder: Folder) -> None:
+    if due.rows:
+        numbered = Numbering(ids, SIDE, "row_id").place(vectors.join(due.as_lookup(), SIDE, "left_semi"), "vec_id")
+        slabs = encode(numbered.select(*SIDE, "vec_id", "embedding"), "fvecs")
+        write_files(slabs.join(due.as_lookup().select(*SIDE, *OUTPUT, "n_rows"), SIDE), folder)
+
+
 def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, k: int = DEFAULT_DEPTH) -> Pinned:
     """Make a validated benchmark folder of each dataset that has vectors in both roles.
 
@@ -80,37 +97,15 @@ def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, k: int = DEF
     ``embedding``. A file's signature is a checksum of its rows, so a rerun rewrites exactly what
     has changed. Returns the datasets' searches, which name their ground-truth files.
     """
-    digests = vectors.selectExpr(
-        "row_id", "dataset", "role", "size(embedding) AS dim", "xxhash64(row_id, embedding) AS digest"
-    )
-    digests = pin(digests).frame
-    sides = aggregate(
-        digests.distinct(), ["dataset", "role"], dim="bigint(max(dim))", n_rows="count(*)", digest="bit_xor(digest)"
-    )
-    files = pin(
-        with_columns(sides, n_sides=f"count(*) {over(['dataset'])}", layout="'fvecs'")
-        .where("n_sides = 2")
-        .selectExpr(
-            "*",
-            f"{dataset_file('dataset', 'role', 'layout')} AS file_path",
-            f"{signature('n_rows', 'digest')} AS signature",
-        )
-    )
-    _write_sides(vectors, digests, target.unfinished(files), target.folder)
+    ids = pin(vectors.selectExpr(*SIDE, "row_id", "size(embedding) AS dim", "xxhash64(row_id, embedding) AS digest"))
+    files = _plan_sides(ids.frame)
+    _write_sides(vectors, ids.frame, target.unfinished(files), target.folder)
     searches = plan_searches(files.frame, k)
     target.write_ground_truth(target.store, searches, k)
     validate(target.store, target.folder)
     return searches
 
 
-def _write_sides(vectors: DataFrame, ids: DataFrame, due: Pinned, folder: Folder) -> None:
-    if due.rows:
-        side = ["dataset", "role"]
-        numbered = Numbering(ids, side, "row_id").place(vectors.join(due.as_lookup(), side, "left_semi"), "vec_id")
-        slabs = encode(numbered.select(*side, "vec_id", "embedding"), "fvecs")
-        write_files(slabs.join(due.as_lookup().select(*side, *OUTPUT, "n_rows"), side), folder)
-
-
 def export_benchmark(spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH) -> DataFrame:
     """Publish the stored base and query tables as benchmarks; returns the ground truth as read back.
 
@@ -120,12 +115,7 @@ def export_benchmark(spark: SparkSession, tables: str, output: str | None = None
     vectors = usable(vectors_by_role(spark, tables, "base", "query"), read_table(spark, tables, "vector_sets"))
     searches = publish_benchmarks(vectors.select("dataset", "role", "row_id", "embedding"), target, k)
     truths = searches.frame.selectExpr("dataset", "file_path", "'ivecs' AS layout", f"{k}L AS dim", "query.n_rows")
-    ids = decode(target.store.read(truths), ["dataset"], "int").selectExpr(
-        "dataset", "vec_id", "posexplode(embedding) AS (place, id)"
-    )
-    return ids.where("id >= 0").selectExpr(
-        "dataset", "vec_id AS query_id", "place + 1 AS rank", "bigint(id) AS neighbor_id"
-    )
+    return stored_neighbors(target.store.read(truths), ["dataset"]).where("neighbor_id >= 0")
 
 
 def build_from_embeddings(

@@ -1,4 +1,7 @@
-"""Jobs that load and inspect stored binary files. A row's id is its position in its file."""
+"""Jobs that load and inspect stored binary files. A row's id is its position in its file.
+
+Files that cannot be read do not stop a scan. They are listed in a report in the output folder.
+"""
 
 from __future__ import annotations
 
@@ -23,26 +26,24 @@ def readable_files(store: FileStore, folder: Folder, layout: str = BY_EXTENSION)
     return files.where("problem IS NULL").select(*REQUEST)
 
 
-def _scan(spark: SparkSession, tables: str, output: str | None, layout: str, element: str) -> DataFrame:
+def _slabs(spark: SparkSession, tables: str, output: str | None, layout: str) -> DataFrame:
     store = BlockStore.open(spark, tables, f"{BY_EXTENSION} = '{layout}'")
-    return decode(store.read(readable_files(store, output_folder(spark, output, "scan"))), ["file_path"], element)
+    return store.read(readable_files(store, output_folder(spark, output, "scan")))
 
 
 def scan_fvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The vectors of every sound fvecs file."""
-    return _scan(spark, tables, output, "fvecs", "float")
+    return decode(_slabs(spark, tables, output, "fvecs"), ["file_path"])
 
 
 def scan_bvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The vectors of every sound bvecs file, as ``smallint`` because Spark's bytes are signed."""
-    return _scan(spark, tables, output, "bvecs", "smallint")
+    return decode(_slabs(spark, tables, output, "bvecs"), ["file_path"], "smallint")
 
 
 def scan_ivecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One row for each id in every sound ivecs file, with its place in the list as ``rank``."""
-    lists = _scan(spark, tables, output, "ivecs", "int")
-    entries = lists.selectExpr("file_path", "vec_id", "posexplode(embedding) AS (place, id)")
-    return entries.selectExpr("file_path", "vec_id AS query_id", "place + 1 AS rank", "bigint(id) AS neighbor_id")
+    return stored_neighbors(_slabs(spark, tables, output, "ivecs"), ["file_path"])
 
 
 def scan_shard_folders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -73,6 +73,12 @@ def decode(slabs: DataFrame, labels: Sequence[str], element: str = "float") -> D
     return _only(slabs, labels).mapInArrow(task, schema)
 
 
+def stored_neighbors(slabs: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """One row per id in slabs of ground truth: ``labels``, ``query_id``, ``rank`` from 1 and ``neighbor_id``."""
+    ids = decode(slabs, labels, "int").selectExpr(*labels, "vec_id", "posexplode(embedding) AS (place, id)")
+    return ids.selectExpr(*labels, "vec_id AS query_id", "place + 1 AS rank", "bigint(id) AS neighbor_id")
+
+
 def split_records(slabs: DataFrame, labels: Sequence[str]) -> DataFrame:
     """One row per record: ``labels``, ``vec_id`` and its bytes, header included, as ``record``."""
 

@@ -16,6 +16,7 @@ from pyarrow import fs as arrow_fs
 from pyarrow.fs import FileInfo, FileSelector, FileType
 
 RENAME_THREADS = 16
+SHARD_NAME = re.compile(r"part-\d{8}\.[fbi]vecs", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,8 @@ class VectorFile:
         if info.type != FileType.Directory:
             return [info] if info.is_file else []
         entries = self.fs.get_file_info(FileSelector(self.path))
-        return sorted((e for e in entries if e.base_name.startswith("part-")), key=lambda e: e.path)
+        shards = (entry for entry in entries if SHARD_NAME.fullmatch(entry.base_name))
+        return sorted(shards, key=lambda entry: entry.path)
 
     def _manifest_path(self) -> str:
         parent, name = posixpath.split(self.path)

@@ -1,6 +1,7 @@
 """Reading and writing real files. Damaged content is made up for the tests."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -103,6 +104,13 @@ def test_shards_join_to_the_file_whether_it_is_rewritten_or_shrinks(spark, tmp_p
     assert_same_rows(files.read_vectors(spark, target), list(enumerate(rows[:30].tolist())))
 
 
+def test_other_files_in_a_target_folder_are_left_alone(spark, tmp_path):
+    foreign = Path(put(tmp_path / "out.fvecs/part-of-something-else", b"keep"))
+    files.write_vectors(vectors(spark, "base", [[1, 2]]), tmp_path / "out.fvecs")
+    assert foreign.read_bytes() == b"keep"
+    assert_same_rows(files.read_vectors(spark, tmp_path / "out.fvecs"), [(0, [1, 2])])
+
+
 def test_plain_file_stays_plain_when_it_outgrows_a_shard(spark, tmp_path, configure):
     configure({SHARD_SIZE_SETTING: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     rows, target = np.arange(90).reshape(30, 3), put(tmp_path / "out.fvecs", b"older")
