@@ -41,7 +41,8 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
         recipes = spark.read.json(Folder.at(args.recipes).uri, SCHEMAS["recipes"], mode="FAILFAST")
         downloads = FolderDownloads(spark, args.sources)
     else:
-        recipes, downloads = read_table(spark, args.sources, "recipes"), TableDownloads(spark, args.sources)
+        recipes = read_table(spark, args.sources, "recipes")
+        downloads = TableDownloads(spark, args.sources)
     chosen = choose(recipes, names=args.only)
     if args.only and (unknown := set(args.only) - {row.dataset for row in chosen.select("dataset").collect()}):
         raise ValueError(f"There is no recipe for {', '.join(sorted(unknown))}")
@@ -53,7 +54,8 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check every dataset folder; fails if one has an error or there is none."""
-    store, reports = FolderStore(spark, args.folder), output_folder(spark, args.report, "validation")
+    store = FolderStore(spark, args.folder)
+    reports = output_folder(spark, args.report, "validation")
     verdict = validation.validate(store, reports, audited_queries=args.audit, metric=args.metric)
     _show(verdict.frame, "status", "dataset")
     return int(not verdict.measures["passed"])
@@ -112,7 +114,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nearmark", description="Build and audit nearest-neighbour benchmarks.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    depth, draw = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    depth = argparse.ArgumentParser(add_help=False)
+    draw = argparse.ArgumentParser(add_help=False)
     depth.add_argument("-k", type=int, default=DEFAULT_DEPTH, help="neighbours per query (default %(default)s)")
     draw.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of holdouts (default %(default)s)")
     draw.add_argument("--sampler", choices=SAMPLERS, default=SAMPLERS[0], help="how queries are drawn")

@@ -174,7 +174,10 @@ def write_ground_truth(
     spark: SparkSession, base: str, queries: str, target: str, k: int = DEFAULT_DEPTH, metric: str = "l2"
 ) -> None:
     """Write, as ivecs padded with -1, the positions of each query's ``k`` best base rows."""
-    searched, asked = Collection.open(spark, base), Collection.open(spark, queries)
+    if _extension(target) != "ivecs":
+        raise ValueError(f"Cannot write {target}: ground truth needs the extension ivecs")
+    searched = Collection.open(spark, base)
+    asked = Collection.open(spark, queries)
     if searched.dim != asked.dim:
         raise ValueError(f"The base has {searched.dim} dimensions and the queries have {asked.dim}")
     rows = decode(asked.slabs, ["dataset"]).where(has_score("embedding", repr(metric)))

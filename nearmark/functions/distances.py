@@ -36,7 +36,8 @@ def exact_scores(
     left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray, metric: str = "l2"
 ) -> np.ndarray:
     """The score of each pair of rows, worked out in portions that stay in the cache."""
-    scores, step = np.empty(len(left_rows)), max(1, RESCORED_COMPONENTS // left.shape[1])
+    scores = np.empty(len(left_rows))
+    step = max(1, RESCORED_COMPONENTS // left.shape[1])
     for start in range(0, len(scores), step):
         part = slice(start, start + step)
         a, b = left.take(left_rows[part], 0), right.take(right_rows[part], 0)
@@ -179,9 +180,11 @@ def roughly_nearest_first(points: np.ndarray, centroids: np.ndarray, count: int)
 def nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Like :func:`nearest_first` for one centroid, but only close calls are scored exactly."""
     estimates = ScoreEstimates(points, centroids)
-    cells, close_call = np.empty(len(points), np.int32), np.empty(len(points), bool)
+    cells = np.empty(len(points), np.int32)
+    close_call = np.empty(len(points), bool)
     for rows, tile in estimates.tiles():
-        entries, row_starts = tile.reshape(-1), np.arange(0, tile.size, len(centroids))
+        entries = tile.reshape(-1)
+        row_starts = np.arange(0, tile.size, len(centroids))
         cells[rows] = tile.argmin(axis=1)
         best = entries[row_starts + cells[rows]] + estimates.shift[rows]
         entries[row_starts + cells[rows]] = np.inf
@@ -202,7 +205,8 @@ def side_by_side(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
     counts = np.diff(starts, append=len(rows))
     filled = np.arange(counts.max()) < counts[:, None]
-    padded_ids, padded_scores = np.full(filled.shape, -1), np.full(filled.shape, np.inf)
+    padded_ids = np.full(filled.shape, -1)
+    padded_scores = np.full(filled.shape, np.inf)
     padded_ids[filled], padded_scores[filled] = ids, scores
     return rows[starts], padded_ids, padded_scores
 

@@ -29,7 +29,8 @@ ROUTERS = "cell bigint, child int, centroid array<double>, known_rows bigint, pr
 
 def _fit_router(sample: pa.Table, k: int, miss: float) -> pa.Table:
     sides = dict(arrow.groups(sample.sort_by("id"), "is_query"))
-    points, queries = arrow.to_matrix(sides[False]["embedding"]), arrow.to_matrix(sides[True]["embedding"])
+    points = arrow.to_matrix(sides[False]["embedding"])
+    queries = arrow.to_matrix(sides[True]["embedding"])
     router = Router.fit(
         points, queries, sample["children"][0].as_py(), k * len(points) / sample["n_base"][0].as_py(), miss
     )

@@ -32,7 +32,8 @@ class _SmallestDistances(BlockTask):
     SCHEMA = "dataset string, query_id bigint, dist double, n bigint, dist_sum double"
 
     def __init__(self, queries: pa.Table):
-        self._queries, self._vectors = queries, arrow.to_matrix(queries["embedding"])
+        self._queries = queries
+        self._vectors = arrow.to_matrix(queries["embedding"])
         self._k = queries["k"][0].as_py()
         self._bounds = np.full(len(queries), np.inf)
         self._tally = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
@@ -54,7 +55,9 @@ class _SmallestDistances(BlockTask):
         rows, dists, counts = map(np.concatenate, zip(self._tally, *found))
         order = np.lexsort((dists, rows))
         starts = np.flatnonzero((np.diff(rows[order], prepend=-1) != 0) | (np.diff(dists[order], prepend=-1) != 0))
-        rows, dists, counts = rows[order[starts]], dists[order[starts]], np.add.reduceat(counts[order], starts)
+        rows = rows[order[starts]]
+        dists = dists[order[starts]]
+        counts = np.add.reduceat(counts[order], starts)
         places = arrow.places_in_runs(np.bincount(rows))
         self._bounds[rows[places == self._k - 1]] = dists[places == self._k - 1]
         self._tally = tuple(column[places < self._k] for column in (rows, dists, counts))
@@ -126,7 +129,8 @@ class _DistanceSummary(BlockTask):
     """
 
     def __init__(self, queries: pa.Table):
-        self._queries, self._vectors = queries, arrow.to_matrix(queries["embedding"])
+        self._queries = queries
+        self._vectors = arrow.to_matrix(queries["embedding"])
         self._summaries = []
 
     def add(self, block: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,8 @@ FEWEST_ROWS_PER_CELL = 4
 
 def _fit_indexes(sample: pa.Table, cell_counts: Sequence[int]) -> pa.Table:
     """Centroids for each count that the sample can support. One cell, a full scan, always can."""
-    points, indexes = arrow.to_matrix(sample.sort_by("vec_id")["embedding"]), []
+    points = arrow.to_matrix(sample.sort_by("vec_id")["embedding"])
+    indexes = []
     for count in sorted({1, *(count for count in cell_counts if count * FEWEST_ROWS_PER_CELL <= len(points))}):
         centroids = fit_sample(points, count, tolerance=0.01)
         if len(centroids) == count:
@@ -82,7 +83,8 @@ class _Probe(_IndexTask):
 def _visits(base: DataFrame, queries: DataFrame, indexes: Pinned, k: int) -> DataFrame:
     """Per index and query, every cell in probing order with its ``n_rows`` and true neighbours ``n_hits``."""
     assigned = map_with_side(base.select("dataset", "vec_id", "embedding"), indexes, _Assign, _Assign.SCHEMA)
-    members, in_cells = pin(once(assigned)).frame, "inline(arrays_zip(n_cells, cell))"
+    members = pin(once(assigned)).frame
+    in_cells = "inline(arrays_zip(n_cells, cell))"
     sizes = aggregate(members.selectExpr("dataset", in_cells), [*INDEX, "cell"], n_rows="count(*)")
     truth = pin(nearest_lists(base, queries, k).selectExpr(*QUERY, "explode(neighbor_ids) AS vec_id"))
     homes = members.join(truth.as_lookup(), ["dataset", "vec_id"]).selectExpr(*QUERY, in_cells)

@@ -80,7 +80,8 @@ class Numbering:
         Rows with the same id are taken for copies, and one of them stays. They come out in runs of
         consecutive positions. ``limit``, SQL over the keys and ``total``, keeps only that many.
         """
-        starts, span_keys = self._starts.drop("words", "span_rows", "deliveries"), ["span", *self._keys]
+        starts = self._starts.drop("words", "span_rows", "deliveries")
+        span_keys = ["span", *self._keys]
         if limit is not None:
             starts = starts.where(f"before < {limit}")
         in_span = over(span_keys, self._order)

@@ -32,9 +32,13 @@ def _other_children_in_reach(router: Router, queries: pa.Table) -> pa.ListArray:
 
     With squared distances a and b to two centroids that are g apart, the border is (b - a) / 2g away.
     """
-    points, radii, centroids = arrow.to_matrix(queries["embedding"]), queries["radius"].to_numpy(), router.centroids
+    points = arrow.to_matrix(queries["embedding"])
+    radii = queries["radius"].to_numpy()
+    centroids = router.centroids
     gaps = np.sqrt([squared_norms(centroids - centroid) for centroid in centroids])
-    homes, estimates, lists = nearest_centroid(points, centroids), ScoreEstimates(points, centroids, double=True), []
+    homes = nearest_centroid(points, centroids)
+    estimates = ScoreEstimates(points, centroids, double=True)
+    lists = []
     for rows, tile in estimates.tiles():
         children = np.broadcast_to(np.arange(len(centroids), dtype=np.int32), tile.shape)
         is_home, radius = children == homes[rows, None], radii[rows, None]

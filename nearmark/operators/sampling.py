@@ -41,7 +41,8 @@ def draw_ids(
 
 def _draw_many(rows: DataFrame, keys: Sequence[str], id_column: str, quota: str, seed: int) -> DataFrame:
     """Count ids in 4,096 buckets by their first hash digits, and rank only within the leading buckets."""
-    bucket_keys, bucket = ["bucket", *keys], f"int(conv(left({_lot(id_column, seed)}, {BUCKET_DIGITS}), 16, 10))"
+    bucket_keys = ["bucket", *keys]
+    bucket = f"int(conv(left({_lot(id_column, seed)}, {BUCKET_DIGITS}), 16, 10))"
     # Declaring the bucket non-null spares the join a filter that would hash every id again.
     ids = rows.selectExpr(*keys, id_column, f"coalesce({bucket}, 0) AS bucket").distinct()
     before = f"sum(bucket_ids) {over(keys, 'bucket')} - bucket_ids"

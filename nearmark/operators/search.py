@@ -74,8 +74,11 @@ class TopK(BlockTask):
     """Keeps each query's best base rows over all blocks that a task sees."""
 
     def __init__(self, queries: pa.Table, by: Sequence[str]):
-        self.queries, self.k = arrow.to_matrix(queries["embedding"]), pc.max(queries["k"]).as_py()
-        self._by, self._metric, self._radii = by, queries["metric"][0].as_py(), queries["radius"].to_numpy()
+        self.queries = arrow.to_matrix(queries["embedding"])
+        self.k = pc.max(queries["k"]).as_py()
+        self._by = by
+        self._metric = queries["metric"][0].as_py()
+        self._radii = queries["radius"].to_numpy()
         shape = (len(queries), self.k)
         self._best = _Lists(queries, np.full(shape, -1), np.full(shape, np.inf))
 
@@ -161,8 +164,12 @@ class Queries:
             raise ValueError(f"k must be positive, not {k}")
         if metric is not None and metric not in METRICS:
             raise ValueError(f"metric must be one of {METRICS}, not {metric!r}")
-        self._within, self._by, self.tiled, self._top_k = within, list(by), tiled, top_k
-        depth, measure = f"int({k or 'k'}) AS k", "metric" if metric is None else f"'{metric}' AS metric"
+        self._within = within
+        self._by = list(by)
+        self.tiled = tiled
+        self._top_k = top_k
+        depth = f"int({k or 'k'}) AS k"
+        measure = "metric" if metric is None else f"'{metric}' AS metric"
         self._frame = queries.selectExpr(
             *dict.fromkeys([within, *by, "embedding", depth, measure]), f"{radius} AS radius"
         )
@@ -171,7 +178,9 @@ class Queries:
         if not tiled:
             every_column = f"xxhash64({', '.join(self._frame.columns)})"
             measured = pin(self._frame, memory=f"sum({self._memory})", checksum=f"bit_xor({every_column})")
-            self._frame, self.count, self.checksum = measured.frame, measured.rows, measured.measures["checksum"]
+            self._frame = measured.frame
+            self.count = measured.rows
+            self.checksum = measured.measures["checksum"]
             self.tiled = measured.measures["memory"] > broadcast_limit(queries.sparkSession)
 
     def compare(self, base: DataFrame, start: TaskFactory, schema: str) -> DataFrame:

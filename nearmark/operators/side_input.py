@@ -55,9 +55,11 @@ def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, sch
     The number of tasks follows the cluster and not the data, and so does the volume of what the
     tasks gather.
     """
-    spark, block_bytes = rows.sparkSession, min(_block_bytes(rows), BUFFER_BYTES)
+    spark = rows.sparkSession
+    block_bytes = min(_block_bytes(rows), BUFFER_BYTES)
     table = side.toArrow()
-    shipped, wanted = spark.sparkContext.broadcast(table), table[key].unique()
+    shipped = spark.sparkContext.broadcast(table)
+    wanted = table[key].unique()
     if len(wanted) <= MOST_LISTED_VALUES:
         rows = rows.where(one_of(key, wanted.to_pylist()))
 
@@ -117,7 +119,8 @@ def _grid(rows: DataFrame, side: DataFrame, key: str, side_row_bytes: str | None
 
     A side that may be cut is cut to fit a task, and further if its group is too much of all the work.
     """
-    block_bytes, slots = _block_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    block_bytes = _block_bytes(rows)
+    slots = rows.sparkSession.sparkContext.defaultParallelism
     sizes = rows.selectExpr(key, f"{row_bytes(rows)} AS row_size", "NULL AS side_size").union(
         side.selectExpr(key, "NULL", side_row_bytes or row_bytes(side))
     )

@@ -81,7 +81,8 @@ class Build:
 
     @cached_property
     def _plan(self) -> Pinned:
-        sources, needs = [self._texts.as_sources()] if self._texts else [], self._binary_needs
+        sources = [self._texts.as_sources()] if self._texts else []
+        needs = self._binary_needs
         if needs.rows or not sources:
             listing = with_columns(self._stored.files(), version=signature("modified_at", "file_bytes"))
             sources.append(needs.frame.join(needs.as_lookup(listing.drop("signature")), "file_path", "left"))
@@ -99,11 +100,13 @@ class Build:
     @cached_property
     def _holdout(self) -> FileHoldout:
         corpora = self._files.frame.where("n_held IS NOT NULL AND role = 'base'")
-        sizes, measures = corpora.select("dataset", "source.n_rows", "n_held"), self._plan.measures
+        sizes = corpora.select("dataset", "source.n_rows", "n_held")
+        measures = self._plan.measures
         return FileHoldout(sizes, measures["holdout_rows"], measures["most_held"], self._seed, self._sampler)
 
     def _report(self) -> None:
-        datasets, folder = self._plan.frame.where("role IS NULL OR role = 'base'"), self._target.folder
+        datasets = self._plan.frame.where("role IS NULL OR role = 'base'")
+        folder = self._target.folder
         report(datasets.where("problem IS NOT NULL").select("dataset", "problem"), folder, "failed_datasets")
         if self._plan.measures["n_subsets"]:
             short = datasets.where("problem IS NULL AND n_rows < n_asked")

@@ -72,7 +72,8 @@ def check_presence(spark: SparkSession, tables: str) -> DataFrame:
     own = read_table(spark, tables, "recipes").where(f"flow IN {recipes.FLOWS} AND flow != 'subset'")
     needs = pin(recipes.needed_sources(recipes.resolve(own)))
     downloads = TableDownloads(spark, tables)
-    listed, lines = downloads.binary(needs.as_lookup()).files(), downloads.lines(needs.as_lookup())
+    listed = downloads.binary(needs.as_lookup()).files()
+    lines = downloads.lines(needs.as_lookup())
     binary = describe(
         needs.frame.where(f"NOT {IS_TEXT}").join(needs.as_lookup(listed), "file_path", "left"), recipes.SOURCE_LAYOUT
     )

@@ -29,7 +29,10 @@ class ConvertedTexts:
     """
 
     def __init__(self, needs: Pinned, downloads: Downloads, target: BenchmarkFolder):
-        self._spark, self._needs, self._downloads, self._target = needs.frame.sparkSession, needs, downloads, target
+        self._spark = needs.frame.sparkSession
+        self._needs = needs
+        self._downloads = downloads
+        self._target = target
         keys = ["source_id", "dataset", "signature"]
         self._words = VersionedTable(self._spark, target.folder / "_tables/words", WORDS, keys)
 
@@ -38,7 +41,8 @@ class ConvertedTexts:
 
     @cached_property
     def _conversions(self) -> Pinned:
-        needs, checksum = self._needs, "sum(CAST(xxhash64(line_no, line_text) AS decimal(20)))"
+        needs = self._needs
+        checksum = "sum(CAST(xxhash64(line_no, line_text) AS decimal(20)))"
         checksums = aggregate(self._downloads.lines(needs.as_lookup()), ["file_path"], checksum=checksum)
         conversions = with_columns(
             needs.frame.join(needs.as_lookup(checksums), "file_path", "left"),

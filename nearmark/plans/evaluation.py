@@ -24,7 +24,8 @@ def _usable_candidates(spark: SparkSession, tables: str) -> DataFrame:
 
 def squared_l2(spark: SparkSession, tables: str) -> DataFrame:
     """The squared distance of every candidate pair whose two rows exist; null if they cannot be compared."""
-    base, queries = read_table(spark, tables, "base_vectors"), read_table(spark, tables, "query_vectors")
+    base = read_table(spark, tables, "base_vectors")
+    queries = read_table(spark, tables, "query_vectors")
     return pairs.score_pairs(_candidates(spark, tables), base, queries)
 
 

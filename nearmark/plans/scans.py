@@ -14,7 +14,7 @@ from nearmark.runtime import output_folder, pin
 from nearmark.sinks.reports import report
 from nearmark.sources.blocks import BlockStore
 from nearmark.sources.layouts import BY_EXTENSION, RECORD_LAYOUTS, VECTOR_LAYOUTS, describe
-from nearmark.sources.slabs import decode
+from nearmark.sources.slabs import decode, stored_neighbors
 from nearmark.sources.store import REQUEST, FileStore
 from nearmark.storage import Folder
 

@@ -26,6 +26,13 @@ LEDGER = (
 VECTORS = "vec_id bigint, embedding array<float>, dataset string, role string, load_id string"
 
 
+def _sides(store: FileStore, root: str) -> DataFrame:
+    """The described base and query files of the datasets under ``root``, each with its ``role``."""
+    datasets = discover(describe(store.files()), root)
+    sides = datasets.selectExpr("dataset", "stack(2, 'base', base, 'query', query) AS (role, file)")
+    return with_columns(sides.where("file IS NOT NULL").select("dataset", "role", "file.*"), elem_type=ELEMENT_TYPE)
+
+
 class VectorStore:
     """Vectors partitioned by dataset, role and load, and a ledger of the loads that count.
 
@@ -50,28 +57,19 @@ class VectorStore:
 
         Unsound files go to the report ``unreadable_files``.
         """
-        sides = discover(describe(store.files()), root).selectExpr(
-            "dataset", "stack(2, 'base', base, 'query', query) AS (role, file)"
-        )
-        present = with_columns(
-            sides.where("file IS NOT NULL").select("dataset", "role", "file.*"), elem_type=ELEMENT_TYPE
-        )
         compared = pin(
-            present.join(self.ledger.read().drop("elem_type"), VERSION, "full"),
+            _sides(store, root).join(self.ledger.read().drop("elem_type"), VERSION, "full"),
             n_new="count_if(load_id IS NULL AND problem IS NULL)",
             n_gone="count_if(layout IS NULL)",
         )
-        report(
-            compared.frame.where("problem IS NOT NULL").select("file_path", "problem"), self._folder, "unreadable_files"
-        )
-        sound, load_id = compared.frame.where(
-            "layout IS NOT NULL AND problem IS NULL"
-        ), f"'load-{uuid.uuid4().hex[:12]}'"
+        present = compared.frame.where("layout IS NOT NULL")
+        report(present.where("problem IS NOT NULL").select("file_path", "problem"), self._folder, "unreadable_files")
+        sound = present.where("problem IS NULL")
+        load_id = f"'load-{uuid.uuid4().hex[:12]}'"
         if compared.measures["n_new"]:
-            vectors = decode(
-                store.read(sound.where("load_id IS NULL").select("dataset", "role", *REQUEST)), ["dataset", "role"]
-            )
-            with_columns(vectors, load_id=load_id).write.parquet((self._folder / "vectors").uri, "append", PARTITION)
+            slabs = store.read(sound.where("load_id IS NULL").select("dataset", "role", *REQUEST))
+            vectors = with_columns(decode(slabs, ["dataset", "role"]), load_id=load_id)
+            vectors.write.parquet((self._folder / "vectors").uri, mode="append", partitionBy=PARTITION)
         if compared.measures["n_new"] or compared.measures["n_gone"]:
             self.ledger.replace(sound.selectExpr(*VERSION, "elem_type", f"coalesce(load_id, {load_id}) AS load_id"))
 

@@ -54,7 +54,8 @@ def _walk(folder: Folder, path: str) -> Iterator[str]:
 def _ranges(folder: Folder, request: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A request repeated for each of its slabs, with the slab's ``first_row`` and its place in storage."""
     path, layout, dim, n_rows = (request[name][0].as_py() for name in REQUEST)
-    header, stride = LAYOUTS[layout].file_header, LAYOUTS[layout].row_bytes(dim)
+    header = LAYOUTS[layout].file_header
+    stride = LAYOUTS[layout].row_bytes(dim)
     step, done = max(1, SLAB_BYTES // stride), 0
     for part in VectorFile(folder, path).parts():
         count = min((part.size - header) // stride, n_rows - done)
@@ -95,7 +96,9 @@ class FolderStore:
 
     def files(self) -> DataFrame:
         """Tasks list the top-level entries. ``signature`` is set for finished files written with one."""
-        folder, paths, schema = self.root, self._paths, arrow.schema_of(LISTING)
+        folder = self.root
+        paths = self._paths
+        schema = arrow.schema_of(LISTING)
         if paths is None:
             paths = [entry.base_name for entry in folder.entries() if not entry.base_name.startswith(".")]
 

@@ -37,7 +37,8 @@ def _read_range(folder: Folder, piece: dict) -> np.ndarray:
         if piece["byte_offset"] is None:
             with open_with_h5py(file) as container:
                 return container[piece["array_name"]][piece["first_row"] : piece["end_row"]]
-        count, stride = piece["end_row"] - piece["first_row"], piece["dim"] * np.dtype(piece["dtype"]).itemsize
+        count = piece["end_row"] - piece["first_row"]
+        stride = piece["dim"] * np.dtype(piece["dtype"]).itemsize
         data = file.read_at(count * stride, piece["byte_offset"] + piece["first_row"] * stride)
     return np.frombuffer(data, piece["dtype"]).reshape(count, piece["dim"])
 

@@ -18,7 +18,11 @@ SIGNATURE = b"\x89HDF\r\n\x1a\n"
 CLASSIC_OPENING = SIGNATURE + bytes([0, 0, 0, 0, 0, 8, 8])
 ROOT_HEADER_POINTER = 64
 # Types of object header messages.
-DATASPACE, DATATYPE, LAYOUT, CONTINUATION, SYMBOL_TABLE = 0x01, 0x03, 0x08, 0x10, 0x11
+DATASPACE = 0x01
+DATATYPE = 0x03
+LAYOUT = 0x08
+CONTINUATION = 0x10
+SYMBOL_TABLE = 0x11
 CONTIGUOUS = bytes([3, 1])
 UNDEFINED = 2**64 - 1
 

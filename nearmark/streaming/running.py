@@ -24,11 +24,14 @@ def table_stream(
     """A table's present and future files as a stream that takes about ``batches`` to catch up.
 
     A table that is a folder of files is read in place. A file source cannot divide a single file,
-    so such a table is first copied into ``folder`` in parts, once.
+    so such a table is first copied into ``folder`` in parts, once, and must not change.
     """
-    table, source = read_table(spark, tables, name), Folder.at(table_path(tables, name))
-    if source.fs.get_file_info(source.path).is_file:
+    table = read_table(spark, tables, name)
+    source = Folder.at(table_path(tables, name))
+    file = source.fs.get_file_info(source.path)
+    if file.is_file:
         parts = VersionedTable(spark, folder / "_arrivals", SCHEMAS[name])
+        parts.insist_on(f"{file.size}_{file.mtime_ns}")
         if not parts.versions():
             n_files = batches * max(1, table.rdd.getNumPartitions())
             parts.replace(table, maxRecordsPerFile=math.ceil(table.count() / n_files))

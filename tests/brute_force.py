@@ -84,7 +84,8 @@ def neighbors(base, queries, k=100):
 def best_rows(base, query, k, metric):
     base, query = base.astype(np.float64), query.astype(np.float64)
     with np.errstate(all="ignore"):
-        products, lengths = (base * query).sum(axis=1), np.linalg.norm(base, axis=1) * np.linalg.norm(query)
+        products = (base * query).sum(axis=1)
+        lengths = np.linalg.norm(base, axis=1) * np.linalg.norm(query)
         scores = {"l2": distances(base, query), "ip": -products, "cosine": -products / lengths}[metric]
     return set([row for row in np.argsort(scores, kind="stable") if np.isfinite(scores[row])][:k])
 

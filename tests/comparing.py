@@ -49,6 +49,7 @@ def assert_same_rows(actual, expected, tolerance=0.0):
 
 
 def assert_matches_sql(result, tables, sql, tolerance=0.0):
-    table, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(tables, sql)
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(tables, sql)
     assert table.column_names == expected.column_names
     assert_same_rows(table, expected, tolerance)

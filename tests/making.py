@@ -10,7 +10,10 @@ import pyarrow.parquet as pq
 
 NOON = datetime(2025, 3, 10, 12, tzinfo=UTC)
 
-TEXT, LONG, TIME, FLOATS = pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.list_(pa.float32())
+TEXT = pa.string()
+LONG = pa.int64()
+TIME = pa.timestamp("us", "UTC")
+FLOATS = pa.list_(pa.float32())
 HITS = pa.list_(pa.struct({"local_id": pa.int32(), "dist": pa.float32()}))
 PATHS = dict.fromkeys(["base_path", "query_path", "learn_path", "gt_path"], TEXT)
 COLUMNS = {

@@ -17,7 +17,8 @@ def run(*arguments):
 
 
 def test_convert_hold_out_verify_and_refresh(spark, tmp_path, capsys):
-    source, corpus = put(tmp_path / "download", file_bytes(POINTS, "fbin")), tmp_path / "all.bvecs"
+    source = put(tmp_path / "download", file_bytes(POINTS, "fbin"))
+    corpus = tmp_path / "all.bvecs"
     base, queries, truth = (
         tmp_path / f"sets/toy/toy_{name}" for name in ("base.bvecs", "query.bvecs", "groundtruth.ivecs")
     )

@@ -33,7 +33,8 @@ def header(*messages):
 def classic_file():
     """Two leaves, a continued header, a big-endian array and a one-dimensional one, by address."""
     continued = message(0x11, struct.pack("<QQ", 200, 300))
-    float_type, int_type = struct.pack("<BBBxI", 0x11, 0x21, 31, 4), struct.pack("<BB2xI", 0x10, 0x08, 4)
+    float_type = struct.pack("<BBBxI", 0x11, 0x21, 31, 4)
+    int_type = struct.pack("<BB2xI", 0x10, 0x08, 4)
 
     def array(shape, datatype, address):
         space = struct.pack(f"<BB6x{len(shape)}Q", 1, len(shape), *shape)

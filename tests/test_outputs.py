@@ -96,9 +96,8 @@ def test_named_subset_brings_its_parent_and_follows_a_changed_source(spark, tmp_
     output = tmp_path / "out"
     summary = builds.build_all_datasets(spark, build_tables(tmp_path / "old"), output, names=["child"])
     assert sorted(row[:2] for row in rows_of(summary)) == [("child", "built"), ("parent", "built")]
-    before, changed = snapshot(output), build_tables(
-        tmp_path / "new", **{"query.fvecs": file_bytes(POINTS[:3], "fvecs")}
-    )
+    before = snapshot(output)
+    changed = build_tables(tmp_path / "new", **{"query.fvecs": file_bytes(POINTS[:3], "fvecs")})
     assert_same_rows(builds.build_subset(spark, changed, output), Tables(changed).build_subset())
     assert rewritten(before, output) == {
         "parent/parent_query.fvecs", "child/child_query.fvecs", "child/child_groundtruth.ivecs"
@@ -125,7 +124,8 @@ def test_refresh_writes_only_stale_ground_truth_and_only_once(spark, tmp_path):
 
 
 def test_vector_store_replaces_only_changed_files_and_hides_a_stopped_load(spark, tmp_path, monkeypatch):
-    output, old = tmp_path / "out", write_tables(tmp_path / "old", **stored(dataset_files("same", "changed", "gone")))
+    output = tmp_path / "out"
+    old = write_tables(tmp_path / "old", **stored(dataset_files("same", "changed", "gone")))
     edits = {"datasets/changed/x_base.fvecs": file_bytes(POINTS[:5], "fvecs"), "datasets/changed/x_query.fvecs": b"cut"}
     new = write_tables(
         tmp_path / "new", **stored({**dataset_files("same", "changed"), **edits}, times=dict.fromkeys(edits, LATER))

@@ -45,7 +45,8 @@ def test_result_does_not_depend_on_how_either_side_is_divided(spark, configure,
 
 def test_merging_known_lists_equals_one_search_even_if_rows_come_again(spark):
     points = np.random.default_rng(3).integers(0, 5, (200, 4))
-    base, queries = vectors(spark, "base", points), Queries(vectors(spark, "query", points[:5]), 20)
+    base = vectors(spark, "base", points)
+    queries = Queries(vectors(spark, "query", points[:5]), 20)
     merged = queries.nearest(base.where("vec_id >= 80"), known=queries.nearest(base.where("vec_id < 120")))
     assert_same_rows(ranked(merged).drop("dataset"), list(neighbors(points, points[:5], 20)))
 
@@ -97,7 +98,8 @@ def test_graph_divides_cells_again_and_copes_with_a_third_of_equal_vectors(spark
     monkeypatch.setattr(approximate, "FINE_CELL_ROWS", 12)
     points = cloud("clusters", 6000)
     points[::3] = 0
-    graph, good = rows_of(approximate.neighbor_graph(vectors(spark, "base", points), 10, cell_rows=60)), 0
+    graph = rows_of(approximate.neighbor_graph(vectors(spark, "base", points), 10, cell_rows=60))
+    good = 0
     assert sorted(row[1] for row in graph) == list(range(len(points)))
     for _, vec_id, ids, dists in graph:
         truth = distances(points, points[vec_id])

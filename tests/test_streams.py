@@ -25,7 +25,8 @@ STREAMS = [
 def test_stream_resumes_without_losing_or_repeating_rows(spark, tables, tmp_path, monkeypatch, job, source, sql):
     growing, output = tmp_path / "tables", tmp_path / "out"
     shutil.copytree(tables, growing, ignore=shutil.ignore_patterns(f"{source}.parquet"))
-    rows, arrivals = pq.read_table(Path(tables) / f"{source}.parquet"), growing / f"{source}.parquet"
+    rows = pq.read_table(Path(tables) / f"{source}.parquet")
+    arrivals = growing / f"{source}.parquet"
     arrivals.mkdir()
     pq.write_table(rows[1::2], arrivals / "first.parquet")
 
