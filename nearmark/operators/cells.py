@@ -112,6 +112,7 @@ class _Route(BlockTask):
 
 
 def nearest_child(router: Router, rows: pa.Table) -> pa.ListArray:
+    """Lists just the child that each row belongs to."""
     return arrow.to_lists(nearest_centroid(arrow.to_matrix(rows["embedding"]), router.centroids)[:, None])
 
 

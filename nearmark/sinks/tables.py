@@ -18,6 +18,8 @@ UPSERTS_PER_SNAPSHOT = 16
 
 
 class Version(NamedTuple):
+    """One committed write."""
+
     number: int
     is_snapshot: bool
     folder: Folder

@@ -92,6 +92,7 @@ def _classic_arrays(file: pa.NativeFile) -> Iterator[StoredArray]:
 
 
 def open_with_h5py(file: pa.NativeFile):
+    """The file as an ``h5py.File``, with an explanation if that package is missing."""
     try:
         import h5py
     except ImportError as error:

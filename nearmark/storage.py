@@ -75,6 +75,7 @@ class Folder:
 
 
 def shard_name(file_path: str, number: int) -> str:
+    """The name of a file's shard; names sort in the order of their numbers."""
     return f"part-{number:08d}{posixpath.splitext(file_path)[1]}"
 
 

@@ -26,8 +26,6 @@ def spark(tmp_path_factory):
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
-        # Tiny jobs end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     with SparkSession.builder.master("local[*]").config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("ERROR")
@@ -74,3 +72,9 @@ def cramped(configure, monkeypatch):
             "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
         }
     )
+
+
+@pytest.fixture
+def interpreted(configure):
+    """For tests of many jobs on a handful of rows, where generating code would take most of the time."""
+    configure({"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"})

@@ -4,11 +4,14 @@ import json
 import os
 
 import numpy as np
+import pytest
 
 from nearmark.cli import main
 from tests.brute_force import drawn, file_bytes, neighbors, read_file
 from tests.making import put
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 POINTS = np.random.default_rng(8).integers(0, 200, (40, 4))
 
 

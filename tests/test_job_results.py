@@ -1,5 +1,7 @@
 """Every job's result, on generated tables with awkward rows added."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from nearmark.plans import (
@@ -146,9 +148,17 @@ def check(job, spark, tables, expected):
         getattr(laws, job.__name__)(expected, rows_of(result))
 
 
-@pytest.mark.parametrize("job", [*STATED_IN_SQL, *STATED_BY_BRUTE_FORCE, *STATED_BY_LAWS])
-def test_result(job, spark, tables, expected):
-    check(job, spark, tables, expected)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tables, expected):
+    """The finished checks of the selected jobs. Tiny jobs mostly wait, so several run side by side."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.function is test_result]
+    with ThreadPoolExecutor(5) as pool:
+        return {job: pool.submit(check, job, spark, tables, expected) for job in selected}
+
+
+@pytest.mark.parametrize("job", [*STATED_BY_BRUTE_FORCE, *STATED_BY_LAWS, *STATED_IN_SQL])
+def test_result(job, outcomes):
+    outcomes[job].result()
 
 
 @pytest.mark.parametrize("job", WITH_FALLBACKS)

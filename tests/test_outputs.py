@@ -13,6 +13,8 @@ from tests.brute_force import Tables, distances, file_bytes, neighbors, read_fil
 from tests.comparing import assert_same_rows, rows_of
 from tests.making import NOON, lines_of, snapshot, stored, write_tables
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 POINTS = np.random.default_rng(6).integers(0, 9, (30, 3))
 LATER = NOON + timedelta(days=1)
 

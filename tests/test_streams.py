@@ -12,6 +12,8 @@ from nearmark.sinks.tables import VersionedTable
 from nearmark.streaming import downloads, final_state_sql, intake, neighbors
 from tests.comparing import assert_matches_sql
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 STREAMS = [
     (intake.stream_ingest_vectors, "base_vectors", final_state_sql.INGESTED_COUNTS),
     (intake.stream_daily_intake, "base_vectors", final_state_sql.DAILY_INTAKE),
