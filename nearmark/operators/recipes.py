@@ -63,6 +63,7 @@ def resolve(recipes: DataFrame) -> DataFrame:
     return recipes.join(parents, "parent", "left").selectExpr(
         "dataset",
         "flow",
+        "IF(flow = 'subset', parent, NULL) AS parent",
         *paths,
         """CASE WHEN flow IN ('published', 'headed_text') THEN num_vectors
                 WHEN flow = 'subset' THEN least(num_vectors, origin.num_vectors) END AS base_limit""",
@@ -81,7 +82,13 @@ def needed_sources(resolved: DataFrame) -> DataFrame:
         for role, (path, limit, needed) in ROLES.items()
     )
     return resolved.selectExpr(
-        "dataset", "flow", "n_asked", "n_held", "recipe_problem", f"inline_outer(array_compact(array({needs})))"
+        "dataset",
+        "flow",
+        "parent",
+        "n_asked",
+        "n_held",
+        "recipe_problem",
+        f"inline_outer(array_compact(array({needs})))",
     )
 
 
@@ -114,6 +121,7 @@ def plan_outputs(sources: DataFrame, draw: str) -> DataFrame:
     sides = _judge(sources).selectExpr(
         "dataset",
         "flow",
+        "parent",
         "problem",
         "n_asked",
         "n_held",

@@ -21,7 +21,7 @@ from nearmark.sinks.vector_files import write_files
 from nearmark.sources.downloads import Downloads
 from nearmark.sources.layouts import ROW_BYTES
 from nearmark.sources.slabs import decode, split_records, transcode
-from nearmark.sources.store import REQUEST
+from nearmark.sources.store import REQUEST, FileStore
 
 NEIGHBOR = ["dataset", "query_id", "rank", "neighbor_id", "dist"]
 
@@ -34,11 +34,18 @@ PLAN_MEASURES = {
     "n_subsets": "count_if(flow = 'subset')",
     "file_bytes": f"sum(IF(problem IS NULL, n_rows * {ROW_BYTES}, 0))",
     "text_bytes": f"sum(IF(problem IS NULL AND {IS_TEXT}, n_rows * {ROW_BYTES}, 0))",
+    "subset_bytes": f"sum(IF(problem IS NULL AND flow = 'subset', n_rows * {ROW_BYTES}, 0))",
     "holdout_rows": "sum(IF(problem IS NULL AND n_held IS NOT NULL, n_rows, 0))",
     "most_held": "max(IF(problem IS NULL, n_held, 0))",
 }
 
 
+def _copied(store: FileStore, outputs: DataFrame, nbytes: int | None = None) -> DataFrame:
+    """Each output's ``source``, in the output's layout."""
+    requests = outputs.selectExpr("dataset", "role", "layout AS new_layout", "source.*")
+    return transcode(store.read(requests, nbytes)).drop("file_path", "n_rows")
+
+
 class Build:
     """One run over the ``chosen`` recipes, which include the parents of their subsets.
 
@@ -66,15 +73,14 @@ class Build:
         self._stored = downloads.binary(self._binary_needs.as_lookup())
 
     def run(self) -> Build:
-        """Convert text, check every recipe, write the vector files, then search.
-
-        Published datasets need no search, so a parent is finished before any of its subsets.
-        """
+        """Convert text, check every recipe, import the sources, cut subsets from their parents, then search."""
         self._texts.convert()
         self._report()
         due = self._target.unfinished(self._files)
         if due.rows:
-            write_files(self._slabs(due), self._target.folder)
+            self._write(self._from_sources(due), due)
+            if self._plan.measures["n_subsets"]:
+                self._write(self._from_parents(due), due)
         if self._plan.measures["n_searched"]:
             self._target.write_ground_truth(self._target.store, self._searches, self._k)
         return self
@@ -112,22 +118,36 @@ class Build:
             short = datasets.where("problem IS NULL AND n_rows < n_asked")
             report(short.select("dataset", "n_asked", "n_rows"), folder, "short_subsets")
 
-    def _slabs(self, due: Pinned) -> DataFrame:
-        """The content of the ``due`` files: copies of their sources, or the two sides of a holdout."""
+    def _write(self, slabs: DataFrame, due: Pinned) -> None:
+        outputs = due.as_lookup().select("dataset", "role", *OUTPUT, "n_rows")
+        write_files(slabs.join(outputs, ["dataset", "role"]), self._target.folder)
+
+    def _parent_files(self) -> DataFrame:
+        return self._files.as_lookup().selectExpr("dataset AS parent", "role", "struct(file_path, layout) AS origin")
+
+    def _from_sources(self, due: Pinned) -> DataFrame:
+        """Copies of sources, and the two sides of holdouts. A subset is among them if its parent has failed."""
 
         def corpora(condition: str) -> DataFrame:
             return due.frame.where(condition).select("dataset", "source.*").distinct()
 
         parts, measures = [], self._plan.measures
         if measures["n_copied"]:
-            copies = due.frame.where("n_held IS NULL").selectExpr("dataset", "role", "layout AS new_layout", "source.*")
-            parts.append(transcode(self._stored.read(copies)).drop("file_path", "n_rows"))
+            copies = due.frame.where("n_held IS NULL")
+            if measures["n_subsets"]:
+                copies = copies.join(self._parent_files(), ["parent", "role"], "left_anti")
+            parts.append(_copied(self._stored, copies))
         if measures["n_from_corpus"]:
             parts.append(self._holdout.split(self._stored.read(corpora("flow = 'corpus'"))))
         if measures["text_bytes"]:
             parts.append(self._holdout.split(self._target.store.read(corpora(IS_TEXT), measures["text_bytes"])))
-        outputs = due.as_lookup().select("dataset", "role", *OUTPUT, "n_rows")
-        return reduce(DataFrame.unionByName, parts).join(outputs, ["dataset", "role"])
+        return reduce(DataFrame.unionByName, parts)
+
+    def _from_parents(self, due: Pinned) -> DataFrame:
+        """The leading rows of finished parents' files."""
+        subsets = due.frame.join(self._parent_files(), ["parent", "role"])
+        cuts = with_columns(subsets, source="struct(origin.file_path, origin.layout, dim, n_rows)")
+        return _copied(self._target.store, cuts, self._plan.measures["subset_bytes"])
 
     def summary(self) -> DataFrame:
         """Each recipe's ``status`` and, if it was built, the shape of its files."""

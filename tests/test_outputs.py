@@ -98,6 +98,8 @@ def test_named_subset_brings_its_parent_and_follows_a_changed_source(spark, tmp_
     output = tmp_path / "out"
     summary = builds.build_all_datasets(spark, build_tables(tmp_path / "old"), output, names=["child"])
     assert sorted(row[:2] for row in rows_of(summary)) == [("child", "built"), ("parent", "built")]
+    parent, child = ([time for _, time in snapshot(output / name).values()] for name in ("parent", "child"))
+    assert max(parent) <= min(child)
     before = snapshot(output)
     changed = build_tables(tmp_path / "new", **{"query.fvecs": file_bytes(POINTS[:3], "fvecs")})
     assert_same_rows(builds.build_subset(spark, changed, output), Tables(changed).build_subset())
