@@ -134,8 +134,10 @@ class _DistanceSummary(BlockTask):
         self._summaries = []
 
     def add(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(arrow.to_matrix(block["embedding"])):
-            estimates = ScoreEstimates(self._vectors, chunk, double=True)
+        vectors = arrow.to_matrix(block["embedding"])
+        # Going by id makes a retried task give the same summary, in whatever order its rows arrive.
+        for chunk in chunks(np.argsort(block["vec_id"].to_numpy())):
+            estimates = ScoreEstimates(self._vectors, vectors.take(chunk, 0), double=True)
             for rows, tile in estimates.tiles():
                 tile += estimates.shift[rows, None]
                 tile[tile <= estimates.widened(rows, 0.0)[:, None]] = 0.0
