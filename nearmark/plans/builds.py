@@ -24,17 +24,27 @@ def _build(spark: SparkSession, tables: str, output: str | None, **choice) -> Bu
 def build_all_datasets(
     spark: SparkSession, tables: str, output: str | None = None, names: Collection[str] | None = None
 ) -> DataFrame:
-    """Build every recipe, or the named ones and their parents; returns what each dataset holds."""
+    """Build every recipe, or the named ones and their parents; returns what each dataset holds.
+
+    A recipe that cannot be built has the ``status`` 'failed' and is explained in the report
+    ``failed_datasets``. With the same ``output``, a rerun writes only what is missing or has changed.
+    """
     return _build(spark, tables, output, names=names).summary()
 
 
 def build_from_split(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Build from publishers' base and query files; returns the exact ground truth that replaces theirs."""
+    """Build from publishers' base and query files; returns the exact ground truth that replaces theirs.
+
+    Both files must be sound fvecs or bvecs of one dimension. Ids are positions in them.
+    """
     return _build(spark, tables, output, flow="split").neighbors()
 
 
 def build_from_corpus(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Build from single binary collections by holding out queries; returns the ground truth."""
+    """Build from single binary collections by holding out queries; returns the ground truth.
+
+    Queries and base are renumbered from 0; the source ids are their positions in the collection.
+    """
     return _build(spark, tables, output, flow="corpus").traced_neighbors()
 
 
@@ -57,7 +67,11 @@ def build_subset(spark: SparkSession, tables: str, output: str | None = None) ->
 
 
 def build_from_published(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Import published benchmarks without searching; returns a digest of every written record."""
+    """Import published benchmarks without searching; returns a digest of every written record.
+
+    Matrices become fvecs or ivecs, other files are copied, and base and queries are cut to the recipe's
+    counts.
+    """
     return _build(spark, tables, output, flow="published").record_digests()
 
 
@@ -68,7 +82,10 @@ def check_published_ground_truth(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def check_presence(spark: SparkSession, tables: str) -> DataFrame:
-    """Before a long build, whether each source that a recipe names is there and readable."""
+    """Before a long build, whether each source that a recipe names is there and readable.
+
+    The ``status`` is 'ok', 'missing' or 'corrupt', and ``n_rows`` is the source's size before any cut.
+    """
     own = read_table(spark, tables, "recipes").where(f"flow IN {recipes.FLOWS} AND flow != 'subset'")
     needs = pin(recipes.needed_sources(recipes.resolve(own)))
     downloads = TableDownloads(spark, tables)

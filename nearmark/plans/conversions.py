@@ -101,24 +101,38 @@ def convert_text(lines: DataFrame, folder: Folder, headed: bool, max_vectors: in
 def convert_headed_text(
     spark: SparkSession, tables: str, output: str | None = None, max_vectors: int | None = None
 ) -> DataFrame:
-    """Convert the ``.vec`` files, whose first line gives the number of vectors and their dimension."""
+    """Convert the ``.vec`` files, whose first line gives the number of vectors and their dimension.
+
+    Malformed lines are skipped and do not count toward that number. Returns the kept words and vectors.
+    """
     lines = read_table(spark, tables, "text_lines").where(IS_HEADED)
     return convert_text(lines, output_folder(spark, output, "converted"), headed=True, max_vectors=max_vectors)
 
 
 def convert_plain_text(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Convert the ``.txt`` files, whose first line of three or more tokens sets the dimension."""
+    """Convert the ``.txt`` files, whose first line of three or more tokens sets the dimension.
+
+    Malformed lines are skipped, so a bad first line can empty a file; :func:`infer_dimension` shows
+    that. Returns the kept words and vectors.
+    """
     lines = read_table(spark, tables, "text_lines").where(f"{BY_EXTENSION} = 'txt'")
     return convert_text(lines, output_folder(spark, output, "converted"), headed=False)
 
 
 def filter_malformed(spark: SparkSession, tables: str) -> DataFrame:
-    """The lines that text conversion drops, with the reason for each."""
+    """The lines that text conversion drops, with the reason for each.
+
+    The ``reason`` is 'no_dimension' for every line of a file without one, else 'token_count' or
+    'not_numeric'.
+    """
     return text.rejected_lines(read_table(spark, tables, "text_lines"), IS_HEADED)
 
 
 def infer_dimension(spark: SparkSession, tables: str) -> DataFrame:
-    """Each text file's inferred dimension beside its commonest, to expose a misleading first line."""
+    """Each text file's inferred dimension beside its commonest, to expose a misleading first line.
+
+    ``n_fitting`` counts the lines that have the inferred width.
+    """
     return text.line_widths(read_table(spark, tables, "text_lines"))
 
 

@@ -23,30 +23,48 @@ def _usable_candidates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def squared_l2(spark: SparkSession, tables: str) -> DataFrame:
-    """The squared distance of every candidate pair whose two rows exist; null if they cannot be compared."""
+    """The squared distance of every candidate pair whose two rows exist; null if they cannot be compared.
+
+    That is when a vector is empty or not finite, or the lengths differ. The declared dimension plays no
+    part.
+    """
     base = read_table(spark, tables, "base_vectors")
     queries = read_table(spark, tables, "query_vectors")
     return pairs.score_pairs(_candidates(spark, tables), base, queries)
 
 
 def rank_neighbors(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> DataFrame:
-    """Each query's candidates reranked by true distance, the best ``k`` packed into one row."""
+    """Each query's candidates reranked by true distance, the best ``k`` packed into one row.
+
+    Pairs with an unusable or unknown vector are dropped; ``n_candidates`` counts the others.
+    """
     return pairs.rerank(_usable_candidates(spark, tables), k)
 
 
 def recall_of_candidates(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
-    """How many of each query's true ``k`` nearest were proposed, with credit for ties."""
+    """How many of each query's true ``k`` nearest were proposed, with credit for ties.
+
+    A candidate counts if it is no farther than the true ``k``-th neighbour. Queries without candidates
+    have recall 0.
+    """
     truth = nearest_lists(usable_vectors(spark, tables, "base"), distinct_vectors(spark, tables, "query"), k)
     return pairs.candidate_recall(_usable_candidates(spark, tables), truth)
 
 
 def merge_topk(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> DataFrame:
-    """Each query's best ``k`` hits over all shards, under global ids."""
+    """Each query's best ``k`` hits over all shards, under global ids.
+
+    Padding and hits without a finite distance are ignored. An id that overlapping shards both report
+    keeps its smaller distance.
+    """
     return neighbor_lists.best_hits(neighbor_lists.global_hits(read_table(spark, tables, "shard_hits")), k)
 
 
 def recall_of_shard_search(spark: SparkSession, tables: str, depths: Sequence[int] = (1, 10, 100)) -> DataFrame:
-    """The recall of the merged shard answers against published ground truth, per suite and depth."""
+    """The recall of the merged shard answers against published ground truth, per suite and depth.
+
+    Ids are pooled over a suite's queries. A query that was never searched has found nothing.
+    """
     published = read_table(spark, tables, "neighbor_lists").where("origin = 'published'")
     return neighbor_lists.recall(merge_topk(spark, tables, max(depths)), published, depths)
 
@@ -57,12 +75,18 @@ def truncate_neighbors(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH)
 
 
 def neighbor_set_match(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether each query's published and mirrored lists hold the same ids, in whatever order."""
+    """Whether each query's published and mirrored lists hold the same ids, in whatever order.
+
+    Repeats and nulls within a list are ignored. ``same_set`` is null if either list is absent.
+    """
     return neighbor_lists.compare_origins(read_table(spark, tables, "neighbor_lists"), "published", "mirror")
 
 
 def check_neighbor_lists(spark: SparkSession, tables: str) -> DataFrame:
-    """Shipped lists that are empty, hold impossible or repeated ids, or are not ordered by distance."""
+    """Shipped lists that are empty, hold impossible or repeated ids, or are not ordered by distance.
+
+    There is a row for each ``finding`` of a list, and none for a sound list.
+    """
     return neighbor_lists.findings(read_table(spark, tables, "neighbor_lists"))
 
 

@@ -53,7 +53,10 @@ def _export_base(vectors: DataFrame, reason: str, layout: str, folder: Folder) -
 
 
 def write_fvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Export every base collection as ``DATASET.fvecs``; returns the records as read back."""
+    """Export every base collection as ``DATASET.fvecs``; returns the records as read back.
+
+    Records follow the ids without gaps. Unusable vectors go to the report ``rows_left_out``.
+    """
     vectors = with_dim(read_table(spark, tables, "base_vectors"), read_table(spark, tables, "vector_sets"))
     return _export_base(vectors, FAULT, "fvecs", output_folder(spark, output, "export"))
 

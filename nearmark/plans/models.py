@@ -25,7 +25,11 @@ def _save(model: Pinned, folder: Folder) -> Pinned:
 
 
 def kmeans_base_cells(spark: SparkSession, tables: str, n_cells: int = 16, iterations: int = 10) -> DataFrame:
-    """Each base divided into k-means cells, whose sizes show how clustered and unbalanced it is."""
+    """Each base divided into k-means cells, whose sizes show how clustered and unbalanced it is.
+
+    The clustering is reproducible: it starts from the vectors with the smallest ids and runs a fixed
+    number of iterations.
+    """
     cells = clustering.fixed_kmeans(distinct_vectors(spark, tables, "base"), n_cells, iterations)
     return cells.selectExpr(
         "dataset", "code AS cell", "CAST(centroid AS array<float>) AS centroid", "n AS n_vectors", "error AS sum_dist"
@@ -47,7 +51,11 @@ def _quantize(spark: SparkSession, tables: str, folder: Folder, n_codes: str, wi
 
 
 def train_coarse_quantizer(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Learn as many cells as the root of each learn set's distinct vectors, and divide the base among them."""
+    """Learn as many cells as the root of each learn set's distinct vectors, and divide the base among them.
+
+    Indexes and shardings start from such cells. Saves the tables ``codebook`` and ``codes``, and
+    returns each cell's size and squared error on both sets.
+    """
     n_cells = f"ceil(sqrt(count(DISTINCT {DIGEST})))"
     cells = _quantize(spark, tables, output_folder(spark, output, "coarse-quantizer"), n_cells, width=None)
     return cells.selectExpr("dataset", "code AS cell", "centroid", *DISTORTION)
@@ -56,13 +64,20 @@ def train_coarse_quantizer(spark: SparkSession, tables: str, output: str | None
 def train_product_quantizer(
     spark: SparkSession, tables: str, output: str | None = None, width: int = 4, n_codes: int = 16
 ) -> DataFrame:
-    """Learn ``n_codes`` codewords for every ``width`` components, and encode the whole base with them."""
+    """Learn ``n_codes`` codewords for every ``width`` components, and encode the whole base with them.
+
+    Saves the tables ``codebook`` and ``codes``, and returns each codeword's use and squared error on
+    both sets.
+    """
     codes = _quantize(spark, tables, output_folder(spark, output, "product-quantizer"), str(n_codes), width)
     return codes.selectExpr("dataset", "subspace", "code", "centroid AS codeword", *DISTORTION)
 
 
 def quantize_to_bytes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """A byte version of each float base, scaled per component to the saved ``ranges`` of its learn set."""
+    """A byte version of each float base, scaled per component to the saved ``ranges`` of its learn set.
+
+    ``n_outside`` counts a vector's components that lay beyond their range and were clipped.
+    """
     learn = usable_vectors(spark, tables, "learn", where="elem_type = 'float32'")
     ranges = _save(pin(projections.fit_ranges(learn)), output_folder(spark, output, "byte-quantizer") / "ranges")
     return once(projections.to_bytes(usable_vectors(spark, tables, "base"), ranges))

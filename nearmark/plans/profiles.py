@@ -16,7 +16,10 @@ def _sides(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
 
 
 def component_statistics(spark: SparkSession, tables: str) -> DataFrame:
-    """Range, mean, variance and zeros of every component of every base."""
+    """Range, mean, variance and zeros of every component of every base.
+
+    ``all_whole`` marks components that an integer type could hold. The variance divides by ``n``.
+    """
     return statistics.components(distinct_vectors(spark, tables, "base"))
 
 
@@ -26,17 +29,30 @@ def distinct_vector_estimate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def query_distribution_shift(spark: SparkSession, tables: str) -> DataFrame:
-    """The centre and spread of each query set against its base's, to spot out-of-distribution queries."""
+    """The centre and spread of each query set against its base's, to spot out-of-distribution queries.
+
+    A spread is the mean squared distance from a side's own centre. ``shift`` is the squared distance
+    between the centres over the base's spread.
+    """
     return statistics.distribution_shift(*_sides(spark, tables))
 
 
 def ground_truth_boundary_ties(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> DataFrame:
-    """For every query, whether its ``k``-th neighbour is tied, so that several lists are right."""
+    """For every query, whether its ``k``-th neighbour is tied, so that several lists are right.
+
+    ``n_closer`` base vectors lie before the ``k``-th distance and ``n_tied`` exactly at it. Strict
+    comparisons of ids are unfair to ``ambiguous`` queries.
+    """
     return distance_profiles.boundary_ties(*_sides(spark, tables), k)
 
 
 def query_hardness(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> DataFrame:
-    """Every query's relative contrast and local intrinsic dimension."""
+    """Every query's relative contrast and local intrinsic dimension.
+
+    ``contrast`` is the root of the mean distance over the nearest, and ``lid`` the maximum-likelihood
+    estimate from the ``k`` smallest positive distances. Low contrast and high dimension make a query
+    hard.
+    """
     return distance_profiles.hardness(*_sides(spark, tables), k)
 
 

@@ -32,7 +32,11 @@ def _slabs(spark: SparkSession, tables: str, output: str | None, layout: str) ->
 
 
 def scan_fvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The vectors of every sound fvecs file."""
+    """The vectors of every sound fvecs file.
+
+    A file is sound if it is a whole number of records of the dimension in its first header. Values come
+    through unchanged, NaN included.
+    """
     return decode(_slabs(spark, tables, output, "fvecs"), ["file_path"])
 
 
@@ -47,7 +51,11 @@ def scan_ivecs(spark: SparkSession, tables: str, output: str | None = None) -> D
 
 
 def scan_shard_folders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The vector files in each folder ``shards/NAME/`` as one collection with consecutive ids."""
+    """The vector files in each folder ``shards/NAME/`` as one collection with consecutive ids.
+
+    Shards follow each other by name. One unsound or differently shaped shard rejects its folder, which
+    goes to the report ``rejected_collections``.
+    """
     store = BlockStore.open(
         spark,
         tables,
@@ -61,7 +69,11 @@ def scan_shard_folders(spark: SparkSession, tables: str, output: str | None = No
 
 
 def profile_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Every stored file's format, element type, dimension, record size and row count."""
+    """Every stored file's format, element type, dimension, record size and row count.
+
+    Only fvecs, bvecs and ivecs files are described; others have the ``error`` 'unsupported', and those
+    without a usable header 'corrupt'. ``size_ok`` is false if bytes follow the last whole record.
+    """
     return inspection.profile(BlockStore.open(spark, tables))
 
 
@@ -71,5 +83,9 @@ def preview_vectors(spark: SparkSession, tables: str, n_rows: int = 5) -> DataFr
 
 
 def check_integrity(spark: SparkSession, tables: str) -> DataFrame:
-    """Every stored vector file's leftover bytes and damaged record headers."""
+    """Every stored vector file's leftover bytes and damaged record headers.
+
+    Scans trust a file's first header, so this is the job that finds damage further in. The ``verdict``
+    is 'unreadable', 'cut', 'bad_headers' or 'ok'.
+    """
     return inspection.integrity(BlockStore.open(spark, tables, f"{BY_EXTENSION} IN {RECORD_LAYOUTS}"))

@@ -21,12 +21,19 @@ def _base(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def first_n(spark: SparkSession, tables: str, count: int | str = "(total + 9) DIV 10") -> DataFrame:
-    """Each collection's first rows by id, a tenth by default. Position alone decides."""
+    """Each collection's first rows by id, a tenth by default. Position alone decides.
+
+    This is how smaller benchmarks are taken from a large one. Malformed vectors count and stay, and ids
+    are not renumbered.
+    """
     return first_rows(_base(spark, tables), ["dataset"], "vec_id", count)
 
 
 def sample_exact(spark: SparkSession, tables: str, size: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A reproducible sample of exactly ``size`` rows of each collection, numbered in id order."""
+    """A reproducible sample of exactly ``size`` rows of each collection, numbered in id order.
+
+    Spark's own ``sample`` gives neither an exact count nor the same rows under another partitioning.
+    """
     base = _base(spark, tables)
     drawn = draw_ids(base, ["dataset"], "vec_id", size, seed)
     numbered = pin(with_columns(drawn, sample_no=f"row_number() {over(['dataset'], 'vec_id')} - 1"))
@@ -36,17 +43,26 @@ def sample_exact(spark: SparkSession, tables: str, size: int = 20, seed: int = D
 
 
 def gather_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """The base rows that some candidate pair names."""
+    """The base rows that some candidate pair names.
+
+    Each comes once and unchanged, usable or not. Null and unknown ids name nothing.
+    """
     return pairs.gather(_base(spark, tables), read_table(spark, tables, "candidate_pairs"))
 
 
 def exclude_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """The base rows that no candidate pair names."""
+    """The base rows that no candidate pair names.
+
+    Together with :func:`gather_rows` that is the whole base, each row once.
+    """
     return pairs.exclude(_base(spark, tables), read_table(spark, tables, "candidate_pairs"))
 
 
 def reindex_dense(spark: SparkSession, tables: str) -> DataFrame:
-    """The position that each usable base vector has once all others are removed."""
+    """The position that each usable base vector has once all others are removed.
+
+    Files identify vectors by position, so this is the mapping between a table and its export.
+    """
     ids = usable_vectors(spark, tables, "base").selectExpr("dataset", "vec_id AS source_id")
     return Numbering(ids, ["dataset"], "source_id").ids("new_id").select("dataset", "new_id", "source_id")
 
@@ -79,13 +95,20 @@ def holdout_split(
 
 
 def cast_elements(spark: SparkSession, tables: str) -> DataFrame:
-    """Every base vector as uint8, int8 and int32, or null where a value would overflow."""
+    """Every base vector as uint8, int8 and int32, or null where a value would overflow.
+
+    Components are truncated toward zero. Nothing wraps or is clipped, and a vector that is not finite
+    has no integer form.
+    """
     casts = [f"{narrowed('embedding', element_type)} AS as_{element_type}" for element_type in INTEGER_TYPES]
     return once(_base(spark, tables)).selectExpr("dataset", "vec_id", *casts)
 
 
 def normalize_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """Base and queries of inner-product and cosine datasets at unit length, for Euclidean-only tools."""
+    """Base and queries of inner-product and cosine datasets at unit length, for Euclidean-only tools.
+
+    ``norm`` is the original length. A zero vector stays as it is.
+    """
     angular = read_table(spark, tables, "vector_sets").where("metric IN ('ip', 'cosine')").select("dataset", "dim")
     vectors = usable(vectors_by_role(spark, tables, "base", "query"), angular).dropDuplicates(
         ["row_id", "dataset", "role"]

@@ -49,13 +49,21 @@ def validate(store: FileStore, folder: Folder, root: str = "", audited_queries:
 
 
 def discover_datasets(spark: SparkSession, tables: str) -> DataFrame:
-    """The catalog of finished datasets, from the file listing alone."""
+    """The catalog of finished datasets, from the file listing alone.
+
+    A dataset is a visible folder ``datasets/NAME/`` with a ``PREFIX_base`` file. Paths of missing query
+    and ground-truth files are null.
+    """
     found = catalog.discover(read_table(spark, tables, "stored_files").select("file_path"), DATASETS)
     return found.selectExpr("dataset", *(f"{role}.file_path AS {role}_path" for role in ("base", "query", "gt")))
 
 
 def verify_datasets(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Every finished dataset's shapes, errors, warnings and status."""
+    """Every finished dataset's shapes, errors, warnings and status.
+
+    Errors are corrupt files, differing dimensions or row counts, and ids outside the base. A missing
+    query or ground-truth file is only a warning. No search is made.
+    """
     verdict = validate(finished_datasets(spark, tables), output_folder(spark, output, "validation"), DATASETS)
     return verdict.frame.select("dataset", *SHAPES, *FINDINGS)
 
@@ -63,7 +71,11 @@ def verify_datasets(spark: SparkSession, tables: str, output: str | None = None)
 def verify_datasets_audited(
     spark: SparkSession, tables: str, output: str | None = None, sample_size: int = audit.DEFAULT_SAMPLE
 ) -> DataFrame:
-    """Every finished dataset's status after its ground truth has been checked on sampled queries."""
+    """Every finished dataset's status after its ground truth has been checked on sampled queries.
+
+    Only datasets that are complete and free of errors are searched. A query passes if its stored ids
+    are, as a set, its nearest.
+    """
     verdict = validate(
         finished_datasets(spark, tables), output_folder(spark, output, "validation"), DATASETS, sample_size
     )
@@ -71,13 +83,21 @@ def verify_datasets_audited(
 
 
 def validation_summary(spark: SparkSession, tables: str) -> DataFrame:
-    """One row that says whether the finished datasets may be released."""
+    """One row that says whether the finished datasets may be released.
+
+    It counts the statuses of :func:`verify_datasets`. Warnings pass; a failure or an empty catalog does
+    not.
+    """
     store = finished_datasets(spark, tables)
     return catalog.summarise(_verified(store))
 
 
 def audit_ground_truth_full(spark: SparkSession, tables: str) -> DataFrame:
-    """For every query of every structurally sound dataset, how its stored list compares with the truth."""
+    """For every query of every structurally sound dataset, how its stored list compares with the truth.
+
+    ``same_set`` is strict, ``valid_with_ties`` also accepts another choice among equally distant rows,
+    and ``in_order`` says that distances never fall along the list.
+    """
     store = finished_datasets(spark, tables)
     return audit.audit_all(store, pin(_verified(store)))
 
@@ -95,21 +115,34 @@ def identify_ground_truth_metric(
 
 
 def check_shapes(spark: SparkSession, tables: str) -> DataFrame:
-    """Row counts and vector lengths of each dataset's base, query and learn sets."""
+    """Row counts and vector lengths of each dataset's base, query and learn sets.
+
+    The ``verdict`` is 'missing' without rows, 'mismatch' if a vector is null or not of the declared
+    length, else 'ok'.
+    """
     vectors = vectors_by_role(spark, tables, *ID_COLUMNS)
     return cleaning.shapes(vectors, read_table(spark, tables, "vector_sets"), tuple(ID_COLUMNS))
 
 
 def check_vector_values(spark: SparkSession, tables: str) -> DataFrame:
-    """Every base, query and learn vector that a search cannot use, with the reason."""
+    """Every base, query and learn vector that a search cannot use, with the reason.
+
+    For a null, NaN or infinite value, ``component`` is the first place where it occurs.
+    """
     return cleaning.faults(vectors_by_role(spark, tables, *ID_COLUMNS), read_table(spark, tables, "vector_sets"))
 
 
 def check_id_range(spark: SparkSession, tables: str) -> DataFrame:
-    """Per dataset, how many proposed ids point at base rows, and what is wrong with the others."""
+    """Per dataset, how many proposed ids point at base rows, and what is wrong with the others.
+
+    An id is 'too_big' beyond the dataset's last, and 'in_gap' if it is skipped before that.
+    """
     return pairs.classify_ids(read_table(spark, tables, "candidate_pairs"), read_table(spark, tables, "base_vectors"))
 
 
 def check_query_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """The queries that also occur, by value, in their base."""
+    """The queries that also occur, by value, in their base.
+
+    Such queries have a neighbour at distance 0, which makes a benchmark easier than it claims to be.
+    """
     return statistics.overlap(usable_vectors(spark, tables, "base"), usable_vectors(spark, tables, "query"))

@@ -70,7 +70,11 @@ def track_downloads(blocks: DataFrame, table: VersionedTable) -> DataStreamWrite
 
 
 def stream_download_check(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Keep the table ``downloads`` current, and return each file's claimed and present rows."""
+    """Keep the table ``downloads`` current, and return each file's claimed and present rows.
+
+    A file is ``complete`` once it holds all the rows that its header claims. Repeated blocks count
+    once.
+    """
     folder = output_folder(spark, output, "downloads")
     table = VersionedTable(spark, folder / "downloads", PROGRESS, ["file_path"])
     catch_up(spark, track_downloads(table_stream(spark, tables, "file_blocks", folder), table), folder)

@@ -46,7 +46,10 @@ def ingest(arrivals: DataFrame, sets: DataFrame, folder: Folder) -> DataStreamWr
 
 
 def stream_ingest_vectors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Run :func:`ingest` into ``vectors``; returns what store and quarantine hold of each dataset."""
+    """Run :func:`ingest` into ``vectors``; returns what store and quarantine hold of each dataset.
+
+    A row counts once, however late or often it arrives.
+    """
     folder = output_folder(spark, output, "ingest")
     arrivals = table_stream(spark, tables, "base_vectors", folder)
     catch_up(spark, ingest(arrivals, read_table(spark, tables, "vector_sets"), folder / "vectors"), folder)

@@ -79,7 +79,11 @@ def maintain_merged_hits(reports: DataFrame, table: VersionedTable, k: int = DEF
 
 
 def stream_merge_topk(spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH) -> DataFrame:
-    """Keep the table ``merged_hits`` current as shards report, and return each query's best ids."""
+    """Keep the table ``merged_hits`` current as shards report, and return each query's best ids.
+
+    Late and repeated reports are merged like any other; ``n_shards`` counts the different shards heard
+    from.
+    """
     folder = output_folder(spark, output, "live-merge")
     table = VersionedTable(spark, folder / "merged_hits", MERGED_HITS, neighbor_lists.QUERY)
     catch_up(spark, maintain_merged_hits(table_stream(spark, tables, "shard_hits", folder), table, k), folder)
