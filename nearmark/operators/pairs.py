@@ -77,8 +77,7 @@ def classify_ids(pairs: DataFrame, base: DataFrame) -> DataFrame:
         "too_big": "last_id IS NULL OR vec_id > last_id",
         "in_gap": "true",
     }
-    classified = with_columns(
-        ids.where("n > 0").join(pin(ends).as_lookup(), "dataset", "left"), kind=first_label(classes)
-    )
+    named = ids.where("n > 0").join(pin(ends).as_lookup(), "dataset", "left")
+    classified = with_columns(named, kind=first_label(classes))
     counts = {f"n_{kind}": f"sum(IF(kind = '{kind}', n, 0))" for kind in classes}
     return aggregate(classified, ["dataset"], n_pairs="sum(n)", **counts, min_id="min(vec_id)", max_id="max(vec_id)")

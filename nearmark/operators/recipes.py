@@ -133,7 +133,7 @@ def plan_outputs(sources: DataFrame, draw: str) -> DataFrame:
         "* EXCEPT (version)",
         first_label(layouts, "'fvecs'") + " AS layout",
         "source.dim",
-        "coalesce(IF(role = 'base', source.n_rows - n_held, n_held), source.n_rows) AS n_rows",
+        "coalesce(IF(role = 'base', try_subtract(source.n_rows, n_held), n_held), source.n_rows) AS n_rows",
         f"{dataset_file('dataset', 'role', 'layout')} AS file_path",
         f"{signature('source', 'version', 'role', 'n_held')} AS signature",
     )

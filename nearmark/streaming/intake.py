@@ -17,6 +17,7 @@ from nearmark.streaming.running import catch_up, table_stream
 
 INGESTED = f"{SCHEMAS['base_vectors']}, reason string, area string"
 DAILY_INTAKE = "dataset string, write_date date, n_rows bigint, n_unusable bigint, mean_norm double"
+NO_TIME = f"{2**63 - 1}L"
 UTC_DAY = "date_from_unix_date(int(floor(unix_seconds(written_at) / 86400)))"
 
 
@@ -25,20 +26,20 @@ def ingest(arrivals: DataFrame, sets: DataFrame, folder: Folder) -> DataStreamWr
 
     Both areas belong to one file sink, so that a batch commits to both or to neither.
     """
-    # Pandas would blur null and NaN components and shift times, so those travel as text and numbers.
+    # Pandas would blur null and NaN components and shift times, so those travel as text and non-null integers.
     wrapped = with_columns(with_dim(arrivals, sets), reason=FAULT).selectExpr(
         "dataset",
         "vec_id",
         "reason",
         "IF(reason IS NULL, embedding, NULL) AS embedding",
         "IF(reason IS NULL, NULL, to_json(embedding)) AS damaged",
-        "unix_micros(written_at) AS micros",
+        f"coalesce(unix_micros(written_at), {NO_TIME}) AS micros",
     )
     routed = first_arrivals(wrapped, ["dataset"], "vec_id").selectExpr(
         "dataset",
         "vec_id",
         "coalesce(embedding, from_json(damaged, 'array<float>')) AS embedding",
-        "timestamp_micros(micros) AS written_at",
+        f"timestamp_micros(nullif(micros, {NO_TIME})) AS written_at",
         "reason",
         "IF(reason IS NULL, 'store', 'quarantine') AS area",
     )

@@ -109,6 +109,7 @@ def _recipes():
         ("", "corpus", "odd/holes.fvecs", None, None, None, None, 0, 2),
         ("wide corpus", "corpus", "odd/wide.fvecs", None, None, None, None, None, 6),
         ("no queries", "corpus", floats, None, None, None, None, None, 0),
+        ("absurd count", "corpus", floats, None, None, None, None, 2**63 - 1, -(2**63)),
         ("as shipped", "published", "odd/second header.bvecs", "odd/signalling.fbin", "odd/ids.ibin", ids),
         ("partial", "published", "odd/partial.i8bin", floats, floats, ids, None, 9, 4),
         ("lost truth", "published", floats, "odd/query.BVECS", None, "odd/absent"),

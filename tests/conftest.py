@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
     }
-    with SparkSession.builder.master("local[*]").config(map=settings).getOrCreate() as session:
+    # Tasks get a second attempt, as on a cluster.
+    with SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate() as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from nearmark import files
+from nearmark.sinks import vector_files
 from nearmark.sinks.vector_files import SHARD_SIZE_SETTING
 from nearmark.storage import Folder, VectorFile
 from tests.brute_force import content_of, file_bytes, read_file
@@ -134,6 +136,29 @@ def test_refused_export_leaves_the_old_file_alone(spark, tmp_path, rows, keep, p
     assert snapshot(tmp_path) == before
 
 
+def lost_once(function):
+    """``function``, but a task's first attempt is lost after it has done the work."""
+
+    def flaky(*args):
+        result = function(*args)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("attempt lost, on purpose")
+        return result
+
+    return flaky
+
+
+def test_lost_write_and_commit_attempts_leave_exactly_the_file(spark, tmp_path, configure, monkeypatch):
+    configure({SHARD_SIZE_SETTING: 400, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    monkeypatch.setattr(vector_files, "_stage_shard", lost_once(vector_files._stage_shard))
+    monkeypatch.setattr(vector_files, "_commit", lost_once(vector_files._commit))
+    rows = np.arange(300).reshape(100, 3)
+    files.write_vectors(vectors(spark, "base", rows), tmp_path / "out.fvecs")
+    assert content_of(tmp_path / "out.fvecs") == file_bytes(rows, "fvecs")
+    assert [path.name for path in tmp_path.iterdir()] == ["out.fvecs"]
+    assert files.read_vectors(spark, tmp_path / "out.fvecs").count() == 100
+
+
 def test_interrupted_commit_is_unreadable_until_it_is_repeated(spark, tmp_path):
     staged = [put(tmp_path / "staged-0", file_bytes([[1]], "fvecs")), str(tmp_path / "staged-1")]
     file = VectorFile(Folder.at(tmp_path), "out.fvecs")

@@ -13,6 +13,7 @@ from nearmark import files
 from nearmark.sinks.reports import read_report
 from nearmark.sources import hdf5
 from nearmark.sources.hdf5_index import SIGNATURE, StoredArray, stored_arrays
+from nearmark.storage import Folder
 from tests.brute_force import read_file
 from tests.comparing import rows_of
 from tests.making import put
@@ -87,6 +88,13 @@ def test_newer_files_are_left_to_h5py(monkeypatch):
     assert stored_arrays(pa.BufferReader(NEWER_FILE)) == [StoredArray("train", "<f4", 5, 2, None)]
 
 
+def test_rows_of_a_chunked_array_are_sliced_through_h5py(tmp_path, monkeypatch):
+    monkeypatch.setitem(sys.modules, "h5py", SimpleNamespace(File=lambda file, mode: nullcontext({"train": TRAIN})))
+    put(tmp_path / "new.hdf5", NEWER_FILE)
+    piece = {"container": "new.hdf5", "array_name": "train", "byte_offset": None, "first_row": 3, "end_row": 5}
+    assert hdf5._read_range(Folder.at(tmp_path), piece).tolist() == TRAIN[3:5].tolist()
+
+
 def test_missing_h5py_is_explained(monkeypatch):
     monkeypatch.setitem(sys.modules, "h5py", None)
     with pytest.raises(ImportError, match="Only h5py"):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from nearmark import files
-from nearmark.plans import evaluation, ground_truth, profiles, scans, selection
+from nearmark.plans import evaluation, ground_truth, profiles, scans, selection, vector_store
 from nearmark.runtime import BROADCAST_LIMIT_SETTING, pin, shared_folder
 from tests.brute_force import file_bytes
 from tests.making import put
@@ -46,6 +46,17 @@ def test_exact_search_reads_the_base_in_place_and_only_the_columns_it_needs(spar
     assert "written_at" not in plan
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_file_payloads_are_shuffled_once(spark, tables, configure, plan_of, broadcast_bytes):
+    configure({BROADCAST_LIMIT_SETTING: broadcast_bytes, "spark.sql.adaptive.enabled": "false"})
+    assert len(re.findall(r"\) Exchange\nInput .*payload#", plan_of(scans.scan_fvecs(spark, tables)))) == 1
+
+
+def test_one_dataset_of_the_vector_store_is_read_alone(spark, tables, plan_of):
+    plan = plan_of(vector_store.load_vector_store(spark, tables).where("dataset = '007' AND role = 'query'"))
+    assert re.search(r"PartitionFilters: .*= 007.*= query", plan)
+
+
 def test_hits_are_cut_to_the_top_before_they_meet(spark, tables, plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of(evaluation.merge_topk(spark, tables)))
 
