@@ -7,8 +7,10 @@ layout. Unlike the jobs over whole catalogs, these functions raise on a file the
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,10 @@ def _output_layout(path: str) -> str:
     return _extension(path)
 
 
+def _literal_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def _write(slabs: DataFrame, path: str) -> None:
     folder, name = Folder.around(path)
     if not write_files(slabs.withColumn("file_path", F.lit(name)), folder).rows:
@@ -158,16 +164,18 @@ def hold_out_queries(
     sampler: str = "hash",
 ) -> None:
     """Split a collection into ``num_queries`` drawn rows and the compacted rest, both in file order."""
-    layouts = {"base": _output_layout(base_target), "query": _output_layout(query_target)}
+    # Queries come first, so that the base may replace the source even if the two are written apart.
+    targets = defaultdict(list)
+    for role, path in (("query", query_target), ("base", base_target)):
+        folder, name = Folder.around(path)
+        targets[folder].append({"role": role, "file_path": name, "new_layout": _output_layout(path)})
     corpus = Collection.open(spark, source)
     if not 0 < num_queries < corpus.n_rows:
         raise ValueError(f"num_queries must lie between 1 and {corpus.n_rows - 1}, not {num_queries}")
-    sizes = spark.sql(f"SELECT '' AS dataset, {corpus.n_rows}L AS n_rows, {num_queries}L AS n_held")
+    sizes = _literal_rows(spark, [{"dataset": "", "n_rows": corpus.n_rows, "n_held": num_queries}])
     sides = FileHoldout(sizes, corpus.n_rows, num_queries, seed, sampler).split(corpus.slabs)
-    # Queries go first, so that the base may replace the source.
-    for role, target in (("query", query_target), ("base", base_target)):
-        side = with_columns(sides.where(f"role = '{role}'"), file_path="role", new_layout=repr(layouts[role]))
-        _write(transcode(side), target)
+    for folder, outputs in targets.items():
+        write_files(transcode(sides.join(F.broadcast(_literal_rows(spark, outputs)), "role")), folder)
 
 
 def write_ground_truth(
@@ -182,5 +190,5 @@ def write_ground_truth(
         raise ValueError(f"The base has {searched.dim} dimensions and the queries have {asked.dim}")
     rows = decode(asked.slabs, ["dataset"]).where(has_score("embedding", repr(metric)))
     lists = nearest_lists(searched.slabs, rows.withColumnRenamed("vec_id", "query_id"), k, metric)
-    whole_file = spark.sql(f"SELECT '' AS dataset, {asked.n_rows}L AS n_rows")
+    whole_file = _literal_rows(spark, [{"dataset": "", "n_rows": asked.n_rows}])
     _write(ground_truth_slabs(whole_file, lists, k, asked.n_rows), target)

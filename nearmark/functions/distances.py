@@ -14,10 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from nearmark.functions.arrow import places_in_runs
+
 METRICS = ("l2", "ip", "cosine")
 
-CHUNK_ROWS = 1 << 15
-TILE_PAIRS = 1 << 22
+CHUNK_ROWS = 1 << 16
+TILE_PAIRS = 1 << 23
 SMALL_TILE_PAIRS = 1 << 17
 TILE_ROWS = 256
 RESCORED_COMPONENTS = 1 << 14
@@ -135,6 +137,14 @@ def _kth_or_above(tile: np.ndarray, k: int) -> np.ndarray:
     return np.partition(tile, k - 1, axis=1)[:, k - 1]
 
 
+def _few_marked(marks: np.ndarray) -> np.ndarray:
+    """The flat places of a sparse mask. Looking at eight entries at a time is several times faster."""
+    octets = np.packbits(marks)
+    occupied = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[occupied]).view(bool))
+    return 8 * occupied[bits >> 3] + (bits & 7)
+
+
 def close_pairs(
     queries: np.ndarray, base: np.ndarray, k: int, metric: str = "l2", bounds: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -150,7 +160,7 @@ def close_pairs(
         if close is None or np.count_nonzero(close) > 2 * k * len(tile):
             kth = estimates.widened(rows, _kth_or_above(tile, k) + estimates.shift[rows])
             close = estimates.may_reach(rows, tile, np.minimum(worst, kth))
-        query_rows, base_rows = np.divmod(np.flatnonzero(close), len(base))
+        query_rows, base_rows = np.divmod(_few_marked(close), len(base))
         query_rows += rows.start
         if len(query_rows):
             yield query_rows, base_rows, exact_scores(queries, base, query_rows, base_rows, metric)
@@ -161,7 +171,7 @@ def nearest_first(points: np.ndarray, centroids: np.ndarray, count: int) -> np.n
     count = min(count, len(centroids))
     nearest = np.empty((len(points), count), np.int32)
     for pairs in close_pairs(points, centroids, count):
-        rows, candidates, scores = side_by_side(*pairs)
+        rows, candidates, scores = side_by_side(*pairs, count)
         nearest[rows] = best_of(candidates, scores, count)[0]
     return nearest
 
@@ -200,10 +210,16 @@ def centroid_distances(points: np.ndarray, centroids: np.ndarray, cells: np.ndar
     return exact_scores(points, centroids, np.arange(len(points)), cells)
 
 
-def side_by_side(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values of the sorted ``rows``, each with a padded row of its ids and scores."""
+def side_by_side(
+    rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of the sorted ``rows``, each with a padded row that holds its ``k`` best pairs."""
     starts = np.flatnonzero(np.diff(rows, prepend=-1))
     counts = np.diff(starts, append=len(rows))
+    if counts.max() > 4 * max(k, counts.mean()):
+        # One query with masses of ties must not widen the rows of all others.
+        best = np.lexsort((ids, scores, rows))[places_in_runs(counts) < k]
+        ids, scores, counts = ids[best], scores[best], np.minimum(counts, k)
     filled = np.arange(counts.max()) < counts[:, None]
     padded_ids = np.full(filled.shape, -1)
     padded_scores = np.full(filled.shape, np.inf)

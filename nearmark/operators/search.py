@@ -88,7 +88,7 @@ class TopK(BlockTask):
             bounds = np.minimum(self._best.scores[asked, -1], self._radii[asked])
             pairs = close_pairs(self.queries.take(asked, 0), vectors.take(rows, 0), self.k, self._metric, bounds)
             for left, right, scores in pairs:
-                self._best.merge(*side_by_side(asked[left], ids[rows[right]], scores))
+                self._best.merge(*side_by_side(asked[left], ids[rows[right]], scores, self.k))
         return ()
 
     def meetings(self, vectors: np.ndarray, rows: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:

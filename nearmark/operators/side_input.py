@@ -18,7 +18,7 @@ from nearmark.runtime import Pinned, busy_task_count, pin, row_bytes, task_slots
 
 BLOCK_SIZE_SETTING = "spark.nearmark.blockBytes"
 DEFAULT_BLOCK_BYTES = 48 << 20
-BUFFER_BYTES = 16 << 20
+BUFFER_BYTES = 24 << 20
 SMALLEST_SIDE_BLOCK_ROWS = 512
 TASKS_PER_SLOT = 4
 

@@ -27,6 +27,12 @@ def test_ties_go_to_the_smaller_id_and_a_small_base_gives_short_lists(spark):
     assert ids_by_query(lists) == [[0, 1, 5, 2, 3, 4], [4, 3, 2, 1, 0, 5], [1, 0, 3, 5, 2, 4]]
 
 
+def test_query_that_ties_with_every_row_gets_the_first_ids(spark):
+    base = vectors(spark, "base", np.arange(300)[:, None])
+    lists = nearest_lists(base.coalesce(1), vectors(spark, "query", [[0]] + [[1]] * 9), 3, "ip")
+    assert ids_by_query(lists) == [[0, 1, 2]] + [[299, 298, 297]] * 9
+
+
 def test_inner_product_prefers_large_scores(spark):
     lists = nearest_lists(vectors(spark, "base", PLANE), vectors(spark, "query", [(1, 0)]), 3, "ip")
     assert ids_by_query(lists) == [[3, 4, 1]]
