@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -62,11 +63,13 @@ def _from_varints(column: pa.ChunkedArray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _settle(postings: Postings, with_keys: bool) -> tuple[np.ndarray, Postings]:
+def _settle(postings: Postings, with_keys: bool, with_origins: bool) -> tuple[np.ndarray, Postings]:
     """Split postings in document order into a matrix of repeats and those of each key's first document."""
     firsts = first_occurrences(postings.keys)
-    is_repeat = postings.doc_ids != postings.doc_ids[firsts]
-    later, earlier = postings.at(is_repeat), postings.at(firsts[is_repeat])
+    is_linked = is_repeat = postings.doc_ids != postings.doc_ids[firsts]
+    if with_origins:
+        is_linked = np.bincount(firsts, is_repeat)[firsts] > 0
+    later, earlier = postings.at(is_linked), postings.at(firsts[is_linked])
     columns = [later.doc_ids, later.places, earlier.doc_ids, earlier.places, *[later.keys.view(np.int64)] * with_keys]
     fresh = changes(*columns)
     return np.column_stack([column[fresh] for column in columns]), postings.at(~is_repeat)
@@ -122,22 +125,25 @@ def find_repeats(
     order: tuple[str, ...] = ("doc_id",),
     key_type: type = np.uint64,
     with_keys: bool = False,
+    with_origins: bool = False,
 ) -> DataFrame:
     """Link every posting whose key occurs in a document with a smaller id to one such occurrence.
 
     ``make_postings`` turns rows into about ``expected`` postings in all, keeping their order. The columns
     ``order`` lead with ``doc_id`` and identify a row, so a task that is run again repeats its output. With
     ``key_type`` uint32 the shuffle is smaller and about one posting in ten thousand gets a false link.
+    ``with_origins``, the first document's postings of a shared key are listed too, linked to that document itself.
 
     Returns doc_id, place, earlier_id, earlier_place and, if asked for, key. Rows may be repeated.
     """
     slots = task_slots(rows.sparkSession)
     buckets = max(4 * slots, math.ceil(expected / POSTINGS_PER_BUCKET))
     names = [*REPEAT_COLUMNS, *["key"] * with_keys]
+    settle = partial(_settle, with_keys=with_keys, with_origins=with_origins)
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in _flushes(make_postings(batches)):
-            settled, unsettled = _settle(postings, with_keys)
+            settled, unsettled = settle(postings)
             yield _pack(unsettled, settled, buckets, key_type)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +151,7 @@ def find_repeats(
         for _, bucket in groupby(pieces, lambda piece: piece["bucket"][0].as_py()):
             packs = pa.Table.from_batches(list(bucket))
             carried = joined_bytes(packs["settled"]).view(np.int64).reshape(-1, len(names))
-            for repeats in (carried, _settle(_unpack(packs, key_type), with_keys)[0]):
+            for repeats in (carried, settle(_unpack(packs, key_type))[0]):
                 yield pa.RecordBatch.from_arrays(list(repeats.T), names)
 
     packed = rows.sortWithinPartitions(*order).mapInArrow(scatter, PACKS)

@@ -159,9 +159,9 @@ def _sharing_blocks(documents: DataFrame, window: int) -> Pinned:
     """The blocks that have a minimizer in common with another document."""
     words = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / TYPICAL_WORD_BYTES
     density = 2 / (window - _anchor_words(window) + 2)
-    repeats = find_repeats(documents, partial(_minimizers, window), words * density, key_type=np.uint32)
-    ends = repeats.selectExpr("stack(2, doc_id, place, earlier_id, earlier_place) AS (doc_id, place)")
-    wanted = pin(ends.distinct().groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    minimizers = partial(_minimizers, window)
+    shared = find_repeats(documents, minimizers, words * density, key_type=np.uint32, with_origins=True)
+    wanted = pin(shared.select("doc_id", "place").distinct().groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     return pin(attach(documents, wanted, "doc_id").mapInArrow(partial(_cut_blocks, window, schema_of(BLOCKS)), BLOCKS))
 
 
