@@ -2,6 +2,9 @@
 
 Text that its language's model finds far more surprising than usual is garbled or foreign, and text that it finds
 far more predictable is spam or template output. Each language gets a band around its own median.
+
+Perplexity is taken per byte of letters and digits. Symbols and padding thus add their surprise but no length, and
+text that is strewn with them stands out even where it is common enough for the model to have learned its pattern.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ from nearmark.llm.corpus import UNDETERMINED, valid_text
 from nearmark.llm.hashing import GOLDEN, first_occurrences
 from nearmark.llm.joins import attach_skewed
 from nearmark.llm.kneser_ney import COSTS_PER_NAT, KneserNey
-from nearmark.llm.words import Words, as_bytes, byte_lengths, chunks, sequence_hashes, sums_by_text
+from nearmark.llm.words import Words, as_bytes, chunks, sequence_hashes, sums_by_text
 from nearmark.runtime import pin
 
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+NOT_ALPHANUMERIC = bytes(byte for byte in range(0x80) if not chr(byte).isalnum())
 QUARTILE_RANGE_PER_DEVIATION = 1.349
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -39,8 +43,8 @@ class QualityRules:
     fewest_words: int = 20
     repeat_window: int = 8
     most_repeated_percent: int = 30
-    deviations_below: float = 4.0
-    deviations_above: float = 8.0
+    deviations_below: float = 10.0
+    deviations_above: float = 7.0
     least_deviation: float = 0.03
     short_bytes: int = 500
 
@@ -80,7 +84,8 @@ def _measure(texts: DataFrame, model: KneserNey, window: int) -> DataFrame:
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            named = {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "n_bytes": byte_lengths(chunk["text"])}
+            lengths = [max(len(text.translate(None, NOT_ALPHANUMERIC)), len(text[:1])) for text in as_bytes(chunk["text"])]
+            named = {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "n_bytes": lengths}
             yield pa.RecordBatch.from_pydict(named | _base_measures(chunk["text"], window) | frequent.value.score(chunk))
 
     numbers = ", ".join(f"{name} bigint" for name in ("n_bytes", *BASE_COLUMNS, "cost"))
