@@ -15,8 +15,8 @@ from nearmark.llm.corpus import thinned, valid_text
 from nearmark.llm.licence_classifier import BETWEEN_WORDS, BIGRAM_FACTOR, CLASSES, LicenceClassifier, gram_keys, templates
 from nearmark.llm.licence_texts import UNKNOWN
 
-# A paragraph ends at a blank line, or at a line break after the end of a sentence; wrapped lines stay together.
-PARAGRAPH_END = r"\n(?:(?<=[.!?]\r?\n)|(?=[ \t\r]*+\n))"
+# A line break ends a paragraph unless it falls in the middle of a sentence, so wrapped lines stay together.
+PARAGRAPH_END = r"""\n(?:(?<![\p{L}\p{N},;:)"'/-] ?\r?\n)|(?=[ \t\r]*+\n))"""
 HASH_SLOTS = 8191
 LONGEST_TRAINING_PARAGRAPH = 2000
 
