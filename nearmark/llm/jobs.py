@@ -53,10 +53,10 @@ def language_id(spark: SparkSession, tables: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Remove runs of 13 or more words that an earlier document has.
 
-    Per document: doc_id, n_words, n_removed, the SHA-256 of the kept words joined by spaces, and the removed spans.
+    Per document: doc_id, n_words, n_removed and the SHA-256 of the kept words joined by spaces.
     """
     cleaned = remove_repeated_passages(read_table(spark, tables, "documents"), window=13, keep_layout=False)
-    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256", "spans")
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def html_extraction(spark: SparkSession, tables: str) -> DataFrame:

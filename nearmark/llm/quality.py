@@ -1,7 +1,8 @@
 """Reject documents by simple rules and by perplexity bands.
 
-Text that its language's model finds far more surprising than usual is garbled or foreign, and text that it finds
-far more predictable is spam or template output. Each language gets a band around its own median.
+Text that its language's model finds far more surprising than usual is mangled, and text that it finds far more
+predictable is spam or template output. So is pure noise under a model that was counted from it, since nothing else
+has its contexts. Each language gets a band around its own median.
 
 Perplexity is taken per byte of letters and digits. Symbols and padding thus add their surprise but no length, and
 text that is strewn with them stands out even where it is common enough for the model to have learned its pattern.
