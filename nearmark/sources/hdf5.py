@@ -1,8 +1,9 @@
-"""Parallel scan of the arrays in HDF5 files, by row range."""
+"""Parallel scan of the arrays in HDF5 files, by row range. It needs the optional package h5py on the executors."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -10,37 +11,41 @@ from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
 from nearmark.runtime import pin, spread
-from nearmark.sources.hdf5_index import open_with_h5py, stored_arrays
 from nearmark.sources.slabs import SLAB_BYTES
 from nearmark.sources.tables import SCHEMAS
 from nearmark.storage import Folder
 
-ARRAYS = "container string, array_name string, dtype string, n_rows bigint, dim bigint, byte_offset bigint"
+ARRAYS = "container string, array_name string, n_rows bigint, dim bigint"
 CELL_BYTES = 8
 
 
+@contextmanager
+def _container(folder: Folder, path: str) -> Iterator[Mapping]:
+    try:
+        import h5py
+    except ImportError as error:
+        raise ImportError("Reading HDF5 files needs h5py on every executor: pip install 'nearmark[hdf5]'") from error
+    with folder.fs.open_input_file(f"{folder.path}/{path}") as file, h5py.File(file, "r") as container:
+        yield container
+
+
 def locate_arrays(paths: DataFrame, folder: Folder) -> DataFrame:
-    """One row per array of each ``file_path`` in ``folder``, from the files' headers."""
+    """One row per numeric two-dimensional array of each ``file_path`` in ``folder``."""
     schema = arrow.schema_of(ARRAYS)
 
     def locate(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         path = row["file_path"][0].as_py()
-        with folder.fs.open_input_file(f"{folder.path}/{path}") as file:
-            arrays = stored_arrays(file)
-        yield pa.RecordBatch.from_pylist([{"container": path, **array._asdict()} for array in arrays], schema)
+        with _container(folder, path) as container:
+            arrays = {name: item for name, item in container.items() if getattr(item, "ndim", 0) == 2}
+            rows = [(path, name, *array.shape) for name, array in arrays.items() if array.dtype.kind in "iuf"]
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
     return paths.select("file_path").mapInArrow(arrow.for_each_row(locate), ARRAYS)
 
 
 def _read_range(folder: Folder, piece: dict) -> np.ndarray:
-    with folder.fs.open_input_file(f"{folder.path}/{piece['container']}") as file:
-        if piece["byte_offset"] is None:
-            with open_with_h5py(file) as container:
-                return container[piece["array_name"]][piece["first_row"] : piece["end_row"]]
-        count = piece["end_row"] - piece["first_row"]
-        stride = piece["dim"] * np.dtype(piece["dtype"]).itemsize
-        data = file.read_at(count * stride, piece["byte_offset"] + piece["first_row"] * stride)
-    return np.frombuffer(data, piece["dtype"]).reshape(count, piece["dim"])
+    with _container(folder, piece["container"]) as container:
+        return container[piece["array_name"]][piece["first_row"] : piece["end_row"]]
 
 
 def read_arrays(arrays: DataFrame, folder: Folder) -> DataFrame:

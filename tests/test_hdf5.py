@@ -1,101 +1,31 @@
-"""The HDF5 scan, on a file laid out here from the format specification."""
+"""The HDF5 scan, with a dictionary of arrays standing in for what h5py opens."""
 
-import struct
 import sys
 from contextlib import nullcontext
-from types import SimpleNamespace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from nearmark import files
 from nearmark.sinks.reports import read_report
 from nearmark.sources import hdf5
-from nearmark.sources.hdf5_index import SIGNATURE, StoredArray, stored_arrays
 from nearmark.storage import Folder
 from tests.brute_force import read_file
 from tests.comparing import rows_of
-from tests.making import put
 
-TRAIN = np.arange(60, dtype=">f4").reshape(20, 3) / 4
-NEIGHBORS = np.array([[4, -1, 2], [0, 1, 3]], "<i4")
-NEWER_FILE = SIGNATURE + b"\x02\x08\x08" + bytes(100)
 
-
-def message(kind, data):
-    return struct.pack("<HH4x", kind, len(data) + -len(data) % 8) + data + bytes(-len(data) % 8)
-
-
-def header(*messages):
-    return struct.pack("<BxHII4x", 1, len(messages), 1, len(b"".join(messages))) + b"".join(messages)
-
-
-def classic_file():
-    """Two leaves, a continued header, a big-endian array and a one-dimensional one, by address."""
-    continued = message(0x11, struct.pack("<QQ", 200, 300))
-    float_type = struct.pack("<BBBxI", 0x11, 0x21, 31, 4)
-    int_type = struct.pack("<BB2xI", 0x10, 0x08, 4)
-
-    def array(shape, datatype, address):
-        space = struct.pack(f"<BB6x{len(shape)}Q", 1, len(shape), *shape)
-        return header(
-            message(1, space),
-            message(3, datatype),
-            message(0, bytes(8)),
-            message(8, struct.pack("<BBQQ", 3, 1, address, 0)),
-        )
-
-    pieces = {
-        0: SIGNATURE + bytes([0, 0, 0, 0, 0, 8, 8, 0]),
-        64: struct.pack("<Q", 96),
-        96: header(message(0x10, struct.pack("<QQ", 160, len(continued)))),
-        160: continued,
-        200: struct.pack("<4sBBH16x5Q", b"TREE", 0, 0, 2, 0, 400, 16, 500, 32),
-        300: struct.pack("<4s4x3Q", b"HEAP", 40, 1, 340),
-        340: bytes(8) + b"labels\0\0" + b"neighbors".ljust(16, b"\0") + b"train\0\0\0",
-        400: struct.pack("<4sBxH" + "QQ24x" * 2, b"SNOD", 1, 2, 8, 600, 16, 800),
-        500: struct.pack("<4sBxHQQ24x", b"SNOD", 1, 1, 32, 1000),
-        600: array([6], int_type, 1200),
-        800: array(NEIGHBORS.shape, int_type, 1200),
-        1000: array(TRAIN.shape, float_type, 1300),
-        1200: NEIGHBORS.tobytes(),
-        1300: TRAIN.astype(">f4").tobytes(),
-    }
-    content = b""
-    for address, piece in pieces.items():
-        content = content.ljust(address, b"\0") + piece
-    return content
-
-
-def test_matrices_of_the_root_group_are_located():
-    found = stored_arrays(pa.BufferReader(classic_file()))
-    assert found == [StoredArray("neighbors", "<i4", 2, 3, 1200), StoredArray("train", ">f4", 20, 3, 1300)]
-
-
-def test_file_is_read_in_ranges_and_becomes_a_dataset_folder(spark, tmp_path, monkeypatch):
+def test_arrays_are_read_in_ranges_and_become_a_dataset_folder(spark, tmp_path, monkeypatch):
+    train, neighbors = np.arange(60, dtype=">f4").reshape(20, 3), np.array([[4, -1, 2], [0, 1, 3]], "<i4")
+    container = {"train": train, "neighbors": neighbors, "test": np.arange(6), "group": {}}
+    monkeypatch.setattr(hdf5, "_container", lambda folder, path: nullcontext(container))
     monkeypatch.setattr(hdf5, "SLAB_BYTES", 7 * 3 * hdf5.CELL_BYTES)
-    files.convert_hdf5(spark, put(tmp_path / "toy.hdf5", classic_file()), tmp_path / "toy", k=2)
-    assert read_file(tmp_path / "toy/toy_base.fvecs").tolist() == TRAIN.tolist()
-    assert read_file(tmp_path / "toy/toy_groundtruth.ivecs").tolist() == NEIGHBORS[:, :2].tolist()
+    files.convert_hdf5(spark, tmp_path / "toy.hdf5", tmp_path / "toy", k=2)
+    assert read_file(tmp_path / "toy/toy_base.fvecs").tolist() == train.tolist()
+    assert read_file(tmp_path / "toy/toy_groundtruth.ivecs").tolist() == neighbors[:, :2].tolist()
     assert rows_of(read_report(spark, tmp_path, "missing_arrays")) == [("toy", "test")]
 
 
-def test_newer_files_are_left_to_h5py(monkeypatch):
-    chunked = SimpleNamespace(ndim=2, dtype=np.dtype("<f4"), shape=(5, 2), id=SimpleNamespace(get_offset=lambda: None))
-    stand_in = SimpleNamespace(File=lambda file, mode: nullcontext({"train": chunked, "group": object()}))
-    monkeypatch.setitem(sys.modules, "h5py", stand_in)
-    assert stored_arrays(pa.BufferReader(NEWER_FILE)) == [StoredArray("train", "<f4", 5, 2, None)]
-
-
-def test_rows_of_a_chunked_array_are_sliced_through_h5py(tmp_path, monkeypatch):
-    monkeypatch.setitem(sys.modules, "h5py", SimpleNamespace(File=lambda file, mode: nullcontext({"train": TRAIN})))
-    put(tmp_path / "new.hdf5", NEWER_FILE)
-    piece = {"container": "new.hdf5", "array_name": "train", "byte_offset": None, "first_row": 3, "end_row": 5}
-    assert hdf5._read_range(Folder.at(tmp_path), piece).tolist() == TRAIN[3:5].tolist()
-
-
 def test_missing_h5py_is_explained(monkeypatch):
     monkeypatch.setitem(sys.modules, "h5py", None)
-    with pytest.raises(ImportError, match="Only h5py"):
-        stored_arrays(pa.BufferReader(NEWER_FILE))
+    with pytest.raises(ImportError, match="needs h5py"):
+        hdf5._read_range(Folder("file:/data"), {"container": "toy.hdf5"})
