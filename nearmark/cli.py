@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from nearmark import files
 from nearmark.functions.distances import METRICS
 from nearmark.operators import inspection
-from nearmark.operators.audit import DEFAULT_SAMPLE
+from nearmark.operators.audit import Sample
 from nearmark.operators.file_holdout import SAMPLERS
 from nearmark.operators.recipes import DEFAULT_HOLDOUT, choose
 from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.operators.search import DEFAULT_DEPTH
 from nearmark.plans import refreshes, validation
 from nearmark.plans.building import Build
-from nearmark.runtime import output_folder
+from nearmark.runtime import output_folder, pin
 from nearmark.sinks.benchmarks import BenchmarkFolder
+from nearmark.sinks.vector_files import FORM_SETTING, FORMS
 from nearmark.sources.downloads import FolderDownloads, TableDownloads
 from nearmark.sources.folders import FolderStore
 from nearmark.sources.layouts import LAYOUTS
@@ -31,8 +32,15 @@ from nearmark.storage import Folder
 SHOWN_ROWS = 200
 
 
-def _show(rows: DataFrame, *order: str) -> None:
-    rows.orderBy(*order).show(SHOWN_ROWS, truncate=False)
+def _present(rows: DataFrame, save: str | None, *order: str) -> None:
+    """Write all rows to the Parquet folder ``save``, or else show the first ones and say if there are more."""
+    if save:
+        rows.write.parquet(save)
+        return
+    result = pin(rows)
+    result.frame.orderBy(*order).show(SHOWN_ROWS, truncate=False)
+    if result.rows > SHOWN_ROWS:
+        print(f"{result.rows} rows in all; use --save FOLDER to get every one")
 
 
 def build(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -48,7 +56,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
         raise ValueError(f"There is no recipe for {', '.join(sorted(unknown))}")
     built = Build(chosen, downloads, args.output, k=args.k, seed=args.seed, sampler=args.sampler).run()
     summary = built.summary()
-    _show(summary, "dataset")
+    _present(summary, args.save, "dataset")
     return int(not summary.where("status = 'failed'").isEmpty())
 
 
@@ -56,8 +64,10 @@ def verify(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check every dataset folder; fails if one has an error or there is none."""
     store = FolderStore(spark, args.folder)
     reports = output_folder(spark, args.report, "validation")
-    verdict = validation.validate(store, reports, audited_queries=args.audit, metric=args.metric)
-    _show(verdict.frame, "status", "dataset")
+    listed = spark.read.json(Folder.at(args.catalog).uri, SCHEMAS["recipes"], mode="FAILFAST") if args.catalog else None
+    sample = Sample(args.audit, args.metric, args.seed, args.sampler) if args.audit else None
+    verdict = validation.validate(store, reports, listed=listed, sample=sample)
+    _present(verdict.frame, args.save, "status", "dataset")
     return int(not verdict.measures["passed"])
 
 
@@ -73,9 +83,10 @@ def inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     if not folder.holds(name):
         raise FileNotFoundError(args.path)
     store = FolderStore(spark, folder, [name])
-    _show(inspection.integrity(store) if args.headers else inspection.profile(store), "file_path")
+    described = inspection.integrity(store) if args.headers else inspection.profile(store)
+    _present(described, args.save and f"{args.save}/files", "file_path")
     if args.rows:
-        _show(inspection.preview(store, args.rows), "file_path", "vec_id")
+        _present(inspection.preview(store, args.rows), args.save and f"{args.save}/rows", "file_path", "vec_id")
 
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +95,7 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def unpack(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn an HDF5 benchmark into a dataset folder."""
+    """Turn an HDF5 benchmark into a dataset folder; needs h5py on the executors."""
     files.convert_hdf5(spark, args.source, args.folder, args.k)
 
 
@@ -116,8 +127,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     depth = argparse.ArgumentParser(add_help=False)
     draw = argparse.ArgumentParser(add_help=False)
+    saving = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--form", choices=FORMS, help="write plain files (default on mounted storage) or shards")
+    saving.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet instead of showing it")
     depth.add_argument("-k", type=int, default=DEFAULT_DEPTH, help="neighbours per query (default %(default)s)")
-    draw.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of holdouts (default %(default)s)")
+    draw.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of draws (default %(default)s)")
     draw.add_argument("--sampler", choices=SAMPLERS, default=SAMPLERS[0], help="how queries are drawn")
 
     def command(action, positional: str, *shared: argparse.ArgumentParser):
@@ -127,15 +141,16 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added.add_argument
 
-    option = command(build, "sources output", depth, draw)
+    option = command(build, "sources output", depth, draw, saving)
     option("--recipes", help="JSON lines of recipes; with it, SOURCES holds plain files and not tables")
     option("--only", nargs="+", metavar="DATASET", help="build just these datasets and their parents")
-    option = command(verify, "folder")
+    option = command(verify, "folder", draw, saving)
+    option("--catalog", help="JSON lines of dataset, base_path, query_path and gt_path, relative to FOLDER")
     option(
         "--audit",
         type=int,
         nargs="?",
-        const=DEFAULT_SAMPLE,
+        const=Sample.size,
         default=0,
         metavar="N",
         help="search N sampled queries again",
@@ -143,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--metric", choices=METRICS, default=METRICS[0], help="the metric of the audit")
     option("--report", metavar="FOLDER", help="where to keep the findings")
     command(refresh, "folder", depth)
-    option = command(inspect, "path")
+    option = command(inspect, "path", saving)
     option("--rows", type=int, default=0, help="also show this many vectors of each file")
     option("--headers", action="store_true", help="check the header of every record")
     option = command(convert, "source target")
@@ -154,9 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--count", type=int, default=DEFAULT_HOLDOUT, help="number of queries (default %(default)s)")
     option("--truth", metavar="FILE", help="also write ground truth")
     command(search, "base queries truth", depth)("--metric", choices=METRICS, default=METRICS[0])
-    option = command(run, "job tables")
+    option = command(run, "job tables", saving)
     option("--output", metavar="FOLDER", help="where a job that writes keeps its files")
-    option("--save", metavar="FOLDER", help="write the result as Parquet instead of showing its first rows")
     return parser
 
 
@@ -166,6 +180,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("nearmark").setLevel(logging.INFO)
     settings = SparkConf().setIfMissing("spark.ui.enabled", "false").setIfMissing("spark.app.name", "nearmark")
+    if args.form:
+        settings.set(FORM_SETTING, args.form)
     try:
         return args.action(SparkSession.builder.config(conf=settings).getOrCreate(), args) or 0
     except (ValueError, FileNotFoundError) as error:

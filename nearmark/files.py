@@ -1,7 +1,7 @@
 """Work on single files by path: read, write, convert, cut, hold out queries and search.
 
-Paths are URIs or paths on a file system that all executors have mounted. The extension names the
-layout. Unlike the jobs over whole catalogs, these functions raise on a file they cannot use.
+Paths are URIs, or lie on the default file system of the session. The extension names the layout.
+Unlike the jobs over whole catalogs, these functions raise on a file they cannot use.
 """
 
 from __future__ import annotations

@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from nearmark.functions.distances import METRICS
-from nearmark.functions.sql import aggregate, ordered_list, over, with_columns
-from nearmark.functions.vectors import has_score
+from nearmark.functions.sql import aggregate, first_label, ordered_list, over, with_columns
+from nearmark.functions.vectors import has_score, is_finite
 from nearmark.operators.catalog import STATUS, requests_for
+from nearmark.operators.file_holdout import draw_positions
 from nearmark.operators.pairs import score_pairs
-from nearmark.operators.sampling import DEFAULT_SEED, draw_ids
+from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.operators.search import QUERY, nearest_lists
 from nearmark.runtime import Pinned, pin
 from nearmark.sources.slabs import decode
 from nearmark.sources.store import FileStore
 
-DEFAULT_SAMPLE = 20
 INFINITY = "double('inf')"
 
 
+@dataclass(frozen=True)
+class Sample:
+    """How many queries of each dataset an audit searches, under which metric, and how they are drawn."""
+
+    size: int = 20
+    metric: str = "l2"
+    seed: int = DEFAULT_SEED
+    sampler: str = "hash"
+
+
 def _stored_answers(store: FileStore, datasets: DataFrame) -> DataFrame:
     """Every query's ``embedding`` beside its ``stored_ids``, both files read in one pass."""
     requests = [requests_for(datasets, role, f"'{role}' AS role", "n_base") for role in ("query", "gt")]
@@ -34,17 +44,23 @@ def _stored_answers(store: FileStore, datasets: DataFrame) -> DataFrame:
     )
 
 
-def _sampled_answers(store: FileStore, datasets: DataFrame, size: int, seed: int) -> DataFrame:
+def _sampled_answers(store: FileStore, datasets: DataFrame, sample: Sample) -> DataFrame:
     answers = pin(_stored_answers(store, datasets))
-    drawn = draw_ids(answers.frame, ["dataset"], "query_id", size, seed)
+    sizes = datasets.selectExpr("dataset", "n_query AS n_rows", f"least({sample.size}, n_query) AS n_held")
+    drawn = draw_positions(sizes, answers.rows, sample.size, sample.seed, sample.sampler).toDF(*QUERY)
     return pin(answers.frame.join(answers.as_lookup(drawn), list(QUERY), "left_semi")).frame
 
 
-def _with_truth(answers: DataFrame, base: DataFrame, metric: str = "l2") -> DataFrame:
-    """Add the true ``neighbor_ids`` and ``dists`` among finite vectors, as deep as the stored list."""
-    queries = with_columns(answers.where(has_score("embedding", repr(metric))), k="size(stored_ids)")
-    truth = nearest_lists(base, queries, k=None, metric=metric)
-    joined = answers.drop("embedding").join(truth.hint("merge"), list(QUERY), "left")
+def _with_truth(answers: DataFrame, base: DataFrame, *metrics: str) -> DataFrame:
+    """A row per answer and ``metric`` with the true ``neighbor_ids`` and ``dists``, from one pass over the base.
+
+    True lists hold finite vectors only, and are as deep as the stored ones.
+    """
+    if not set(metrics) <= set(METRICS):
+        raise ValueError(f"metric must be one of {METRICS}")
+    asked, by = with_columns(answers, metric=f"explode(array({', '.join(map(repr, metrics))}))"), [*QUERY, "metric"]
+    queries = with_columns(asked.where(has_score("embedding", "metric")), k="size(stored_ids)")
+    joined = asked.drop("embedding").join(nearest_lists(base, queries, None, None, by=by).hint("merge"), by, "left")
     return with_columns(joined, neighbor_ids="coalesce(neighbor_ids, array())", dists="coalesce(dists, array())")
 
 
@@ -52,18 +68,16 @@ def _same_set(left: str, right: str) -> str:
     return f"sort_array(array_distinct({left})) = sort_array({right})"
 
 
-def audit_sample(
-    store: FileStore, verified: Pinned, size: int = DEFAULT_SAMPLE, metric: str = "l2", seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Search ``size`` sampled queries of each dataset that has passed the structural checks.
+def audit_sample(store: FileStore, verified: Pinned, sample: Sample = Sample()) -> DataFrame:
+    """Search a sample of the queries of each dataset that has passed the structural checks.
 
     Adds ``gt_sampled`` and ``gt_passed``, null without an audit. A query passes if its stored ids
     are, as a set, its nearest; one that does not adds the error 'gt_mismatch'.
     """
     datasets = verified.frame.where("status = 'OK'")
-    sampled = _sampled_answers(store, datasets, size, seed)
+    sampled = _sampled_answers(store, datasets, sample)
     counts = aggregate(
-        _with_truth(sampled, store.read(requests_for(datasets, "base")), metric),
+        _with_truth(sampled, store.read(requests_for(datasets, "base")), sample.metric),
         ["dataset"],
         gt_sampled="int(count(*))",
         gt_passed=f"int(count_if({_same_set('stored_ids', 'neighbor_ids')}))",
@@ -75,24 +89,24 @@ def audit_sample(
     return with_columns(audited, status=STATUS)
 
 
-def agreement_by_metric(
-    store: FileStore, verified: Pinned, size: int = DEFAULT_SAMPLE, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Per sound dataset and metric, the share of sampled queries' stored ids that a search confirms.
+def agreement_by_metric(store: FileStore, verified: Pinned, least_agreement: float) -> DataFrame:
+    """Per sound dataset and metric, the share of all finite queries' stored ids that a search confirms.
 
-    ``is_best`` marks the metrics with a dataset's highest ``agreement``; for unit vectors all are.
+    ``is_best`` marks the metrics with a dataset's highest ``agreement``, if that reaches ``least_agreement``;
+    for unit vectors all three are. The dataset's ``verdict`` is the first of them, or 'none'.
     """
-    datasets = verified.frame.where("status = 'OK'")
-    sampled = _sampled_answers(store, datasets, size, seed)
-    base = store.read(requests_for(datasets, "base"))
-    searches = [with_columns(_with_truth(sampled, base, metric), metric=repr(metric)) for metric in METRICS]
+    datasets, dataset = verified.frame.where("status = 'OK'"), over(["dataset"])
+    answers = pin(with_columns(_stored_answers(store, datasets), is_finite=is_finite("embedding"))).frame
+    confirmed = "sum(size(array_intersect(stored_ids, neighbor_ids)))"
     scores = aggregate(
-        reduce(DataFrame.union, searches),
+        _with_truth(answers, store.read(requests_for(datasets, "base")), *METRICS),
         ["dataset", "metric"],
-        n_sampled="int(count(*))",
-        agreement="sum(size(array_intersect(stored_ids, neighbor_ids))) / sum(size(stored_ids))",
+        n_queries="count_if(is_finite)",
+        agreement=f"{confirmed} / coalesce(sum(size(stored_ids)) FILTER (WHERE is_finite), 1)",
     )
-    return with_columns(scores, is_best=f"agreement = max(agreement) {over(['dataset'])}")
+    judged = with_columns(scores, is_best=f"agreement = max(agreement) {dataset} AND agreement >= {least_agreement}D")
+    winners = {metric: f"bool_or(is_best AND metric = '{metric}') {dataset}" for metric in METRICS}
+    return with_columns(judged, verdict=first_label(winners, "'none'"))
 
 
 def audit_all(store: FileStore, verified: Pinned) -> DataFrame:
@@ -107,7 +121,7 @@ def audit_all(store: FileStore, verified: Pinned) -> DataFrame:
     pairs = answers.selectExpr(*QUERY, "posexplode(stored_ids) AS (place, vec_id)")
     stored_dists = ordered_list(f"coalesce(dist, {INFINITY})", "place")
     measured = aggregate(score_pairs(pairs, decode(base, ["dataset"]), answers), QUERY, stored_dists=stored_dists)
-    compared = _with_truth(answers, base).join(measured.hint("merge"), list(QUERY))
+    compared = _with_truth(answers, base, "l2").join(measured.hint("merge"), list(QUERY))
     return compared.selectExpr(
         "*",
         "int(least(size(stored_ids), n_base)) AS depth",

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from nearmark.functions.sql import aggregate, all_labels, first_label
 from nearmark.runtime import Pinned, pin
-from nearmark.sources.layouts import describe
+from nearmark.sources.layouts import BY_EXTENSION, describe, ground_truth_layout
 from nearmark.sources.slabs import decode
 from nearmark.sources.store import FileStore
 
 # A dataset's folder, the common prefix of its files, and how each file's name ends.
 DATASET_FILE = r"\A([^/.][^/]*)/([^/]*)_(base\.[fb]vecs|query\.[fb]vecs|groundtruth\.ivecs)\z"
+ROLES = ("base", "query", "gt")
 IGNORED_FOLDER = "__pycache__"
 
 STATUS = first_label({"FAIL": "size(errors) > 0", "WARN": "size(warnings) > 0"}, "'OK'")
@@ -58,6 +59,24 @@ def open_catalog(store: FileStore, root: str = "") -> Pinned:
     return pin(discover(describe(store.files()), root))
 
 
+def look_up(store: FileStore, listed: DataFrame) -> Pinned:
+    """Like :func:`open_catalog`, for a caller's list of ``dataset``, ``base_path``, ``query_path`` and ``gt_path``.
+
+    Files may have any name and layout. A path that is null or not in the store counts as missing.
+    """
+    wanted = pin(listed_files(listed))
+    layout = f"IF(role = 'gt', {ground_truth_layout('file_path')}, {BY_EXTENSION})"
+    files = describe(wanted.frame.join(store.files().hint("merge"), "file_path", "left"), layout)
+    shape = "any_value(struct(file_path, layout, dim, n_rows, problem))"
+    return pin(aggregate(files, ["dataset"], **{role: f"{shape} FILTER (WHERE role = '{role}' AND file_bytes >= 0)" for role in ROLES}))
+
+
+def listed_files(listed: DataFrame) -> DataFrame:
+    """``dataset``, ``role`` and ``file_path`` of every file that a caller's list names."""
+    paths = ", ".join(f"'{role}', {role}_path" for role in ROLES)
+    return listed.selectExpr("dataset", f"stack({len(ROLES)}, {paths}) AS (role, file_path)")
+
+
 def sound(*roles: str) -> str:
     """SQL over a catalog: the files in these roles are all present and sound."""
     return " AND ".join(f"{role} IS NOT NULL AND {role}.problem IS NULL" for role in roles)
@@ -78,7 +97,8 @@ def verify(store: FileStore, catalog: Pinned) -> DataFrame:
     stored = decode(store.read(requests_for(catalog.frame.where(sound("base", "gt")), "gt")), ["dataset"], "int")
     id_ranges = aggregate(stored, ["dataset"], min_id="min(array_min(embedding))", max_id="max(array_max(embedding))")
     errors = {
-        **{f"{role}_corrupt": f"{role}.problem IS NOT NULL" for role in ("base", "query", "gt")},
+        "base_missing": "base IS NULL",
+        **{f"{role}_corrupt": f"{role}.problem IS NOT NULL" for role in ROLES},
         "dim_mismatch": f"{sound('base', 'query')} AND base.dim != query.dim",
         "gt_rows": f"{sound('query', 'gt')} AND gt.n_rows != query.n_rows",
         "gt_id_too_big": "max_id >= base.n_rows",

@@ -31,14 +31,28 @@ def _drawn_by_numpy(sizes: DataFrame, seed: int) -> DataFrame:
     return sizes.mapInArrow(arrow.for_each_row(draw), "dataset string, source_id bigint")
 
 
+def draw_positions(sizes: DataFrame, total_rows: int, most_held: int, seed: int, sampler: str) -> DataFrame:
+    """For each ``dataset`` of ``sizes``, ``n_held`` of its ``n_rows`` positions as ``source_id``.
+
+    The 'hash' sampler takes the smallest MD5 of ``SEED:POSITION``; 'numpy' reproduces draws made
+    with NumPy's ``Generator.choice``.
+    """
+    if sampler not in SAMPLERS:
+        raise ValueError(f"sampler must be one of {SAMPLERS}, not {sampler!r}")
+    if sampler == "numpy":
+        return _drawn_by_numpy(sizes, seed)
+    candidates = positions(sizes, "n_rows", "source_id", total_rows)
+    return draw_ids(candidates, ["n_held", "dataset"], "source_id", most_held, seed, fewer="n_held").drop("n_held")
+
+
 def _cut(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The base slab and the query slab of a one-row batch that lies within one span."""
     rows, held = SlabRows(piece), piece["held"][0].values.to_numpy()
-    source_ids = rows.positions()
+    source_ids, mended = rows.positions(), rows.mended()
     is_query = np.isin(source_ids, held)
     earlier = piece["before"][0].as_py() + np.searchsorted(held, source_ids[0])
     for role, first_row, mine in (("base", source_ids[0] - earlier, ~is_query), ("query", earlier, is_query)):
-        if (records := rows.records[mine]).size:
+        if (records := mended[mine]).size:
             data = arrow.to_binary(records, [records.size])
             yield arrow.labelled(piece, ["dataset", "layout", "dim"], role=[role], first_row=[first_row], data=data)
 
@@ -47,20 +61,13 @@ class FileHoldout:
     """For each dataset of ``sizes``, a seeded choice of ``n_held`` among its ``n_rows`` positions.
 
     The choice is kept as one short list per span of positions, with the count of earlier choices,
-    which is all that is needed to renumber any row. The 'hash' sampler takes the smallest MD5 of
-    ``SEED:POSITION``; 'numpy' reproduces splits made with NumPy's ``Generator.choice``.
+    which is all that is needed to renumber any row. See :func:`draw_positions` for the samplers.
     """
 
     def __init__(
         self, sizes: DataFrame, total_rows: int, most_held: int, seed: int = DEFAULT_SEED, sampler: str = "hash"
     ):
-        if sampler not in SAMPLERS:
-            raise ValueError(f"sampler must be one of {SAMPLERS}, not {sampler!r}")
-        if sampler == "numpy":
-            drawn = _drawn_by_numpy(sizes, seed)
-        else:
-            candidates = positions(sizes, "n_rows", "source_id", total_rows)
-            drawn = draw_ids(candidates, ["n_held", "dataset"], "source_id", most_held, seed, fewer="n_held")
+        drawn = draw_positions(sizes, total_rows, most_held, seed, sampler)
         every_span = sizes.selectExpr(
             "dataset", f"explode(sequence(0L, (n_rows - 1) DIV {SPAN_ROWS})) AS span", "n_rows", "NULL AS source_id"
         )
@@ -90,7 +97,7 @@ class FileHoldout:
     def query_origins(self) -> DataFrame:
         """``dataset``, each query's ``new_id``, and the ``source_id`` that it had in the file."""
         held = self._index.selectExpr("dataset", "before", "posexplode(held) AS (place, source_id)")
-        return self._spans.as_lookup(held.selectExpr("dataset", "before + place AS new_id", "source_id"))
+        return held.selectExpr("dataset", "before + place AS new_id", "source_id")
 
     def base_origins(self) -> DataFrame:
         """``dataset``, each base row's ``new_id``, and the ``source_id`` that it had in the file."""

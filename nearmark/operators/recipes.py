@@ -24,8 +24,6 @@ HOLDOUT_FLOWS = ("corpus", *TEXT_FLOWS)
 FLOWS = ("split", *HOLDOUT_FLOWS, "published", "subset")
 IS_TEXT = f"flow IN {TEXT_FLOWS}"
 DEFAULT_HOLDOUT = 1000
-# Ground-truth files hold int32 positions.
-MOST_BASE_ROWS = 2**31
 
 # Each role's path column, the column of its row limit, and the recipes that need it.
 ROLES = {
@@ -99,7 +97,6 @@ def _judge(sources: DataFrame) -> DataFrame:
         "wrong_layout": f"bool_or(flow IN ('split', 'corpus') AND layout NOT IN {VECTOR_LAYOUTS}) {dataset}",
         "dim_mismatch": f"{searched} AND min(search_dim) {dataset} != max(search_dim) {dataset}",
         "impossible_query_count": "n_held NOT BETWEEN 1 AND n_rows - 1",
-        "ids_exceed_int32": f"{searched} AND max(IF(role = 'base', n_rows, 0)) {dataset} > {MOST_BASE_ROWS}",
     }
     limited = with_columns(
         describe(sources, SOURCE_LAYOUT),

@@ -6,7 +6,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
-from nearmark.functions.files import signature
+from nearmark.functions.files import dataset_file, signature
 from nearmark.functions.sql import aggregate, over, with_columns
 from nearmark.operators import recipes
 from nearmark.operators.file_holdout import FileHoldout
@@ -17,9 +17,9 @@ from nearmark.plans.converted_texts import ConvertedTexts
 from nearmark.runtime import Pinned, output_folder, pin
 from nearmark.sinks.benchmarks import OUTPUT, BenchmarkFolder, plan_searches
 from nearmark.sinks.reports import report
-from nearmark.sinks.vector_files import write_files
+from nearmark.sinks.vector_files import withdraw, write_files
 from nearmark.sources.downloads import Downloads
-from nearmark.sources.layouts import ROW_BYTES
+from nearmark.sources.layouts import RECORD_LAYOUTS, ROW_BYTES
 from nearmark.sources.slabs import decode, split_records, transcode
 from nearmark.sources.store import REQUEST, FileStore
 
@@ -51,7 +51,8 @@ class Build:
 
     All recipes go through each step together, so the number of Spark jobs does not depend on the
     number of datasets. A dataset that cannot be built is listed in the report ``failed_datasets``
-    and does not stop the others. Given the same ``output``, a rerun does only what is missing.
+    and does not stop the others; the files of its earlier builds are withdrawn. Given the same
+    ``output``, a rerun does only what is missing.
     """
 
     def __init__(
@@ -73,7 +74,14 @@ class Build:
         self._stored = downloads.binary(self._binary_needs.as_lookup())
 
     def run(self) -> Build:
-        """Convert text, check every recipe, import the sources, cut subsets from their parents, then search."""
+        """Write the vector files, then search them."""
+        self.write_vectors()
+        if self._plan.measures["n_searched"]:
+            self._target.write_ground_truth(self._target.store, self._searches, self._k)
+        return self
+
+    def write_vectors(self) -> Build:
+        """Convert text, check every recipe, import the sources and cut subsets from their parents."""
         self._texts.convert()
         self._report()
         due = self._target.unfinished(self._files)
@@ -81,8 +89,6 @@ class Build:
             self._write(self._from_sources(due), due)
             if self._plan.measures["n_subsets"]:
                 self._write(self._from_parents(due), due)
-        if self._plan.measures["n_searched"]:
-            self._target.write_ground_truth(self._target.store, self._searches, self._k)
         return self
 
     @cached_property
@@ -113,7 +119,11 @@ class Build:
     def _report(self) -> None:
         datasets = self._plan.frame.where("role IS NULL OR role = 'base'")
         folder = self._target.folder
-        report(datasets.where("problem IS NOT NULL").select("dataset", "problem"), folder, "failed_datasets")
+        failed = datasets.where("problem IS NOT NULL").select("dataset", "problem")
+        roles = failed.selectExpr("dataset", f"explode(array{tuple(recipes.ROLES)}) AS role")
+        earlier = roles.selectExpr("*", f"explode(array{RECORD_LAYOUTS}) AS layout")
+        withdraw(with_columns(earlier, file_path=dataset_file("dataset", "role", "layout")), folder)
+        report(failed, folder, "failed_datasets")
         if self._plan.measures["n_subsets"]:
             short = datasets.where("problem IS NULL AND n_rows < n_asked")
             report(short.select("dataset", "n_asked", "n_rows"), folder, "short_subsets")
@@ -189,13 +199,22 @@ class Build:
         records = split_records(slabs, ["dataset", "role", "layout"])
         return records.selectExpr("dataset", "role", "vec_id", "layout", "md5(record) AS record_md5")
 
+    def traced_records(self) -> DataFrame:
+        """The digests of the records of holdouts, with the position that each had in its corpus."""
+        sides = {"query": self._holdout.query_origins(), "base": self._holdout.base_origins()}
+        origins = (
+            side.selectExpr("dataset", f"'{role}' AS role", "new_id AS vec_id", "source_id") for role, side in sides.items()
+        )
+        traced = self.record_digests().join(DataFrame.union(*origins).hint("merge"), ["vec_id", "dataset", "role"])
+        return traced.select("dataset", "role", "vec_id", "source_id", "record_md5")
+
     def neighbors(self) -> DataFrame:
         """The computed ground truth, with distances."""
         return ranked(self._target.neighbor_lists(self._searches))
 
     def traced_neighbors(self) -> DataFrame:
         """The ground truth of holdouts, with the position that each side had in its corpus."""
-        queries = self._holdout.query_origins().toDF("dataset", "query_id", "query_source_id")
+        queries = pin(self._holdout.query_origins().toDF("dataset", "query_id", "query_source_id")).as_lookup()
         base = self._holdout.base_origins().toDF("dataset", "neighbor_id", "neighbor_source_id")
         lists = self._target.neighbor_lists(self._searches).join(queries, ["query_id", "dataset"])
         traced = ranked(lists).join(base, ["neighbor_id", "dataset"])

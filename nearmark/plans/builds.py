@@ -1,4 +1,7 @@
-"""Jobs that build benchmark datasets from the table ``recipes``; see :class:`~nearmark.plans.building.Build`."""
+"""Jobs that build benchmark datasets from the table ``recipes``; see :class:`~nearmark.plans.building.Build`.
+
+Their ``settings`` are the depth ``k`` of the ground truth, and the ``seed`` and ``sampler`` of held-out queries.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearmark.functions.sql import aggregate, first_label, with_columns
 from nearmark.operators import recipes
 from nearmark.operators.recipes import IS_TEXT
+from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.plans.building import Build
 from nearmark.runtime import pin
 from nearmark.sources.downloads import TableDownloads
@@ -16,63 +20,74 @@ from nearmark.sources.layouts import describe
 from nearmark.sources.tables import read_table
 
 
-def _build(spark: SparkSession, tables: str, output: str | None, **choice) -> Build:
+def _build(spark: SparkSession, tables: str, output: str | None, settings: dict, **choice) -> Build:
     chosen = recipes.choose(read_table(spark, tables, "recipes"), **choice)
-    return Build(chosen, TableDownloads(spark, tables), output).run()
+    return Build(chosen, TableDownloads(spark, tables), output, **settings)
 
 
 def build_all_datasets(
-    spark: SparkSession, tables: str, output: str | None = None, names: Collection[str] | None = None
+    spark: SparkSession, tables: str, output: str | None = None, names: Collection[str] | None = None, **settings
 ) -> DataFrame:
     """Build every recipe, or the named ones and their parents; returns what each dataset holds.
 
     A recipe that cannot be built has the ``status`` 'failed' and is explained in the report
     ``failed_datasets``. With the same ``output``, a rerun writes only what is missing or has changed.
     """
-    return _build(spark, tables, output, names=names).summary()
+    return _build(spark, tables, output, settings, names=names).run().summary()
 
 
-def build_from_split(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def build_from_split(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Build from publishers' base and query files; returns the exact ground truth that replaces theirs.
 
     Both files must be sound fvecs or bvecs of one dimension. Ids are positions in them.
     """
-    return _build(spark, tables, output, flow="split").neighbors()
+    return _build(spark, tables, output, settings, flow="split").run().neighbors()
 
 
-def build_from_corpus(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def build_from_corpus(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Build from single binary collections by holding out queries; returns the ground truth.
 
     Queries and base are renumbered from 0; the source ids are their positions in the collection.
     """
-    return _build(spark, tables, output, flow="corpus").traced_neighbors()
+    return _build(spark, tables, output, settings, flow="corpus").run().traced_neighbors()
+
+
+def repeat_published_draw(
+    spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Split each binary corpus exactly as its publisher did, so that results stay comparable with published ones.
+
+    Queries are drawn as NumPy's seeded generator draws them, afresh for each dataset. Writes the query and base
+    files without searching, and returns every record's new id, position in the corpus and digest as read back.
+    """
+    return _build(spark, tables, output, {"seed": seed, "sampler": "numpy"}, flow="corpus").write_vectors().traced_records()
 
 
-def build_from_headed_text(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def build_from_headed_text(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Build from word-vector text with a count header; returns the ground truth with its words."""
-    return _build(spark, tables, output, flow="headed_text").named_neighbors()
+    return _build(spark, tables, output, settings, flow="headed_text").run().named_neighbors()
 
 
-def build_from_plain_text(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def build_from_plain_text(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Build from headerless word-vector text; returns the ground truth with its words."""
-    return _build(spark, tables, output, flow="plain_text").named_neighbors()
+    return _build(spark, tables, output, settings, flow="plain_text").run().named_neighbors()
 
 
-def build_subset(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def build_subset(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Cut smaller benchmarks from published parents; returns their ground truth.
 
     It has to be computed anew, because the parent's may name rows beyond the cut.
     """
-    return _build(spark, tables, output, flow="subset").neighbors()
+    return _build(spark, tables, output, settings, flow="subset").run().neighbors()
 
 
-def build_from_published(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def build_from_published(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Import published benchmarks without searching; returns a digest of every written record.
 
     Matrices become fvecs or ivecs, other files are copied, and base and queries are cut to the recipe's
     counts.
     """
-    return _build(spark, tables, output, flow="published").record_digests()
+    return _build(spark, tables, output, settings, flow="published").run().record_digests()
 
 
 def check_published_ground_truth(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,19 +7,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearmark.functions.files import dataset_file, safe_path
+from nearmark.functions.files import dataset_file, safe_name, safe_path
 from nearmark.functions.sql import with_columns
 from nearmark.operators.containers import missing_arrays, to_roles
 from nearmark.operators.ordering import number_rows
 from nearmark.operators.search import DEFAULT_DEPTH
-from nearmark.plans.scans import readable_files
+from nearmark.plans.scans import shard_collections, sort_out
 from nearmark.runtime import output_folder, pin
 from nearmark.sinks.reports import report
-from nearmark.sinks.vector_files import read_back, write_files, write_or_report
+from nearmark.sinks.vector_files import PLAIN, read_back, withdraw, write_files, write_or_report
 from nearmark.sources import text
 from nearmark.sources.blocks import BlockStore
 from nearmark.sources.layouts import BY_EXTENSION, VECTOR_LAYOUTS
-from nearmark.sources.slabs import decode, encode, split_records, transcode
+from nearmark.sources.slabs import decode, encode, mend_headers, split_records, transcode
 from nearmark.sources.store import FileStore
 from nearmark.sources.tables import read_table
 from nearmark.storage import Folder
@@ -38,7 +38,8 @@ def convert(
 
     Returns the slabs of the written files, labelled with their source's ``file_path``.
     """
-    requests = readable_files(store, folder, layout)
+    requests, unreadable = sort_out(store, folder, layout)
+    withdraw(with_columns(unreadable, layout=layout).selectExpr(f"{_converted_path(new_layout)} AS file_path"), folder)
     if limit is not None:
         if limit < 1:
             raise ValueError(f"limit must be positive, not {limit}")
@@ -89,11 +90,28 @@ def convert_vectors(spark: SparkSession, tables: str, output: str | None = None)
     )
 
 
+def join_shard_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Join each folder ``shards/NAME/`` into one plain file, for tools that open only one; returns its records.
+
+    Shards follow each other by name, and damaged record headers are mended. Every task writes its own part of the
+    file, so ``output`` must lie on a mounted file system. A folder with an unsound or differently shaped shard gets
+    no file and goes to the report ``rejected_collections``.
+    """
+    folder, name = output_folder(spark, output, "joined"), f"concat({safe_name('folder')}, '.', layout)"
+    slabs, rejected = shard_collections(spark, tables, folder)
+    withdraw(with_columns(rejected.selectExpr("folder", f"explode(array{VECTOR_LAYOUTS}) AS layout"), file_path=name), folder)
+    placed = slabs.selectExpr("folder", f"{name} AS file_path", "layout", "dim", "first_id + first_row AS first_row", "data")
+    records = split_records(read_back(write_or_report(mend_headers(placed), folder, PLAIN), folder), ["folder"])
+    return records.selectExpr(
+        "folder", "vec_id AS record_no", "vec_id * length(record) AS byte_offset", "md5(record) AS record_md5"
+    )
+
+
 def convert_text(lines: DataFrame, folder: Folder, headed: bool, max_vectors: int | None = None) -> DataFrame:
     """Convert word-vector text to fvecs, skipping malformed lines; returns the kept words and vectors."""
     words, unreadable = text.read_words(lines, headed, max_vectors)
     report(unreadable, folder, "unreadable_files")
-    words = pin(words).frame
+    withdraw(with_columns(unreadable, file_path=_converted_path("'fvecs'")), folder)
     write_files(with_columns(encode(words.drop("token"), "fvecs"), file_path=_converted_path("layout")), folder)
     return words
 

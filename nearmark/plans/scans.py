@@ -19,16 +19,34 @@ from nearmark.sources.store import REQUEST, FileStore
 from nearmark.storage import Folder
 
 
-def readable_files(store: FileStore, folder: Folder, layout: str = BY_EXTENSION) -> DataFrame:
-    """Requests for the whole of each sound file. The others go to the report ``unreadable_files``."""
+def sort_out(store: FileStore, folder: Folder, layout: str = BY_EXTENSION) -> tuple[DataFrame, DataFrame]:
+    """Requests for the whole of each sound file, and the others, which go to the report ``unreadable_files``."""
     files = pin(describe(store.files(), layout)).frame
-    report(files.where("problem IS NOT NULL").select("file_path", "problem"), folder, "unreadable_files")
-    return files.where("problem IS NULL").select(*REQUEST)
+    unreadable = files.where("problem IS NOT NULL").select("file_path", "problem")
+    report(unreadable, folder, "unreadable_files")
+    return files.where("problem IS NULL").select(*REQUEST), unreadable
+
+
+def shard_collections(spark: SparkSession, tables: str, folder: Folder) -> tuple[DataFrame, DataFrame]:
+    """The slabs of the collections ``shards/NAME/``, and the rejected ones, which go to ``rejected_collections``.
+
+    Slabs are labelled with their ``folder`` NAME and with ``first_id``, where their shard starts in it.
+    """
+    store = BlockStore.open(
+        spark,
+        tables,
+        f"file_path LIKE 'shards/_%/%' AND file_path NOT LIKE '%/%/%/%' AND {BY_EXTENSION} IN {VECTOR_LAYOUTS}",
+    )
+    shards = pin(place_shards(with_columns(describe(store.files()), folder="split_part(file_path, '/', 2)"))).frame
+    rejected = shards.where("problem IS NOT NULL").select("folder", "problem").distinct()
+    report(rejected, folder, "rejected_collections")
+    return store.read(shards.where("problem IS NULL").drop("problem")), rejected
 
 
 def _slabs(spark: SparkSession, tables: str, output: str | None, layout: str) -> DataFrame:
     store = BlockStore.open(spark, tables, f"{BY_EXTENSION} = '{layout}'")
-    return store.read(readable_files(store, output_folder(spark, output, "scan")))
+    requests, _ = sort_out(store, output_folder(spark, output, "scan"))
+    return store.read(requests)
 
 
 def scan_fvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -56,15 +74,8 @@ def scan_shard_folders(spark: SparkSession, tables: str, output: str | None = No
     Shards follow each other by name. One unsound or differently shaped shard rejects its folder, which
     goes to the report ``rejected_collections``.
     """
-    store = BlockStore.open(
-        spark,
-        tables,
-        f"file_path LIKE 'shards/_%/%' AND file_path NOT LIKE '%/%/%/%' AND {BY_EXTENSION} IN {VECTOR_LAYOUTS}",
-    )
-    shards = pin(place_shards(with_columns(describe(store.files()), folder="split_part(file_path, '/', 2)"))).frame
-    rejected = shards.where("problem IS NOT NULL").select("folder", "problem").distinct()
-    report(rejected, output_folder(spark, output, "scan"), "rejected_collections")
-    vectors = decode(store.read(shards.where("problem IS NULL").drop("problem")), ["folder", "first_id", "file_path"])
+    slabs, _ = shard_collections(spark, tables, output_folder(spark, output, "scan"))
+    vectors = decode(slabs, ["folder", "first_id", "file_path"])
     return vectors.selectExpr("folder", "first_id + vec_id AS vec_id", "file_path", "embedding")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.operators import audit, catalog, cleaning, pairs, statistics
@@ -31,18 +32,21 @@ def _verified(store: FileStore, root: str = DATASETS) -> DataFrame:
     return catalog.verify(store, catalog.open_catalog(store, root))
 
 
-def validate(store: FileStore, folder: Folder, root: str = "", audited_queries: int = 0, metric: str = "l2") -> Pinned:
-    """Check every dataset under ``root``, keep the report ``datasets_with_findings`` and log a verdict.
+def validate(
+    store: FileStore, folder: Folder, root: str = "", listed: DataFrame | None = None, sample: audit.Sample | None = None
+) -> Pinned:
+    """Check every dataset under ``root``, or the ``listed`` ones; see :func:`~nearmark.operators.catalog.look_up`.
 
-    With ``audited_queries``, datasets that pass the structural checks also have that many queries
-    searched again. The measures of the result are the columns of :func:`validation_summary`.
+    Keeps the reports ``datasets_with_findings`` and ``validation_summary``, whose columns are also the measures
+    of the result. With a ``sample``, datasets that pass the structural checks have queries searched again.
     """
-    checked = _verified(store, root)
-    if audited_queries:
-        checked = audit.audit_sample(store, pin(checked), audited_queries, metric)
-    verdict = pin(checked.drop("base", "query", "gt"), **catalog.SUMMARY)
-    report(verdict.frame.where("status != 'OK'"), folder, "datasets_with_findings")
+    checked = _verified(store, root) if listed is None else catalog.verify(store, catalog.look_up(store, listed))
+    if sample:
+        checked = audit.audit_sample(store, pin(checked), sample)
+    verdict = pin(checked.drop(*catalog.ROLES), **catalog.SUMMARY)
     summary = verdict.measures
+    report(verdict.frame.where("status != 'OK'"), folder, "datasets_with_findings")
+    report(checked.sparkSession.createDataFrame(pa.Table.from_pylist([summary])), folder, "validation_summary", logging.DEBUG)
     level, outcome = (logging.INFO, "passed") if summary["passed"] else (logging.WARNING, "failed")
     log.log(level, "validation %s: %d of %d datasets have errors", outcome, summary["n_fail"], summary["n_datasets"])
     return verdict
@@ -68,8 +72,23 @@ def verify_datasets(spark: SparkSession, tables: str, output: str | None = None)
     return verdict.frame.select("dataset", *SHAPES, *FINDINGS)
 
 
+def verify_catalog(
+    spark: SparkSession, tables: str, output: str | None = None, listed: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`verify_datasets`, for stored files whose names and layouts discovery would not find.
+
+    ``listed`` has a ``dataset``, ``base_path``, ``query_path`` and ``gt_path`` per row. It defaults to the recipes
+    that start from binary files, whose limits are ignored. A missing base is an error too.
+    """
+    if listed is None:
+        listed = read_table(spark, tables, "recipes").where("flow IN ('split', 'corpus', 'published')")
+    store = BlockStore.open(spark, tables).only(catalog.listed_files(listed))
+    verdict = validate(store, output_folder(spark, output, "validation"), listed=listed)
+    return verdict.frame.select("dataset", *SHAPES, *FINDINGS)
+
+
 def verify_datasets_audited(
-    spark: SparkSession, tables: str, output: str | None = None, sample_size: int = audit.DEFAULT_SAMPLE
+    spark: SparkSession, tables: str, output: str | None = None, sample: audit.Sample = audit.Sample()
 ) -> DataFrame:
     """Every finished dataset's status after its ground truth has been checked on sampled queries.
 
@@ -77,7 +96,7 @@ def verify_datasets_audited(
     are, as a set, its nearest.
     """
     verdict = validate(
-        finished_datasets(spark, tables), output_folder(spark, output, "validation"), DATASETS, sample_size
+        finished_datasets(spark, tables), output_folder(spark, output, "validation"), DATASETS, sample=sample
     )
     return verdict.frame.select("dataset", "gt_sampled", "gt_passed", "status")
 
@@ -102,16 +121,14 @@ def audit_ground_truth_full(spark: SparkSession, tables: str) -> DataFrame:
     return audit.audit_all(store, pin(_verified(store)))
 
 
-def identify_ground_truth_metric(
-    spark: SparkSession, tables: str, sample_size: int = audit.DEFAULT_SAMPLE
-) -> DataFrame:
-    """How well each metric explains a dataset's stored lists. Files do not say which one made them.
+def identify_ground_truth_metric(spark: SparkSession, tables: str, least_agreement: float = 0.9) -> DataFrame:
+    """How well each metric explains all of a dataset's stored lists. Files do not say which one made them.
 
-    That tells ground truth which fails a Euclidean audit for being wrong from one that is right
-    for inner products or cosines.
+    That tells ground truth which fails a Euclidean audit for being wrong, whose ``verdict`` is 'none',
+    from one that is right for inner products or cosines.
     """
     store = finished_datasets(spark, tables)
-    return audit.agreement_by_metric(store, pin(_verified(store)), sample_size)
+    return audit.agreement_by_metric(store, pin(_verified(store)), least_agreement)
 
 
 def check_shapes(spark: SparkSession, tables: str) -> DataFrame:

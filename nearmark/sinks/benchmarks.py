@@ -11,8 +11,9 @@ from nearmark.operators.catalog import requests_for
 from nearmark.operators.ordering import SPAN_BITS, positions
 from nearmark.operators.search import DEFAULT_DEPTH, LISTS, QUERY, Queries
 from nearmark.runtime import Pinned, pin
+from nearmark.sinks.reports import REPORTS
 from nearmark.sinks.tables import VersionedTable
-from nearmark.sinks.vector_files import write_files
+from nearmark.sinks.vector_files import report_refused, try_write_files
 from nearmark.sources.folders import FolderStore
 from nearmark.sources.slabs import decode, encode
 from nearmark.sources.store import FileStore
@@ -65,7 +66,7 @@ class BenchmarkFolder:
         self.folder = folder
         self.store = FolderStore(spark, folder)
         names = [entry.base_name for entry in folder.entries()]
-        written = [name for name in names if not name.startswith((".", "_tables", "_reports"))]
+        written = [name for name in names if not name.startswith((".", "_tables", REPORTS))]
         self._finished = pin(FolderStore(spark, folder, written).files().select(*OUTPUT)) if written else None
         schema = f"dataset string, query_id bigint, {LISTS}, signature string"
         self._neighbors = VersionedTable(spark, folder / "_tables/neighbors", schema, [*QUERY, "signature"])
@@ -82,6 +83,7 @@ class BenchmarkFolder:
         A search has a ``dataset``, structs ``base`` and ``query`` that describe files in ``store``,
         and its output's ``file_path`` and ``signature``. Non-finite vectors keep their position but
         join no pair. The file is written last, so that it vouches for the stored lists too.
+        A file whose ids exceed int32 goes to the report ``refused_files``; its lists are still stored.
         """
         due = self.unfinished(searches)
         if not due.rows:
@@ -92,7 +94,9 @@ class BenchmarkFolder:
         self._neighbors.upsert(queries.nearest(base).join(due.as_lookup().select("dataset", "signature"), "dataset"))
         targets = due.frame.select("dataset", *OUTPUT, "query.n_rows")
         slabs = ground_truth_slabs(targets, self.neighbor_lists(due), k, queries.count)
-        write_files(slabs.join(due.as_lookup(targets), "dataset"), self.folder)
+        written = try_write_files(slabs.join(due.as_lookup(targets), "dataset"), self.folder)
+        if written.measures["refused"] or self.folder.holds(f"{REPORTS}/refused_files"):
+            report_refused(written, self.folder)
 
     def neighbor_lists(self, searches: Pinned) -> DataFrame:
         """The stored lists, with distances, of finished ``searches``."""

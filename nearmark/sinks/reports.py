@@ -12,9 +12,11 @@ from nearmark.storage import Folder
 
 log = logging.getLogger(__name__)
 
+REPORTS = "_reports"
+
 
 def _table(spark: SparkSession, folder: str | Folder, name: str) -> VersionedTable:
-    return VersionedTable(spark, Folder.at(folder) / "_reports" / name)
+    return VersionedTable(spark, Folder.at(folder) / REPORTS / name)
 
 
 def report(findings: DataFrame, folder: Folder, name: str, level: int = logging.WARNING) -> None:

@@ -1,9 +1,19 @@
-"""Parallel, all-or-nothing export of fvecs, bvecs and ivecs files."""
+"""Parallel, all-or-nothing export of fvecs, bvecs and ivecs files.
+
+The setting ``spark.nearmark.fileForm`` chooses the form of all files, whatever their size. 'plain' gives one ordinary
+file, into which every task writes its own byte ranges; that takes a mounted file system, and is the default there.
+'shards' gives a folder of parts that join to the file, and is the default on HDFS and object stores.
+"""
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -11,77 +21,167 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions import arrow
-from nearmark.functions.sql import schema_with, with_columns
+from nearmark.functions.sql import aggregate, first_label, schema_with, with_columns
 from nearmark.runtime import Pinned, pin
-from nearmark.sinks.reports import report
+from nearmark.sinks.reports import REPORTS, report
 from nearmark.sources.folders import FolderStore
 from nearmark.sources.layouts import LAYOUTS, ROW_BYTES
-from nearmark.storage import Folder, VectorFile
+from nearmark.storage import Folder, VectorFile, new_generation, shard_name
 
+FORM_SETTING = "spark.nearmark.fileForm"
+PLAIN, SHARDS = FORMS = ("plain", "shards")
 SHARD_SIZE_SETTING = "spark.nearmark.shardBytes"
 DEFAULT_SHARD_BYTES = 64 << 20
 
-OUT_OF_RANGE = "value_out_of_range"
-UNEQUAL_LENGTHS = "unequal_or_empty_rows"
-INCOMPLETE = "rows_missing_or_repeated"
-
-
-def _stage_shard(slabs: Iterable[pa.RecordBatch], staging: Folder, labels: list[str]) -> pa.RecordBatch:
-    """Write one shard under a name of this attempt's own; return a receipt for each of its slabs."""
-    staged = f"{staging.path}/{uuid.uuid4().hex}"
-    receipts = []
-    with staging.fs.open_output_stream(staged) as stream:
-        for run in slabs:
-            if not run["data"].null_count:
-                stream.write(arrow.joined_bytes(run["data"]))
-            sizes = pc.binary_length(run["data"]).cast(pa.int64())
-            # Taking the labels copies them, which frees the batch and its data.
-            rows = pa.array(range(len(run)))
-            receipts.append(arrow.extended(run, labels, rows, slab_bytes=sizes, staged=pa.repeat(staged, len(run))))
-    return pa.concat_batches(receipts)
-
-
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
-    """The runs of slabs of each shard in a sorted partition."""
-    keys = ["file_path", "shard"]
+RECEIPT = "slab_bytes bigint, checksum bigint"
+
+
+def _receipts(slabs: pa.RecordBatch, labels: list[str], checksums: list[int | None]) -> pa.RecordBatch:
+    """A row per slab with its size, and a checksum that is null if a file of the other form is in the way.
+
+    Taking the labels copies them, which frees the batch and its data.
+    """
+    sizes = pc.binary_length(slabs["data"]).cast(pa.int64())
+    rows = pa.array(range(len(slabs)))
+    return arrow.extended(slabs, labels, rows, slab_bytes=sizes, checksum=pa.array(checksums, pa.int64()))
+
+
+def _runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[list, Iterator[pa.RecordBatch]]]:
+    """The values of ``keys`` and the batches of each stretch of slabs that agree in them."""
     runs = (run for batch in batches for run in arrow.runs(batch, arrow.starts_run(batch, keys)))
-    for _, same_shard in groupby(runs, lambda run: [run[key][0].as_py() for key in keys]):
-        yield same_shard
+    return groupby(runs, lambda run: [run[key][0].as_py() for key in keys])
+
 
+@dataclass(frozen=True)
+class _PlainFiles:
+    """Every slab is written, by the task that holds it, to its place in a staged file. Nothing is shuffled."""
 
-def _fault(pieces: arrow.Rows) -> str | None:
-    """Why the ordered ``pieces`` of a file do not join to one run of rows, if they don't."""
-    if pieces["slab_bytes"].null_count:
-        return OUT_OF_RANGE
-    dims = pieces["dim"].to_numpy()
-    if dims[0] < 1 or (dims != dims[0]).any():
-        return UNEQUAL_LENGTHS
-    starts = pieces["first_row"].to_numpy() * _stride(pieces)
-    return INCOMPLETE if (starts[1:] != (starts + pieces["slab_bytes"].to_numpy())[:-1]).any() else None
+    folder: Folder
+    generation: str
 
+    @property
+    def _staging(self) -> str:
+        return f"{self.folder.path}/.staging-{self.generation}"
 
-def _stride(pieces: arrow.Rows) -> int:
-    return LAYOUTS[pieces["layout"][0].as_py()].row_bytes(pieces["dim"][0].as_py())
+    def _staged(self, file_path: str) -> str:
+        return f"{self._staging}/{hashlib.sha256(file_path.encode()).hexdigest()}"
 
+    def prepare(self, slabs: DataFrame) -> DataFrame:
+        self.folder.fs.create_dir(self._staging)
+        return slabs
 
-def _shard_receipt(slabs: pa.RecordBatch, labels: list[str]) -> pa.RecordBatch:
-    size = pa.array([pc.sum(slabs["slab_bytes"], min_count=0)])
-    return arrow.labelled(slabs, [*labels, "staged"], slab_bytes=size, problem=pa.array([_fault(slabs)], pa.string()))
+    def stage(self, labels: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file_path,), runs in _runs(batches, "file_path"):
+            checksum = None if VectorFile(self.folder, file_path).is_sharded() else 0
+            with open(os.open(self._staged(file_path), os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
+                for run in runs:
+                    places = run.select(["layout", "dim", "first_row"]).to_pydict().values()
+                    for layout, dim, first_row, data in zip(*places, run["data"]):
+                        if data.is_valid and first_row >= 0:
+                            stream.seek(first_row * LAYOUTS[layout].row_bytes(dim))
+                            stream.write(data.as_buffer())
+                    yield _receipts(run, labels, [checksum] * len(run))
+
+    def publish(self, file_path: str, manifest: dict) -> None:
+        VectorFile(self.folder, file_path).publish_plain(self._staged(file_path), manifest)
+
+    def clean_up(self, files: DataFrame | None) -> None:
+        self.folder.fs.delete_dir(self._staging)
+
+
+@dataclass(frozen=True)
+class _ShardedFiles:
+    """Every shard is written by one task into a new generation, beside the one that readers see."""
+
+    folder: Folder
+    generation: str
+
+    def prepare(self, slabs: DataFrame) -> DataFrame:
+        if "shard" in slabs.columns:
+            return slabs
+        numbered = with_columns(slabs, shard=shard_number(slabs.sparkSession))
+        return numbered.repartition("file_path", "shard").sortWithinPartitions("file_path", "shard", "first_row")
+
+    def stage(self, labels: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file_path, shard), runs in _runs(batches, "file_path", "shard"):
+            file = VectorFile(self.folder, file_path)
+            if file.is_plain():
+                yield from (_receipts(run, labels, [None] * len(run)) for run in runs)
+                continue
+            home = f"{file.path}/{self.generation}"
+            attempt = f"{home}/.attempt-{uuid.uuid4().hex}"
+            file.fs.create_dir(home)
+            with file.fs.open_output_stream(attempt) as stream:
+                for run in runs:
+                    data = run["data"].fill_null(b"")
+                    stream.write(arrow.joined_bytes(data))
+                    yield _receipts(run, labels, [zlib.crc32(slab.as_buffer()) for slab in data])
+            file.fs.move(attempt, f"{home}/{shard_name(file_path, shard)}")
+
+    def publish(self, file_path: str, manifest: dict) -> None:
+        VectorFile(self.folder, file_path).publish_shards(manifest)
+
+    def _discard_if_unused(self, file_path: str) -> None:
+        file = VectorFile(self.folder, file_path)
+        if file.manifest().get("generation") != self.generation and self.folder.holds(f"{file_path}/{self.generation}"):
+            file.fs.delete_dir(f"{file.path}/{self.generation}")
+
+    def clean_up(self, files: DataFrame | None) -> None:
+        if files is not None:
+            _for_each_file(files, self._discard_if_unused)
+
+
+def _for_each_file(files: DataFrame, action: Callable[[str], None]) -> None:
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_path in batch["file_path"].to_pylist():
+                action(file_path)
+            yield batch
+
+    files.select("file_path").mapInArrow(task, "file_path string").write.save(format="noop", mode="append")
+
+
+def _writer(spark: SparkSession, folder: Folder, form: str | None) -> _PlainFiles | _ShardedFiles:
+    form = form or spark.conf.get(FORM_SETTING, PLAIN if folder.is_mounted else SHARDS)
+    if form not in FORMS:
+        raise ValueError(f"The form of files must be one of {FORMS}, not {form!r}")
+    if form == PLAIN and not folder.is_mounted:
+        raise ValueError(f"Plain files need a file system that all executors have mounted, which {folder.uri} is not")
+    return (_PlainFiles if form == PLAIN else _ShardedFiles)(folder, new_generation())
+
+
+def _verdicts(receipts: DataFrame, labels: list[str]) -> DataFrame:
+    """Per file, its size and the ``problem`` if its slabs do not make up all of it.
+
+    They do if every row number at which one starts or ends, but for 0 and the last, occurs an even number of
+    times, and their lengths add up. That is a plain aggregate, so the slabs of a file never meet in one task.
+    """
+    slabs = with_columns(receipts, end_row=f"first_row + slab_bytes DIV {ROW_BYTES}")
+    total = "max(n_rows)" if "n_rows" in receipts.columns else "max(end_row)"
+    ends_pair_up = f"bit_xor(xxhash64(first_row) ^ xxhash64(end_row)) = xxhash64(0L) ^ xxhash64(bigint({total}))"
+    problems = {
+        "exists_in_other_form": "count(checksum) < count(*)",
+        "value_out_of_range": "count(slab_bytes) < count(*)",
+        "unequal_or_empty_rows": "min(dim) < 1 OR min(dim) < max(dim)",
+        "rows_missing_or_repeated": f"NOT ({ends_pair_up} AND sum(end_row - first_row) = {total})",
+    }
+    return aggregate(
+        slabs,
+        ["file_path"],
+        problem=first_label(problems),
+        **{name: f"max({name})" for name in labels if name != "file_path"},
+        n_rows="sum(end_row - first_row)",
+        file_bytes="sum(slab_bytes)",
+        checksum="bit_xor(xxhash64(first_row, checksum))",
+    )
 
 
-def _commit(shards: pa.Table, folder: Folder, labels: list[str]) -> pa.Table:
-    """Publish a file if the receipts of its shards add up to all of it."""
-    shards = shards.sort_by("first_row")
-    first = shards.slice(0, 1).to_pylist()[0]
-    file_bytes = pc.sum(shards["slab_bytes"]).as_py()
-    n_rows = file_bytes // _stride(shards)
-    problem = pc.max(shards["problem"]).as_py() or _fault(shards)
-    if problem is None and (first["first_row"] != 0 or first.get("n_rows", n_rows) != n_rows):
-        problem = INCOMPLETE
-    if problem is None:
-        manifest = {"file_bytes": file_bytes, "signature": first.get("signature")}
-        VectorFile(folder, first["file_path"]).publish(shards["staged"].to_pylist(), manifest)
-    return pa.table(arrow.labelled(shards, labels, n_rows=[n_rows], problem=pa.array([problem], pa.string())))
+def _publish(writer: _PlainFiles | _ShardedFiles, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        for file in files.filter(files["problem"].is_null()).to_pylist():
+            manifest = {name: file.get(name) for name in ("file_bytes", "checksum", "signature")}
+            writer.publish(file["file_path"], {**manifest, "generation": writer.generation})
+        yield files
 
 
 def shard_number(spark: SparkSession, row_bytes: str = ROW_BYTES) -> str:
@@ -89,66 +189,65 @@ def shard_number(spark: SparkSession, row_bytes: str = ROW_BYTES) -> str:
     return f"first_row * {row_bytes} DIV {int(spark.conf.get(SHARD_SIZE_SETTING, str(DEFAULT_SHARD_BYTES)))}"
 
 
-def _by_shard(slabs: DataFrame) -> DataFrame:
-    if "shard" in slabs.columns:
-        return slabs
-    numbered = with_columns(slabs, shard=shard_number(slabs.sparkSession))
-    return numbered.repartition("file_path", "shard").sortWithinPartitions("file_path", "shard", "first_row")
-
-
-def try_write_files(slabs: DataFrame, folder: Folder) -> Pinned:
+def try_write_files(slabs: DataFrame, folder: Folder, form: str | None = None) -> Pinned:
     """Write slabs to the files in ``folder`` that their ``file_path`` names, replacing old content.
 
-    Tasks write shards into a hidden staging folder. A file is published only once all its rows
-    are there: as a plain file if one shard holds them, else as a folder of shards. Other columns
-    must be constant within a file. Two are special: ``n_rows`` is the row count to insist on, and
-    ``signature`` is kept in the file's manifest. Slabs that already lie together and in order by
-    a ``shard`` column are not shuffled.
+    A file is published, in one step, only once all its rows are there. ``form`` overrides the
+    session's setting. Other columns must be constant within a file. Two are special: ``n_rows`` is
+    the row count to insist on, and ``signature`` is kept in the file's manifest. Slabs that already
+    lie together and in order by a ``shard`` column are not shuffled for shards either.
 
     Returns a row per file with its labels, ``n_rows`` and ``problem``. A file with a problem is
     left untouched; the measure ``refused`` counts those.
     """
     slab_labels = [name for name in slabs.columns if name not in ("data", "shard")]
     file_labels = [name for name in slab_labels if name not in ("first_row", "n_rows")]
-    staging = folder / f".staging-{uuid.uuid4().hex}"
-
-    def stage(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
-            yield _shard_receipt(_stage_shard(shard, staging, slab_labels), slab_labels)
-
-    files = (
-        _by_shard(slabs)
-        .mapInArrow(stage, schema_with(slabs, slab_labels, "staged string, slab_bytes bigint, problem string"))
-        .groupBy("file_path")
-        .applyInArrow(
-            lambda shards: _commit(shards, folder, file_labels),
-            schema_with(slabs, file_labels, "n_rows bigint, problem string"),
-        )
-    )
-    staging.fs.create_dir(staging.path)
+    writer, written = _writer(slabs.sparkSession, folder, form), None
+    receipts = writer.prepare(slabs).mapInArrow(partial(writer.stage, slab_labels), schema_with(slabs, slab_labels, RECEIPT))
     try:
-        return pin(
-            files,
+        verdicts = _verdicts(receipts, file_labels)
+        written = pin(
+            verdicts.mapInArrow(partial(_publish, writer), verdicts.schema).select(*file_labels, "n_rows", "problem"),
             refused="count(problem)",
             example="min(concat(file_path, ': ', problem))",
             file_bytes=f"sum(IF(problem IS NULL, n_rows * {ROW_BYTES}, 0))",
         )
     finally:
-        staging.fs.delete_dir(staging.path)
+        writer.clean_up(written and written.frame)
+    return written
 
 
-def write_files(slabs: DataFrame, folder: Folder) -> Pinned:
+def write_files(slabs: DataFrame, folder: Folder, form: str | None = None) -> Pinned:
     """Like :func:`try_write_files`, for input that must be sound: a refused file is an error."""
-    written = try_write_files(slabs, folder)
+    written = try_write_files(slabs, folder, form)
     if written.measures["refused"]:
         raise ValueError(f"{written.measures['refused']} files were refused, such as {written.measures['example']}")
     return written
 
 
-def write_or_report(slabs: DataFrame, folder: Folder) -> Pinned:
-    """Like :func:`try_write_files`, and list the refused files in the report ``refused_files``."""
-    written = try_write_files(slabs, folder)
-    report(written.frame.where("problem IS NOT NULL").drop("layout", "dim", "n_rows"), folder, "refused_files")
+def withdraw(files: DataFrame, folder: Folder) -> None:
+    """Keep what an earlier run wrote to each ``file_path`` from passing as this run's output.
+
+    Only files with this library's manifest are touched. Nothing is deleted: they are kept under
+    ``.withdrawn`` in ``folder`` for their owner to restore or expire.
+    """
+    if any(entry.base_name != REPORTS for entry in folder.entries()):
+        generation = new_generation()
+        _for_each_file(files, lambda file_path: VectorFile(folder, file_path).withdraw(generation))
+
+
+def report_refused(written: Pinned, folder: Folder) -> None:
+    """List a write's refused files in the report ``refused_files``, and withdraw their earlier versions."""
+    refused = written.frame.where("problem IS NOT NULL").drop("layout", "dim", "n_rows")
+    if written.measures["refused"]:
+        withdraw(refused.where("problem != 'exists_in_other_form'"), folder)
+    report(refused, folder, "refused_files")
+
+
+def write_or_report(slabs: DataFrame, folder: Folder, form: str | None = None) -> Pinned:
+    """:func:`try_write_files` followed by :func:`report_refused`."""
+    written = try_write_files(slabs, folder, form)
+    report_refused(written, folder)
     return written
 
 

@@ -43,9 +43,12 @@ class BlockStore:
         return BlockStore(self._listing.join(paths, "file_path", "left_semi"), self._all_blocks)
 
     def _blocks_of(self, files: DataFrame) -> DataFrame:
-        """At least these distinct files' blocks. A few files become a filter that lets the scan skip data."""
+        """These distinct files' blocks. A few files become a filter that lets the scan skip data."""
         paths = [row.file_path for row in files.select("file_path").take(MOST_LISTED_VALUES + 1)]
-        blocks = self._all_blocks.where(one_of("file_path", paths) if len(paths) <= MOST_LISTED_VALUES else "true")
+        if len(paths) <= MOST_LISTED_VALUES:
+            blocks = self._all_blocks.where(one_of("file_path", paths))
+        else:
+            blocks = self._all_blocks.join(pin(files.select("file_path")).as_lookup(), "file_path", "left_semi")
         return with_columns(blocks, span=f"shiftright(block_no, {SPAN_BITS})")
 
     @cached_property

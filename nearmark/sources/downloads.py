@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import logging
+import posixpath
+import re
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearmark.functions.sql import with_columns
 from nearmark.runtime import no_rows
 from nearmark.sources.blocks import BlockStore
 from nearmark.sources.folders import FolderStore
 from nearmark.sources.store import FileStore
 from nearmark.sources.tables import SCHEMAS, read_table
-from nearmark.sources.text import read_lines
+from nearmark.sources.text import is_hidden, read_lines
 from nearmark.storage import Folder
 
+log = logging.getLogger(__name__)
+
+MOST_SOURCES = 100_000
+SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
+
 
 class Downloads(Protocol):
     """Both methods take the recipes' rows that name the wanted files in ``file_path``."""
@@ -39,21 +48,30 @@ class TableDownloads:
 
 
 class FolderDownloads:
-    """Downloads as files under ``root``. Spark's readers take paths, so the recipes' few are collected."""
+    """Downloads as files under ``root``. Spark's readers take paths, so those of one build are collected."""
 
     def __init__(self, spark: SparkSession, root: str | Folder):
         self._spark, self._root = spark, Folder.at(root)
 
     def _present(self, wanted: DataFrame) -> list[str]:
-        paths = (row.file_path for row in wanted.select("file_path").distinct().collect())
+        paths = [row.file_path for row in wanted.select("file_path").distinct().take(MOST_SOURCES + 1)]
+        if len(paths) > MOST_SOURCES:
+            raise ValueError(f"The recipes name more than {MOST_SOURCES} files; divide them over several builds")
         return sorted(path for path in paths if path and self._root.holds(path))
 
     def binary(self, wanted: DataFrame) -> FileStore:
         return FolderStore(self._spark, self._root, self._present(wanted))
 
     def lines(self, wanted: DataFrame) -> DataFrame:
-        files = (
-            read_lines(self._spark, (self._root / path).uri).withColumn("file_path", F.lit(path))
-            for path in self._present(wanted)
-        )
-        return reduce(DataFrame.union, files, no_rows(self._spark, SCHEMAS["text_lines"]))
+        present = self._present(wanted)
+        for path in filter(is_hidden, present):
+            log.warning("%s counts as missing: Spark skips names that start with '_' or '.'", path)
+        uris = {path: (self._root / path).uri for path in present if not is_hidden(path)}
+        if not uris:
+            return no_rows(self._spark, SCHEMAS["text_lines"])
+        # Spark names each line's file by its percent-encoded URI. Both sides are reduced to the plain path.
+        places = [posixpath.normpath(re.sub(SCHEME_AND_HOST, "", uri)) for uri in uris.values()]
+        place = f"url_decode(replace(regexp_replace(file_path, '{SCHEME_AND_HOST}', ''), '+', '%2B'))"
+        names = self._spark.createDataFrame(pa.table({"place": places, "name": list(uris)}))
+        lines = with_columns(read_lines(self._spark, *dict(zip(places, uris.values())).values()), place=place)
+        return lines.join(F.broadcast(names), "place").selectExpr("name AS file_path", "line_no", "line_text")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions import arrow
 from nearmark.functions.sql import schema_with
-from nearmark.runtime import pin, spread
+from nearmark.runtime import pin, spread, task_slots
 from nearmark.sources.layouts import HEAD_BYTES, LAYOUTS
 from nearmark.sources.slabs import SLAB_BYTES
 from nearmark.sources.store import REQUEST
-from nearmark.storage import Folder, VectorFile, shard_name
+from nearmark.storage import GENERATION_NAME, SHARD_MANIFEST, Folder, VectorFile
 
 LISTING = "file_path string, modified_at timestamp, file_bytes bigint, head binary, signature string"
+NAMES_PER_BATCH = 10_000
 PLACE = ("part_path", "part_offset", "slab_bytes")
 PLACEMENT = "part_path string, part_offset bigint, slab_bytes bigint"
 
@@ -42,13 +44,14 @@ def _listed(folder: Folder, path: str) -> dict:
 
 
 def _walk(folder: Folder, path: str) -> Iterator[str]:
-    """The logical files at or below ``path``, leaving out hidden ones."""
-    if folder.fs.get_file_info(f"{folder.path}/{path}").is_file or folder.holds(f"{path}/{shard_name(path, 0)}"):
+    """The logical files at or below ``path``, leaving out hidden ones and unpublished shards. None is opened."""
+    if folder.fs.get_file_info(f"{folder.path}/{path}").is_file or folder.holds(f"{path}/{SHARD_MANIFEST}"):
         yield path
         return
     for entry in (folder / path).entries():
-        if not entry.base_name.startswith("."):
-            yield from _walk(folder, f"{path}/{entry.base_name}")
+        if not entry.base_name.startswith(".") and not GENERATION_NAME.fullmatch(entry.base_name):
+            below = f"{path}/{entry.base_name}"
+            yield from [below] if entry.is_file else _walk(folder, below)
 
 
 def _ranges(folder: Folder, request: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -95,19 +98,27 @@ class FolderStore:
         self.root = Folder.at(root)
 
     def files(self) -> DataFrame:
-        """Tasks list the top-level entries. ``signature`` is set for finished files written with one."""
+        """A task names the files below each top-level entry, and all tasks share the work of opening them.
+
+        ``signature`` is set for finished files written with one.
+        """
         folder = self.root
         paths = self._paths
         schema = arrow.schema_of(LISTING)
         if paths is None:
             paths = [entry.base_name for entry in folder.entries() if not entry.base_name.startswith(".")]
 
-        def listing(top: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            rows = [_listed(folder, path) for path in _walk(folder, top["path"][0].as_py())]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        def names(top: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for found in batched(_walk(folder, top["path"][0].as_py()), NAMES_PER_BATCH):
+                yield pa.RecordBatch.from_pydict({"path": found})
+
+        def listing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist([_listed(folder, path) for path in batch["path"].to_pylist()], schema)
 
         tops = self._spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        return tops.mapInArrow(arrow.for_each_row(listing), LISTING).selectExpr("*", "false AS ranged")
+        named = tops.mapInArrow(arrow.for_each_row(names), "path string").repartition(task_slots(self._spark), "path")
+        return named.mapInArrow(listing, LISTING).selectExpr("*", "false AS ranged")
 
     def ranges(self, requests: DataFrame) -> DataFrame:
         """The slabs that :meth:`read` would give, with their place in storage instead of their data."""

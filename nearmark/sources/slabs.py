@@ -48,6 +48,12 @@ class SlabRows:
     def components(self) -> np.ndarray:
         return np.ascontiguousarray(self.records[:, self.layout.row_header :]).view(self.layout.dtype)
 
+    def mended(self) -> np.ndarray:
+        """The records of a record layout, each with the file's dimension as its header."""
+        records = self.records.copy()
+        records[:, : self.layout.row_header] = np.array([self.slabs["dim"][0].as_py()], "<i4").view(np.uint8)
+        return records
+
     def positions(self) -> np.ndarray:
         return np.repeat(self.slabs["first_row"].to_numpy(), self.counts) + arrow.places_in_runs(self.counts)
 
@@ -120,6 +126,17 @@ def transcode(slabs: DataFrame) -> DataFrame:
     return converted.withColumnRenamed("new_layout", "layout")
 
 
+def mend_headers(slabs: DataFrame) -> DataFrame:
+    """Give every record its file's dimension as its header. Components keep their bytes."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in SlabRows.of(batches):
+            yield arrow.extended(rows.slabs, labels, data=arrow.to_binary(rows.mended(), rows.counts * rows.records.shape[1]))
+
+    labels = slabs.drop("data").columns
+    return slabs.mapInArrow(task, schema_with(slabs, labels, "data binary"))
+
+
 def encode(vectors: DataFrame, layout: str) -> DataFrame:
     """Pack rows of ``vec_id`` and ``embedding`` into slabs; other columns are non-null labels.
 

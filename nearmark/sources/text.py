@@ -5,6 +5,9 @@ Lines come as ``file_path``, ``line_no`` and ``line_text``; ``line_no`` only has
 
 from __future__ import annotations
 
+import posixpath
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions import text
@@ -17,12 +20,21 @@ IS_LONG = "n_tokens >= 3"
 NO_LIMIT = f"{2**63 - 1}L"
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers would silently skip a file for its name."""
+    name = posixpath.basename(path)
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The lines of real text files, split among tasks. Invalid UTF-8 is replaced.
 
     A split holds at most one line more than it has bytes, so twice its start leaves room for all.
+    Paths are taken literally, not as patterns.
     """
-    lines = spark.read.text(list(paths)).selectExpr(
+    if hidden := next(filter(is_hidden, paths), None):
+        raise ValueError(f"Cannot read {hidden}: Spark skips names that start with '_' or '.'; please rename it")
+    lines = spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]).selectExpr(
         "_metadata.file_path AS file_path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS arrival",

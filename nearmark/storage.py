@@ -6,17 +6,27 @@ import json
 import os
 import posixpath
 import re
-import shutil
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyarrow import fs as arrow_fs
 from pyarrow.fs import FileInfo, FileSelector, FileType
+from pyspark.sql import SparkSession
 
-RENAME_THREADS = 16
 SHARD_NAME = re.compile(r"part-\d{8}\.[fbi]vecs", re.IGNORECASE)
+GENERATION_NAME = re.compile(r"generation-[0-9a-f]{32}")
+SHARD_MANIFEST = "_MANIFEST"
+WITHDRAWN = ".withdrawn"
+
+
+def _qualified(path: str) -> str:
+    """The URI that Spark takes a path without a scheme for."""
+    spark = SparkSession.active()
+    default = spark.conf.get("fs.defaultFS", None) or spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if default.startswith("file:"):
+        return "file:" + os.path.abspath(path)
+    return default.removesuffix("/") + posixpath.join("/user", spark.sparkContext.sparkUser(), path)
 
 
 @dataclass(frozen=True)
@@ -27,12 +37,12 @@ class Folder:
 
     @classmethod
     def at(cls, location: str | os.PathLike | Folder) -> Folder:
-        """Wrap a URI. A path without a scheme means a local or mounted file system."""
+        """Wrap a URI. A path without a scheme lies on the default file system, as it does for Spark."""
         if isinstance(location, Folder):
             return location
         text = os.fspath(location)
         if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", text):
-            text = "file:" + os.path.abspath(text)
+            text = _qualified(text)
         return cls(text.rstrip("/"))
 
     @classmethod
@@ -46,7 +56,7 @@ class Folder:
 
     @cached_property
     def _opened(self) -> tuple[arrow_fs.FileSystem, str]:
-        if self.uri.startswith("file:"):
+        if self.is_mounted:
             return arrow_fs.LocalFileSystem(), "/" + self.uri.removeprefix("file:").lstrip("/")
         # Like Hadoop's, these paths are not percent-encoded, so only their start is parsed as a URI.
         start, rest = re.fullmatch(r"([^/]*(?://[^/]*)?)(.*)", self.uri, re.DOTALL).groups()
@@ -61,6 +71,11 @@ class Folder:
     def path(self) -> str:
         return self._opened[1]
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary file system, where many tasks can write into one file."""
+        return self.uri.startswith("file:")
+
     def entries(self) -> list[FileInfo]:
         """What the folder directly holds, by name; nothing if it does not exist."""
         found = self.fs.get_file_info(FileSelector(self.path, allow_not_found=True))
@@ -79,88 +94,95 @@ def shard_name(file_path: str, number: int) -> str:
     return f"part-{number:08d}{posixpath.splitext(file_path)[1]}"
 
 
+def new_generation() -> str:
+    """A name for everything that one write produces."""
+    return f"generation-{uuid.uuid4().hex}"
+
+
 class VectorFile:
-    """One logical file: a plain file, or a folder of shards that join in name order.
+    """One logical file: a plain file, or a folder with generations of shards that join in name order.
 
     Files written by this library have a manifest with their size and a signature of what they
-    were made from. It lies inside a folder of shards and, hidden, beside a plain file. A folder
-    of shards counts as finished only while its manifest matches it.
+    were made from. It lies hidden beside a plain file. In a folder it also names the generation
+    that counts, so replacing the manifest replaces the whole content in one step.
     """
 
     def __init__(self, folder: Folder, relative_path: str):
         self.fs = folder.fs
         self.path = f"{folder.path}/{relative_path}"
-
-    def _kind(self) -> FileType:
-        return self.fs.get_file_info(self.path).type
+        self._folder = folder
 
     def is_sharded(self) -> bool:
-        return self._kind() == FileType.Directory
+        return self.fs.get_file_info(self.path).type == FileType.Directory
+
+    def is_plain(self) -> bool:
+        return self.fs.get_file_info(self.path).is_file
+
+    def _shards(self, generation: str) -> list[FileInfo]:
+        entries = self.fs.get_file_info(FileSelector(posixpath.join(self.path, generation), allow_not_found=True))
+        return sorted((entry for entry in entries if SHARD_NAME.fullmatch(entry.base_name)), key=lambda shard: shard.path)
 
     def parts(self) -> list[FileInfo]:
         """The physical files that hold the bytes, in order."""
         info = self.fs.get_file_info(self.path)
         if info.type != FileType.Directory:
             return [info] if info.is_file else []
-        entries = self.fs.get_file_info(FileSelector(self.path))
-        shards = (entry for entry in entries if SHARD_NAME.fullmatch(entry.base_name))
-        return sorted(shards, key=lambda entry: entry.path)
+        return self._shards(self.manifest().get("generation", ""))
 
     def _manifest_path(self) -> str:
         parent, name = posixpath.split(self.path)
-        return f"{self.path}/_MANIFEST" if self.is_sharded() else f"{parent}/.{name}.manifest"
+        return f"{self.path}/{SHARD_MANIFEST}" if self.is_sharded() else f"{parent}/.{name}.manifest"
 
     def manifest(self) -> dict:
         """The manifest's fields, or none if it is missing or unreadable."""
         try:
             with self.fs.open_input_file(self._manifest_path()) as stream:
                 return json.loads(stream.read())
-        except (FileNotFoundError, ValueError):
+        except (FileNotFoundError, NotADirectoryError, ValueError):
             return {}
 
     def _write_manifest(self, manifest: dict) -> None:
-        with self.fs.open_output_stream(self._manifest_path()) as stream:
+        path = self._manifest_path()
+        draft = f"{posixpath.dirname(path)}/.manifest-{uuid.uuid4().hex}"
+        with self.fs.open_output_stream(draft) as stream:
             stream.write(json.dumps(manifest, sort_keys=True).encode())
+        self.fs.move(draft, path)
 
-    def publish(self, staged: list[str], manifest: dict) -> None:
-        """Make the complete, ordered ``staged`` shards this file's content.
+    def is_finished(self) -> bool:
+        """Whether this library has written the file, and has written all of it."""
+        return self.manifest().get("file_bytes") == sum(part.size for part in self.parts())
 
-        A new file is plain if it has one shard; an existing one keeps its form. The manifest is
-        blanked first and filled last. A repeated call, as after the loss of an executor, carries
-        on where the first one stopped.
+    def publish_plain(self, staged: str, manifest: dict) -> None:
+        """Make the complete file ``staged`` this file's content, by one rename.
+
+        A stop at any step leaves the old or the new content readable. A repeated call, as after
+        the loss of an executor, knows its own earlier rename by the manifest's ``generation``.
         """
         self.fs.create_dir(posixpath.dirname(self.path))
-        kind = self._kind()
-        if kind == FileType.File and len(staged) > 1:
-            staged = [self._concatenate(staged)]
-        if kind != FileType.NotFound:
-            self._write_manifest({})
-        if len(staged) == 1 and kind != FileType.Directory:
-            self._move_once(staged[0], self.path)
+        if self.fs.get_file_info(staged).size == manifest["file_bytes"]:
+            moving = {"generation": manifest["generation"], "written_at": self.fs.get_file_info(staged).mtime_ns}
+            self._write_manifest(moving)
+            self.fs.move(staged, self.path)
         else:
-            self._publish_shards(staged)
+            moving = {"generation": manifest["generation"], "written_at": self.fs.get_file_info(self.path).mtime_ns}
+            if self.manifest() not in (moving, manifest):
+                raise FileNotFoundError(f"The staged content of {self.path} is lost")
         self._write_manifest(manifest)
 
-    def _publish_shards(self, staged: list[str]) -> None:
-        names = [f"{self.path}/{shard_name(self.path, number)}" for number in range(len(staged))]
-        self.fs.create_dir(self.path)
-        with ThreadPoolExecutor(RENAME_THREADS) as pool:
-            list(pool.map(self._move_once, staged, names))
-        # Shorter content truncates the file, so that the shards still join to exactly that content.
-        for surplus in self.parts()[len(names) :]:
-            self.fs.open_output_stream(surplus.path).close()
-
-    def _concatenate(self, staged: list[str]) -> str:
-        joined = f"{staged[0]}-{uuid.uuid4().hex}"
-        with self.fs.open_output_stream(joined) as target:
-            for shard in staged:
-                with self.fs.open_input_stream(shard) as source:
-                    shutil.copyfileobj(source, target)
-        return joined
-
-    def _move_once(self, source: str, target: str) -> None:
-        try:
-            self.fs.move(source, target)
-        except FileNotFoundError:
-            if not self.fs.get_file_info(target).is_file:
-                raise
+    def publish_shards(self, manifest: dict) -> None:
+        """Switch to the complete shards of the manifest's ``generation``, unless the content is the same already."""
+        if sum(shard.size for shard in self._shards(manifest["generation"])) != manifest["file_bytes"]:
+            raise FileNotFoundError(f"A staged shard of {self.path} is lost")
+        if self.manifest() | {"generation": manifest["generation"]} != manifest or not self.is_finished():
+            self._write_manifest(manifest)
+
+    def withdraw(self, generation: str) -> None:
+        """Set a file of this library's aside in a hidden folder, with its content intact. Other files stay."""
+        if not self.is_finished():
+            return
+        manifest = self._manifest_path()
+        aside = f"{self._folder.path}/{WITHDRAWN}/{generation}"
+        for path in [manifest] if self.is_sharded() else [self.path, manifest]:
+            target = aside + path.removeprefix(self._folder.path)
+            self.fs.create_dir(posixpath.dirname(target))
+            self.fs.move(path, target)

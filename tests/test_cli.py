@@ -44,12 +44,12 @@ def test_convert_hold_out_verify_and_refresh(spark, tmp_path, capsys):
 def test_build_from_plain_files(spark, tmp_path, capsys):
     put(tmp_path / "downloads/all.fvecs", file_bytes(POINTS, "fvecs"))
     put(
-        tmp_path / "downloads/words.vec",
+        tmp_path / "downloads/wörter [1]+.vec",
         "\n".join(["40 4", *(f"w {' '.join(map(str, row))}" for row in POINTS)]).encode(),
     )
     recipes = [
         {"dataset": "binary", "flow": "corpus", "base_path": "all.fvecs", "num_queries": 5},
-        {"dataset": "text", "flow": "headed_text", "base_path": "words.vec", "num_queries": 5},
+        {"dataset": "text", "flow": "headed_text", "base_path": "wörter [1]+.vec", "num_queries": 5},
         {"dataset": "absent", "flow": "corpus", "base_path": "absent.fvecs"},
     ]
     listed = put(tmp_path / "recipes.jsonl", "\n".join(map(json.dumps, recipes)).encode())
@@ -73,3 +73,12 @@ def test_run_saves_a_jobs_result(spark, tables, tmp_path):
 def test_empty_catalog_and_missing_file_fail(spark, tmp_path):
     assert run("verify", tmp_path) == 1
     assert run("convert", tmp_path / "absent.fbin", tmp_path / "out.fvecs") == 2
+
+
+def test_verify_takes_a_catalog_and_saves_every_row(spark, tmp_path):
+    put(tmp_path / "sets/vectors.fbin", file_bytes(POINTS, "fbin"))
+    put(tmp_path / "sets/idx", file_bytes([[39]] * 40, "ibin"))
+    paths = {"base_path": "vectors.fbin", "query_path": "vectors.fbin", "gt_path": "idx"}
+    catalog = put(tmp_path / "catalog.jsonl", "\n".join(json.dumps({"dataset": f"d{n}", **paths}) for n in range(250)).encode())
+    assert run("verify", tmp_path / "sets", "--catalog", catalog, "--save", tmp_path / "result") == 0
+    assert spark.read.parquet(str(tmp_path / "result")).where("status = 'OK' AND n_base = 40").count() == 250

@@ -1,16 +1,18 @@
 """Reading and writing real files. Damaged content is made up for the tests."""
 
 import math
+import os
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from nearmark import files
 from nearmark.sinks import vector_files
-from nearmark.sinks.vector_files import SHARD_SIZE_SETTING
-from nearmark.storage import Folder, VectorFile
+from nearmark.sinks.vector_files import FORM_SETTING, FORMS, SHARD_SIZE_SETTING
+from nearmark.storage import VectorFile
 from tests.brute_force import content_of, file_bytes, read_file
 from tests.comparing import assert_same_rows
 from tests.making import put, snapshot, vectors
@@ -65,12 +67,13 @@ def test_folder_of_shards_is_cut_in_name_order(spark, tmp_path):
     assert read_file(tmp_path / "head.fvecs").tolist() == [[1], [2], [3]]
 
 
-def test_file_larger_than_a_shard_is_converted_and_read_back(spark, tmp_path, configure):
-    configure({SHARD_SIZE_SETTING: 1 << 20})
+@pytest.mark.parametrize("form", FORMS)
+def test_file_larger_than_a_shard_is_converted_to_the_chosen_form(spark, tmp_path, configure, form):
+    configure({SHARD_SIZE_SETTING: 1 << 20, FORM_SETTING: form})
     rows = np.random.default_rng(10).integers(0, 256, (2500, 1000))
     files.convert_file(spark, put(tmp_path / "large.fbin", file_bytes(rows, "fbin")), tmp_path / "bytes.bvecs")
     files.convert_file(spark, tmp_path / "bytes.bvecs", tmp_path / "head.fvecs", limit=2200)
-    assert (tmp_path / "bytes.bvecs").is_dir()
+    assert (tmp_path / "bytes.bvecs").is_dir() == (form == "shards")
     assert content_of(tmp_path / "head.fvecs") == file_bytes(rows[:2200], "fvecs")
 
 
@@ -86,6 +89,13 @@ def test_text_ids_do_not_depend_on_how_the_file_is_split(spark, tmp_path, config
     assert read_file(tmp_path / "words.fvecs")[:, 0].tolist() == list(range(150))
 
 
+def test_text_names_are_taken_literally_or_refused(spark, tmp_path):
+    put(tmp_path / "w1 a.txt", b"other 3 4")
+    assert_same_rows(files.read_vectors(spark, put(tmp_path / "w[1] {a}*.txt", b"a 1 2")), [(0, "a", [1, 2])])
+    with pytest.raises(ValueError, match="rename"):
+        files.read_vectors(spark, put(tmp_path / "_w.txt", b"a 1 2"))
+
+
 def test_numpy_sampler_reproduces_a_known_split(spark, tmp_path):
     source = put(tmp_path / "all.bvecs", file_bytes(np.arange(10)[:, None], "bvecs"))
     targets = tmp_path / "base.bvecs", tmp_path / "query.fvecs"
@@ -95,29 +105,35 @@ def test_numpy_sampler_reproduces_a_known_split(spark, tmp_path):
         files.hold_out_queries(spark, source, *targets, num_queries=10)
 
 
-def test_shards_join_to_the_file_whether_it_is_rewritten_or_shrinks(spark, tmp_path, configure):
-    configure({SHARD_SIZE_SETTING: 400, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+@pytest.fixture(params=FORMS)
+def form(request, configure):
+    """Each form of file, with slabs and shards of a few rows."""
+    configure({FORM_SETTING: request.param, SHARD_SIZE_SETTING: 400, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    return request.param
+
+
+def test_rewriting_adds_nothing_and_shrinking_leaves_no_empty_shard(spark, tmp_path, form):
     rows, target, listings = np.arange(300).reshape(100, 3), tmp_path / "out.fvecs", []
-    for count in (100, 100, 30):
+    for count in (100, 100, 1):
         files.write_vectors(vectors(spark, "base", rows[:count]).repartition(3), target)
-        assert content_of(target) == file_bytes(rows[:count], "fvecs")
+        assert content_of(target) == file_bytes(rows[:count], "fvecs") and target.is_dir() == (form == "shards")
         listings.append(set(snapshot(tmp_path)))
-    assert listings[0] == listings[1] and len(listings[0]) > 3
-    assert_same_rows(files.read_vectors(spark, target), list(enumerate(rows[:30].tolist())))
+    assert listings[0] == listings[1] and all((tmp_path / name).stat().st_size for name in listings[2])
+    assert_same_rows(files.read_vectors(spark, target), [(0, [0, 1, 2])])
 
 
-def test_other_files_in_a_target_folder_are_left_alone(spark, tmp_path):
-    foreign = Path(put(tmp_path / "out.fvecs/part-of-something-else", b"keep"))
-    files.write_vectors(vectors(spark, "base", [[1, 2]]), tmp_path / "out.fvecs")
-    assert foreign.read_bytes() == b"keep"
-    assert_same_rows(files.read_vectors(spark, tmp_path / "out.fvecs"), [(0, [1, 2])])
+def test_a_target_in_the_other_form_is_refused_and_left_alone(spark, tmp_path, form):
+    put(tmp_path / ("out.fvecs/something-else" if form == "plain" else "out.fvecs"), b"keep")
+    before = snapshot(tmp_path)
+    with pytest.raises(ValueError, match="exists_in_other_form"):
+        files.write_vectors(vectors(spark, "base", [[1, 2]]), tmp_path / "out.fvecs")
+    assert snapshot(tmp_path) == before
 
 
-def test_plain_file_stays_plain_when_it_outgrows_a_shard(spark, tmp_path, configure):
-    configure({SHARD_SIZE_SETTING: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
-    rows, target = np.arange(90).reshape(30, 3), put(tmp_path / "out.fvecs", b"older")
-    files.write_vectors(vectors(spark, "base", rows), target)
-    assert (tmp_path / "out.fvecs").read_bytes() == file_bytes(rows, "fvecs")
+def test_a_repeated_row_does_not_make_up_for_a_missing_one(spark, tmp_path):
+    rows = vectors(spark, "base", [[1], [2], [3], [4]]).selectExpr("IF(vec_id = 1, 2, vec_id) AS vec_id", "embedding")
+    with pytest.raises(ValueError, match="rows_missing_or_repeated"):
+        files.write_vectors(rows, tmp_path / "out.fvecs")
 
 
 @pytest.mark.parametrize(
@@ -142,30 +158,45 @@ def lost_once(function):
     def flaky(*args):
         result = function(*args)
         if TaskContext.get().attemptNumber() == 0:
+            list(result)
             raise OSError("attempt lost, on purpose")
         return result
 
     return flaky
 
 
-def test_lost_write_and_commit_attempts_leave_exactly_the_file(spark, tmp_path, configure, monkeypatch):
-    configure({SHARD_SIZE_SETTING: 400, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
-    monkeypatch.setattr(vector_files, "_stage_shard", lost_once(vector_files._stage_shard))
-    monkeypatch.setattr(vector_files, "_commit", lost_once(vector_files._commit))
+def test_lost_write_and_commit_attempts_leave_exactly_the_file(spark, tmp_path, form, monkeypatch):
+    monkeypatch.setattr(vector_files, "_receipts", lost_once(vector_files._receipts))
+    monkeypatch.setattr(vector_files, "_publish", lost_once(vector_files._publish))
     rows = np.arange(300).reshape(100, 3)
     files.write_vectors(vectors(spark, "base", rows), tmp_path / "out.fvecs")
     assert content_of(tmp_path / "out.fvecs") == file_bytes(rows, "fvecs")
-    assert [path.name for path in tmp_path.iterdir()] == ["out.fvecs"]
+    assert {path.name for path in tmp_path.iterdir()} <= {"out.fvecs", ".out.fvecs.manifest"}
     assert files.read_vectors(spark, tmp_path / "out.fvecs").count() == 100
 
 
-def test_interrupted_commit_is_unreadable_until_it_is_repeated(spark, tmp_path):
-    staged = [put(tmp_path / "staged-0", file_bytes([[1]], "fvecs")), str(tmp_path / "staged-1")]
-    file = VectorFile(Folder.at(tmp_path), "out.fvecs")
-    with pytest.raises(FileNotFoundError):
-        file.publish(staged, {"file_bytes": 16})
-    with pytest.raises(ValueError, match="bad_header"):
-        files.read_vectors(spark, tmp_path / "out.fvecs")
-    put(tmp_path / "staged-1", file_bytes([[2]], "fvecs"))
-    file.publish(staged, {"file_bytes": 16})
-    assert_same_rows(files.read_vectors(spark, tmp_path / "out.fvecs"), [(0, [1]), (1, [2])])
+def losing_a_staged_file(publish):
+    def damaged(writer, batches):
+        batches = list(batches)
+        staged = sorted(path for path in Path(writer.folder.path).rglob("*") if writer.generation in path.parent.name)
+        if batches and staged:
+            os.truncate(staged[-1], 0)
+        return publish(writer, batches)
+
+    return damaged
+
+
+@pytest.mark.parametrize("mishap", ["lost", "stopped"])
+def test_a_failed_overwrite_raises_and_leaves_the_old_file_readable(spark, tmp_path, form, monkeypatch, mishap):
+    def stop(*args):
+        raise OSError("stopped, on purpose")
+
+    rows, target = np.arange(300).reshape(100, 3), tmp_path / "out.fvecs"
+    files.write_vectors(vectors(spark, "base", rows), target)
+    with monkeypatch.context() as patch, pytest.raises(PythonException, match=mishap):
+        if mishap == "lost":
+            patch.setattr(vector_files, "_publish", losing_a_staged_file(vector_files._publish))
+        else:
+            patch.setattr(VectorFile, "_write_manifest", stop)
+        files.write_vectors(vectors(spark, "base", -rows), target)
+    assert_same_rows(files.read_vectors(spark, target), list(enumerate(rows.tolist())))

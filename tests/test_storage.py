@@ -6,11 +6,18 @@ from nearmark.storage import Folder
 
 
 @pytest.mark.parametrize("location", ["/data/a b%20", "file:/data/a b%20/", "file:///data/a b%20"])
-def test_local_paths_are_taken_literally(location):
+def test_local_paths_are_taken_literally(spark, location):
     folder = Folder.at(location) / "ä"
     assert folder.path == "/data/a b%20/ä" and folder.uri.startswith("file:")
 
 
+def test_paths_without_a_scheme_lie_on_the_default_file_system(spark, configure):
+    configure({"fs.defaultFS": "hdfs://namenode:8020/"})
+    assert Folder.at("/data/out").uri == "hdfs://namenode:8020/data/out"
+    assert Folder.at("out").uri == f"hdfs://namenode:8020/user/{spark.sparkContext.sparkUser()}/out"
+    assert Folder.at("file:/data").is_mounted and not Folder.at("/data").is_mounted
+
+
 @pytest.mark.parametrize(
     ("location", "opened", "root", "path"),
     [
