@@ -176,17 +176,6 @@ def nearest_first(points: np.ndarray, centroids: np.ndarray, count: int) -> np.n
     return nearest
 
 
-def roughly_nearest_first(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Like :func:`nearest_first`, from estimates alone, and each squared distance as a multiple of the first."""
-    estimates, nearest, ratios = ScoreEstimates(points, centroids), [], []
-    for rows, tile in estimates.tiles():
-        nearest.append(np.argsort(tile, axis=1)[:, :count].astype(np.int32))
-        dists = estimates.widened(rows, np.take_along_axis(tile, nearest[-1], axis=1).T + estimates.shift[rows])
-        with np.errstate(over="ignore"):
-            ratios.append((dists / dists[0]).T)
-    return np.vstack(nearest), np.vstack(ratios)
-
-
 def nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     """Like :func:`nearest_first` for one centroid, but only close calls are scored exactly."""
     estimates = ScoreEstimates(points, centroids)

@@ -1,8 +1,8 @@
-"""Divide a base into k-means cells, and send queries to the cells around them.
+"""Divide a base into rough k-means cells, so that an exact search can skip most of them.
 
 Rows carry a ``cell`` number, which at first stands for their whole dataset. A router holds the
-centroids of one cell's children. Routers are fitted on bounded samples, one task each, and then
-applied to all rows in place.
+centroids of one cell's children. Routers are fitted on bounded samples and then applied to all
+rows in place. Their quality decides how much a search skips, never what it finds.
 """
 
 from __future__ import annotations
@@ -14,106 +14,66 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.centroids import CALIBRATION_QUERIES, SAMPLE_BYTES, SAMPLE_ROWS_PER_CELL, Router, in_sample
+from nearmark.functions.centroids import fit_sample
 from nearmark.functions.distances import nearest_centroid
 from nearmark.functions.sql import aggregate, schema_with, with_columns
 from nearmark.operators.side_input import BlockTask, map_with_side
 from nearmark.runtime import Pinned, busy_task_count, pin
 
 MOST_CHILDREN = 1024
-SMALLEST_SAMPLE_BYTES = 4 << 20
+SAMPLE_ROWS_PER_CHILD = 64
+SAMPLE_BYTES = 32 << 20
 
 WHOLE_DATASET = "xxhash64(dataset) AS cell"
-ROUTERS = "cell bigint, child int, centroid array<double>, known_rows bigint, probes int, reach double"
+ROUTERS = "cell bigint, child int, centroid array<double>"
 
 
-def _fit_router(sample: pa.Table, k: int, miss: float) -> pa.Table:
-    sides = dict(arrow.groups(sample.sort_by("id"), "is_query"))
-    points = arrow.to_matrix(sides[False]["embedding"])
-    queries = arrow.to_matrix(sides[True]["embedding"])
-    router = Router.fit(
-        points, queries, sample["children"][0].as_py(), k * len(points) / sample["n_base"][0].as_py(), miss
-    )
-    children = np.arange(len(router.centroids), dtype=np.int32)
-    rows = arrow.labelled(
-        sample,
-        ["cell"],
-        child=children,
-        centroid=arrow.to_lists(router.centroids),
-        known_rows=router.known_rows,
-        probes=np.full_like(children, router.probes),
-        reach=np.full(len(children), router.reach),
-    )
-    return pa.table(rows)
-
-
-def _plan_children(rows: DataFrame, cell_rows: int, sample_rows_per_child: int) -> Pinned:
-    """For each cell with both base rows and queries, its sizes and how many children it gets."""
-    sizes = aggregate(
-        rows,
-        ["cell"],
-        n_base="count_if(NOT is_query)",
-        n_query="count_if(is_query)",
-        first_row="min(id) FILTER (WHERE NOT is_query)",
-        first_query="min(id) FILTER (WHERE is_query)",
-        child_bytes=f"4L * max(size(embedding)) * {sample_rows_per_child}",
-    )
-    # Beyond about the root of the number of queries, assigning rows to cells costs more than it saves.
-    plans = sizes.where("n_base > 0 AND n_query > 0").selectExpr(
-        "*",
-        f"least(n_base DIV {cell_rows}, floor(2 * sqrt(n_query))) AS wanted",
-        f"greatest(1, least(wanted, {MOST_CHILDREN}, {SAMPLE_BYTES} DIV child_bytes)) AS children",
-    )
-    return pin(
-        plans,
-        stay_large="bool_or(children > 1 AND wanted > 4 * children)",
-        sample_bytes="sum(children * child_bytes)",
-    )
+def _fit_router(sample: pa.Table) -> pa.Table:
+    points = arrow.to_matrix(sample.sort_by("vec_id")["embedding"])
+    centroids = fit_sample(points, sample["children"][0].as_py(), tolerance=0.02, iterations=8)
+    children = np.arange(len(centroids), dtype=np.int32)
+    return pa.table(arrow.labelled(sample, ["cell"], child=children, centroid=arrow.to_lists(centroids)))
 
 
-def train_routers(base: DataFrame, queries: DataFrame, k: int, cell_rows: int, miss: float = 1) -> tuple[Pinned, bool]:
-    """Routers that aim at children of ``cell_rows`` rows, and whether some will be far larger.
-
-    The probes are calibrated to lose at most the share ``miss`` of the ``k`` nearest.
-    """
-    rows = base.selectExpr("cell", "vec_id AS id", "embedding", "false AS is_query").union(
-        queries.selectExpr("cell", "query_id", "embedding", "true")
+def _plan_children(base: DataFrame, queries: DataFrame, cell_rows: int) -> Pinned:
+    """For each cell with both base rows and queries, its size and how many children it gets."""
+    child_bytes = f"4L * max(size(embedding)) * {SAMPLE_ROWS_PER_CHILD}"
+    sizes = aggregate(base, ["cell"], n_base="count(*)", first_row="min(vec_id)").join(
+        aggregate(queries, ["cell"], n_query="count(*)", child_bytes=child_bytes), "cell"
     )
-    per_child = max(SAMPLE_ROWS_PER_CELL, 2 * k)
-    plans = _plan_children(rows, cell_rows, per_child)
-    sampled_query = f"id = first_query OR {in_sample('id', str(CALIBRATION_QUERIES), 'n_query')}"
-    smallest = f"IF(children > 1, {SMALLEST_SAMPLE_BYTES} DIV (4 * size(embedding)), 0)"
-    sample_rows = f"greatest(children * {per_child}, {smallest})"
-    sampled_row = f"id = first_row OR {in_sample('id', sample_rows, 'n_base')}"
-    routers = (
-        rows.join(plans.as_lookup(), "cell")
-        .where(f"IF(is_query, {sampled_query}, {sampled_row})")
-        .select(*rows.columns, "n_base", "children")
-        .dropDuplicates(["id", "cell", "is_query"])
+    # Beyond about the root of the number of queries, assigning rows to cells costs more than it saves.
+    limits = f"n_base DIV {cell_rows}, floor(2 * sqrt(n_query)), {MOST_CHILDREN}, {SAMPLE_BYTES} DIV child_bytes"
+    return pin(with_columns(sizes, children=f"greatest(1, least({limits}))"), sample_bytes="sum(children * child_bytes)")
+
+
+def train_routers(base: DataFrame, queries: DataFrame, cell_rows: int) -> Pinned:
+    """Routers that aim at children of ``cell_rows`` rows."""
+    plans = _plan_children(base, queries, cell_rows)
+    samples = (
+        base.join(plans.as_lookup(), "cell")
+        .where(f"vec_id = first_row OR pmod(xxhash64(vec_id, 'sample'), n_base) < children * {SAMPLE_ROWS_PER_CHILD}")
+        .select("cell", "vec_id", "embedding", "children")
+        .dropDuplicates(["vec_id", "cell"])
         .repartition(busy_task_count(base.sparkSession, plans.measures["sample_bytes"]), "cell")
-        .groupBy("cell")
-        .applyInArrow(lambda sample: _fit_router(sample, k, miss), ROUTERS)
     )
-    return pin(routers), plans.measures["stay_large"]
+    return pin(samples.groupBy("cell").applyInArrow(_fit_router, ROUTERS))
 
 
-Choice = Callable[[Router, pa.Table], pa.ListArray]
+Choice = Callable[[np.ndarray, pa.Table], pa.ListArray]
 
 
 class _Route(BlockTask):
     def __init__(self, rows: pa.Table, columns: list[str], choose: Choice):
-        rows = rows.sort_by("child")
-        probing = (rows[name][0].as_py() for name in ("probes", "reach"))
-        self._router = Router(arrow.to_matrix(rows["centroid"]), rows["known_rows"].to_numpy(), *probing)
+        self._centroids = arrow.to_matrix(rows.sort_by("child")["centroid"])
         self._columns, self._choose = columns, choose
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:
-        return [arrow.extended(block, self._columns, children=self._choose(self._router, block))]
+        return [arrow.extended(block, self._columns, children=self._choose(self._centroids, block))]
 
 
-def nearest_child(router: Router, rows: pa.Table) -> pa.ListArray:
+def nearest_child(centroids: np.ndarray, rows: pa.Table) -> pa.ListArray:
     """Lists just the child that each row belongs to."""
-    return arrow.to_lists(nearest_centroid(arrow.to_matrix(rows["embedding"]), router.centroids)[:, None])
+    return arrow.to_lists(nearest_centroid(arrow.to_matrix(rows["embedding"]), centroids)[:, None])
 
 
 def route(rows: DataFrame, routers: Pinned, choose: Choice = nearest_child) -> DataFrame:
@@ -124,6 +84,6 @@ def route(rows: DataFrame, routers: Pinned, choose: Choice = nearest_child) -> D
 
 
 def descend(routed: DataFrame) -> DataFrame:
-    """A row for each listed child, which becomes its ``cell``; ``visit`` is its place in the list."""
-    visits = routed.drop("visit").selectExpr("* EXCEPT (children)", "posexplode(children) AS (visit, child)")
+    """A row for each listed child, which becomes its ``cell``."""
+    visits = routed.selectExpr("* EXCEPT (children)", "explode(children) AS child")
     return with_columns(visits, cell="xxhash64(cell, child)").drop("child")

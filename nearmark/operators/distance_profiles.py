@@ -1,26 +1,21 @@
-"""What the distances from queries to their base look like: ties, hardness and quantiles.
+"""What the distances from queries to their base look like: ties and hardness.
 
 Inputs are usable vectors with distinct ids. Pairs are counted inside tasks and never become rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.distances import ScoreEstimates, chunks, close_pairs, copy_groups, squared_norms
+from nearmark.functions.distances import chunks, close_pairs, copy_groups, squared_norms
 from nearmark.functions.sql import aggregate, over, with_columns
-from nearmark.operators.ordering import running_total
 from nearmark.operators.search import DEFAULT_DEPTH, QUERY, Queries
 from nearmark.operators.side_input import BlockTask
-from nearmark.runtime import pin
-
-SUMMARY_POINTS = 500
-SUMMARIES_PER_BATCH = 1000
 
 
 class _SmallestDistances(BlockTask):
@@ -119,60 +114,3 @@ def hardness(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH) -> Dat
         contrast="sqrt(try_divide(first(mean_dist), min(dist)))",
         lid="try_divide(2 * sum(taken), sum(IF(taken > 0, taken * ln(radius / dist), NULL)))",
     )
-
-
-class _DistanceSummary(BlockTask):
-    """Sums up all distances as weighted, evenly spaced order statistics.
-
-    Each tile is thinned once, and a batch of tiles once more. Thinning misplaces a rank by at most
-    one part in ``SUMMARY_POINTS``, and such errors do not grow when summaries are pooled.
-    """
-
-    def __init__(self, queries: pa.Table):
-        self._queries = queries
-        self._vectors = arrow.to_matrix(queries["embedding"])
-        self._summaries = []
-
-    def add(self, block: pa.Table) -> Iterator[pa.RecordBatch]:
-        vectors = arrow.to_matrix(block["embedding"])
-        # Going by id makes a retried task give the same summary, in whatever order its rows arrive.
-        for chunk in chunks(np.argsort(block["vec_id"].to_numpy())):
-            estimates = ScoreEstimates(self._vectors, vectors.take(chunk, 0), double=True)
-            for rows, tile in estimates.tiles():
-                tile += estimates.shift[rows, None]
-                tile[tile <= estimates.widened(rows, 0.0)[:, None]] = 0.0
-                dists = tile.reshape(-1)
-                dists.sort()
-                ranks = self._spaced_ranks(len(dists))
-                self._summaries.append((dists[ranks - 1], np.diff(ranks, prepend=0)))
-            if len(self._summaries) >= SUMMARIES_PER_BATCH:
-                yield from self.finish()
-
-    @staticmethod
-    def _spaced_ranks(count: int) -> np.ndarray:
-        return np.unique(-(-np.arange(1, SUMMARY_POINTS + 1) * count // SUMMARY_POINTS))
-
-    def finish(self) -> Iterator[pa.RecordBatch]:
-        if not self._summaries:
-            return
-        dists, weights = map(np.concatenate, zip(*self._summaries))
-        self._summaries, order = [], np.argsort(dists)
-        ranks = self._spaced_ranks(weights.sum())
-        points = dists[order[np.searchsorted(weights[order].cumsum(), ranks)]]
-        # The bits of non-negative doubles sort as the doubles do.
-        columns = {"dist": points, "bits": points.view(np.int64), "n": np.diff(ranks, prepend=0)}
-        yield arrow.labelled(self._queries, ["dataset"], **columns)
-
-
-def distance_quantiles(base: DataFrame, queries: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Quantiles of all query-to-base distances of each dataset, within 0.4% of their rank."""
-    summaries = Queries(queries, 1).compare(
-        base, _DistanceSummary, "dataset string, dist double, bits bigint, n bigint"
-    )
-    points = pin(aggregate(summaries, ["dataset", "bits"], dist="first(dist)", n="sum(n)"))
-    return (
-        running_total(points, ["dataset"], "bits", "n")
-        .selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS percent")
-        .where("100 * before < percent * total AND percent * total <= 100 * (before + n)")
-        .selectExpr("dataset", "percent", "total AS n_pairs", "dist")
-    )

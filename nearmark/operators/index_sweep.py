@@ -13,44 +13,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.centroids import fit_sample
 from nearmark.functions.distances import nearest_centroid, nearest_first
-from nearmark.functions.sql import aggregate, over, with_columns
+from nearmark.functions.sql import aggregate, first_label, over, with_columns
 from nearmark.operators.cleaning import once
-from nearmark.operators.sampling import set_sizes, training_samples
+from nearmark.operators.clustering import train_codebooks
 from nearmark.operators.search import QUERY, nearest_lists
 from nearmark.operators.side_input import BlockTask, map_with_side
 from nearmark.runtime import Pinned, pin
 
 INDEX = ["dataset", "n_cells"]
-TRAINING_SET = ["dataset", "trained_on"]
-TRAINING_ROWS_PER_CELL = 64
-FEWEST_ROWS_PER_CELL = 4
-
-
-def _fit_indexes(sample: pa.Table, cell_counts: Sequence[int]) -> pa.Table:
-    """Centroids for each count that the sample can support. One cell, a full scan, always can."""
-    points = arrow.to_matrix(sample.sort_by("vec_id")["embedding"])
-    indexes = []
-    for count in sorted({1, *(count for count in cell_counts if count * FEWEST_ROWS_PER_CELL <= len(points))}):
-        centroids = fit_sample(points, count, tolerance=0.01)
-        if len(centroids) == count:
-            columns = {"n_cells": np.full(count, count, np.int32), "cell": np.arange(count, dtype=np.int32)}
-            indexes.append(
-                arrow.labelled(sample, ["dataset", "trained_on"], **columns, centroid=arrow.to_lists(centroids))
-            )
-    return pa.Table.from_batches(indexes)
+TOLERANCE = 0.02
 
 
 def train_indexes(base: DataFrame, learn: DataFrame, cell_counts: Sequence[int]) -> Pinned:
-    """Centroids of every index, from a bounded sample of the learn set or, lacking one, the base."""
-    columns = ["dataset", "vec_id", "embedding"]
-    rows = learn.selectExpr(*columns, "'learn' AS trained_on").union(base.selectExpr(*columns, "'base'"))
-    sizes = with_columns(set_sizes(rows, TRAINING_SET), n_sets=f"count(*) {over(['dataset'])}")
-    chosen = sizes.where("n_sets = 1 OR trained_on = 'learn'")
-    samples = training_samples(rows, chosen, TRAINING_SET, str(TRAINING_ROWS_PER_CELL * max(cell_counts)))
-    schema = "dataset string, trained_on string, n_cells int, cell int, centroid array<double>"
-    return pin(samples.applyInArrow(lambda group: _fit_indexes(group, cell_counts), schema))
+    """Centroids of every index, trained on the whole learn set or, for a dataset that lacks one, on the whole base.
+
+    An index has none if there are fewer different training vectors than cells.
+    """
+    has_learn = pin(learn.select("dataset").distinct())
+    rows = learn.unionByName(base.join(has_learn.as_lookup(), "dataset", "left_anti"))
+    codebooks = train_codebooks(pin(once(rows)).frame, list(map(str, set(cell_counts))), tolerance=TOLERANCE).frame
+    counted = with_columns(codebooks, n_found=f"count(*) {over(['dataset', 'n_codes'])}")
+    return pin(counted.where("n_found = n_codes").selectExpr("dataset", "n_codes AS n_cells", "code AS cell", "centroid"))
 
 
 class _IndexTask(BlockTask):
@@ -97,7 +81,11 @@ def _visits(base: DataFrame, queries: DataFrame, indexes: Pinned, k: int) -> Dat
     )
 
 
-def sweep(base: DataFrame, queries: DataFrame, indexes: Pinned, probe_counts: Sequence[int], k: int) -> DataFrame:
+def _each(counts: Sequence[int]) -> str:
+    return f"explode(array({', '.join(map(str, sorted(set(counts))))}))"
+
+
+def _scores(base: DataFrame, queries: DataFrame, indexes: Pinned, probe_counts: Sequence[int], k: int) -> DataFrame:
     """Score every index under every number of probes up to its number of cells.
 
     ``recall`` is the share of the true top ``k`` found, ``distances_per_query`` counts centroids and
@@ -106,7 +94,7 @@ def sweep(base: DataFrame, queries: DataFrame, indexes: Pinned, probe_counts: Se
     """
     visits = _visits(base, queries, indexes, k)
     steps = aggregate(visits, [*INDEX, "visit"], n_queries="count(*)", n_rows="sum(n_rows)", n_hits="sum(n_hits)")
-    settings = steps.selectExpr("*", f"explode(array({', '.join(map(str, probe_counts))})) AS n_probes")
+    settings = steps.selectExpr("*", f"{_each(probe_counts)} AS n_probes")
     scores = aggregate(
         settings.where("n_probes <= n_cells"),
         [*INDEX, "n_probes", "n_queries"],
@@ -124,3 +112,16 @@ def sweep(base: DataFrame, queries: DataFrame, indexes: Pinned, probe_counts: Se
         "distances_per_query / n_base AS cost",
         f"recall > coalesce(max(recall) {over(['dataset'], by_cost)}, -1) AS on_frontier",
     )
+
+
+def sweep(
+    base: DataFrame, queries: DataFrame, learn: DataFrame, cell_counts: Sequence[int], probe_counts: Sequence[int], k: int
+) -> DataFrame:
+    """A row for every setting of every dataset with base rows and queries: its scores, or why it is ``impossible``."""
+    if min(*cell_counts, *probe_counts) < 1:
+        raise ValueError("The numbers of cells and of probes must be positive")
+    scores = _scores(base, queries, train_indexes(base, learn, cell_counts), probe_counts, k)
+    datasets = base.select("dataset").distinct().join(queries.select("dataset").distinct(), "dataset")
+    settings = with_columns(with_columns(datasets, n_cells=_each(cell_counts)), n_probes=_each(probe_counts))
+    reasons = {"more_probes_than_cells": "n_probes > n_cells", "fewer_training_vectors_than_cells": "n_queries IS NULL"}
+    return with_columns(settings.join(scores.hint("merge"), [*INDEX, "n_probes"], "left"), impossible=first_label(reasons))

@@ -81,18 +81,43 @@ class Numbering:
         consecutive positions. ``limit``, SQL over the keys and ``total``, keeps only that many.
         """
         starts = self._starts.drop("words", "span_rows", "deliveries")
+        if limit is None:
+            return self._numbered(self._in_spans(rows, starts), rows.columns, name)
+        return self._numbered(self._in_spans(rows, starts.where(f"before < {limit}")), rows.columns, name, limit=limit)
+
+    def divide(self, rows: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
+        """Like :meth:`place`, but the rows with ``chosen`` ids, marked ``is_chosen``, and the others count apart.
+
+        The others before a span are all rows before it less the chosen ones, so no second numbering is needed.
+        """
         span_keys = ["span", *self._keys]
-        if limit is not None:
-            starts = starts.where(f"before < {limit}")
-        in_span = over(span_keys, self._order)
-        spanned = with_columns(self.thinned(rows), span=f"shiftright({self._order}, {SPAN_BITS})")
+        lists = aggregate(self._with_span(chosen), span_keys, chosen_ids=f"collect_list({self._order})")
+        spans = self._starts.selectExpr(*span_keys, "before AS all_before").join(lists.hint("merge"), span_keys, "left")
+        marked = pin(with_columns(spans, chosen_ids="coalesce(chosen_ids, array())"))
+        starts = marked.as_lookup(running_total(marked, self._keys, "span", "size(chosen_ids)", 64 - SPAN_BITS))
+        sided = self._with_span(self.thinned(rows)).join(starts, span_keys).selectExpr(
+            *rows.columns,
+            "span",
+            f"array_contains(chosen_ids, {self._order}) AS is_chosen",
+            "IF(is_chosen, before, all_before - before) AS before",
+        )
+        return self._numbered(sided, [*rows.columns, "is_chosen"], name, "is_chosen")
+
+    def _with_span(self, rows: DataFrame) -> DataFrame:
+        return with_columns(rows, span=f"shiftright({self._order}, {SPAN_BITS})")
+
+    def _in_spans(self, rows: DataFrame, starts: DataFrame) -> DataFrame:
+        return self._with_span(self.thinned(rows)).join(self._spans.as_lookup(starts), ["span", *self._keys])
+
+    def _numbered(self, rows: DataFrame, columns: list[str], name: str, *apart: str, limit: str | None = None) -> DataFrame:
+        in_span = over(["span", *self._keys, *apart], self._order)
         numbered = with_columns(
-            spanned.join(self._spans.as_lookup(starts), span_keys),
+            rows,
             row_position=f"before + dense_rank() {in_span} - 1",
             is_copy=f"{self._order} <=> lag({self._order}) {in_span}",
         )
         kept = numbered.where("NOT is_copy" if limit is None else f"NOT is_copy AND row_position < {limit}")
-        return kept.selectExpr(*(column for column in rows.columns if column != name), f"row_position AS {name}")
+        return kept.selectExpr(*(column for column in columns if column != name), f"row_position AS {name}")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str, limit: str | None = None) -> DataFrame:

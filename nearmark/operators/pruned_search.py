@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.centroids import Router
 from nearmark.functions.distances import ScoreEstimates, nearest_centroid, squared_norms
 from nearmark.operators.cells import WHOLE_DATASET, descend, route, train_routers
 from nearmark.operators.search import DEFAULT_DEPTH, QUERY, Queries, merge_lists, nearest_lists
@@ -27,14 +26,13 @@ SAFETY = 1e-6
 UNBOUNDED = 1e200
 
 
-def _other_children_in_reach(router: Router, queries: pa.Table) -> pa.ListArray:
+def _other_children_in_reach(centroids: np.ndarray, queries: pa.Table) -> pa.ListArray:
     """The children, but for a query's own, whose border is within its (squared) ``radius``.
 
     With squared distances a and b to two centroids that are g apart, the border is (b - a) / 2g away.
     """
     points = arrow.to_matrix(queries["embedding"])
     radii = queries["radius"].to_numpy()
-    centroids = router.centroids
     gaps = np.sqrt([squared_norms(centroids - centroid) for centroid in centroids])
     homes = nearest_centroid(points, centroids)
     estimates = ScoreEstimates(points, centroids, double=True)
@@ -52,7 +50,7 @@ def pruned_lists(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH, ce
     """The result of :func:`~nearmark.operators.search.nearest_lists`, with neither side broadcast."""
     base = base.selectExpr(WHOLE_DATASET, "vec_id", "embedding")
     queries = queries.selectExpr(WHOLE_DATASET, *QUERY, "embedding")
-    routers, _ = train_routers(base, queries, k, cell_rows)
+    routers = train_routers(base, queries, cell_rows)
     members, at_home = (pin(descend(route(side, routers))).frame for side in (base, queries))
     near = pin(nearest_lists(members, at_home, k, within="cell", tiled=True)).frame
 
@@ -63,9 +61,11 @@ def pruned_lists(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH, ce
     return merge_lists(far.unionByName(near.selectExpr("*", f"{k} AS k")))
 
 
-def nearest_lists_of_many(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH) -> DataFrame:
+def nearest_lists_of_many(
+    base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH, base_sizes: DataFrame | None = None
+) -> DataFrame:
     """Exact lists for a query side that grows with the data: tiled, and pruned once that pays."""
     queries = pin(queries.select(*QUERY, "embedding"))
     if queries.rows < FEWEST_QUERIES:
-        return nearest_lists(base, queries.frame, k, tiled=True)
+        return nearest_lists(base, queries.frame, k, tiled=True, base_sizes=base_sizes)
     return pruned_lists(base, queries.frame, k)

@@ -1,13 +1,12 @@
-"""Seeded samples of exact size, query holdouts, and bounded samples to start training from."""
+"""Seeded samples of exact size, and query holdouts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearmark.functions.centroids import SAMPLE_BYTES, in_sample
 from nearmark.functions.sql import aggregate, over, with_columns
 from nearmark.operators.ordering import Numbering
 from nearmark.runtime import Pinned, pin
@@ -71,19 +70,4 @@ def hold_out(
     whole = Numbering(rows, keys, id_column)
     ids = whole.ids("position")
     drawn = pin(draw_ids(ids, ["total", *keys], id_column, size, seed, fewer).drop("total"))
-    sides = Numbering(assign_roles(ids, drawn), [*keys, "role"], id_column)
-    return sides.place(assign_roles(whole.thinned(rows), drawn), "new_id")
-
-
-def set_sizes(vectors: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
-    """What :func:`training_samples` must know about each set of vectors, and ``more`` aggregates."""
-    return aggregate(vectors, keys, n_rows="count(*)", first_id="min(vec_id)", **more)
-
-
-def training_samples(vectors: DataFrame, sizes: DataFrame, keys: Sequence[str], wanted: str) -> GroupedData:
-    """About ``wanted`` distinct rows of each set in ``sizes``: at least one, and few enough for a task."""
-    affordable = f"least({wanted}, {SAMPLE_BYTES} DIV (4 * size(embedding)))"
-    sized = vectors.join(pin(sizes).as_lookup(), list(keys))
-    sample = sized.where(f"vec_id = first_id OR {in_sample('vec_id', affordable, 'n_rows')}")
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    return sample.dropDuplicates(["vec_id", *keys]).repartition(cores, *keys).groupBy(*keys)
+    return with_columns(whole.divide(rows, drawn.frame, "new_id"), role="IF(is_chosen, 'query', 'base')").drop("is_chosen")

@@ -6,6 +6,7 @@ on the query merges those lists. Pairs never become rows.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -84,14 +85,14 @@ class TopK(BlockTask):
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:
         ids, vectors = _base_rows(block, self._metric)
-        for asked, rows in self.meetings(vectors, _contenders(ids, vectors, self.k)):
+        for asked, rows in self.meetings(block, _contenders(ids, vectors, self.k)):
             bounds = np.minimum(self._best.scores[asked, -1], self._radii[asked])
             pairs = close_pairs(self.queries.take(asked, 0), vectors.take(rows, 0), self.k, self._metric, bounds)
             for left, right, scores in pairs:
                 self._best.merge(*side_by_side(asked[left], ids[rows[right]], scores, self.k))
         return ()
 
-    def meetings(self, vectors: np.ndarray, rows: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+    def meetings(self, block: pa.Table, rows: np.ndarray) -> Iterable[tuple[np.ndarray, np.ndarray]]:
         """Which queries to compare with which of a block's ``rows``: here all with all, in chunks."""
         return [(np.arange(len(self.queries)), chunk) for chunk in chunks(rows)]
 
@@ -99,6 +100,19 @@ class TopK(BlockTask):
         return [self._best.to_batch(self._by, np.flatnonzero(np.isfinite(self._best.scores[:, 0])))]
 
 
+class _PerMetric(BlockTask):
+    """Searches every block once for each metric that its queries ask for."""
+
+    def __init__(self, queries: pa.Table, start: TaskFactory):
+        self._tasks = [start(alike) for _, alike in arrow.groups(queries, "metric")]
+
+    def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:
+        return [batch for task in self._tasks for batch in task.add(block)]
+
+    def finish(self) -> Iterable[pa.RecordBatch]:
+        return [batch for task in self._tasks for batch in task.finish()]
+
+
 def _merge_runs(partial: pa.RecordBatch, by: Sequence[str]) -> pa.RecordBatch:
     """Merge neighbouring lists of the same query, pairwise, until one is left of each run."""
     width = pc.max(partial["k"]).as_py()
@@ -140,12 +154,14 @@ class Queries:
     Args:
         queries: The columns ``by`` and ``within``, and ``embedding``.
         k: The depth, or None to take it from the column ``k``.
-        metric: 'l2', 'ip' or 'cosine', or None to take each dataset's from the column ``metric``.
+        metric: 'l2', 'ip' or 'cosine', or None to take each query's from the column ``metric``.
         within: The column in which a query and the base rows that it is compared with agree.
         by: The non-null columns that identify a query.
         tiled: Do not try a broadcast. Tiles are faster when there are very many queries.
         radius: SQL for a distance beyond which a query's neighbours need not be found.
         top_k: What searches the blocks inside a task.
+        carried: Further columns of the queries for tasks to see; the base passes on those that it has too.
+        base_sizes: ``within`` and the rough ``row_size`` of each base row, if that spares reading the vectors.
     """
 
     def __init__(
@@ -159,6 +175,8 @@ class Queries:
         tiled: bool = False,
         radius: str = "double('inf')",
         top_k: Callable[[pa.Table, Sequence[str]], TopK] = TopK,
+        carried: Sequence[str] = (),
+        base_sizes: DataFrame | None = None,
     ):
         if k is not None and k < 1:
             raise ValueError(f"k must be positive, not {k}")
@@ -167,39 +185,44 @@ class Queries:
         self._within = within
         self._by = list(by)
         self.tiled = tiled
-        self._top_k = top_k
+        self._top_k, self._carried, self._base_sizes = top_k, carried, base_sizes
         depth = f"int({k or 'k'}) AS k"
         measure = "metric" if metric is None else f"'{metric}' AS metric"
-        self._frame = queries.selectExpr(
-            *dict.fromkeys([within, *by, "embedding", depth, measure]), f"{radius} AS radius"
+        self.frame = queries.selectExpr(
+            *dict.fromkeys([within, *by, *carried, "embedding", depth, measure]), f"{radius} AS radius"
         )
-        self._memory = f"{row_bytes(self._frame)} + 16L * k"
+        self._memory = f"{row_bytes(self.frame)} + 16L * k"
         self.count = self.checksum = None
         if not tiled:
-            every_column = f"xxhash64({', '.join(self._frame.columns)})"
-            measured = pin(self._frame, memory=f"sum({self._memory})", checksum=f"bit_xor({every_column})")
-            self._frame = measured.frame
+            every_column = f"xxhash64({', '.join(self.frame.columns)})"
+            measured = pin(self.frame, memory=f"sum({self._memory})", checksum=f"bit_xor({every_column})")
+            self.frame = measured.frame
             self.count = measured.rows
             self.checksum = measured.measures["checksum"]
             self.tiled = measured.measures["memory"] > broadcast_limit(queries.sparkSession)
 
+    def searched(self, base: DataFrame) -> DataFrame:
+        """The rows of ``base`` that some query is compared with."""
+        return base.join(pin(self.frame.select(self._within).distinct()).as_lookup(), self._within, "left_semi")
+
     def compare(self, base: DataFrame, start: TaskFactory, schema: str) -> DataFrame:
         """Run tasks so that every query meets each of its base rows exactly once."""
-        base = base.select(self._within, *(SLAB_COLUMNS if "data" in base.columns else ("vec_id", "embedding")))
+        content = SLAB_COLUMNS if "data" in base.columns else ("vec_id", "embedding")
+        base = base.select(self._within, *(name for name in self._carried if name in base.columns), *content)
         if self.tiled:
-            return map_tiles(base, self._frame, start, schema, self._within, side_row_bytes=self._memory)
-        return map_with_broadcast(base, self._frame, start, schema, self._within)
+            return map_tiles(base, self.frame, start, schema, self._within, self._memory, self._base_sizes)
+        return map_with_broadcast(base, self.frame, start, schema, self._within)
 
     def partial_lists(self, base: DataFrame) -> DataFrame:
         """Each task's lists, which :func:`merge_lists` makes one per query."""
-        by, top_k = self._by, self._top_k
-        return self.compare(base, lambda side: top_k(side, by), schema_with(self._frame, [*by, "k"], LISTS))
+        start = functools.partial(_PerMetric, start=functools.partial(self._top_k, by=self._by))
+        return self.compare(base, start, schema_with(self.frame, [*self._by, "k"], LISTS))
 
     def nearest(self, base: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Each query's best rows of ``base``, merged with its ``known`` list from earlier searches."""
         partial, by = self.partial_lists(base), self._by
         if known is not None:
-            depths = self._frame.select(*by, "k")
+            depths = self.frame.select(*by, "k")
             lists = ["slice(neighbor_ids, 1, k)", "slice(dists, 1, k)"]
             partial = partial.union(known.join(depths.hint("merge"), by).selectExpr(*by, "k", *lists))
         return merge_lists(partial, by)

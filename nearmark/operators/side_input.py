@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
 from nearmark.functions.sql import MOST_LISTED_VALUES, aggregate, one_of, with_columns
-from nearmark.runtime import Pinned, busy_task_count, pin, row_bytes, task_slots
+from nearmark.runtime import Pinned, busy_task_count, pin, row_bytes, stored_bytes, task_slots
 
 BLOCK_SIZE_SETTING = "spark.nearmark.blockBytes"
 DEFAULT_BLOCK_BYTES = 48 << 20
 BUFFER_BYTES = 24 << 20
 SMALLEST_SIDE_BLOCK_ROWS = 512
 TASKS_PER_SLOT = 4
+LARGEST_TASK_BYTES = 2 << 30
 
 
 class BlockTask:
@@ -38,7 +39,8 @@ class BlockTask:
 TaskFactory = Callable[[pa.Table], BlockTask]
 
 
-def _block_bytes(rows: DataFrame) -> int:
+def block_bytes(rows: DataFrame) -> int:
+    """The size of each side of a tile."""
     return int(rows.sparkSession.conf.get(BLOCK_SIZE_SETTING, str(DEFAULT_BLOCK_BYTES)))
 
 
@@ -52,11 +54,11 @@ def map_with_side(rows: DataFrame, side: Pinned, start: TaskFactory, schema: str
 def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, schema: str, key: str) -> DataFrame:
     """Send ``side``, whose size the caller has checked, to where ``rows`` lie. Nothing is shuffled.
 
-    The number of tasks follows the cluster and not the data, and so does the volume of what the
-    tasks gather.
+    Every task gathers something for each side row, so tasks are made few: a handful per slot, or
+    as many more as keep the work that is lost with one of them small.
     """
     spark = rows.sparkSession
-    block_bytes = min(_block_bytes(rows), BUFFER_BYTES)
+    buffer_bytes = min(block_bytes(rows), BUFFER_BYTES)
     table = side.toArrow()
     shipped = spark.sparkContext.broadcast(table)
     wanted = table[key].unique()
@@ -65,7 +67,7 @@ def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, sch
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides, tasks = dict(arrow.groups(shipped.value, key)), {}
-        for buffer in arrow.buffered(batches, block_bytes):
+        for buffer in arrow.buffered(batches, buffer_bytes):
             for group, block in arrow.groups(buffer, key):
                 if group in sides and group not in tasks:
                     tasks[group] = start(sides[group])
@@ -74,19 +76,29 @@ def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, sch
         for task in tasks.values():
             yield from task.finish()
 
-    return rows.coalesce(TASKS_PER_SLOT * task_slots(spark)).mapInArrow(run, schema)
+    tasks = max(TASKS_PER_SLOT * task_slots(spark), stored_bytes(rows) // LARGEST_TASK_BYTES)
+    return rows.coalesce(tasks).mapInArrow(run, schema)
 
 
 def map_tiles(
-    rows: DataFrame, side: DataFrame, start: TaskFactory, schema: str, key: str, side_row_bytes: str | None = None
+    rows: DataFrame,
+    side: DataFrame,
+    start: TaskFactory,
+    schema: str,
+    key: str,
+    side_row_bytes: str | None = None,
+    row_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle both tables into tiles of bounded size, however large or hot a group is.
 
     A group's rows are hashed into blocks, and each block meets all side rows of the group. Given
     ``side_row_bytes``, SQL for the memory that a side row takes in a task, the side is hashed into
-    blocks as well and a task runs for each pair of blocks.
+    blocks as well and a task runs for each pair of blocks. ``row_sizes``, the key and ``row_size``
+    of every row, spares the pass that would measure ``rows``.
     """
-    grid, moved_bytes = _grid(rows, side, key, side_row_bytes)
+    if row_sizes is None:
+        row_sizes = rows.selectExpr(key, f"{row_bytes(rows)} AS row_size")
+    grid, moved_bytes = _grid(row_sizes, side, key, side_row_bytes)
     partitions = busy_task_count(rows.sparkSession, TASKS_PER_SLOT * moved_bytes)
     # Dealing a group's tiles out in turn balances them better than hashing each.
     slot = f"int(pmod(hash({key}) + row_block * side_blocks + side_block, {partitions}))"
@@ -119,9 +131,9 @@ def _grid(rows: DataFrame, side: DataFrame, key: str, side_row_bytes: str | None
 
     A side that may be cut is cut to fit a task, and further if its group is too much of all the work.
     """
-    block_bytes = _block_bytes(rows)
+    limit = block_bytes(rows)
     slots = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = rows.selectExpr(key, f"{row_bytes(rows)} AS row_size", "NULL AS side_size").union(
+    sizes = rows.selectExpr(key, "row_size", "NULL AS side_size").union(
         side.selectExpr(key, "NULL", side_row_bytes or row_bytes(side))
     )
     totals = aggregate(
@@ -131,8 +143,8 @@ def _grid(rows: DataFrame, side: DataFrame, key: str, side_row_bytes: str | None
         totals.where("rows_bytes > 0 AND side_rows > 0").selectExpr(
             "*",
             "double(rows_bytes) * side_rows AS work",
-            f"ceil(rows_bytes / {block_bytes}) AS row_blocks",
-            f"ceil(side_bytes / {block_bytes}) AS side_blocks" if side_row_bytes else "1L AS side_blocks",
+            f"ceil(rows_bytes / {limit}) AS row_blocks",
+            f"ceil(side_bytes / {limit}) AS side_blocks" if side_row_bytes else "1L AS side_blocks",
         ),
         work="coalesce(sum(work), 1)",
         moved_bytes="sum(double(rows_bytes) * side_blocks + double(side_bytes) * row_blocks)",

@@ -93,11 +93,14 @@ def check_neighbor_lists(spark: SparkSession, tables: str) -> DataFrame:
 def index_parameter_sweep(
     spark: SparkSession,
     tables: str,
-    cell_counts: Sequence[int] = (4, 16, 64, 256),
+    cell_counts: Sequence[int] = (1, 4, 16, 64, 256),
     probe_counts: Sequence[int] = (1, 2, 4, 8, 16, 32),
     k: int = 10,
 ) -> DataFrame:
-    """Recall at ``k`` against search cost for inverted-file indexes on every dataset, a row per setting."""
-    base = usable_vectors(spark, tables, "base")
-    indexes = index_sweep.train_indexes(base, usable_vectors(spark, tables, "learn"), cell_counts)
-    return index_sweep.sweep(base, distinct_vectors(spark, tables, "query"), indexes, probe_counts, k)
+    """Recall at ``k`` against search cost for inverted-file indexes on every dataset, a row per setting.
+
+    Indexes are trained on whole learn sets. ``cost`` is the share of a full scan's distances, ``on_frontier`` marks
+    the settings that no cheaper one matches, and ``impossible`` says why a setting has no scores.
+    """
+    base, learn = (usable_vectors(spark, tables, role) for role in ("base", "learn"))
+    return index_sweep.sweep(base, distinct_vectors(spark, tables, "query"), learn, cell_counts, probe_counts, k)

@@ -13,6 +13,7 @@ from nearmark.operators.cleaning import once
 from nearmark.operators.statistics import DIGEST
 from nearmark.plans.inputs import distinct_vectors, usable_vectors
 from nearmark.runtime import Pinned, output_folder, pin
+from nearmark.sinks.reports import report
 from nearmark.sinks.tables import VersionedTable
 from nearmark.storage import Folder
 
@@ -37,10 +38,13 @@ def kmeans_base_cells(spark: SparkSession, tables: str, n_cells: int = 16, itera
 
 
 def _quantize(spark: SparkSession, tables: str, folder: Folder, n_codes: str, width: int | None) -> DataFrame:
-    """Save a ``codebook`` and the base's ``codes``; returns each code with its learn and base distortion."""
-    codebook = _save(
-        clustering.train_codebooks(distinct_vectors(spark, tables, "learn"), n_codes, width), folder / "codebook"
-    )
+    """Save a ``codebook`` and the base's ``codes``; returns each code with its learn and base distortion.
+
+    Codebooks that have not settled are used all the same, and listed in the report ``unsettled_codebooks``.
+    """
+    learn = pin(distinct_vectors(spark, tables, "learn")).frame
+    codebook = _save(clustering.train_codebooks(learn, [n_codes], width), folder / "codebook")
+    report(codebook.frame.where("NOT settled AND code = 0").select(*clustering.BOOK), folder, "unsettled_codebooks")
     encoded = pin(once(clustering.assign_codes(usable_vectors(spark, tables, "base"), codebook))).frame
     VersionedTable(spark, folder / "codes").replace(encoded.drop("errors"))
     pieces = encoded.selectExpr("dataset", "errors", "posexplode(codes) AS (subspace, code)")

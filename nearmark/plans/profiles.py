@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearmark.operators import distance_profiles, statistics
+from nearmark.operators import distance_profiles, quantiles, statistics
 from nearmark.operators.search import DEFAULT_DEPTH
 from nearmark.plans.inputs import distinct_vectors, usable_vectors
 
@@ -58,4 +58,4 @@ def query_hardness(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) ->
 
 def distance_quantiles(spark: SparkSession, tables: str, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Quantiles of each dataset's query-to-base distances, which show how concentrated they are."""
-    return distance_profiles.distance_quantiles(*_sides(spark, tables), percents)
+    return quantiles.distance_quantiles(*_sides(spark, tables), percents)

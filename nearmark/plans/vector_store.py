@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearmark.functions.sql import with_columns
+from nearmark.functions.sql import one_of, with_columns
 from nearmark.operators.catalog import discover
 from nearmark.plans.validation import DATASETS, finished_datasets
 from nearmark.runtime import no_rows, output_folder, pin
@@ -18,6 +18,7 @@ from nearmark.sources.store import REQUEST, FileStore
 from nearmark.storage import Folder
 
 PARTITION = ["dataset", "role", "load_id"]
+MOST_LISTED_PARTITIONS = 100_000
 VERSION = ["dataset", "role", "file_path", "modified_at", "file_bytes"]
 LEDGER = (
     "dataset string, role string, file_path string, modified_at timestamp, file_bytes bigint, "
@@ -45,12 +46,16 @@ class VectorStore:
         self.ledger = VersionedTable(spark, self._folder / "ledger", LEDGER)
 
     def read(self) -> DataFrame:
-        """The current vectors. Filters on ``dataset`` and ``role`` prune partitions."""
+        """The current vectors. Superseded loads are not scanned, and filters on ``dataset`` and ``role`` prune too."""
         if self._folder.holds("vectors"):
             stored = self._spark.read.schema(VECTORS).parquet((self._folder / "vectors").uri)
         else:
             stored = no_rows(self._spark, VECTORS)
-        return stored.join(self.ledger.read(), PARTITION).select("dataset", "role", "vec_id", "elem_type", "embedding")
+        ledger, partition = self.ledger.read(), f"xxhash64({', '.join(PARTITION)})"
+        current = [row[0] for row in ledger.selectExpr(partition).take(MOST_LISTED_PARTITIONS + 1)]
+        if len(current) <= MOST_LISTED_PARTITIONS:
+            stored = stored.where(one_of(partition, current))
+        return stored.join(ledger, PARTITION).select("dataset", "role", "vec_id", "elem_type", "embedding")
 
     def synchronise(self, store: FileStore, root: str = "") -> None:
         """Load the new and changed files of the datasets under ``root``, and drop those that are gone.

@@ -19,6 +19,8 @@ BROADCAST_LIMIT_SETTING = "spark.nearmark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 TASK_BYTES = 64 << 20
 SMALLEST_TASK_BYTES = 1 << 20
+# Spark reports an unknown size as a huge one.
+IMPLAUSIBLE_BYTES = 1 << 56
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -68,6 +70,13 @@ def busy_task_count(spark: SparkSession, nbytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, task_count(spark, nbytes))
 
 
+def stored_bytes(frame: DataFrame) -> int:
+    """The size of the inputs behind ``frame``, as far as Spark knows it without reading them."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    return sum(size for size in sizes if size < IMPLAUSIBLE_BYTES)
+
+
 def no_rows(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return _of_unknown_size(spark, schema).limit(0)
@@ -129,13 +138,6 @@ class Pinned:
         """The part that meets ``condition``, which a measure has shown to be ``rows`` rows."""
         return replace(self, frame=self.frame.where(condition), rows=rows)
 
-    def updated(self, frame: DataFrame) -> Pinned:
-        """The next iterate of a table whose size stays the same.
-
-        A small table needs no checkpoint, because broadcasting it to tasks cuts its lineage.
-        """
-        return replace(self, frame=frame) if self.is_small else pin(frame)
-
 
 def pin(frame: DataFrame, **measures: str) -> Pinned:
     """Checkpoint ``frame`` in the shared folder, taking its size and SQL aggregates in that pass.

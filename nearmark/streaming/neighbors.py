@@ -22,19 +22,22 @@ from nearmark.streaming.running import catch_up, table_stream
 GROUND_TRUTH = f"dataset string, query_id bigint, {search.LISTS}"
 MERGED_HITS = (
     "suite string, query_id bigint, hits array<struct<dist: float, neighbor_id: bigint>>, "
-    "n_shards int, last_finished_at timestamp"
+    "shards array<bigint>, last_finished_at timestamp"
 )
 
 
 def maintain_ground_truth(arrivals: DataFrame, queries: search.Queries, table: VersionedTable) -> DataStreamWriter:
     """Search each batch of usable base vectors, and only that batch, and merge its hits into ``table``.
 
-    The queries must stay the same, since a new one would have missed the earlier batches.
+    The queries must stay the same, since a new one would have missed the earlier batches. Only the lists
+    that a batch changes are written.
     """
     table.insist_on(str(queries.checksum))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(queries.nearest(batch, known=table.read()), batch_id)
+        stored = table.read()
+        changed = queries.nearest(batch, stored).join(stored.hint("merge"), [*search.QUERY, "neighbor_ids"], "left_anti")
+        table.upsert(changed, batch_id)
 
     return arrivals.writeStream.foreachBatch(merge)
 
@@ -56,26 +59,26 @@ def _merged(reports: DataFrame, k: int) -> DataFrame:
     query = neighbor_lists.QUERY
     best = neighbor_lists.best_hits(reports.selectExpr(*query, "inline(hits)"), k)
     lists = aggregate(best, query, hits="sort_array(collect_list(struct(dist, neighbor_id)))")
-    progress = aggregate(reports, query, n_shards="int(sum(n_shards))", last_finished_at="max(last_finished_at)")
+    heard = reports.selectExpr(*query, "explode(shards) AS shard", "last_finished_at")
+    progress = aggregate(heard, query, shards="sort_array(collect_set(shard))", last_finished_at="max(last_finished_at)")
     return progress.join(lists.hint("merge"), query, "left").selectExpr(
-        *query, "coalesce(hits, array()) AS hits", "n_shards", "last_finished_at"
+        *query, "coalesce(hits, array()) AS hits", "shards", "last_finished_at"
     )
 
 
 def maintain_merged_hits(reports: DataFrame, table: VersionedTable, k: int = DEFAULT_DEPTH) -> DataStreamWriter:
-    """Merge shard reports into ``table``. Every report's hits count, but every shard only once."""
+    """Merge shard reports into ``table``. A query's row also lists its shards, so the stream has no state."""
     query = neighbor_lists.QUERY
     hits = reports.selectExpr(
-        *query, f"{neighbor_lists.GLOBAL_HITS} AS hits", "0 AS n_shards", "finished_at AS last_finished_at"
+        *query, f"{neighbor_lists.GLOBAL_HITS} AS hits", "array(shard_offset) AS shards", "finished_at AS last_finished_at"
     )
-    new_shards = reports.select(*query, "shard_offset").dropDuplicates().selectExpr(*query, "NULL", "1", "NULL")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = pin(batch).frame
         touched = table.read().join(arrived.select(*query).distinct(), query, "left_semi")
         table.upsert(_merged(touched.union(arrived), k), batch_id)
 
-    return hits.union(new_shards).writeStream.foreachBatch(merge)
+    return hits.writeStream.foreachBatch(merge)
 
 
 def stream_merge_topk(spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH) -> DataFrame:
@@ -88,5 +91,5 @@ def stream_merge_topk(spark: SparkSession, tables: str, output: str | None = Non
     table = VersionedTable(spark, folder / "merged_hits", MERGED_HITS, neighbor_lists.QUERY)
     catch_up(spark, maintain_merged_hits(table_stream(spark, tables, "shard_hits", folder), table, k), folder)
     return table.read().selectExpr(
-        *neighbor_lists.QUERY, "hits.neighbor_id AS neighbor_ids", "n_shards", "last_finished_at"
+        *neighbor_lists.QUERY, "hits.neighbor_id AS neighbor_ids", "size(shards) AS n_shards", "last_finished_at"
     )

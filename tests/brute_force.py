@@ -1,6 +1,7 @@
 """What the file jobs should return, worked out on one machine with whole files in memory."""
 
 import hashlib
+import json
 import re
 import struct
 from collections import defaultdict
@@ -50,7 +51,10 @@ def parse(content, layout, ranged=False):
 def content_of(path):
     """The bytes of a written file, plain or sharded."""
     path = Path(path)
-    return b"".join(part.read_bytes() for part in sorted(path.glob("part-*"))) if path.is_dir() else path.read_bytes()
+    if not path.is_dir():
+        return path.read_bytes()
+    generation = path / json.loads((path / "_MANIFEST").read_text())["generation"]
+    return b"".join(part.read_bytes() for part in sorted(generation.glob("part-*")))
 
 
 def read_file(path):
@@ -178,18 +182,63 @@ class Tables:
                     result.append((path, place, f"[{', '.join(shown + ['...'] * (dim > 10))}]"))
         return result
 
-    def scan_shard_folders(self):
-        folders, result = defaultdict(list), []
+    def _shard_collections(self):
+        """Per accepted folder, each of its rows with the shard that holds it."""
+        folders = defaultdict(list)
         for path in sorted(self.listing):
             if re.fullmatch("shards/[^/]+/[^/]*", path) and extension(path) in ("fvecs", "bvecs"):
                 folders[path.split("/")[1]].append((path, self.matrix(path)))
         for folder, shards in folders.items():
             shapes = {None if rows is None else (rows.dtype, rows.shape[1]) for _, rows in shards}
             if len(shapes) == 1 and None not in shapes:
-                vectors = [(path, row) for path, rows in shards for row in rows.tolist()]
-                result += [(folder, place, *vector) for place, vector in enumerate(vectors)]
+                yield folder, [(path, row) for path, rows in shards for row in rows]
+
+    def scan_shard_folders(self):
+        return [
+            (folder, place, path, row.tolist())
+            for folder, rows in self._shard_collections()
+            for place, (path, row) in enumerate(rows)
+        ]
+
+    def join_shard_files(self):
+        return [
+            (folder, place, place * len(data), md5(data))
+            for folder, rows in self._shard_collections()
+            for place, data in enumerate(record(row, extension(path)) for path, row in rows)
+        ]
+
+    def repeat_published_draw(self):
+        result = []
+        for name, recipe in self.recipes.items():
+            rows, layout = self.matrix(recipe["base_path"]), extension(recipe["base_path"])
+            size = 1000 if recipe["num_queries"] is None else recipe["num_queries"]
+            if recipe["flow"] == "corpus" and layout in ("fvecs", "bvecs") and rows is not None and 0 < size < len(rows):
+                held = set(np.random.default_rng(42).choice(len(rows), size, replace=False).tolist())
+                for role, ids in (("query", held), ("base", set(range(len(rows))) - held)):
+                    result += [(name, role, new, old, md5(record(rows[old], layout))) for new, old in enumerate(sorted(ids))]
         return result
 
+    def verify_catalog(self):
+        listed = (recipe for recipe in self.recipes.values() if recipe["flow"] in ("split", "corpus", "published"))
+        return [(recipe["dataset"], *self._listed_findings(recipe)) for recipe in listed]
+
+    def _listed_findings(self, recipe):
+        there = {role: recipe[f"{role}_path"] in self.listing for role in ("base", "query", "gt")}
+        base, query = self.matrix(recipe["base_path"]), self.matrix(recipe["query_path"])
+        truth = self.matrix(recipe["gt_path"], "ivecs" if extension(recipe["gt_path"]) == "ivecs" else "ibin")
+        (n_base, dim), (n_query, query_dim), (n_lists, depth) = (getattr(rows, "shape", (None, None)) for rows in (base, query, truth))
+        checks = {
+            "base_missing": not there["base"],
+            **{f"{role}_corrupt": there[role] and rows is None for role, rows in zip(there, (base, query, truth))},
+            "dim_mismatch": dim and query_dim and dim != query_dim,
+            "gt_rows": n_query and n_lists and n_query != n_lists,
+            "gt_id_too_big": dim and depth and truth.max() >= n_base,
+            "gt_id_negative": dim and depth and truth.min() < 0,
+        }
+        errors = [error for error, applies in checks.items() if applies]
+        warnings = [f"{role}_missing" for role in ("query", "gt") if not there[role]]
+        return dim, n_base, n_query, depth, errors, warnings, "FAIL" if errors else "WARN" if warnings else "OK"
+
     @staticmethod
     def _records(name, ids, rows, layout):
         records = [record(row, layout) for row in rows]
@@ -433,15 +482,12 @@ class Tables:
         result = []
         for name, status, base, queries, truth in self._structures():
             if status == "OK":
-                sample = drawn(range(len(queries)), 20)
-                confirmed = {
-                    metric: sum(
-                        len(set(truth[i]) & best_rows(base, queries[i], truth.shape[1], metric)) for i in sample
-                    )
+                asked = np.flatnonzero(np.isfinite(queries).all(axis=1))
+                shares = {
+                    metric: sum(len(set(truth[i]) & best_rows(base, queries[i], truth.shape[1], metric)) for i in asked)
+                    / max(truth[asked].size, 1)
                     for metric in ("l2", "ip", "cosine")
                 }
-                most = max(confirmed.values())
-                result += [
-                    (name, metric, len(sample), n / truth[sample].size, n == most) for metric, n in confirmed.items()
-                ]
+                best = [metric for metric, share in shares.items() if 0.9 <= share == max(shares.values())]
+                result += [(name, metric, len(asked), shares[metric], metric in best, [*best, "none"][0]) for metric in shares]
         return result

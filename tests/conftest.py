@@ -34,9 +34,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables(tmp_path_factory):
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def tables(tmp_path_factory, data_folder):
     """The smallest generated tables, with awkward rows added to each."""
-    generated = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    generated = data_folder / "sf0.001"
     return write_tables(tmp_path_factory.mktemp("tables"), on_top_of=generated, **awkward_rows.everything())
 
 

@@ -5,6 +5,7 @@ Each takes a :class:`tests.brute_force.Tables` and the job's rows, and is named
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 from pytest import approx
@@ -152,8 +153,11 @@ def fit_pca(tables, rows):
 
 def index_parameter_sweep(tables, rows):
     bases, queries = tables.usable("base"), tables.usable("query")
-    assert {row[0] for row in rows} == set(bases) & set(queries)
-    for (name, n_cells), settings in _grouped(rows, 2).items():
+    training = {name: len(np.unique(points + 0, axis=0)) for name, (_, points) in (bases | tables.usable("learn")).items()}
+    assert sorted(row[:3] for row in rows) == sorted(product(set(bases) & set(queries), (1, 4, 16, 64, 256), (1, 2, 4, 8, 16, 32)))
+    for name, n_cells, n_probes, *scores, impossible in rows:
+        assert (None in scores) == bool(impossible) == (not n_probes <= n_cells <= training[name])
+    for (name, n_cells), settings in _grouped([row[:-1] for row in rows if not row[-1]], 2).items():
         n_probes, n_queries, recalls, work, _, _ = zip(*settings)
         assert set(n_queries) == {len(queries[name][0])}
         assert list(recalls) == sorted(recalls) and list(work) == sorted(work) and 0 <= recalls[0] <= recalls[-1] <= 1

@@ -1,15 +1,16 @@
-"""Training on sets that are too large, and too lopsided, for their first sample to settle the matter."""
+"""Training on sets that are too lopsided for their first centroids, or that take long to settle."""
 
 import numpy as np
 
+from nearmark.operators.clustering import train_codebooks
 from nearmark.plans import models
 from tests import laws
 from tests.brute_force import Tables
 from tests.comparing import rows_of
-from tests.making import write_tables
+from tests.making import vectors, write_tables
 
 
-def test_codes_that_the_sample_cannot_fill_go_to_rare_pieces(spark, tmp_path):
+def test_codes_that_the_seeds_cannot_fill_go_to_rare_pieces(spark, tmp_path):
     random = np.random.default_rng(11)
     points = np.zeros((40_000, 9))
     points[:20, :4] = 10000 + random.normal(size=(20, 4))
@@ -22,3 +23,9 @@ def test_codes_that_the_sample_cannot_fill_go_to_rare_pieces(spark, tmp_path):
     codewords = rows_of(models.train_product_quantizer(spark, tables))
     laws.train_product_quantizer(Tables(tables), codewords)
     assert len(codewords) == 16 + 16 + 5
+
+
+def test_a_codebook_that_has_not_settled_is_marked_and_does_not_stop_the_others(spark):
+    slow = vectors(spark, "learn", np.random.default_rng(12).normal(size=(500, 3)), "slow")
+    codebooks = train_codebooks(slow.union(vectors(spark, "learn", [[1], [2]], "quick")), ["8"], most_iterations=2)
+    assert sorted(rows_of(codebooks.frame.groupBy("dataset", "settled").count())) == [("quick", True, 2), ("slow", False, 8)]

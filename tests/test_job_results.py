@@ -98,6 +98,7 @@ STATED_BY_BRUTE_FORCE = [
     builds.build_from_plain_text,
     builds.build_subset,
     builds.build_from_published,
+    builds.repeat_published_draw,
     builds.check_presence,
     builds.check_published_ground_truth,
     refreshes.refresh_ground_truth,
@@ -105,12 +106,14 @@ STATED_BY_BRUTE_FORCE = [
     conversions.convert_i8bin,
     conversions.convert_gt_bin,
     conversions.convert_vectors,
+    conversions.join_shard_files,
     exports.write_fvecs,
     exports.write_bvecs,
     exports.write_ivecs,
     scans.scan_fvecs,
     scans.scan_shard_folders,
     scans.preview_vectors,
+    validation.verify_catalog,
     validation.verify_datasets_audited,
     validation.audit_ground_truth_full,
     validation.identify_ground_truth_metric,
@@ -127,7 +130,7 @@ STATED_BY_LAWS = [
     profiles.distinct_vector_estimate,
     profiles.distance_quantiles,
 ]
-# Between them, these take every path that replaces a broadcast, a single window or a single shard.
+# Between them, these take every path that replaces a broadcast or a single window.
 WITH_FALLBACKS = [
     builds.build_from_corpus,
     exports.write_fvecs,

@@ -5,13 +5,16 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from nearmark.plans import builds, conversions, exports, ground_truth, models, refreshes, vector_store
+from nearmark.operators.audit import Sample
+from nearmark.plans import builds, conversions, exports, ground_truth, models, refreshes, validation, vector_store
 from nearmark.sinks.benchmarks import BenchmarkFolder
 from nearmark.sinks.reports import read_report
 from nearmark.sinks.tables import VersionedTable
+from nearmark.sinks.vector_files import FORM_SETTING, SHARD_SIZE_SETTING
+from nearmark.sources.slabs import SlabRows
 from tests.brute_force import Tables, distances, file_bytes, neighbors, read_file
 from tests.comparing import assert_same_rows, rows_of
-from tests.making import NOON, lines_of, snapshot, stored, write_tables
+from tests.making import NOON, lines_of, put, snapshot, stored, write_tables
 
 pytestmark = pytest.mark.usefixtures("interpreted")
 
@@ -203,3 +206,87 @@ def test_quantizer_saves_its_codebook_and_every_vectors_cell(spark, tmp_path):
     ]
     expected = [("toy", 3 * place, [distances(centroids, point).argmin()]) for place, point in enumerate(POINTS)]
     assert_same_rows(VersionedTable(spark, tmp_path / "out/codes").read(), expected)
+
+
+def test_a_late_old_row_is_found_as_by_a_fresh_search(spark, tmp_path):
+    early, output = collection_tables(tmp_path / "early", POINTS + [[place, 0, 0] for place in range(30)]), tmp_path / "out"
+    ground_truth.extend_ground_truth(spark, early, output)
+    late = write_tables(tmp_path / "late", on_top_of=tmp_path / "early", base_vectors=[("toy", 1, POINTS[0].tolist(), NOON)])
+    extended = rows_of(ground_truth.extend_ground_truth(spark, late, output))
+    assert ("toy", 0, 2, 1, 0, 2) in extended
+    assert_same_rows(extended, ground_truth.extend_ground_truth(spark, late))
+
+
+def visible(folder):
+    return {path for path in snapshot(folder) if path.endswith("vecs") and not path.startswith((".", "_"))}
+
+
+def test_a_suite_that_is_now_refused_is_set_aside_but_a_strangers_file_stays(spark, tmp_path):
+    output = tmp_path / "out"
+    old = [(suite, 0, "published", [1]) for suite in ("kept", "grown")]
+    exports.write_ivecs(spark, write_tables(tmp_path / "old", neighbor_lists=old), output)
+    earlier = (output / "grown.ivecs").read_bytes()
+    put(output / "foreign.ivecs", b"not ours")
+    new = [old[0], *((suite, 0, "published", [2**31]) for suite in ("grown", "foreign"))]
+    exports.write_ivecs(spark, write_tables(tmp_path / "new", neighbor_lists=new), output)
+    assert visible(output) == {"kept.ivecs", "foreign.ivecs"}
+    assert [path.read_bytes() for path in output.glob(".withdrawn/*/*.ivecs")] == [earlier]
+
+
+def test_sources_that_have_gone_bad_leave_no_earlier_conversion_or_build(spark, tmp_path):
+    good = build_tables(tmp_path / "good", **{"query.fvecs": file_bytes(POINTS[:3], "fvecs")})
+    bad = build_tables(tmp_path / "bad", **{"all.bvecs": b"cut"})
+    for tables, count in ((good, 2), (bad, 0)):
+        conversions.convert_vectors(spark, tables, tmp_path / "converted")
+        builds.repeat_published_draw(spark, tables, tmp_path / "built")
+        assert len(visible(tmp_path / "converted")) == len(visible(tmp_path / "built")) == count
+
+
+def test_joined_shards_are_one_plain_file_with_mended_headers_until_one_is_rejected(spark, tmp_path, configure):
+    configure({FORM_SETTING: "shards", SHARD_SIZE_SETTING: 6})
+    shards = {"shards/toy/10.bvecs": bytes.fromhex("02000000 0102 63000000 0304"), "shards/toy/2.BVECS": bytes.fromhex("02000000 0506")}
+    conversions.join_shard_files(spark, write_tables(tmp_path / "good", **stored(shards)), tmp_path / "out")
+    assert (tmp_path / "out/toy.bvecs").read_bytes() == bytes.fromhex("02000000 0102 02000000 0304 02000000 0506")
+    mixed = stored({**shards, "shards/toy/3.fvecs": file_bytes([[1, 2]], "fvecs")})
+    assert conversions.join_shard_files(spark, write_tables(tmp_path / "bad", **mixed), tmp_path / "out").isEmpty()
+    assert not visible(tmp_path / "out")
+    assert rows_of(read_report(spark, tmp_path / "out", "rejected_collections")) == [("toy", "mixed_layouts")]
+
+
+def test_published_draws_match_known_ones_and_follow_the_seed(spark, tmp_path):
+    sizes = {"small": (10, 3), "large": (10_001, 201)}
+    sources = stored({f"{name}.bvecs": file_bytes([[7]] * n, "bvecs") for name, (n, _) in sizes.items()}, sizes=[5000])
+    recipes = [{"dataset": name, "flow": "corpus", "base_path": f"{name}.bvecs", "num_queries": m} for name, (_, m) in sizes.items()]
+    tables = write_tables(tmp_path, recipes=recipes, **sources)
+    first, second = (
+        [row[3] for row in sorted(rows_of(builds.repeat_published_draw(spark, tables, seed=seed).where("role = 'query' AND vec_id < 3")))]
+        for seed in (42, 43)
+    )
+    assert first == [72, 223, 303, 0, 6, 9] != second
+
+
+def test_ids_beyond_int32_cost_only_the_ground_truth_file(spark, tmp_path, monkeypatch):
+    positions = SlabRows.positions
+    monkeypatch.setattr(SlabRows, "positions", lambda rows: positions(rows) + (rows.layout.element_type == "uint8") * 2**31)
+    found = builds.build_from_split(spark, build_tables(tmp_path / "tables"), tmp_path / "out", k=2)
+    assert [row.neighbor_id >= 2**31 for row in found.collect()] == [True] * 4
+    assert rows_of(read_report(spark, tmp_path / "out", "refused_files").select("dataset")) == [("pair",)]
+
+
+def test_validation_stores_its_verdict_and_can_repeat_a_published_audit(spark, tmp_path):
+    line = np.arange(10)[:, None]
+    parts = {"base.fvecs": line, "query.fvecs": line, "groundtruth.ivecs": np.where(np.isin(line, [0, 6, 9]), line, 0)}
+    tables = write_tables(tmp_path, **stored({f"datasets/a/a_{end}": file_bytes(rows, end[-5:]) for end, rows in parts.items()}))
+    audited = validation.verify_datasets_audited(spark, tables, tmp_path / "out", Sample(3, sampler="numpy"))
+    assert rows_of(audited) == [("a", 3, 3, "OK")]
+    assert rows_of(read_report(spark, tmp_path / "out", "validation_summary")) == [(1, 1, 0, 0, True)]
+    assert validation.verify_catalog(spark, tables, tmp_path / "out").isEmpty()
+    assert rows_of(read_report(spark, tmp_path / "out", "validation_summary")) == [(0, 0, 0, 0, False)]
+
+
+def test_saved_index_is_reused_until_the_base_changes(spark, tmp_path):
+    tables, output = collection_tables(tmp_path / "old"), tmp_path / "out"
+    first, before = rows_of(ground_truth.knn_approximate(spark, tables, output)), snapshot(output)
+    assert_same_rows(ground_truth.knn_approximate(spark, tables, output), first)
+    assert snapshot(output) == before
+    assert ground_truth.knn_approximate(spark, collection_tables(tmp_path / "new", POINTS[:9]), output).count() == 18

@@ -7,10 +7,14 @@ import numpy as np
 import pytest
 
 from nearmark import files
-from nearmark.plans import evaluation, ground_truth, profiles, scans, selection, vector_store
+from nearmark.operators import ordering, side_input
+from nearmark.operators.search import Queries
+from nearmark.plans import evaluation, exports, ground_truth, profiles, scans, selection, vector_store
 from nearmark.runtime import BROADCAST_LIMIT_SETTING, pin, shared_folder
+from nearmark.sinks import vector_files
+from nearmark.sources import blocks
 from tests.brute_force import file_bytes
-from tests.making import put
+from tests.making import put, vectors
 
 
 @pytest.fixture
@@ -55,6 +59,7 @@ def test_file_payloads_are_shuffled_once(spark, tables, configure, plan_of, broa
 def test_one_dataset_of_the_vector_store_is_read_alone(spark, tables, plan_of):
     plan = plan_of(vector_store.load_vector_store(spark, tables).where("dataset = '007' AND role = 'query'"))
     assert re.search(r"PartitionFilters: .*= 007.*= query", plan)
+    assert re.search(r"PartitionFilters: .*load_id#\d+, 42\) IN", plan)
 
 
 def test_hits_are_cut_to_the_top_before_they_meet(spark, tables, plan_of):
@@ -82,3 +87,33 @@ def test_cluster_needs_a_shared_folder():
 
 def test_scratch_lies_in_the_configured_folder(spark):
     assert shared_folder(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_an_export_shuffles_its_vectors_once(spark, tables, configure, monkeypatch, plan_of):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    plans = []
+    monkeypatch.setattr(vector_files, "pin", lambda frame, **measures: plans.append(plan_of(frame)) or pin(frame, **measures))
+    exports.write_fvecs(spark, tables)
+    assert len(re.findall(r"\) Exchange\nInput .*(?:embedding|data)#", plans[0])) == 1
+
+
+def test_a_holdout_numbers_its_ids_once(spark, tables, monkeypatch):
+    numberings, start = [], ordering.Numbering.__init__
+    monkeypatch.setattr(ordering.Numbering, "__init__", lambda *args: numberings.append(start(*args)))
+    selection.holdout_split(spark, tables)
+    assert len(numberings) == 1
+
+
+def test_search_tasks_multiply_with_the_size_of_the_base(spark, monkeypatch):
+    base = spark.range(0, 8000, 1, 4000).selectExpr("'toy' AS dataset", "id AS vec_id", "array(float(id)) AS embedding")
+    queries = Queries(vectors(spark, "query", [[1]]))
+    few = queries.partial_lists(base).rdd.getNumPartitions()
+    monkeypatch.setattr(side_input, "LARGEST_TASK_BYTES", 32)
+    assert few < queries.partial_lists(base).rdd.getNumPartitions() == 2000
+
+
+def test_blocks_of_other_files_are_skipped_however_many_are_wanted(spark, tables, monkeypatch):
+    monkeypatch.setattr(blocks, "MOST_LISTED_VALUES", 1)
+    store = blocks.BlockStore.open(spark, tables)
+    chosen = store.only(store.files().where("file_bytes > 0").orderBy("file_path").limit(3))
+    assert chosen._spans.frame.select("file_path").distinct().count() == 3

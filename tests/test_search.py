@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from nearmark.operators import approximate, cells
+from nearmark.operators.approximate import neighbor_graph
+from nearmark.operators.cell_index import CellIndex
 from nearmark.operators.pruned_search import pruned_lists
 from nearmark.operators.search import Queries, nearest_lists, ranked
 from nearmark.operators.side_input import BLOCK_SIZE_SETTING
@@ -83,28 +84,39 @@ def test_pruned_search_is_exact_with_ties_far_from_the_origin_and_in_cells_short
     assert_same_rows(ranked(pruned_lists(base, queries, 30, cell_rows=40)), expected)
 
 
-@pytest.mark.parametrize(("kind", "broadcast_bytes"), [("clusters", 1 << 20), ("noise", 1 << 20), ("clusters", 0)])
-def test_approximate_search_reaches_its_recall_for_shifted_queries_too(spark, configure, kind, broadcast_bytes):
-    configure({BROADCAST_LIMIT_SETTING: broadcast_bytes})
-    points = cloud(kind, 20_200)
-    base, queries = points[200:], np.vstack([points[:100], points[100:200] + 3])
-    lists = approximate.approximate_lists(
-        vectors(spark, "base", base), vectors(spark, "query", queries), 20, cell_rows=200
+def probed(spark, sets, k=20):
+    """Per dataset of (base, queries), the approximate lists and the share of all pairs that were compared."""
+    base, queries = (
+        reduce(DataFrame.union, [vectors(spark, role, sides[side], name) for name, sides in sets.items()]).coalesce(4)
+        for side, role in enumerate(("base", "query"))
     )
-    good = 0
-    for _, query_id, ids, dists in rows_of(lists):
-        truth = distances(base, queries[query_id])
-        assert len(set(ids)) == 20 and dists == truth[ids].tolist()
-        good += (np.array(dists) <= np.sort(truth)[19]).sum()
-    assert good >= 0.9 * 20 * len(queries)
-
-
-def test_graph_divides_cells_again_and_copes_with_a_third_of_equal_vectors(spark, monkeypatch):
-    monkeypatch.setattr(cells, "MOST_CHILDREN", 8)
-    monkeypatch.setattr(approximate, "FINE_CELL_ROWS", 12)
+    index = CellIndex.train(base)
+    probes = index.calibrate(queries, k, 0.9, 64).cache()
+    compared = dict(rows_of(index.visits(queries, k, index.plan(probes)).groupBy("dataset").sum("n_rows")))
+    lists = sorted(rows_of(index.search(queries, k, probes)))
+    return {name: ([row for row in lists if row[0] == name], compared[name] / len(b) / len(q)) for name, (b, q) in sets.items()}
+
+
+def test_approximate_search_is_cheap_on_clusters_reaches_its_recall_and_depends_on_its_dataset_alone(spark, configure):
+    clouds = {kind: cloud(kind, 20_200) for kind in ("clusters", "noise")}
+    sets = {kind: (points[200:], np.vstack([points[:100], points[100:200] + 3])) for kind, points in clouds.items()}
+    found = probed(spark, sets)
+    for kind, (base, queries) in sets.items():
+        good = 0
+        for _, query_id, ids, dists in found[kind][0]:
+            truth = distances(base, queries[query_id])
+            assert len(set(ids)) == 20 and dists == truth[ids].tolist()
+            good += (np.array(dists) <= np.sort(truth)[19]).sum()
+        assert 0.9 * 20 * len(queries) <= good < 20 * len(queries)
+    assert found["clusters"][1] < 0.06
+    configure({BROADCAST_LIMIT_SETTING: 0, BLOCK_SIZE_SETTING: 200_000})
+    assert probed(spark, {"clusters": sets["clusters"]})["clusters"] == found["clusters"]
+
+
+def test_graph_copes_with_a_third_of_equal_vectors(spark):
     points = cloud("clusters", 6000)
     points[::3] = 0
-    graph = rows_of(approximate.neighbor_graph(vectors(spark, "base", points), 10, cell_rows=60))
+    graph = rows_of(neighbor_graph(vectors(spark, "base", points), 10))
     good = 0
     assert sorted(row[1] for row in graph) == list(range(len(points)))
     for _, vec_id, ids, dists in graph:

@@ -11,6 +11,7 @@ from nearmark.plans import ground_truth_sql
 from nearmark.sinks.tables import VersionedTable
 from nearmark.streaming import downloads, final_state_sql, intake, neighbors
 from tests.comparing import assert_matches_sql
+from tests.making import arrow_table, write_tables
 
 pytestmark = pytest.mark.usefixtures("interpreted")
 
@@ -57,3 +58,15 @@ def test_single_file_is_streamed_in_several_batches_and_stored_unchanged(spark,
     assert {"unknown_dataset", "null_vector", "nan"} <= {row.reason for row in quarantine.select("reason").collect()}
     unchanged = "SELECT DISTINCT dataset, vec_id, embedding, written_at FROM base_vectors"
     assert_matches_sql(written.drop("reason", "area"), tables, unchanged)
+
+
+def test_a_batch_writes_only_the_lists_that_it_changes(spark, tmp_path):
+    ends = [("line", 0, [0.0]), ("line", 1, [100.0])]
+    fixed = write_tables(tmp_path / "fixed", vector_sets=[("line", 1, "float32")], query_vectors=ends)
+    shutil.copytree(fixed, tmp_path / "tables", ignore=shutil.ignore_patterns("base_vectors.parquet"))
+    (arrivals := tmp_path / "tables/base_vectors.parquet").mkdir()
+    for number, rows in enumerate(([("line", 0, [5.0]), ("line", 1, [95.0])], [("line", 2, [99.0])])):
+        pq.write_table(arrow_table("base_vectors", rows), arrivals / f"{number}.parquet")
+        neighbors.stream_ground_truth(spark, tmp_path / "tables", tmp_path / "out", k=1)
+    changes = VersionedTable(spark, tmp_path / "out/ground_truth").versions()[-1].folder
+    assert [(row.query_id, row.neighbor_ids) for row in spark.read.parquet(changes.uri).collect()] == [(1, [2])]
