@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearmark.llm import bpe
 from nearmark.llm.corpus import one_row_per_id, without
@@ -50,11 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return doc_id, token_ids, n_tokens and the SHA-256 of what the ids decode to, which equals that of the text."""
-    vocabulary = default_vocabulary()
-    return bpe.encode(docs, vocabulary).select(
-        "*",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    return bpe.encode(docs, default_vocabulary(), round_trip=True).selectExpr(
+        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 
 

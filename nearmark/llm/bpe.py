@@ -28,6 +28,7 @@ REMEMBERED_PIECES = 250_000
 FEWEST_PIECES_IN_STEP = 32
 LEAVES_IN_STEP = 1 << 15
 LISTS_PER_DECODE = 256
+ENCODED = "doc_id bigint, token_ids array<int>"
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,8 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-class Encoder:
-    """A vocabulary with the tables that merging needs."""
+class Codec:
+    """A vocabulary with the tables that merging and spelling need."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = ranks = dict(vocabulary.ranks)
@@ -59,6 +60,8 @@ class Encoder:
         pairs = [(ranks[left], ranks[right], rank) for left, right, rank in splits if left in ranks and right in ranks]
         lefts, rights, merged = np.array(pairs, np.int64).reshape(-1, 3).T
         self._pair_ranks = HashArray(pair_keys(lefts, rights), merged, NO_RANK)
+        ids = pa.array(list(ranks.values()), pa.int64())
+        self._spellings = pa.array(list(ranks), pa.binary()).take(pc.index_in(np.arange(max(ranks.values()) + 1), ids))
 
     def encode(self, texts: list[str], known: dict[str, bytes]) -> pa.ListArray:
         """The ids of each text. ``known`` remembers the packed ids of recent pieces from call to call."""
@@ -70,6 +73,13 @@ class Encoder:
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
 
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; null if the list is null or has a null or unknown id."""
+        ids, offsets = lists.flatten(), pc.subtract(lists.offsets, lists.offsets[0])
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._spellings)))
+        spellings = self._spellings.take(pc.if_else(is_known, ids, None))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spellings, mask=lists.is_null()), b"")
+
     def _encode_pieces(self, pieces: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         by_leaves = defaultdict(list)
         for piece in pieces:
@@ -93,39 +103,34 @@ class Encoder:
         return to_binary(merged[live].astype("<i4"), 4 * live.sum(axis=1)).to_numpy(zero_copy_only=False).tolist()
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Return doc_id and token_ids for every row, without special tokens and without a shuffle.
 
+    With ``round_trip`` the same task decodes the ids again, into the binary column decoded.
+
     Null and empty texts give no ids, and a piece of n bytes takes O(n log n) however long it is. Of pairs of
     equal rank the leftmost merges first. Repeated rows and rows without an id are encoded like any other,
     other columns are ignored, and an empty table gives no rows.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    codec = documents.sparkSession.sparkContext.broadcast(Codec(vocabulary))
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, bytes] = {}
         for chunk in chunks(batches):
-            ids = encoder.value.encode(chunk["text"].to_pylist(), known)
-            yield pa.RecordBatch.from_pydict({"doc_id": chunk["doc_id"], "token_ids": ids})
+            ids = codec.value.encode(chunk["text"].to_pylist(), known)
+            encoded = pa.RecordBatch.from_pydict({"doc_id": chunk["doc_id"], "token_ids": ids})
+            yield encoded.append_column("decoded", codec.value.decode(ids)) if round_trip else encoded
 
     texts = documents.select(F.col("doc_id").cast("bigint"), valid_text())
-    return texts.mapInArrow(task, "doc_id bigint, token_ids array<int>")
+    return texts.mapInArrow(task, f"{ENCODED}, decoded binary" if round_trip else ENCODED)
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that a column of id lists stands for; null if the list is null or has a null or unknown id."""
-    tokens, ranks = pa.array(list(vocabulary.ranks), pa.binary()), np.fromiter(vocabulary.ranks.values(), np.int64)
-    by_id = tokens.take(pc.index_in(np.arange(ranks.max() + 1), pa.array(ranks)))
-
-    def spell(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten()
-        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(by_id)))
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        parts = pa.ListArray.from_arrays(offsets, by_id.take(pc.if_else(is_known, ids, None)), mask=lists.is_null())
-        return pc.binary_join(parts, b"")
+    codec = Codec(vocabulary)
 
     def task(lists: pa.Array) -> pa.Array:
         starts = range(0, len(lists), LISTS_PER_DECODE)
-        return pa.concat_arrays([spell(lists.slice(start, LISTS_PER_DECODE)) for start in starts])
+        return pa.concat_arrays([codec.decode(lists.slice(start, LISTS_PER_DECODE)) for start in starts])
 
     return F.arrow_udf(task, "binary")(token_ids)

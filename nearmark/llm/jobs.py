@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -78,17 +79,17 @@ def exact_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 def _id_digests(lists: pa.Array) -> pa.Array:
     ids, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_pylist()
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:])], pa.string())
+    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
 
 
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode every document: doc_id, n_tokens, and the SHA-256 of the 32-bit ids and of the decoded bytes."""
-    vocabulary = default_vocabulary(tokenizer_dir)
-    return bpe.encode(read_table(spark, tables, "documents"), vocabulary).select(
+    """Encode and decode every document: doc_id, n_tokens, and SHA-256 digests of the 32-bit ids and of the bytes."""
+    encoded = bpe.encode(read_table(spark, tables, "documents"), default_vocabulary(tokenizer_dir), round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -97,7 +98,9 @@ def toxicity(spark: SparkSession, tables: str) -> DataFrame:
     documents = read_table(spark, tables, "documents")
     model = ToxicityModel.fit(documents, read_table(spark, tables, "labels").where(~is_held_out()))
     scored = model.score(documents).withColumn("held_out", is_held_out())
-    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "size(clauses) AS n_clauses")
+    return scored.selectExpr(
+        "doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "size(clauses) AS n_clauses"
+    )
 
 
 def licence_scan(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,12 +18,14 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary):
-    return bpe.Encoder(vocabulary)
+    return bpe.Codec(vocabulary)
 
 
 @pytest.fixture(scope="module")
 def library_ids(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -44,7 +46,11 @@ def test_single_pieces_match_tiktoken(encoder, library_ids, text):
 
 def test_pieces_merged_in_step_match_tiktoken(encoder, library_ids):
     draw = random.Random(0)
-    texts = ["".join(draw.choices(letters, k=draw.randint(1, 70))) for letters in ("a", "an", "the rsé", "=-") for _ in range(500)]
+    texts = [
+        "".join(draw.choices(letters, k=draw.randint(1, 70)))
+        for letters in ("a", "an", "the rsé", "=-")
+        for _ in range(500)
+    ]
     assert encoder.encode(texts, {}).to_pylist() == list(map(library_ids, texts))
 
 
