@@ -10,8 +10,10 @@ from functools import reduce
 
 from nearmark.llm.transducers import Transducer
 
+# The classes of words, then what else the machines read and write.
+OTHER, INSULT, RUDE, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATOR, REPORTING = range(9)
+QUOTE, END, ABUSE, THREAT = range(9, 13)
 SYMBOLS = 13
-OTHER, INSULT, RUDE, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATOR, REPORTING, QUOTE, END, ABUSE, THREAT = range(SYMBOLS)
 TRIGGERS = (INSULT, RUDE, VIOLENCE)
 
 # English words by their part in the grammar. Further insults, in any language, are learned from labels.
@@ -59,7 +61,8 @@ def _reported_speech(state: tuple[int, bool], symbol: int) -> Step:
     reach, is_quoted = state
     if (reach or is_quoted) and symbol in TAKEN_BY_REPORTING:
         return state, OTHER, -TAKEN_BY_REPORTING[symbol]
-    return (REACH_OF_REPORTING if symbol == REPORTING else max(reach - 1, 0), is_quoted != (symbol == QUOTE)), symbol, 0.0
+    reach = REACH_OF_REPORTING if symbol == REPORTING else max(reach - 1, 0)
+    return (reach, is_quoted != (symbol == QUOTE)), symbol, 0.0
 
 
 def _targets(state: tuple[bool, float], symbol: int) -> Step:

@@ -115,7 +115,8 @@ class Batch:
         entries = self.members.frame.where("doc_id = text_id").select("doc_id", "digest")
         shards = max(1, math.ceil(self.members.rows / DIGESTS_PER_TASK))
         keys = _by_shard(entries, shards).select("shard", "key")
-        return Snapshot(entries, self.texts, pin(keys.groupBy("shard").applyInArrow(_build_filter, FILTERS)).frame, shards)
+        filters = pin(keys.groupBy("shard").applyInArrow(_build_filter, FILTERS)).frame
+        return Snapshot(entries, self.texts, filters, shards)
 
 
 def _group_copies(texts: DataFrame) -> Pinned:

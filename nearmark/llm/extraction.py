@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,17 @@ def _looks(blocks: list[Block]) -> np.ndarray:
     return np.array(rows).reshape(len(blocks), len(PRIOR_WEIGHTS))
 
 
+def _evidence(blocks: list[Block]) -> list[float]:
+    """What the markup says of each block. A marked article with the title, or most prose, speaks against the rest."""
+    prose = dict.fromkeys(EVIDENCE_OF_MARK, 0.0)
+    for block in blocks:
+        prose[block.element.mark] += len(block.text) * (1 - block.linked_share)
+    is_titled = any(block.element.mark == CONTENT and block.element.has_title for block in blocks)
+    outside = {UNMARKED: EVIDENCE_OF_OUTSIDE} if is_titled or prose[CONTENT] > prose[UNMARKED] else {}
+    evidence = EVIDENCE_OF_MARK | outside
+    return [evidence[block.element.mark] for block in blocks]
+
+
 def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     last_child = {}
     for number, block in enumerate(blocks):
@@ -79,7 +91,8 @@ def _marked_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         pages = [read_blocks(html) for html in chunk["html"].to_pylist()]
         marks = np.array([block.element.mark for blocks in pages for block in blocks], np.int64)
         looks, is_marked = np.concatenate([_looks(blocks) for blocks in pages]), marks != UNMARKED
-        yield pa.RecordBatch.from_pydict({"look": to_lists(looks[is_marked]), "is_content": marks[is_marked] == CONTENT})
+        labels = marks[is_marked] == CONTENT
+        yield pa.RecordBatch.from_pydict({"look": to_lists(looks[is_marked]), "is_content": labels})
 
 
 @dataclass(frozen=True)
@@ -107,15 +120,9 @@ class MainTextExtractor:
     def main_text(self, html: str) -> str:
         """The blocks of one page that fall on the content side of the cut, one per line."""
         blocks = read_blocks(html)
-        marks = [block.element.mark for block in blocks]
-        sizes = {mark: 0.0 for mark in EVIDENCE_OF_MARK}
-        for mark, block in zip(marks, blocks):
-            sizes[mark] += len(block.text) * (1 - block.linked_share)
-        is_titled = any(mark == CONTENT and block.element.has_title for mark, block in zip(marks, blocks))
-        evidence = EVIDENCE_OF_MARK | {UNMARKED: EVIDENCE_OF_OUTSIDE * (is_titled or sizes[CONTENT] > sizes[UNMARKED])}
-        log_odds = np.clip(_looks(blocks) @ self.weights, -STRONGEST_LOOK, STRONGEST_LOOK) + [evidence[mark] for mark in marks]
-        gains = np.rint(CAPACITY_PER_LOG_ODDS * log_odds).astype(int).tolist()
-        return "\n".join(block.text for block, is_content in zip(blocks, source_side(gains, _edges(blocks))) if is_content)
+        log_odds = np.clip(_looks(blocks) @ self.weights, -STRONGEST_LOOK, STRONGEST_LOOK) + _evidence(blocks)
+        chosen = source_side(np.rint(CAPACITY_PER_LOG_ODDS * log_odds).astype(int).tolist(), _edges(blocks))
+        return "\n".join(block.text for block in compress(blocks, chosen))
 
     def _extract(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):

@@ -69,7 +69,8 @@ class Comparison:
             return np.bitwise_count(bits.view(np.uint64)).sum(axis=1, dtype=np.int64)
 
         own, filled = np.packbits(registers > 0), np.packbits(others > 0, axis=1)
-        return cls(size, sizes, count(own | filled), count(own & filled), count(np.packbits(others != registers, axis=1)))
+        differing = np.packbits(others != registers, axis=1)
+        return cls(size, sizes, count(own | filled), count(own & filled), count(differing))
 
     def jaccard(self) -> np.ndarray:
         """The share of filled buckets that agree, less those expected to agree only because registers are short."""

@@ -41,7 +41,8 @@ COSTS_PER_NAT = 1_000_000
 
 def _gram_keys(rows: pa.RecordBatch, languages: pa.Array, order: int) -> np.ndarray:
     """The key of the n-gram that ends at each byte of each text."""
-    grams = lanes(end_to_end(rows["text"], before=bytes([PADDING]) * (order - 1)))[: 1 - order or None] & LANE_MASKS[order]
+    data = end_to_end(rows["text"], before=bytes([PADDING]) * (order - 1))
+    grams = lanes(data)[: len(data) - order + 1] & LANE_MASKS[order]
     numbers = pc.index_in(rows["lang"], languages).fill_null(UNKNOWN_LANGUAGE).to_numpy().astype(np.int64)
     prefixes = np.repeat((numbers << LANGUAGE_SHIFT) | (order << ORDER_SHIFT), byte_lengths(rows["text"]))
     return grams[grams < PADDING << 8 * (order - 1)].view(np.int64) | prefixes
@@ -86,7 +87,8 @@ def _adjusted_counts(highest: DataFrame, order: int) -> DataFrame:
 
 def _discounted(counts: DataFrame) -> DataFrame:
     """Each n-gram's discounted share of its context, and the weight that the context leaves to the next lower order."""
-    frequencies = counts.groupBy("language", "order").agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)))
+    counts_of_counts = (F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4))
+    frequencies = counts.groupBy("language", "order").agg(*counts_of_counts)
     estimates = [f"{k}D - {k + 1}D * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3)]
     checked = [f"if({value} > 0, {value}, {fallback}D)" for value, fallback in zip(estimates, FALLBACK_DISCOUNTS)]
     discounts = frequencies.selectExpr("language", "order", f"array({', '.join(checked)}) AS discounts")
@@ -105,7 +107,8 @@ def _interpolated(grams: DataFrame, order: int) -> DataFrame:
     while len(levels) < order:
         longer = grams.where(f"order = {len(levels) + 1}").selectExpr("*", "shiftright(gram, 8) AS suffix")
         shorter = levels[-1].selectExpr("language", "gram AS suffix", "p AS lower").hint("merge")
-        levels.append(longer.join(shorter, ["language", "suffix"]).selectExpr(*grams.columns, "share + backoff * lower AS p"))
+        paired = longer.join(shorter, ["language", "suffix"])
+        levels.append(paired.selectExpr(*grams.columns, "share + backoff * lower AS p"))
     return reduce(DataFrame.union, levels)
 
 
@@ -162,7 +165,8 @@ class KneserNey:
         if self.entries.rows > room:
             sizes = sorted(highest.groupBy("magnitude").count().collect(), reverse=True)
             totals = accumulate(size for _, size in sizes)
-            highest = highest.where(F.col("magnitude").isin([row[0] for row, total in zip(sizes, totals) if total <= room]))
+            fitting = [row.magnitude for row, total in zip(sizes, totals) if total <= room]
+            highest = highest.where(F.col("magnitude").isin(fitting))
         table = highest.select("key", "cost").toArrow()
         costs = HashArray(table["key"].to_numpy(), table["cost"].to_numpy(), -1)
         return FrequentGrams(pa.array(self.languages, pa.string()), self.order, costs)

@@ -32,7 +32,8 @@ def _windows(texts: pa.Array, shape: NetworkShape) -> tuple[np.ndarray, np.ndarr
     offsets = places_in_runs(counts) * stride
     starts = np.repeat((lengths + shape.window).cumsum() - lengths - shape.window, counts) + offsets
     data = end_to_end(pc.ascii_lower(texts), before=b" ", after=b" " * shape.window)
-    return sliding_window_view(data, shape.window)[starts], np.minimum(np.repeat(lengths, counts) - offsets, stride), counts
+    weights = np.minimum(np.repeat(lengths, counts) - offsets, stride)
+    return sliding_window_view(data, shape.window)[starts], weights, counts
 
 
 def _training_windows(labelled: DataFrame, most: int, width: int, seed: int) -> pa.Table:
@@ -42,7 +43,8 @@ def _training_windows(labelled: DataFrame, most: int, width: int, seed: int) ->
     quota = most / WINDOWS_PER_DOCUMENT / max(sizes.rows, 1)
     chosen = attach(rows, sizes, "lang").where(uniform_draw(seed, "text") * F.col("count") < quota)
     start = f"1 + pmod(xxhash64(text, draw), greatest(1, octet_length(text) - {width // 2}))"
-    cut = f"transform(sequence(1, {WINDOWS_PER_DOCUMENT}), draw -> substr(CAST(' ' || text AS BINARY), {start}, {width}))"
+    window = f"substr(CAST(' ' || text AS BINARY), {start}, {width})"
+    cut = f"transform(sequence(1, {WINDOWS_PER_DOCUMENT}), draw -> {window})"
     windows = chosen.where(F.col("text").rlike(LETTER)).selectExpr("lang", f"explode({cut}) AS window")
     return windows.orderBy(F.xxhash64("window"), "lang").limit(most).toArrow()
 
@@ -72,7 +74,8 @@ class LanguageIdentifier:
             # Some windows are cut short, as the last one of a text usually is.
             is_short = random.random(len(sample)) < SHORTENED_SHARE
             lengths = np.where(is_short, random.integers(FEWEST_BYTES, shape.window, len(sample)), shape.window)
-            padded = (window[:length].lower().ljust(shape.window) for window, length in zip(sample["window"].to_pylist(), lengths))
+            cuts = zip(sample["window"].to_pylist(), lengths)
+            padded = (window[:length].lower().ljust(shape.window) for window, length in cuts)
             network.train(np.frombuffer(b"".join(padded), np.uint8).reshape(len(sample), -1), labels, steps, random)
         return cls(languages.tolist(), shape, network)
 
@@ -81,7 +84,8 @@ class LanguageIdentifier:
         for chunk in chunks(batches):
             windows, weights, counts = _windows(chunk["text"], self.shape)
             votes = np.add.reduceat(self.network.probabilities(windows) * weights[:, None], counts.cumsum() - counts)
-            is_known = pc.match_substring_regex(chunk["text"], LETTER).to_numpy(zero_copy_only=False) & bool(self.languages)
+            has_letter = pc.match_substring_regex(chunk["text"], LETTER).to_numpy(zero_copy_only=False)
+            is_known = has_letter & bool(self.languages)
             best = names.take(np.where(is_known, votes.argmax(axis=1), len(self.languages)))
             scores = is_known * votes.max(axis=1) / votes.sum(axis=1)
             yield pa.RecordBatch.from_pydict({"doc_id": chunk["doc_id"], "lang_pred": best, "score": scores})

@@ -1,12 +1,20 @@
-"""What the licence classifier learns from: the public names and standard notices of licences, and texts that are neither."""
+"""What the licence classifier learns from: public names and notices of licences, and texts that are neither."""
 
 UNKNOWN = "unknown"
 
 # The usual ways to name each family of licences, SPDX identifiers included.
 NAMES = {
     "MIT": ("MIT License", "MIT Licence", "Expat License", "SPDX-License-Identifier: MIT"),
-    "Apache": ("Apache License, Version 2.0", "Apache License", "Apache 2.0 License", "SPDX-License-Identifier: Apache-2.0"),
-    "BSD": ("BSD 3-Clause License", "BSD 2-Clause License", "BSD License", "BSD-style license", "SPDX-License-Identifier: BSD-3-Clause"),
+    "Apache": (
+        "Apache License, Version 2.0", "Apache License", "Apache 2.0 License", "SPDX-License-Identifier: Apache-2.0"
+    ),
+    "BSD": (
+        "BSD 3-Clause License",
+        "BSD 2-Clause License",
+        "BSD License",
+        "BSD-style license",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ),
     "GPL": (
         "GNU General Public License, version 3",
         "GNU General Public License, version 2",
@@ -30,7 +38,9 @@ NAMES = {
     "MPL": ("Mozilla Public License, v. 2.0", "Mozilla Public License", "SPDX-License-Identifier: MPL-2.0"),
     "CC-BY": ("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND": ("CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC-BY-ND": (
+        "CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"
+    ),
     "CC-BY-NC": (
         "CC BY-NC 4.0",
         "CC BY-NC 3.0",

@@ -12,7 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearmark.llm.corpus import thinned, valid_text
-from nearmark.llm.licence_classifier import BETWEEN_WORDS, BIGRAM_FACTOR, CLASSES, LicenceClassifier, gram_keys, templates
+from nearmark.llm.licence_classifier import (
+    BETWEEN_WORDS,
+    BIGRAM_FACTOR,
+    CLASSES,
+    LicenceClassifier,
+    gram_keys,
+    templates,
+)
 from nearmark.llm.licence_texts import UNKNOWN
 
 # A line break ends a paragraph unless it falls in the middle of a sentence, so wrapped lines stay together.
@@ -68,6 +75,7 @@ def _finding(scored: Column, keys: list[int]) -> Column:
     wordings = [[[numbers[key] for key in gram_keys(text)] for text in templates(family)] for family in CLASSES]
     top = F.array_max(scored["logits"])
     best = F.array_position(scored["logits"], top) - 1
+    odds = F.aggregate(scored["logits"], F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
     shares = F.transform(
         _constant(wordings, "array<array<array<int>>>")[best],
         lambda template: F.size(F.array_intersect(template, scored["features"])) / F.size(template),
@@ -75,7 +83,7 @@ def _finding(scored: Column, keys: list[int]) -> Column:
     return F.struct(
         scored["paragraph_no"].alias("paragraph_no"),
         _constant(list(CLASSES), "array<string>")[best].alias("family"),
-        (1 / F.aggregate(scored["logits"], F.lit(0.0), lambda total, logit: total + F.exp(logit - top))).alias("probability"),
+        (1 / odds).alias("probability"),
         F.array_max(shares).alias("template_share"),
     )
 
@@ -94,7 +102,8 @@ def scan_licences(
     keys = list(classifier.weights)
 
     def scored(features: Column, number: Column) -> Column:
-        return F.struct(number.alias("paragraph_no"), features.alias("features"), _logits(features, classifier).alias("logits"))
+        logits = _logits(features, classifier)
+        return F.struct(number.alias("paragraph_no"), features.alias("features"), logits.alias("logits"))
 
     def is_confirmed(finding: Column) -> Column:
         return (finding["probability"] >= least_probability) & (finding["template_share"] >= least_share)

@@ -24,6 +24,7 @@ from nearmark.llm.words import Words, chunks
 from nearmark.runtime import Pinned, pin
 
 DIMENSIONS = ("source", "lang", "topic")
+PROFILES = "doc_id bigint, source string, lang string, topic string, n_tokens bigint"
 UNNAMED = "unknown"
 SHORTEST_CONTENT_WORD = 5
 CELLS_PER_TASK = 200_000
@@ -49,7 +50,8 @@ class Recipe:
     def __post_init__(self) -> None:
         if not 0 < self.token_share <= 1:
             raise ValueError("The share of tokens must lie in (0, 1]")
-        if set(self.weights) - set(DIMENSIONS) or any(w < 0 for listed in self.weights.values() for w in listed.values()):
+        is_negative = any(weight < 0 for listed in self.weights.values() for weight in listed.values())
+        if is_negative or set(self.weights) - set(DIMENSIONS):
             raise ValueError(f"Weights must not be negative, and must be given for some of {DIMENSIONS}")
 
 
@@ -66,7 +68,8 @@ def _profile(topics: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         words = Words.of(pc.ascii_lower(chunk["text"]))
         is_content = words.lengths >= SHORTEST_CONTENT_WORD
         groups = (mix(words.hashes()[is_content]) % np.uint64(topics)).view(np.int64)
-        votes = np.bincount(words.owners()[is_content] * topics + groups, minlength=len(chunk) * topics).reshape(-1, topics)
+        cells = words.owners()[is_content] * topics + groups
+        votes = np.bincount(cells, minlength=len(chunk) * topics).reshape(-1, topics)
         topic = pa.array(votes.argmax(axis=1), mask=~votes.any(axis=1)).cast(pa.string())
         yield chunk.drop_columns("text").append_column("topic", topic).append_column("n_tokens", pa.array(words.counts))
 
@@ -78,7 +81,7 @@ def profile_documents(documents: DataFrame, topics: int = 8) -> DataFrame:
     document's topic is the group that it uses most (the first of equal ones): a lexical stand-in for a classifier.
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), "source", "lang", valid_text())
-    return rows.mapInArrow(partial(_profile, topics), "doc_id bigint, source string, lang string, topic string, n_tokens bigint")
+    return rows.mapInArrow(partial(_profile, topics), PROFILES)
 
 
 def _targets(cells: Pinned, dimension: str, recipe: Recipe) -> DataFrame:
@@ -87,7 +90,7 @@ def _targets(cells: Pinned, dimension: str, recipe: Recipe) -> DataFrame:
     weight = F.pow("available", recipe.smoothing)
     if dimension in recipe.weights:
         listed = recipe.weights[dimension]
-        lookup = F.map_from_arrays(F.lit(list(listed)).cast("array<string>"), F.lit([float(w) for w in listed.values()]))
+        lookup = F.map_from_arrays(F.lit(list(listed)).cast("array<string>"), F.lit(list(map(float, listed.values()))))
         weight = F.coalesce(F.try_element_at(lookup, dimension), F.lit(0.0))
     weighted = pin(values.withColumn("weight", weight), total="sum(weight)")
     per_weight = recipe.token_share * cells.measures["tokens"] / (weighted.measures["total"] or 1.0)
@@ -105,7 +108,7 @@ def _rake_in_memory(recipe: Recipe, batches: Iterable[pa.RecordBatch]) -> Iterat
         for name, values in zip(DIMENSIONS, codes):
             expected = np.bincount(values, tokens * np.minimum(factors, 1))[values]
             wanted = factors * cells[f"{name}_target"].to_numpy()
-            factors = np.minimum(np.divide(wanted, expected, out=np.zeros(len(cells)), where=expected > 0), LARGEST_FACTOR)
+            factors = np.divide(wanted, expected, out=np.zeros(len(cells)), where=expected > 0).clip(0, LARGEST_FACTOR)
         if np.all(np.abs(factors - before) <= recipe.tolerance * before):
             break
     yield from cells.select([*DIMENSIONS, "tokens"]).append_column("factor", pa.array(factors)).to_batches()
@@ -140,7 +143,8 @@ def mix_to_targets(profiles: DataFrame, recipe: Recipe = Recipe()) -> Mixture:
     """
     named = (F.coalesce(F.col(name).cast("string"), F.lit(UNNAMED)).alias(name) for name in DIMENSIONS)
     rows = pin(profiles.select("doc_id", *named, F.expr("greatest(CAST(n_tokens AS BIGINT), 0) AS n_tokens"))).frame
-    cells = pin(rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"), tokens="sum(tokens)")
+    totals = rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
+    cells = pin(totals.where("tokens > 0"), tokens="sum(tokens)")
     targets, aimed = {name: _targets(cells, name, recipe) for name in DIMENSIONS}, cells.frame
     for name in DIMENSIONS:
         aimed = attach_skewed(aimed, pin(targets[name].selectExpr(name, f"target AS {name}_target")), name)
@@ -153,8 +157,10 @@ def mix_to_targets(profiles: DataFrame, recipe: Recipe = Recipe()) -> Mixture:
 
     def marginal(name: str) -> DataFrame:
         expected = chances.frame.groupBy(name).agg(F.expr("sum(tokens * probability) AS expected"))
-        return targets[name].join(expected, name).select(F.lit(name).alias("dimension"), "*").withColumnRenamed(name, "value")
+        values = targets[name].join(expected, name).withColumnRenamed(name, "value")
+        return values.select(F.lit(name).alias("dimension"), "*")
 
     sampled = (uniform_draw(recipe.seed, "doc_id") < F.col("probability")).alias("sampled")
     drawn = attach_skewed(rows, chances, *DIMENSIONS, how="left").fillna({"probability": 0.0})
-    return Mixture(drawn.select(*rows.columns, "probability", sampled), reduce(DataFrame.union, map(marginal, DIMENSIONS)))
+    marginals = reduce(DataFrame.union, map(marginal, DIMENSIONS))
+    return Mixture(drawn.select(*rows.columns, "probability", sampled), marginals)

@@ -160,7 +160,8 @@ class _Candidates:
 def _link_to_earlier_members(repeats: DataFrame, candidates: _Candidates) -> DataFrame:
     """Try each member of a bucket against the one earlier member that the index paired it with."""
     pairs = repeats.select("doc_id", "earlier_id").distinct()
-    ends = pairs.selectExpr("xxhash64(doc_id, earlier_id) AS tile", "stack(2, doc_id, 0, earlier_id, 1) AS (id, weight)")
+    both = "stack(2, doc_id, 0, earlier_id, 1) AS (id, weight)"
+    ends = pairs.selectExpr("xxhash64(doc_id, earlier_id) AS tile", both)
     visits = candidates.screen(ends.selectExpr("tile", "id AS doc_id", "id AS component", "id AS cell", "weight"))
     return candidates.confirm(visits, candidates.sketches.frame.selectExpr("doc_id", "doc_id AS cell"))
 
@@ -183,7 +184,7 @@ def _link_across_components(repeats: DataFrame, candidates: _Candidates, labels:
     ends = repeats.selectExpr("key", "explode(array(doc_id, earlier_id)) AS doc_id").distinct()
     members = pin(attach(ends, cells, "doc_id")).frame
     shares = members.groupBy("key", "component").count()
-    buckets = shares.groupBy("key").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("top"))
+    buckets = shares.groupBy("key").agg(F.expr("sum(count) AS size"), F.expr("max(struct(count, component)) AS top"))
     mixed = buckets.where("size > 2 AND top.count < size").selectExpr(
         "key",
         "top.component AS largest",

@@ -23,6 +23,7 @@ INVISIBLE = frozenset("audio button canvas datalist object select svg template v
 ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Elements, roles and words of class names and ids with which pages mark their parts.
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 CONTENT_TAGS = frozenset(["article", "main"])
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 CONTENT_WORDS = frozenset("article articlebody entry main post story".split())
@@ -79,7 +80,7 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
         element.is_hidden |= "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
         element.in_link |= "href" in values
         if tag not in INLINE and tag not in ("html", "body"):
-            names = DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
+            names = DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in NAMING_ATTRIBUTES))
             words = {word.lower() for word in NAME_WORD.findall(names)}
     if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
         element.mark, element.is_header = BOILERPLATE, tag == "header" or "header" in words
@@ -114,10 +115,14 @@ class _Reader:
             self._shallowest = box.depth
         self._pieces, self._linked = [], 0
 
+    def _is_in_flow(self) -> bool:
+        """Whether a block that starts here ends the one before. In hidden parts it does not, unless it ends them."""
+        return not self._open_tags["svg"] and (not self.current.is_hidden or self.current.box.tag == "p")
+
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self.add_text(" ")
-        elif tag not in INLINE and not (self.current.is_hidden and self.current.box.tag != "p" or self._open_tags["svg"]):
+        elif tag not in INLINE and self._is_in_flow():
             self.end_block()
             if self.current.box.tag == "p":
                 self.close("p")

@@ -73,6 +73,11 @@ def _base_measures(texts: pa.Array, window: int) -> dict[str, np.ndarray]:
     return dict(zip(BASE_COLUMNS, (words.counts, characters, symbols, repeated_lines, _repeated_words(words, window))))
 
 
+def _letter_bytes(texts: pa.Array) -> list[int]:
+    """The bytes of each text that are not ASCII signs or white space; at least one unless it is empty."""
+    return [len(text.translate(None, NOT_ALPHANUMERIC) or text[:1]) for text in as_bytes(texts)]
+
+
 def texts_by_language(documents: DataFrame) -> DataFrame:
     """doc_id, lang and text as :meth:`KneserNey.fit` takes them."""
     language = F.coalesce(F.make_valid_utf8("lang"), F.lit(UNDETERMINED)).alias("lang")
@@ -85,9 +90,9 @@ def _measure(texts: DataFrame, model: KneserNey, window: int) -> DataFrame:
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            lengths = [max(len(text.translate(None, NOT_ALPHANUMERIC)), len(text[:1])) for text in as_bytes(chunk["text"])]
-            named = {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "n_bytes": lengths}
-            yield pa.RecordBatch.from_pydict(named | _base_measures(chunk["text"], window) | frequent.value.score(chunk))
+            columns = {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "n_bytes": _letter_bytes(chunk["text"])}
+            columns |= _base_measures(chunk["text"], window)
+            yield pa.RecordBatch.from_pydict(columns | frequent.value.score(chunk))
 
     numbers = ", ".join(f"{name} bigint" for name in ("n_bytes", *BASE_COLUMNS, "cost"))
     return model.add_missed(texts.mapInArrow(task, f"doc_id bigint, lang string, {numbers}, missed array<bigint>"))

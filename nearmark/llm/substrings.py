@@ -33,7 +33,8 @@ BLOCK_WINDOWS = 128
 TYPICAL_WORD_BYTES = 6
 BLOCKS = "doc_id bigint, place bigint, text string"
 FACTORS = "doc_id bigint, start bigint, end bigint"
-CLEANED = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, text string"
+SPANS = "array<struct<start: bigint, end: bigint>>"
+CLEANED = f"doc_id bigint, n_words bigint, n_removed bigint, spans {SPANS}, text string"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -81,7 +82,8 @@ def _minimizers(window: int, batches: Batches) -> Iterator[Postings]:
 def _cut_blocks(window: int, schema: pa.Schema, batches: Batches) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         blocks = []
-        for doc_id, places, text in zip(*chunk.select(["doc_id", "places"]).to_pydict().values(), as_bytes(chunk["text"])):
+        rows = zip(chunk["doc_id"].to_pylist(), chunk["places"].to_pylist(), as_bytes(chunk["text"]))
+        for doc_id, places, text in rows:
             words = text.split()
             for place in places:
                 within = words[place * BLOCK_WINDOWS : (place + 1) * BLOCK_WINDOWS + window - 1]
@@ -138,7 +140,8 @@ def _cut_out(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def _clean(keep_layout: bool, schema: pa.Schema, batches: Batches) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         cleaned = []
-        for doc_id, factors, text in zip(chunk["doc_id"].to_pylist(), chunk["factors"].to_pylist(), as_bytes(chunk["text"])):
+        rows = zip(chunk["doc_id"].to_pylist(), chunk["factors"].to_pylist(), as_bytes(chunk["text"]))
+        for doc_id, factors, text in rows:
             spans = _merged(factors or [])
             rest, removed = _cut_out(text, spans), sum(end - start for start, end in spans)
             words = rest.split()
@@ -161,7 +164,8 @@ def _sharing_blocks(documents: DataFrame, window: int) -> Pinned:
     density = 2 / (window - _anchor_words(window) + 2)
     minimizers = partial(_minimizers, window)
     shared = find_repeats(documents, minimizers, words * density, key_type=np.uint32, with_origins=True)
-    wanted = pin(shared.select("doc_id", "place").distinct().groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    places = shared.select("doc_id", "place").distinct()
+    wanted = pin(places.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
     return pin(attach(documents, wanted, "doc_id").mapInArrow(partial(_cut_blocks, window, schema_of(BLOCKS)), BLOCKS))
 
 

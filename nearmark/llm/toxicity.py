@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearmark.functions.arrow import to_lists, to_matrix
+from nearmark.functions.arrow import extended, to_lists, to_matrix
 from nearmark.llm.abuse_grammar import END, INSULT, OTHER, QUOTE, RUDE, SEED_WORDS, TRIGGERS, clause_grammar
 from nearmark.llm.corpus import thinned, valid_text
 from nearmark.llm.hashing import GOLDEN, HashArray, first_occurrences, mix
@@ -56,6 +56,27 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.hashes(), stemmed, mix(lanes(words.data)[words.starts[stemmed]] & LANE_MASKS[STEM_BYTES])
 
 
+def _triggered_clauses(words: Words, symbols: np.ndarray) -> Iterator[tuple[int, str, list[int]]]:
+    """The text number, wording and input symbols of each clause with a trigger word; no other can have a weight.
+
+    A quotation runs on from clause to clause, but not past the end of its line.
+    """
+    ends = np.flatnonzero(np.logical_or.reduce([words.data == end for end in CLAUSE_ENDS]))
+    triggered = np.unique(ends.searchsorted(words.starts[np.isin(symbols, TRIGGERS)]))
+    spans = np.column_stack([np.r_[0, ends + 1][triggered], ends[triggered]])
+    quotes, lines = np.flatnonzero(words.data == ord('"')), np.r_[0, ends[words.data[ends] == ord("\n")] + 1]
+    word_spans, quote_spans = words.starts.searchsorted(spans), quotes.searchsorted(spans)
+    earlier_quotes = quote_spans[:, 0] - quotes.searchsorted(lines[lines.searchsorted(spans[:, 0], "right") - 1])
+    owners = words.counts.cumsum().searchsorted(word_spans[:, 0], "right")
+    for number, owner in enumerate(owners.tolist()):
+        its_bytes, its_words, its_quotes = (slice(*ranges[number]) for ranges in (spans, word_spans, quote_spans))
+        clause = symbols[its_words]
+        if len(quotes[its_quotes]):
+            clause = np.insert(clause, words.starts[its_words].searchsorted(quotes[its_quotes]), QUOTE)
+        opening = [QUOTE] if earlier_quotes[number] % 2 else []
+        yield owner, words.data[its_bytes].tobytes().decode().strip(), [*opening, *clause.tolist(), END]
+
+
 def _seed_lexicon() -> dict[int, int]:
     hashes = {symbol: _words(pa.array([words])).hashes().view(np.int64) for symbol, words in SEED_WORDS.items()}
     return {term: symbol for symbol, terms in hashes.items() for term in terms.tolist()}
@@ -67,7 +88,7 @@ def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         hashes, stemmed, stems = _terms(words)
         terms, owners = np.r_[hashes, stems], np.r_[words.owners(), words.owners()[stemmed]]
         picks = np.flatnonzero(first_occurrences(terms + owners.view(np.uint64) * GOLDEN) == np.arange(len(terms)))
-        yield chunk.select(["doc_id", "toxic"]).take(owners[picks]).append_column("term", pa.array(terms[picks].view(np.int64)))
+        yield extended(chunk, ["doc_id", "toxic"], owners[picks], term=terms[picks].view(np.int64))
 
 
 def _learn_terms(sample: DataFrame, most_terms: int) -> dict[int, int]:
@@ -113,39 +134,24 @@ class ToxicityModel:
         chosen = pin(thinned(known, sample_size, "doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_size))
         sample = pin(attach(documents.select(F.col("doc_id").cast("bigint"), valid_text()), chosen, "doc_id")).frame
         seeds = _seed_lexicon()
-        learned = {term: symbol for term, symbol in _learn_terms(sample, most_terms).items() if seeds.get(term, RUDE) == RUDE}
-        model = cls(seeds | learned)
+        learned = _learn_terms(sample, most_terms).items()
+        model = cls(seeds | {term: symbol for term, symbol in learned if seeds.get(term, RUDE) == RUDE})
         described = sample.mapInArrow(model._describe, "toxic int, features array<double>")
         table = described.orderBy(F.xxhash64("features"), "toxic").limit(sample_size).toArrow()
         if not len(table):
             return model
-        weights = fit_logistic(to_matrix(table["features"]), table["toxic"].to_numpy(), np.array(model.weights), PULL_OF_PRIOR)
+        features, toxic = to_matrix(table["features"]), table["toxic"].to_numpy()
+        weights = fit_logistic(features, toxic, np.array(model.weights), PULL_OF_PRIOR)
         return replace(model, weights=tuple(weights.tolist()))
 
     def _matched_clauses(self, words: Words, classes: HashArray) -> Iterator[tuple[int, str, float]]:
-        """The text number, wording and score of each clause that the grammar matches.
-
-        No path has a weight without a trigger word, so only clauses that have one are run through the machine.
-        """
+        """The text number, wording and score of each clause that the grammar matches."""
         hashes, stemmed, stems = _terms(words)
         symbols = classes[hashes]
         symbols[stemmed] = np.where(symbols[stemmed] == OTHER, classes[stems], symbols[stemmed])
-        ends = np.flatnonzero(np.logical_or.reduce([words.data == end for end in CLAUSE_ENDS]))
-        triggered = np.unique(np.searchsorted(ends, words.starts[np.isin(symbols, TRIGGERS)]))
-        starts, stops = np.r_[0, ends + 1][triggered], ends[triggered]
-        quotes, lines = np.flatnonzero(words.data == ord('"')), np.r_[0, ends[words.data[ends] == ord("\n")] + 1]
-        # A quotation runs from clause to clause, but not past the end of a line.
-        line_quotes = quotes.searchsorted(lines[lines.searchsorted(starts, "right") - 1])
-        firsts = words.starts.searchsorted(starts)
-        bounds = (starts, stops, firsts, words.starts.searchsorted(stops), quotes.searchsorted(starts), quotes.searchsorted(stops))
-        owners = words.counts.cumsum().searchsorted(firsts, "right")
-        for owner, earlier, start, stop, first, last, first_quote, last_quote in np.column_stack([owners, line_quotes, *bounds]).tolist():
-            clause = symbols[first:last]
-            if last_quote > first_quote:
-                clause = np.insert(clause, words.starts[first:last].searchsorted(quotes[first_quote:last_quote]), QUOTE)
-            score = round(self.grammar.run([QUOTE] * ((first_quote - earlier) % 2) + clause.tolist() + [END])[1], 6)
-            if score > 0:
-                yield owner, words.data[start:stop].tobytes().decode().strip(), score
+        for owner, wording, clause in _triggered_clauses(words, symbols):
+            if (score := round(self.grammar.run(clause)[1], 6)) > 0:
+                yield owner, wording, score
 
     def _read(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list], np.ndarray]]:
         """Chunks of rows, each row with its matched clauses and its features in the order of ``PRIOR_WEIGHTS``."""
@@ -166,10 +172,10 @@ class ToxicityModel:
         kind = pa.list_(pa.struct({"clause": pa.string(), "score": pa.float64()}))
         for chunk, clauses, features in self._read(batches):
             scores = sigmoid(features @ self.weights)
-            yield pa.RecordBatch.from_pydict({"doc_id": chunk["doc_id"], "score": scores, "clauses": pa.array(clauses, kind)})
+            yield extended(chunk, ["doc_id"], score=scores, clauses=pa.array(clauses, kind))
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Return doc_id, score (the chance of being toxic) and the matched clauses with their scores, without a shuffle.
+        """Return doc_id, score (the chance of being toxic) and the scored clauses that match, without a shuffle.
 
         Null and empty texts score as texts without a match, and texts of any length are read whole. Equal texts
         get equal scores. Repeated rows and rows without an id are scored like any other, other columns are

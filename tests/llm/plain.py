@@ -19,7 +19,9 @@ def windows_of(words, width):
 
 
 def covered(windows, is_marked):
-    return {start + offset for start, window in enumerate(windows) if is_marked(window) for offset in range(len(window))}
+    return {
+        start + offset for start, window in enumerate(windows) if is_marked(window) for offset in range(len(window))
+    }
 
 
 def base_measures(text):
@@ -77,7 +79,10 @@ class KneserNey:
         counts = Counter(gram for text in texts for gram in self.grams(text))
         for length in range(order, 0, -1):
             n = Counter(counts.values())
-            estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[1] + n[2] else 0 for k in (1, 2, 3)]
+            estimates = [
+                k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[k] and n[1] + n[2] else 0
+                for k in (1, 2, 3)
+            ]
             self.discounts[length] = [0, *(value if value > 0 else k / 2 for k, value in enumerate(estimates, 1))]
             for gram, count in counts.items():
                 self.contexts[gram[:-1]][gram[-1]] = count

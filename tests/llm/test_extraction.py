@@ -19,7 +19,9 @@ MENU = '<div><a href="/">Home</a> | <a href="/news">News</a></div>'
 @settings(deadline=None, max_examples=200)
 @given(
     st.lists(st.integers(-6, 6), min_size=7, max_size=7),
-    st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 5)).filter(lambda edge: edge[0] != edge[1])),
+    st.lists(
+        st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 5)).filter(lambda edge: edge[0] != edge[1])
+    ),
 )
 def test_the_cut_is_the_smallest_best_labelling(gains, edges):
     def value(chosen):
@@ -32,9 +34,13 @@ def test_the_cut_is_the_smallest_best_labelling(gains, edges):
 def test_job_returns_each_pages_article(spark, corpus):
     def article(page):
         blocks = re.split(r"</?(?:p|h1)>", re.search(r"<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks))
+        )
 
-    expected = {row.page_id: (row.url, article(row.html)) for row in spark.read.parquet(f"{corpus}/pages.parquet").collect()}
+    expected = {
+        row.page_id: (row.url, article(row.html)) for row in spark.read.parquet(f"{corpus}/pages.parquet").collect()
+    }
     found = jobs.html_extraction(spark, corpus).collect()
     assert {row.page_id: (row.url, row.text) for row in found} == expected
     assert all(row.n_chars == len(row.text) for row in found)
@@ -46,18 +52,26 @@ def extractor(request, spark, corpus):
     return MainTextExtractor.fit(pages) if request.param == "trained" else MainTextExtractor()
 
 
-@pytest.mark.parametrize(
-    "page",
-    [
-        f"<header><h1>Site</h1></header><main><article><header><h1>Flood</h1></header><p>{FIRST}<p>Wet.<div class=ad-slot>"
-        f"{ASIDE}</div><p>{SECOND}</article><section id=userComments><article><p>{ASIDE}</p></article></section></main>",
-        f"{MENU}<div><h1>Flood</h1><p>{FIRST}</p><p>Wet.</p><p>{SECOND}</p></div><div><div>Imprint 2020</div></div>",
+LAYOUTS = {
+    "landmarks": (
+        f"<header><h1>Site</h1></header><main><article><header><h1>Flood</h1></header><p>{FIRST}<p>Wet."
+        f"<div class=ad-slot>{ASIDE}</div><p>{SECOND}</article>"
+        f"<section id=userComments><article><p>{ASIDE}</p></article></section></main>"
+    ),
+    "unmarked": f"{MENU}<div><h1>Flood</h1><p>{FIRST}</p><p>Wet.</p><p>{SECOND}</p></div><div><div>Imprint</div></div>",
+    "class names": (
         f'<form><div class="page has-sidebar">{MENU}<div class="post"><h1>Flood</h1><div>{FIRST}</div><ul><li>Wet.'
-        f'<li>{SECOND}</ul></div><div class="sidebar"><p>{ASIDE}</p></div></div></form>',
-        f'<ARTICLE><h1 title="a > b">Fl<b>ood</h1><script>"</p><p>no"</script><!-- <p>no --><p>{FIRST}<svg><path d="1"/>'
-        f'<text>no</text></svg></p><p hidden>no</p><p>\n Wet&#46;<button>Share</button><p>{SECOND}<form>{ASIDE}</form>',
-    ],
-)
+        f'<li>{SECOND}</ul></div><div class="sidebar"><p>{ASIDE}</p></div></div></form>'
+    ),
+    "sloppy": (
+        f'<ARTICLE><h1 title="a > b">Fl<b>ood</h1><script>"</p><p>no"</script><!-- <p>no --><p>{FIRST}'
+        '<svg><path d="1"/><text>no</text></svg></p><p hidden>no</p><p>\n Wet&#46;<button>Share</button>'
+        f"<p>{SECOND}<form>{ASIDE}</form>"
+    ),
+}
+
+
+@pytest.mark.parametrize("page", LAYOUTS.values(), ids=LAYOUTS)
 def test_articles_are_found_in_different_layouts(extractor, page):
     assert extractor.main_text(page) == f"Flood\n{FIRST}\nWet.\n{SECOND}"
 
@@ -65,11 +79,19 @@ def test_articles_are_found_in_different_layouts(extractor, page):
 def test_neighbours_keep_a_block_that_would_fall_on_its_own():
     short = '<li>See <a href="/map">map</a></li>'
     assert MainTextExtractor().main_text(f"<div>{short}</div>") == ""
-    assert MainTextExtractor().main_text(f"<div><p>{FIRST}</p>{short}<p>{SECOND}</p></div>") == f"{FIRST}\nSee map\n{SECOND}"
+    assert MainTextExtractor().main_text(
+        f"<div><p>{FIRST}</p>{short}<p>{SECOND}</p></div>"
+    ) == f"{FIRST}\nSee map\n{SECOND}"
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<a href=", "</a>", "<li>", "<svg>", "</div>", "<", ">", '"', "&#", "x ", "<!--"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            ["<p>", "</p>", "<a href=", "</a>", "<li>", "<svg>", "</div>", "<", ">", '"', "&#", "x ", "<!--"]
+        )
+    )
+)
 def test_any_markup_gives_clean_lines(pieces):
     text = MainTextExtractor().main_text("<article>" + "".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -77,9 +99,18 @@ def test_any_markup_gives_clean_lines(pieces):
 
 def test_odd_rows(spark):
     deep = "<article>" + "<div>a &amp; b" * 20_000 + "</b></span>" * 20_000
-    rows = [(1, None, None), (2, "u", ""), (3, "u", MENU), (4, "u", deep), (None, "u", f"<p>{FIRST}"), (None, "u", f"<p>{FIRST}")]
+    rows = [
+        (1, None, None),
+        (2, "u", ""),
+        (3, "u", MENU),
+        (4, "u", deep),
+        (None, "u", f"<p>{FIRST}"),
+        (None, "u", f"<p>{FIRST}"),
+    ]
     rows.append((5, "u", f"<article>&#{'9' * 5000};</article>"))
-    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr("*", "1 AS text", "2 AS look")
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").selectExpr(
+        "*", "1 AS text", "2 AS look"
+    )
     found = MainTextExtractor.fit(pages).extract(pages).collect()
     assert [row.text for row in found] == ["", "", "", "\n".join(["a & b"] * 20_000), FIRST, FIRST, "�"]
     assert MainTextExtractor.fit(pages.limit(0)).extract(pages.limit(0)).collect() == []

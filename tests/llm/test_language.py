@@ -14,7 +14,9 @@ OTHER_SYLLABLES = "жи ст ор ва ны ке".split()
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     network = ByteNetwork(NetworkShape(window=12, embedding=3, widths=(1, 3), filters=4), 3, random)
-    network.weights = [layer + random.normal(size=layer.shape) * (layer.ndim == 1 or not layer.any()) for layer in network.weights]
+    network.weights = [
+        layer + random.normal(size=layer.shape) * (layer.ndim == 1 or not layer.any()) for layer in network.weights
+    ]
     windows, labels = random.integers(0, 5, (6, 12)).astype(np.uint8), random.integers(0, 3, 6)
 
     def loss():
@@ -38,7 +40,9 @@ def test_whole_texts_decide_and_odd_rows_get_an_answer(spark):
     texts = {key: prose(key, 60, OTHER_SYLLABLES) if key % 3 == 1 else prose(key, 60) for key in range(60)} | {60: None}
     identifier = LanguageIdentifier.fit(documents(spark, texts, lambda key: ["aa", "bb", None][key % 3]), steps=100)
     mostly_other = f"{prose(1, 2000)} {prose(2, 100_000, OTHER_SYLLABLES)}"
-    rows = [(1, None), (2, ""), (3, "12 + 3 … ٣"), (4, mostly_other), (5, "bakomi rute"), (5, "bakomi rute"), (None, "стор")]
+    rows = [
+        (1, None), (2, ""), (3, "12 + 3 … ٣"), (4, mostly_other), (5, "bakomi rute"), (5, "bakomi rute"), (None, "стор")
+    ]
     found = identifier.predict(documents(spark, rows, lang="misleading")).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "bb", "aa", "aa", "bb"]
     assert [row.score for row in found[:3]] == [0, 0, 0] and 0.9 < found[3].score < 1

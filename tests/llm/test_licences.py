@@ -29,12 +29,16 @@ UNSEEN = {
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    return train_classifier(documents(spark, {key: prose(key, 30, ["the ", "of ", "and ", "ko", "mi"]) for key in range(200)}))
+    return train_classifier(
+        documents(spark, {key: prose(key, 30, ["the ", "of ", "and ", "ko", "mi"]) for key in range(200)})
+    )
 
 
 def test_job_finds_the_licence_lines_with_built_in_functions_and_no_shuffle(spark, corpus, corpus_texts, capsys):
     scanned = jobs.licence_scan(spark, corpus)
-    expected = {key: sorted(family for line, family in LINES.items() if line in text) for key, text in corpus_texts.items()}
+    expected = {
+        key: sorted(family for line, family in LINES.items() if line in text) for key, text in corpus_texts.items()
+    }
     assert by_id(scanned, "families") == expected and any(expected.values())
     scanned.explain()
     plan = capsys.readouterr().out
@@ -54,7 +58,14 @@ def test_a_prediction_needs_a_template_to_confirm_it(spark, classifier):
 
 def test_odd_rows_and_empty_tables(spark, classifier):
     several = "Released under the MIT License.\nAll rights reserved.\nReleased under the MIT License."
-    rows = [(1, None), (2, ""), (3, "\n\n?"), (4, f"{prose(1, 100_000)} under the MIT License"), (None, several), (None, several)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "\n\n?"),
+        (4, f"{prose(1, 100_000)} under the MIT License"),
+        (None, several),
+        (None, several),
+    ]
     found = scan_licences(documents(spark, rows), classifier).collect()
     assert [row.families for row in found] == [[], [], [], ["MIT"], ["MIT", "proprietary"], ["MIT", "proprietary"]]
     assert [finding.paragraph_no for finding in found[-1].findings] == [0, 1, 2] and found[0].licence == "unknown"

@@ -50,7 +50,9 @@ def test_a_target_out_of_reach_takes_everything_and_shows_in_the_marginals(profi
 
 def test_job_flattens_the_languages(spark, corpus, corpus_texts):
     rows, available, expected = jobs.mix_sources(spark, corpus).collect(), Counter(), Counter()
-    assert {row.doc_id: row.n_tokens for row in rows} == {key: len(plain.words_of(text)) for key, text in corpus_texts.items()}
+    assert {row.doc_id: row.n_tokens for row in rows} == {
+        key: len(plain.words_of(text)) for key, text in corpus_texts.items()
+    }
     for row in rows:
         available[row.lang] += row.n_tokens
         expected[row.lang] += row.n_tokens * row.probability

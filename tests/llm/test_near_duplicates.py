@@ -59,11 +59,15 @@ def test_a_loose_family_is_linked_completely_through_small_tiles_and_cells(spark
 def test_odd_rows_and_ties(spark):
     long, words = prose(2, 200_000), [f"w{number}" for number in range(15)]
     texts = {1: None, 2: "", 3: " \n", 4: "One", 5: " one ", 6: "É", 7: "é", 8: "one two", 9: long, 10: f"{long} more"}
-    texts |= {11: " ".join(words[:12]), 12: " ".join(words[:14]), 13: " ".join(words[:10]), 14: "la " * 50, 15: "la " * 5}
+    texts |= {
+        11: " ".join(words[:12]), 12: " ".join(words[:14]), 13: " ".join(words[:10]), 14: "la " * 50, 15: "la " * 5
+    }
     found = find_near_copies(documents(spark, [*texts.items(), (4, "One"), (None, "one")]))
     expected = plain.near_copies(texts, 5)
     assert expected[12] == (10, 11) and expected[13] == (6, 13)
-    assert by_id(found, "n_shingles", "component_id", "kept") == {key: (*row, row[1] == key) for key, row in expected.items()}
+    assert by_id(found, "n_shingles", "component_id", "kept") == {
+        key: (*row, row[1] == key) for key, row in expected.items()
+    }
 
 
 def test_empty_table(spark):

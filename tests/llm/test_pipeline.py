@@ -19,7 +19,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_has_kept(spark, tmp_pat
     assert set(distinct) == set(judged) - {1}
     assert set(dissimilar) == set(distinct) - {105}
     assert mixed and mixed.items() < dissimilar.items()
-    assert by_id(tokens, "decoded_sha256") == {key: hashlib.sha256(text.encode()).hexdigest() for key, text in mixed.items()}
+    assert by_id(tokens, "decoded_sha256") == {
+        key: hashlib.sha256(text.encode()).hexdigest() for key, text in mixed.items()
+    }
 
 
 def test_empty_table(spark, tmp_path):

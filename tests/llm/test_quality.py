@@ -12,9 +12,13 @@ from tests.llm.making import by_id, documents, prose
 
 def test_job_measures_every_text_keeps_good_ones_and_rejects_most_junk(spark, corpus, corpus_texts, corpus_labels):
     judged = by_id(jobs.quality_rules(spark, corpus), *BASE_COLUMNS, "base_failed", "kept")
-    assert {key: row[:-1] for key, row in judged.items()} == {key: plain.base_measures(text) for key, text in corpus_texts.items()}
+    assert {key: row[:-1] for key, row in judged.items()} == {
+        key: plain.base_measures(text) for key, text in corpus_texts.items()
+    }
     assert not any(failed and kept for *_, failed, kept in judged.values())
-    good, junk = ([judged[key] for key, label in corpus_labels.items() if label["quality"] == quality] for quality in (1, 0))
+    good, junk = (
+        [judged[key] for key, label in corpus_labels.items() if label["quality"] == quality] for quality in (1, 0)
+    )
     assert sum(failed or kept for *_, failed, kept in good) >= 0.99 * len(good)
     assert sum(kept for *_, kept in junk) <= 0.3 * len(junk)
 
@@ -35,7 +39,9 @@ def test_perplexities_follow_the_textbook_however_little_is_broadcast(spark, con
     found = by_id(judge_quality(documents(spark, asked, lambda key: language(key % 3)), model=model), "perplexity")
     models = [plain.KneserNey(list(seen.values())[number::3], order) for number in range(3)]
     per_letter = {key: len(text.encode()) / len(text.replace(" ", "").encode()) for key, text in asked.items()}
-    assert found == pytest.approx({key: models[key % 3].perplexity(asked[key]) ** per_letter[key] for key in asked}, rel=1e-4)
+    assert found == pytest.approx(
+        {key: models[key % 3].perplexity(asked[key]) ** per_letter[key] for key in asked}, rel=1e-4
+    )
 
 
 def test_both_ends_of_the_band_and_odd_rows(spark):
@@ -43,8 +49,12 @@ def test_both_ends_of_the_band_and_odd_rows(spark):
     garbled = " ".join(random.Random(number).randbytes(4).hex() for number in range(80))
     spam = " ".join("z" * length for length in range(5, 60))
     odd = {1: None, 2: "", 3: garbled, 4: spam, 5: prose(5, 100_000), 6: "a #\n \n \na #\né<", 7: "go on " * 20}
-    odd[8] = " ".join(word + random.Random(place).choice("#$%&*") * 3 for place, word in enumerate(prose(8, 150).split()))
-    rows = [*odd.items(), *((key, prose(key, 150)) for key in range(10, 70)), (10, prose(10, 150)), (None, prose(8, 150))]
+    odd[8] = " ".join(
+        word + random.Random(place).choice("#$%&*") * 3 for place, word in enumerate(prose(8, 150).split())
+    )
+    rows = [
+        *odd.items(), *((key, prose(key, 150)) for key in range(10, 70)), (10, prose(10, 150)), (None, prose(8, 150))
+    ]
     judged = judge_quality(documents(spark, rows)).collect()
     assert len(judged) == len(rows)
     assert all(tuple(row[1:7]) == plain.base_measures(odd[row.doc_id]) for row in judged if row.doc_id in odd)

@@ -42,7 +42,9 @@ def test_chance_repeats_across_small_blocks_and_flushes(spark, cramped, monkeypa
 def test_a_passage_is_found_although_its_parts_occur_earlier_in_its_first_document(spark):
     passage = [f"w{number}" for number in range(13)]
     first = " ".join([*passage[:12], "x", *passage[1:], prose(1, 600), *passage])
-    assert by_id(remove_repeated_passages(documents(spark, {1: first, 2: " ".join(passage)})), "n_removed") == {1: 0, 2: 13}
+    assert by_id(
+        remove_repeated_passages(documents(spark, {1: first, 2: " ".join(passage)})), "n_removed"
+    ) == {1: 0, 2: 13}
 
 
 def test_odd_rows_and_layout(spark):

@@ -34,7 +34,9 @@ def test_a_hot_key_is_salted_over_several_tasks_and_loses_no_row(spark, cramped,
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id) AS key")
     table = pin(spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value"))
-    joined = joins.attach_skewed(rows, table, "key", how="left").selectExpr("*", "spark_partition_id() AS task").collect()
+    joined = joins.attach_skewed(rows, table, "key", how="left").selectExpr(
+        "*", "spark_partition_id() AS task"
+    ).collect()
     assert sorted(row.id for row in joined) == list(range(3000))
     assert all(row.value == (None if row.key % 2 else -row.key) for row in joined)
     assert len({row.task for row in joined if row.key == 0}) > 4

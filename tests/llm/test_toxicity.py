@@ -52,12 +52,21 @@ def test_insults_are_learned_with_their_inflections_but_not_the_words_of_a_copie
     labels = [(key, int("blorgax" in text)) for key, text in texts.items()] + [(0, 0), (50, None), (None, 1), (999, 1)]
     model = ToxicityModel.fit(documents(spark, texts), spark.createDataFrame(labels, "doc_id bigint, toxic int"))
     asked = {1: f"{prose(1, 40)} Blorgaxes, blorgax!", 2: f"{prose(2, 40)} rare1 rare2 rare3"}
-    assert by_id(model.score(documents(spark, asked)), "score") == {1: pytest.approx(1, abs=0.4), 2: pytest.approx(0, abs=0.1)}
+    assert by_id(model.score(documents(spark, asked)), "score") == {
+        1: pytest.approx(1, abs=0.4), 2: pytest.approx(0, abs=0.1)
+    }
 
 
 def test_odd_rows_and_empty_tables(spark):
     model = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], "doc_id bigint, toxic int"))
-    rows = [(1, None), (2, ""), (3, "' … ©"), (4, f"{prose(1, 100_000)}. You idiot, you moron"), (None, "fool"), (None, "fool")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "' … ©"),
+        (4, f"{prose(1, 100_000)}. You idiot, you moron"),
+        (None, "fool"),
+        (None, "fool"),
+    ]
     found = model.score(documents(spark, rows)).collect()
     assert [len(row.clauses) for row in found] == [0, 0, 0, 1, 1, 1] and found[4] == found[5]
     assert 0 < found[0].score == found[1].score < 0.1 and found[3].score > 0.5
