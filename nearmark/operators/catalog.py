@@ -68,7 +68,8 @@ def look_up(store: FileStore, listed: DataFrame) -> Pinned:
     layout = f"IF(role = 'gt', {ground_truth_layout('file_path')}, {BY_EXTENSION})"
     files = describe(wanted.frame.join(store.files().hint("merge"), "file_path", "left"), layout)
     shape = "any_value(struct(file_path, layout, dim, n_rows, problem))"
-    return pin(aggregate(files, ["dataset"], **{role: f"{shape} FILTER (WHERE role = '{role}' AND file_bytes >= 0)" for role in ROLES}))
+    roles = {role: f"{shape} FILTER (WHERE role = '{role}' AND file_bytes IS NOT NULL)" for role in ROLES}
+    return pin(aggregate(files, ["dataset"], **roles))
 
 
 def listed_files(listed: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def _plan_children(base: DataFrame, queries: DataFrame, cell_rows: int) -> Pinne
     )
     # Beyond about the root of the number of queries, assigning rows to cells costs more than it saves.
     limits = f"n_base DIV {cell_rows}, floor(2 * sqrt(n_query)), {MOST_CHILDREN}, {SAMPLE_BYTES} DIV child_bytes"
-    return pin(with_columns(sizes, children=f"greatest(1, least({limits}))"), sample_bytes="sum(children * child_bytes)")
+    plans = with_columns(sizes, children=f"greatest(1, least({limits}))")
+    return pin(plans, sample_bytes="sum(children * child_bytes)")
 
 
 def train_routers(base: DataFrame, queries: DataFrame, cell_rows: int) -> Pinned:

@@ -34,7 +34,8 @@ def train_indexes(base: DataFrame, learn: DataFrame, cell_counts: Sequence[int])
     rows = learn.unionByName(base.join(has_learn.as_lookup(), "dataset", "left_anti"))
     codebooks = train_codebooks(pin(once(rows)).frame, list(map(str, set(cell_counts))), tolerance=TOLERANCE).frame
     counted = with_columns(codebooks, n_found=f"count(*) {over(['dataset', 'n_codes'])}")
-    return pin(counted.where("n_found = n_codes").selectExpr("dataset", "n_codes AS n_cells", "code AS cell", "centroid"))
+    complete = counted.where("n_found = n_codes")
+    return pin(complete.selectExpr("dataset", "n_codes AS n_cells", "code AS cell", "centroid"))
 
 
 class _IndexTask(BlockTask):
@@ -115,7 +116,12 @@ def _scores(base: DataFrame, queries: DataFrame, indexes: Pinned, probe_counts:
 
 
 def sweep(
-    base: DataFrame, queries: DataFrame, learn: DataFrame, cell_counts: Sequence[int], probe_counts: Sequence[int], k: int
+    base: DataFrame,
+    queries: DataFrame,
+    learn: DataFrame,
+    cell_counts: Sequence[int],
+    probe_counts: Sequence[int],
+    k: int,
 ) -> DataFrame:
     """A row for every setting of every dataset with base rows and queries: its scores, or why it is ``impossible``."""
     if min(*cell_counts, *probe_counts) < 1:
@@ -124,4 +130,5 @@ def sweep(
     datasets = base.select("dataset").distinct().join(queries.select("dataset").distinct(), "dataset")
     settings = with_columns(with_columns(datasets, n_cells=_each(cell_counts)), n_probes=_each(probe_counts))
     reasons = {"more_probes_than_cells": "n_probes > n_cells", "fewer_training_vectors_than_cells": "n_queries IS NULL"}
-    return with_columns(settings.join(scores.hint("merge"), [*INDEX, "n_probes"], "left"), impossible=first_label(reasons))
+    scored = settings.join(scores.hint("merge"), [*INDEX, "n_probes"], "left")
+    return with_columns(scored, impossible=first_label(reasons))

@@ -109,7 +109,9 @@ class Numbering:
     def _in_spans(self, rows: DataFrame, starts: DataFrame) -> DataFrame:
         return self._with_span(self.thinned(rows)).join(self._spans.as_lookup(starts), ["span", *self._keys])
 
-    def _numbered(self, rows: DataFrame, columns: list[str], name: str, *apart: str, limit: str | None = None) -> DataFrame:
+    def _numbered(
+        self, rows: DataFrame, columns: list[str], name: str, *apart: str, limit: str | None = None
+    ) -> DataFrame:
         in_span = over(["span", *self._keys, *apart], self._order)
         numbered = with_columns(
             rows,

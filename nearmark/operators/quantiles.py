@@ -115,7 +115,7 @@ class _Refinement(BlockTask):
         for division in self._divisions:
             bins = np.flatnonzero(division.counts)
             lows, percents = division.lows[bins], np.full(len(bins), division.percent, np.int32)
-            columns = {"n": division.counts[bins], "low": lows, "high": division.highs[bins], "dist": lows.view(np.float64)}
+            columns = {"n": division.counts[bins], "low": lows, "high": division.highs[bins], "dist": lows.view(float)}
             yield arrow.labelled(self._queries, ["dataset"], percent=percents, bin=bins, **columns)
 
 

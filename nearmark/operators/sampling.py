@@ -70,4 +70,5 @@ def hold_out(
     whole = Numbering(rows, keys, id_column)
     ids = whole.ids("position")
     drawn = pin(draw_ids(ids, ["total", *keys], id_column, size, seed, fewer).drop("total"))
-    return with_columns(whole.divide(rows, drawn.frame, "new_id"), role="IF(is_chosen, 'query', 'base')").drop("is_chosen")
+    sides = whole.divide(rows, drawn.frame, "new_id")
+    return with_columns(sides, role="IF(is_chosen, 'query', 'base')").drop("is_chosen")

@@ -203,7 +203,8 @@ class Build:
         """The digests of the records of holdouts, with the position that each had in its corpus."""
         sides = {"query": self._holdout.query_origins(), "base": self._holdout.base_origins()}
         origins = (
-            side.selectExpr("dataset", f"'{role}' AS role", "new_id AS vec_id", "source_id") for role, side in sides.items()
+            side.selectExpr("dataset", f"'{role}' AS role", "new_id AS vec_id", "source_id")
+            for role, side in sides.items()
         )
         traced = self.record_digests().join(DataFrame.union(*origins).hint("merge"), ["vec_id", "dataset", "role"])
         return traced.select("dataset", "role", "vec_id", "source_id", "record_md5")

@@ -60,7 +60,8 @@ def repeat_published_draw(
     Queries are drawn as NumPy's seeded generator draws them, afresh for each dataset. Writes the query and base
     files without searching, and returns every record's new id, position in the corpus and digest as read back.
     """
-    return _build(spark, tables, output, {"seed": seed, "sampler": "numpy"}, flow="corpus").write_vectors().traced_records()
+    build = _build(spark, tables, output, {"seed": seed, "sampler": "numpy"}, flow="corpus")
+    return build.write_vectors().traced_records()
 
 
 def build_from_headed_text(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:

@@ -99,8 +99,9 @@ def join_shard_files(spark: SparkSession, tables: str, output: str | None = None
     """
     folder, name = output_folder(spark, output, "joined"), f"concat({safe_name('folder')}, '.', layout)"
     slabs, rejected = shard_collections(spark, tables, folder)
-    withdraw(with_columns(rejected.selectExpr("folder", f"explode(array{VECTOR_LAYOUTS}) AS layout"), file_path=name), folder)
-    placed = slabs.selectExpr("folder", f"{name} AS file_path", "layout", "dim", "first_id + first_row AS first_row", "data")
+    in_any_layout = rejected.selectExpr("folder", f"explode(array{VECTOR_LAYOUTS}) AS layout")
+    withdraw(with_columns(in_any_layout, file_path=name), folder)
+    placed = with_columns(slabs, file_path=name, first_row="first_id + first_row").drop("first_id", "n_rows")
     records = split_records(read_back(write_or_report(mend_headers(placed), folder, PLAIN), folder), ["folder"])
     return records.selectExpr(
         "folder", "vec_id AS record_no", "vec_id * length(record) AS byte_offset", "md5(record) AS record_md5"

@@ -33,7 +33,11 @@ def _verified(store: FileStore, root: str = DATASETS) -> DataFrame:
 
 
 def validate(
-    store: FileStore, folder: Folder, root: str = "", listed: DataFrame | None = None, sample: audit.Sample | None = None
+    store: FileStore,
+    folder: Folder,
+    root: str = "",
+    listed: DataFrame | None = None,
+    sample: audit.Sample | None = None,
 ) -> Pinned:
     """Check every dataset under ``root``, or the ``listed`` ones; see :func:`~nearmark.operators.catalog.look_up`.
 
@@ -46,7 +50,8 @@ def validate(
     verdict = pin(checked.drop(*catalog.ROLES), **catalog.SUMMARY)
     summary = verdict.measures
     report(verdict.frame.where("status != 'OK'"), folder, "datasets_with_findings")
-    report(checked.sparkSession.createDataFrame(pa.Table.from_pylist([summary])), folder, "validation_summary", logging.DEBUG)
+    summary_row = checked.sparkSession.createDataFrame(pa.Table.from_pylist([summary]))
+    report(summary_row, folder, "validation_summary", logging.DEBUG)
     level, outcome = (logging.INFO, "passed") if summary["passed"] else (logging.WARNING, "failed")
     log.log(level, "validation %s: %d of %d datasets have errors", outcome, summary["n_fail"], summary["n_datasets"])
     return verdict

@@ -203,7 +203,8 @@ def try_write_files(slabs: DataFrame, folder: Folder, form: str | None = None) -
     slab_labels = [name for name in slabs.columns if name not in ("data", "shard")]
     file_labels = [name for name in slab_labels if name not in ("first_row", "n_rows")]
     writer, written = _writer(slabs.sparkSession, folder, form), None
-    receipts = writer.prepare(slabs).mapInArrow(partial(writer.stage, slab_labels), schema_with(slabs, slab_labels, RECEIPT))
+    stage = partial(writer.stage, slab_labels)
+    receipts = writer.prepare(slabs).mapInArrow(stage, schema_with(slabs, slab_labels, RECEIPT))
     try:
         verdicts = _verdicts(receipts, file_labels)
         written = pin(

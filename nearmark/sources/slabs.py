@@ -131,7 +131,8 @@ def mend_headers(slabs: DataFrame) -> DataFrame:
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in SlabRows.of(batches):
-            yield arrow.extended(rows.slabs, labels, data=arrow.to_binary(rows.mended(), rows.counts * rows.records.shape[1]))
+            data = arrow.to_binary(rows.mended(), rows.counts * rows.records.shape[1])
+            yield arrow.extended(rows.slabs, labels, data=data)
 
     labels = slabs.drop("data").columns
     return slabs.mapInArrow(task, schema_with(slabs, labels, "data binary"))

@@ -120,7 +120,8 @@ class VectorFile:
 
     def _shards(self, generation: str) -> list[FileInfo]:
         entries = self.fs.get_file_info(FileSelector(posixpath.join(self.path, generation), allow_not_found=True))
-        return sorted((entry for entry in entries if SHARD_NAME.fullmatch(entry.base_name)), key=lambda shard: shard.path)
+        shards = (entry for entry in entries if SHARD_NAME.fullmatch(entry.base_name))
+        return sorted(shards, key=lambda shard: shard.path)
 
     def parts(self) -> list[FileInfo]:
         """The physical files that hold the bytes, in order."""

@@ -36,7 +36,8 @@ def maintain_ground_truth(arrivals: DataFrame, queries: search.Queries, table: V
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored = table.read()
-        changed = queries.nearest(batch, stored).join(stored.hint("merge"), [*search.QUERY, "neighbor_ids"], "left_anti")
+        merged = queries.nearest(batch, stored)
+        changed = merged.join(stored.hint("merge"), [*search.QUERY, "neighbor_ids"], "left_anti")
         table.upsert(changed, batch_id)
 
     return arrivals.writeStream.foreachBatch(merge)
@@ -60,7 +61,7 @@ def _merged(reports: DataFrame, k: int) -> DataFrame:
     best = neighbor_lists.best_hits(reports.selectExpr(*query, "inline(hits)"), k)
     lists = aggregate(best, query, hits="sort_array(collect_list(struct(dist, neighbor_id)))")
     heard = reports.selectExpr(*query, "explode(shards) AS shard", "last_finished_at")
-    progress = aggregate(heard, query, shards="sort_array(collect_set(shard))", last_finished_at="max(last_finished_at)")
+    progress = aggregate(heard, query, shards="collect_set(shard)", last_finished_at="max(last_finished_at)")
     return progress.join(lists.hint("merge"), query, "left").selectExpr(
         *query, "coalesce(hits, array()) AS hits", "shards", "last_finished_at"
     )
@@ -70,7 +71,10 @@ def maintain_merged_hits(reports: DataFrame, table: VersionedTable, k: int = DEF
     """Merge shard reports into ``table``. A query's row also lists its shards, so the stream has no state."""
     query = neighbor_lists.QUERY
     hits = reports.selectExpr(
-        *query, f"{neighbor_lists.GLOBAL_HITS} AS hits", "array(shard_offset) AS shards", "finished_at AS last_finished_at"
+        *query,
+        f"{neighbor_lists.GLOBAL_HITS} AS hits",
+        "array(shard_offset) AS shards",
+        "finished_at AS last_finished_at",
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:

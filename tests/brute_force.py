@@ -212,10 +212,14 @@ class Tables:
         for name, recipe in self.recipes.items():
             rows, layout = self.matrix(recipe["base_path"]), extension(recipe["base_path"])
             size = 1000 if recipe["num_queries"] is None else recipe["num_queries"]
-            if recipe["flow"] == "corpus" and layout in ("fvecs", "bvecs") and rows is not None and 0 < size < len(rows):
+            if recipe["flow"] == "corpus" and layout in (
+                "fvecs", "bvecs"
+            ) and rows is not None and 0 < size < len(rows):
                 held = set(np.random.default_rng(42).choice(len(rows), size, replace=False).tolist())
                 for role, ids in (("query", held), ("base", set(range(len(rows))) - held)):
-                    result += [(name, role, new, old, md5(record(rows[old], layout))) for new, old in enumerate(sorted(ids))]
+                    result += [
+                        (name, role, new, old, md5(record(rows[old], layout))) for new, old in enumerate(sorted(ids))
+                    ]
         return result
 
     def verify_catalog(self):
@@ -226,7 +230,9 @@ class Tables:
         there = {role: recipe[f"{role}_path"] in self.listing for role in ("base", "query", "gt")}
         base, query = self.matrix(recipe["base_path"]), self.matrix(recipe["query_path"])
         truth = self.matrix(recipe["gt_path"], "ivecs" if extension(recipe["gt_path"]) == "ivecs" else "ibin")
-        (n_base, dim), (n_query, query_dim), (n_lists, depth) = (getattr(rows, "shape", (None, None)) for rows in (base, query, truth))
+        (n_base, dim), (n_query, query_dim), (n_lists, depth) = (
+            getattr(rows, "shape", (None, None)) for rows in (base, query, truth)
+        )
         checks = {
             "base_missing": not there["base"],
             **{f"{role}_corrupt": there[role] and rows is None for role, rows in zip(there, (base, query, truth))},
@@ -489,5 +495,7 @@ class Tables:
                     for metric in ("l2", "ip", "cosine")
                 }
                 best = [metric for metric, share in shares.items() if 0.9 <= share == max(shares.values())]
-                result += [(name, metric, len(asked), shares[metric], metric in best, [*best, "none"][0]) for metric in shares]
+                result += [
+                    (name, metric, len(asked), shares[metric], metric in best, [*best, "none"][0]) for metric in shares
+                ]
         return result

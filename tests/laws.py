@@ -153,8 +153,12 @@ def fit_pca(tables, rows):
 
 def index_parameter_sweep(tables, rows):
     bases, queries = tables.usable("base"), tables.usable("query")
-    training = {name: len(np.unique(points + 0, axis=0)) for name, (_, points) in (bases | tables.usable("learn")).items()}
-    assert sorted(row[:3] for row in rows) == sorted(product(set(bases) & set(queries), (1, 4, 16, 64, 256), (1, 2, 4, 8, 16, 32)))
+    training = {
+        name: len(np.unique(points + 0, axis=0)) for name, (_, points) in (bases | tables.usable("learn")).items()
+    }
+    assert sorted(row[:3] for row in rows) == sorted(
+        product(set(bases) & set(queries), (1, 4, 16, 64, 256), (1, 2, 4, 8, 16, 32))
+    )
     for name, n_cells, n_probes, *scores, impossible in rows:
         assert (None in scores) == bool(impossible) == (not n_probes <= n_cells <= training[name])
     for (name, n_cells), settings in _grouped([row[:-1] for row in rows if not row[-1]], 2).items():

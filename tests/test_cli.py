@@ -79,6 +79,8 @@ def test_verify_takes_a_catalog_and_saves_every_row(spark, tmp_path):
     put(tmp_path / "sets/vectors.fbin", file_bytes(POINTS, "fbin"))
     put(tmp_path / "sets/idx", file_bytes([[39]] * 40, "ibin"))
     paths = {"base_path": "vectors.fbin", "query_path": "vectors.fbin", "gt_path": "idx"}
-    catalog = put(tmp_path / "catalog.jsonl", "\n".join(json.dumps({"dataset": f"d{n}", **paths}) for n in range(250)).encode())
+    catalog = put(
+        tmp_path / "catalog.jsonl", "\n".join(json.dumps({"dataset": f"d{n}", **paths}) for n in range(250)).encode()
+    )
     assert run("verify", tmp_path / "sets", "--catalog", catalog, "--save", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).where("status = 'OK' AND n_base = 40").count() == 250

@@ -28,4 +28,6 @@ def test_codes_that_the_seeds_cannot_fill_go_to_rare_pieces(spark, tmp_path):
 def test_a_codebook_that_has_not_settled_is_marked_and_does_not_stop_the_others(spark):
     slow = vectors(spark, "learn", np.random.default_rng(12).normal(size=(500, 3)), "slow")
     codebooks = train_codebooks(slow.union(vectors(spark, "learn", [[1], [2]], "quick")), ["8"], most_iterations=2)
-    assert sorted(rows_of(codebooks.frame.groupBy("dataset", "settled").count())) == [("quick", True, 2), ("slow", False, 8)]
+    assert sorted(rows_of(codebooks.frame.groupBy("dataset", "settled").count())) == [
+        ("quick", True, 2), ("slow", False, 8)
+    ]

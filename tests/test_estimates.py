@@ -18,8 +18,12 @@ def test_quantiles_of_tied_and_of_concentrated_distances(spark, tmp_path):
         "lattice": (10000 + random.integers(0, 3, (1500, 5)) / 8, np.full((4, 5), 10000.125)),
         "zeros": (np.zeros((600, 5)), np.zeros((2, 5))),
     }
-    base, queries = ([(name, *row) for name, sides in sets.items() for row in enumerate(sides[side].tolist())] for side in (0, 1))
-    tables = write_tables(tmp_path, vector_sets=[(name, 5, "float32") for name in sets], base_vectors=base, query_vectors=queries)
+    base, queries = (
+        [(name, *row) for name, sides in sets.items() for row in enumerate(sides[side].tolist())] for side in (0, 1)
+    )
+    tables = write_tables(
+        tmp_path, vector_sets=[(name, 5, "float32") for name in sets], base_vectors=base, query_vectors=queries
+    )
     laws.distance_quantiles(Tables(tables), rows_of(profiles.distance_quantiles(spark, tables)))
 
 
@@ -28,7 +32,9 @@ def test_stored_lists_get_their_metric_or_none(spark, tmp_path):
     points = (random.normal(size=(330, 6)) * random.uniform(0.1, 5, (330, 1))).astype(np.float32)
     unit = (points / np.linalg.norm(points, axis=1)[:, None]).astype(np.float32)
     contents = {}
-    for name, (rows, metric) in {"product": (points, "ip"), "unit": (unit, "cosine"), "arbitrary": (points, None)}.items():
+    for name, (rows, metric) in {
+        "product": (points, "ip"), "unit": (unit, "cosine"), "arbitrary": (points, None)
+    }.items():
         truth = [sorted(best_rows(rows[30:], query, 5, metric)) if metric else range(5) for query in rows[:30]]
         parts = {"base.fvecs": rows[30:], "query.fvecs": rows[:30], "groundtruth.ivecs": truth}
         contents |= {f"datasets/{name}/x_{ending}": file_bytes(part, ending[-5:]) for ending, part in parts.items()}

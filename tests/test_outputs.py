@@ -209,9 +209,13 @@ def test_quantizer_saves_its_codebook_and_every_vectors_cell(spark, tmp_path):
 
 
 def test_a_late_old_row_is_found_as_by_a_fresh_search(spark, tmp_path):
-    early, output = collection_tables(tmp_path / "early", POINTS + [[place, 0, 0] for place in range(30)]), tmp_path / "out"
+    early, output = collection_tables(
+        tmp_path / "early", POINTS + [[place, 0, 0] for place in range(30)]
+    ), tmp_path / "out"
     ground_truth.extend_ground_truth(spark, early, output)
-    late = write_tables(tmp_path / "late", on_top_of=tmp_path / "early", base_vectors=[("toy", 1, POINTS[0].tolist(), NOON)])
+    late = write_tables(
+        tmp_path / "late", on_top_of=tmp_path / "early", base_vectors=[("toy", 1, POINTS[0].tolist(), NOON)]
+    )
     extended = rows_of(ground_truth.extend_ground_truth(spark, late, output))
     assert ("toy", 0, 2, 1, 0, 2) in extended
     assert_same_rows(extended, ground_truth.extend_ground_truth(spark, late))
@@ -244,7 +248,10 @@ def test_sources_that_have_gone_bad_leave_no_earlier_conversion_or_build(spark,
 
 def test_joined_shards_are_one_plain_file_with_mended_headers_until_one_is_rejected(spark, tmp_path, configure):
     configure({FORM_SETTING: "shards", SHARD_SIZE_SETTING: 6})
-    shards = {"shards/toy/10.bvecs": bytes.fromhex("02000000 0102 63000000 0304"), "shards/toy/2.BVECS": bytes.fromhex("02000000 0506")}
+    shards = {
+        "shards/toy/10.bvecs": bytes.fromhex("02000000 0102 63000000 0304"),
+        "shards/toy/2.BVECS": bytes.fromhex("02000000 0506"),
+    }
     conversions.join_shard_files(spark, write_tables(tmp_path / "good", **stored(shards)), tmp_path / "out")
     assert (tmp_path / "out/toy.bvecs").read_bytes() == bytes.fromhex("02000000 0102 02000000 0304 02000000 0506")
     mixed = stored({**shards, "shards/toy/3.fvecs": file_bytes([[1, 2]], "fvecs")})
@@ -256,10 +263,18 @@ def test_joined_shards_are_one_plain_file_with_mended_headers_until_one_is_rejec
 def test_published_draws_match_known_ones_and_follow_the_seed(spark, tmp_path):
     sizes = {"small": (10, 3), "large": (10_001, 201)}
     sources = stored({f"{name}.bvecs": file_bytes([[7]] * n, "bvecs") for name, (n, _) in sizes.items()}, sizes=[5000])
-    recipes = [{"dataset": name, "flow": "corpus", "base_path": f"{name}.bvecs", "num_queries": m} for name, (_, m) in sizes.items()]
+    recipes = [
+        {"dataset": name, "flow": "corpus", "base_path": f"{name}.bvecs", "num_queries": m}
+        for name, (_, m) in sizes.items()
+    ]
     tables = write_tables(tmp_path, recipes=recipes, **sources)
     first, second = (
-        [row[3] for row in sorted(rows_of(builds.repeat_published_draw(spark, tables, seed=seed).where("role = 'query' AND vec_id < 3")))]
+        [
+            row[3]
+            for row in sorted(
+                rows_of(builds.repeat_published_draw(spark, tables, seed=seed).where("role = 'query' AND vec_id < 3"))
+            )
+        ]
         for seed in (42, 43)
     )
     assert first == [72, 223, 303, 0, 6, 9] != second
@@ -267,7 +282,9 @@ def test_published_draws_match_known_ones_and_follow_the_seed(spark, tmp_path):
 
 def test_ids_beyond_int32_cost_only_the_ground_truth_file(spark, tmp_path, monkeypatch):
     positions = SlabRows.positions
-    monkeypatch.setattr(SlabRows, "positions", lambda rows: positions(rows) + (rows.layout.element_type == "uint8") * 2**31)
+    monkeypatch.setattr(
+        SlabRows, "positions", lambda rows: positions(rows) + (rows.layout.element_type == "uint8") * 2**31
+    )
     found = builds.build_from_split(spark, build_tables(tmp_path / "tables"), tmp_path / "out", k=2)
     assert [row.neighbor_id >= 2**31 for row in found.collect()] == [True] * 4
     assert rows_of(read_report(spark, tmp_path / "out", "refused_files").select("dataset")) == [("pair",)]
@@ -276,7 +293,9 @@ def test_ids_beyond_int32_cost_only_the_ground_truth_file(spark, tmp_path, monke
 def test_validation_stores_its_verdict_and_can_repeat_a_published_audit(spark, tmp_path):
     line = np.arange(10)[:, None]
     parts = {"base.fvecs": line, "query.fvecs": line, "groundtruth.ivecs": np.where(np.isin(line, [0, 6, 9]), line, 0)}
-    tables = write_tables(tmp_path, **stored({f"datasets/a/a_{end}": file_bytes(rows, end[-5:]) for end, rows in parts.items()}))
+    tables = write_tables(
+        tmp_path, **stored({f"datasets/a/a_{end}": file_bytes(rows, end[-5:]) for end, rows in parts.items()})
+    )
     audited = validation.verify_datasets_audited(spark, tables, tmp_path / "out", Sample(3, sampler="numpy"))
     assert rows_of(audited) == [("a", 3, 3, "OK")]
     assert rows_of(read_report(spark, tmp_path / "out", "validation_summary")) == [(1, 1, 0, 0, True)]

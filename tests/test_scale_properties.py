@@ -92,7 +92,9 @@ def test_scratch_lies_in_the_configured_folder(spark):
 def test_an_export_shuffles_its_vectors_once(spark, tables, configure, monkeypatch, plan_of):
     configure({"spark.sql.adaptive.enabled": "false"})
     plans = []
-    monkeypatch.setattr(vector_files, "pin", lambda frame, **measures: plans.append(plan_of(frame)) or pin(frame, **measures))
+    monkeypatch.setattr(
+        vector_files, "pin", lambda frame, **measures: plans.append(plan_of(frame)) or pin(frame, **measures)
+    )
     exports.write_fvecs(spark, tables)
     assert len(re.findall(r"\) Exchange\nInput .*(?:embedding|data)#", plans[0])) == 1
 

@@ -94,7 +94,10 @@ def probed(spark, sets, k=20):
     probes = index.calibrate(queries, k, 0.9, 64).cache()
     compared = dict(rows_of(index.visits(queries, k, index.plan(probes)).groupBy("dataset").sum("n_rows")))
     lists = sorted(rows_of(index.search(queries, k, probes)))
-    return {name: ([row for row in lists if row[0] == name], compared[name] / len(b) / len(q)) for name, (b, q) in sets.items()}
+    return {
+        name: ([row for row in lists if row[0] == name], compared[name] / len(b) / len(q))
+        for name, (b, q) in sets.items()
+    }
 
 
 def test_approximate_search_is_cheap_on_clusters_reaches_its_recall_and_depends_on_its_dataset_alone(spark, configure):
