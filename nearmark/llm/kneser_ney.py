@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import accumulate
 
@@ -102,13 +102,15 @@ def _discounted(counts: DataFrame) -> DataFrame:
 
 
 def _interpolated(grams: DataFrame, order: int) -> DataFrame:
-    """Add each n-gram's full probability p, from the lowest order up. At most 256 n-grams have the same suffix."""
-    levels = [grams.where("order = 1").selectExpr("*", "share + backoff / 256 AS p")]
+    """Each n-gram's full probability p, from the lowest order up. At most 256 n-grams have the same suffix."""
+    kept = ("language", "order", "gram", "n")
+    levels = [grams.where("order = 1").selectExpr(*kept, "share + backoff / 256 AS p")]
     while len(levels) < order:
-        longer = grams.where(f"order = {len(levels) + 1}").selectExpr("*", "shiftright(gram, 8) AS suffix")
-        shorter = levels[-1].selectExpr("language", "gram AS suffix", "p AS lower").hint("merge")
-        paired = longer.join(shorter, ["language", "suffix"])
-        levels.append(paired.selectExpr(*grams.columns, "share + backoff * lower AS p"))
+        shorter = pin(levels.pop())
+        suffixes = replace(shorter, frame=shorter.frame.selectExpr("language", "gram AS suffix", "p AS lower"))
+        longer = grams.where(f"order = {len(levels) + 2}").selectExpr("*", "shiftright(gram, 8) AS suffix")
+        paired = attach(longer, suffixes, "language", "suffix")
+        levels += [shorter.frame, paired.selectExpr(*kept, "share + backoff * lower AS p")]
     return reduce(DataFrame.union, levels)
 
 
@@ -185,12 +187,11 @@ class KneserNey:
 
     def add_missed(self, scored: DataFrame) -> DataFrame:
         """Add the cost of the n-grams that :meth:`FrequentGrams.score` has missed, and drop that column."""
-        pinned = pin(scored, n_missed="sum(size(missed))")
-        if not pinned.measures["n_missed"]:
-            return pinned.frame.drop("missed")
-        rows = pinned.frame.withColumn("row_no", F.monotonically_increasing_id())
-        misses = rows.selectExpr("row_no", "posexplode(missed) AS (place, gram)")
+        rows = pin(scored.withColumn("row_no", F.monotonically_increasing_id()), n_missed="sum(size(missed))")
+        if not rows.measures["n_missed"]:
+            return rows.frame.drop("row_no", "missed")
+        misses = rows.frame.selectExpr("row_no", "posexplode(missed) AS (place, gram)")
         priced = attach_skewed(misses, pin(self.costs_of(misses)), "gram")
         extras = pin(priced.groupBy("row_no").agg(F.sum("gram_cost").alias("extra")))
-        complete = attach(rows.drop("missed"), extras, "row_no", how="left")
+        complete = attach(rows.frame.drop("missed"), extras, "row_no", how="left")
         return complete.withColumn("cost", F.expr("cost + coalesce(extra, 0)")).drop("row_no", "extra")
