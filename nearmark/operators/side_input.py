@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
 from nearmark.functions.sql import MOST_LISTED_VALUES, aggregate, one_of, with_columns
-from nearmark.runtime import Pinned, busy_task_count, pin, row_bytes, stored_bytes, task_slots
+from nearmark.runtime import TASKS_PER_SLOT, Pinned, busy_task_count, pin, row_bytes, stored_bytes, task_slots
 
 BLOCK_SIZE_SETTING = "spark.nearmark.blockBytes"
 DEFAULT_BLOCK_BYTES = 48 << 20
 BUFFER_BYTES = 24 << 20
 SMALLEST_SIDE_BLOCK_ROWS = 512
-TASKS_PER_SLOT = 4
 LARGEST_TASK_BYTES = 2 << 30
 
 

@@ -19,6 +19,7 @@ BROADCAST_LIMIT_SETTING = "spark.nearmark.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 TASK_BYTES = 64 << 20
 SMALLEST_TASK_BYTES = 1 << 20
+TASKS_PER_SLOT = 4
 # Spark reports an unknown size as a huge one.
 IMPLAUSIBLE_BYTES = 1 << 56
 
@@ -142,7 +143,8 @@ class Pinned:
 def pin(frame: DataFrame, **measures: str) -> Pinned:
     """Checkpoint ``frame`` in the shared folder, taking its size and SQL aggregates in that pass.
 
-    An aggregate that has no value, like the sum of no rows, counts as 0.
+    An aggregate that has no value, like the sum of no rows, counts as 0. Many tiny partitions
+    are read back as a few.
     """
     shared_folder(frame.sparkSession)
     aggregates = {"rows": "count(*)", "nbytes": f"sum({row_bytes(frame)})", **measures}
@@ -150,4 +152,5 @@ def pin(frame: DataFrame, **measures: str) -> Pinned:
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
     saved = frame.observe(observation, *columns).checkpoint()
     found = {name: 0 if value is None else value for name, value in observation.get.items()}
-    return Pinned(saved, found.pop("rows"), found.pop("nbytes"), found, measures)
+    tasks = TASKS_PER_SLOT * busy_task_count(frame.sparkSession, found["nbytes"])
+    return Pinned(saved.coalesce(tasks), found.pop("rows"), found.pop("nbytes"), found, measures)
