@@ -3,28 +3,25 @@
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearmark.functions.arrow import to_binary
+from nearmark.functions.arrow import joined_bytes, to_lists
 from nearmark.llm.corpus import valid_text
 from nearmark.llm.hashing import HashArray
 from nearmark.llm.merge_tree import NO_RANK, leaf_count, merge_in_step, merge_piece, pair_keys
-from nearmark.llm.words import chunks
+from nearmark.llm.pieces import SPLIT_PATTERN, ClassSplitter, PatternSplitter
+from nearmark.llm.words import byte_lengths, chunks
 
-# The pattern by which GPT-2 style vocabularies split a text into pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 250_000
+BYTES_PER_CALL = 2 << 20
+REMEMBERED_PIECES = 300_000
 FEWEST_PIECES_IN_STEP = 32
 LEAVES_IN_STEP = 1 << 15
 LISTS_PER_DECODE = 256
@@ -54,24 +51,29 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = ranks = dict(vocabulary.ranks)
-        self._pattern = regex.compile(vocabulary.pattern)
+        self._splitter = ClassSplitter() if vocabulary.pattern == SPLIT_PATTERN else PatternSplitter(vocabulary.pattern)
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)])
         splits = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
         pairs = [(ranks[left], ranks[right], rank) for left, right, rank in splits if left in ranks and right in ranks]
         lefts, rights, merged = np.array(pairs, np.int64).reshape(-1, 3).T
         self._pair_ranks = HashArray(pair_keys(lefts, rights), merged, NO_RANK)
-        ids = pa.array(list(ranks.values()), pa.int64())
-        self._spellings = pa.array(list(ranks), pa.binary()).take(pc.index_in(np.arange(max(ranks.values()) + 1), ids))
-
-    def encode(self, texts: list[str], known: dict[str, bytes]) -> pa.ListArray:
-        """The ids of each text. ``known`` remembers the packed ids of recent pieces from call to call."""
-        pieces = [self._pattern.findall(text) for text in texts]
-        if len(known) > REMEMBERED_PIECES:
-            known.clear()
-        known.update(self._encode_pieces(set().union(*pieces).difference(known)))
-        packed = [b"".join(map(known.__getitem__, of_text)) for of_text in pieces]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), np.int32))
+        tokens, ids = pa.array(list(ranks), pa.binary()), np.fromiter(ranks.values(), np.int32)
+        self._whole_tokens = pa.RecordBatch.from_pydict({"piece": tokens, "ids": to_lists(ids[:, None])})
+        self._spellings = tokens.take(pc.index_in(np.arange(ids.max() + 1, dtype=np.int32), pa.array(ids)))
+
+    def encode(self, texts: pa.Array, known: pa.RecordBatch | None = None) -> tuple[pa.ListArray, pa.RecordBatch]:
+        """The ids of each text, and the pieces that the next call may take as ``known`` instead of merging them."""
+        if known is None or len(known) > len(self._whole_tokens) + REMEMBERED_PIECES:
+            known = self._whole_tokens
+        pieces = self._splitter.split(texts)
+        distinct = pieces.values.dictionary_encode()
+        places = pc.index_in(distinct.dictionary, known["piece"]).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        new = new[np.argsort(byte_lengths(distinct.dictionary)[new])]
+        places[new] = len(known) + np.arange(len(new))
+        known = pa.concat_batches([known, *self._merge_all(distinct.dictionary.take(new))])
+        ids = known["ids"].take(places[distinct.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values), known
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or has a null or unknown id."""
@@ -80,27 +82,22 @@ class Codec:
         spellings = self._spellings.take(pc.if_else(is_known, ids, None))
         return pc.binary_join(pa.ListArray.from_arrays(offsets, spellings, mask=lists.is_null()), b"")
 
-    def _encode_pieces(self, pieces: Iterable[str]) -> Iterator[tuple[str, bytes]]:
-        by_leaves = defaultdict(list)
-        for piece in pieces:
-            data = piece.encode()
-            if data in self._ranks:
-                yield piece, self._ranks[data].to_bytes(4, "little")
-            else:
-                by_leaves[leaf_count(len(data))].append(data)
-        for leaves, alike in by_leaves.items():
-            for group in batched(alike, max(1, LEAVES_IN_STEP // leaves)):
-                yield from zip(map(bytes.decode, group), self._merge(group, leaves))
-
-    def _merge(self, pieces: tuple[bytes, ...], leaves: int) -> list[bytes]:
+    def _merge_all(self, pieces: pa.Array) -> Iterator[pa.RecordBatch]:
+        """Pieces of ascending length with their ids. Those that need equally large trees are merged together."""
+        lengths, start = byte_lengths(pieces), 0
+        while start < len(pieces):
+            leaves = leaf_count(int(lengths[start]))
+            end = min(lengths.searchsorted(leaves, "right"), start + max(1, LEAVES_IN_STEP // leaves))
+            alike, start = pieces[start:end], end
+            yield pa.RecordBatch.from_pydict({"piece": alike, "ids": self._merge(alike, leaves)})
+
+    def _merge(self, pieces: pa.Array, leaves: int) -> pa.ListArray:
         if len(pieces) < FEWEST_PIECES_IN_STEP:
-            return [np.array(merge_piece(piece, self._ranks), "<i4").tobytes() for piece in pieces]
+            return pa.array([merge_piece(piece, self._ranks) for piece in pieces.to_pylist()], pa.list_(pa.int32()))
         tokens = np.full((len(pieces), leaves), NO_RANK)
-        filled = np.arange(leaves) < np.fromiter(map(len, pieces), np.int64)[:, None]
-        tokens[filled] = self._byte_tokens[np.frombuffer(b"".join(pieces), np.uint8)]
+        tokens[np.arange(leaves) < byte_lengths(pieces)[:, None]] = self._byte_tokens[joined_bytes(pieces)]
         merged = merge_in_step(tokens, self._pair_ranks)
-        live = merged != NO_RANK
-        return to_binary(merged[live].astype("<i4"), 4 * live.sum(axis=1)).to_numpy(zero_copy_only=False).tolist()
+        return to_lists(merged.astype(np.int32), merged != NO_RANK)
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
@@ -115,9 +112,9 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
     codec = documents.sparkSession.sparkContext.broadcast(Codec(vocabulary))
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, bytes] = {}
-        for chunk in chunks(batches):
-            ids = codec.value.encode(chunk["text"].to_pylist(), known)
+        known = None
+        for chunk in chunks(batches, size=BYTES_PER_CALL):
+            ids, known = codec.value.encode(chunk["text"], known)
             encoded = pa.RecordBatch.from_pydict({"doc_id": chunk["doc_id"], "token_ids": ids})
             yield encoded.append_column("decoded", codec.value.decode(ids)) if round_trip else encoded
 

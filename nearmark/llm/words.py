@@ -25,11 +25,13 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``CHUNK_BYTES`` of text, which keeps working arrays small."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``size`` bytes of text, which keeps working arrays small."""
     for batch in batches:
         lengths = byte_lengths(batch[column])
-        yield from runs(batch, changes((lengths.cumsum() - lengths) // CHUNK_BYTES))
+        yield from runs(batch, changes((lengths.cumsum() - lengths) // size))
 
 
 def end_to_end(texts: pa.Array, before: bytes = b"", after: bytes = b"") -> np.ndarray:

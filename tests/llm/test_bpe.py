@@ -2,12 +2,14 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nearmark.llm import bpe, jobs
+from nearmark.llm.pieces import SPLIT_PATTERN, ClassSplitter, PatternSplitter
 from tests.llm.making import by_id, documents, prose
 
 
@@ -38,10 +40,22 @@ def test_job_matches_tiktoken_and_round_trips(spark, corpus, corpus_texts, libra
     assert found == {key: digests(text) for key, text in corpus_texts.items()}
 
 
+@pytest.fixture(scope="module")
+def splitters():
+    return ClassSplitter(), PatternSplitter(SPLIT_PATTERN)
+
+
+@settings(deadline=None, max_examples=1000)
+@given(texts=st.lists(st.text("'srevld \n\x1c\x85\u20031!é日😀", max_size=12), min_size=2, max_size=8))
+def test_splitting_by_classes_gives_the_matches_of_the_pattern(splitters, texts):
+    by_classes, by_pattern = (splitter.split(pa.array(texts)[1:]).to_pylist() for splitter in splitters)
+    assert by_classes == by_pattern
+
+
 @settings(deadline=None, max_examples=200)
 @given(text=st.text("aab 's\n\t\x1c\x85\xa01!é日😀\0"))
 def test_single_pieces_match_tiktoken(encoder, library_ids, text):
-    assert encoder.encode([text], {}).to_pylist() == [library_ids(text)]
+    assert encoder.encode(pa.array([text]))[0].to_pylist() == [library_ids(text)]
 
 
 def test_pieces_merged_in_step_match_tiktoken(encoder, library_ids):
@@ -51,7 +65,13 @@ def test_pieces_merged_in_step_match_tiktoken(encoder, library_ids):
         for letters in ("a", "an", "the rsé", "=-")
         for _ in range(500)
     ]
-    assert encoder.encode(texts, {}).to_pylist() == list(map(library_ids, texts))
+    _, known = encoder.encode(pa.array(texts[::2]))
+    assert encoder.encode(pa.array(texts), known)[0].to_pylist() == list(map(library_ids, texts))
+
+
+def test_another_split_pattern(vocabulary, library_ids):
+    ids, _ = bpe.Codec(bpe.Vocabulary(vocabulary.ranks, r"\d|\D+")).encode(pa.array(["100", ""]))
+    assert ids.to_pylist() == [library_ids("1") + 2 * library_ids("0"), []]
 
 
 def test_odd_rows_round_trip(spark, vocabulary, library_ids):
