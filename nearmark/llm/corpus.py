@@ -38,9 +38,9 @@ def uniform_draw(seed: int, *columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(1 << 53)
 
 
-def thinned(rows: DataFrame, about: int, key: str, seed: int = 0) -> DataFrame:
+def thinned(rows: DataFrame, about: int) -> DataFrame:
     """A repeatable sample of roughly ``about`` rows, for fitting a classifier; all rows if there are no more."""
-    return rows.where(uniform_draw(seed, key) * rows.count() < about)
+    return rows.where(uniform_draw(0, *rows.columns) * rows.count() < about)
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:

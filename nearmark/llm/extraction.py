@@ -107,8 +107,8 @@ class MainTextExtractor:
 
         The weights stay at their priors unless the sample has both content and boilerplate.
         """
-        chosen = thinned(pages.select(valid_text("html")), math.ceil(most_blocks / TYPICAL_BLOCKS_PER_PAGE), "html")
-        marked = chosen.mapInArrow(_marked_blocks, "look array<double>, is_content boolean")
+        chosen = thinned(pages.select("page_id", valid_text("html")), math.ceil(most_blocks / TYPICAL_BLOCKS_PER_PAGE))
+        marked = chosen.mapInArrow(_marked_blocks, "look array<double>, is_content boolean").distinct()
         sample = marked.orderBy(F.xxhash64("look"), "is_content").limit(most_blocks).toArrow()
         labels = sample["is_content"].to_numpy()
         if labels.all() or not labels.any():

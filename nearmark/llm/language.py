@@ -37,7 +37,7 @@ def _windows(texts: pa.Array, shape: NetworkShape) -> tuple[np.ndarray, np.ndarr
 
 
 def _training_windows(labelled: DataFrame, most: int, width: int, seed: int) -> pa.Table:
-    """At most ``most`` windows from random places, about equally many for each language that has enough."""
+    """At most ``most`` different windows from random places, about equally many for each language."""
     rows = labelled.select(valid_text(), "lang").where("lang IS NOT NULL")
     sizes = pin(rows.groupBy("lang").count())
     quota = most / WINDOWS_PER_DOCUMENT / max(sizes.rows, 1)
@@ -46,7 +46,7 @@ def _training_windows(labelled: DataFrame, most: int, width: int, seed: int) ->
     window = f"substr(CAST(' ' || text AS BINARY), {start}, {width})"
     cut = f"transform(sequence(1, {WINDOWS_PER_DOCUMENT}), draw -> {window})"
     windows = chosen.where(F.col("text").rlike(LETTER)).selectExpr("lang", f"explode({cut}) AS window")
-    return windows.orderBy(F.xxhash64("window"), "lang").limit(most).toArrow()
+    return windows.distinct().orderBy(F.xxhash64("window"), "lang").limit(most).toArrow()
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,8 @@ def _paragraphs() -> Column:
 
 def train_classifier(documents: DataFrame, sample_size: int = 1000) -> LicenceClassifier:
     """Train with at most ``sample_size`` short paragraphs of ``documents`` as examples of the unknown class."""
-    paragraphs = thinned(documents.select("text"), sample_size, "text").select(F.explode(_paragraphs()).alias("text"))
+    chosen = thinned(documents.select("doc_id", "text"), sample_size)
+    paragraphs = chosen.select(F.explode(_paragraphs()).alias("text")).distinct()
     short = paragraphs.where(F.length("text").between(1, LONGEST_TRAINING_PARAGRAPH))
     return LicenceClassifier.train([row.text for row in short.orderBy(F.xxhash64("text")).take(sample_size)])
 

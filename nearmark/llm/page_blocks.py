@@ -24,6 +24,7 @@ ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Elements, roles and words of class names and ids with which pages mark their parts.
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+NEVER_MARKED_BY_NAME = frozenset("html body h1 h2 h3 h4 h5 h6".split())
 CONTENT_TAGS = frozenset(["article", "main"])
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 CONTENT_WORDS = frozenset("article articlebody entry main post story".split())
@@ -79,7 +80,7 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
         values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
         element.is_hidden |= "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
         element.in_link |= "href" in values
-        if tag not in INLINE and tag not in ("html", "body"):
+        if tag not in INLINE and tag not in NEVER_MARKED_BY_NAME:
             names = DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in NAMING_ATTRIBUTES))
             words = {word.lower() for word in NAME_WORD.findall(names)}
     if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:

@@ -30,8 +30,10 @@ STEM_BYTES = 6
 # What is known of a document, each with its weight before any training.
 PRIOR_WEIGHTS = {"constant": -3.0, "log_total_score": 4.0, "log_worst_clause": 0.5, "log_words": -0.25}
 PULL_OF_PRIOR = 0.5
-# A learned term must occur in so many toxic documents, explain so many, and be so sure a sign of one.
-FEWEST_TOXIC_DOCUMENTS, LEAST_CREDIT, LEAST_PRECISION, INSULT_PRECISION = 3, 0.5, 0.6, 0.8
+# What it takes for a term to be learned as rude, and the precision from which it counts as an insult.
+FEWEST_TOXIC_DOCUMENTS = 3
+LEAST_CREDIT, COST_OF_MISS = 0.2, 0.05
+LEAST_PRECISION, INSULT_PRECISION = 0.6, 0.8
 CLAUSES = "array<struct<clause: string, score: double>>"
 
 
@@ -94,19 +96,20 @@ def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _learn_terms(sample: DataFrame, most_terms: int) -> dict[int, int]:
     """The words and stems that mark toxic documents, with their class in the grammar.
 
-    A toxic document divides one unit of credit among its candidates. The many rare words of a toxic text
-    that has copies thus get next to none, while an insult collects some from every text that uses it.
+    A toxic document divides one unit of credit among its candidates by their odds. The many words of a toxic text
+    with near copies thus get little each, while an insult collects some from every text that uses it.
     """
     terms = sample.mapInArrow(_distinct_terms, "doc_id bigint, toxic int, term bigint")
-    counts = terms.groupBy("term").agg(F.sum("toxic").alias("hits"), F.count("*").alias("uses"))
+    counts = terms.groupBy("term").agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
     toxic, documents = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     # Where toxic documents are not the rarer kind, their counts are scaled down until they are a quarter of all.
     scale = min(1.0, (documents - toxic) / max(3 * toxic, 1))
-    rated = counts.selectExpr("term", "hits", f"{scale}D * hits / ({scale}D * hits + uses - hits + 1) AS precision")
+    rated = counts.selectExpr("*", f"{scale}D * hits / (misses + 1) AS odds", "odds / (odds + 1) AS precision")
     candidates = pin(rated.where(f"hits >= {FEWEST_TOXIC_DOCUMENTS} AND precision >= {LEAST_PRECISION}"))
     used = attach(sample.where("toxic = 1").mapInArrow(_distinct_terms, terms.schema), candidates, "term")
-    shares = used.withColumn("credit", F.col("hits") / F.sum("hits").over(Window.partitionBy("doc_id")))
-    credited = shares.groupBy("term", "precision").agg(F.round(F.sum("credit"), 6).alias("credit"))
+    shares = used.withColumn("credit", F.col("odds") / F.sum("odds").over(Window.partitionBy("doc_id")))
+    net_credit = F.round(F.sum("credit") - COST_OF_MISS * F.col("misses"), 6)
+    credited = shares.groupBy("term", "precision", "misses").agg(net_credit.alias("credit"))
     best = credited.where(f"credit >= {LEAST_CREDIT}").orderBy(F.desc("credit"), "term").take(most_terms)
     return {row.term: INSULT if row.precision >= INSULT_PRECISION else RUDE for row in best}
 
@@ -128,11 +131,12 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from at most ``sample_size`` of the ``labels`` (doc_id, toxic), and keep at most ``most_terms`` terms.
 
-        Null labels are skipped, and of differing labels for one document the toxic one counts.
+        Null labels are skipped, copies count once, and of differing labels for one document the toxic one counts.
         """
         known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.expr("int(toxic != 0)")).alias("toxic"))
-        chosen = pin(thinned(known, sample_size, "doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_size))
-        sample = pin(attach(documents.select(F.col("doc_id").cast("bigint"), valid_text()), chosen, "doc_id")).frame
+        chosen = pin(thinned(known, sample_size).orderBy(F.xxhash64("doc_id")).limit(sample_size))
+        labelled = attach(documents.select(F.col("doc_id").cast("bigint"), valid_text()), chosen, "doc_id")
+        sample = pin(labelled.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))).frame
         seeds = _seed_lexicon()
         learned = _learn_terms(sample, most_terms).items()
         model = cls(seeds | {term: symbol for term, symbol in learned if seeds.get(term, RUDE) == RUDE})

@@ -48,7 +48,7 @@ def test_job_is_accurate_on_held_out_labels(spark, corpus, corpus_texts, corpus_
 def test_insults_are_learned_with_their_inflections_but_not_the_words_of_a_copied_text(spark):
     copied = " ".join(f"rare{number}" for number in range(200))
     texts = {key: prose(key, 40) + " blorgax blorgaxen" * (key < 10) for key in range(100)}
-    texts |= {key: f"{copied} blorgax blorgax" for key in range(100, 105)}
+    texts |= {key: f"{copied} {key} blorgax blorgax" for key in range(100, 105)}
     labels = [(key, int("blorgax" in text)) for key, text in texts.items()] + [(0, 0), (50, None), (None, 1), (999, 1)]
     model = ToxicityModel.fit(documents(spark, texts), spark.createDataFrame(labels, "doc_id bigint, toxic int"))
     asked = {1: f"{prose(1, 40)} Blorgaxes, blorgax!", 2: f"{prose(2, 40)} rare1 rare2 rare3"}
