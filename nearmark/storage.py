@@ -156,18 +156,20 @@ class VectorFile:
     def publish_plain(self, staged: str, manifest: dict) -> None:
         """Make the complete file ``staged`` this file's content, by one rename.
 
-        A stop at any step leaves the old or the new content readable. A repeated call, as after
-        the loss of an executor, knows its own earlier rename by the manifest's ``generation``.
+        A stop at any step leaves the old or the new content readable. After the loss of an executor,
+        tasks may stage parts of the file anew and the call may be repeated. It then knows its own
+        earlier rename from the manifest, and leaves those parts where they are.
         """
+
+        def intent(path: str) -> dict:
+            return {"generation": manifest["generation"], "written_at": self.fs.get_file_info(path).mtime_ns}
+
         self.fs.create_dir(posixpath.dirname(self.path))
-        if self.fs.get_file_info(staged).size == manifest["file_bytes"]:
-            moving = {"generation": manifest["generation"], "written_at": self.fs.get_file_info(staged).mtime_ns}
-            self._write_manifest(moving)
-            self.fs.move(staged, self.path)
-        else:
-            moving = {"generation": manifest["generation"], "written_at": self.fs.get_file_info(self.path).mtime_ns}
-            if self.manifest() not in (moving, manifest):
+        if self.manifest() not in (manifest, intent(self.path)):
+            if self.fs.get_file_info(staged).size != manifest["file_bytes"]:
                 raise FileNotFoundError(f"The staged content of {self.path} is lost")
+            self._write_manifest(intent(staged))
+            self.fs.move(staged, self.path)
         self._write_manifest(manifest)
 
     def publish_shards(self, manifest: dict) -> None:

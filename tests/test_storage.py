@@ -1,8 +1,11 @@
+from contextlib import suppress
+
 import pytest
 from pyarrow import fs
 
 from nearmark import storage
-from nearmark.storage import Folder
+from nearmark.storage import Folder, VectorFile
+from tests.making import put
 
 
 @pytest.mark.parametrize("location", ["/data/a b%20", "file:/data/a b%20/", "file:///data/a b%20"])
@@ -35,3 +38,24 @@ def test_only_the_start_of_a_remote_path_is_parsed(monkeypatch, location, opened
 
     monkeypatch.setattr(storage.arrow_fs, "FileSystem", StandIn)
     assert Folder.at(location).path == path
+
+
+@pytest.mark.parametrize("manifests_written", [0, 1, 2])
+def test_a_repeated_commit_ends_with_the_complete_content(tmp_path, monkeypatch, manifests_written):
+    file, manifest = VectorFile(Folder(f"file:{tmp_path}"), "out.bvecs"), {"generation": "g", "file_bytes": 6}
+    put(tmp_path / "out.bvecs", b"old")
+    staged, write, allowed = put(tmp_path / "staged", b"abcdef"), file._write_manifest, iter(range(manifests_written))
+
+    def write_until_stopped(fields):
+        next(allowed)
+        write(fields)
+
+    with monkeypatch.context() as patch, suppress(StopIteration):
+        patch.setattr(file, "_write_manifest", write_until_stopped)
+        file.publish_plain(staged, manifest)
+    assert (tmp_path / "out.bvecs").read_bytes() == (b"abcdef" if manifests_written else b"old")
+    if manifests_written:
+        # A writer that is run again stages only its own part.
+        put(tmp_path / "staged", b"\0\0\0def")
+    file.publish_plain(staged, manifest)
+    assert (tmp_path / "out.bvecs").read_bytes() == b"abcdef" and file.is_finished()
