@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import pickle
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
 from typing import Any
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +56,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+@dataclass(frozen=True)
+class _WithItsCode:
+    """Unpickles as ``value``, even where the classes of that value cannot be imported."""
+
+    value: Any
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
+    """Broadcast an object of bounded size together with its classes, since executors need not have this package."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the session is set up to run at once, even before it has all its executors."""
     cores = spark.sparkContext.defaultParallelism

@@ -1,6 +1,8 @@
 """Properties of plans and settings that small results cannot show."""
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,9 +12,10 @@ from nearmark import files
 from nearmark.operators import ordering, side_input
 from nearmark.operators.search import Queries
 from nearmark.plans import evaluation, exports, ground_truth, profiles, scans, selection, vector_store
-from nearmark.runtime import BROADCAST_LIMIT_SETTING, pin, shared_folder
+from nearmark.runtime import BROADCAST_LIMIT_SETTING, broadcast_model, pin, shared_folder
 from nearmark.sinks import vector_files
 from nearmark.sources import blocks
+from nearmark.storage import Folder
 from tests.brute_force import file_bytes
 from tests.making import put, vectors
 
@@ -119,3 +122,9 @@ def test_blocks_of_other_files_are_skipped_however_many_are_wanted(spark, tables
     store = blocks.BlockStore.open(spark, tables)
     chosen = store.only(store.files().where("file_bytes > 0").orderBy("file_path").limit(3))
     assert chosen._spans.frame.select("file_path").distinct().count() == 3
+
+
+def test_a_broadcast_model_loads_without_the_package(spark):
+    script = "import pickle, sys; sys.modules['nearmark'] = None; print(pickle.load(open(sys.argv[1], 'rb')).path)"
+    shipped = broadcast_model(spark, Folder("file:/data"))
+    assert subprocess.check_output([sys.executable, "-c", script, shipped._path], text=True) == "/data\n"
