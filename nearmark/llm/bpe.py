@@ -19,6 +19,7 @@ from nearmark.llm.hashing import HashArray
 from nearmark.llm.merge_tree import NO_RANK, leaf_count, merge_in_step, merge_piece, pair_keys
 from nearmark.llm.pieces import SPLIT_PATTERN, ClassSplitter, PatternSplitter
 from nearmark.llm.words import byte_lengths, chunks
+from nearmark.runtime import broadcast_model
 
 BYTES_PER_CALL = 2 << 20
 REMEMBERED_PIECES = 300_000
@@ -109,7 +110,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
     equal rank the leftmost merges first. Repeated rows and rows without an id are encoded like any other,
     other columns are ignored, and an empty table gives no rows.
     """
-    codec = documents.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+    codec = broadcast_model(documents.sparkSession, Codec(vocabulary))
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = None

@@ -23,7 +23,7 @@ from nearmark.llm.hashing import GOLDEN, first_occurrences
 from nearmark.llm.joins import attach_skewed
 from nearmark.llm.kneser_ney import COSTS_PER_NAT, KneserNey
 from nearmark.llm.words import Words, as_bytes, chunks, sequence_hashes, sums_by_text
-from nearmark.runtime import pin
+from nearmark.runtime import broadcast_model, pin
 
 SYMBOLS = b"#*$%&|<>"
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -86,7 +86,7 @@ def texts_by_language(documents: DataFrame) -> DataFrame:
 
 def _measure(texts: DataFrame, model: KneserNey, window: int) -> DataFrame:
     """The base measures and the model's cost of every text, from one pass."""
-    frequent = texts.sparkSession.sparkContext.broadcast(model.frequent())
+    frequent = broadcast_model(texts.sparkSession, model.frequent())
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
