@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearmark.functions.arrow import extended, to_lists, to_matrix
+from nearmark.functions.sql import aggregate
 from nearmark.llm.abuse_grammar import END, INSULT, OTHER, QUOTE, RUDE, SEED_WORDS, TRIGGERS, clause_grammar
 from nearmark.llm.corpus import thinned, valid_text
 from nearmark.llm.hashing import GOLDEN, HashArray, first_occurrences, mix
@@ -85,27 +86,33 @@ def _seed_lexicon() -> dict[int, int]:
 
 
 def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words and stems of each document, with the number of different words, or forms, that each stands for."""
     for chunk in chunks(batches):
         words = _words(chunk["text"])
         hashes, stemmed, stems = _terms(words)
         terms, owners = np.r_[hashes, stems], np.r_[words.owners(), words.owners()[stemmed]]
-        picks = np.flatnonzero(first_occurrences(terms + owners.view(np.uint64) * GOLDEN) == np.arange(len(terms)))
-        yield extended(chunk, ["doc_id", "toxic"], owners[picks], term=terms[picks].view(np.int64))
+        firsts = first_occurrences(terms + owners.view(np.uint64) * GOLDEN)
+        is_first = firsts == np.arange(len(terms))
+        forms = np.bincount(firsts[np.r_[is_first[: len(hashes)], is_first[stemmed]]], minlength=len(terms))
+        picks = np.flatnonzero(is_first)
+        yield extended(chunk, ["doc_id", "toxic"], owners[picks], term=terms[picks].view(np.int64), forms=forms[picks])
 
 
 def _learn_terms(sample: DataFrame, most_terms: int) -> dict[int, int]:
     """The words and stems that mark toxic documents, with their class in the grammar.
 
+    A stem counts once for each of its forms in a document, so a tirade weighs more than a mention in a clean text.
+
     A toxic document divides one unit of credit among its candidates by their odds. The many words of a toxic text
     with near copies thus get little each, while an insult collects some from every text that uses it.
     """
-    terms = sample.mapInArrow(_distinct_terms, "doc_id bigint, toxic int, term bigint")
-    counts = terms.groupBy("term").agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
+    terms = sample.mapInArrow(_distinct_terms, "doc_id bigint, toxic int, term bigint, forms bigint")
+    counts = aggregate(terms, ["term"], texts="sum(toxic)", hits="sum(forms * toxic)", misses="sum(forms) - hits")
     toxic, documents = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     # Where toxic documents are not the rarer kind, their counts are scaled down until they are a quarter of all.
     scale = min(1.0, (documents - toxic) / max(3 * toxic, 1))
     rated = counts.selectExpr("*", f"{scale}D * hits / (misses + 1) AS odds", "odds / (odds + 1) AS precision")
-    candidates = pin(rated.where(f"hits >= {FEWEST_TOXIC_DOCUMENTS} AND precision >= {LEAST_PRECISION}"))
+    candidates = pin(rated.where(f"texts >= {FEWEST_TOXIC_DOCUMENTS} AND precision >= {LEAST_PRECISION}"))
     used = attach(sample.where("toxic = 1").mapInArrow(_distinct_terms, terms.schema), candidates, "term")
     shares = used.withColumn("credit", F.col("odds") / F.sum("odds").over(Window.partitionBy("doc_id")))
     net_credit = F.round(F.sum("credit") - COST_OF_MISS * F.col("misses"), 6)

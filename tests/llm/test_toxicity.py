@@ -57,6 +57,17 @@ def test_insults_are_learned_with_their_inflections_but_not_the_words_of_a_copie
     }
 
 
+def test_a_stem_is_learned_from_tirades_although_more_clean_texts_mention_it(spark):
+    def using(key, count):
+        return ". ".join([prose(key, 60), *(f"blorgax{key}x{form}" for form in range(count))])
+
+    texts = {key: using(key, 6 if key < 4 else int(key < 10)) for key in range(100)}
+    labels = spark.createDataFrame([(key, int(key < 4)) for key in texts], "doc_id bigint, toxic int")
+    model = ToxicityModel.fit(documents(spark, texts), labels)
+    scores = by_id(model.score(documents(spark, {200: using(200, 6), 201: using(201, 1)})), "score")
+    assert scores[200] > 0.5 > scores[201]
+
+
 def test_odd_rows_and_empty_tables(spark):
     model = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], "doc_id bigint, toxic int"))
     rows = [
