@@ -46,9 +46,9 @@ CAPACITY_PER_LOG_ODDS = 100
 TYPICAL_BLOCKS_PER_PAGE = 40
 
 
-def _looks(blocks: list[Block]) -> np.ndarray:
-    """A row of features for each block, in the order of ``PRIOR_WEIGHTS``. None of them uses a mark."""
-    prose = 1 + sum(len(block.text) * (1 - block.linked_share) for block in blocks)
+def _looks(blocks: list[Block], rivals: list[Block]) -> np.ndarray:
+    """A row of features for each block, in the order of ``PRIOR_WEIGHTS``. Shares are of the prose of ``rivals``."""
+    prose = 1 + sum(len(block.text) * (1 - block.linked_share) for block in rivals)
     rows = [
         (
             1.0,
@@ -58,7 +58,7 @@ def _looks(blocks: list[Block]) -> np.ndarray:
             block.element.tag in ("p", "blockquote", "pre"),
             block.element.tag == "h1",
             block.element.tag == "li",
-            (block.element.parent or block.element).prose / prose,
+            min(1.0, (block.element.parent or block.element).prose / prose),
         )
         for block in blocks
     ]
@@ -90,7 +90,7 @@ def _marked_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for chunk in chunks(batches, "html"):
         pages = [read_blocks(html) for html in chunk["html"].to_pylist()]
         marks = np.array([block.element.mark for blocks in pages for block in blocks], np.int64)
-        looks, is_marked = np.concatenate([_looks(blocks) for blocks in pages]), marks != UNMARKED
+        looks, is_marked = np.concatenate([_looks(blocks, blocks) for blocks in pages]), marks != UNMARKED
         labels = marks[is_marked] == CONTENT
         yield pa.RecordBatch.from_pydict({"look": to_lists(looks[is_marked]), "is_content": labels})
 
@@ -118,9 +118,13 @@ class MainTextExtractor:
         return cls(tuple(weights.tolist()))
 
     def main_text(self, html: str) -> str:
-        """The blocks of one page that fall on the content side of the cut, one per line."""
+        """The blocks of one page that fall on the content side of the cut, one per line.
+
+        Known boilerplate does not count as the page's prose, so long comments cannot outweigh a short article.
+        """
         blocks = read_blocks(html)
-        log_odds = np.clip(_looks(blocks) @ self.weights, -STRONGEST_LOOK, STRONGEST_LOOK) + _evidence(blocks)
+        looks = _looks(blocks, [block for block in blocks if block.element.mark != BOILERPLATE])
+        log_odds = np.clip(looks @ self.weights, -STRONGEST_LOOK, STRONGEST_LOOK) + _evidence(blocks)
         chosen = source_side(np.rint(CAPACITY_PER_LOG_ODDS * log_odds).astype(int).tolist(), _edges(blocks))
         return "\n".join(block.text for block in compress(blocks, chosen))
 

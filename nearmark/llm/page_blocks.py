@@ -24,7 +24,8 @@ ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Elements, roles and words of class names and ids with which pages mark their parts.
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-NEVER_MARKED_BY_NAME = frozenset("html body h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+NEVER_MARKED_BY_NAME = SUBHEADINGS | {"html", "body", "h1"}
 CONTENT_TAGS = frozenset(["article", "main"])
 BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 CONTENT_WORDS = frozenset("article articlebody entry main post story".split())
@@ -34,6 +35,14 @@ BOILERPLATE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Headings, in English, German, French and Spanish, that open reader comments or lists of further articles.
+APPENDIX_HEADING = re.compile(
+    r"[\d\W]*+(?:(?:readers?'? |user )?comments?|responses|replies|leave a (?:comment|reply)"
+    r"|related (?:articles|posts)|(?:leser)?kommentare?|ähnliche artikel|commentaires?|à lire aussi"
+    r"|comentarios?|artículos relacionados)[\d\W]*+",
+    re.IGNORECASE,
+)
+LONGEST_HEADING = 40
 
 MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -58,6 +67,8 @@ class Element:
     is_hidden: bool = False
     in_link: bool = False
     has_title: bool = False
+    has_titled_article: bool = False
+    first_block: Block | None = None
     prose: int = 0
     box: Element | None = None
 
@@ -113,6 +124,9 @@ class _Reader:
             self.blocks.append(Block(text, share, box, before + box.depth - 2 * self._shallowest))
             box.prose += round(len(text) * (1 - share))
             box.has_title |= box.tag == "h1"
+            opened = box
+            while opened and not opened.first_block:
+                opened.first_block, opened = self.blocks[-1], opened.parent
             self._shallowest = box.depth
         self._pieces, self._linked = [], 0
 
@@ -157,18 +171,33 @@ def _decoded(raw: str) -> str:
         return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
 
 
+def _is_appendix(element: Element, page: Element) -> bool:
+    """Whether a part of a titled page opens with a heading like "3 comments", or is a lesser article there."""
+    if element.has_title or not page.has_title or not element.first_block:
+        return False
+    if element.tag == "article" and page.has_titled_article and 2 * element.prose <= page.prose:
+        return True
+    opening = element.first_block
+    is_headed = opening.element is not element and opening.element.tag in SUBHEADINGS
+    return is_headed and len(opening.text) <= LONGEST_HEADING and bool(APPENDIX_HEADING.fullmatch(opening.text))
+
+
 def _settle_marks(elements: list[Element]) -> None:
     """Total each element's text, then let marks flow down the tree, that of boilerplate prevailing.
 
     Two marks of boilerplate are not believed: on a wrapper that holds the title and most of the page's
-    prose, and on the header with the title inside an article.
+    prose, and on the header with the title inside an article. Appendices get that mark without a name for it.
     """
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
         element.parent.has_title |= element.has_title
+        is_titled_article = element.has_title and element.tag == "article"
+        element.parent.has_titled_article |= element.has_titled_article or is_titled_article
     for element in elements[1:]:
         around = element.parent.mark
-        if element.mark == BOILERPLATE and element.has_title:
+        if _is_appendix(element, elements[0]):
+            element.mark = BOILERPLATE
+        elif element.mark == BOILERPLATE and element.has_title:
             if around == CONTENT if element.is_header else 2 * element.prose > elements[0].prose:
                 element.mark = UNMARKED
         if around == BOILERPLATE or element.mark == UNMARKED:

@@ -63,6 +63,15 @@ LAYOUTS = {
         f'<form><div class="page has-sidebar">{MENU}<div class="post"><h1>Flood</h1><div>{FIRST}</div><ul><li>Wet.'
         f'<li>{SECOND}</ul></div><div class="sidebar"><p>{ASIDE}</p></div></div></form>'
     ),
+    "comments under a heading": (
+        f"{MENU}<div><h1>Flood</h1><p>{FIRST}</p><p>Wet.</p><p>{SECOND}</p></div>"
+        f"<div><h3>4 Comments:</h3>{f'<p>{ASIDE}</p>' * 4}</div>"
+    ),
+    "comments inside the article": (
+        f"<main><article><h1>Flood</h1><p>{FIRST}<p>Wet.<p>{SECOND}</p><article><p>{ASIDE}</article>"
+        f"<section><div><h2>Kommentare (1)</h2></div><p>{ASIDE}</section></article><article><p>{ASIDE}</article></main>"
+    ),
+    "body in an inner article": f"<article><h1>Flood</h1><article><p>{FIRST}<p>Wet.<p>{SECOND}</article></article>",
     "sloppy": (
         f'<ARTICLE><h1 title="a > b">Fl<b>ood</h1><script>"</p><p>no"</script><!-- <p>no --><p>{FIRST}'
         '<svg><path d="1"/><text>no</text></svg></p><p hidden>no</p><p>\n Wet&#46;<button>Share</button>'
@@ -76,6 +85,11 @@ def test_articles_are_found_in_different_layouts(extractor, page):
     assert extractor.main_text(page) == f"Flood\n{FIRST}\nWet.\n{SECOND}"
 
 
+def test_sections_that_are_about_comments_stay(extractor):
+    page = f"<article><h1>Flood</h1><h2>Comments</h2><p>{FIRST}<section><h2>Comments on the plan</h2><p>{SECOND}"
+    assert extractor.main_text(page) == f"Flood\nComments\n{FIRST}\nComments on the plan\n{SECOND}"
+
+
 def test_neighbours_keep_a_block_that_would_fall_on_its_own():
     short = '<li>See <a href="/map">map</a></li>'
     assert MainTextExtractor().main_text(f"<div>{short}</div>") == ""
