@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearmark.llm.joins import attach
+from nearmark.llm.joins import attach_sparse
 from nearmark.runtime import pin
 from nearmark.sources.tables import table_path
 
@@ -65,4 +65,4 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in ``dropped``, with all their columns in the same order."""
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    return attach(rows, pin(dropped.select("doc_id")), "doc_id", how="left_anti").select("row.*")
+    return attach_sparse(rows, pin(dropped.select("doc_id")), "doc_id", how="left_anti").select("row.*")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from nearmark.llm.corpus import identified_texts
 from nearmark.llm.fuse_filter import FuseFilter
-from nearmark.llm.joins import attach, attach_skewed
+from nearmark.llm.joins import attach, attach_skewed, attach_sparse
 from nearmark.llm.words import as_bytes, chunks
 from nearmark.runtime import Pinned, pin
 
@@ -95,9 +95,9 @@ class Snapshot:
     def match(self, entries: DataFrame, count: int, texts: DataFrame) -> DataFrame:
         """text_id, known_id for each of the entries whose text the snapshot holds, byte for byte."""
         positives = pin(self.screen(entries, count).toDF("text_id", "digest"))
-        pairs = pin(attach(self.entries.toDF("known_id", "digest"), positives, "digest").drop("digest"))
-        known = attach(self.texts.toDF("known_id", "known"), pairs, "known_id")
-        incoming = attach(texts.toDF("text_id", "text"), pairs, "text_id", how="left_semi")
+        pairs = pin(attach_sparse(self.entries.toDF("known_id", "digest"), positives, "digest").drop("digest"))
+        known = attach_sparse(self.texts.toDF("known_id", "known"), pairs, "known_id")
+        incoming = attach_sparse(texts.toDF("text_id", "text"), pairs, "text_id", how="left_semi")
         compared = known.join(incoming.hint("merge"), "text_id")
         is_equal = (F.col("text") == F.col("known")) | (_folded("text") == _folded("known"))
         return compared.where(is_equal).select("text_id", "known_id")
@@ -124,7 +124,7 @@ def _group_copies(texts: DataFrame) -> Pinned:
     digests = pin(texts.mapInArrow(_digests, "doc_id bigint, digest binary")).frame
     repeated = pin(digests.groupBy("digest").count().where("count > 1").select("digest"))
     suspects = pin(attach_skewed(digests, repeated, "digest").select("doc_id"))
-    folded = pin(attach(texts, suspects, "doc_id").withColumn("text", _folded("text"))).frame
+    folded = pin(attach_sparse(texts, suspects, "doc_id").withColumn("text", _folded("text"))).frame
     classes = pin(folded.groupBy("text").agg(F.max("doc_id").alias("text_id")))
     copies = pin(attach_skewed(folded, classes, "text").drop("text"))
     members = attach(digests, copies, "doc_id", how="left")

@@ -1,8 +1,8 @@
-"""Joins with a measured table: broadcast while it is small, shuffled beyond that, and salted where keys are hot."""
+"""Joins with a measured table: broadcast while it is small, and beyond that screened, shuffled or salted."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearmark.runtime import Pinned, broadcast_limit, pin
@@ -10,6 +10,10 @@ from nearmark.runtime import Pinned, broadcast_limit, pin
 HASH_TABLE_BYTES_PER_ROW = 64
 ROWS_PER_SALT = 100_000
 MOST_SALTED_KEYS = 100_000
+# A Bloom filter is a table of numbered 64-bit words. With more keys in a word it lets nearly half of all rows pass.
+FILTER_BYTES_PER_WORD = 2 * 16 + HASH_TABLE_BYTES_PER_ROW
+BITS_PER_KEY = 3
+MOST_KEYS_PER_WORD = 32
 
 
 def fits_broadcast(table: Pinned) -> bool:
@@ -23,6 +27,31 @@ def attach(rows: DataFrame, table: Pinned, *on: str, how: str = "inner") -> Data
     return rows.join(table.frame.hint("broadcast" if fits_broadcast(table) else "merge"), list(on), how)
 
 
+def _filter_bits(key: str, words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that the SQL value ``key`` falls into, and the bits that it sets there."""
+    bits = " | ".join(f"shiftleft(1L, hash({key}, {number}) & 63)" for number in range(BITS_PER_KEY))
+    return F.expr(f"pmod(xxhash64({key}), {words}) AS _word"), F.expr(f"{bits} AS _bits")
+
+
+def attach_sparse(rows: DataFrame, table: Pinned, on: str, how: str = "inner") -> DataFrame:
+    """Like :func:`attach`, for wide ``rows``, such as texts, of which many have no match.
+
+    In place of a table that is too large, a Bloom filter of its keys is broadcast, cut to the limit, and only the
+    rows that pass it are shuffled. A join that keeps the other rows reads them a second time instead.
+    """
+    words = min(table.rows, broadcast_limit(rows.sparkSession) // FILTER_BYTES_PER_WORD)
+    if fits_broadcast(table) or table.rows > MOST_KEYS_PER_WORD * words:
+        return attach(rows, table, on, how=how)
+    bits = _filter_bits(f"CAST({on} AS {dict(table.frame.dtypes)[on]})", words)
+    bloom = pin(table.frame.select(*bits).groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+    probed = attach(rows.select("*", *bits), bloom, "_word", how="left")
+    may_match = F.expr("(coalesce(_set, 0) & _bits) = _bits")
+    joined = attach(probed.where(may_match).select(*rows.columns), table, on, how=how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(probed.where(~may_match).select(*rows.columns), allowMissingColumns=True)
+
+
 def attach_skewed(rows: DataFrame, table: Pinned, *on: str, how: str = "inner") -> DataFrame:
     """Like :func:`attach`, for distinct ``rows`` of which any share may have the same key.
 

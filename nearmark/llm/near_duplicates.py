@@ -27,7 +27,7 @@ from nearmark.llm.components import connected_components, relabel
 from nearmark.llm.corpus import identified_texts
 from nearmark.llm.hashing import changes
 from nearmark.llm.hyperminhash import BUCKETS, Banding, Comparison, shingle_sets, sketch
-from nearmark.llm.joins import attach, attach_skewed
+from nearmark.llm.joins import attach, attach_skewed, attach_sparse
 from nearmark.llm.postings import Postings, find_repeats
 from nearmark.llm.words import chunks
 from nearmark.runtime import Pinned, pin
@@ -227,13 +227,14 @@ def find_near_copies(
     sketches = pin(texts.mapInArrow(partial(_sketches, shingle_words), SKETCHES))
     filled = sketches.frame.where("n_shingles > 0")
     copies = _equal_sets(filled)
-    distinct = attach(filled.selectExpr("doc_id", "doc_id AS node", "registers"), copies, "node", how="left_anti")
+    nodes = filled.selectExpr("doc_id", "doc_id AS node", "registers")
+    distinct = attach_sparse(nodes, copies, "node", how="left_anti")
     postings = partial(_band_postings, banding)
     repeats = pin(find_repeats(distinct, postings, sketches.rows * banding.bands, with_keys=True)).frame
 
     sharing = pin(repeats.selectExpr("explode(array(doc_id, earlier_id)) AS doc_id").distinct())
-    their_sketches = pin(attach(filled.drop("set_digest"), sharing, "doc_id"))
-    candidates = _Candidates(their_sketches, pin(attach(texts, sharing, "doc_id")), shingle_words, threshold)
+    their_sketches = pin(attach_sparse(filled.drop("set_digest"), sharing, "doc_id"))
+    candidates = _Candidates(their_sketches, pin(attach_sparse(texts, sharing, "doc_id")), shingle_words, threshold)
     so_far = connected_components(_link_to_earlier_members(repeats, candidates))
     labels = connected_components(_link_across_components(repeats, candidates, so_far).union(so_far.frame))
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from nearmark.functions.arrow import schema_of
 from nearmark.llm.corpus import identified_texts
 from nearmark.llm.hashing import changes, mix
-from nearmark.llm.joins import attach
+from nearmark.llm.joins import attach_sparse
 from nearmark.llm.postings import Postings, find_repeats
 from nearmark.llm.words import Words, as_bytes, chunks, sequence_hashes
 from nearmark.runtime import Pinned, pin
@@ -166,7 +166,8 @@ def _sharing_blocks(documents: DataFrame, window: int) -> Pinned:
     shared = find_repeats(documents, minimizers, words * density, key_type=np.uint32, with_origins=True)
     places = shared.select("doc_id", "place").distinct()
     wanted = pin(places.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
-    return pin(attach(documents, wanted, "doc_id").mapInArrow(partial(_cut_blocks, window, schema_of(BLOCKS)), BLOCKS))
+    cut = partial(_cut_blocks, window, schema_of(BLOCKS))
+    return pin(attach_sparse(documents, wanted, "doc_id").mapInArrow(cut, BLOCKS))
 
 
 def _factors(blocks: Pinned, window: int) -> DataFrame:
@@ -196,5 +197,5 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, keep_layout
     documents = identified_texts(documents)
     factors = _factors(_sharing_blocks(documents, window), window)
     listed = pin(factors.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("factors")))
-    marked = attach(documents, listed, "doc_id", how="left")
+    marked = attach_sparse(documents, listed, "doc_id", how="left")
     return marked.mapInArrow(partial(_clean, keep_layout, schema_of(CLEANED)), CLEANED)

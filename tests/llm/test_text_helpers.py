@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -7,7 +8,7 @@ from nearmark.llm import joins
 from nearmark.llm.corpus import one_row_per_id, without
 from nearmark.llm.hashing import HashArray
 from nearmark.llm.words import Words
-from nearmark.runtime import pin
+from nearmark.runtime import BROADCAST_LIMIT_SETTING, pin
 from tests.llm import plain
 from tests.llm.making import by_id, documents
 
@@ -42,6 +43,24 @@ def test_a_hot_key_is_salted_over_several_tasks_and_loses_no_row(spark, cramped,
     assert len({row.task for row in joined if row.key == 0}) > 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_table_beyond_the_limit_shuffles_few_rows_without_a_match(spark, configure, monkeypatch, how):
+    configure({BROADCAST_LIMIT_SETTING: 10_000})
+    rows = spark.range(5000).selectExpr("nullif(int(id), 7) AS key", "string(id) AS text")
+    table = pin(spark.range(0, 5000, 10).selectExpr("id AS key", "-id AS value"))
+    shuffled, attach = [], joins.attach
+
+    def counting(left, right, *on, how):
+        if not joins.fits_broadcast(right):
+            shuffled.append(left.count())
+        return attach(left, right, *on, how=how)
+
+    monkeypatch.setattr(joins, "attach", counting)
+    joined = joins.attach_sparse(rows, table, "key", how)
+    assert joined.orderBy("text").collect() == rows.join(table.frame, "key", how).orderBy("text").collect()
+    assert 500 <= sum(shuffled) < 750
+
+
 def test_documents_are_identified_by_id_and_keep_their_columns(spark):
     table = documents(spark, [(1, "a"), (1, "b"), (1, None), (2, "c"), (2, "c"), (None, "d"), (3, None)])
     single = one_row_per_id(table)
