@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) of each language's byte n-grams.
 
-Bytes need no word segmentation and no vocabulary limit, and their n-grams are too short to memorise a text that
-has many copies. Spark counts every n-gram of every document and estimates the model; nothing is pruned. For scoring,
+Bytes need no word segmentation and no vocabulary limit. Spark counts every n-gram of every document, copies sharing
+one vote so that the model does not memorise them, and estimates the model; nothing is pruned. For scoring,
 the most frequent n-grams go to the executors as a sorted hash array, and the rest are looked up by a join.
 
 An entry's key holds, from the top: its language, its order, whether it is a context, and its bytes, oldest lowest.
@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearmark.llm.copy_weights import copy_weights, row_key, weighted, whole_votes
 from nearmark.llm.hashing import HashArray, changes
 from nearmark.llm.joins import attach, attach_skewed
 from nearmark.llm.words import LANE_MASKS, byte_lengths, chunks, end_to_end, lanes, sums_by_text
@@ -56,10 +57,14 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _count(languages: pa.Array, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count n-grams within a task, passing the counts on whenever they grow too many to hold."""
+    """Add up the weights of n-grams within a task, passing the sums on whenever they grow too many to hold."""
     parts = []
     for chunk in chunks(batches):
-        parts.append(np.unique(_gram_keys(chunk, languages, order), return_counts=True))
+        grams = _gram_keys(chunk, languages, order)
+        weights = np.repeat(chunk["weight"].to_numpy(), byte_lengths(chunk["text"]))
+        is_shared = weights < 1
+        distinct, counts = np.unique(grams[~is_shared], return_counts=True)
+        parts += [(distinct, counts.astype(float)), _merged([(grams[is_shared], weights[is_shared])])]
         if sum(len(keys) for keys, _ in parts) > GRAMS_PER_MERGE:
             parts = [_merged(parts)]
             if len(parts[0][0]) > GRAMS_PER_MERGE // 2:
@@ -141,16 +146,20 @@ class KneserNey:
     entries: Pinned
 
     @classmethod
-    def fit(cls, texts: DataFrame, order: int = HIGHEST_ORDER) -> KneserNey:
-        """Estimate one model per language from all rows of ``texts``, whose lang and text are valid and not null."""
+    def fit(cls, texts: DataFrame, order: int = HIGHEST_ORDER, weights: Pinned | None = None) -> KneserNey:
+        """Estimate one model per language from all rows of ``texts`` (doc_id, and lang and text, valid and not null).
+
+        ``weights`` are their :func:`copy_weights`, for a caller that has them already.
+        """
         if not 1 <= order <= HIGHEST_ORDER:
             raise ValueError(f"The order must lie between 1 and {HIGHEST_ORDER}")
         languages = [row.lang for row in texts.select("lang").distinct().orderBy("lang").take(UNKNOWN_LANGUAGE + 1)]
         if len(languages) > UNKNOWN_LANGUAGE:
             raise ValueError(f"The column lang has more than {UNKNOWN_LANGUAGE} values")
         count = partial(_count, pa.array(languages, pa.string()), order)
-        counted = texts.select("lang", "text").mapInArrow(count, "key bigint, n bigint")
-        counts = pin(_adjusted_counts(pin(counted.groupBy("key").agg(F.sum("n").alias("n"))).frame, order)).frame
+        voters = weighted(texts.select(row_key(), "lang", "text"), weights or copy_weights(texts))
+        counted = voters.mapInArrow(count, "key bigint, n double").groupBy("key")
+        counts = pin(_adjusted_counts(pin(counted.agg(whole_votes(F.sum("n")).alias("n"))).frame, order)).frame
         discounted = pin(_discounted(counts)).frame
 
         def stored(rows: DataFrame, is_context: int, value: str, n: str) -> DataFrame:

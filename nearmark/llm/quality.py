@@ -2,7 +2,8 @@
 
 Text that its language's model finds far more surprising than usual is mangled, and text that it finds far more
 predictable is spam or template output. So is pure noise under a model that was counted from it, since nothing else
-has its contexts. Each language gets a band around its own median.
+has its contexts. Each language gets a band around its own median. Copies and near copies of a text share one vote,
+in the model and in the band, so that no text can move the band by being frequent.
 
 Perplexity is taken per byte of letters and digits. Symbols and padding thus add their surprise but no length, and
 text that is strewn with them stands out even where it is common enough for the model to have learned its pattern.
@@ -15,9 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearmark.llm.copy_weights import copy_weights, row_key, weighted, whole_votes
 from nearmark.llm.corpus import UNDETERMINED, valid_text
 from nearmark.llm.hashing import GOLDEN, first_occurrences
 from nearmark.llm.joins import attach_skewed
@@ -91,17 +93,22 @@ def _measure(texts: DataFrame, model: KneserNey, window: int) -> DataFrame:
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             columns = {"doc_id": chunk["doc_id"], "lang": chunk["lang"], "n_bytes": _letter_bytes(chunk["text"])}
-            columns |= _base_measures(chunk["text"], window)
+            columns |= {"row_key": chunk["row_key"]} | _base_measures(chunk["text"], window)
             yield pa.RecordBatch.from_pydict(columns | frequent.value.score(chunk))
 
-    numbers = ", ".join(f"{name} bigint" for name in ("n_bytes", *BASE_COLUMNS, "cost"))
-    return model.add_missed(texts.mapInArrow(task, f"doc_id bigint, lang string, {numbers}, missed array<bigint>"))
+    numbers = ", ".join(f"{name} bigint" for name in ("n_bytes", "row_key", *BASE_COLUMNS, "cost"))
+    keyed = texts.select("*", row_key())
+    return model.add_missed(keyed.mapInArrow(task, f"doc_id bigint, lang string, {numbers}, missed array<bigint>"))
 
 
 def _typical(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Per language, the median and deviation of log perplexity, from a histogram of all that pass the base rules."""
-    bins = measured.where("NOT base_failed").groupBy("lang", F.round("log_perplexity", 3).alias("value")).count()
-    quartiles = bins.groupBy("lang").agg(F.percentile("value", [0.25, 0.5, 0.75], F.col("count")).alias("q"))
+    passing = measured.where("NOT base_failed").groupBy("lang", F.round("log_perplexity", 3).alias("value"))
+    # Running totals are rounded, not bins, or near copies would get a vote for each bin that they are spread over.
+    rising = Window.partitionBy("lang").orderBy("value")
+    totals = passing.agg(F.sum("weight").alias("weight")).withColumn("total", whole_votes(F.sum("weight").over(rising)))
+    bins = totals.withColumn("votes", F.col("total") - F.lag("total", default=0).over(rising))
+    quartiles = bins.groupBy("lang").agg(F.percentile("value", [0.25, 0.5, 0.75], F.col("votes")).alias("q"))
     deviation = f"greatest((q[2] - q[0]) / {QUARTILE_RANGE_PER_DEVIATION}D, {rules.least_deviation}D)"
     return quartiles.selectExpr("lang", "q[1] AS median", f"{deviation} AS deviation")
 
@@ -119,11 +126,12 @@ def judge_quality(
     without an id are judged like any other, other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_by_language(documents)
-    measured = _measure(texts, model or KneserNey.fit(texts), rules.repeat_window).withColumns(
+    weights = copy_weights(texts)
+    measured = _measure(texts, model or KneserNey.fit(texts, weights=weights), rules.repeat_window).withColumns(
         {"base_failed": rules.base_failed(), "log_perplexity": F.try_divide("cost", "n_bytes") / COSTS_PER_NAT}
     )
     spread = f"deviation * sqrt(1 + try_divide({rules.short_bytes}, n_bytes))"
-    banded = attach_skewed(measured, pin(_typical(measured, rules)), "lang", how="left").selectExpr(
+    banded = attach_skewed(measured, pin(_typical(weighted(measured, weights), rules)), "lang", how="left").selectExpr(
         "*",
         "exp(log_perplexity) AS perplexity",
         f"exp(median - {rules.deviations_below}D * {spread}) AS lowest_perplexity",

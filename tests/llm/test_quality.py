@@ -64,5 +64,34 @@ def test_both_ends_of_the_band_and_odd_rows(spark):
     assert {row.doc_id for row in judged if row.perplexity is None} == {1, 2}
 
 
+def _two_languages(spark, extra=(), extra_language=None):
+    """550 English and 50 German texts, each fiftieth of them made-up junk, and ``extra`` texts from id 600 on."""
+    texts = [prose(key, 150).replace(" ", " " if key % 50 else f"{'#$%&*'[key % 3] * 3} ") for key in range(600)]
+    languages = ["en"] * 550 + ["de"] * 50 + [extra_language] * len(extra)
+    judged = judge_quality(documents(spark, enumerate([*texts, *extra]), languages.__getitem__))
+    return by_id(judged, "kept", "perplexity", "lowest_perplexity", "highest_perplexity")
+
+
+@pytest.fixture(scope="module")
+def without_copies(spark):
+    return _two_languages(spark)
+
+
+@pytest.mark.parametrize("language, original", [("en", 1), ("de", 551)])
+def test_a_text_that_is_a_third_of_all_rows_counts_once(spark, without_copies, language, original):
+    judged = _two_languages(spark, [prose(original, 150)] * 300, language)
+    assert {key for key, (kept, *_) in judged.items() if not kept} == set(range(0, 600, 50))
+    assert judged == without_copies | dict.fromkeys(range(600, 900), without_copies[original])
+
+
+@pytest.mark.parametrize("language, original", [("en", 1), ("de", 551)])
+def test_near_copies_that_are_a_third_of_all_rows_hardly_move_the_band(spark, without_copies, language, original):
+    words = prose(original, 150).split()
+    variants = [" ".join([*words[: n // 2], prose(1000 + n, 1), *words[n // 2 + 1 :]]) for n in range(300)]
+    judged = _two_languages(spark, variants, language)
+    assert {key for key, (kept, *_) in judged.items() if not kept} == set(range(0, 600, 50))
+    assert judged[original][2:] == pytest.approx(without_copies[original][2:], rel=0.05)
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).collect() == []
