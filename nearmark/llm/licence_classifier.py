@@ -22,9 +22,13 @@ DROPPED_WORDS = 0.1
 EPOCHS, LEARNING_RATE, WEIGHT_DECAY = 150, 0.3, 2e-5
 
 
+def word_keys(paragraph: str) -> list[int]:
+    return [zlib.crc32(word.encode()) for word in regex.split(BETWEEN_WORDS, paragraph.lower()) if word]
+
+
 def gram_keys(paragraph: str) -> list[int]:
     """The distinct keys of a paragraph's words and pairs of words."""
-    words = [zlib.crc32(word.encode()) for word in regex.split(BETWEEN_WORDS, paragraph.lower()) if word]
+    words = word_keys(paragraph)
     return list(dict.fromkeys(words + [first * BIGRAM_FACTOR + second for first, second in pairwise(words)]))
 
 

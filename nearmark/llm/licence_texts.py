@@ -47,6 +47,8 @@ NAMES = {
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     ),
     "public-domain": ("CC0 1.0 Universal", "CC0 1.0", "Public Domain Dedication", "SPDX-License-Identifier: Unlicense"),
 }

@@ -1,4 +1,4 @@
-"""Find licence notices: classify every paragraph, then confirm the family by comparison with its templates.
+"""Find licence notices: classify every paragraph, then confirm each likely family by its templates.
 
 The scan is one projection of built-in SQL functions. The model rides in it as constant arrays, so there is no join,
 no shuffle and no Python on the executors.
@@ -7,6 +7,7 @@ no shuffle and no Python on the executors.
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from nearmark.llm.licence_classifier import (
     LicenceClassifier,
     gram_keys,
     templates,
+    word_keys,
 )
 from nearmark.llm.licence_texts import UNKNOWN
 
@@ -26,6 +28,8 @@ from nearmark.llm.licence_texts import UNKNOWN
 PARAGRAPH_END = r"""\n(?:(?<![\p{L}\p{N},;:)"'/-] ?\r?\n)|(?=[ \t\r]*+\n))"""
 HASH_SLOTS = 8191
 LONGEST_TRAINING_PARAGRAPH = 2000
+# Two families are kin, like GPL and LGPL, if a template of one holds this share of the n-grams of one of the other.
+KIN_SHARE = 0.8
 
 
 def _constant(value: list, schema: str) -> Column:
@@ -70,32 +74,78 @@ def _logits(features: Column, classifier: LicenceClassifier) -> Column:
     return F.aggregate(features, bias, lambda sums, feature: F.zip_with(sums, weights[feature], lambda a, b: a + b))
 
 
-def _finding(scored: Column, keys: list[int]) -> Column:
-    """The likeliest family, its probability, and the largest share of one of its templates' n-grams that is present."""
+def _kinship() -> list[list[bool]]:
+    """For each two classes, whether the wording of one can pass for that of the other."""
+    wordings = [[set(gram_keys(text)) for text in templates(family)] for family in CLASSES]
+    return [
+        [any(len(a & b) >= KIN_SHARE * min(len(a), len(b)) for a in own for b in other) for other in wordings]
+        for own in wordings
+    ]
+
+
+def _wordings(keys: list[int]) -> Column:
+    """For each class its templates: the numbers of their n-grams, and of their words that no other family uses."""
     numbers = {key: number for number, key in enumerate(keys)}
-    wordings = [[[numbers[key] for key in gram_keys(text)] for text in templates(family)] for family in CLASSES]
-    top = F.array_max(scored["logits"])
-    best = F.array_position(scored["logits"], top) - 1
-    odds = F.aggregate(scored["logits"], F.lit(0.0), lambda total, logit: total + F.exp(logit - top))
-    shares = F.transform(
-        _constant(wordings, "array<array<array<int>>>")[best],
-        lambda template: F.size(F.array_intersect(template, scored["features"])) / F.size(template),
-    )
-    return F.struct(
-        scored["paragraph_no"].alias("paragraph_no"),
-        _constant(list(CLASSES), "array<string>")[best].alias("family"),
-        (1 / odds).alias("probability"),
-        F.array_max(shares).alias("template_share"),
-    )
+    users = Counter(word for family in CLASSES for word in set(word_keys(" ".join(templates(family)))))
+
+    def wording(text: str) -> dict[str, list[int]]:
+        own_words = [numbers[word] for word in word_keys(text) if users[word] == 1]
+        return {"grams": [numbers[key] for key in gram_keys(text)], "own_words": own_words}
+
+    wordings = [[wording(text) for text in templates(family)] for family in CLASSES]
+    return _constant(wordings, "array<array<struct<grams: array<int>, own_words: array<int>>>>")
+
+
+def _candidates(scored: Column, keys: list[int], least_share: float) -> Column:
+    """Every family that beats the unknown class, with its probability against that class alone.
+
+    Its template_share is the largest share of one template's n-grams that is present. It is distinct if a template
+    is present whole, or to ``least_share`` and with a word that no other family uses.
+    """
+    logits, features, wordings = scored["logits"], scored["features"], _wordings(keys)
+
+    def share(template: Column) -> Column:
+        return F.size(F.array_intersect(template["grams"], features)) / F.size(template["grams"])
+
+    def is_distinct(template: Column) -> Column:
+        return share(template) >= F.when(F.arrays_overlap(template["own_words"], features), least_share).otherwise(1)
+
+    def candidate(number: Column) -> Column:
+        return F.struct(
+            scored["paragraph_no"].alias("paragraph_no"),
+            _constant(list(CLASSES), "array<string>")[number].alias("family"),
+            (1 / (1 + F.exp(logits[0] - logits[number]))).alias("probability"),
+            F.array_max(F.transform(wordings[number], share)).alias("template_share"),
+            F.exists(wordings[number], is_distinct).alias("is_distinct"),
+            number.alias("number"),
+        )
+
+    families = _constant(list(range(1, len(CLASSES))), "array<int>")
+    return F.transform(F.filter(families, lambda number: logits[number] > logits[0]), candidate)
+
+
+def _without_echoes(confirmed: Column) -> Column:
+    """A paragraph's findings, less those that only echo a better match of a kin family, as GPL does in LGPL's name."""
+    kinship = _constant(_kinship(), "array<array<boolean>>")
+
+    def rank(finding: Column) -> Column:
+        return F.array(finding["template_share"], finding["probability"])
+
+    def stands(finding: Column) -> Column:
+        kin = F.filter(confirmed, lambda other: kinship[finding["number"]][other["number"]])
+        return finding["is_distinct"] | F.forall(kin, lambda other: rank(other) <= rank(finding))
+
+    return F.transform(F.filter(confirmed, stands), lambda finding: finding.dropFields("is_distinct", "number"))
 
 
 def scan_licences(
     documents: DataFrame, classifier: LicenceClassifier, least_probability: float = 0.5, least_share: float = 0.8
 ) -> DataFrame:
-    """Classify every paragraph of every row, and keep the predictions that a template of the family confirms.
+    """Classify every paragraph of every row, and keep all likely families that one of their templates confirms.
 
-    Returns doc_id; findings, each with paragraph_no, family, probability and template_share; families, their sorted
-    distinct names; and licence, the family of the most probable finding (the first of equal ones) or "unknown".
+    Returns doc_id; findings, any number to a paragraph, each with paragraph_no, family, probability (against the
+    unknown class alone) and template_share; families, their sorted distinct names; and licence, the family of the
+    most probable finding (the first of equal ones) or "unknown".
 
     Null and empty texts have no findings, and texts and paragraphs of any length are read whole. Repeated rows and
     rows without an id are scanned like any other, other columns are ignored, and an empty table gives no rows.
@@ -109,9 +159,12 @@ def scan_licences(
     def is_confirmed(finding: Column) -> Column:
         return (finding["probability"] >= least_probability) & (finding["template_share"] >= least_share)
 
+    def found(row: Column) -> Column:
+        return F.filter(_candidates(row, keys, least_share), is_confirmed)
+
     features = F.transform(F.transform(_paragraphs(), _word_keys), lambda words: _feature_numbers(words, keys))
     predicted = F.filter(F.transform(features, scored), lambda row: F.array_max(row["logits"]) > row["logits"][0])
-    findings = F.filter(F.transform(predicted, lambda row: _finding(row, keys)), is_confirmed)
+    findings = F.flatten(F.transform(F.transform(predicted, found), _without_echoes))
     likeliest = "get(findings.family, int(array_position(findings.probability, array_max(findings.probability))) - 1)"
     return documents.select("doc_id", findings.alias("findings")).selectExpr(
         "doc_id",

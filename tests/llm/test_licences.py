@@ -1,6 +1,8 @@
 import pytest
 
 from nearmark.llm import jobs
+from nearmark.llm.licence_classifier import CLASSES, templates
+from nearmark.llm.licence_texts import NOTICES
 from nearmark.llm.licences import scan_licences, train_classifier
 from tests.llm.making import by_id, documents, prose
 
@@ -25,6 +27,19 @@ UNSEEN = {
     "Tables are reserved for all guests with the rights to dine.": "unknown",
     "Licensed under the Frobnicator License, version 2.": "unknown",
 }
+# Made-up paragraphs that name several licences, or one whose name nearly holds that of another.
+FAMILIES = {
+    "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+    "All rights reserved. Released under the MIT License.": ["MIT", "proprietary"],
+    "MIT License\nApache License\nBSD 3-Clause License\nMozilla Public License": ["Apache", "BSD", "MIT", "MPL"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "Use the GNU General Public License or the GNU Lesser General Public License.": ["GPL", "LGPL"],
+    "Text under CC BY-SA 4.0, pictures under CC BY-NC 4.0, code under the GNU GPL.": ["CC-BY-NC", "CC-BY-SA", "GPL"],
+    f"All rights reserved. {NOTICES['BSD'][0]}": ["BSD", "proprietary"],
+    f"{NOTICES['GPL'][0]}. Some parts are under the MIT License.": ["GPL", "MIT"],
+    "Released under the GNU Lesser General Public License, version 2.1.": ["LGPL"],
+    "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +65,17 @@ def test_unseen_wordings_and_lookalikes(spark, classifier):
     assert {text: found[key] for key, text in enumerate(UNSEEN)} == UNSEEN
 
 
+def test_every_licence_of_a_paragraph_is_found(spark, classifier):
+    found = by_id(scan_licences(documents(spark, enumerate(FAMILIES)), classifier), "families")
+    assert {text: found[key] for key, text in enumerate(FAMILIES)} == FAMILIES
+
+
+def test_a_template_is_not_taken_for_those_of_similar_families(spark, classifier):
+    expected = {text: [family] for family in CLASSES for text in templates(family)}
+    found = by_id(scan_licences(documents(spark, enumerate(expected)), classifier), "families")
+    assert {text: found[key] for key, text in enumerate(expected)} == expected
+
+
 def test_a_prediction_needs_a_template_to_confirm_it(spark, classifier):
     scrambled = documents(spark, {1: "GNU Affero General"})
     assert by_id(scan_licences(scrambled, classifier, least_share=0), "licence") == {1: "AGPL"}
