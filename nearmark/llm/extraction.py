@@ -21,7 +21,16 @@ from nearmark.functions.arrow import to_lists, to_matrix
 from nearmark.llm.corpus import thinned, valid_text
 from nearmark.llm.learning import fit_logistic
 from nearmark.llm.min_cut import source_side
-from nearmark.llm.page_blocks import BOILERPLATE, CONTENT, UNMARKED, Block, read_blocks
+from nearmark.llm.page_blocks import (
+    BOILERPLATE,
+    CONTENT,
+    DOUBTFUL,
+    SENTENCE_ENDS,
+    UNMARKED,
+    Block,
+    Element,
+    read_blocks,
+)
 from nearmark.llm.words import chunks
 
 # The features of a block's look, each with its weight before any training.
@@ -38,7 +47,8 @@ PRIOR_WEIGHTS = {
 PULL_OF_PRIOR = 0.05
 # Log-odds: the most that a look can say, what each mark adds, and what lying outside a page's marked article adds.
 STRONGEST_LOOK = 4.0
-EVIDENCE_OF_MARK = {CONTENT: 4.0, UNMARKED: 0.0, BOILERPLATE: -16.0}
+# For a doubtful block, its name and its place in the article cancel out, so its look and its neighbours decide.
+EVIDENCE_OF_MARK = {CONTENT: 4.0, UNMARKED: 0.0, DOUBTFUL: 0.0, BOILERPLATE: -16.0}
 EVIDENCE_OF_OUTSIDE = -6.0
 # Log-odds that it costs to give neighbouring siblings, and any two successive siblings, different labels.
 ADJACENCY, SIBLINGHOOD = 1.5, 1.0
@@ -46,6 +56,11 @@ CAPACITY_PER_LOG_ODDS = 100
 TYPICAL_BLOCKS_PER_PAGE = 40
 
 
+def _container(element: Element) -> Element:
+    """The element whose prose speaks for a block: its parent, or for a doubtful block the whole article."""
+    return element.article if element.mark == DOUBTFUL else element.parent or element
+
+
 def _looks(blocks: list[Block], rivals: list[Block]) -> np.ndarray:
     """A row of features for each block, in the order of ``PRIOR_WEIGHTS``. Shares are of the prose of ``rivals``."""
     prose = 1 + sum(len(block.text) * (1 - block.linked_share) for block in rivals)
@@ -54,11 +69,11 @@ def _looks(blocks: list[Block], rivals: list[Block]) -> np.ndarray:
             1.0,
             math.log(len(block.text)),
             block.linked_share,
-            block.text[-1] in ".!?。",
+            block.text[-1] in SENTENCE_ENDS,
             block.element.tag in ("p", "blockquote", "pre"),
             block.element.tag == "h1",
             block.element.tag == "li",
-            min(1.0, (block.element.parent or block.element).prose / prose),
+            min(1.0, _container(block.element).prose / prose),
         )
         for block in blocks
     ]
@@ -90,7 +105,8 @@ def _marked_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for chunk in chunks(batches, "html"):
         pages = [read_blocks(html) for html in chunk["html"].to_pylist()]
         marks = np.array([block.element.mark for blocks in pages for block in blocks], np.int64)
-        looks, is_marked = np.concatenate([_looks(blocks, blocks) for blocks in pages]), marks != UNMARKED
+        looks = np.concatenate([_looks(blocks, blocks) for blocks in pages])
+        is_marked = np.isin(marks, (CONTENT, BOILERPLATE))
         labels = marks[is_marked] == CONTENT
         yield pa.RecordBatch.from_pydict({"look": to_lists(looks[is_marked]), "is_content": labels})
 

@@ -7,7 +7,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-CONTENT, UNMARKED, BOILERPLATE = 1, 0, -1
+# A doubtful part lies within an article, and only its name suggests boilerplate.
+CONTENT, UNMARKED, BOILERPLATE, DOUBTFUL = 1, 0, -1, -2
 
 # HTML elements by how they are laid out and parsed.
 INLINE = frozenset(
@@ -35,6 +36,11 @@ BOILERPLATE_WORDS = frozenset(
     "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Those that name other people's or other pages' prose, which no look can tell from the article's own.
+INSERT_WORDS = frozenset(
+    "ad ads advert adverts advertisement comment comments complementary consent cookie cookies dialog disqus gdpr "
+    "modal newsletter popup promo replies reply sidebar signup sponsor sponsored subscribe".split()
+)
 # Headings, in English, German, French and Spanish, that open reader comments or lists of further articles.
 APPENDIX_HEADING = re.compile(
     r"[\d\W]*+(?:(?:readers?'? |user )?comments?|responses|replies|leave a (?:comment|reply)"
@@ -43,6 +49,7 @@ APPENDIX_HEADING = re.compile(
     re.IGNORECASE,
 )
 LONGEST_HEADING = 40
+SENTENCE_ENDS = ".!?。"
 
 MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -63,11 +70,14 @@ class Element:
     parent: Element | None = None
     depth: int = 0
     mark: int = UNMARKED
+    marking_words: frozenset[str] = frozenset()
+    article: Element | None = None
     is_header: bool = False
     is_hidden: bool = False
     in_link: bool = False
     has_title: bool = False
     has_titled_article: bool = False
+    has_running_text: bool = False
     first_block: Block | None = None
     prose: int = 0
     box: Element | None = None
@@ -96,6 +106,8 @@ def _open(tag: str, attributes: str, parent: Element) -> Element:
             words = {word.lower() for word in NAME_WORD.findall(names)}
     if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
         element.mark, element.is_header = BOILERPLATE, tag == "header" or "header" in words
+        if tag not in BOILERPLATE_TAGS:
+            element.marking_words = BOILERPLATE_WORDS & words
     elif tag in CONTENT_TAGS or words & CONTENT_WORDS:
         element.mark = CONTENT
     return element
@@ -124,6 +136,7 @@ class _Reader:
             self.blocks.append(Block(text, share, box, before + box.depth - 2 * self._shallowest))
             box.prose += round(len(text) * (1 - share))
             box.has_title |= box.tag == "h1"
+            box.has_running_text |= share < 0.5 and (text[-1] in SENTENCE_ENDS or len(text) > LONGEST_HEADING)
             opened = box
             while opened and not opened.first_block:
                 opened.first_block, opened = self.blocks[-1], opened.parent
@@ -182,25 +195,41 @@ def _is_appendix(element: Element, page: Element) -> bool:
     return is_headed and len(opening.text) <= LONGEST_HEADING and bool(APPENDIX_HEADING.fullmatch(opening.text))
 
 
+def _mark_in_article(element: Element) -> int:
+    """What a name of boilerplate says within an article. That of a section may just repeat its heading."""
+    opening = element.first_block
+    if element.tag == "section" and opening and opening.element.tag in SUBHEADINGS:
+        heading = {word.lower() for word in NAME_WORD.findall(opening.text)}
+        if element.marking_words <= heading and not heading <= INSERT_WORDS:
+            return DOUBTFUL
+    return BOILERPLATE if element.marking_words & INSERT_WORDS else DOUBTFUL
+
+
 def _settle_marks(elements: list[Element]) -> None:
     """Total each element's text, then let marks flow down the tree, that of boilerplate prevailing.
 
     Two marks of boilerplate are not believed: on a wrapper that holds the title and most of the page's
     prose, and on the header with the title inside an article. Appendices get that mark without a name for it.
+    Within an article, most names only make a part doubtful if it holds more than links and labels.
     """
     for element in reversed(elements[1:]):
         element.parent.prose += element.prose
         element.parent.has_title |= element.has_title
+        element.parent.has_running_text |= element.has_running_text
         is_titled_article = element.has_title and element.tag == "article"
         element.parent.has_titled_article |= element.has_titled_article or is_titled_article
     for element in elements[1:]:
         around = element.parent.mark
+        is_article = element.mark == CONTENT and (element.tag == "article" or not element.has_titled_article)
+        element.article = element.parent.article or (element if is_article else None)
         if _is_appendix(element, elements[0]):
             element.mark = BOILERPLATE
         elif element.mark == BOILERPLATE and element.has_title:
             if around == CONTENT if element.is_header else 2 * element.prose > elements[0].prose:
                 element.mark = UNMARKED
-        if around == BOILERPLATE or element.mark == UNMARKED:
+        elif element.marking_words and element.article and element.has_running_text:
+            element.mark = _mark_in_article(element)
+        if around == BOILERPLATE or element.mark == UNMARKED or (around, element.mark) == (DOUBTFUL, CONTENT):
             element.mark = around
 
 

@@ -90,6 +90,24 @@ def test_sections_that_are_about_comments_stay(extractor):
     assert extractor.main_text(page) == f"Flood\nComments\n{FIRST}\nComments on the plan\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "name, heading", [("discussion", "Discussion"), ("related-work", "Earlier floods"), ("ad-revenue", "Ad revenue")]
+)
+@pytest.mark.parametrize("before, after", [(1, 1), (1, 0), (20, 20), (20, 0)])
+def test_prose_of_an_article_overrules_the_name_of_its_section(extractor, name, heading, before, after):
+    section = f'<section id="{name}"><h2>{heading}</h2><p>{SECOND}</p></section>'
+    page = f"{MENU}<article><h1>Flood</h1>{f'<p>{FIRST}</p>' * before}{section}{f'<p>{FIRST}</p>' * after}</article>"
+    assert extractor.main_text(page).split("\n") == ["Flood", *[FIRST] * before, heading, SECOND, *[FIRST] * after]
+
+
+def test_named_links_in_an_article_and_named_prose_beside_it_go(extractor):
+    links = '<ul class="related"><li><a href="/1">Storm hits the coast</a><li><a href="/2">Bridge reopens</a></ul>'
+    share = '<div class="share"><a href="/mail">Mail</a> <a href="/print">Print</a></div>'
+    article = f"<article><h1>Flood</h1><p>{FIRST}</p>{share}<p>{SECOND}</p>{links}</article>"
+    page = f'<main>{article}<div class="related"><p>{ASIDE}</p></div></main>'
+    assert extractor.main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
+
+
 def test_neighbours_keep_a_block_that_would_fall_on_its_own():
     short = '<li>See <a href="/map">map</a></li>'
     assert MainTextExtractor().main_text(f"<div>{short}</div>") == ""
