@@ -14,22 +14,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearmark.functions.files import dataset_file, signature
 from nearmark.functions.sql import with_columns
 from nearmark.functions.vectors import has_score
-from nearmark.operators.containers import KNOWN_ARRAYS
+from nearmark.operators.containers import KNOWN_ARRAYS, ROLE, missing_arrays
 from nearmark.operators.file_holdout import FileHoldout
 from nearmark.operators.ordering import in_runs
 from nearmark.operators.recipes import DEFAULT_HOLDOUT
 from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.operators.search import DEFAULT_DEPTH, nearest_lists
 from nearmark.operators.shard_folders import place_shards
-from nearmark.plans.conversions import convert_containers
-from nearmark.runtime import pin, spread, task_count
+from nearmark.runtime import Pinned, pin, spread, task_count
 from nearmark.sinks.benchmarks import ground_truth_slabs
+from nearmark.sinks.commits import Commit
+from nearmark.sinks.reports import report
 from nearmark.sinks.vector_files import shard_number, write_files
 from nearmark.sources import hdf5, text
 from nearmark.sources.folders import FolderStore
-from nearmark.sources.layouts import BY_EXTENSION, LAYOUTS, RECORD_LAYOUTS, describe
+from nearmark.sources.layouts import BY_EXTENSION, LAYOUTS, RECORD_LAYOUTS, ROW_BYTES, describe
 from nearmark.sources.slabs import decode, encode, transcode
 from nearmark.storage import Folder
 
@@ -146,12 +148,54 @@ def convert_file(
         _write(Collection.open(spark, source, layout, limit).as_shards(new_layout), target)
 
 
+def _hdf5_arrays(spark: SparkSession, source: str) -> DataFrame:
+    folder, name = Folder.around(source)
+    return hdf5.locate_arrays(_literal_rows(spark, [{"file_path": name}]), folder)
+
+
+def _hdf5_slabs(arrays: Pinned, source: str) -> DataFrame:
+    """The arrays as slabs, each read by the task that would write its shard, so no vectors are ever shuffled."""
+    spark = arrays.frame.sparkSession
+    ranges = with_columns(hdf5.row_ranges(arrays.frame), shard=f"int({shard_number(spark)})")
+    dealt = ranges.repartitionById(task_count(spark, arrays.measures["file_bytes"]), "shard")
+    return hdf5.fetch(dealt.sortWithinPartitions("array_name", "first_row"), Folder.around(source)[0])
+
+
+def read_hdf5(spark: SparkSession, source: str, array_name: str = "train") -> DataFrame:
+    """``vec_id`` and a float ``embedding`` for each row of a two-dimensional array in an HDF5 file."""
+    chosen = with_columns(_hdf5_arrays(spark, source).where(F.col("array_name") == array_name), layout="'fvecs'")
+    arrays = pin(chosen, file_bytes=f"sum(n_rows * {ROW_BYTES})")
+    if not arrays.rows:
+        raise ValueError(f"{source} has no numeric two-dimensional array {array_name!r}")
+    dealt = spread(hdf5.row_ranges(arrays.frame), arrays.measures["file_bytes"])
+    return decode(hdf5.fetch(dealt, Folder.around(source)[0]), [])
+
+
 def convert_hdf5(spark: SparkSession, source: str, dataset_folder: str, k: int = DEFAULT_DEPTH) -> None:
-    """Write the arrays of an HDF5 benchmark as ``NAME_base.fvecs`` and so on into the folder ``NAME``."""
-    (folder, name), (output, dataset) = Folder.around(source), Folder.around(dataset_folder)
-    arrays = hdf5.locate_arrays(spark.range(0, 1, 1, 1).select(F.lit(name).alias("file_path")), folder)
-    rows = hdf5.read_arrays(arrays.where(f"array_name IN {KNOWN_ARRAYS}"), folder)
-    convert_containers(rows.withColumn("container", F.lit(dataset)), output, k)
+    """Commit the arrays of an HDF5 benchmark as ``NAME_base.fvecs`` and so on to the folder ``NAME``.
+
+    The ground truth is cut to ``k`` ids. An array that is absent or empty goes to the report ``missing_arrays``,
+    and the file that an earlier conversion made of it is withdrawn.
+    """
+    if k < 1:
+        raise ValueError(f"k must be positive, not {k}")
+    (output, name), container = Folder.around(dataset_folder), Folder.at(source)
+    stored = container.fs.get_file_info(container.path)
+    known = _hdf5_arrays(spark, source).where(f"array_name IN {KNOWN_ARRAYS} AND n_rows > 0 AND dim > 0")
+    shaped = known.withColumn("dataset", F.lit(name)).selectExpr(
+        "* EXCEPT (dim)",
+        f"{ROLE} AS role",
+        "IF(role = 'groundtruth', 'ivecs', 'fvecs') AS layout",
+        f"IF(role = 'groundtruth', least(dim, {k}), dim) AS dim",
+        f"{dataset_file('dataset', 'role', 'layout')} AS file_path",
+        signature("container", f"'{stored.size}:{stored.mtime_ns}'", f"IF(layout = 'ivecs', {k}, 0)") + " AS signature",
+    )
+    arrays = pin(shaped, file_bytes=f"sum(n_rows * {ROW_BYTES})")
+    planned = arrays.gathered.unionByName(_literal_rows(spark, [{"dataset": name}]), allowMissingColumns=True)
+    report(missing_arrays(with_columns(planned, container="dataset")), output, "missing_arrays")
+    commit = Commit(output, "convert_hdf5")
+    commit.begin(planned, _hdf5_slabs(arrays, source))
+    commit.finish(planned)
 
 
 def hold_out_queries(
@@ -162,8 +206,13 @@ def hold_out_queries(
     num_queries: int = DEFAULT_HOLDOUT,
     seed: int = DEFAULT_SEED,
     sampler: str = "hash",
+    truth_target: str | None = None,
+    k: int = DEFAULT_DEPTH,
 ) -> None:
-    """Split a collection into ``num_queries`` drawn rows and the compacted rest, both in file order."""
+    """Split a collection into ``num_queries`` drawn rows and the compacted rest, both in file order.
+
+    With a ``truth_target``, the ground truth of the two is written as well.
+    """
     # Queries come first, so that the base may replace the source even if the two are written apart.
     targets = defaultdict(list)
     for role, path in (("query", query_target), ("base", base_target)):
@@ -176,6 +225,8 @@ def hold_out_queries(
     sides = FileHoldout(sizes, corpus.n_rows, num_queries, seed, sampler).split(corpus.slabs)
     for folder, outputs in targets.items():
         write_files(transcode(sides.join(F.broadcast(_literal_rows(spark, outputs)), "role")), folder)
+    if truth_target is not None:
+        write_ground_truth(spark, base_target, query_target, truth_target, k)
 
 
 def write_ground_truth(

@@ -9,6 +9,7 @@ from nearmark.runtime import Pinned, pin
 from nearmark.sources.layouts import BY_EXTENSION, describe, ground_truth_layout
 from nearmark.sources.slabs import decode
 from nearmark.sources.store import FileStore
+from nearmark.storage import CHANGED, UNFINISHED
 
 # A dataset's folder, the common prefix of its files, and how each file's name ends.
 DATASET_FILE = r"\A([^/.][^/]*)/([^/]*)_(base\.[fb]vecs|query\.[fb]vecs|groundtruth\.ivecs)\z"
@@ -67,7 +68,7 @@ def look_up(store: FileStore, listed: DataFrame) -> Pinned:
     wanted = pin(listed_files(listed))
     layout = f"IF(role = 'gt', {ground_truth_layout('file_path')}, {BY_EXTENSION})"
     files = describe(wanted.frame.join(store.files().hint("merge"), "file_path", "left"), layout)
-    shape = "any_value(struct(file_path, layout, dim, n_rows, problem))"
+    shape = "any_value(struct(file_path, layout, dim, n_rows, problem, commit))"
     roles = {role: f"{shape} FILTER (WHERE role = '{role}' AND file_bytes IS NOT NULL)" for role in ROLES}
     return pin(aggregate(files, ["dataset"], **roles))
 
@@ -93,11 +94,18 @@ def requests_for(catalog: DataFrame, role: str, *labels: str) -> DataFrame:
 def verify(store: FileStore, catalog: Pinned) -> DataFrame:
     """Add each dataset's shapes, its ``errors`` and ``warnings``, and the ``status`` they lead to.
 
-    Only ground-truth files are read; the rest follows from sizes and headers.
+    Only ground-truth files are read; the rest follows from sizes, headers and the records of commits.
     """
     stored = decode(store.read(requests_for(catalog.frame.where(sound("base", "gt")), "gt")), ["dataset"], "int")
     id_ranges = aggregate(stored, ["dataset"], min_id="min(array_min(embedding))", max_id="max(array_max(embedding))")
+    commits = f"({', '.join(f'{role}.commit' for role in ROLES)})"
+    warnings = {
+        "query_missing": "query IS NULL",
+        "gt_missing": "gt IS NULL",
+        "changed_since_commit": f"'{CHANGED}' IN {commits}",
+    }
     errors = {
+        "unfinished": f"'{UNFINISHED}' IN {commits}",
         "base_missing": "base IS NULL",
         **{f"{role}_corrupt": f"{role}.problem IS NOT NULL" for role in ROLES},
         "dim_mismatch": f"{sound('base', 'query')} AND base.dim != query.dim",
@@ -112,7 +120,7 @@ def verify(store: FileStore, catalog: Pinned) -> DataFrame:
         f"IF({sound('query')}, query.n_rows, NULL) AS n_query",
         f"IF({sound('gt')}, int(gt.dim), NULL) AS gt_k",
         f"{all_labels(errors)} AS errors",
-        f"{all_labels({'query_missing': 'query IS NULL', 'gt_missing': 'gt IS NULL'})} AS warnings",
+        f"{all_labels(warnings)} AS warnings",
         f"{STATUS} AS status",
     )
 

@@ -9,6 +9,7 @@ from nearmark.functions.sql import aggregate, first_label
 # The array that plays each role. Names match exactly.
 ARRAY_NAMES = {"base": "train", "query": "test", "groundtruth": "neighbors"}
 KNOWN_ARRAYS = tuple(ARRAY_NAMES.values())
+ROLE = first_label({role: f"array_name = '{name}'" for role, name in ARRAY_NAMES.items()})
 
 
 def to_roles(rows: DataFrame, k: int) -> DataFrame:
@@ -19,7 +20,7 @@ def to_roles(rows: DataFrame, k: int) -> DataFrame:
     ids = f"transform(slice(cells, 1, {k}), id -> coalesce(try_cast(id AS int), -1))"
     return rows.where(f"array_name IN {KNOWN_ARRAYS}").selectExpr(
         "container",
-        first_label({role: f"array_name = '{name}'" for role, name in ARRAY_NAMES.items()}) + " AS role",
+        f"{ROLE} AS role",
         "row_no",
         "IF(role = 'groundtruth', NULL, transform(cells, x -> coalesce(float(x), float('nan')))) AS embedding",
         f"IF(role = 'groundtruth', {ids}, NULL) AS neighbor_ids",

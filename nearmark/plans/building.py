@@ -6,7 +6,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 
-from nearmark.functions.files import dataset_file, signature
+from nearmark.functions.files import signature
 from nearmark.functions.sql import aggregate, over, with_columns
 from nearmark.operators import recipes
 from nearmark.operators.file_holdout import FileHoldout
@@ -16,10 +16,11 @@ from nearmark.operators.search import DEFAULT_DEPTH, ranked
 from nearmark.plans.converted_texts import ConvertedTexts
 from nearmark.runtime import Pinned, output_folder, pin
 from nearmark.sinks.benchmarks import OUTPUT, BenchmarkFolder, plan_searches
+from nearmark.sinks.commits import Commit
 from nearmark.sinks.reports import report
-from nearmark.sinks.vector_files import withdraw, write_files
+from nearmark.sinks.vector_files import write_files
 from nearmark.sources.downloads import Downloads
-from nearmark.sources.layouts import RECORD_LAYOUTS, ROW_BYTES
+from nearmark.sources.layouts import ROW_BYTES
 from nearmark.sources.slabs import decode, split_records, transcode
 from nearmark.sources.store import REQUEST, FileStore
 
@@ -46,13 +47,21 @@ def _copied(store: FileStore, outputs: DataFrame, nbytes: int | None = None) ->
     return transcode(store.read(requests, nbytes)).drop("file_path", "n_rows")
 
 
+def _addressed(slabs: DataFrame, due: Pinned) -> DataFrame:
+    """The slabs of the ``due`` files, with the path, signature and row count of each."""
+    return slabs.join(due.as_lookup().select("dataset", "role", *OUTPUT, "n_rows"), ["dataset", "role"])
+
+
 class Build:
     """One run over the ``chosen`` recipes, which include the parents of their subsets.
 
     All recipes go through each step together, so the number of Spark jobs does not depend on the
     number of datasets. A dataset that cannot be built is listed in the report ``failed_datasets``
-    and does not stop the others; the files of its earlier builds are withdrawn. Given the same
-    ``output``, a rerun does only what is missing.
+    and does not stop the others. Given the same ``output``, a rerun does only what is missing.
+
+    Each dataset is committed as a whole; see :mod:`~nearmark.sinks.commits`. Whatever an earlier
+    build left that this one has not planned is withdrawn: a base in another layout, a learn set
+    that the recipe has dropped, all files of a recipe that fails now.
     """
 
     def __init__(
@@ -67,28 +76,33 @@ class Build:
     ):
         self._k, self._seed, self._sampler = k, seed, sampler
         self._target = BenchmarkFolder(chosen.sparkSession, output_folder(chosen.sparkSession, output, "benchmarks"))
+        self._commit = Commit(self._target.folder, "build")
         needs = pin(recipes.needed_sources(recipes.resolve(chosen)), n_texts=f"count_if({IS_TEXT})")
         n_texts = needs.measures["n_texts"]
         self._texts = ConvertedTexts(needs.where(IS_TEXT, n_texts), downloads, self._target)
         self._binary_needs = needs.where(f"NOT {IS_TEXT}", needs.rows - n_texts)
         self._stored = downloads.binary(self._binary_needs.as_lookup())
 
-    def run(self) -> Build:
-        """Write the vector files, then search them."""
-        self.write_vectors()
-        if self._plan.measures["n_searched"]:
-            self._target.write_ground_truth(self._target.store, self._searches, self._k)
-        return self
-
-    def write_vectors(self) -> Build:
-        """Convert text, check every recipe, import the sources and cut subsets from their parents."""
+    def run(self, search: bool = True) -> Build:
+        """Convert text, check every recipe, import sources, cut subsets from their parents, and ``search``."""
         self._texts.convert()
         self._report()
+        search = search and self._plan.measures["n_searched"] > 0
+        paths = "IF(problem IS NULL, file_path, NULL) AS file_path"
+        planned = self._plan.gathered.selectExpr("dataset", paths, "signature")
+        if search:
+            planned = planned.union(self._searches.gathered.select("dataset", *OUTPUT))
         due = self._target.unfinished(self._files)
-        if due.rows:
-            self._write(self._from_sources(due), due)
-            if self._plan.measures["n_subsets"]:
-                self._write(self._from_parents(due), due)
+        self._commit.begin(planned, _addressed(self._from_sources(due), due) if due.rows else None)
+        if due.rows and self._plan.measures["n_subsets"]:
+            write_files(_addressed(self._from_parents(due), due), self._target.folder)
+        truths = self._target.write_ground_truth(self._target.store, self._searches, self._k) if search else None
+        self._commit.finish(planned, truths)
+        return self
+
+    def prune(self) -> Build:
+        """Withdraw the datasets that earlier builds made in this folder from recipes that are not among this one's."""
+        self._commit.retract_all_but(self._plan.frame)
         return self
 
     @cached_property
@@ -97,7 +111,7 @@ class Build:
         needs = self._binary_needs
         if needs.rows or not sources:
             listing = with_columns(self._stored.files(), version=signature("modified_at", "file_bytes"))
-            sources.append(needs.frame.join(needs.as_lookup(listing.drop("signature")), "file_path", "left"))
+            sources.append(needs.frame.join(needs.as_lookup(listing.drop("signature", "job")), "file_path", "left"))
         outputs = recipes.plan_outputs(reduce(DataFrame.unionByName, sources), f"{self._sampler}:{self._seed}")
         return pin(outputs, **PLAN_MEASURES)
 
@@ -107,7 +121,7 @@ class Build:
 
     @cached_property
     def _searches(self) -> Pinned:
-        return plan_searches(self._files.frame.where("flow != 'published'"), self._k)
+        return plan_searches(self._files.gathered.where("flow != 'published'"), self._k)
 
     @cached_property
     def _holdout(self) -> FileHoldout:
@@ -119,19 +133,11 @@ class Build:
     def _report(self) -> None:
         datasets = self._plan.frame.where("role IS NULL OR role = 'base'")
         folder = self._target.folder
-        failed = datasets.where("problem IS NOT NULL").select("dataset", "problem")
-        roles = failed.selectExpr("dataset", f"explode(array{tuple(recipes.ROLES)}) AS role")
-        earlier = roles.selectExpr("*", f"explode(array{RECORD_LAYOUTS}) AS layout")
-        withdraw(with_columns(earlier, file_path=dataset_file("dataset", "role", "layout")), folder)
-        report(failed, folder, "failed_datasets")
+        report(datasets.where("problem IS NOT NULL").select("dataset", "problem"), folder, "failed_datasets")
         if self._plan.measures["n_subsets"]:
             short = datasets.where("problem IS NULL AND n_rows < n_asked")
             report(short.select("dataset", "n_asked", "n_rows"), folder, "short_subsets")
 
-    def _write(self, slabs: DataFrame, due: Pinned) -> None:
-        outputs = due.as_lookup().select("dataset", "role", *OUTPUT, "n_rows")
-        write_files(slabs.join(outputs, ["dataset", "role"]), self._target.folder)
-
     def _parent_files(self) -> DataFrame:
         return self._files.as_lookup().selectExpr("dataset AS parent", "role", "struct(file_path, layout) AS origin")
 

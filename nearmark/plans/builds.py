@@ -26,14 +26,21 @@ def _build(spark: SparkSession, tables: str, output: str | None, settings: dict,
 
 
 def build_all_datasets(
-    spark: SparkSession, tables: str, output: str | None = None, names: Collection[str] | None = None, **settings
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    names: Collection[str] | None = None,
+    prune: bool = False,
+    **settings,
 ) -> DataFrame:
     """Build every recipe, or the named ones and their parents; returns what each dataset holds.
 
     A recipe that cannot be built has the ``status`` 'failed' and is explained in the report
     ``failed_datasets``. With the same ``output``, a rerun writes only what is missing or has changed.
+    ``prune`` also withdraws the folder's earlier builds of all other recipes.
     """
-    return _build(spark, tables, output, settings, names=names).run().summary()
+    build = _build(spark, tables, output, settings, names=names).run()
+    return (build.prune() if prune else build).summary()
 
 
 def build_from_split(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
@@ -61,7 +68,7 @@ def repeat_published_draw(
     files without searching, and returns every record's new id, position in the corpus and digest as read back.
     """
     build = _build(spark, tables, output, {"seed": seed, "sampler": "numpy"}, flow="corpus")
-    return build.write_vectors().traced_records()
+    return build.run(search=False).traced_records()
 
 
 def build_from_headed_text(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:

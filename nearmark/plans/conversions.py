@@ -1,6 +1,7 @@
 """Jobs that convert publishers' files to fvecs, bvecs and ivecs.
 
-Each output keeps its source's relative path and gains the new layout's extension.
+Each output keeps its source's relative path and gains the new layout's extension. A rerun replaces all that the job
+has in its folder, so a source that is gone or unreadable leaves no file; see :class:`~nearmark.sinks.ledger.Ledger`.
 """
 
 from __future__ import annotations
@@ -14,15 +15,15 @@ from nearmark.operators.ordering import number_rows
 from nearmark.operators.search import DEFAULT_DEPTH
 from nearmark.plans.scans import shard_collections, sort_out
 from nearmark.runtime import output_folder, pin
+from nearmark.sinks.ledger import Ledger
 from nearmark.sinks.reports import report
-from nearmark.sinks.vector_files import PLAIN, read_back, withdraw, write_files, write_or_report
+from nearmark.sinks.vector_files import PLAIN, read_back
 from nearmark.sources import text
 from nearmark.sources.blocks import BlockStore
 from nearmark.sources.layouts import BY_EXTENSION, VECTOR_LAYOUTS
 from nearmark.sources.slabs import decode, encode, mend_headers, split_records, transcode
 from nearmark.sources.store import FileStore
 from nearmark.sources.tables import read_table
-from nearmark.storage import Folder
 
 IS_HEADED = f"{BY_EXTENSION} = 'vec'"
 
@@ -31,29 +32,32 @@ def _converted_path(layout: str) -> str:
     return f"concat({safe_path('file_path')}, '.', {layout})"
 
 
+def _ledger(spark: SparkSession, output: str | None, job: str) -> Ledger:
+    return Ledger(spark, output_folder(spark, output, "converted"), job)
+
+
 def convert(
-    store: FileStore, folder: Folder, new_layout: str, layout: str = BY_EXTENSION, limit: int | None = None
+    store: FileStore, ledger: Ledger, new_layout: str, layout: str = BY_EXTENSION, limit: int | None = None
 ) -> DataFrame:
     """Convert each sound file of a store, or its first ``limit`` rows; both layouts are SQL.
 
     Returns the slabs of the written files, labelled with their source's ``file_path``.
     """
-    requests, unreadable = sort_out(store, folder, layout)
-    withdraw(with_columns(unreadable, layout=layout).selectExpr(f"{_converted_path(new_layout)} AS file_path"), folder)
+    requests = sort_out(store, ledger.folder, layout)
     if limit is not None:
         if limit < 1:
             raise ValueError(f"limit must be positive, not {limit}")
         requests = with_columns(requests, n_rows=f"least(n_rows, {limit})")
     slabs = transcode(with_columns(store.read(requests), new_layout=new_layout))
-    written = write_or_report(with_columns(slabs, source="file_path", file_path=_converted_path("layout")), folder)
-    return with_columns(read_back(written, folder), file_path="source")
+    written = ledger.replace(with_columns(slabs, source="file_path", file_path=_converted_path("layout")))
+    return with_columns(read_back(written, ledger.folder), file_path="source")
 
 
 def _matrices_to_fvecs(
     spark: SparkSession, tables: str, output: str | None, layout: str, limit: int | None
 ) -> DataFrame:
     store = BlockStore.open(spark, tables, f"{BY_EXTENSION} = '{layout}'")
-    return decode(convert(store, output_folder(spark, output, "converted"), "'fvecs'", limit=limit), ["file_path"])
+    return decode(convert(store, _ledger(spark, output, f"convert_{layout}"), "'fvecs'", limit=limit), ["file_path"])
 
 
 def convert_fbin(spark: SparkSession, tables: str, output: str | None = None, limit: int | None = None) -> DataFrame:
@@ -74,7 +78,7 @@ def convert_gt_bin(spark: SparkSession, tables: str, output: str | None = None)
     by_name = read_table(spark, tables, "stored_files").where(f"{BY_EXTENSION} = 'ibin'").select("file_path")
     by_use = read_table(spark, tables, "recipes").selectExpr("gt_path AS file_path").where(f"{BY_EXTENSION} != 'ivecs'")
     store = BlockStore.open(spark, tables).only(by_name.union(by_use))
-    slabs = convert(store, output_folder(spark, output, "converted"), "'ivecs'", layout="'ibin'")
+    slabs = convert(store, _ledger(spark, output, "convert_gt_bin"), "'ivecs'", layout="'ibin'")
     return decode(slabs, ["file_path"], "int").toDF("file_path", "query_id", "neighbor_ids")
 
 
@@ -84,7 +88,7 @@ def convert_vectors(spark: SparkSession, tables: str, output: str | None = None)
     A float file with NaN or a value outside 0..255 is refused whole.
     """
     store = BlockStore.open(spark, tables, f"{BY_EXTENSION} IN {VECTOR_LAYOUTS}")
-    slabs = convert(store, output_folder(spark, output, "converted"), "IF(layout = 'fvecs', 'bvecs', 'fvecs')")
+    slabs = convert(store, _ledger(spark, output, "convert_vectors"), "IF(layout = 'fvecs', 'bvecs', 'fvecs')")
     return split_records(slabs, ["file_path", "layout"]).selectExpr(
         "file_path", "vec_id", "layout", "md5(record) AS record_md5"
     )
@@ -98,22 +102,20 @@ def join_shard_files(spark: SparkSession, tables: str, output: str | None = None
     no file and goes to the report ``rejected_collections``.
     """
     folder, name = output_folder(spark, output, "joined"), f"concat({safe_name('folder')}, '.', layout)"
-    slabs, rejected = shard_collections(spark, tables, folder)
-    in_any_layout = rejected.selectExpr("folder", f"explode(array{VECTOR_LAYOUTS}) AS layout")
-    withdraw(with_columns(in_any_layout, file_path=name), folder)
+    slabs = shard_collections(spark, tables, folder)
     placed = with_columns(slabs, file_path=name, first_row="first_id + first_row").drop("first_id", "n_rows")
-    records = split_records(read_back(write_or_report(mend_headers(placed), folder, PLAIN), folder), ["folder"])
+    written = Ledger(spark, folder, "join_shard_files").replace(mend_headers(placed), PLAIN)
+    records = split_records(read_back(written, folder), ["folder"])
     return records.selectExpr(
         "folder", "vec_id AS record_no", "vec_id * length(record) AS byte_offset", "md5(record) AS record_md5"
     )
 
 
-def convert_text(lines: DataFrame, folder: Folder, headed: bool, max_vectors: int | None = None) -> DataFrame:
+def convert_text(lines: DataFrame, ledger: Ledger, headed: bool, max_vectors: int | None = None) -> DataFrame:
     """Convert word-vector text to fvecs, skipping malformed lines; returns the kept words and vectors."""
     words, unreadable = text.read_words(lines, headed, max_vectors)
-    report(unreadable, folder, "unreadable_files")
-    withdraw(with_columns(unreadable, file_path=_converted_path("'fvecs'")), folder)
-    write_files(with_columns(encode(words.drop("token"), "fvecs"), file_path=_converted_path("layout")), folder)
+    report(unreadable, ledger.folder, "unreadable_files")
+    ledger.replace(with_columns(encode(words.drop("token"), "fvecs"), file_path=_converted_path("layout")))
     return words
 
 
@@ -125,7 +127,7 @@ def convert_headed_text(
     Malformed lines are skipped and do not count toward that number. Returns the kept words and vectors.
     """
     lines = read_table(spark, tables, "text_lines").where(IS_HEADED)
-    return convert_text(lines, output_folder(spark, output, "converted"), headed=True, max_vectors=max_vectors)
+    return convert_text(lines, _ledger(spark, output, "convert_headed_text"), headed=True, max_vectors=max_vectors)
 
 
 def convert_plain_text(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -135,7 +137,7 @@ def convert_plain_text(spark: SparkSession, tables: str, output: str | None = No
     that. Returns the kept words and vectors.
     """
     lines = read_table(spark, tables, "text_lines").where(f"{BY_EXTENSION} = 'txt'")
-    return convert_text(lines, output_folder(spark, output, "converted"), headed=False)
+    return convert_text(lines, _ledger(spark, output, "convert_plain_text"), headed=False)
 
 
 def filter_malformed(spark: SparkSession, tables: str) -> DataFrame:
@@ -155,17 +157,17 @@ def infer_dimension(spark: SparkSession, tables: str) -> DataFrame:
     return text.line_widths(read_table(spark, tables, "text_lines"))
 
 
-def convert_containers(rows: DataFrame, folder: Folder, k: int = DEFAULT_DEPTH) -> DataFrame:
+def convert_containers(rows: DataFrame, ledger: Ledger, k: int = DEFAULT_DEPTH) -> DataFrame:
     """Write each container's base, queries and first ``k`` neighbours as a dataset folder; returns them.
 
     Absent arrays go to the report ``missing_arrays``.
     """
-    report(missing_arrays(rows), folder, "missing_arrays")
+    report(missing_arrays(rows), ledger.folder, "missing_arrays")
     numbered = pin(number_rows(to_roles(rows, k), ["container", "role"], "row_no", "vec_id")).frame
     labels = ["container", "role", "vec_id"]
     vectors = encode(numbered.where("role != 'groundtruth'").select(*labels, "embedding"), "fvecs")
     truth = encode(numbered.where("role = 'groundtruth'").selectExpr(*labels, "neighbor_ids AS embedding"), "ivecs")
-    write_or_report(with_columns(vectors.union(truth), file_path=dataset_file("container", "role", "layout")), folder)
+    ledger.replace(with_columns(vectors.union(truth), file_path=dataset_file("container", "role", "layout")))
     return numbered.select(*labels, "embedding", "neighbor_ids")
 
 
@@ -173,4 +175,5 @@ def convert_hdf5_arrays(
     spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH
 ) -> DataFrame:
     """Run :func:`convert_containers` on the stored rows of HDF5 arrays."""
-    return convert_containers(read_table(spark, tables, "container_rows"), output_folder(spark, output, "converted"), k)
+    rows = read_table(spark, tables, "container_rows")
+    return convert_containers(rows, _ledger(spark, output, "convert_hdf5_arrays"), k)

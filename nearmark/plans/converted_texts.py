@@ -72,7 +72,7 @@ class ConvertedTexts:
 
     def as_sources(self) -> DataFrame:
         """The recipes' needs, now for the converted files, with those files' listing and ``version``."""
-        listing = pin(FolderStore(self._spark, self._target.folder, [CONVERTED]).files()).as_lookup()
+        listing = pin(FolderStore(self._spark, self._target.folder, [CONVERTED]).files().drop("job")).as_lookup()
         sources = self._conversions.frame.drop("text_path").join(listing, OUTPUT, "left")
         return sources.withColumnRenamed("signature", "version")
 

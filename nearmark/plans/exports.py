@@ -1,4 +1,4 @@
-"""Jobs that write tables out as files for other tools."""
+"""Jobs that write tables out as files for other tools. A rerun replaces all that the job has in its folder."""
 
 from __future__ import annotations
 
@@ -15,8 +15,10 @@ from nearmark.plans.inputs import vectors_by_role
 from nearmark.plans.validation import validate
 from nearmark.runtime import Pinned, output_folder, pin
 from nearmark.sinks.benchmarks import OUTPUT, BenchmarkFolder, plan_searches
+from nearmark.sinks.commits import Commit
+from nearmark.sinks.ledger import Ledger
 from nearmark.sinks.reports import report
-from nearmark.sinks.vector_files import read_back, write_files, write_or_report
+from nearmark.sinks.vector_files import read_back
 from nearmark.sources.slabs import encode, split_records, stored_neighbors
 from nearmark.sources.tables import read_table
 from nearmark.storage import Folder
@@ -31,7 +33,8 @@ def _export(rows: DataFrame, origins: DataFrame, layout: str, folder: Folder) ->
     """
     group, id_column, _ = origins.columns
     slabs = encode(rows.selectExpr(group, "record_no AS vec_id", "embedding"), layout)
-    written = write_or_report(with_columns(slabs, file_path=f"concat({safe_name(group)}, '.{layout}')"), folder)
+    ledger = Ledger(rows.sparkSession, folder, f"write_{layout}")
+    written = ledger.replace(with_columns(slabs, file_path=f"concat({safe_name(group)}, '.{layout}')"))
     records = split_records(read_back(written, folder), [group]).selectExpr(
         group, "vec_id AS record_no", "vec_id * length(record) AS byte_offset", "md5(record) AS record_md5"
     )
@@ -86,25 +89,28 @@ def _plan_sides(ids: DataFrame) -> Pinned:
     return pin(with_columns(paired, file_path=path, signature=signature("n_rows", "checksum")))
 
 
-def _write_sides(vectors: DataFrame, ids: DataFrame, due: Pinned, folder: Folder) -> None:
-    if due.rows:
-        numbered = Numbering(ids, SIDE, "row_id").place(vectors.join(due.as_lookup(), SIDE, "left_semi"), "vec_id")
-        slabs = encode(numbered.select(*SIDE, "vec_id", "embedding"), "fvecs")
-        write_files(slabs.join(due.as_lookup().select(*SIDE, *OUTPUT, "n_rows"), SIDE), folder)
+def _side_slabs(vectors: DataFrame, ids: DataFrame, due: Pinned) -> DataFrame:
+    numbered = Numbering(ids, SIDE, "row_id").place(vectors.join(due.as_lookup(), SIDE, "left_semi"), "vec_id")
+    slabs = encode(numbered.select(*SIDE, "vec_id", "embedding"), "fvecs")
+    return slabs.join(due.as_lookup().select(*SIDE, *OUTPUT, "n_rows"), SIDE)
 
 
-def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, k: int = DEFAULT_DEPTH) -> Pinned:
-    """Make a validated benchmark folder of each dataset that has vectors in both roles.
+def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, job: str, k: int = DEFAULT_DEPTH) -> Pinned:
+    """Commit and validate a benchmark folder for each dataset that has vectors in both roles.
 
     ``vectors`` are usable and have ``dataset``, ``role`` ('base' or 'query'), ``row_id`` and
     ``embedding``. A file's signature is a checksum of its rows, so a rerun rewrites exactly what
-    has changed. Returns the datasets' searches, which name their ground-truth files.
+    has changed, and it withdraws the datasets of the same ``job`` that are gone. Returns the
+    datasets' searches, which name their ground-truth files.
     """
     ids = pin(vectors.selectExpr(*SIDE, "row_id", "size(embedding) AS dim", "xxhash64(row_id, embedding) AS digest"))
-    files = _plan_sides(ids.frame)
-    _write_sides(vectors, ids.frame, target.unfinished(files), target.folder)
-    searches = plan_searches(files.frame, k)
-    target.write_ground_truth(target.store, searches, k)
+    files, commit = _plan_sides(ids.frame), Commit(target.folder, job)
+    searches = plan_searches(files.gathered, k)
+    planned = DataFrame.union(*(outputs.gathered.select("dataset", *OUTPUT) for outputs in (files, searches)))
+    commit.retract_all_but(planned)
+    due = target.unfinished(files)
+    commit.begin(planned, _side_slabs(vectors, ids.frame, due) if due.rows else None)
+    commit.finish(planned, target.write_ground_truth(target.store, searches, k))
     validate(target.store, target.folder)
     return searches
 
@@ -116,7 +122,7 @@ def export_benchmark(spark: SparkSession, tables: str, output: str | None = None
     """
     target = BenchmarkFolder(spark, output_folder(spark, output, "benchmarks"))
     vectors = usable(vectors_by_role(spark, tables, "base", "query"), read_table(spark, tables, "vector_sets"))
-    searches = publish_benchmarks(vectors.select("dataset", "role", "row_id", "embedding"), target, k)
+    searches = publish_benchmarks(vectors.select(*SIDE, "row_id", "embedding"), target, "export_benchmark", k)
     truths = searches.frame.selectExpr("dataset", "file_path", "'ivecs' AS layout", f"{k}L AS dim", "query.n_rows")
     return stored_neighbors(target.store.read(truths), ["dataset"]).where("neighbor_id >= 0")
 
@@ -139,4 +145,4 @@ def build_from_embeddings(
     drawn = pin(draw_ids(vectors, [], "row_id", num_queries, seed))
     sides = with_columns(assign_roles(vectors, drawn), dataset="'embeddings'")
     target = BenchmarkFolder(spark, output_folder(spark, output, "benchmarks"))
-    return ranked(target.neighbor_lists(publish_benchmarks(sides, target, k))).drop("dataset")
+    return ranked(target.neighbor_lists(publish_benchmarks(sides, target, "build_from_embeddings", k))).drop("dataset")

@@ -11,6 +11,7 @@ from nearmark.operators.search import DEFAULT_DEPTH, ranked
 from nearmark.plans.validation import DATASETS, finished_datasets
 from nearmark.runtime import output_folder
 from nearmark.sinks.benchmarks import BenchmarkFolder, pin_searches
+from nearmark.sinks.commits import amend
 from nearmark.sources.layouts import describe
 from nearmark.sources.store import FileStore
 
@@ -18,8 +19,9 @@ from nearmark.sources.store import FileStore
 def refresh(store: FileStore, target: BenchmarkFolder, root: str = "", k: int = DEFAULT_DEPTH) -> DataFrame:
     """Recompute the ground truth that is missing, unsound, or older than its base or query file.
 
-    New files get the old ones' paths in ``target``, which may be the store's own folder. Datasets
-    whose base and queries cannot be searched are left alone. Returns the new ground truth.
+    New files get the old ones' paths in ``target``, which may be the store's own folder, and their places
+    in the records of committed datasets. Datasets whose base and queries cannot be searched are left alone.
+    Returns the new ground truth.
     """
     stale = "gt IS NULL OR gt.problem IS NOT NULL OR gt.modified_at < greatest(base.modified_at, query.modified_at)"
     datasets = catalog.discover(describe(store.files()), root)
@@ -29,7 +31,8 @@ def refresh(store: FileStore, target: BenchmarkFolder, root: str = "", k: int =
         signature=signature("base", "query", "gt", str(k)),
     )
     searches = pin_searches(due)
-    target.write_ground_truth(store, searches, k)
+    if written := target.write_ground_truth(store, searches, k):
+        amend(written.frame.where("problem IS NULL"), target.folder)
     return ranked(target.neighbor_lists(searches))
 
 

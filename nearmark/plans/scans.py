@@ -19,16 +19,16 @@ from nearmark.sources.store import REQUEST, FileStore
 from nearmark.storage import Folder
 
 
-def sort_out(store: FileStore, folder: Folder, layout: str = BY_EXTENSION) -> tuple[DataFrame, DataFrame]:
-    """Requests for the whole of each sound file, and the others, which go to the report ``unreadable_files``."""
+def sort_out(store: FileStore, folder: Folder, layout: str = BY_EXTENSION) -> DataFrame:
+    """Requests for the whole of each sound file. The others go to the report ``unreadable_files``."""
     files = pin(describe(store.files(), layout)).frame
     unreadable = files.where("problem IS NOT NULL").select("file_path", "problem")
     report(unreadable, folder, "unreadable_files")
-    return files.where("problem IS NULL").select(*REQUEST), unreadable
+    return files.where("problem IS NULL").select(*REQUEST)
 
 
-def shard_collections(spark: SparkSession, tables: str, folder: Folder) -> tuple[DataFrame, DataFrame]:
-    """The slabs of the collections ``shards/NAME/``, and the rejected ones, which go to ``rejected_collections``.
+def shard_collections(spark: SparkSession, tables: str, folder: Folder) -> DataFrame:
+    """The slabs of the collections ``shards/NAME/``. Those that are rejected go to ``rejected_collections``.
 
     Slabs are labelled with their ``folder`` NAME and with ``first_id``, where their shard starts in it.
     """
@@ -40,13 +40,12 @@ def shard_collections(spark: SparkSession, tables: str, folder: Folder) -> tuple
     shards = pin(place_shards(with_columns(describe(store.files()), folder="split_part(file_path, '/', 2)"))).frame
     rejected = shards.where("problem IS NOT NULL").select("folder", "problem").distinct()
     report(rejected, folder, "rejected_collections")
-    return store.read(shards.where("problem IS NULL").drop("problem")), rejected
+    return store.read(shards.where("problem IS NULL").drop("problem"))
 
 
 def _slabs(spark: SparkSession, tables: str, output: str | None, layout: str) -> DataFrame:
     store = BlockStore.open(spark, tables, f"{BY_EXTENSION} = '{layout}'")
-    requests, _ = sort_out(store, output_folder(spark, output, "scan"))
-    return store.read(requests)
+    return store.read(sort_out(store, output_folder(spark, output, "scan")))
 
 
 def scan_fvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -6,9 +6,11 @@ import math
 import pickle
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import Any
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +116,18 @@ def spread(seeds: DataFrame, nbytes: int) -> DataFrame:
     return seeds if tasks == 1 else seeds.repartition(tasks).union(_of_unknown_size(seeds.sparkSession, seeds.schema))
 
 
+def for_each(rows: DataFrame, action: Callable[[dict], None]) -> None:
+    """Call ``action`` with every row, in the task that holds it. It must be safe to call again for the same row."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(row)
+            yield batch
+
+    rows.mapInArrow(task, rows.schema).write.save(format="noop", mode="append")
+
+
 def _value_bytes(name: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"8L + coalesce(octet_length({name}), 0)"
@@ -144,6 +158,11 @@ class Pinned:
     def is_small(self) -> bool:
         return self.nbytes <= broadcast_limit(self.frame.sparkSession)
 
+    @property
+    def gathered(self) -> DataFrame:
+        """The table in one partition if it is too small to share out, so that grouping it takes no shuffle."""
+        return self.frame.coalesce(1) if self.is_small and self.nbytes <= SMALLEST_TASK_BYTES else self.frame
+
     def as_lookup(self, derived: DataFrame | None = None) -> DataFrame:
         """The table, or a ``derived`` one of like size, as the side of a join.
 

@@ -13,7 +13,7 @@ from nearmark.operators.search import DEFAULT_DEPTH, LISTS, QUERY, Queries
 from nearmark.runtime import Pinned, pin
 from nearmark.sinks.reports import REPORTS
 from nearmark.sinks.tables import VersionedTable
-from nearmark.sinks.vector_files import report_refused, try_write_files
+from nearmark.sinks.vector_files import write_or_report
 from nearmark.sources.folders import FolderStore
 from nearmark.sources.slabs import decode, encode
 from nearmark.sources.store import FileStore
@@ -77,26 +77,25 @@ class BenchmarkFolder:
             return outputs
         return pin(outputs.frame.join(self._finished.as_lookup(), OUTPUT, "left_anti"), **outputs.measured_by)
 
-    def write_ground_truth(self, store: FileStore, searches: Pinned, k: int = DEFAULT_DEPTH) -> None:
+    def write_ground_truth(self, store: FileStore, searches: Pinned, k: int = DEFAULT_DEPTH) -> Pinned | None:
         """Run the unfinished ``searches`` together and write their ground truth.
 
         A search has a ``dataset``, structs ``base`` and ``query`` that describe files in ``store``,
         and its output's ``file_path`` and ``signature``. Non-finite vectors keep their position but
         join no pair. The file is written last, so that it vouches for the stored lists too.
         A file whose ids exceed int32 goes to the report ``refused_files``; its lists are still stored.
+        Returns a row with the ``problem`` of each file that was due, or None if none was.
         """
         due = self.unfinished(searches)
         if not due.rows:
-            return
+            return None
         base, asked = (store.read(requests_for(due.frame, role), due.measures[f"{role}_bytes"]) for role in SIDES)
         finite = decode(asked, ["dataset"]).where(is_finite("embedding"))
         queries = Queries(finite.withColumnRenamed("vec_id", "query_id"), k)
         self._neighbors.upsert(queries.nearest(base).join(due.as_lookup().select("dataset", "signature"), "dataset"))
         targets = due.frame.select("dataset", *OUTPUT, "query.n_rows")
         slabs = ground_truth_slabs(targets, self.neighbor_lists(due), k, queries.count)
-        written = try_write_files(slabs.join(due.as_lookup(targets), "dataset"), self.folder)
-        if written.measures["refused"] or self.folder.holds(f"{REPORTS}/refused_files"):
-            report_refused(written, self.folder)
+        return write_or_report(slabs.join(due.as_lookup(targets), "dataset"), self.folder)
 
     def neighbor_lists(self, searches: Pinned) -> DataFrame:
         """The stored lists, with distances, of finished ``searches``."""

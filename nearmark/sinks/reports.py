@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from nearmark.runtime import Pinned
 from nearmark.sinks.tables import VersionedTable
 from nearmark.storage import Folder
 
@@ -35,6 +36,12 @@ def report(findings: DataFrame, folder: Folder, name: str, level: int = logging.
         log.log(level, "%s: %d, listed in %s", name.replace("_", " "), count, table.folder.uri)
 
 
+def report_if_any(findings: Pinned, folder: Folder, name: str, *columns: str) -> None:
+    """Like :func:`report`, for what rarely happens: a report is not begun for no findings. ``columns`` default to all."""
+    if findings.rows or folder.holds(f"{REPORTS}/{name}"):
+        report(findings.frame.select(*columns or "*"), folder, name)
+
+
 def read_report(spark: SparkSession, folder: str | Folder, name: str) -> DataFrame:
     """The latest report ``name`` of an output folder."""
     return _table(spark, folder, name).read()

@@ -3,6 +3,10 @@
 The setting ``spark.nearmark.fileForm`` chooses the form of all files, whatever their size. 'plain' gives one ordinary
 file, into which every task writes its own byte ranges; that takes a mounted file system, and is the default there.
 'shards' gives a folder of parts that join to the file, and is the default on HDFS and object stores.
+
+Files are staged out of sight, and each slab leaves a receipt with its checksum. When all are written, the receipts are
+dealt out anew and other tasks read every range back. Only a file whose ranges are all there, and are what was
+written, can be published. That catches bytes that storage has lost, and a mount that executors do not really share.
 """
 
 from __future__ import annotations
@@ -11,7 +15,8 @@ import hashlib
 import os
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -19,13 +24,15 @@ from itertools import groupby
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearmark.functions import arrow
+from nearmark.functions.checksums import whole_crc
 from nearmark.functions.sql import aggregate, first_label, schema_with, with_columns
-from nearmark.runtime import Pinned, pin
-from nearmark.sinks.reports import REPORTS, report
-from nearmark.sources.folders import FolderStore
-from nearmark.sources.layouts import LAYOUTS, ROW_BYTES
+from nearmark.runtime import Pinned, for_each, pin, task_slots
+from nearmark.sinks.reports import report_if_any
+from nearmark.sources.folders import PLACEMENT, FolderStore, read_checksums
+from nearmark.sources.layouts import ROW_BYTES, SLAB_LAYOUTS
 from nearmark.storage import Folder, VectorFile, new_generation, shard_name
 
 FORM_SETTING = "spark.nearmark.fileForm"
@@ -33,17 +40,26 @@ PLAIN, SHARDS = FORMS = ("plain", "shards")
 SHARD_SIZE_SETTING = "spark.nearmark.shardBytes"
 DEFAULT_SHARD_BYTES = 64 << 20
 
-RECEIPT = "slab_bytes bigint, checksum bigint"
+RECEIPT = f"{PLACEMENT}, written_crc bigint"
+DAMAGED = "staged_bytes_differ"
+# What a write finds out about a file's content. The fingerprint hashes the checksums of all slabs into 64 bits.
+CONTENT = ("file_bytes", "crc32", "fingerprint")
 
 
-def _receipts(slabs: pa.RecordBatch, labels: list[str], checksums: list[int | None]) -> pa.RecordBatch:
-    """A row per slab with its size, and a checksum that is null if a file of the other form is in the way.
+def _receipts(slabs: pa.RecordBatch, labels: list[str], path: str | None, offsets: list[int | None]) -> pa.RecordBatch:
+    """A row per slab with its size, its checksum and where it went; nowhere if a file of the other form is in the way.
 
     Taking the labels copies them, which frees the batch and its data.
     """
-    sizes = pc.binary_length(slabs["data"]).cast(pa.int64())
-    rows = pa.array(range(len(slabs)))
-    return arrow.extended(slabs, labels, rows, slab_bytes=sizes, checksum=pa.array(checksums, pa.int64()))
+    return arrow.extended(
+        slabs,
+        labels,
+        pa.array(range(len(slabs))),
+        part_path=pa.array([path] * len(slabs), pa.string()),
+        part_offset=pa.array(offsets, pa.int64()),
+        slab_bytes=pc.binary_length(slabs["data"]).cast(pa.int64()),
+        written_crc=pa.array([zlib.crc32(data.as_buffer()) for data in slabs["data"].fill_null(b"")], pa.int64()),
+    )
 
 
 def _runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[list, Iterator[pa.RecordBatch]]]:
@@ -72,15 +88,18 @@ class _PlainFiles:
 
     def stage(self, labels: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (file_path,), runs in _runs(batches, "file_path"):
-            checksum = None if VectorFile(self.folder, file_path).is_sharded() else 0
-            with open(os.open(self._staged(file_path), os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
+            if VectorFile(self.folder, file_path).is_sharded():
+                yield from (_receipts(run, labels, None, [None] * len(run)) for run in runs)
+                continue
+            staged = self._staged(file_path)
+            with open(os.open(staged, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
                 for run in runs:
-                    places = run.select(["layout", "dim", "first_row"]).to_pydict().values()
-                    for layout, dim, first_row, data in zip(*places, run["data"]):
-                        if data.is_valid and first_row >= 0:
-                            stream.seek(first_row * LAYOUTS[layout].row_bytes(dim))
-                            stream.write(data.as_buffer())
-                    yield _receipts(run, labels, [checksum] * len(run))
+                    places = zip(*run.select(["layout", "dim", "first_row"]).to_pydict().values())
+                    offsets = [max(row, 0) * SLAB_LAYOUTS[layout].row_bytes(dim) for layout, dim, row in places]
+                    for offset, data in zip(offsets, run["data"].fill_null(b"")):
+                        stream.seek(offset)
+                        stream.write(data.as_buffer())
+                    yield _receipts(run, labels, staged, offsets)
 
     def publish(self, file_path: str, manifest: dict) -> None:
         VectorFile(self.folder, file_path).publish_plain(self._staged(file_path), manifest)
@@ -106,17 +125,19 @@ class _ShardedFiles:
         for (file_path, shard), runs in _runs(batches, "file_path", "shard"):
             file = VectorFile(self.folder, file_path)
             if file.is_plain():
-                yield from (_receipts(run, labels, [None] * len(run)) for run in runs)
+                yield from (_receipts(run, labels, None, [None] * len(run)) for run in runs)
                 continue
             home = f"{file.path}/{self.generation}"
-            attempt = f"{home}/.attempt-{uuid.uuid4().hex}"
+            attempt, part = f"{home}/.attempt-{uuid.uuid4().hex}", f"{home}/{shard_name(file_path, shard)}"
             file.fs.create_dir(home)
             with file.fs.open_output_stream(attempt) as stream:
                 for run in runs:
                     data = run["data"].fill_null(b"")
+                    sizes = pc.binary_length(data).to_numpy()
+                    offsets = stream.tell() + sizes.cumsum() - sizes
                     stream.write(arrow.joined_bytes(data))
-                    yield _receipts(run, labels, [zlib.crc32(slab.as_buffer()) for slab in data])
-            file.fs.move(attempt, f"{home}/{shard_name(file_path, shard)}")
+                    yield _receipts(run, labels, part, offsets.tolist())
+            file.fs.move(attempt, part)
 
     def publish(self, file_path: str, manifest: dict) -> None:
         VectorFile(self.folder, file_path).publish_shards(manifest)
@@ -128,17 +149,7 @@ class _ShardedFiles:
 
     def clean_up(self, files: DataFrame | None) -> None:
         if files is not None:
-            _for_each_file(files, self._discard_if_unused)
-
-
-def _for_each_file(files: DataFrame, action: Callable[[str], None]) -> None:
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_path in batch["file_path"].to_pylist():
-                action(file_path)
-            yield batch
-
-    files.select("file_path").mapInArrow(task, "file_path string").write.save(format="noop", mode="append")
+            for_each(files.select("file_path"), lambda file: self._discard_if_unused(file["file_path"]))
 
 
 def _writer(spark: SparkSession, folder: Folder, form: str | None) -> _PlainFiles | _ShardedFiles:
@@ -151,35 +162,38 @@ def _writer(spark: SparkSession, folder: Folder, form: str | None) -> _PlainFile
 
 
 def _verdicts(receipts: DataFrame, labels: list[str]) -> DataFrame:
-    """Per file, its size and the ``problem`` if its slabs do not make up all of it.
+    """Per file, its ``CONTENT``, and the ``problem`` if its slabs do not make up all of it or were not found again.
 
-    They do if every row number at which one starts or ends, but for 0 and the last, occurs an even number of
+    They make it up if every row number at which one starts or ends, but for 0 and the last, occurs an even number of
     times, and their lengths add up. That is a plain aggregate, so the slabs of a file never meet in one task.
     """
     slabs = with_columns(receipts, end_row=f"first_row + slab_bytes DIV {ROW_BYTES}")
     total = "max(n_rows)" if "n_rows" in receipts.columns else "max(end_row)"
     ends_pair_up = f"bit_xor(xxhash64(first_row) ^ xxhash64(end_row)) = xxhash64(0L) ^ xxhash64(bigint({total}))"
     problems = {
-        "exists_in_other_form": "count(checksum) < count(*)",
+        "exists_in_other_form": "NOT every(is_staged)",
         "value_out_of_range": "count(slab_bytes) < count(*)",
         "unequal_or_empty_rows": "min(dim) < 1 OR min(dim) < max(dim)",
         "rows_missing_or_repeated": f"NOT ({ends_pair_up} AND sum(end_row - first_row) = {total})",
+        DAMAGED: "NOT every(found_crc <=> written_crc)",
     }
-    return aggregate(
+    files = aggregate(
         slabs,
         ["file_path"],
         problem=first_label(problems),
         **{name: f"max({name})" for name in labels if name != "file_path"},
         n_rows="sum(end_row - first_row)",
         file_bytes="sum(slab_bytes)",
-        checksum="bit_xor(xxhash64(first_row, checksum))",
+        shares="bit_xor(share)",
+        fingerprint="bit_xor(xxhash64(first_row, written_crc))",
     )
+    return files.withColumn("crc32", whole_crc("shares", "file_bytes")).select(*labels, "n_rows", "problem", *CONTENT)
 
 
 def _publish(writer: _PlainFiles | _ShardedFiles, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for files in batches:
-        for file in files.filter(files["problem"].is_null()).to_pylist():
-            manifest = {name: file.get(name) for name in ("file_bytes", "checksum", "signature")}
+        for file in files.to_pylist():
+            manifest = {name: file.get(name) for name in (*CONTENT, "signature", "job")}
             writer.publish(file["file_path"], {**manifest, "generation": writer.generation})
         yield files
 
@@ -189,41 +203,73 @@ def shard_number(spark: SparkSession, row_bytes: str = ROW_BYTES) -> str:
     return f"first_row * {row_bytes} DIV {int(spark.conf.get(SHARD_SIZE_SETTING, str(DEFAULT_SHARD_BYTES)))}"
 
 
-def try_write_files(slabs: DataFrame, folder: Folder, form: str | None = None) -> Pinned:
-    """Write slabs to the files in ``folder`` that their ``file_path`` names, replacing old content.
+@dataclass(frozen=True)
+class StagedFiles:
+    """Files that have been written and read back, and that no reader sees yet.
 
-    A file is published, in one step, only once all its rows are there. ``form`` overrides the
-    session's setting. Other columns must be constant within a file. Two are special: ``n_rows`` is
-    the row count to insist on, and ``signature`` is kept in the file's manifest. Slabs that already
-    lie together and in order by a ``shard`` column are not shuffled for shards either.
+    ``files`` has a row for each with its labels, ``n_rows``, ``CONTENT`` and ``problem``. The measure ``refused``
+    counts those with a problem.
+    """
 
-    Returns a row per file with its labels, ``n_rows`` and ``problem``. A file with a problem is
-    left untouched; the measure ``refused`` counts those.
+    files: Pinned
+    _writer: _PlainFiles | _ShardedFiles
+
+    @property
+    def sound(self) -> DataFrame:
+        return self.files.frame.where("problem IS NULL")
+
+    def insist_on_intact(self) -> None:
+        """Raise if storage has failed a file. Unlike the other problems, that says nothing about its source."""
+        if damaged := self.files.measures["damaged"]:
+            raise OSError(f"{damaged} is refused, because {self._writer.folder.uri} does not give back what was written")
+
+    def insist_on_all(self) -> None:
+        """Raise if any file is refused."""
+        self.insist_on_intact()
+        if refused := self.files.measures["refused"]:
+            raise ValueError(f"{refused} files were refused, such as {self.files.measures['example']}")
+
+    def publish(self, only: DataFrame | None = None, job: str | None = None) -> None:
+        """Let the sound files, or ``only`` those with a listed ``file_path``, replace their old content one by one."""
+        chosen = self.sound if only is None else self.sound.join(only, "file_path", "left_semi")
+        chosen = chosen.withColumn("job", F.lit(job).cast("string"))
+        chosen.mapInArrow(partial(_publish, self._writer), chosen.schema).write.save(format="noop", mode="append")
+
+
+@contextmanager
+def staged_files(slabs: DataFrame, folder: Folder, form: str | None = None) -> Iterator[StagedFiles]:
+    """Stage slabs for the files in ``folder`` that their ``file_path`` names. What is not published is discarded.
+
+    ``form`` overrides the session's setting. Other columns must be constant within a file. Two are special:
+    ``n_rows`` is the row count to insist on, and ``signature`` is kept in the file's manifest. Slabs that already
+    lie together and in order by a ``shard`` column are not shuffled for shards either.
     """
     slab_labels = [name for name in slabs.columns if name not in ("data", "shard")]
     file_labels = [name for name in slab_labels if name not in ("first_row", "n_rows")]
-    writer, written = _writer(slabs.sparkSession, folder, form), None
+    writer, files = _writer(slabs.sparkSession, folder, form), None
     stage = partial(writer.stage, slab_labels)
     receipts = writer.prepare(slabs).mapInArrow(stage, schema_with(slabs, slab_labels, RECEIPT))
     try:
-        verdicts = _verdicts(receipts, file_labels)
-        written = pin(
-            verdicts.mapInArrow(partial(_publish, writer), verdicts.schema).select(*file_labels, "n_rows", "problem"),
+        dealt = receipts.repartition(task_slots(slabs.sparkSession), "file_path", "first_row")
+        ranges = with_columns(dealt, is_staged="part_path IS NOT NULL", end_byte=f"first_row * {ROW_BYTES} + slab_bytes")
+        files = pin(
+            _verdicts(read_checksums(ranges, folder), file_labels),
             refused="count(problem)",
             example="min(concat(file_path, ': ', problem))",
-            file_bytes=f"sum(IF(problem IS NULL, n_rows * {ROW_BYTES}, 0))",
+            damaged=f"min(IF(problem = '{DAMAGED}', file_path, NULL))",
+            file_bytes="sum(IF(problem IS NULL, file_bytes, 0))",
         )
+        yield StagedFiles(files, writer)
     finally:
-        writer.clean_up(written and written.frame)
-    return written
+        writer.clean_up(files and files.frame)
 
 
 def write_files(slabs: DataFrame, folder: Folder, form: str | None = None) -> Pinned:
-    """Like :func:`try_write_files`, for input that must be sound: a refused file is an error."""
-    written = try_write_files(slabs, folder, form)
-    if written.measures["refused"]:
-        raise ValueError(f"{written.measures['refused']} files were refused, such as {written.measures['example']}")
-    return written
+    """Stage and publish input that must be sound: if a file is refused, none is published and that is an error."""
+    with staged_files(slabs, folder, form) as staged:
+        staged.insist_on_all()
+        staged.publish()
+    return staged.files
 
 
 def withdraw(files: DataFrame, folder: Folder) -> None:
@@ -232,27 +278,28 @@ def withdraw(files: DataFrame, folder: Folder) -> None:
     Only files with this library's manifest are touched. Nothing is deleted: they are kept under
     ``.withdrawn`` in ``folder`` for their owner to restore or expire.
     """
-    if any(entry.base_name != REPORTS for entry in folder.entries()):
-        generation = new_generation()
-        _for_each_file(files, lambda file_path: VectorFile(folder, file_path).withdraw(generation))
+    generation = new_generation()
+    for_each(files.select("file_path"), lambda file: VectorFile(folder, file["file_path"]).withdraw(generation))
 
 
 def report_refused(written: Pinned, folder: Folder) -> None:
-    """List a write's refused files in the report ``refused_files``, and withdraw their earlier versions."""
-    refused = written.frame.where("problem IS NOT NULL").drop("layout", "dim", "n_rows")
-    if written.measures["refused"]:
-        withdraw(refused.where("problem != 'exists_in_other_form'"), folder)
-    report(refused, folder, "refused_files")
+    """List a write's refused files in the report ``refused_files``."""
+    refused = written.where("problem IS NOT NULL", written.measures["refused"])
+    report_if_any(refused, folder, "refused_files", *refused.frame.drop("layout", "dim", "n_rows", *CONTENT).columns)
 
 
 def write_or_report(slabs: DataFrame, folder: Folder, form: str | None = None) -> Pinned:
-    """:func:`try_write_files` followed by :func:`report_refused`."""
-    written = try_write_files(slabs, folder, form)
-    report_refused(written, folder)
-    return written
+    """Publish the files that are sound. The others are reported, and their earlier versions withdrawn."""
+    with staged_files(slabs, folder, form) as staged:
+        staged.insist_on_intact()
+        if staged.files.measures["refused"]:
+            withdraw(staged.files.frame.where("problem != 'exists_in_other_form'"), folder)
+        staged.publish()
+    report_refused(staged.files, folder)
+    return staged.files
 
 
 def read_back(written: Pinned, folder: Folder) -> DataFrame:
     """The slabs of the files that a write has published, with their labels."""
-    published = written.frame.where("problem IS NULL").drop("problem")
+    published = written.frame.where("problem IS NULL").drop("problem", *CONTENT)
     return FolderStore(published.sparkSession, folder).read(published, written.measures["file_bytes"])

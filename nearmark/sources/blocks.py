@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearmark.functions.sql import MOST_LISTED_VALUES, aggregate, one_of, with_columns
+from nearmark.functions.checksums import share
+from nearmark.functions.sql import MOST_LISTED_VALUES, aggregate, one_of, over, with_columns
 from nearmark.operators.ordering import MOST_DELIVERIES, running_total
 from nearmark.runtime import Pinned, pin
 from nearmark.sources.layouts import FILE_HEADER_BYTES, HEAD_BYTES, ROW_BYTES
@@ -76,8 +77,15 @@ class BlockStore:
             self._listing.join(self._spans.as_lookup(contents), "file_path", "left"),
             file_bytes="coalesce(file_bytes, 0)",
             head=f"coalesce(substring(head, 1, {HEAD_BYTES}), X'')",
+            commit="string(NULL)",
         )
 
+    def checksum_shares(self, files: DataFrame) -> DataFrame:
+        summed = self._blocks_of(files).selectExpr(*SPAN, "block_no", "length(payload) AS n", "crc32(payload) AS crc")
+        placed = summed.distinct().join(self._spans.as_lookup(self._index.select(*SPAN, "before")), SPAN)
+        ended = with_columns(placed, end_byte=f"before + sum(n) {over(SPAN, 'block_no')}")
+        return ended.select("file_path", share("crc", "end_byte").alias("share"))
+
     def read(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
         """Payloads are shuffled once; only rows that straddle two spans move a second time."""
         labels = requests.columns

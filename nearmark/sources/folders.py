@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched
@@ -11,14 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.functions import arrow
-from nearmark.functions.sql import schema_with
+from nearmark.functions.checksums import shifted
+from nearmark.functions.sql import schema_with, with_columns
 from nearmark.runtime import pin, spread, task_slots
-from nearmark.sources.layouts import HEAD_BYTES, LAYOUTS
+from nearmark.sources.layouts import HEAD_BYTES, SLAB_LAYOUTS
 from nearmark.sources.slabs import SLAB_BYTES
-from nearmark.sources.store import REQUEST
-from nearmark.storage import GENERATION_NAME, SHARD_MANIFEST, Folder, VectorFile
+from nearmark.sources.store import REQUEST, whole_files
+from nearmark.storage import DATASET_RECORD, GENERATION_NAME, SHARD_MANIFEST, DatasetFolder, Folder, VectorFile
 
-LISTING = "file_path string, modified_at timestamp, file_bytes bigint, head binary, signature string"
+LISTING = (
+    "file_path string, modified_at timestamp, file_bytes bigint, head binary, "
+    "signature string, job string, commit string"
+)
 NAMES_PER_BATCH = 10_000
 PLACE = ("part_path", "part_offset", "slab_bytes")
 PLACEMENT = "part_path string, part_offset bigint, slab_bytes bigint"
@@ -30,6 +35,7 @@ def _listed(folder: Folder, path: str) -> dict:
     parts, manifest = file.parts(), file.manifest()
     size = sum(part.size for part in parts)
     finished = manifest.get("file_bytes") == size
+    dataset, _, name = path.rpartition("/")
     head = b""
     if parts and (finished or not file.is_sharded()):
         with folder.fs.open_input_file(parts[0].path) as stream:
@@ -40,6 +46,8 @@ def _listed(folder: Folder, path: str) -> dict:
         "file_bytes": size,
         "head": head,
         "signature": manifest.get("signature") if finished else None,
+        "job": manifest.get("job") if finished or file.is_own() else None,
+        "commit": DatasetFolder(folder, dataset).state(name),
     }
 
 
@@ -49,7 +57,7 @@ def _walk(folder: Folder, path: str) -> Iterator[str]:
         yield path
         return
     for entry in (folder / path).entries():
-        if not entry.base_name.startswith(".") and not GENERATION_NAME.fullmatch(entry.base_name):
+        if not entry.base_name.startswith((".", DATASET_RECORD)) and not GENERATION_NAME.fullmatch(entry.base_name):
             below = f"{path}/{entry.base_name}"
             yield from [below] if entry.is_file else _walk(folder, below)
 
@@ -57,8 +65,8 @@ def _walk(folder: Folder, path: str) -> Iterator[str]:
 def _ranges(folder: Folder, request: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A request repeated for each of its slabs, with the slab's ``first_row`` and its place in storage."""
     path, layout, dim, n_rows = (request[name][0].as_py() for name in REQUEST)
-    header = LAYOUTS[layout].file_header
-    stride = LAYOUTS[layout].row_bytes(dim)
+    header = SLAB_LAYOUTS[layout].file_header
+    stride = SLAB_LAYOUTS[layout].row_bytes(dim)
     step, done = max(1, SLAB_BYTES // stride), 0
     for part in VectorFile(folder, path).parts():
         count = min((part.size - header) // stride, n_rows - done)
@@ -85,6 +93,33 @@ def _slab(folder: Folder, labels: list[str], placed: pa.RecordBatch) -> Iterator
     yield arrow.extended(placed, labels, data=pa.array([data], pa.binary()))
 
 
+def _range_crc(folder: Folder, path: str | None, offset: int | None, size: int | None) -> int | None:
+    if None in (path, offset, size):
+        return None
+    try:
+        with folder.fs.open_input_file(path) as stream:
+            return zlib.crc32(stream.read_at(size, offset)) if offset + size <= stream.size() else None
+    except FileNotFoundError:
+        return None
+
+
+def read_checksums(ranges: DataFrame, folder: Folder) -> DataFrame:
+    """Read ranges that have a ``PLACE`` in storage and an ``end_byte`` in their file, each in the task that holds it.
+
+    In place of those they get the ``found_crc`` of their bytes, null if some are not there, and its ``share``.
+    """
+    labels = ranges.drop("part_path", "part_offset", "end_byte").columns
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = zip(*batch.select(PLACE).to_pydict().values())
+            crcs = pa.array([_range_crc(folder, *place) for place in places], pa.int64())
+            shares = shifted(crcs.fill_null(0).to_numpy(), -batch["end_byte"].fill_null(0).to_numpy())
+            yield arrow.extended(batch, labels, found_crc=crcs, share=shares)
+
+    return ranges.mapInArrow(task, schema_with(ranges, labels, "found_crc bigint, share bigint"))
+
+
 class FolderStore:
     """A :class:`~nearmark.sources.store.FileStore` over real files.
 
@@ -100,25 +135,31 @@ class FolderStore:
     def files(self) -> DataFrame:
         """A task names the files below each top-level entry, and all tasks share the work of opening them.
 
-        ``signature`` is set for finished files written with one.
+        ``signature`` and ``job`` are set for files that this library wrote with them.
         """
         folder = self.root
         paths = self._paths
-        schema = arrow.schema_of(LISTING)
         if paths is None:
             paths = [entry.base_name for entry in folder.entries() if not entry.base_name.startswith(".")]
 
         def names(top: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for found in batched(_walk(folder, top["path"][0].as_py()), NAMES_PER_BATCH):
-                yield pa.RecordBatch.from_pydict({"path": found})
+                yield pa.RecordBatch.from_pydict({"file_path": found})
+
+        tops = self._spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+        return self.look_up(tops.mapInArrow(arrow.for_each_row(names), "file_path string"))
+
+    def look_up(self, files: DataFrame) -> DataFrame:
+        """The listing of those ``file_path`` values that exist, hidden ones included."""
+        folder, schema = self.root, arrow.schema_of(LISTING)
 
         def listing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield pa.RecordBatch.from_pylist([_listed(folder, path) for path in batch["path"].to_pylist()], schema)
+                present = filter(folder.holds, batch["file_path"].to_pylist())
+                yield pa.RecordBatch.from_pylist([_listed(folder, path) for path in present], schema)
 
-        tops = self._spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-        named = tops.mapInArrow(arrow.for_each_row(names), "path string").repartition(task_slots(self._spark), "path")
-        return named.mapInArrow(listing, LISTING).selectExpr("*", "false AS ranged")
+        dealt = files.select("file_path").repartition(task_slots(self._spark), "file_path")
+        return dealt.mapInArrow(listing, LISTING).selectExpr("*", "false AS ranged")
 
     def ranges(self, requests: DataFrame) -> DataFrame:
         """The slabs that :meth:`read` would give, with their place in storage instead of their data."""
@@ -132,8 +173,15 @@ class FolderStore:
         return ranges.mapInArrow(task, schema_with(ranges, labels, "data binary"))
 
     def read(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
+        return self.fetch(self._dealt_ranges(requests, nbytes))
+
+    def checksum_shares(self, files: DataFrame) -> DataFrame:
+        ranges = with_columns(self._dealt_ranges(whole_files(files)), end_byte="first_row + slab_bytes")
+        return read_checksums(ranges, self.root).select("file_path", "share")
+
+    def _dealt_ranges(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
         ranges = self.ranges(requests)
         if nbytes is None:
             measured = pin(ranges, data_bytes="sum(slab_bytes)")
             ranges, nbytes = measured.frame, measured.measures["data_bytes"]
-        return self.fetch(spread(ranges, nbytes))
+        return spread(ranges, nbytes)

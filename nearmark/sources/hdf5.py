@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import numpy as np
@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.runtime import pin, spread
-from nearmark.sources.slabs import SLAB_BYTES
-from nearmark.sources.tables import SCHEMAS
+from nearmark.functions.sql import schema_with
+from nearmark.sources.layouts import LAYOUTS, ROW_BYTES
+from nearmark.sources.slabs import SLAB_BYTES, encoded
 from nearmark.storage import Folder
 
-ARRAYS = "container string, array_name string, n_rows bigint, dim bigint"
-CELL_BYTES = 8
+ARRAYS = "container string, array_name string, n_rows bigint, dim bigint, chunk_rows bigint"
+PADDING_ID = -1
 
 
 @contextmanager
@@ -30,38 +30,60 @@ def _container(folder: Folder, path: str) -> Iterator[Mapping]:
 
 
 def locate_arrays(paths: DataFrame, folder: Folder) -> DataFrame:
-    """One row per numeric two-dimensional array of each ``file_path`` in ``folder``."""
+    """One row per numeric two-dimensional array of each ``file_path`` in ``folder``, with the rows in a chunk."""
     schema = arrow.schema_of(ARRAYS)
 
     def locate(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         path = row["file_path"][0].as_py()
         with _container(folder, path) as container:
             arrays = {name: item for name, item in container.items() if getattr(item, "ndim", 0) == 2}
-            rows = [(path, name, *array.shape) for name, array in arrays.items() if array.dtype.kind in "iuf"]
+            rows = [
+                (path, name, *array.shape, (getattr(array, "chunks", None) or [1])[0])
+                for name, array in arrays.items()
+                if array.dtype.kind in "iuf"
+            ]
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
     return paths.select("file_path").mapInArrow(arrow.for_each_row(locate), ARRAYS)
 
 
-def _read_range(folder: Folder, piece: dict) -> np.ndarray:
-    with _container(folder, piece["container"]) as container:
-        return container[piece["array_name"]][piece["first_row"] : piece["end_row"]]
+def row_ranges(arrays: DataFrame) -> DataFrame:
+    """Located arrays, each with the ``layout`` that it is to have, repeated for the ``first_row`` of every slab.
+
+    A slab ends where a chunk does, unless one chunk is larger than a slab, so that none is unpacked twice.
+    """
+    most = f"greatest(1, {SLAB_BYTES} DIV {ROW_BYTES})"
+    step = f"IF(chunk_rows > {most}, {most}, {most} - {most} % chunk_rows) AS slab_rows"
+    stepped = arrays.where("n_rows > 0 AND dim > 0").selectExpr("* EXCEPT (chunk_rows)", step)
+    return stepped.selectExpr("*", "explode(sequence(0L, n_rows - 1, slab_rows)) AS first_row")
+
+
+def _as_ids(matrix: np.ndarray) -> np.ndarray:
+    """Truncated to integers. What is not finite or does not fit int32 becomes padding."""
+    wide = matrix.astype(np.float64)
+    return np.where((wide > -(2**31) - 1) & (wide < 2**31), wide, PADDING_ID).astype(np.int32)
 
 
-def read_arrays(arrays: DataFrame, folder: Folder) -> DataFrame:
-    """The rows of located arrays as ``container``, ``array_name``, ``row_no`` and ``cells``.
+def _slab_data(container: Mapping, piece: dict) -> pa.Array:
+    rows = slice(piece["first_row"], min(piece["first_row"] + piece["slab_rows"], piece["n_rows"]))
+    matrix = container[piece["array_name"]][rows, : piece["dim"]]
+    with np.errstate(over="ignore"):
+        vectors = _as_ids(matrix) if piece["layout"] == "ivecs" else matrix
+        return encoded(vectors, LAYOUTS[piece["layout"]], np.array([len(matrix)]))
 
-    Filter ``arrays`` first to skip some. Every task opens the file itself and reads only its ranges.
+
+def fetch(ranges: DataFrame, folder: Folder) -> DataFrame:
+    """Read each of the :func:`row_ranges`, in the task that holds it, as a slab of its first ``dim`` columns.
+
+    Rows are dense and numbered already, so they go from the array to the slab's bytes without becoming Spark rows.
     """
+    labels = ranges.drop("container", "array_name", "slab_rows").columns
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pieces in arrow.runs(batch, arrow.starts_run(batch, ["container"])):
+                with _container(folder, pieces["container"][0].as_py()) as container:
+                    for place, piece in enumerate(pieces.to_pylist()):
+                        yield arrow.extended(pieces, labels, np.array([place]), data=_slab_data(container, piece))
 
-    def read(piece: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        matrix = _read_range(folder, piece.to_pylist()[0]).astype(np.float64)
-        row_no = piece["first_row"][0].as_py() + np.arange(len(matrix))
-        yield arrow.labelled(piece, ["container", "array_name"], row_no=row_no, cells=arrow.to_lists(matrix))
-
-    found = pin(arrays.where("n_rows > 0 AND dim > 0"), n_cells="sum(n_rows * dim)")
-    step = f"greatest(1, {SLAB_BYTES // CELL_BYTES} DIV dim)"
-    starts = found.frame.selectExpr("*", f"explode(sequence(0L, n_rows - 1, {step})) AS first_row")
-    ranges = starts.selectExpr("*", f"least(first_row + {step}, n_rows) AS end_row")
-    dealt = spread(ranges, found.measures["n_cells"] * CELL_BYTES)
-    return dealt.mapInArrow(arrow.for_each_row(read), SCHEMAS["container_rows"])
+    return ranges.mapInArrow(read, schema_with(ranges, labels, "data binary"))

@@ -42,13 +42,16 @@ LAYOUTS = {
 RECORD_LAYOUTS = tuple(name for name, layout in LAYOUTS.items() if layout.row_header)
 MATRIX_LAYOUTS = tuple(name for name, layout in LAYOUTS.items() if layout.file_header)
 VECTOR_LAYOUTS = ("fvecs", "bvecs")
+# Any file can also be moved unparsed, as rows of one byte. No extension has a dot, so none names this layout.
+RAW = "raw.bytes"
+SLAB_LAYOUTS = {**LAYOUTS, RAW: Layout("uint8", file_header=0, row_header=0)}
 
 BY_EXTENSION = extension("file_path")
 
 
 def _per_layout(value: Callable[[Layout], int | str]) -> str:
     """SQL for ``value`` of the layout in the column ``layout``; null for an unknown one."""
-    entries = ", ".join(f"'{name}', {value(known)!r}" for name, known in LAYOUTS.items())
+    entries = ", ".join(f"'{name}', {value(known)!r}" for name, known in SLAB_LAYOUTS.items())
     return f"map({entries})[layout]"
 
 

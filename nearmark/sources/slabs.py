@@ -96,7 +96,7 @@ def split_records(slabs: DataFrame, labels: Sequence[str]) -> DataFrame:
     return _only(slabs, labels).mapInArrow(task, schema_with(slabs, labels, "vec_id bigint, record binary"))
 
 
-def _encoded(vectors: np.ndarray, layout: Layout, counts: np.ndarray) -> pa.Array:
+def encoded(vectors: np.ndarray, layout: Layout, counts: np.ndarray) -> pa.Array:
     """Slab data for runs of ``counts`` vectors, or nulls if a value does not fit the layout."""
     if layout.dtype.kind != "f" and vectors.size:
         limits = np.iinfo(layout.dtype)
@@ -119,7 +119,7 @@ def transcode(slabs: DataFrame) -> DataFrame:
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in SlabRows.of(batches, "file_path", "new_layout"):
             target = LAYOUTS[rows.slabs["new_layout"][0].as_py()]
-            data = rows.slabs["data"] if target == rows.layout else _encoded(rows.components(), target, rows.counts)
+            data = rows.slabs["data"] if target == rows.layout else encoded(rows.components(), target, rows.counts)
             yield arrow.extended(rows.slabs, labels, data=data)
 
     converted = slabs.mapInArrow(task, schema_with(slabs, labels, "data binary"))
@@ -153,7 +153,7 @@ def encode(vectors: DataFrame, layout: str) -> DataFrame:
             starts = arrow.starts_run(batch, labels) | _starts_slab(4 * dims)
             starts[1:] |= (np.diff(positions) != 1) | (np.diff(dims) != 0)
             data = [
-                _encoded(arrow.to_matrix(run["embedding"]), LAYOUTS[layout], np.array([len(run)]))
+                encoded(arrow.to_matrix(run["embedding"]), LAYOUTS[layout], np.array([len(run)]))
                 for run in arrow.runs(batch, starts)
             ]
             first = np.flatnonzero(starts)

@@ -6,16 +6,24 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from nearmark.sources.layouts import RAW
+
 REQUEST = ("file_path", "layout", "dim", "n_rows")
 
 
+def whole_files(files: DataFrame) -> DataFrame:
+    """Requests for all ``file_bytes`` of each file, whatever they mean."""
+    return files.selectExpr("* EXCEPT (file_bytes)", f"'{RAW}' AS layout", "1L AS dim", "file_bytes AS n_rows")
+
+
 class FileStore(Protocol):
     """Files under relative paths, read in parallel whatever their size."""
 
     def files(self) -> DataFrame:
-        """One row per file: ``file_path``, ``ranged``, ``modified_at``, ``file_bytes`` and ``head``.
+        """One row per file: ``file_path``, ``ranged``, ``modified_at``, ``file_bytes``, ``head`` and ``commit``.
 
-        ``head`` is the first eight bytes, or all of a shorter file.
+        ``head`` is the first eight bytes, or all of a shorter file. ``commit`` is the state of the dataset that
+        the file lies in, where that is known; see :meth:`~nearmark.storage.DatasetFolder.state`.
         """
 
     def read(self, requests: DataFrame, nbytes: int | None = None) -> DataFrame:
@@ -25,3 +33,9 @@ class FileStore(Protocol):
         slabs carry all its columns, and ``first_row`` and ``data``. A caller who knows about how
         many bytes that makes may say so, which can spare the store from measuring them.
         """
+
+    def checksum_shares(self, files: DataFrame) -> DataFrame:
+        """``file_path`` and ``share`` of ranges that cover each distinct ``file_path`` up to its ``file_bytes``.
+
+        See :mod:`~nearmark.functions.checksums`. No bytes are shuffled.
+        """

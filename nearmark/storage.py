@@ -1,12 +1,14 @@
-"""Folders and vector files on storage that every executor can reach."""
+"""Folders, vector files and datasets on storage that every executor can reach."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +19,10 @@ from pyspark.sql import SparkSession
 SHARD_NAME = re.compile(r"part-\d{8}\.[fbi]vecs", re.IGNORECASE)
 GENERATION_NAME = re.compile(r"generation-[0-9a-f]{32}")
 SHARD_MANIFEST = "_MANIFEST"
+DATASET_RECORD = "_DATASET.json"
 WITHDRAWN = ".withdrawn"
+LONGEST_FILE_NAME_BYTES = 255
+COMMITTED, UNFINISHED, CHANGED = "committed", "unfinished", "changed"
 
 
 def _qualified(path: str) -> str:
@@ -99,12 +104,35 @@ def new_generation() -> str:
     return f"generation-{uuid.uuid4().hex}"
 
 
+def _read_fields(fs: arrow_fs.FileSystem, path: str) -> dict:
+    try:
+        with fs.open_input_file(path) as stream:
+            fields = json.loads(stream.read())
+    except (FileNotFoundError, NotADirectoryError, ValueError):
+        return {}
+    return fields if isinstance(fields, dict) else {}
+
+
+def _replace_fields(fs: arrow_fs.FileSystem, path: str, fields: dict) -> None:
+    draft = f"{posixpath.dirname(path)}/.manifest-{uuid.uuid4().hex}"
+    with fs.open_output_stream(draft) as stream:
+        stream.write(json.dumps(fields, sort_keys=True).encode())
+    fs.move(draft, path)
+
+
+def _set_aside(root: Folder, path: str, generation: str) -> None:
+    target = f"{root.path}/{WITHDRAWN}/{generation}{path.removeprefix(root.path)}"
+    root.fs.create_dir(posixpath.dirname(target))
+    root.fs.move(path, target)
+
+
 class VectorFile:
     """One logical file: a plain file, or a folder with generations of shards that join in name order.
 
-    Files written by this library have a manifest with their size and a signature of what they
-    were made from. It lies hidden beside a plain file. In a folder it also names the generation
-    that counts, so replacing the manifest replaces the whole content in one step.
+    Files written by this library have a manifest with their size and CRC-32, and with a signature of
+    what they were made from or the name of the job that keeps them. It lies hidden beside a plain file.
+    In a folder it also names the generation that counts, so replacing the manifest replaces the whole
+    content in one step.
     """
 
     def __init__(self, folder: Folder, relative_path: str):
@@ -131,38 +159,42 @@ class VectorFile:
         return self._shards(self.manifest().get("generation", ""))
 
     def _manifest_path(self) -> str:
+        if self.is_sharded():
+            return f"{self.path}/{SHARD_MANIFEST}"
         parent, name = posixpath.split(self.path)
-        return f"{self.path}/{SHARD_MANIFEST}" if self.is_sharded() else f"{parent}/.{name}.manifest"
+        if len(f".{name}.manifest".encode()) > LONGEST_FILE_NAME_BYTES:
+            name = hashlib.sha256(name.encode()).hexdigest()
+        return f"{parent}/.{name}.manifest"
 
     def manifest(self) -> dict:
         """The manifest's fields, or none if it is missing or unreadable."""
-        try:
-            with self.fs.open_input_file(self._manifest_path()) as stream:
-                return json.loads(stream.read())
-        except (FileNotFoundError, NotADirectoryError, ValueError):
-            return {}
+        return _read_fields(self.fs, self._manifest_path())
 
     def _write_manifest(self, manifest: dict) -> None:
-        path = self._manifest_path()
-        draft = f"{posixpath.dirname(path)}/.manifest-{uuid.uuid4().hex}"
-        with self.fs.open_output_stream(draft) as stream:
-            stream.write(json.dumps(manifest, sort_keys=True).encode())
-        self.fs.move(draft, path)
+        _replace_fields(self.fs, self._manifest_path(), manifest)
+
+    def has_size(self, file_bytes: int | None) -> bool:
+        parts = self.parts()
+        return bool(parts) and file_bytes == sum(part.size for part in parts)
 
     def is_finished(self) -> bool:
         """Whether this library has written the file, and has written all of it."""
-        return self.manifest().get("file_bytes") == sum(part.size for part in self.parts())
+        return self.has_size(self.manifest().get("file_bytes"))
+
+    def is_own(self) -> bool:
+        """Whether the file is finished, or was put in place by a write that stopped before it could say so."""
+        return self.is_finished() or self.manifest().get("written_at", -1) == self.fs.get_file_info(self.path).mtime_ns
 
     def publish_plain(self, staged: str, manifest: dict) -> None:
         """Make the complete file ``staged`` this file's content, by one rename.
 
-        A stop at any step leaves the old or the new content readable. After the loss of an executor,
-        tasks may stage parts of the file anew and the call may be repeated. It then knows its own
-        earlier rename from the manifest, and leaves those parts where they are.
+        A stop at any step leaves the old or the new content readable. The call may be repeated, even
+        after a straggling task has staged parts of the file anew. It then knows its own earlier rename
+        from the manifest, and leaves those parts where they are.
         """
 
         def intent(path: str) -> dict:
-            return {"generation": manifest["generation"], "written_at": self.fs.get_file_info(path).mtime_ns}
+            return {**manifest, "file_bytes": None, "written_at": self.fs.get_file_info(path).mtime_ns}
 
         self.fs.create_dir(posixpath.dirname(self.path))
         if self.manifest() not in (manifest, intent(self.path)):
@@ -181,11 +213,90 @@ class VectorFile:
 
     def withdraw(self, generation: str) -> None:
         """Set a file of this library's aside in a hidden folder, with its content intact. Other files stay."""
-        if not self.is_finished():
-            return
-        manifest = self._manifest_path()
-        aside = f"{self._folder.path}/{WITHDRAWN}/{generation}"
-        for path in [manifest] if self.is_sharded() else [self.path, manifest]:
-            target = aside + path.removeprefix(self._folder.path)
-            self.fs.create_dir(posixpath.dirname(target))
-            self.fs.move(path, target)
+        if self.is_own():
+            manifest = self._manifest_path()
+            for path in [manifest] if self.is_sharded() else [self.path, manifest]:
+                _set_aside(self._folder, path, generation)
+
+
+class DatasetFolder:
+    """The folder of one dataset, with the record that names its whole set of files.
+
+    The record is JSON with the ``job`` that wrote it and the ``files``, each with its ``file_name``, ``file_bytes``
+    and ``crc32``. While the dataset is being changed it names none. The files that count as the dataset's are those
+    that this library wrote with a signature; whatever else lies in the folder is left alone.
+    """
+
+    def __init__(self, root: Folder, name: str):
+        self.name, self._root, self._folder = name, root, root / name
+        self._record_path = f"{root.path}/{name}/{DATASET_RECORD}"
+
+    def _file(self, name: str) -> VectorFile:
+        return VectorFile(self._root, f"{self.name}/{name}")
+
+    def record(self) -> dict:
+        return _read_fields(self._root.fs, self._record_path)
+
+    def _write_record(self, record: dict) -> None:
+        if record != self.record():
+            self._root.fs.create_dir(self._folder.path)
+            _replace_fields(self._root.fs, self._record_path, record)
+
+    def _record_of(self, names: Iterable[str], job: str) -> dict:
+        manifests = {name: self._file(name).manifest() for name in sorted(names)}
+        files = [
+            {"file_name": name, "file_bytes": manifest.get("file_bytes"), "crc32": manifest.get("crc32")}
+            for name, manifest in manifests.items()
+        ]
+        return {"job": job, "files": files}
+
+    def _signatures(self) -> dict[str, str | None]:
+        """The dataset's present files with their signatures; None for one whose write has not finished."""
+        files = {entry.base_name: self._file(entry.base_name) for entry in self._folder.entries()}
+        signed = {name: file.manifest().get("signature") for name, file in files.items() if file.is_own()}
+        return {name: found if files[name].is_finished() else None for name, found in signed.items() if found}
+
+    def state(self, *members: str) -> str | None:
+        """Whether the recorded set is there as far as sizes and manifests tell, and has these ``members``.
+
+        None if the folder has no record, as when another tool has filled it.
+        """
+        if not self._folder.holds(DATASET_RECORD):
+            return None
+        recorded = {entry["file_name"]: entry for entry in self.record().get("files") or ()}
+        if not recorded:
+            return UNFINISHED
+        for name, entry in recorded.items():
+            file = self._file(name)
+            if not file.has_size(entry["file_bytes"]) or file.manifest().get("crc32", entry["crc32"]) != entry["crc32"]:
+                return CHANGED
+        return COMMITTED if recorded.keys() >= set(members) else CHANGED
+
+    def begin(self, planned: Mapping[str, str | None], job: str, generation: str) -> None:
+        """Unless the ``planned`` names and signatures are committed, mark the folder and withdraw all other files."""
+        present = self._signatures()
+        outdated = [name for name, signature in present.items() if not signature or signature != planned.get(name)]
+        if outdated or present != planned or self.record() != self._record_of(planned, job):
+            self._write_record({"job": job, "files": None})
+            for name in outdated:
+                self._file(name).withdraw(generation)
+
+    def commit(self, planned: Mapping[str, str], job: str) -> None:
+        """Record the ``planned`` files, which must be finished and all that the dataset has."""
+        if self._signatures() != planned:
+            raise FileNotFoundError(f"{self._folder.uri} does not hold the files that were planned for it")
+        self._write_record(self._record_of(planned, job))
+
+    def amend(self, name: str) -> None:
+        """Enter a file that has just been published into a finished record, in place of its earlier version."""
+        record = self.record()
+        if record.get("files"):
+            entries = [*record["files"], *self._record_of([name], record["job"])["files"]]
+            latest = {entry["file_name"]: entry for entry in entries}
+            self._write_record({**record, "files": [latest[file_name] for file_name in sorted(latest)]})
+
+    def retract(self, generation: str) -> None:
+        """Withdraw the dataset's files, and last of all its record."""
+        if self.state() or self._signatures():
+            self.begin({}, self.record().get("job"), generation)
+            _set_aside(self._root, self._record_path, generation)

@@ -1,5 +1,6 @@
-"""The HDF5 scan, with a dictionary of arrays standing in for what h5py opens."""
+"""The HDF5 scan. Where h5py is not installed, a dictionary of arrays stands in for what it opens."""
 
+import re
 import sys
 from contextlib import nullcontext
 
@@ -7,25 +8,78 @@ import numpy as np
 import pytest
 
 from nearmark import files
+from nearmark.sinks import vector_files
 from nearmark.sinks.reports import read_report
+from nearmark.sinks.vector_files import FORM_SETTING, FORMS, SHARD_SIZE_SETTING
 from nearmark.sources import hdf5
 from nearmark.storage import Folder
 from tests.brute_force import read_file
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
+from tests.test_commits import recorded
 
+TRAIN, NEIGHBORS = np.arange(60, dtype=">f4").reshape(20, 3), np.array([[4, -1, 2], [0, 1, 3]], "<i4")
 
-def test_arrays_are_read_in_ranges_and_become_a_dataset_folder(spark, tmp_path, monkeypatch):
-    train, neighbors = np.arange(60, dtype=">f4").reshape(20, 3), np.array([[4, -1, 2], [0, 1, 3]], "<i4")
-    container = {"train": train, "neighbors": neighbors, "test": np.arange(6), "group": {}}
-    monkeypatch.setattr(hdf5, "_container", lambda folder, path: nullcontext(container))
-    monkeypatch.setattr(hdf5, "SLAB_BYTES", 7 * 3 * hdf5.CELL_BYTES)
+
+@pytest.fixture
+def container(monkeypatch):
+    arrays = {"train": TRAIN, "neighbors": NEIGHBORS, "test": np.arange(6), "group": {}}
+    monkeypatch.setattr(hdf5, "_container", lambda folder, path: nullcontext(arrays))
+    monkeypatch.setattr(hdf5, "SLAB_BYTES", 7 * 16)
+    return arrays
+
+
+@pytest.mark.parametrize("form", FORMS)
+def test_arrays_become_a_dataset_folder_without_a_vector_being_shuffled_or_pinned(
+    spark, tmp_path, configure, monkeypatch, capsys, container, form
+):
+    configure({FORM_SETTING: form, SHARD_SIZE_SETTING: 200})
+    pin = vector_files.pin
+    for module in (files, vector_files):
+        monkeypatch.setattr(module, "pin", lambda frame, **measures: frame.explain("formatted") or pin(frame, **measures))
     files.convert_hdf5(spark, tmp_path / "toy.hdf5", tmp_path / "toy", k=2)
-    assert read_file(tmp_path / "toy/toy_base.fvecs").tolist() == train.tolist()
-    assert read_file(tmp_path / "toy/toy_groundtruth.ivecs").tolist() == neighbors[:, :2].tolist()
+    assert read_file(tmp_path / "toy/toy_base.fvecs").tolist() == TRAIN.tolist()
+    assert read_file(tmp_path / "toy/toy_groundtruth.ivecs").tolist() == NEIGHBORS[:, :2].tolist()
     assert rows_of(read_report(spark, tmp_path, "missing_arrays")) == [("toy", "test")]
+    plans = capsys.readouterr().out
+    moved = " ".join(re.findall(r"\) (?:Exchange\nInput|AdaptiveSparkPlan\nOutput) (.*)", plans))
+    assert "data#" in plans and "first_row#" in moved and not re.search("data#|embedding#|cells#", moved)
+
+
+def test_other_types_are_narrowed_and_a_lost_array_loses_its_file(spark, tmp_path, container):
+    container["neighbors"] = np.array([[2.9, -0.9, np.nan, 2.0**31, -(2.0**31)]])
+    container["test"] = np.array([[0.1, 1e300, 3]])
+    files.convert_hdf5(spark, tmp_path / "toy.hdf5", tmp_path / "toy")
+    assert read_file(tmp_path / "toy/toy_groundtruth.ivecs").tolist() == [[2, 0, -1, -1, -(2**31)]]
+    assert read_file(tmp_path / "toy/toy_query.fvecs").tolist() == [[np.float32(0.1), np.inf, 3]]
+    del container["neighbors"]
+    files.convert_hdf5(spark, tmp_path / "toy.hdf5", tmp_path / "toy")
+    names = sorted(path.name for path in tmp_path.glob("toy/*vecs"))
+    assert recorded(tmp_path / "toy") == names == ["toy_base.fvecs", "toy_query.fvecs"]
+
+
+def test_one_array_is_read_as_a_table(spark, tmp_path, container):
+    assert_same_rows(files.read_hdf5(spark, tmp_path / "toy.hdf5"), list(enumerate(TRAIN.tolist())))
+    with pytest.raises(ValueError, match="two-dimensional array 'test'"):
+        files.read_hdf5(spark, tmp_path / "toy.hdf5", "test")
+
+
+def test_ranges_end_where_chunks_do(spark, container):
+    arrays = spark.sql("SELECT 'fvecs' AS layout, 3L AS dim, 15L AS n_rows, explode(array(1L, 3L, 9L)) AS chunk_rows")
+    starts = hdf5.row_ranges(arrays.selectExpr("*", "chunk_rows AS chunk")).select("chunk", "first_row")
+    assert_same_rows(starts, [(chunk, row) for chunk, step in [(1, 7), (3, 6), (9, 7)] for row in range(0, 15, step)])
+
+
+def test_a_real_file_with_chunks_and_compression(spark, tmp_path):
+    h5py = pytest.importorskip("h5py")
+    with h5py.File(tmp_path / "toy.hdf5", "w") as file:
+        file.create_dataset("train", data=TRAIN, chunks=(6, 2), compression="gzip")
+        file["test"], file["neighbors"] = TRAIN[:2], NEIGHBORS
+    files.convert_hdf5(spark, tmp_path / "toy.hdf5", tmp_path / "toy")
+    written = [read_file(tmp_path / "toy" / name).tolist() for name in recorded(tmp_path / "toy")]
+    assert written == [TRAIN.tolist(), NEIGHBORS.tolist(), TRAIN[:2].tolist()]
 
 
 def test_missing_h5py_is_explained(monkeypatch):
     monkeypatch.setitem(sys.modules, "h5py", None)
-    with pytest.raises(ImportError, match="needs h5py"):
-        hdf5._read_range(Folder("file:/data"), {"container": "toy.hdf5"})
+    with pytest.raises(ImportError, match="needs h5py"), hdf5._container(Folder("file:/data"), "toy.hdf5"):
+        pass

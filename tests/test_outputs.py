@@ -62,8 +62,8 @@ def padded_truth(base, queries):
 
 
 def rewritten(before, folder):
-    """The vector files that have been written since the snapshot ``before``."""
-    return {path for path, state in snapshot(folder).items() if before.get(path) != state and path.endswith("vecs")}
+    """The vector files that have been written since the snapshot ``before``. Setting one aside does not write it."""
+    return {path for path, state in snapshot(folder).items() if state not in before.values() and path.endswith("vecs")}
 
 
 def stop(*args, **kwargs):
