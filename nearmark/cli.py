@@ -18,7 +18,7 @@ from nearmark.operators.file_holdout import SAMPLERS
 from nearmark.operators.recipes import DEFAULT_HOLDOUT, choose
 from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.operators.search import DEFAULT_DEPTH
-from nearmark.plans import refreshes, validation
+from nearmark.plans import refreshes, releases, validation
 from nearmark.plans.building import Build
 from nearmark.runtime import output_folder, pin
 from nearmark.sinks.benchmarks import BenchmarkFolder
@@ -55,7 +55,7 @@ def build(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.only and (unknown := set(args.only) - {row.dataset for row in chosen.select("dataset").collect()}):
         raise ValueError(f"There is no recipe for {', '.join(sorted(unknown))}")
     built = Build(chosen, downloads, args.output, k=args.k, seed=args.seed, sampler=args.sampler).run()
-    summary = built.summary()
+    summary = (built.prune() if args.prune else built).summary()
     _present(summary, args.save, "dataset")
     return int(not summary.where("status = 'failed'").isEmpty())
 
@@ -71,6 +71,18 @@ def verify(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(not verdict.measures["passed"])
 
 
+def release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the datasets that pass validation to a release folder, with checksums, and keep it in step."""
+    _present(releases.release(FolderStore(spark, args.folder), Folder.at(args.target)), args.save, "dataset", "role")
+
+
+def checksums(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Read every committed file again; fails if one is damaged or a dataset unfinished, or if there is none."""
+    findings = pin(releases.check_commits(spark, args.folder), passed="every(finding = 'ok')")
+    _present(findings.frame, args.save, "folder", "file_name")
+    return int(not findings.measures["passed"])
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute, in place, the ground truth that is missing, broken or out of date."""
     target = BenchmarkFolder(spark, Folder.at(args.folder))
@@ -101,9 +113,8 @@ def unpack(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def holdout(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split a collection into seeded queries and a compacted base."""
-    files.hold_out_queries(spark, args.source, args.base, args.queries, args.count, args.seed, args.sampler)
-    if args.truth:
-        files.write_ground_truth(spark, args.base, args.queries, args.truth, args.k)
+    draw = args.count, args.seed, args.sampler
+    files.hold_out_queries(spark, args.source, args.base, args.queries, *draw, truth_target=args.truth, k=args.k)
 
 
 def search(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(build, "sources output", depth, draw, saving)
     option("--recipes", help="JSON lines of recipes; with it, SOURCES holds plain files and not tables")
     option("--only", nargs="+", metavar="DATASET", help="build just these datasets and their parents")
+    option("--prune", action="store_true", help="withdraw earlier builds of all other datasets")
     option = command(verify, "folder", draw, saving)
     option("--catalog", help="JSON lines of dataset, base_path, query_path and gt_path, relative to FOLDER")
     option(
@@ -157,6 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     option("--metric", choices=METRICS, default=METRICS[0], help="the metric of the audit")
     option("--report", metavar="FOLDER", help="where to keep the findings")
+    command(release, "folder target", saving)
+    command(checksums, "folder", saving)
     command(refresh, "folder", depth)
     option = command(inspect, "path", saving)
     option("--rows", type=int, default=0, help="also show this many vectors of each file")

@@ -59,6 +59,15 @@ def test_build_from_plain_files(spark, tmp_path, capsys):
     assert truths[0] == truths[1] and len(truths[0]) == 5
 
 
+def test_release_and_check_its_checksums(spark, tmp_path, capsys):
+    put(tmp_path / "sets/toy/toy_base.fvecs", file_bytes(POINTS, "fvecs"))
+    assert run("checksums", tmp_path / "sets") == 1
+    assert run("release", tmp_path / "sets", tmp_path / "public") == run("checksums", tmp_path / "public") == 0
+    # Damage of the same size, made up for the test.
+    put(tmp_path / "public/toy/toy_base.fvecs", file_bytes(POINTS[::-1], "fvecs"))
+    assert run("checksums", tmp_path / "public") == 1 and "wrong_checksum" in capsys.readouterr().out
+
+
 def test_inspect_shows_shape_and_first_rows(spark, tmp_path, capsys):
     assert run("inspect", put(tmp_path / "a.fvecs", file_bytes([[0.03125, -2]], "fvecs")), "--rows", 1) == 0
     shown = capsys.readouterr().out

@@ -19,6 +19,8 @@ from nearmark.plans import (
     profiles,
     profiles_sql,
     refreshes,
+    releases,
+    releases_sql,
     scans,
     scans_sql,
     selection,
@@ -69,6 +71,8 @@ STATED_IN_SQL = {
     validation.discover_datasets: validation_sql.DATASET_CATALOG,
     validation.verify_datasets: validation_sql.DATASET_FINDINGS,
     validation.validation_summary: validation_sql.RELEASE_VERDICT,
+    releases.publish_datasets: releases_sql.RELEASED_FILES,
+    releases.checksum_files: releases_sql.FILE_CHECKSUMS,
     scans.profile_files: scans_sql.FILE_PROFILES,
     scans.check_integrity: scans_sql.HEADER_DAMAGE,
     scans.scan_bvecs: scans_sql.BYTE_VECTORS,
