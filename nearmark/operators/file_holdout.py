@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from nearmark.functions import arrow
 from nearmark.functions.sql import aggregate, schema_with
 from nearmark.operators.ordering import NARROW_ROW_BYTES, positions, running_total
+from nearmark.operators.published_draw import published_draw
 from nearmark.operators.sampling import DEFAULT_SEED, draw_ids
 from nearmark.runtime import pin, spread
 from nearmark.sources.layouts import ROW_BYTES
@@ -20,17 +21,6 @@ SPAN_ROWS = 1 << 16
 SAMPLERS = ("hash", "numpy")
 
 
-def _drawn_by_numpy(sizes: DataFrame, seed: int) -> DataFrame:
-    """The positions that NumPy's seeded generator picks. Only they, not the rows, are in one task."""
-
-    def draw(size: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        n_rows, n_held = size["n_rows"][0].as_py(), size["n_held"][0].as_py()
-        drawn = np.random.default_rng(seed).choice(n_rows, n_held, replace=False)
-        yield arrow.labelled(size, ["dataset"], source_id=drawn)
-
-    return sizes.mapInArrow(arrow.for_each_row(draw), "dataset string, source_id bigint")
-
-
 def draw_positions(sizes: DataFrame, total_rows: int, most_held: int, seed: int, sampler: str) -> DataFrame:
     """For each ``dataset`` of ``sizes``, ``n_held`` of its ``n_rows`` positions as ``source_id``.
 
@@ -40,7 +30,7 @@ def draw_positions(sizes: DataFrame, total_rows: int, most_held: int, seed: int,
     if sampler not in SAMPLERS:
         raise ValueError(f"sampler must be one of {SAMPLERS}, not {sampler!r}")
     if sampler == "numpy":
-        return _drawn_by_numpy(sizes, seed)
+        return published_draw(sizes, most_held, seed)
     candidates = positions(sizes, "n_rows", "source_id", total_rows)
     return draw_ids(candidates, ["n_held", "dataset"], "source_id", most_held, seed, fewer="n_held").drop("n_held")
 
