@@ -20,7 +20,7 @@ from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.operators.search import DEFAULT_DEPTH
 from nearmark.plans import refreshes, releases, validation
 from nearmark.plans.building import Build
-from nearmark.runtime import output_folder, pin
+from nearmark.runtime import Scratch, output_folder, pin
 from nearmark.sinks.benchmarks import BenchmarkFolder
 from nearmark.sinks.vector_files import FORM_SETTING, FORMS
 from nearmark.sources.downloads import FolderDownloads, TableDownloads
@@ -197,7 +197,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.form:
         settings.set(FORM_SETTING, args.form)
     try:
-        return args.action(SparkSession.builder.config(conf=settings).getOrCreate(), args) or 0
+        with Scratch():
+            return args.action(SparkSession.builder.config(conf=settings).getOrCreate(), args) or 0
     except (ValueError, FileNotFoundError) as error:
         logging.getLogger("nearmark").error("%s: %s", type(error).__name__, error)
         return 2

@@ -14,7 +14,7 @@ from nearmark.operators import recipes
 from nearmark.operators.recipes import IS_TEXT
 from nearmark.operators.sampling import DEFAULT_SEED
 from nearmark.plans.building import Build
-from nearmark.runtime import pin
+from nearmark.runtime import frees_scratch, pin
 from nearmark.sources.downloads import TableDownloads
 from nearmark.sources.layouts import describe
 from nearmark.sources.tables import read_table
@@ -25,6 +25,7 @@ def _build(spark: SparkSession, tables: str, output: str | None, settings: dict,
     return Build(chosen, TableDownloads(spark, tables), output, **settings)
 
 
+@frees_scratch
 def build_all_datasets(
     spark: SparkSession,
     tables: str,
@@ -43,6 +44,7 @@ def build_all_datasets(
     return (build.prune() if prune else build).summary()
 
 
+@frees_scratch
 def build_from_split(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Build from publishers' base and query files; returns the exact ground truth that replaces theirs.
 
@@ -51,6 +53,7 @@ def build_from_split(spark: SparkSession, tables: str, output: str | None = None
     return _build(spark, tables, output, settings, flow="split").run().neighbors()
 
 
+@frees_scratch
 def build_from_corpus(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Build from single binary collections by holding out queries; returns the ground truth.
 
@@ -59,6 +62,7 @@ def build_from_corpus(spark: SparkSession, tables: str, output: str | None = Non
     return _build(spark, tables, output, settings, flow="corpus").run().traced_neighbors()
 
 
+@frees_scratch
 def repeat_published_draw(
     spark: SparkSession, tables: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -71,16 +75,19 @@ def repeat_published_draw(
     return build.run(search=False).traced_records()
 
 
+@frees_scratch
 def build_from_headed_text(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Build from word-vector text with a count header; returns the ground truth with its words."""
     return _build(spark, tables, output, settings, flow="headed_text").run().named_neighbors()
 
 
+@frees_scratch
 def build_from_plain_text(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Build from headerless word-vector text; returns the ground truth with its words."""
     return _build(spark, tables, output, settings, flow="plain_text").run().named_neighbors()
 
 
+@frees_scratch
 def build_subset(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Cut smaller benchmarks from published parents; returns their ground truth.
 
@@ -89,6 +96,7 @@ def build_subset(spark: SparkSession, tables: str, output: str | None = None, **
     return _build(spark, tables, output, settings, flow="subset").run().neighbors()
 
 
+@frees_scratch
 def build_from_published(spark: SparkSession, tables: str, output: str | None = None, **settings) -> DataFrame:
     """Import published benchmarks without searching; returns a digest of every written record.
 
@@ -98,12 +106,14 @@ def build_from_published(spark: SparkSession, tables: str, output: str | None =
     return _build(spark, tables, output, settings, flow="published").run().record_digests()
 
 
+@frees_scratch
 def check_published_ground_truth(spark: SparkSession, tables: str) -> DataFrame:
     """Before an import, whether each shipped ground truth still fits the base and queries as they will be cut."""
     chosen = recipes.choose(read_table(spark, tables, "recipes"), flow="published")
     return Build(chosen, TableDownloads(spark, tables)).shipped_truth_fit()
 
 
+@frees_scratch
 def check_presence(spark: SparkSession, tables: str) -> DataFrame:
     """Before a long build, whether each source that a recipe names is there and readable.
 

@@ -14,7 +14,7 @@ from nearmark.operators.containers import missing_arrays, to_roles
 from nearmark.operators.ordering import number_rows
 from nearmark.operators.search import DEFAULT_DEPTH
 from nearmark.plans.scans import shard_collections, sort_out
-from nearmark.runtime import output_folder, pin
+from nearmark.runtime import frees_scratch, output_folder, pin
 from nearmark.sinks.ledger import Ledger
 from nearmark.sinks.reports import report
 from nearmark.sinks.vector_files import PLAIN, read_back
@@ -60,16 +60,19 @@ def _matrices_to_fvecs(
     return decode(convert(store, _ledger(spark, output, f"convert_{layout}"), "'fvecs'", limit=limit), ["file_path"])
 
 
+@frees_scratch
 def convert_fbin(spark: SparkSession, tables: str, output: str | None = None, limit: int | None = None) -> DataFrame:
     """Convert float matrices, partial downloads included, to fvecs; returns the written vectors."""
     return _matrices_to_fvecs(spark, tables, output, "fbin", limit)
 
 
+@frees_scratch
 def convert_i8bin(spark: SparkSession, tables: str, output: str | None = None, limit: int | None = None) -> DataFrame:
     """Widen signed-byte matrices, partial downloads included, to fvecs; returns the written vectors."""
     return _matrices_to_fvecs(spark, tables, output, "i8bin", limit)
 
 
+@frees_scratch
 def convert_gt_bin(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Convert id matrices to ivecs, dropping any distances behind the ids; returns the written lists.
 
@@ -82,6 +85,7 @@ def convert_gt_bin(spark: SparkSession, tables: str, output: str | None = None)
     return decode(slabs, ["file_path"], "int").toDF("file_path", "query_id", "neighbor_ids")
 
 
+@frees_scratch
 def convert_vectors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Widen bvecs files to fvecs and narrow fvecs files to bvecs; returns a digest per written record.
 
@@ -94,6 +98,7 @@ def convert_vectors(spark: SparkSession, tables: str, output: str | None = None)
     )
 
 
+@frees_scratch
 def join_shard_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Join each folder ``shards/NAME/`` into one plain file, for tools that open only one; returns its records.
 
@@ -119,6 +124,7 @@ def convert_text(lines: DataFrame, ledger: Ledger, headed: bool, max_vectors: in
     return words
 
 
+@frees_scratch
 def convert_headed_text(
     spark: SparkSession, tables: str, output: str | None = None, max_vectors: int | None = None
 ) -> DataFrame:
@@ -130,6 +136,7 @@ def convert_headed_text(
     return convert_text(lines, _ledger(spark, output, "convert_headed_text"), headed=True, max_vectors=max_vectors)
 
 
+@frees_scratch
 def convert_plain_text(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Convert the ``.txt`` files, whose first line of three or more tokens sets the dimension.
 
@@ -140,6 +147,7 @@ def convert_plain_text(spark: SparkSession, tables: str, output: str | None = No
     return convert_text(lines, _ledger(spark, output, "convert_plain_text"), headed=False)
 
 
+@frees_scratch
 def filter_malformed(spark: SparkSession, tables: str) -> DataFrame:
     """The lines that text conversion drops, with the reason for each.
 
@@ -149,6 +157,7 @@ def filter_malformed(spark: SparkSession, tables: str) -> DataFrame:
     return text.rejected_lines(read_table(spark, tables, "text_lines"), IS_HEADED)
 
 
+@frees_scratch
 def infer_dimension(spark: SparkSession, tables: str) -> DataFrame:
     """Each text file's inferred dimension beside its commonest, to expose a misleading first line.
 
@@ -171,6 +180,7 @@ def convert_containers(rows: DataFrame, ledger: Ledger, k: int = DEFAULT_DEPTH)
     return numbered.select(*labels, "embedding", "neighbor_ids")
 
 
+@frees_scratch
 def convert_hdf5_arrays(
     spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH
 ) -> DataFrame:

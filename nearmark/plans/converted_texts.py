@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from nearmark.functions.files import safe_name, signature
 from nearmark.functions.sql import aggregate, with_columns
-from nearmark.runtime import Pinned, pin
+from nearmark.runtime import Pinned, Scratch, pin
 from nearmark.sinks.benchmarks import OUTPUT, BenchmarkFolder
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sinks.vector_files import write_files
@@ -57,11 +57,13 @@ class ConvertedTexts:
         if not self:
             return
         due = self._target.unfinished(self._conversions)
-        if due.rows and (parsed := self._parse(due)).rows:
-            outputs = due.as_lookup().select("dataset", *OUTPUT)
-            words = parsed.frame.join(outputs, "dataset")
-            self._words.upsert(words.selectExpr("dataset", "signature", "vec_id AS source_id", "token"))
-            write_files(encode(parsed.frame.drop("token"), "fvecs").join(outputs, "dataset"), self._target.folder)
+        # The parsed lines are as large as the texts, and are freed before the build goes on.
+        with Scratch():
+            if due.rows and (parsed := self._parse(due)).rows:
+                outputs = due.as_lookup().select("dataset", *OUTPUT)
+                words = parsed.frame.join(outputs, "dataset")
+                self._words.upsert(words.selectExpr("dataset", "signature", "vec_id AS source_id", "token"))
+                write_files(encode(parsed.frame.drop("token"), "fvecs").join(outputs, "dataset"), self._target.folder)
 
     def _parse(self, due: Pinned) -> Pinned:
         jobs = due.as_lookup().selectExpr("dataset", "flow", "text_path AS file_path", "row_limit AS max_vectors")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearmark.operators import index_sweep, neighbor_lists, pairs
 from nearmark.operators.search import DEFAULT_DEPTH, nearest_lists
 from nearmark.plans.inputs import distinct_vectors, usable_vectors
+from nearmark.runtime import frees_scratch
 from nearmark.sources.tables import read_table
 
 
@@ -22,6 +23,7 @@ def _usable_candidates(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def squared_l2(spark: SparkSession, tables: str) -> DataFrame:
     """The squared distance of every candidate pair whose two rows exist; null if they cannot be compared.
 
@@ -33,6 +35,7 @@ def squared_l2(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.score_pairs(_candidates(spark, tables), base, queries)
 
 
+@frees_scratch
 def rank_neighbors(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> DataFrame:
     """Each query's candidates reranked by true distance, the best ``k`` packed into one row.
 
@@ -41,6 +44,7 @@ def rank_neighbors(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) ->
     return pairs.rerank(_usable_candidates(spark, tables), k)
 
 
+@frees_scratch
 def recall_of_candidates(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """How many of each query's true ``k`` nearest were proposed, with credit for ties.
 
@@ -51,6 +55,7 @@ def recall_of_candidates(spark: SparkSession, tables: str, k: int = 10) -> DataF
     return pairs.candidate_recall(_usable_candidates(spark, tables), truth)
 
 
+@frees_scratch
 def merge_topk(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> DataFrame:
     """Each query's best ``k`` hits over all shards, under global ids.
 
@@ -60,6 +65,7 @@ def merge_topk(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> Data
     return neighbor_lists.best_hits(neighbor_lists.global_hits(read_table(spark, tables, "shard_hits")), k)
 
 
+@frees_scratch
 def recall_of_shard_search(spark: SparkSession, tables: str, depths: Sequence[int] = (1, 10, 100)) -> DataFrame:
     """The recall of the merged shard answers against published ground truth, per suite and depth.
 
@@ -69,11 +75,13 @@ def recall_of_shard_search(spark: SparkSession, tables: str, depths: Sequence[in
     return neighbor_lists.recall(merge_topk(spark, tables, max(depths)), published, depths)
 
 
+@frees_scratch
 def truncate_neighbors(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> DataFrame:
     """Shipped ground truth cut to the depth ``k``, and otherwise untouched."""
     return neighbor_lists.truncate(read_table(spark, tables, "neighbor_lists"), k)
 
 
+@frees_scratch
 def neighbor_set_match(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each query's published and mirrored lists hold the same ids, in whatever order.
 
@@ -82,6 +90,7 @@ def neighbor_set_match(spark: SparkSession, tables: str) -> DataFrame:
     return neighbor_lists.compare_origins(read_table(spark, tables, "neighbor_lists"), "published", "mirror")
 
 
+@frees_scratch
 def check_neighbor_lists(spark: SparkSession, tables: str) -> DataFrame:
     """Shipped lists that are empty, hold impossible or repeated ids, or are not ordered by distance.
 
@@ -90,6 +99,7 @@ def check_neighbor_lists(spark: SparkSession, tables: str) -> DataFrame:
     return neighbor_lists.findings(read_table(spark, tables, "neighbor_lists"))
 
 
+@frees_scratch
 def index_parameter_sweep(
     spark: SparkSession,
     tables: str,

@@ -13,7 +13,7 @@ from nearmark.operators.sampling import DEFAULT_SEED, assign_roles, draw_ids
 from nearmark.operators.search import DEFAULT_DEPTH, ranked
 from nearmark.plans.inputs import vectors_by_role
 from nearmark.plans.validation import validate
-from nearmark.runtime import Pinned, output_folder, pin
+from nearmark.runtime import Pinned, frees_scratch, output_folder, pin
 from nearmark.sinks.benchmarks import OUTPUT, BenchmarkFolder, plan_searches
 from nearmark.sinks.commits import Commit
 from nearmark.sinks.ledger import Ledger
@@ -55,6 +55,7 @@ def _export_base(vectors: DataFrame, reason: str, layout: str, folder: Folder) -
     return _export(numbering.place(judged.where("reason = ''"), "record_no"), origins, layout, folder)
 
 
+@frees_scratch
 def write_fvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Export every base collection as ``DATASET.fvecs``; returns the records as read back.
 
@@ -64,6 +65,7 @@ def write_fvecs(spark: SparkSession, tables: str, output: str | None = None) ->
     return _export_base(vectors, FAULT, "fvecs", output_folder(spark, output, "export"))
 
 
+@frees_scratch
 def write_bvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Export the uint8 collections as ``DATASET.bvecs``, without vectors that leave 0..255."""
     in_bytes = read_table(spark, tables, "vector_sets").where("elem_type = 'uint8'")
@@ -72,6 +74,7 @@ def write_bvecs(spark: SparkSession, tables: str, output: str | None = None) ->
     return _export_base(vectors, reason, "bvecs", output_folder(spark, output, "export"))
 
 
+@frees_scratch
 def write_ivecs(spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH) -> DataFrame:
     """Export the published lists as ``SUITE.ivecs``, padded to ``k``; a suite with an id beyond int32 is refused."""
     published = read_table(spark, tables, "neighbor_lists").where("origin = 'published'")
@@ -115,6 +118,7 @@ def publish_benchmarks(vectors: DataFrame, target: BenchmarkFolder, job: str, k:
     return searches
 
 
+@frees_scratch
 def export_benchmark(spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH) -> DataFrame:
     """Publish the stored base and query tables as benchmarks; returns the ground truth as read back.
 
@@ -127,6 +131,7 @@ def export_benchmark(spark: SparkSession, tables: str, output: str | None = None
     return stored_neighbors(target.store.read(truths), ["dataset"]).where("neighbor_id >= 0")
 
 
+@frees_scratch
 def build_from_embeddings(
     spark: SparkSession,
     tables: str,

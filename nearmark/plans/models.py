@@ -12,7 +12,7 @@ from nearmark.operators import clustering, projections
 from nearmark.operators.cleaning import once
 from nearmark.operators.statistics import DIGEST
 from nearmark.plans.inputs import distinct_vectors, usable_vectors
-from nearmark.runtime import Pinned, output_folder, pin
+from nearmark.runtime import Pinned, frees_scratch, output_folder, pin
 from nearmark.sinks.reports import report
 from nearmark.sinks.tables import VersionedTable
 from nearmark.storage import Folder
@@ -25,6 +25,7 @@ def _save(model: Pinned, folder: Folder) -> Pinned:
     return model
 
 
+@frees_scratch
 def kmeans_base_cells(spark: SparkSession, tables: str, n_cells: int = 16, iterations: int = 10) -> DataFrame:
     """Each base divided into k-means cells, whose sizes show how clustered and unbalanced it is.
 
@@ -54,6 +55,7 @@ def _quantize(spark: SparkSession, tables: str, folder: Folder, n_codes: str, wi
     return used.fillna(0, ["n_base", "base_error"])
 
 
+@frees_scratch
 def train_coarse_quantizer(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Learn as many cells as the root of each learn set's distinct vectors, and divide the base among them.
 
@@ -65,6 +67,7 @@ def train_coarse_quantizer(spark: SparkSession, tables: str, output: str | None
     return cells.selectExpr("dataset", "code AS cell", "centroid", *DISTORTION)
 
 
+@frees_scratch
 def train_product_quantizer(
     spark: SparkSession, tables: str, output: str | None = None, width: int = 4, n_codes: int = 16
 ) -> DataFrame:
@@ -77,6 +80,7 @@ def train_product_quantizer(
     return codes.selectExpr("dataset", "subspace", "code", "centroid AS codeword", *DISTORTION)
 
 
+@frees_scratch
 def quantize_to_bytes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """A byte version of each float base, scaled per component to the saved ``ranges`` of its learn set.
 
@@ -87,6 +91,7 @@ def quantize_to_bytes(spark: SparkSession, tables: str, output: str | None = Non
     return once(projections.to_bytes(usable_vectors(spark, tables, "base"), ranges))
 
 
+@frees_scratch
 def fit_pca(spark: SparkSession, tables: str, output: str | None = None, n_axes: int = 8) -> DataFrame:
     """Each learn set's principal ``axes``, saved with its mean, and the base's variance along them."""
     fitted = projections.fit_axes(distinct_vectors(spark, tables, "learn"), n_axes)

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from nearmark.operators import distance_profiles, quantiles, statistics
 from nearmark.operators.search import DEFAULT_DEPTH
 from nearmark.plans.inputs import distinct_vectors, usable_vectors
+from nearmark.runtime import frees_scratch
 
 
 def _sides(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     return distinct_vectors(spark, tables, "base"), distinct_vectors(spark, tables, "query")
 
 
+@frees_scratch
 def component_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Range, mean, variance and zeros of every component of every base.
 
@@ -23,11 +25,13 @@ def component_statistics(spark: SparkSession, tables: str) -> DataFrame:
     return statistics.components(distinct_vectors(spark, tables, "base"))
 
 
+@frees_scratch
 def distinct_vector_estimate(spark: SparkSession, tables: str) -> DataFrame:
     """About how many different vectors each base holds. Copies are what causes ties in ground truth."""
     return statistics.distinct_estimate(usable_vectors(spark, tables, "base"))
 
 
+@frees_scratch
 def query_distribution_shift(spark: SparkSession, tables: str) -> DataFrame:
     """The centre and spread of each query set against its base's, to spot out-of-distribution queries.
 
@@ -37,6 +41,7 @@ def query_distribution_shift(spark: SparkSession, tables: str) -> DataFrame:
     return statistics.distribution_shift(*_sides(spark, tables))
 
 
+@frees_scratch
 def ground_truth_boundary_ties(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> DataFrame:
     """For every query, whether its ``k``-th neighbour is tied, so that several lists are right.
 
@@ -46,6 +51,7 @@ def ground_truth_boundary_ties(spark: SparkSession, tables: str, k: int = DEFAUL
     return distance_profiles.boundary_ties(*_sides(spark, tables), k)
 
 
+@frees_scratch
 def query_hardness(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) -> DataFrame:
     """Every query's relative contrast and local intrinsic dimension.
 
@@ -56,6 +62,7 @@ def query_hardness(spark: SparkSession, tables: str, k: int = DEFAULT_DEPTH) ->
     return distance_profiles.hardness(*_sides(spark, tables), k)
 
 
+@frees_scratch
 def distance_quantiles(spark: SparkSession, tables: str, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Quantiles of each dataset's query-to-base distances, which show how concentrated they are."""
     return quantiles.distance_quantiles(*_sides(spark, tables), percents)

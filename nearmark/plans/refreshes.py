@@ -9,7 +9,7 @@ from nearmark.functions.sql import with_columns
 from nearmark.operators import catalog
 from nearmark.operators.search import DEFAULT_DEPTH, ranked
 from nearmark.plans.validation import DATASETS, finished_datasets
-from nearmark.runtime import output_folder
+from nearmark.runtime import frees_scratch, output_folder
 from nearmark.sinks.benchmarks import BenchmarkFolder, pin_searches
 from nearmark.sinks.commits import amend
 from nearmark.sources.layouts import describe
@@ -36,6 +36,7 @@ def refresh(store: FileStore, target: BenchmarkFolder, root: str = "", k: int =
     return ranked(target.neighbor_lists(searches))
 
 
+@frees_scratch
 def refresh_ground_truth(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run :func:`refresh` on the finished datasets."""
     return refresh(

@@ -9,7 +9,7 @@ from nearmark.functions.sql import over, with_columns
 from nearmark.operators import catalog
 from nearmark.operators.checksums import compare_with_stored, with_checksums
 from nearmark.plans.validation import DATASETS, finished_datasets
-from nearmark.runtime import Pinned, output_folder, pin
+from nearmark.runtime import Pinned, frees_scratch, output_folder, pin
 from nearmark.sinks.commits import Commit, recorded_datasets
 from nearmark.sinks.reports import REPORTS, report, report_if_any
 from nearmark.sinks.vector_files import PLAIN, staged_files
@@ -116,11 +116,13 @@ def check_commits(spark: SparkSession, folder: str | Folder) -> DataFrame:
     return findings.union(records.where(f"state = '{UNFINISHED}'").selectExpr("folder", "NULL", "state"))
 
 
+@frees_scratch
 def publish_datasets(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run :func:`release` on the finished datasets. ``output`` must lie on a mounted file system."""
     return release(finished_datasets(spark, tables), output_folder(spark, output, "release"), DATASETS)
 
 
+@frees_scratch
 def checksum_files(spark: SparkSession, tables: str) -> DataFrame:
     """The size and CRC-32 of every stored file, to compare with its publisher's or with another copy's.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearmark.functions.sql import with_columns
 from nearmark.operators import inspection
 from nearmark.operators.shard_folders import place_shards
-from nearmark.runtime import output_folder, pin
+from nearmark.runtime import frees_scratch, output_folder, pin
 from nearmark.sinks.reports import report
 from nearmark.sources.blocks import BlockStore
 from nearmark.sources.layouts import BY_EXTENSION, RECORD_LAYOUTS, VECTOR_LAYOUTS, describe
@@ -48,6 +48,7 @@ def _slabs(spark: SparkSession, tables: str, output: str | None, layout: str) ->
     return store.read(sort_out(store, output_folder(spark, output, "scan")))
 
 
+@frees_scratch
 def scan_fvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The vectors of every sound fvecs file.
 
@@ -57,16 +58,19 @@ def scan_fvecs(spark: SparkSession, tables: str, output: str | None = None) -> D
     return decode(_slabs(spark, tables, output, "fvecs"), ["file_path"])
 
 
+@frees_scratch
 def scan_bvecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The vectors of every sound bvecs file, as ``smallint`` because Spark's bytes are signed."""
     return decode(_slabs(spark, tables, output, "bvecs"), ["file_path"], "smallint")
 
 
+@frees_scratch
 def scan_ivecs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One row for each id in every sound ivecs file, with its place in the list as ``rank``."""
     return stored_neighbors(_slabs(spark, tables, output, "ivecs"), ["file_path"])
 
 
+@frees_scratch
 def scan_shard_folders(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The vector files in each folder ``shards/NAME/`` as one collection with consecutive ids.
 
@@ -78,6 +82,7 @@ def scan_shard_folders(spark: SparkSession, tables: str, output: str | None = No
     return vectors.selectExpr("folder", "first_id + vec_id AS vec_id", "file_path", "embedding")
 
 
+@frees_scratch
 def profile_files(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored file's format, element type, dimension, record size and row count.
 
@@ -87,11 +92,13 @@ def profile_files(spark: SparkSession, tables: str) -> DataFrame:
     return inspection.profile(BlockStore.open(spark, tables))
 
 
+@frees_scratch
 def preview_vectors(spark: SparkSession, tables: str, n_rows: int = 5) -> DataFrame:
     """The first vectors of every stored vector file in readable form, even if its end is cut off."""
     return inspection.preview(BlockStore.open(spark, tables, f"{BY_EXTENSION} IN {RECORD_LAYOUTS}"), n_rows)
 
 
+@frees_scratch
 def check_integrity(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored vector file's leftover bytes and damaged record headers.
 

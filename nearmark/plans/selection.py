@@ -11,7 +11,7 @@ from nearmark.operators.cleaning import once, usable
 from nearmark.operators.ordering import Numbering, first_rows
 from nearmark.operators.sampling import DEFAULT_SEED, draw_ids, hold_out
 from nearmark.plans.inputs import usable_vectors, vectors_by_role
-from nearmark.runtime import output_folder, pin
+from nearmark.runtime import frees_scratch, output_folder, pin
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sources.tables import read_table
 
@@ -20,6 +20,7 @@ def _base(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "base_vectors").drop("written_at")
 
 
+@frees_scratch
 def first_n(spark: SparkSession, tables: str, count: int | str = "(total + 9) DIV 10") -> DataFrame:
     """Each collection's first rows by id, a tenth by default. Position alone decides.
 
@@ -29,6 +30,7 @@ def first_n(spark: SparkSession, tables: str, count: int | str = "(total + 9) DI
     return first_rows(_base(spark, tables), ["dataset"], "vec_id", count)
 
 
+@frees_scratch
 def sample_exact(spark: SparkSession, tables: str, size: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """A reproducible sample of exactly ``size`` rows of each collection, numbered in id order.
 
@@ -42,6 +44,7 @@ def sample_exact(spark: SparkSession, tables: str, size: int = 20, seed: int = D
     )
 
 
+@frees_scratch
 def gather_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The base rows that some candidate pair names.
 
@@ -50,6 +53,7 @@ def gather_rows(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.gather(_base(spark, tables), read_table(spark, tables, "candidate_pairs"))
 
 
+@frees_scratch
 def exclude_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The base rows that no candidate pair names.
 
@@ -58,6 +62,7 @@ def exclude_rows(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.exclude(_base(spark, tables), read_table(spark, tables, "candidate_pairs"))
 
 
+@frees_scratch
 def reindex_dense(spark: SparkSession, tables: str) -> DataFrame:
     """The position that each usable base vector has once all others are removed.
 
@@ -67,6 +72,7 @@ def reindex_dense(spark: SparkSession, tables: str) -> DataFrame:
     return Numbering(ids, ["dataset"], "source_id").ids("new_id").select("dataset", "new_id", "source_id")
 
 
+@frees_scratch
 def remap_neighbor_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Proposed ids rewritten to the positions of :func:`reindex_dense`; null where the row is gone."""
     named = read_table(spark, tables, "candidate_pairs").where("vec_id IS NOT NULL")
@@ -75,6 +81,7 @@ def remap_neighbor_ids(spark: SparkSession, tables: str) -> DataFrame:
     return proposed.join(mapping, ["old_id", "dataset"], "left").select("dataset", "query_id", "old_id", "new_id")
 
 
+@frees_scratch
 def holdout_split(
     spark: SparkSession,
     tables: str,
@@ -94,6 +101,7 @@ def holdout_split(
     )
 
 
+@frees_scratch
 def cast_elements(spark: SparkSession, tables: str) -> DataFrame:
     """Every base vector as uint8, int8 and int32, or null where a value would overflow.
 
@@ -104,6 +112,7 @@ def cast_elements(spark: SparkSession, tables: str) -> DataFrame:
     return once(_base(spark, tables)).selectExpr("dataset", "vec_id", *casts)
 
 
+@frees_scratch
 def normalize_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Base and queries of inner-product and cosine datasets at unit length, for Euclidean-only tools.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearmark.operators import audit, catalog, cleaning, pairs, statistics
 from nearmark.plans.inputs import ID_COLUMNS, usable_vectors, vectors_by_role
-from nearmark.runtime import Pinned, output_folder, pin
+from nearmark.runtime import Pinned, frees_scratch, output_folder, pin
 from nearmark.sinks.reports import report
 from nearmark.sources.blocks import BlockStore
 from nearmark.sources.store import FileStore
@@ -57,6 +57,7 @@ def validate(
     return verdict
 
 
+@frees_scratch
 def discover_datasets(spark: SparkSession, tables: str) -> DataFrame:
     """The catalog of finished datasets, from the file listing alone.
 
@@ -67,6 +68,7 @@ def discover_datasets(spark: SparkSession, tables: str) -> DataFrame:
     return found.selectExpr("dataset", *(f"{role}.file_path AS {role}_path" for role in ("base", "query", "gt")))
 
 
+@frees_scratch
 def verify_datasets(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every finished dataset's shapes, errors, warnings and status.
 
@@ -77,6 +79,7 @@ def verify_datasets(spark: SparkSession, tables: str, output: str | None = None)
     return verdict.frame.select("dataset", *SHAPES, *FINDINGS)
 
 
+@frees_scratch
 def verify_catalog(
     spark: SparkSession, tables: str, output: str | None = None, listed: DataFrame | None = None
 ) -> DataFrame:
@@ -92,6 +95,7 @@ def verify_catalog(
     return verdict.frame.select("dataset", *SHAPES, *FINDINGS)
 
 
+@frees_scratch
 def verify_datasets_audited(
     spark: SparkSession, tables: str, output: str | None = None, sample: audit.Sample = audit.Sample()
 ) -> DataFrame:
@@ -106,6 +110,7 @@ def verify_datasets_audited(
     return verdict.frame.select("dataset", "gt_sampled", "gt_passed", "status")
 
 
+@frees_scratch
 def validation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """One row that says whether the finished datasets may be released.
 
@@ -116,6 +121,7 @@ def validation_summary(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.summarise(_verified(store))
 
 
+@frees_scratch
 def audit_ground_truth_full(spark: SparkSession, tables: str) -> DataFrame:
     """For every query of every structurally sound dataset, how its stored list compares with the truth.
 
@@ -126,6 +132,7 @@ def audit_ground_truth_full(spark: SparkSession, tables: str) -> DataFrame:
     return audit.audit_all(store, pin(_verified(store)))
 
 
+@frees_scratch
 def identify_ground_truth_metric(spark: SparkSession, tables: str, least_agreement: float = 0.9) -> DataFrame:
     """How well each metric explains all of a dataset's stored lists. Files do not say which one made them.
 
@@ -136,6 +143,7 @@ def identify_ground_truth_metric(spark: SparkSession, tables: str, least_agreeme
     return audit.agreement_by_metric(store, pin(_verified(store)), least_agreement)
 
 
+@frees_scratch
 def check_shapes(spark: SparkSession, tables: str) -> DataFrame:
     """Row counts and vector lengths of each dataset's base, query and learn sets.
 
@@ -146,6 +154,7 @@ def check_shapes(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.shapes(vectors, read_table(spark, tables, "vector_sets"), tuple(ID_COLUMNS))
 
 
+@frees_scratch
 def check_vector_values(spark: SparkSession, tables: str) -> DataFrame:
     """Every base, query and learn vector that a search cannot use, with the reason.
 
@@ -154,6 +163,7 @@ def check_vector_values(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.faults(vectors_by_role(spark, tables, *ID_COLUMNS), read_table(spark, tables, "vector_sets"))
 
 
+@frees_scratch
 def check_id_range(spark: SparkSession, tables: str) -> DataFrame:
     """Per dataset, how many proposed ids point at base rows, and what is wrong with the others.
 
@@ -162,6 +172,7 @@ def check_id_range(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.classify_ids(read_table(spark, tables, "candidate_pairs"), read_table(spark, tables, "base_vectors"))
 
 
+@frees_scratch
 def check_query_overlap(spark: SparkSession, tables: str) -> DataFrame:
     """The queries that also occur, by value, in their base.
 

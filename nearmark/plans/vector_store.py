@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nearmark.functions.sql import one_of, with_columns
 from nearmark.operators.catalog import discover
 from nearmark.plans.validation import DATASETS, finished_datasets
-from nearmark.runtime import no_rows, output_folder, pin
+from nearmark.runtime import frees_scratch, no_rows, output_folder, pin
 from nearmark.sinks.reports import report
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sources.layouts import ELEMENT_TYPE, describe
@@ -79,6 +79,7 @@ class VectorStore:
             self.ledger.replace(sound.selectExpr(*VERSION, "elem_type", f"coalesce(load_id, {load_id}) AS load_id"))
 
 
+@frees_scratch
 def load_vector_store(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Bring the :class:`VectorStore` in ``output`` in step with the finished datasets; returns its rows."""
     vectors = VectorStore(spark, output_folder(spark, output, "vector-store"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import pickle
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -90,10 +92,19 @@ def busy_task_count(spark: SparkSession, nbytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, task_count(spark, nbytes))
 
 
+def _inputs(frame: DataFrame) -> list:
+    """The leaves of the plan of ``frame`` and of its subqueries."""
+
+    def items(sequence: Any) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    plan = frame._jdf.queryExecution().analyzed()
+    return [leaf for part in (plan, *items(plan.subqueriesAll())) for leaf in items(part.collectLeaves())]
+
+
 def stored_bytes(frame: DataFrame) -> int:
     """The size of the inputs behind ``frame``, as far as Spark knows it without reading them."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(leaves.apply(place).stats().sizeInBytes())) for place in range(leaves.size()))
+    sizes = (int(str(leaf.stats().sizeInBytes())) for leaf in _inputs(frame))
     return sum(size for size in sizes if size < IMPLAUSIBLE_BYTES)
 
 
@@ -144,6 +155,70 @@ def row_bytes(frame: DataFrame) -> str:
     return " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in frame.schema)
 
 
+def checkpoints_of(frame: DataFrame) -> set[str]:
+    """The folders of the checkpoints that ``frame`` reads."""
+    folders = (leaf.rdd().getCheckpointFile() for leaf in _inputs(frame) if leaf.nodeName() == "LogicalRDD")
+    return {folder.get() for folder in folders if folder.isDefined()}
+
+
+class _OpenScopes(threading.local):
+    """A thread's scopes, the innermost last. Code that travels to executors takes none of them along."""
+
+    def __init__(self) -> None:
+        self.stack: list[Scratch] = []
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_OPEN = _OpenScopes()
+
+
+class Scratch:
+    """A scope that deletes the checkpoints which this thread pins inside it, when it ends in any way.
+
+    Those that a result marked with :meth:`keep` reads are handed to the enclosing scope instead, or stay if there is
+    none. Checkpoints that were made before it began, or by other means, are never touched. To free all that a job
+    leaves, use its result inside a scope of your own::
+
+        with Scratch():
+            knn_exact(spark, tables).write.parquet(target)
+    """
+
+    def __init__(self) -> None:
+        self.made: set[str] = set()
+        self._kept: set[str] = set()
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        self._kept |= checkpoints_of(result) if self.made else set()
+        return result
+
+    def __enter__(self) -> Scratch:
+        _OPEN.stack.append(self)
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        _OPEN.stack.pop()
+        if _OPEN.stack:
+            _OPEN.stack[-1].made |= self.made & self._kept
+        for folder in self.made - self._kept:
+            context = SparkSession.active().sparkContext
+            path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def frees_scratch[Job: Callable[..., DataFrame | None]](job: Job) -> Job:
+    """Run ``job`` in a :class:`Scratch` that keeps only the checkpoints which its result, if it has one, reads."""
+
+    @wraps(job)
+    def scoped(*args: Any, **kwargs: Any) -> DataFrame | None:
+        with Scratch() as scratch:
+            result = job(*args, **kwargs)
+            return None if result is None else scratch.keep(result)
+
+    return scoped
+
+
 @dataclass(frozen=True)
 class Pinned:
     """A table that has been computed once, together with what was measured on the way."""
@@ -180,13 +255,15 @@ def pin(frame: DataFrame, **measures: str) -> Pinned:
     """Checkpoint ``frame`` in the shared folder, taking its size and SQL aggregates in that pass.
 
     An aggregate that has no value, like the sum of no rows, counts as 0. Many tiny partitions
-    are read back as a few.
+    are read back as a few. The checkpoint belongs to the innermost open :class:`Scratch`.
     """
     shared_folder(frame.sparkSession)
     aggregates = {"rows": "count(*)", "nbytes": f"sum({row_bytes(frame)})", **measures}
     observation = Observation()
     columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
     saved = frame.observe(observation, *columns).checkpoint()
+    if _OPEN.stack:
+        _OPEN.stack[-1].made |= checkpoints_of(saved)
     found = {name: 0 if value is None else value for name, value in observation.get.items()}
     tasks = TASKS_PER_SLOT * busy_task_count(frame.sparkSession, found["nbytes"])
     return Pinned(saved.coalesce(tasks), found.pop("rows"), found.pop("nbytes"), found, measures)

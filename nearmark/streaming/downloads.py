@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nearmark.functions.files import uint32_at
 from nearmark.functions.sql import aggregate, over, with_columns
-from nearmark.runtime import output_folder, pin
+from nearmark.runtime import frees_scratch, output_folder, pin
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sources.layouts import BY_EXTENSION, HEAD_BYTES, MATRIX_LAYOUTS, ROW_BYTES
 from nearmark.streaming.repeats import first_arrivals
@@ -69,6 +69,7 @@ def track_downloads(blocks: DataFrame, table: VersionedTable) -> DataStreamWrite
     return parts.writeStream.foreachBatch(merge)
 
 
+@frees_scratch
 def stream_download_check(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the table ``downloads`` current, and return each file's claimed and present rows.
 

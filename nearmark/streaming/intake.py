@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from nearmark.functions.sql import aggregate, with_columns
 from nearmark.functions.vectors import norm
 from nearmark.operators.cleaning import FAULT, USABLE, with_dim
-from nearmark.runtime import output_folder
+from nearmark.runtime import frees_scratch, output_folder
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sources.tables import SCHEMAS, read_table
 from nearmark.storage import Folder
@@ -46,6 +46,7 @@ def ingest(arrivals: DataFrame, sets: DataFrame, folder: Folder) -> DataStreamWr
     return routed.writeStream.format("parquet").partitionBy("area").option("path", folder.uri)
 
 
+@frees_scratch
 def stream_ingest_vectors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Run :func:`ingest` into ``vectors``; returns what store and quarantine hold of each dataset.
 
@@ -81,6 +82,7 @@ def daily_intake(arrivals: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def stream_daily_intake(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the table ``daily_intake`` current with :func:`daily_intake`, and return it."""
     folder = output_folder(spark, output, "intake")

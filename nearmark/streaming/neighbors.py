@@ -14,7 +14,7 @@ from nearmark.operators import neighbor_lists, search
 from nearmark.operators.cleaning import usable
 from nearmark.operators.search import DEFAULT_DEPTH
 from nearmark.plans.inputs import distinct_vectors
-from nearmark.runtime import output_folder, pin
+from nearmark.runtime import Scratch, frees_scratch, output_folder, pin
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sources.tables import read_table
 from nearmark.streaming.running import catch_up, table_stream
@@ -35,14 +35,16 @@ def maintain_ground_truth(arrivals: DataFrame, queries: search.Queries, table: V
     table.insist_on(str(queries.checksum))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read()
-        merged = queries.nearest(batch, stored)
-        changed = merged.join(stored.hint("merge"), [*search.QUERY, "neighbor_ids"], "left_anti")
-        table.upsert(changed, batch_id)
+        with Scratch():
+            stored = table.read()
+            merged = queries.nearest(batch, stored)
+            changed = merged.join(stored.hint("merge"), [*search.QUERY, "neighbor_ids"], "left_anti")
+            table.upsert(changed, batch_id)
 
     return arrivals.writeStream.foreachBatch(merge)
 
 
+@frees_scratch
 def stream_ground_truth(
     spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH
 ) -> DataFrame:
@@ -78,13 +80,15 @@ def maintain_merged_hits(reports: DataFrame, table: VersionedTable, k: int = DEF
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = pin(batch).frame
-        touched = table.read().join(arrived.select(*query).distinct(), query, "left_semi")
-        table.upsert(_merged(touched.union(arrived), k), batch_id)
+        with Scratch():
+            arrived = pin(batch).frame
+            touched = table.read().join(arrived.select(*query).distinct(), query, "left_semi")
+            table.upsert(_merged(touched.union(arrived), k), batch_id)
 
     return hits.writeStream.foreachBatch(merge)
 
 
+@frees_scratch
 def stream_merge_topk(spark: SparkSession, tables: str, output: str | None = None, k: int = DEFAULT_DEPTH) -> DataFrame:
     """Keep the table ``merged_hits`` current as shards report, and return each query's best ids.
 
