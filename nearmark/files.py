@@ -22,9 +22,9 @@ from nearmark.operators.file_holdout import FileHoldout
 from nearmark.operators.ordering import in_runs
 from nearmark.operators.recipes import DEFAULT_HOLDOUT
 from nearmark.operators.sampling import DEFAULT_SEED
-from nearmark.operators.search import DEFAULT_DEPTH, nearest_lists
+from nearmark.operators.search import DEFAULT_DEPTH, Queries
 from nearmark.operators.shard_folders import place_shards
-from nearmark.runtime import Pinned, pin, spread, task_count
+from nearmark.runtime import Pinned, frees_scratch, pin, spread, task_count
 from nearmark.sinks.benchmarks import ground_truth_slabs
 from nearmark.sinks.commits import Commit
 from nearmark.sinks.reports import report
@@ -117,6 +117,7 @@ class Collection:
         return transcode(self.store.fetch(dealt))
 
 
+@frees_scratch
 def read_vectors(spark: SparkSession, path: str, layout: str | None = None, limit: int | None = None) -> DataFrame:
     """``vec_id`` and ``embedding`` of a file's first ``limit`` rows, and for text their ``token``.
 
@@ -132,11 +133,13 @@ def read_vectors(spark: SparkSession, path: str, layout: str | None = None, limi
     return words.drop("file_path")
 
 
+@frees_scratch
 def write_vectors(vectors: DataFrame, path: str) -> None:
     """Write the ``embedding`` of rows whose ``vec_id`` runs from 0 without gaps, in any row order."""
     _write(encode(in_runs(vectors.select("vec_id", "embedding"), [], "vec_id"), _output_layout(path)), path)
 
 
+@frees_scratch
 def convert_file(
     spark: SparkSession, source: str, target: str, layout: str | None = None, limit: int | None = None
 ) -> None:
@@ -161,6 +164,7 @@ def _hdf5_slabs(arrays: Pinned, source: str) -> DataFrame:
     return hdf5.fetch(dealt.sortWithinPartitions("array_name", "first_row"), Folder.around(source)[0])
 
 
+@frees_scratch
 def read_hdf5(spark: SparkSession, source: str, array_name: str = "train") -> DataFrame:
     """``vec_id`` and a float ``embedding`` for each row of a two-dimensional array in an HDF5 file."""
     chosen = with_columns(_hdf5_arrays(spark, source).where(F.col("array_name") == array_name), layout="'fvecs'")
@@ -171,6 +175,7 @@ def read_hdf5(spark: SparkSession, source: str, array_name: str = "train") -> Da
     return decode(hdf5.fetch(dealt, Folder.around(source)[0]), [])
 
 
+@frees_scratch
 def convert_hdf5(spark: SparkSession, source: str, dataset_folder: str, k: int = DEFAULT_DEPTH) -> None:
     """Commit the arrays of an HDF5 benchmark as ``NAME_base.fvecs`` and so on to the folder ``NAME``.
 
@@ -198,6 +203,7 @@ def convert_hdf5(spark: SparkSession, source: str, dataset_folder: str, k: int =
     commit.finish(planned)
 
 
+@frees_scratch
 def hold_out_queries(
     spark: SparkSession,
     source: str,
@@ -229,6 +235,7 @@ def hold_out_queries(
         write_ground_truth(spark, base_target, query_target, truth_target, k)
 
 
+@frees_scratch
 def write_ground_truth(
     spark: SparkSession, base: str, queries: str, target: str, k: int = DEFAULT_DEPTH, metric: str = "l2"
 ) -> None:
@@ -240,6 +247,7 @@ def write_ground_truth(
     if searched.dim != asked.dim:
         raise ValueError(f"The base has {searched.dim} dimensions and the queries have {asked.dim}")
     rows = decode(asked.slabs, ["dataset"]).where(has_score("embedding", repr(metric)))
-    lists = nearest_lists(searched.slabs, rows.withColumnRenamed("vec_id", "query_id"), k, metric)
+    prepared = Queries(rows.withColumnRenamed("vec_id", "query_id"), k, metric)
+    lists = prepared.after_pilot(searched.slabs, searched.nbytes).nearest(searched.slabs)
     whole_file = _literal_rows(spark, [{"dataset": "", "n_rows": asked.n_rows}])
     _write(ground_truth_slabs(whole_file, lists, k, asked.n_rows), target)

@@ -1,90 +1,198 @@
-"""Divide a base into rough k-means cells, so that an exact search can skip most of them.
+"""Divide a base into a tree of rough k-means cells, so that an exact search can skip most of them.
 
-Rows carry a ``cell`` number, which at first stands for their whole dataset. A router holds the
-centroids of one cell's children. Routers are fitted on bounded samples and then applied to all
-rows in place. Their quality decides how much a search skips, never what it finds.
+Rows carry a ``cell`` number, which at first stands for their whole dataset. A router holds the centroids of one cell's
+children, and children that are still too large get routers of their own. The tree is fitted, level by level and for
+all datasets at once, on a fixed share of the rows. Its quality decides how much a search skips, never what it finds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
-from nearmark.functions.centroids import fit_sample
-from nearmark.functions.distances import nearest_centroid
+from nearmark.functions.centroids import cell_members, fit_sample
+from nearmark.functions.distances import ScoreEstimates, nearest_centroid, squared_norms
 from nearmark.functions.sql import aggregate, schema_with, with_columns
 from nearmark.operators.side_input import BlockTask, map_with_side
 from nearmark.runtime import Pinned, busy_task_count, pin
 
-MOST_CHILDREN = 1024
-SAMPLE_ROWS_PER_CHILD = 64
-SAMPLE_BYTES = 32 << 20
+MOST_CHILDREN = 256
+MOST_LEVELS = 12
+# A cell is divided if it has more than this multiple of the wanted rows, into children of at least this share of them.
+LARGEST_CELL, SMALLEST_CELL = 2, 0.25
+SAMPLE_ROWS_PER_CELL = 64
+ROUTER_SAMPLE_BYTES = 32 << 20
+ROUTES_AT_A_TIME = 1 << 22
+# Far more than the relative rounding error of any distance involved.
+SAFETY = 1e-6
 
 WHOLE_DATASET = "xxhash64(dataset) AS cell"
-ROUTERS = "cell bigint, child int, centroid array<double>"
-
-
-def _fit_router(sample: pa.Table) -> pa.Table:
-    points = arrow.to_matrix(sample.sort_by("vec_id")["embedding"])
-    centroids = fit_sample(points, sample["children"][0].as_py(), tolerance=0.02, iterations=8)
-    children = np.arange(len(centroids), dtype=np.int32)
-    return pa.table(arrow.labelled(sample, ["cell"], child=children, centroid=arrow.to_lists(centroids)))
-
-
-def _plan_children(base: DataFrame, queries: DataFrame, cell_rows: int) -> Pinned:
-    """For each cell with both base rows and queries, its size and how many children it gets."""
-    child_bytes = f"4L * max(size(embedding)) * {SAMPLE_ROWS_PER_CHILD}"
-    sizes = aggregate(base, ["cell"], n_base="count(*)", first_row="min(vec_id)").join(
-        aggregate(queries, ["cell"], n_query="count(*)", child_bytes=child_bytes), "cell"
-    )
-    # Beyond about the root of the number of queries, assigning rows to cells costs more than it saves.
-    limits = f"n_base DIV {cell_rows}, floor(2 * sqrt(n_query)), {MOST_CHILDREN}, {SAMPLE_BYTES} DIV child_bytes"
-    plans = with_columns(sizes, children=f"greatest(1, least({limits}))")
-    return pin(plans, sample_bytes="sum(children * child_bytes)")
-
-
-def train_routers(base: DataFrame, queries: DataFrame, cell_rows: int) -> Pinned:
-    """Routers that aim at children of ``cell_rows`` rows."""
-    plans = _plan_children(base, queries, cell_rows)
-    samples = (
-        base.join(plans.as_lookup(), "cell")
-        .where(f"vec_id = first_row OR pmod(xxhash64(vec_id, 'sample'), n_base) < children * {SAMPLE_ROWS_PER_CHILD}")
-        .select("cell", "vec_id", "embedding", "children")
-        .dropDuplicates(["vec_id", "cell"])
-        .repartition(busy_task_count(base.sparkSession, plans.measures["sample_bytes"]), "cell")
-    )
-    return pin(samples.groupBy("cell").applyInArrow(_fit_router, ROUTERS))
-
-
-Choice = Callable[[np.ndarray, pa.Table], pa.ListArray]
-
-
-class _Route(BlockTask):
-    def __init__(self, rows: pa.Table, columns: list[str], choose: Choice):
-        self._centroids = arrow.to_matrix(rows.sort_by("child")["centroid"])
-        self._columns, self._choose = columns, choose
+ROUTERS = "cell bigint, number int, centroid array<float>"
+
+
+class _Router:
+    """The children of one cell. A point belongs to the nearest centroid, and of equally near ones to the first."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("child")
+        self.children = rows["child"].to_pylist()
+        self._centroids = arrow.to_matrix(rows["centroid"])
+
+    @cached_property
+    def _gaps(self) -> np.ndarray:
+        centroids = self._centroids.astype(np.float64)
+        return np.sqrt([squared_norms(centroids - centroid) for centroid in centroids])
+
+    def holding(self, points: np.ndarray) -> list[np.ndarray]:
+        """For each child, the points that belong to it."""
+        return cell_members(nearest_centroid(points, self._centroids), len(self.children))
+
+    def reached_by(self, points: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
+        """For each child, the points that may have one of its rows within their (squared) radius.
+
+        Its rows lie beyond the plane halfway between its centroid and the point's nearest. With squared distances
+        a and b to those two, which are g apart, that plane is (b - a) / 2g away.
+        """
+        estimates = ScoreEstimates(points, self._centroids, double=True)
+        in_reach = np.empty((len(self.children), len(points)), bool)
+        for rows, tile in estimates.tiles():
+            nearest, radius = tile.min(axis=1, keepdims=True), radii[rows, None]
+            slack = SAFETY * (np.abs(tile) + np.abs(nearest) + estimates.shift[rows, None] + radius)
+            in_reach[:, rows] = (tile - nearest <= 2 * self._gaps[tile.argmin(axis=1)] * np.sqrt(radius) + slack).T
+        return [np.flatnonzero(marks) for marks in in_reach]
+
+
+class _Descend(BlockTask):
+    """Takes the rows of a cell down through all the routers that it is given, and lists the ``cells`` they end in."""
+
+    def __init__(self, branches: pa.Table, columns: list[str], by_radius: bool):
+        divided = branches.filter(branches["centroid"].is_valid())
+        self._routers = {parent: _Router(rows) for parent, rows in arrow.groups(divided, "parent")}
+        self._columns, self._by_radius = columns, by_radius
+        self._step = max(1, ROUTES_AT_A_TIME // (len(branches) if by_radius else 1))
+
+    def _arrivals(self, rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        points = arrow.to_matrix(rows["embedding"])
+        radii = rows["radius"].to_numpy() if self._by_radius else None
+        pending = [(rows["cell"][0].as_py(), np.arange(len(rows)))]
+        while pending:
+            cell, here = pending.pop()
+            if (router := self._routers.get(cell)) is None:
+                yield here, np.full(len(here), cell)
+                continue
+            picks = router.holding(points[here]) if radii is None else router.reached_by(points[here], radii[here])
+            pending += [(child, here[picked]) for child, picked in zip(router.children, picks) if len(picked)]
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:
-        return [arrow.extended(block, self._columns, children=self._choose(self._centroids, block))]
+        for start in range(0, len(block), self._step):
+            rows = block.slice(start, self._step)
+            owners, cells = map(np.concatenate, zip(*self._arrivals(rows)))
+            offsets = np.r_[0, np.bincount(owners).cumsum()].astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, cells[np.argsort(owners, kind="stable")])
+            yield arrow.extended(rows, self._columns, cells=lists)
 
 
-def nearest_child(centroids: np.ndarray, rows: pa.Table) -> pa.ListArray:
-    """Lists just the child that each row belongs to."""
-    return arrow.to_lists(nearest_centroid(arrow.to_matrix(rows["embedding"]), centroids)[:, None])
+def _descend(rows: DataFrame, branches: Pinned, by_radius: bool = False) -> DataFrame:
+    columns = rows.drop("cell").columns
+    start = partial(_Descend, columns=columns, by_radius=by_radius)
+    routed = map_with_side(rows, branches, start, schema_with(rows, columns, "cells array<bigint>"), key="cell")
+    return routed.selectExpr("explode(cells) AS cell", *columns)
 
 
-def route(rows: DataFrame, routers: Pinned, choose: Choice = nearest_child) -> DataFrame:
-    """Add the ``children`` of its cell that ``choose`` lists for each row. Rows without a router drop out."""
-    columns = rows.columns
-    schema = schema_with(rows, columns, "children array<int>")
-    return map_with_side(rows, routers, lambda router: _Route(router, columns, choose), schema, key="cell")
+def _fit_router(sample: pa.Table) -> pa.Table:
+    """Centroids that each get their ``least_share`` of the sample; none if there are not two, as among equal rows."""
+    points = arrow.to_matrix(sample.sort_by("vec_id")["embedding"])
+    centroids = fit_sample(points, sample["children"][0].as_py(), tolerance=0.02, iterations=8).astype(np.float32)
+    counts = np.bincount(nearest_centroid(points, centroids), minlength=len(centroids))
+    is_worthwhile = counts >= sample["least_share"][0].as_py() * len(points)
+    kept = centroids[is_worthwhile & (is_worthwhile.sum() > 1)]
+    numbers = np.arange(len(kept), dtype=np.int32)
+    return pa.table(arrow.labelled(sample, ["cell"], number=numbers, centroid=arrow.to_lists(kept)))
+
+
+def _plan_children(sample: DataFrame, rows_per_cell: float, most_children: int) -> Pinned:
+    """The cells that are too large, each with as many ``children`` as spread its division evenly over the fewest levels."""
+    sizes = aggregate(sample, ["cell"], n="count(*)", child_bytes=f"4L * max(size(embedding)) * {SAMPLE_ROWS_PER_CELL}")
+    plans = sizes.where(f"n > {LARGEST_CELL * rows_per_cell}D").selectExpr(
+        "*",
+        f"n / {rows_per_cell}D AS leaves",
+        f"greatest(2, least({most_children}, {ROUTER_SAMPLE_BYTES} DIV child_bytes)) AS most",
+        "least(most, ceil(pow(leaves, 1 / ceil(log(most, leaves))))) AS children",
+        f"{SMALLEST_CELL}D / leaves AS least_share",
+    )
+    return pin(plans, sample_bytes="sum(children * child_bytes)")
 
 
-def descend(routed: DataFrame) -> DataFrame:
-    """A row for each listed child, which becomes its ``cell``."""
-    visits = routed.selectExpr("* EXCEPT (children)", "explode(children) AS child")
-    return with_columns(visits, cell="xxhash64(cell, child)").drop("child")
+def _fit_routers(sample: DataFrame, plans: Pinned) -> DataFrame:
+    """Each planned cell is fitted by one task, on a part of its sample that is bounded by the number of children."""
+    is_used = f"pmod(xxhash64(vec_id, cell), n) < children * {SAMPLE_ROWS_PER_CELL}"
+    used = sample.join(plans.as_lookup(), "cell").where(is_used).select(*sample.columns, "children", "least_share")
+    dealt = used.repartition(busy_task_count(sample.sparkSession, plans.measures["sample_bytes"]), "cell")
+    return dealt.groupBy("cell").applyInArrow(_fit_router, ROUTERS)
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """The cells of any number of datasets.
+
+    Each of the ``tiers`` is one pass over the rows. It lists, under the ``cell`` in which a row enters it, branches
+    from a ``parent`` to a ``child`` with its ``centroid``; a cell that is not divided leads to itself without one.
+    The first tier has as many levels as can be broadcast together, which is usually all of them.
+    """
+
+    tiers: list[Pinned]
+    depth: int
+
+    @classmethod
+    def train(cls, base: DataFrame, roots: Pinned, cell_rows: int, most_children: int = MOST_CHILDREN) -> CellTree:
+        """Divide the distinct ``cell`` values of ``roots`` until each has about ``cell_rows`` rows of ``base``.
+
+        The base is read once, for the sample. A cell of equal vectors stays as large as it is.
+        """
+        if cell_rows < 1 or most_children < 2:
+            raise ValueError(f"Cannot make cells of {cell_rows} rows with at most {most_children} children")
+        one_in = max(1, cell_rows // SAMPLE_ROWS_PER_CELL)
+        drawn = base.where(f"pmod(xxhash64(vec_id, 'sample'), {one_in}) = 0").join(roots.as_lookup(), "cell", "left_semi")
+        sample = pin(drawn.select("cell", "vec_id", "embedding").dropDuplicates(["vec_id", "cell"])).frame
+        undivided = with_columns(roots.frame, root="cell", parent="cell", child="cell", centroid="CAST(NULL AS array<float>)")
+        levels = [replace(roots, frame=undivided)]
+        while len(levels) <= MOST_LEVELS and (plans := _plan_children(sample, cell_rows / one_in, most_children)).rows:
+            cells = levels[-1].frame.selectExpr("root", "child AS cell")
+            branches = cells.join(_fit_routers(sample, plans).hint("merge"), "cell", "left").selectExpr(
+                "cell", "root", "cell AS parent", "IF(number IS NULL, cell, xxhash64(cell, number)) AS child", "centroid"
+            )
+            level = pin(branches, n_new="count(centroid)")
+            if not level.measures["n_new"]:
+                break
+            levels.append(level)
+            sample = pin(_descend(sample, level.where("centroid IS NOT NULL", level.measures["n_new"]))).frame
+        return cls(cls._in_tiers(levels), len(levels) - 1)
+
+    @staticmethod
+    def _in_tiers(levels: list[Pinned]) -> list[Pinned]:
+        top, *lower = levels
+        while lower:
+            from_root = with_columns(lower[0].frame.where("centroid IS NOT NULL"), cell="root")
+            deeper = replace(top, frame=top.frame.unionByName(from_root), nbytes=top.nbytes + lower[0].nbytes)
+            if not deeper.is_small:
+                break
+            top, lower = deeper, lower[1:]
+        return [top, *lower]
+
+    def file(self, rows: DataFrame) -> DataFrame:
+        """Give each row the ``cell`` of the one leaf that it belongs to. Rows of other roots drop out."""
+        for tier in self.tiers:
+            rows = _descend(rows, tier)
+        return rows
+
+    def in_reach(self, queries: DataFrame) -> DataFrame:
+        """Repeat each query for every leaf that may hold a row within its squared ``radius``, its own included."""
+        for tier in self.tiers:
+            queries = _descend(queries, tier, by_radius=True)
+        return queries

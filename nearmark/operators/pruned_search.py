@@ -1,64 +1,82 @@
 """Exact search for very many queries, which skips the cells that cannot hold a neighbour.
 
-A query first searches its own k-means cell, which gives it a radius. A row of another cell lies
-beyond the plane halfway between the two centroids, so only cells whose plane cuts the query's
-ball are searched afterwards. Clustered data loses most of its pairs that way; noise loses none.
+A query first searches its own leaf of a :class:`~nearmark.operators.cells.CellTree`, which gives it a radius. It then
+goes down the tree again, into every child whose border cuts its ball, and searches the other leaves that it reaches.
+Clustered data loses most of its pairs that way; noise loses none.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nearmark.functions import arrow
-from nearmark.functions.distances import ScoreEstimates, nearest_centroid, squared_norms
-from nearmark.operators.cells import WHOLE_DATASET, descend, route, train_routers
-from nearmark.operators.search import DEFAULT_DEPTH, QUERY, Queries, merge_lists, nearest_lists
-from nearmark.runtime import pin
+from nearmark.functions.sql import aggregate
+from nearmark.operators.cells import MOST_CHILDREN, WHOLE_DATASET, CellTree
+from nearmark.operators.search import DEFAULT_DEPTH, QUERY, Queries, merge_lists
+from nearmark.runtime import frees_scratch, pin, row_bytes
 
 CELL_ROWS = 1 << 14
 # With fewer queries, dividing the base takes longer than the comparisons that it would spare.
 FEWEST_QUERIES = 150_000
-# Far more than the relative rounding error of any distance involved.
-SAFETY = 1e-6
 # The radius of a query whose own cell has too few rows. No two float32 vectors are this far apart.
 UNBOUNDED = 1e200
 
 
-def _other_children_in_reach(centroids: np.ndarray, queries: pa.Table) -> pa.ListArray:
-    """The children, but for a query's own, whose border is within its (squared) ``radius``.
+class PrunedSearch:
+    """A Euclidean search in which neither side is broadcast; see :func:`~nearmark.operators.search.nearest_lists`."""
 
-    With squared distances a and b to two centroids that are g apart, the border is (b - a) / 2g away.
-    """
-    points = arrow.to_matrix(queries["embedding"])
-    radii = queries["radius"].to_numpy()
-    gaps = np.sqrt([squared_norms(centroids - centroid) for centroid in centroids])
-    homes = nearest_centroid(points, centroids)
-    estimates = ScoreEstimates(points, centroids, double=True)
-    lists = []
-    for rows, tile in estimates.tiles():
-        children = np.broadcast_to(np.arange(len(centroids), dtype=np.int32), tile.shape)
-        is_home, radius = children == homes[rows, None], radii[rows, None]
-        slack = SAFETY * (np.abs(tile) + estimates.shift[rows, None] + radius)
-        in_reach = tile - tile[is_home][:, None] <= 2 * gaps[homes[rows]] * np.sqrt(radius) + slack
-        lists.append(arrow.to_lists(children, in_reach & ~is_home))
-    return pa.concat_arrays(lists)
+    def __init__(
+        self,
+        base: DataFrame,
+        queries: DataFrame,
+        k: int = DEFAULT_DEPTH,
+        cell_rows: int = CELL_ROWS,
+        most_children: int = MOST_CHILDREN,
+    ):
+        self._k = k
+        base = base.selectExpr(WHOLE_DATASET, "vec_id", "embedding")
+        queries = queries.selectExpr(WHOLE_DATASET, *QUERY, "embedding")
+        self.tree = CellTree.train(base, pin(queries.select("cell").distinct()), cell_rows, most_children)
+        self._members = pin(self.tree.file(base.selectExpr("*", "cell AS root"))).frame
+        self._at_home = pin(self.tree.file(queries)).frame
+        sizes = {"n_rows": "count(*)", "row_size": f"sum({row_bytes(self._members)})"}
+        self._cells = pin(aggregate(self._members, ["root", "cell"], **sizes))
+        self._near = pin(self._asking(self._at_home).nearest(self._members)).frame
+        radii = self._near.selectExpr(*QUERY, f"get(dists, {k - 1}) AS radius").hint("merge")
+        at_root = self._at_home.selectExpr(WHOLE_DATASET, *QUERY, "embedding", "cell AS home")
+        bounded = at_root.join(radii, list(QUERY), "left").fillna({"radius": UNBOUNDED})
+        self._visitors = self.tree.in_reach(pin(bounded).frame).where("cell != home")
 
+    def _asking(self, queries: DataFrame, **options: str) -> Queries:
+        sizes = self._cells.frame.select("cell", "row_size")
+        return Queries(queries, self._k, within="cell", tiled=True, base_sizes=sizes, **options)
 
-def pruned_lists(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH, cell_rows: int = CELL_ROWS) -> DataFrame:
-    """The result of :func:`~nearmark.operators.search.nearest_lists`, with neither side broadcast."""
-    base = base.selectExpr(WHOLE_DATASET, "vec_id", "embedding")
-    queries = queries.selectExpr(WHOLE_DATASET, *QUERY, "embedding")
-    routers = train_routers(base, queries, cell_rows)
-    members, at_home = (pin(descend(route(side, routers))).frame for side in (base, queries))
-    near = pin(nearest_lists(members, at_home, k, within="cell", tiled=True)).frame
+    def lists(self) -> DataFrame:
+        """Each query's exact ``neighbor_ids`` and ``dists``."""
+        far = self._asking(self._visitors, radius="radius").partial_lists(self._members)
+        return merge_lists(far.unionByName(self._near.selectExpr("*", f"{self._k} AS k")))
+
+    def cost(self) -> DataFrame:
+        """Per ``dataset``: ``n_cells``, the rows of the ``largest_cell``, and the ``pairs_compared`` of ``all_pairs``."""
+        stays = self._at_home.selectExpr("dataset", "cell", "1 AS is_home")
+        visits = stays.union(self._visitors.selectExpr("dataset", "cell", "0"))
+        asked = aggregate(visits, ["dataset", "cell"], n_visits="count(*)", n_queries="sum(is_home)")
+        cells = self._cells.frame.join(asked, "cell", "full").selectExpr("* EXCEPT (root)", "coalesce(root, xxhash64(dataset)) AS root")
+        totals = aggregate(
+            cells,
+            ["root"],
+            dataset="max(dataset)",
+            n_cells="count(n_rows)",
+            largest_cell="max(n_rows)",
+            pairs_compared="coalesce(sum(double(n_visits) * n_rows), 0)",
+            all_pairs="double(sum(n_queries)) * sum(n_rows)",
+        )
+        return totals.where("n_cells > 0").drop("root")
 
-    radii = near.selectExpr(*QUERY, f"get(dists, {k - 1}) AS radius").hint("merge")
-    bounded = queries.join(radii, list(QUERY), "left").fillna({"radius": UNBOUNDED})
-    visitors = descend(pin(route(bounded, routers, _other_children_in_reach)).frame)
-    far = Queries(visitors, k, within="cell", tiled=True, radius="radius").partial_lists(members)
-    return merge_lists(far.unionByName(near.selectExpr("*", f"{k} AS k")))
+
+@frees_scratch
+def pruned_lists(base: DataFrame, queries: DataFrame, k: int = DEFAULT_DEPTH, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """The lists of a :class:`PrunedSearch`. They are pinned, so that its copy of the base can be freed at once."""
+    return pin(PrunedSearch(base, queries, k, cell_rows).lists()).frame
 
 
 def nearest_lists_of_many(
@@ -67,5 +85,5 @@ def nearest_lists_of_many(
     """Exact lists for a query side that grows with the data: tiled, and pruned once that pays."""
     queries = pin(queries.select(*QUERY, "embedding"))
     if queries.rows < FEWEST_QUERIES:
-        return nearest_lists(base, queries.frame, k, tiled=True, base_sizes=base_sizes)
+        return Queries(queries.frame, k, tiled=True, base_sizes=base_sizes).after_pilot(base).nearest(base)
     return pruned_lists(base, queries.frame, k)

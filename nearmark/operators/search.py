@@ -1,12 +1,15 @@
 """Exact nearest-neighbour search, the source of all ground truth.
 
 Each task keeps the best ``k`` base rows of every query over the blocks it reads, and one shuffle
-on the query merges those lists. Pairs never become rows.
+on the query merges those lists. Pairs never become rows. Before a large base is searched, a pilot
+search of a small part gives every query a radius that all tasks share, so that most lists stay short.
 """
 
 from __future__ import annotations
 
+import copy
 import functools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -24,14 +27,23 @@ from nearmark.functions.distances import (
     may_have_copies,
     side_by_side,
 )
-from nearmark.functions.sql import schema_with
-from nearmark.operators.side_input import BlockTask, TaskFactory, map_tiles, map_with_broadcast
-from nearmark.runtime import broadcast_limit, pin, row_bytes
+from nearmark.functions.sql import schema_with, with_columns
+from nearmark.operators.side_input import (
+    BlockTask,
+    TaskFactory,
+    block_bytes,
+    in_place_tasks,
+    map_tiles,
+    map_with_broadcast,
+)
+from nearmark.runtime import broadcast_limit, pin, row_bytes, stored_bytes
 from nearmark.sources.slabs import SLAB_COLUMNS, SlabRows
 
 DEFAULT_DEPTH = 100
 QUERY = ("dataset", "query_id")
 LISTS = "neighbor_ids array<bigint>, dists array<double>"
+PILOT_SIZE_SETTING = "spark.nearmark.pilotBytes"
+DEFAULT_PILOT_BYTES = 4 << 30
 
 
 class _Lists:
@@ -192,7 +204,7 @@ class Queries:
             *dict.fromkeys([within, *by, *carried, "embedding", depth, measure]), f"{radius} AS radius"
         )
         self._memory = f"{row_bytes(self.frame)} + 16L * k"
-        self.count = self.checksum = None
+        self.count = self.checksum = self._base_bytes = None
         if not tiled:
             every_column = f"xxhash64({', '.join(self.frame.columns)})"
             measured = pin(self.frame, memory=f"sum({self._memory})", checksum=f"bit_xor({every_column})")
@@ -205,18 +217,41 @@ class Queries:
         """The rows of ``base`` that some query is compared with."""
         return base.join(pin(self.frame.select(self._within).distinct()).as_lookup(), self._within, "left_semi")
 
-    def compare(self, base: DataFrame, start: TaskFactory, schema: str) -> DataFrame:
-        """Run tasks so that every query meets each of its base rows exactly once."""
+    def compare(self, base: DataFrame, start: TaskFactory, schema: str, one_in: int = 1) -> DataFrame:
+        """Run tasks so that every query meets each of its base rows exactly once, or at most ``one_in`` so many."""
         content = SLAB_COLUMNS if "data" in base.columns else ("vec_id", "embedding")
         base = base.select(self._within, *(name for name in self._carried if name in base.columns), *content)
-        if self.tiled:
-            return map_tiles(base, self.frame, start, schema, self._within, self._memory, self._base_sizes)
-        return map_with_broadcast(base, self.frame, start, schema, self._within)
-
-    def partial_lists(self, base: DataFrame) -> DataFrame:
+        if not self.tiled:
+            return map_with_broadcast(base, self.frame, start, schema, self._within, self._base_bytes, one_in)
+        sizes = self._base_sizes
+        if one_in > 1:
+            place = "first_row" if "data" in base.columns else "vec_id"
+            base = base.where(f"pmod(xxhash64({place}, 'pilot'), {one_in}) = 0")
+            sizes = None if sizes is None else with_columns(sizes, row_size=f"row_size / {one_in}")
+        return map_tiles(base, self.frame, start, schema, self._within, self._memory, sizes)
+
+    def partial_lists(self, base: DataFrame, one_in: int = 1) -> DataFrame:
         """Each task's lists, which :func:`merge_lists` makes one per query."""
         start = functools.partial(_PerMetric, start=functools.partial(self._top_k, by=self._by))
-        return self.compare(base, start, schema_with(self.frame, [*self._by, "k"], LISTS))
+        return self.compare(base, start, schema_with(self.frame, [*self._by, "k"], LISTS), one_in)
+
+    def after_pilot(self, base: DataFrame, base_bytes: int | None = None) -> Queries:
+        """These queries, prepared for a stored ``base`` whose size is ``base_bytes`` if Spark cannot tell it.
+
+        Without a radius, each of T tasks would ship k hits per query. So from ``spark.nearmark.pilotBytes`` on, the
+        share of the base that root T tasks hold is searched first. A query's k-th distance there bounds its true
+        one, and about k root T rows of the whole base lie within it. The full search covers the pilot's rows
+        again, so its result does not depend on which those were.
+        """
+        prepared = copy.copy(self)
+        prepared._base_bytes = nbytes = base_bytes or stored_bytes(base)
+        if nbytes < int(base.sparkSession.conf.get(PILOT_SIZE_SETTING, str(DEFAULT_PILOT_BYTES))):
+            return prepared
+        tasks = nbytes // block_bytes(base) if self.tiled else in_place_tasks(base, nbytes)
+        pilot = merge_lists(prepared.partial_lists(base, max(2, math.isqrt(tasks))), self._by).drop("neighbor_ids")
+        informed = self.frame.join(pilot.hint("merge"), self._by, "left")
+        prepared.frame = pin(with_columns(informed, radius="least(radius, get(dists, k - 1))").drop("dists")).frame
+        return prepared
 
     def nearest(self, base: DataFrame, known: DataFrame | None = None) -> DataFrame:
         """Each query's best rows of ``base``, merged with its ``known`` list from earlier searches."""

@@ -8,8 +8,10 @@ gets it once and works on whole blocks with matrix products.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
@@ -21,6 +23,7 @@ DEFAULT_BLOCK_BYTES = 48 << 20
 BUFFER_BYTES = 24 << 20
 SMALLEST_SIDE_BLOCK_ROWS = 512
 LARGEST_TASK_BYTES = 2 << 30
+SAMPLED_BUFFERS = 8
 
 
 class BlockTask:
@@ -50,12 +53,28 @@ def map_with_side(rows: DataFrame, side: Pinned, start: TaskFactory, schema: str
     return map_tiles(rows, side.frame, start, schema, key)
 
 
-def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, schema: str, key: str) -> DataFrame:
-    """Send ``side``, whose size the caller has checked, to where ``rows`` lie. Nothing is shuffled.
+def in_place_tasks(rows: DataFrame, nbytes: int | None = None) -> int:
+    """The most tasks that read ``rows`` in place, which are ``nbytes`` large if Spark cannot tell.
 
     Every task gathers something for each side row, so tasks are made few: a handful per slot, or
     as many more as keep the work that is lost with one of them small.
     """
+    return max(TASKS_PER_SLOT * task_slots(rows.sparkSession), (nbytes or stored_bytes(rows)) // LARGEST_TASK_BYTES)
+
+
+def map_with_broadcast(
+    rows: DataFrame,
+    side: DataFrame,
+    start: TaskFactory,
+    schema: str,
+    key: str,
+    nbytes: int | None = None,
+    one_in: int = 1,
+) -> DataFrame:
+    """Send ``side``, whose size the caller has checked, to where ``rows`` lie. Nothing is shuffled.
+
+    For a cheap sample, only ``one_in`` so many tasks work, and only on their first rows; the others end unread.
+    """
     spark = rows.sparkSession
     buffer_bytes = min(block_bytes(rows), BUFFER_BYTES)
     table = side.toArrow()
@@ -65,8 +84,10 @@ def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, sch
         rows = rows.where(one_of(key, wanted.to_pylist()))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if TaskContext.get().partitionId() % one_in:
+            return
         sides, tasks = dict(arrow.groups(shipped.value, key)), {}
-        for buffer in arrow.buffered(batches, buffer_bytes):
+        for buffer in islice(arrow.buffered(batches, buffer_bytes), SAMPLED_BUFFERS if one_in > 1 else None):
             for group, block in arrow.groups(buffer, key):
                 if group in sides and group not in tasks:
                     tasks[group] = start(sides[group])
@@ -75,8 +96,7 @@ def map_with_broadcast(rows: DataFrame, side: DataFrame, start: TaskFactory, sch
         for task in tasks.values():
             yield from task.finish()
 
-    tasks = max(TASKS_PER_SLOT * task_slots(spark), stored_bytes(rows) // LARGEST_TASK_BYTES)
-    return rows.coalesce(tasks).mapInArrow(run, schema)
+    return rows.coalesce(in_place_tasks(rows, nbytes)).mapInArrow(run, schema)
 
 
 def map_tiles(

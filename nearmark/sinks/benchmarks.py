@@ -92,6 +92,9 @@ class BenchmarkFolder:
         base, asked = (store.read(requests_for(due.frame, role), due.measures[f"{role}_bytes"]) for role in SIDES)
         finite = decode(asked, ["dataset"]).where(is_finite("embedding"))
         queries = Queries(finite.withColumnRenamed("vec_id", "query_id"), k)
+        if isinstance(store, FolderStore):
+            # A pilot pays where the base is read in place. Blocks would have to be put together twice.
+            queries = queries.after_pilot(base, due.measures["base_bytes"])
         self._neighbors.upsert(queries.nearest(base).join(due.as_lookup().select("dataset", "signature"), "dataset"))
         targets = due.frame.select("dataset", *OUTPUT, "query.n_rows")
         slabs = ground_truth_slabs(targets, self.neighbor_lists(due), k, queries.count)

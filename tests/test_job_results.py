@@ -44,6 +44,7 @@ STATED_IN_SQL = {
     selection.cast_elements: selection_sql.NARROWED_VECTORS,
     selection.normalize_vectors: selection_sql.UNIT_VECTORS,
     ground_truth.knn_exact: ground_truth_sql.EXACT_NEIGHBORS,
+    ground_truth.knn_pruned: ground_truth_sql.EXACT_NEIGHBORS,
     ground_truth.knn_large_query_set: ground_truth_sql.NEIGHBORS_OF_LEARN_VECTORS,
     ground_truth.ground_truth_by_metric: ground_truth_sql.NEIGHBORS_BY_METRIC,
     ground_truth.ground_truth_prefix_ladder: ground_truth_sql.LADDER_NEIGHBORS,

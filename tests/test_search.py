@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
+from nearmark.operators import search, side_input
 from nearmark.operators.approximate import neighbor_graph
 from nearmark.operators.cell_index import CellIndex
-from nearmark.operators.pruned_search import pruned_lists
-from nearmark.operators.search import Queries, nearest_lists, ranked
+from nearmark.operators.pruned_search import PrunedSearch, pruned_lists
+from nearmark.operators.search import PILOT_SIZE_SETTING, Queries, nearest_lists, ranked
 from nearmark.operators.side_input import BLOCK_SIZE_SETTING
 from nearmark.runtime import BROADCAST_LIMIT_SETTING
 from tests.brute_force import distances, neighbors
@@ -84,6 +85,48 @@ def test_pruned_search_is_exact_with_ties_far_from_the_origin_and_in_cells_short
     assert_same_rows(ranked(pruned_lists(base, queries, 30, cell_rows=40)), expected)
 
 
+def test_cells_are_divided_until_they_are_small_and_most_pairs_are_skipped(spark):
+    points = cloud("clusters", 20_300)
+    base, queries = vectors(spark, "base", points[300:]).coalesce(4), vectors(spark, "query", points[:300]).coalesce(1)
+    pruned = PrunedSearch(base, queries, 5, cell_rows=64, most_children=8)
+    assert_same_rows(ranked(pruned.lists()).drop("dataset"), list(neighbors(points[300:], points[:300], 5)))
+    cost = pruned.cost().first()
+    assert pruned.tree.depth >= 3 and len(pruned.tree.tiers) == 1
+    assert cost.n_cells > 8 * 8 and cost.largest_cell <= 2 * 64
+    assert cost.all_pairs == 20_000 * 300 and cost.pairs_compared < 0.03 * cost.all_pairs
+
+
+def test_a_tree_that_cannot_be_broadcast_is_exact_with_a_third_of_equal_and_repeated_rows(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: 700})
+    points = cloud("clusters", 3000)
+    points[::3] = 0
+    base, asked = vectors(spark, "base", points).coalesce(2), np.vstack([points[:40], points[:5] + 1000])
+    pruned = PrunedSearch(base.union(base), vectors(spark, "query", asked).coalesce(1), 9, cell_rows=200, most_children=6)
+    assert len(pruned.tree.tiers) > 1
+    assert_same_rows(ranked(pruned.lists()).drop("dataset"), list(neighbors(points, asked, 9)))
+
+
+@pytest.mark.parametrize("tiled", [False, True])
+def test_with_a_pilot_the_shuffled_hits_grow_as_the_root_of_the_tasks(spark, configure, monkeypatch, tiled):
+    configure({PILOT_SIZE_SETTING: 0, BLOCK_SIZE_SETTING: 20_000})
+    monkeypatch.setattr(side_input, "TASKS_PER_SLOT", 0)
+    monkeypatch.setattr(side_input, "LARGEST_TASK_BYTES", 20_000)
+    points, merge, hits = np.random.default_rng(7).integers(0, 60, (36 * 400, 4)), search.merge_lists, {}
+
+    def counting(partial, by):
+        stored = partial.checkpoint()
+        hits[tasks] = hits.get(tasks, 0) + stored.selectExpr("sum(size(dists))").first()[0]
+        return merge(stored, by)
+
+    monkeypatch.setattr(search, "merge_lists", counting)
+    queries = Queries(vectors(spark, "query", points[:30]).coalesce(1), 10, tiled=tiled)
+    for tasks in (4, 36):
+        base = vectors(spark, "base", points[: 400 * tasks]).repartition(tasks, "vec_id")
+        lists = queries.after_pilot(base, 20_000 * tasks).nearest(base)
+        assert_same_rows(ranked(lists).drop("dataset"), list(neighbors(points[: 400 * tasks], points[:30], 10)))
+    assert hits[36] < 4 * hits[4] and hits[36] < 0.4 * 36 * 30 * 10
+
+
 def probed(spark, sets, k=20):
     """Per dataset of (base, queries), the approximate lists and the share of all pairs that were compared."""
     base, queries = (
