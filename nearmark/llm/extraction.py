@@ -1,15 +1,15 @@
 """Extract the main text of web pages by a minimum cut between content and boilerplate.
 
-A classifier gives each block of text its log-odds of being content, which become its capacity from the source or to
-the sink. Edges join blocks that follow each other or share a parent, the more firmly the closer they are in the
+A classifier gives each block of text its log-odds of being content, which become, unchanged, its capacity from the
+source or to the sink. Edges join blocks that follow each other or share a parent, the more firmly the closer they are in the
 element tree, so a short line inside an article stays and a stray sentence among menus goes.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from html import escape
 from itertools import compress
 
 import numpy as np
@@ -17,132 +17,73 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearmark.functions.arrow import to_lists, to_matrix
+from nearmark.llm.block_features import FEATURES, LOOKS, block_features
+from nearmark.llm.composed_pages import CONTENT, PageComposer
 from nearmark.llm.corpus import thinned, valid_text
 from nearmark.llm.learning import fit_logistic
 from nearmark.llm.min_cut import source_side
-from nearmark.llm.page_blocks import (
-    BOILERPLATE,
-    CONTENT,
-    DOUBTFUL,
-    SENTENCE_ENDS,
-    UNMARKED,
-    Block,
-    Element,
-    read_blocks,
-)
+from nearmark.llm.page_blocks import Block, read_page
 from nearmark.llm.words import chunks
 
-# The features of a block's look, each with its weight before any training.
-PRIOR_WEIGHTS = {
-    "constant": -3.5,
-    "log_length": 0.5,
-    "linked_share": -5.0,
-    "ends_sentence": 0.5,
-    "is_paragraph": 0.5,
-    "is_title": 2.5,
-    "is_list_item": -0.5,
-    "parent_share_of_prose": 2.5,
-}
-PULL_OF_PRIOR = 0.05
-# Log-odds: the most that a look can say, what each mark adds, and what lying outside a page's marked article adds.
-STRONGEST_LOOK = 4.0
-# For a doubtful block, its name and its place in the article cancel out, so its look and its neighbours decide.
-EVIDENCE_OF_MARK = {CONTENT: 4.0, UNMARKED: 0.0, DOUBTFUL: 0.0, BOILERPLATE: -16.0}
-EVIDENCE_OF_OUTSIDE = -6.0
+WEIGHT_DECAY = 0.1
 # Log-odds that it costs to give neighbouring siblings, and any two successive siblings, different labels.
 ADJACENCY, SIBLINGHOOD = 1.5, 1.0
+# What is left of that where the markup around the two differs, since that is where parts of a page meet.
+CONTRAST = 0.25
 CAPACITY_PER_LOG_ODDS = 100
-TYPICAL_BLOCKS_PER_PAGE = 40
-
-
-def _container(element: Element) -> Element:
-    """The element whose prose speaks for a block: its parent, or for a doubtful block the whole article."""
-    return element.article if element.mark == DOUBTFUL else element.parent or element
-
-
-def _looks(blocks: list[Block], rivals: list[Block]) -> np.ndarray:
-    """A row of features for each block, in the order of ``PRIOR_WEIGHTS``. Shares are of the prose of ``rivals``."""
-    prose = 1 + sum(len(block.text) * (1 - block.linked_share) for block in rivals)
-    rows = [
-        (
-            1.0,
-            math.log(len(block.text)),
-            block.linked_share,
-            block.text[-1] in SENTENCE_ENDS,
-            block.element.tag in ("p", "blockquote", "pre"),
-            block.element.tag == "h1",
-            block.element.tag == "li",
-            min(1.0, _container(block.element).prose / prose),
-        )
-        for block in blocks
-    ]
-    return np.array(rows).reshape(len(blocks), len(PRIOR_WEIGHTS))
-
-
-def _evidence(blocks: list[Block]) -> list[float]:
-    """What the markup says of each block. A marked article with the title, or most prose, speaks against the rest."""
-    prose = dict.fromkeys(EVIDENCE_OF_MARK, 0.0)
-    for block in blocks:
-        prose[block.element.mark] += len(block.text) * (1 - block.linked_share)
-    is_titled = any(block.element.mark == CONTENT and block.element.has_title for block in blocks)
-    outside = {UNMARKED: EVIDENCE_OF_OUTSIDE} if is_titled or prose[CONTENT] > prose[UNMARKED] else {}
-    evidence = EVIDENCE_OF_MARK | outside
-    return [evidence[block.element.mark] for block in blocks]
-
-
-def _edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    last_child = {}
-    for number, block in enumerate(blocks):
-        if number:
-            yield number - 1, number, round(CAPACITY_PER_LOG_ODDS * ADJACENCY / max(1, block.steps - 1))
-        if block.element.parent in last_child:
-            yield last_child[block.element.parent], number, round(CAPACITY_PER_LOG_ODDS * SIBLINGHOOD)
-        last_child[block.element.parent] = number
-
-
-def _marked_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+
+def _paragraphs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "html"):
-        pages = [read_blocks(html) for html in chunk["html"].to_pylist()]
-        marks = np.array([block.element.mark for blocks in pages for block in blocks], np.int64)
-        looks = np.concatenate([_looks(blocks, blocks) for blocks in pages])
-        is_marked = np.isin(marks, (CONTENT, BOILERPLATE))
-        labels = marks[is_marked] == CONTENT
-        yield pa.RecordBatch.from_pydict({"look": to_lists(looks[is_marked]), "is_content": labels})
+        blocks = (block for html in chunk["html"].to_pylist() for block in read_page(html).blocks)
+        texts = [block.text for block in blocks if block.element.tag == "p"]
+        yield pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
 
 
 @dataclass(frozen=True)
 class MainTextExtractor:
-    """The weights of the logistic regression that judges a block by its look."""
+    """The weights of a logistic regression over :data:`~nearmark.llm.block_features.FEATURES`, and of the edges."""
 
-    weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
+    weights: tuple[float, ...]
+    adjacency: float = ADJACENCY
+    siblinghood: float = SIBLINGHOOD
 
     @classmethod
-    def fit(cls, pages: DataFrame, most_blocks: int = 20_000) -> MainTextExtractor:
-        """Learn from a sample of at most ``most_blocks`` blocks that their own markup labels, as ``<nav>`` does.
+    def train(cls, paragraphs: Sequence[str] = (), n_pages: int = 1000) -> MainTextExtractor:
+        """Learn from ``n_pages`` labelled pages that are composed of ``paragraphs``; see ``composed_pages``."""
+        composer = PageComposer([escape(paragraph) for paragraph in paragraphs])
+        pages = [read_page(composer.page()) for _ in range(n_pages)]
+        labels = np.array([block.text.startswith(CONTENT) for page in pages for block in page.blocks])
+        features = np.concatenate([block_features(page) for page in pages])
+        return cls(tuple(fit_logistic(features, labels, np.zeros(len(FEATURES)), WEIGHT_DECAY).tolist()))
 
-        The weights stay at their priors unless the sample has both content and boilerplate.
-        """
-        chosen = thinned(pages.select("page_id", valid_text("html")), math.ceil(most_blocks / TYPICAL_BLOCKS_PER_PAGE))
-        marked = chosen.mapInArrow(_marked_blocks, "look array<double>, is_content boolean").distinct()
-        sample = marked.orderBy(F.xxhash64("look"), "is_content").limit(most_blocks).toArrow()
-        labels = sample["is_content"].to_numpy()
-        if labels.all() or not labels.any():
-            return cls()
-        balanced = np.where(labels, 0.5 / labels.sum(), 0.5 / (~labels).sum())
-        weights = fit_logistic(to_matrix(sample["look"]), labels, np.array(cls.weights), PULL_OF_PRIOR, balanced)
-        return cls(tuple(weights.tolist()))
+    @classmethod
+    def fit(cls, pages: DataFrame, most_paragraphs: int = 100) -> MainTextExtractor:
+        """:meth:`train` with a sample of at most ``most_paragraphs`` of ``pages``, which shows what their prose is like."""
+        chosen = thinned(pages.select("page_id", valid_text("html")), most_paragraphs)
+        sample = chosen.mapInArrow(_paragraphs, "text string").distinct().orderBy(F.xxhash64("text"))
+        return cls.train([row.text for row in sample.take(most_paragraphs)])
 
-    def main_text(self, html: str) -> str:
-        """The blocks of one page that fall on the content side of the cut, one per line.
+    def _edges(self, blocks: list[Block], features: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        signs, last_child = [row.tobytes() for row in features[:, len(LOOKS) :]], {}
 
-        Known boilerplate does not count as the page's prose, so long comments cannot outweigh a short article.
-        """
-        blocks = read_blocks(html)
-        looks = _looks(blocks, [block for block in blocks if block.element.mark != BOILERPLATE])
-        log_odds = np.clip(looks @ self.weights, -STRONGEST_LOOK, STRONGEST_LOOK) + _evidence(blocks)
-        chosen = source_side(np.rint(CAPACITY_PER_LOG_ODDS * log_odds).astype(int).tolist(), _edges(blocks))
-        return "\n".join(block.text for block in compress(blocks, chosen))
+        def edge(one: int, other: int, weight: float) -> tuple[int, int, int]:
+            return one, other, round(CAPACITY_PER_LOG_ODDS * weight * (1 if signs[one] == signs[other] else CONTRAST))
+
+        for number, block in enumerate(blocks):
+            if number:
+                yield edge(number - 1, number, self.adjacency / max(1, block.steps - 1))
+            if block.element.parent in last_child:
+                yield edge(last_child[block.element.parent], number, self.siblinghood)
+            last_child[block.element.parent] = number
+
+    def main_text(self, html: str) -> str:
+        """The blocks of one page that fall on the content side of the cut, one per line."""
+        page = read_page(html)
+        features = block_features(page)
+        capacities = np.rint(CAPACITY_PER_LOG_ODDS * (features @ self.weights)).astype(int)
+        chosen = source_side(capacities.tolist(), self._edges(page.blocks, features))
+        return "\n".join(block.text for block in compress(page.blocks, chosen))
 
     def _extract(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):

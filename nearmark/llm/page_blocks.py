@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
-
-# A doubtful part lies within an article, and only its name suggests boilerplate.
-CONTENT, UNMARKED, BOILERPLATE, DOUBTFUL = 1, 0, -1, -2
+from typing import NamedTuple
 
 # HTML elements by how they are laid out and parsed.
 INLINE = frozenset(
@@ -23,32 +22,9 @@ RAW_TEXT_ENDS = {
 INVISIBLE = frozenset("audio button canvas datalist object select svg template video".split())
 ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
-# Elements, roles and words of class names and ids with which pages mark their parts.
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
-NEVER_MARKED_BY_NAME = SUBHEADINGS | {"html", "body", "h1"}
-CONTENT_TAGS = frozenset(["article", "main"])
-BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-CONTENT_WORDS = frozenset("article articlebody entry main post story".split())
-BOILERPLATE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply search "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Those that name other people's or other pages' prose, which no look can tell from the article's own.
-INSERT_WORDS = frozenset(
-    "ad ads advert adverts advertisement comment comments complementary consent cookie cookies dialog disqus gdpr "
-    "modal newsletter popup promo replies reply sidebar signup sponsor sponsored subscribe".split()
-)
-# Headings, in English, German, French and Spanish, that open reader comments or lists of further articles.
-APPENDIX_HEADING = re.compile(
-    r"[\d\W]*+(?:(?:readers?'? |user )?comments?|responses|replies|leave a (?:comment|reply)"
-    r"|related (?:articles|posts)|(?:leser)?kommentare?|ähnliche artikel|commentaires?|à lire aussi"
-    r"|comentarios?|artículos relacionados)[\d\W]*+",
-    re.IGNORECASE,
-)
-LONGEST_HEADING = 40
+NEVER_NAMED = INLINE | SUBHEADINGS | {"html", "body", "h1"}
 SENTENCE_ENDS = ".!?。"
 
 MARKUP = re.compile(
@@ -62,26 +38,32 @@ DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
-    """``mark`` is what the markup says the element is, and ``prose`` counts its characters outside links."""
+    """``names`` has the words of each of its names. ``length`` counts its characters, and ``prose`` those outside links."""
 
     tag: str
     parent: Element | None = None
     depth: int = 0
-    mark: int = UNMARKED
-    marking_words: frozenset[str] = frozenset()
-    article: Element | None = None
-    is_header: bool = False
+    names: tuple[frozenset[str], ...] = ()
     is_hidden: bool = False
     in_link: bool = False
     has_title: bool = False
-    has_titled_article: bool = False
-    has_running_text: bool = False
     first_block: Block | None = None
-    prose: int = 0
+    first_running_text: Block | None = None
+    length: int = 0
+    prose: float = 0.0
     box: Element | None = None
 
+    @property
+    def has_running_text(self) -> bool:
+        return self.first_running_text is not None
+
+    def ancestors(self) -> Iterator[Element]:
+        element = self
+        while element := element.parent:
+            yield element
+
 
 @dataclass(frozen=True)
 class Block:
@@ -92,27 +74,40 @@ class Block:
     element: Element
     steps: int
 
+    @property
+    def prose(self) -> float:
+        return len(self.text) * (1 - self.linked_share)
+
+
+class Page(NamedTuple):
+    """The blocks of a page, and the elements that hold any, both in page order. The first element is the whole page."""
+
+    blocks: list[Block]
+    elements: list[Element]
+
 
 def _open(tag: str, attributes: str, parent: Element) -> Element:
     element = Element(tag, parent, parent.depth + (tag not in INLINE), in_link=parent.in_link)
     element.box = parent.box if tag in INLINE else element
-    element.is_hidden, words = parent.is_hidden or tag in INVISIBLE, set()
+    element.is_hidden = parent.is_hidden or tag in INVISIBLE
     if attributes:
         values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
         element.is_hidden |= "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
         element.in_link |= "href" in values
-        if tag not in INLINE and tag not in NEVER_MARKED_BY_NAME:
+        if tag not in NEVER_NAMED:
             names = DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in NAMING_ATTRIBUTES))
-            words = {word.lower() for word in NAME_WORD.findall(names)}
-    if tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS:
-        element.mark, element.is_header = BOILERPLATE, tag == "header" or "header" in words
-        if tag not in BOILERPLATE_TAGS:
-            element.marking_words = BOILERPLATE_WORDS & words
-    elif tag in CONTENT_TAGS or words & CONTENT_WORDS:
-        element.mark = CONTENT
+            element.names = tuple(frozenset(map(str.lower, NAME_WORD.findall(name))) for name in names.split())
     return element
 
 
+def _note_first(block: Block, field: str) -> None:
+    """Enter ``block`` in this field of the elements around it that have none there yet."""
+    element = block.element
+    while element and not getattr(element, field):
+        setattr(element, field, block)
+        element = element.parent
+
+
 class _Reader:
     """Gathers blocks while tags open and close."""
 
@@ -133,13 +128,13 @@ class _Reader:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             box, share = self.current.box, min(1.0, self._linked / len(text))
             before = self.blocks[-1].element.depth if self.blocks else 0
-            self.blocks.append(Block(text, share, box, before + box.depth - 2 * self._shallowest))
-            box.prose += round(len(text) * (1 - share))
+            self.blocks.append(block := Block(text, share, box, before + box.depth - 2 * self._shallowest))
+            box.length += len(text)
+            box.prose += block.prose
             box.has_title |= box.tag == "h1"
-            box.has_running_text |= share < 0.5 and (text[-1] in SENTENCE_ENDS or len(text) > LONGEST_HEADING)
-            opened = box
-            while opened and not opened.first_block:
-                opened.first_block, opened = self.blocks[-1], opened.parent
+            _note_first(block, "first_block")
+            if box.tag == "p" or (text[-1] in SENTENCE_ENDS and box.tag != "h1"):
+                _note_first(block, "first_running_text")
             self._shallowest = box.depth
         self._pieces, self._linked = [], 0
 
@@ -184,56 +179,7 @@ def _decoded(raw: str) -> str:
         return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
 
 
-def _is_appendix(element: Element, page: Element) -> bool:
-    """Whether a part of a titled page opens with a heading like "3 comments", or is a lesser article there."""
-    if element.has_title or not page.has_title or not element.first_block:
-        return False
-    if element.tag == "article" and page.has_titled_article and 2 * element.prose <= page.prose:
-        return True
-    opening = element.first_block
-    is_headed = opening.element is not element and opening.element.tag in SUBHEADINGS
-    return is_headed and len(opening.text) <= LONGEST_HEADING and bool(APPENDIX_HEADING.fullmatch(opening.text))
-
-
-def _mark_in_article(element: Element) -> int:
-    """What a name of boilerplate says within an article. That of a section may just repeat its heading."""
-    opening = element.first_block
-    if element.tag == "section" and opening and opening.element.tag in SUBHEADINGS:
-        heading = {word.lower() for word in NAME_WORD.findall(opening.text)}
-        if element.marking_words <= heading and not heading <= INSERT_WORDS:
-            return DOUBTFUL
-    return BOILERPLATE if element.marking_words & INSERT_WORDS else DOUBTFUL
-
-
-def _settle_marks(elements: list[Element]) -> None:
-    """Total each element's text, then let marks flow down the tree, that of boilerplate prevailing.
-
-    Two marks of boilerplate are not believed: on a wrapper that holds the title and most of the page's
-    prose, and on the header with the title inside an article. Appendices get that mark without a name for it.
-    Within an article, most names only make a part doubtful if it holds more than links and labels.
-    """
-    for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
-        element.parent.has_title |= element.has_title
-        element.parent.has_running_text |= element.has_running_text
-        is_titled_article = element.has_title and element.tag == "article"
-        element.parent.has_titled_article |= element.has_titled_article or is_titled_article
-    for element in elements[1:]:
-        around = element.parent.mark
-        is_article = element.mark == CONTENT and (element.tag == "article" or not element.has_titled_article)
-        element.article = element.parent.article or (element if is_article else None)
-        if _is_appendix(element, elements[0]):
-            element.mark = BOILERPLATE
-        elif element.mark == BOILERPLATE and element.has_title:
-            if around == CONTENT if element.is_header else 2 * element.prose > elements[0].prose:
-                element.mark = UNMARKED
-        elif element.marking_words and element.article and element.has_running_text:
-            element.mark = _mark_in_article(element)
-        if around == BOILERPLATE or element.mark == UNMARKED or (around, element.mark) == (DOUBTFUL, CONTENT):
-            element.mark = around
-
-
-def read_blocks(html: str) -> list[Block]:
+def read_page(html: str) -> Page:
     """The page's blocks in order, with character references decoded. Takes time in proportion to its length."""
     reader, position = _Reader(), 0
     while found := MARKUP.search(html, position):
@@ -249,5 +195,10 @@ def read_blocks(html: str) -> list[Block]:
             reader.start(tag, attributes)
     reader.add_text(html[position:])
     reader.end_block()
-    _settle_marks(reader.elements)
-    return reader.blocks
+    root, *others = reader.elements
+    filled = [element for element in others if element.first_block]
+    for element in reversed(filled):
+        element.parent.length += element.length
+        element.parent.prose += element.prose
+        element.parent.has_title |= element.has_title
+    return Page(reader.blocks, [root, *filled])

@@ -1,5 +1,6 @@
 import html
 import re
+from dataclasses import replace
 from itertools import product
 
 import pytest
@@ -7,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nearmark.llm import jobs
+from nearmark.llm.composed_pages import CONTENT, PageComposer
 from nearmark.llm.extraction import MainTextExtractor
 from nearmark.llm.min_cut import source_side
+from nearmark.llm.page_blocks import read_page
 
 FIRST = "The river rose overnight and closed the lower road, so the market moved up to the school yard."
 SECOND = "Traders said that the day went well, although the stalls had to be packed away before the evening."
@@ -46,12 +49,20 @@ def test_job_returns_each_pages_article(spark, corpus):
     assert all(row.n_chars == len(row.text) for row in found)
 
 
-@pytest.fixture(scope="module", params=["priors", "trained"])
-def extractor(request, spark, corpus):
-    pages = spark.read.parquet(f"{corpus}/pages.parquet")
-    return MainTextExtractor.fit(pages) if request.param == "trained" else MainTextExtractor()
+@pytest.fixture(scope="module")
+def general():
+    return MainTextExtractor.train()
 
 
+@pytest.fixture(scope="module", params=["general", "fitted"])
+def extractor(request, general):
+    if request.param == "general":
+        return general
+    spark, corpus = map(request.getfixturevalue, ("spark", "corpus"))
+    return MainTextExtractor.fit(spark.read.parquet(f"{corpus}/pages.parquet"))
+
+
+BODY = f"<p>{FIRST}</p><p>Wet.</p><p>{SECOND}</p>"
 LAYOUTS = {
     "landmarks": (
         f"<header><h1>Site</h1></header><main><article><header><h1>Flood</h1></header><p>{FIRST}<p>Wet."
@@ -72,6 +83,15 @@ LAYOUTS = {
         f"<section><div><h2>Kommentare (1)</h2></div><p>{ASIDE}</section></article><article><p>{ASIDE}</article></main>"
     ),
     "body in an inner article": f"<article><h1>Flood</h1><article><p>{FIRST}<p>Wet.<p>{SECOND}</article></article>",
+    "a body that is free of adverts": f'<article><h1>Flood</h1><div class="article-body ad-free">{BODY}</div></article>',
+    "a layout named after its sidebar": (
+        f'<h1>Site</h1><div class="layout sidebar-right"><article><h2>Flood</h2>{BODY}</article></div>'
+    ),
+    "a form around everything": f'<form id="aspnetForm">{MENU}<article><h2>Flood</h2>{BODY}</article></form>',
+    "comments far longer than the article": (
+        f'<div class="content-sidebar-wrap"><article><h1>Flood</h1>{BODY}</article></div>'
+        f'<div id="comments">{f"<p>{ASIDE} {ASIDE}</p>" * 30}</div>'
+    ),
     "sloppy": (
         f'<ARTICLE><h1 title="a > b">Fl<b>ood</h1><script>"</p><p>no"</script><!-- <p>no --><p>{FIRST}'
         '<svg><path d="1"/><text>no</text></svg></p><p hidden>no</p><p>\n Wet&#46;<button>Share</button>'
@@ -88,6 +108,8 @@ def test_articles_are_found_in_different_layouts(extractor, page):
 def test_sections_that_are_about_comments_stay(extractor):
     page = f"<article><h1>Flood</h1><h2>Comments</h2><p>{FIRST}<section><h2>Comments on the plan</h2><p>{SECOND}"
     assert extractor.main_text(page) == f"Flood\nComments\n{FIRST}\nComments on the plan\n{SECOND}"
+    page = f"<article><h1>Flood</h1><p>{FIRST}<section><h2>Responses</h2><p>{SECOND}</section><div><h2>2 Responses</h2>{ASIDE}"
+    assert extractor.main_text(page) == f"Flood\n{FIRST}\nResponses\n{SECOND}"
 
 
 @pytest.mark.parametrize(
@@ -108,12 +130,21 @@ def test_named_links_in_an_article_and_named_prose_beside_it_go(extractor):
     assert extractor.main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
 
 
-def test_neighbours_keep_a_block_that_would_fall_on_its_own():
-    short = '<li>See <a href="/map">map</a></li>'
-    assert MainTextExtractor().main_text(f"<div>{short}</div>") == ""
-    assert MainTextExtractor().main_text(
-        f"<div><p>{FIRST}</p>{short}<p>{SECOND}</p></div>"
-    ) == f"{FIRST}\nSee map\n{SECOND}"
+def test_the_result_needs_both_the_classifier_and_the_edges(spark, general):
+    page = f'{MENU}<div><p>{FIRST}</p><div>See <a href="/map">this map</a></div><p>{SECOND}</p></div>'
+    pages = spark.createDataFrame([(1, "u", page)], "page_id bigint, url string, html string")
+    variants = general, replace(general, adjacency=0, siblinghood=0), replace(general, weights=[0] * len(general.weights))
+    texts = [variant.extract(pages).first().text for variant in variants]
+    assert texts == [f"{FIRST}\nSee this map\n{SECOND}", f"{FIRST}\n{SECOND}", ""]
+
+
+def test_blocks_of_composed_pages_that_were_not_trained_on(general):
+    composer, wrong, total = PageComposer([FIRST, SECOND, ASIDE], seed=1), 0, 0
+    for page in (composer.page() for _ in range(300)):
+        labels = [block.text.startswith(CONTENT) for block in read_page(page).blocks]
+        found = [line.startswith(CONTENT) for line in general.main_text(page).splitlines()]
+        wrong, total = wrong + found.count(False) + sum(labels) - sum(found), total + len(labels)
+    assert wrong < 0.02 * total
 
 
 @settings(deadline=None)
@@ -124,8 +155,8 @@ def test_neighbours_keep_a_block_that_would_fall_on_its_own():
         )
     )
 )
-def test_any_markup_gives_clean_lines(pieces):
-    text = MainTextExtractor().main_text("<article>" + "".join(pieces))
+def test_any_markup_gives_clean_lines(general, pieces):
+    text = general.main_text("<article>" + "".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
