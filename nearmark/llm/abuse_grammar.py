@@ -1,7 +1,8 @@
 """A grammar of abusive clauses: five transducers over word classes, composed into one.
 
 The first two turn insults and threats into weighted events. Negation and reported speech take most of an event's
-weight back and erase it, and the last adds weight if an event that still stands has someone to aim at.
+weight back and erase it, and the last adds weight if an event that still stands is aimed at someone. A comma ends the
+reach of all that went before it, except for an open quotation.
 """
 
 from __future__ import annotations
@@ -11,29 +12,41 @@ from functools import reduce
 from nearmark.llm.transducers import Transducer
 
 # The classes of words, then what else the machines read and write.
-OTHER, INSULT, RUDE, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATOR, REPORTING = range(9)
-QUOTE, END, ABUSE, THREAT = range(9, 13)
-SYMBOLS = 13
-TRIGGERS = (INSULT, RUDE, VIOLENCE)
-
-# English words by their part in the grammar. Further insults, in any language, are learned from labels.
-SEED_WORDS = {
-    INSULT: "asshole bastard cretin dimwit dumbass idiot idiots imbecile jackass moron morons scum scumbag",
-    RUDE: "clown coward creep disgusting dumb filth fool jerk liar loser losers pathetic stupid trash ugly worthless",
+OTHER, INSULT, RUDE, INTENSIFIER, INTENT, OWN_INTENT, VIOLENCE, DEATH, NEGATOR, REPORTING = range(10)
+SPEAKER, ADDRESSEE, REFLEXIVE, POSSESSIVE, THIRD_SUBJECT, THIRD_OBJECT = range(10, 16)
+COMMA, QUOTE, END, ABUSE, THREAT = range(16, 21)
+SYMBOLS = 21
+TRIGGERS = (INSULT, RUDE, VIOLENCE, DEATH)
+PERSONS = (ADDRESSEE, REFLEXIVE, POSSESSIVE, THIRD_SUBJECT, THIRD_OBJECT)
+
+# English words by their part in the grammar.
+GRAMMAR_WORDS = {
     INTENSIFIER: "absolute bloody complete damn really such total utter",
-    INTENT: "deserve deserves go going gonna i'll shall should want we'll will",
-    VIOLENCE: "die hurt kill murder punch shoot stab strangle",
-    TARGET: "he her him she them they u you you're your yourself yourselves",
+    INTENT: "deserve deserves go going gonna shall should want will",
+    OWN_INTENT: "i'll we'll",
+    VIOLENCE: "hurt kill murder punch shoot stab strangle",
+    DEATH: "die",
     NEGATOR: "ain't aren't don't hardly isn't never no nobody not wasn't won't wouldn't",
     REPORTING: "alleged called claimed claims quoted reported said says shouted told wrote",
+    SPEAKER: "i i'm i've we we're we've",
+    ADDRESSEE: "u you you're",
+    REFLEXIVE: "yourself yourselves",
+    POSSESSIVE: "your",
+    THIRD_SUBJECT: "he she they",
+    THIRD_OBJECT: "her him them",
+}
+# Common English insults, for a model that has no labels to learn from.
+COMMON_INSULTS = {
+    INSULT: "asshole bastard cretin dimwit dumbass idiot idiots imbecile jackass moron morons scum scumbag",
+    RUDE: "clown coward creep disgusting dumb filth fool jerk liar loser losers pathetic stupid trash ugly worthless",
 }
 WEIGHT_OF_INSULT, WEIGHT_OF_RUDENESS, WEIGHT_OF_THREAT = 1.0, 0.7, 1.0
 WEIGHT_OF_INTENSIFIER = 0.1
 WEIGHT_OF_TARGET = {ABUSE: 1.0, THREAT: 2.0}
 TAKEN_BY_NEGATION = {ABUSE: 0.7, THREAT: 1.0}
 TAKEN_BY_REPORTING = {ABUSE: 0.6, THREAT: 0.7}
-# For how many words an intent, a negation and a verb of speech stay in force.
-REACH_OF_INTENT, REACH_OF_NEGATION, REACH_OF_REPORTING = 3, 4, 8
+# For how many words an intent and a negation stay in force.
+REACH_OF_INTENT, REACH_OF_NEGATION = 3, 4
 
 Step = tuple[object, int, float]
 
@@ -45,37 +58,64 @@ def _insults(is_intensified: bool, symbol: int) -> Step:
     return symbol == INTENSIFIER, symbol, 0.0
 
 
-def _threats(reach: int, symbol: int) -> Step:
-    if symbol == VIOLENCE and reach:
-        return 0, THREAT, WEIGHT_OF_THREAT
-    return REACH_OF_INTENT if symbol == INTENT else max(reach - 1, 0), symbol, 0.0
+def _threats(state: tuple[int | None, int, bool], symbol: int) -> Step:
+    """Intended or commanded violence with a person as its object, and a death that is wished on the addressee.
+
+    A part of a clause starts without a subject and with an intent for one word, which makes that word a command.
+    """
+    subject, reach, wants_object = state
+    victims = {None: (REFLEXIVE,), SPEAKER: (POSSESSIVE,)}.get(subject, ())
+    is_attack = wants_object and symbol in (ADDRESSEE, THIRD_OBJECT, *victims)
+    if is_attack or (symbol == DEATH and reach > 1 and subject in (None, ADDRESSEE)):
+        return (OTHER, 0, False), THREAT, WEIGHT_OF_THREAT
+    if symbol in (COMMA, QUOTE, END):
+        return (None, 1, False), symbol, 0.0
+    if symbol in (INTENT, OWN_INTENT):
+        return (SPEAKER if symbol == OWN_INTENT else subject, REACH_OF_INTENT, False), symbol, 0.0
+    if symbol == VIOLENCE:
+        return (subject, 0, reach > 0), symbol, 0.0
+    if symbol in (SPEAKER, ADDRESSEE):
+        subject = symbol
+    elif subject is None or symbol == THIRD_SUBJECT:
+        subject = OTHER
+    return (subject, max(reach - 1, 0), False), symbol, 0.0
 
 
 def _negation(reach: int, symbol: int) -> Step:
     if reach and symbol in TAKEN_BY_NEGATION:
         return reach, OTHER, -TAKEN_BY_NEGATION[symbol]
-    return REACH_OF_NEGATION if symbol == NEGATOR else max(reach - 1, 0), symbol, 0.0
+    return {NEGATOR: REACH_OF_NEGATION, COMMA: 0, END: 0}.get(symbol, max(reach - 1, 0)), symbol, 0.0
 
 
-def _reported_speech(state: tuple[int, bool], symbol: int) -> Step:
-    reach, is_quoted = state
-    if (reach or is_quoted) and symbol in TAKEN_BY_REPORTING:
-        return state, OTHER, -TAKEN_BY_REPORTING[symbol]
-    reach = REACH_OF_REPORTING if symbol == REPORTING else max(reach - 1, 0)
-    return (reach, is_quoted != (symbol == QUOTE)), symbol, 0.0
+def _reported_speech(state: tuple[int, bool, bool], symbol: int) -> Step:
+    """Quotations, and what follows a verb of speech and its own comma. Speakers cannot report themselves."""
+    before, is_reported, is_quoted = state
+    if (is_reported or is_quoted) and symbol in TAKEN_BY_REPORTING:
+        return (OTHER, is_reported, is_quoted), OTHER, -TAKEN_BY_REPORTING[symbol]
+    if symbol == REPORTING:
+        is_reported = before != SPEAKER
+    elif symbol == END or (symbol == COMMA and before != REPORTING):
+        is_reported = False
+    return (symbol if symbol in (SPEAKER, REPORTING) else OTHER, is_reported, is_quoted != (symbol == QUOTE)), symbol, 0.0
 
 
-def _targets(state: tuple[bool, float], symbol: int) -> Step:
-    has_target, at_stake = state
-    if symbol == END:
-        return (False, 0.0), END, has_target * at_stake
-    return (has_target or symbol == TARGET, max(at_stake, WEIGHT_OF_TARGET.get(symbol, 0.0))), symbol, 0.0
+def _targets(has_target: bool, symbol: int) -> Step:
+    """A threat has its object for a target, and an insult the person who is named before it."""
+    if symbol in WEIGHT_OF_TARGET:
+        return False, symbol, WEIGHT_OF_TARGET[symbol] * (has_target or symbol == THREAT)
+    return symbol in PERSONS or (has_target and symbol not in (COMMA, END)), symbol, 0.0
 
 
 def cascade() -> list[Transducer]:
     """The five transducers, in the order in which they apply."""
-    parts = ((False, _insults), (0, _threats), (0, _negation), ((0, False), _reported_speech), ((False, 0.0), _targets))
-    return [Transducer.of(start, SYMBOLS, step) for start, step in parts]
+    starts = {
+        _insults: False,
+        _threats: (None, 1, False),
+        _negation: 0,
+        _reported_speech: (OTHER, False, False),
+        _targets: False,
+    }
+    return [Transducer.of(start, SYMBOLS, step) for step, start in starts.items()]
 
 
 def clause_grammar() -> Transducer:

@@ -17,7 +17,18 @@ from pyspark.sql import functions as F
 
 from nearmark.functions.arrow import extended, to_lists, to_matrix
 from nearmark.functions.sql import aggregate
-from nearmark.llm.abuse_grammar import END, INSULT, OTHER, QUOTE, RUDE, SEED_WORDS, TRIGGERS, clause_grammar
+from nearmark.llm.abuse_grammar import (
+    COMMA,
+    COMMON_INSULTS,
+    END,
+    GRAMMAR_WORDS,
+    INSULT,
+    OTHER,
+    QUOTE,
+    RUDE,
+    TRIGGERS,
+    clause_grammar,
+)
 from nearmark.llm.corpus import thinned, valid_text
 from nearmark.llm.hashing import GOLDEN, HashArray, first_occurrences, mix
 from nearmark.llm.joins import attach
@@ -68,20 +79,23 @@ def _triggered_clauses(words: Words, symbols: np.ndarray) -> Iterator[tuple[int,
     triggered = np.unique(ends.searchsorted(words.starts[np.isin(symbols, TRIGGERS)]))
     spans = np.column_stack([np.r_[0, ends + 1][triggered], ends[triggered]])
     quotes, lines = np.flatnonzero(words.data == ord('"')), np.r_[0, ends[words.data[ends] == ord("\n")] + 1]
-    word_spans, quote_spans = words.starts.searchsorted(spans), quotes.searchsorted(spans)
-    earlier_quotes = quote_spans[:, 0] - quotes.searchsorted(lines[lines.searchsorted(spans[:, 0], "right") - 1])
+    marks = np.flatnonzero((words.data == ord('"')) | (words.data == ord(",")))
+    word_spans, mark_spans = words.starts.searchsorted(spans), marks.searchsorted(spans)
+    line_starts = lines[lines.searchsorted(spans[:, 0], "right") - 1]
+    earlier_quotes = quotes.searchsorted(spans[:, 0]) - quotes.searchsorted(line_starts)
     owners = words.counts.cumsum().searchsorted(word_spans[:, 0], "right")
     for number, owner in enumerate(owners.tolist()):
-        its_bytes, its_words, its_quotes = (slice(*ranges[number]) for ranges in (spans, word_spans, quote_spans))
-        clause = symbols[its_words]
-        if len(quotes[its_quotes]):
-            clause = np.insert(clause, words.starts[its_words].searchsorted(quotes[its_quotes]), QUOTE)
+        its_bytes, its_words, its_marks = (slice(*ranges[number]) for ranges in (spans, word_spans, mark_spans))
+        clause, places = symbols[its_words], marks[its_marks]
+        if len(places):
+            kinds = np.where(words.data[places] == ord(","), COMMA, QUOTE)
+            clause = np.insert(clause, words.starts[its_words].searchsorted(places), kinds)
         opening = [QUOTE] if earlier_quotes[number] % 2 else []
         yield owner, words.data[its_bytes].tobytes().decode().strip(), [*opening, *clause.tolist(), END]
 
 
-def _seed_lexicon() -> dict[int, int]:
-    hashes = {symbol: _words(pa.array([words])).hashes().view(np.int64) for symbol, words in SEED_WORDS.items()}
+def _lexicon(listed: dict[int, str]) -> dict[int, int]:
+    hashes = {symbol: _words(pa.array([words])).hashes().view(np.int64) for symbol, words in listed.items()}
     return {term: symbol for symbol, terms in hashes.items() for term in terms.tolist()}
 
 
@@ -98,13 +112,14 @@ def _distinct_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield extended(chunk, ["doc_id", "toxic"], owners[picks], term=terms[picks].view(np.int64), forms=forms[picks])
 
 
-def _learn_terms(sample: DataFrame, most_terms: int) -> dict[int, int]:
+def _learn_terms(sample: DataFrame) -> dict[int, int]:
     """The words and stems that mark toxic documents, with their class in the grammar.
 
     A stem counts once for each of its forms in a document, so a tirade weighs more than a mention in a clean text.
 
     A toxic document divides one unit of credit among its candidates by their odds. The many words of a toxic text
-    with near copies thus get little each, while an insult collects some from every text that uses it.
+    with near copies thus get little each, while an insult collects some from every text that uses it. A term needs
+    a fifth of a unit, so at most five are learned per toxic document of the sample.
     """
     terms = sample.mapInArrow(_distinct_terms, "doc_id bigint, toxic int, term bigint, forms bigint")
     counts = aggregate(terms, ["term"], texts="sum(toxic)", hits="sum(forms * toxic)", misses="sum(forms) - hits")
@@ -117,26 +132,24 @@ def _learn_terms(sample: DataFrame, most_terms: int) -> dict[int, int]:
     shares = used.withColumn("credit", F.col("odds") / F.sum("odds").over(Window.partitionBy("doc_id")))
     net_credit = F.round(F.sum("credit") - COST_OF_MISS * F.col("misses"), 6)
     credited = shares.groupBy("term", "precision", "misses").agg(net_credit.alias("credit"))
-    best = credited.where(f"credit >= {LEAST_CREDIT}").orderBy(F.desc("credit"), "term").take(most_terms)
-    return {row.term: INSULT if row.precision >= INSULT_PRECISION else RUDE for row in best}
+    learned = credited.where(f"credit >= {LEAST_CREDIT}").collect()
+    return {row.term: INSULT if row.precision >= INSULT_PRECISION else RUDE for row in learned}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The class of each known term by its hash, the grammar, and the weights that turn clause scores into a chance.
 
-    Without training it knows only the English seed words.
+    Without training it knows the English words of the grammar and some common English insults.
     """
 
-    lexicon: dict[int, int] = field(default_factory=_seed_lexicon)
+    lexicon: dict[int, int] = field(default_factory=lambda: _lexicon(GRAMMAR_WORDS | COMMON_INSULTS))
     grammar: Transducer = field(default_factory=clause_grammar)
     weights: tuple[float, ...] = tuple(PRIOR_WEIGHTS.values())
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, labels: DataFrame, sample_size: int = 20_000, most_terms: int = 50_000
-    ) -> ToxicityModel:
-        """Learn from at most ``sample_size`` of the ``labels`` (doc_id, toxic), and keep at most ``most_terms`` terms.
+    def fit(cls, documents: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> ToxicityModel:
+        """Learn from at most ``sample_size`` of the ``labels`` (doc_id, toxic). No insult is known beforehand.
 
         Null labels are skipped, copies count once, and of differing labels for one document the toxic one counts.
         """
@@ -144,9 +157,7 @@ class ToxicityModel:
         chosen = pin(thinned(known, sample_size).orderBy(F.xxhash64("doc_id")).limit(sample_size))
         labelled = attach(documents.select(F.col("doc_id").cast("bigint"), valid_text()), chosen, "doc_id")
         sample = pin(labelled.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))).frame
-        seeds = _seed_lexicon()
-        learned = _learn_terms(sample, most_terms).items()
-        model = cls(seeds | {term: symbol for term, symbol in learned if seeds.get(term, RUDE) == RUDE})
+        model = cls(_learn_terms(sample) | _lexicon(GRAMMAR_WORDS))
         described = sample.mapInArrow(model._describe, "toxic int, features array<double>")
         table = described.orderBy(F.xxhash64("features"), "toxic").limit(sample_size).toArrow()
         if not len(table):

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from nearmark.llm import jobs
 from nearmark.llm.abuse_grammar import SYMBOLS, cascade, clause_grammar
+from nearmark.llm.corpus import read_table
 from nearmark.llm.toxicity import ToxicityModel
 from tests.llm.making import by_id, documents, prose
 
@@ -24,6 +25,8 @@ def test_the_composed_machine_does_what_the_cascade_does(symbols):
 
 def test_clauses_and_not_words_are_scored(spark):
     toxic = ["You are an IDIOT.", "I’ll kill you!", "It is not late. You stupid moron", 'He said "hi". You idiot.']
+    toxic += ["No, you are an idiot.", "I told you, you are an idiot.", "I said I will kill you.", "Kill yourself."]
+    toxic += ["Never mind, you cretin.", "We are going to hurt your family.", "Go on, stab him!", "You should die."]
     harmless = [
         "You are not an idiot.",
         "She called him an idiot.",
@@ -31,6 +34,13 @@ def test_clauses_and_not_words_are_scored(spark):
         "I will never hurt you.",
         "You can kill the process.",
         "Take out the trash. You will be glad.",
+        "He will shoot the film next year.",
+        "You will hurt your back.",
+        "You will hurt yourself.",
+        "Kill the lights when you leave.",
+        "She said, you are a moron.",
+        "The plants will die if you forget them.",
+        "Die Katze schläft.",
     ]
     found = by_id(ToxicityModel().score(documents(spark, enumerate(toxic + harmless))), "score", "clauses")
     assert [found[key][0] >= 0.5 for key in sorted(found)] == [True] * len(toxic) + [False] * len(harmless)
@@ -45,6 +55,13 @@ def test_job_is_accurate_on_held_out_labels(spark, corpus, corpus_texts, corpus_
     assert pairs.count((0, 1)) <= 1 and pairs.count((1, 1)) > pairs.count((1, 0))
 
 
+def test_held_out_recall_with_nothing_but_learned_insults(spark, data_folder):
+    tables = str(data_folder / "sf0.1")
+    held_out = jobs.toxicity(spark, tables).where("held_out").join(read_table(spark, tables, "labels"), "doc_id")
+    pairs = [tuple(row) for row in held_out.select("toxic", "predicted").collect()]
+    assert pairs.count((1, 1)) >= 9 * max(pairs.count((1, 0)), pairs.count((0, 1)))
+
+
 def test_insults_are_learned_with_their_inflections_but_not_the_words_of_a_copied_text(spark):
     copied = " ".join(f"rare{number}" for number in range(200))
     texts = {key: prose(key, 40) + " blorgax blorgaxen" * (key < 10) for key in range(100)}
@@ -69,7 +86,9 @@ def test_a_stem_is_learned_from_tirades_although_more_clean_texts_mention_it(spa
 
 
 def test_odd_rows_and_empty_tables(spark):
-    model = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], "doc_id bigint, toxic int"))
+    model = ToxicityModel()
+    unlearned = ToxicityModel.fit(documents(spark, []), spark.createDataFrame([], "doc_id bigint, toxic int"))
+    assert unlearned.weights == model.weights and unlearned.lexicon.items() < model.lexicon.items()
     rows = [
         (1, None),
         (2, ""),
