@@ -15,6 +15,8 @@ from nearmark.llm.licence_texts import GRANTS, LOOKALIKES, NAMES, NOTICES, UNKNO
 
 CLASSES = (UNKNOWN, *dict.fromkeys([*NAMES, *NOTICES]))
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+# Every number becomes the same word, together with a "v" or "version" before it. That in "CC0" is part of a name.
+VERSION, ANY_VERSION = r"(?:v(?:ersion |\.? ?))?(?<!cc)[0-9][0-9.]*+", " 0 "
 # A word's key is its CRC-32, and a bigram's key this multiple of its first word's plus its second word's.
 BIGRAM_FACTOR = 1_000_003
 VARIANTS = 4
@@ -23,7 +25,8 @@ EPOCHS, LEARNING_RATE, WEIGHT_DECAY = 150, 0.3, 2e-5
 
 
 def word_keys(paragraph: str) -> list[int]:
-    return [zlib.crc32(word.encode()) for word in regex.split(BETWEEN_WORDS, paragraph.lower()) if word]
+    words = regex.split(BETWEEN_WORDS, regex.sub(VERSION, ANY_VERSION, paragraph.lower()))
+    return [zlib.crc32(word.encode()) for word in words if word]
 
 
 def gram_keys(paragraph: str) -> list[int]:

@@ -2,56 +2,78 @@
 
 UNKNOWN = "unknown"
 
-# The usual ways to name each family of licences, SPDX identifiers included.
-NAMES = {
-    "MIT": ("MIT License", "MIT Licence", "Expat License", "SPDX-License-Identifier: MIT"),
-    "Apache": (
-        "Apache License, Version 2.0", "Apache License", "Apache 2.0 License", "SPDX-License-Identifier: Apache-2.0"
-    ),
-    "BSD": (
-        "BSD 3-Clause License",
-        "BSD 2-Clause License",
-        "BSD License",
-        "BSD-style license",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ),
-    "GPL": (
-        "GNU General Public License, version 3",
-        "GNU General Public License, version 2",
-        "GNU General Public License",
-        "GNU GPL",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-        "SPDX-License-Identifier: GPL-2.0",
-    ),
+# The usual ways to name each family of licences. Any version number stands for all others.
+FULL_NAMES = {
+    "MIT": ("MIT License", "MIT Licence", "Expat License"),
+    "Apache": ("Apache License, Version 2.0", "Apache License", "Apache 2.0 License"),
+    "BSD": ("BSD 3-Clause License", "BSD License", "BSD-style license"),
+    "GPL": ("GNU General Public License, version 3", "GNU General Public License", "GNU GPL", "GPL License", "GPLv3"),
     "LGPL": (
         "GNU Lesser General Public License, version 3",
         "GNU Lesser General Public License",
         "GNU LGPL",
-        "SPDX-License-Identifier: LGPL-2.1",
+        "LGPL License",
+        "LGPLv3",
     ),
     "AGPL": (
         "GNU Affero General Public License, version 3",
         "GNU Affero General Public License",
         "GNU AGPL",
-        "SPDX-License-Identifier: AGPL-3.0",
+        "AGPL License",
+        "AGPLv3",
+    ),
+    "MPL": ("Mozilla Public License, v. 2.0", "Mozilla Public License", "MPL 2.0"),
+    "CC-BY": (
+        "CC BY 4.0",
+        "Creative Commons Attribution 4.0",
+        "Creative Commons Attribution License",
+        "Creative Commons Attribution 4.0 International License",
+    ),
+    "CC-BY-SA": (
+        "CC BY-SA",
+        "CC BY-SA 4.0",
+        "Creative Commons Attribution-ShareAlike",
+        "Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
-    "MPL": ("Mozilla Public License, v. 2.0", "Mozilla Public License", "SPDX-License-Identifier: MPL-2.0"),
-    "CC-BY": ("CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-ND": (
-        "CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"
+        "CC BY-ND",
+        "CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
     ),
     "CC-BY-NC": (
+        "CC BY-NC",
         "CC BY-NC 4.0",
-        "CC BY-NC 3.0",
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
         "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     ),
-    "public-domain": ("CC0 1.0 Universal", "CC0 1.0", "Public Domain Dedication", "SPDX-License-Identifier: Unlicense"),
+    "public-domain": ("CC0 1.0 Universal", "CC0 1.0", "CC0", "Public Domain Dedication"),
+}
+# SPDX identifiers, which name a licence after one of the labels that follow.
+IDENTIFIERS = {
+    "MIT": ("MIT",),
+    "Apache": ("Apache-2.0",),
+    "BSD": ("BSD", "BSD-3-Clause"),
+    "GPL": ("GPL", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "LGPL": ("LGPL", "LGPL-3.0-only", "LGPL-3.0-or-later"),
+    "AGPL": ("AGPL", "AGPL-3.0-only", "AGPL-3.0-or-later"),
+    "MPL": ("MPL-2.0",),
+    "public-domain": ("Unlicense",),
 }
+LABELS = ("SPDX-License-Identifier: ", "License: ")
+NAMES = {
+    family: (*names, *(label + identifier for identifier in IDENTIFIERS.get(family, ()) for label in LABELS))
+    for family, names in FULL_NAMES.items()
+}
+# The words that tell one family's name from another's. A template confirms nothing without those that it has.
+NAMING_WORDS = (
+    "affero agpl apache bsd cc cc0 expat gpl lesser lgpl mit mozilla mpl nc nd noderivatives noncommercial sa "
+    "sharealike unlicense"
+)
 
 # Sentences in which a name grants a licence.
 GRANTS = (
@@ -127,4 +149,7 @@ LOOKALIKES = (
     "The terms of the agreement are confidential.",
     "Licensed under the Example Corporation License, version 3.",
     "SPDX-License-Identifier: LicenseRef-Example",
+    "License: number 4711, valid only in 2024 or later.",
+    "Sie fährt mit 18 ohne License.",
+    "Prices rose by 4.0 percent in 2020.",
 )

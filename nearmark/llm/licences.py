@@ -14,20 +14,21 @@ from pyspark.sql import functions as F
 
 from nearmark.llm.corpus import thinned, valid_text
 from nearmark.llm.licence_classifier import (
+    ANY_VERSION,
     BETWEEN_WORDS,
     BIGRAM_FACTOR,
     CLASSES,
+    VERSION,
     LicenceClassifier,
     gram_keys,
     templates,
     word_keys,
 )
-from nearmark.llm.licence_texts import UNKNOWN
+from nearmark.llm.licence_texts import NAMING_WORDS, UNKNOWN
 
 # A line break ends a paragraph unless it falls in the middle of a sentence, so wrapped lines stay together.
 PARAGRAPH_END = r"""\n(?:(?<![\p{L}\p{N},;:)"'/-] ?\r?\n)|(?=[ \t\r]*+\n))"""
 HASH_SLOTS = 8191
-LONGEST_TRAINING_PARAGRAPH = 2000
 # Two families are kin, like GPL and LGPL, if a template of one holds this share of the n-grams of one of the other.
 KIN_SHARE = 0.8
 
@@ -41,15 +42,15 @@ def _paragraphs() -> Column:
 
 
 def train_classifier(documents: DataFrame, sample_size: int = 1000) -> LicenceClassifier:
-    """Train with at most ``sample_size`` short paragraphs of ``documents`` as examples of the unknown class."""
+    """Train with at most ``sample_size`` paragraphs of ``documents``, of any length, as examples of the unknown class."""
     chosen = thinned(documents.select("doc_id", "text"), sample_size)
-    paragraphs = chosen.select(F.explode(_paragraphs()).alias("text")).distinct()
-    short = paragraphs.where(F.length("text").between(1, LONGEST_TRAINING_PARAGRAPH))
-    return LicenceClassifier.train([row.text for row in short.orderBy(F.xxhash64("text")).take(sample_size)])
+    paragraphs = chosen.select(F.explode(_paragraphs()).alias("text")).where("text != ''").distinct()
+    return LicenceClassifier.train([row.text for row in paragraphs.orderBy(F.xxhash64("text")).take(sample_size)])
 
 
 def _word_keys(paragraph: Column) -> Column:
-    return F.transform(F.array_remove(F.split(F.lower(paragraph), BETWEEN_WORDS), ""), lambda word: F.crc32(word))
+    words = F.split(F.regexp_replace(F.lower(paragraph), VERSION, ANY_VERSION), BETWEEN_WORDS)
+    return F.transform(F.array_remove(words, ""), lambda word: F.crc32(word))
 
 
 def _feature_numbers(words: Column, keys: list[int]) -> Column:
@@ -84,28 +85,30 @@ def _kinship() -> list[list[bool]]:
 
 
 def _wordings(keys: list[int]) -> Column:
-    """For each class its templates: the numbers of their n-grams, and of their words that no other family uses."""
+    """For each class its templates: the numbers of their n-grams, naming words and words that no other family uses."""
     numbers = {key: number for number, key in enumerate(keys)}
     users = Counter(word for family in CLASSES for word in set(word_keys(" ".join(templates(family)))))
 
     def wording(text: str) -> dict[str, list[int]]:
         own_words = [numbers[word] for word in word_keys(text) if users[word] == 1]
-        return {"grams": [numbers[key] for key in gram_keys(text)], "own_words": own_words}
+        names = [numbers[word] for word in word_keys(text) if word in word_keys(NAMING_WORDS)]
+        return {"grams": [numbers[key] for key in gram_keys(text)], "names": names, "own_words": own_words}
 
     wordings = [[wording(text) for text in templates(family)] for family in CLASSES]
-    return _constant(wordings, "array<array<struct<grams: array<int>, own_words: array<int>>>>")
+    return _constant(wordings, "array<array<struct<grams: array<int>, names: array<int>, own_words: array<int>>>>")
 
 
 def _candidates(scored: Column, keys: list[int], least_share: float) -> Column:
     """Every family that beats the unknown class, with its probability against that class alone.
 
-    Its template_share is the largest share of one template's n-grams that is present. It is distinct if a template
-    is present whole, or to ``least_share`` and with a word that no other family uses.
+    Its template_share is the largest share of one template's n-grams that is present, if its naming words are. It is
+    distinct if a template is present whole, or to ``least_share`` and with a word that no other family uses.
     """
     logits, features, wordings = scored["logits"], scored["features"], _wordings(keys)
 
     def share(template: Column) -> Column:
-        return F.size(F.array_intersect(template["grams"], features)) / F.size(template["grams"])
+        present = F.size(F.array_intersect(template["grams"], features)) / F.size(template["grams"])
+        return F.when(F.size(F.array_except(template["names"], features)) == 0, present).otherwise(0.0)
 
     def is_distinct(template: Column) -> Column:
         return share(template) >= F.when(F.arrays_overlap(template["own_words"], features), least_share).otherwise(1)

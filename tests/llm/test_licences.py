@@ -1,8 +1,11 @@
+from dataclasses import replace
+
+import numpy as np
 import pytest
 
 from nearmark.llm import jobs
-from nearmark.llm.licence_classifier import CLASSES, templates
-from nearmark.llm.licence_texts import NOTICES
+from nearmark.llm.licence_classifier import CLASSES, gram_keys, templates, word_keys
+from nearmark.llm.licence_texts import NAMING_WORDS, NOTICES
 from nearmark.llm.licences import scan_licences, train_classifier
 from tests.llm.making import by_id, documents, prose
 
@@ -22,6 +25,16 @@ UNSEEN = {
     "// SPDX-License-Identifier: MPL-2.0": "MPL",
     "© 2021 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
     "We chose the GNU Affero General Public License for the server.": "AGPL",
+    "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL",
+    "SPDX-License-Identifier: GPL-2.0-only": "GPL",
+    "Licensed under the GPLv2.": "GPL",
+    "The plugin is AGPL v3+, so publish your changes.": "AGPL",
+    "Name: widget\nLicense: MIT": "MIT",
+    "Licensed under CC BY-NC 2.0.": "CC-BY-NC",
+    "Licensed under CC BY-SA 2.0.": "CC-BY-SA",
+    "Text is available under the Creative Commons Attribution-ShareAlike License.": "CC-BY-SA",
+    "Shared under a Creative Commons Attribution 2.5 Generic licence": "CC-BY",
+    "SPDX-License-Identifier: EPL-2.0-or-later": "unknown",
     "Er fährt mit dem Rad und hat keine License.": "unknown",
     "The apache helicopter needs a licensed pilot.": "unknown",
     "Tables are reserved for all guests with the rights to dine.": "unknown",
@@ -39,6 +52,7 @@ FAMILIES = {
     f"{NOTICES['GPL'][0]}. Some parts are under the MIT License.": ["GPL", "MIT"],
     "Released under the GNU Lesser General Public License, version 2.1.": ["LGPL"],
     "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC"],
+    "SPDX-License-Identifier: LGPL-3.0-or-later": ["LGPL"],
 }
 
 
@@ -76,6 +90,24 @@ def test_a_template_is_not_taken_for_those_of_similar_families(spark, classifier
     assert {text: found[key] for key, text in enumerate(expected)} == expected
 
 
+def test_probabilities_and_template_shares_equal_plain_ones(spark, classifier):
+    found = by_id(scan_licences(documents(spark, enumerate(FAMILIES)), classifier), "findings")
+    for key, text in enumerate(FAMILIES):
+        grams, names = set(gram_keys(text)), set(word_keys(NAMING_WORDS))
+        logits = np.sum([classifier.bias, *(classifier.weights[gram] for gram in grams & set(classifier.weights))], 0)
+        for finding in found[key]:
+            wordings = [set(gram_keys(template)) for template in templates(finding.family)]
+            shares = [len(wording & grams) / len(wording) for wording in wordings if wording & names <= grams]
+            odds = np.exp(logits[CLASSES.index(finding.family)] - logits[0])
+            assert (finding.probability, finding.template_share) == pytest.approx((odds / (1 + odds), max(shares)))
+
+
+def test_of_equally_probable_findings_the_first_names_the_licence(spark, classifier):
+    undecided = replace(classifier, weights=dict.fromkeys(classifier.weights, [0.0] + [100.0] * (len(CLASSES) - 1)))
+    texts = {1: "MIT License\n\nAll rights reserved", 2: "All rights reserved\n\nMIT License"}
+    assert by_id(scan_licences(documents(spark, texts), undecided), "licence") == {1: "MIT", 2: "proprietary"}
+
+
 def test_a_prediction_needs_a_template_to_confirm_it(spark, classifier):
     scrambled = documents(spark, {1: "GNU Affero General"})
     assert by_id(scan_licences(scrambled, classifier, least_share=0), "licence") == {1: "AGPL"}
