@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 from nearmark.functions.arrow import schema_of
 from nearmark.llm.corpus import identified_texts
 from nearmark.llm.hashing import changes, mix
-from nearmark.llm.joins import attach_sparse
+from nearmark.llm.joins import attach_skewed, attach_sparse
 from nearmark.llm.postings import Postings, find_repeats
-from nearmark.llm.words import Words, as_bytes, chunks, sequence_hashes
+from nearmark.llm.words import Words, as_bytes, chunks, is_not_space, sequence_hashes
 from nearmark.runtime import Pinned, pin
 
 BLOCK_WINDOWS = 128
@@ -125,16 +127,11 @@ def _merged(factors: list[dict[str, int]]) -> list[tuple[int, int]]:
 
 def _cut_out(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """``text`` without the words in ``spans`` and the white space after each of them."""
-
-    def after(rest: bytes, count: int) -> bytes:
-        return b"".join(rest.split(None, count)[count:])
-
-    kept, position = [], 0
-    for start, end in spans:
-        from_span = after(text, start - position)
-        kept.append(text[: len(text) - len(from_span)])
-        text, position = after(from_span, end - start), end
-    return b"".join([*kept, text])
+    if not spans:
+        return text
+    edges = np.flatnonzero(np.diff(is_not_space(np.frombuffer(text, np.uint8)), prepend=False))
+    cuts = [0, *np.append(edges[0::2], len(text))[np.ravel(spans)].tolist(), len(text)]
+    return b"".join(text[start:end] for start, end in batched(cuts, 2))
 
 
 def _clean(keep_layout: bool, schema: pa.Schema, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -174,8 +171,8 @@ def _factors(blocks: Pinned, window: int) -> DataFrame:
     """The long factors of all blocks. A block has at most one reference for each of its windows."""
     block = ("doc_id", "place")
     links = find_repeats(blocks.frame, partial(_window_postings, window), blocks.nbytes / TYPICAL_WORD_BYTES, block)
-    earlier = blocks.frame.toDF("earlier_id", "earlier_place", "reference").hint("merge")
-    linked = pin(links.distinct()).frame.join(earlier, ["earlier_id", "earlier_place"])
+    earlier = replace(blocks, frame=blocks.frame.toDF("earlier_id", "earlier_place", "reference"))
+    linked = attach_skewed(pin(links.distinct()).frame, earlier, "earlier_id", "earlier_place")
     references = linked.repartition(*block).groupBy(*block).agg(F.listagg("reference", "\n").alias("references"))
     paired = references.join(blocks.frame.hint("merge"), list(block))
     return paired.mapInArrow(partial(_parse, window, schema_of(FACTORS)), FACTORS)
@@ -189,8 +186,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, keep_layout
 
     Returns per document doc_id, n_words, n_removed, spans (removed word ranges from 0, ends excluded) and the
     remaining text: with its own white space, or without ``keep_layout`` with single spaces. A null text counts
-    as empty, and a text of any length is read whole. Rows without an id are left out, rows with the same id
-    count once, other columns are ignored, and an empty table gives no rows.
+    as empty, and a text of any length is read whole. Rows without an id are left out, of rows with the same id
+    the greatest text counts, other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")

@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -62,5 +63,11 @@ def test_odd_rows_and_layout(spark):
     }
 
 
+def test_cutting_many_spans_out_of_a_long_text_takes_linear_time():
+    text, started = (b"kept-word " * 12 + b"lost-word\n" * 13) * 40_000, time.process_time()
+    cut = substrings._cut_out(text, [(25 * number + 12, 25 * number + 25) for number in range(40_000)])
+    assert time.process_time() - started < 5 and cut == b"kept-word " * 12 * 40_000
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
