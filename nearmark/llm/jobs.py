@@ -34,9 +34,9 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 def mix_sources(spark: SparkSession, tables: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Sample half of all tokens with flattened shares of sources, languages and topics.
 
-    Per document: doc_id, source, lang, topic, n_tokens, its probability and whether it was sampled.
+    Per document: doc_id, source, lang, topic, n_tokens, its probability, whether it was sampled, and missed_targets.
     """
-    return mix_to_targets(profile_documents(read_table(spark, tables, "documents")), recipe).documents
+    return mix_to_targets(profile_documents(read_table(spark, tables, "documents")), recipe).with_misses()
 
 
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,8 +7,9 @@ until the expected tokens meet all three sets of targets.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -17,12 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearmark.functions.sql import with_columns
 from nearmark.llm.corpus import uniform_draw, valid_text
 from nearmark.llm.hashing import mix
 from nearmark.llm.joins import attach_skewed
 from nearmark.llm.words import Words, chunks
 from nearmark.runtime import Pinned, pin
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = ("source", "lang", "topic")
 PROFILES = "doc_id bigint, source string, lang string, topic string, n_tokens bigint"
 UNNAMED = "unknown"
@@ -62,6 +66,24 @@ class Mixture:
     documents: DataFrame
     marginals: DataFrame
 
+    def with_misses(self, margin: float = 0.001) -> DataFrame:
+        """The documents with ``missed_targets``, the dimensions in which their value's target is not met.
+
+        That is so if its expected tokens differ from the target by more than ``margin`` of it: because the value has
+        too few, because the targets contradict each other, or because raking has not settled in its ``most_rounds``.
+        """
+        missed = pin(self.marginals.where(f"abs(expected - target) > {margin}D * target"))
+        marked = with_columns(self.documents, missed_targets="CAST(array() AS array<string>)")
+        if not missed.rows:
+            return marked
+        log.warning("%d targets of the mixture are missed by more than %g of their tokens", missed.rows, margin)
+        for name in DIMENSIONS:
+            values = missed.frame.where(f"dimension = '{name}'").selectExpr(f"value AS {name}", "dimension")
+            joined = attach_skewed(marked, replace(missed, frame=values), name, how="left")
+            listed = "array_compact(array_append(missed_targets, dimension)) AS missed_targets"
+            marked = joined.selectExpr(*self.documents.columns, listed)
+        return marked
+
 
 def _profile(topics: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):

@@ -48,6 +48,30 @@ def test_a_target_out_of_reach_takes_everything_and_shows_in_the_marginals(profi
     assert {row.dimension for row in marginals} == set(DIMENSIONS)
 
 
+def test_probabilities_equal_those_of_plain_raking_and_an_early_stop_is_reported(profiles):
+    rows, tokens = mix_to_targets(profiles, Recipe(0.4, WEIGHTS, most_rounds=1)).with_misses().collect(), Counter()
+    for row in rows:
+        tokens[row.source, row.lang, row.topic] += row.n_tokens
+    factors = dict.fromkeys(tokens, 0.4)
+
+    def ratio(place, value):
+        weights = WEIGHTS[DIMENSIONS[place]]
+        expected = sum(tokens[cell] * min(factors[cell], 1) for cell in tokens if cell[place] == value)
+        return 0.4 * tokens.total() * weights.get(value, 0) / sum(weights.values()) / expected if expected else 1
+
+    for place in range(3):
+        factors = {cell: factors[cell] * ratio(place, cell[place]) for cell in tokens}
+    missed = {cell: [DIMENSIONS[n] for n in range(3) if abs(1 / ratio(n, cell[n]) - 1) > 0.001] for cell in tokens}
+    assert {row[1:4]: row.probability for row in rows} == pytest.approx({c: min(f, 1) for c, f in factors.items()})
+    assert {row[1:4]: row.missed_targets for row in rows} == missed and any(missed.values())
+
+
+def test_a_tie_between_topics_goes_to_the_first(spark):
+    words = ["alpha", "bravo", "charlie"]
+    topics = by_id(profile_documents(documents(spark, enumerate([*words, " ".join(words)])), 1000), "topic")
+    assert len(set(topics.values())) == 3 and int(topics[3]) == min(map(int, topics.values()))
+
+
 def test_job_flattens_the_languages(spark, corpus, corpus_texts):
     rows, available, expected = jobs.mix_sources(spark, corpus).collect(), Counter(), Counter()
     assert {row.doc_id: row.n_tokens for row in rows} == {
