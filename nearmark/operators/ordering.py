@@ -28,7 +28,7 @@ def running_total(table: Pinned, keys: Sequence[str], order: str, weight: str, o
     """
     if min(table.rows, 2**order_bits) <= LARGEST_WINDOW_ROWS:
         return with_columns(
-            table.frame,
+            table.gathered,
             before=f"sum({weight}) {over(keys, order)} - {weight}",
             total=f"sum({weight}) {over(keys)}",
         )

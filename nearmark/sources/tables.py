@@ -34,3 +34,9 @@ def table_path(tables: str, name: str) -> str:
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Open ``NAME.parquet``, a file or a folder of files, in the folder ``tables``."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
+
+
+def tables_version(spark: SparkSession, tables: str, *names: str) -> str:
+    """A checksum of the paths, sizes and times of the tables' files, for which none of them is opened."""
+    files = spark.read.load([table_path(tables, name) for name in names], "binaryFile", recursiveFileLookup=True)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from nearmark.operators.audit import Sample
+from nearmark.operators.cell_index import CellIndex
 from nearmark.plans import builds, conversions, exports, ground_truth, models, refreshes, validation, vector_store
+from nearmark.plans.saved_index import SavedIndex
 from nearmark.sinks.benchmarks import BenchmarkFolder
 from nearmark.sinks.reports import read_report
 from nearmark.sinks.tables import VersionedTable
@@ -303,9 +305,23 @@ def test_validation_stores_its_verdict_and_can_repeat_a_published_audit(spark, t
     assert rows_of(read_report(spark, tmp_path / "out", "validation_summary")) == [(0, 0, 0, 0, False)]
 
 
-def test_saved_index_is_reused_until_the_base_changes(spark, tmp_path):
+def test_saved_index_is_reused_until_the_base_changes(spark, tmp_path, monkeypatch):
     tables, output = collection_tables(tmp_path / "old"), tmp_path / "out"
     first, before = rows_of(ground_truth.knn_approximate(spark, tables, output)), snapshot(output)
-    assert_same_rows(ground_truth.knn_approximate(spark, tables, output), first)
+    with monkeypatch.context() as patch:
+        patch.setattr(CellIndex, "calibrate", stop)
+        patch.setattr(SavedIndex, "_updated_cells", stop)
+        assert_same_rows(ground_truth.knn_approximate(spark, tables, output), first)
     assert snapshot(output) == before
     assert ground_truth.knn_approximate(spark, collection_tables(tmp_path / "new", POINTS[:9]), output).count() == 18
+
+
+def test_only_a_changed_dataset_is_indexed_and_calibrated_again(spark, tmp_path):
+    collection_tables(tmp_path / "toy")
+    for value in (1, 2):
+        rows = {"base_vectors": [("other", value, [value])], "query_vectors": [("other", 0, [0])]}
+        tables = write_tables(tmp_path / str(value), tmp_path / "toy", vector_sets=[("other", 1, "int8")], **rows)
+        found = rows_of(ground_truth.knn_approximate(spark, tables, tmp_path / "out"))
+        assert len(found) == 61 and min(found) == ("other", 0, 1, value, value**2)
+    for table, sizes in (("members", [1, 31]), ("probes", [1, 2])):
+        assert sorted(spark.read.parquet(str(path)).count() for path in (tmp_path / "out" / table).iterdir()) == sizes
