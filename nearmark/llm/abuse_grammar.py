@@ -96,7 +96,8 @@ def _reported_speech(state: tuple[int, bool, bool], symbol: int) -> Step:
         is_reported = before != SPEAKER
     elif symbol == END or (symbol == COMMA and before != REPORTING):
         is_reported = False
-    return (symbol if symbol in (SPEAKER, REPORTING) else OTHER, is_reported, is_quoted != (symbol == QUOTE)), symbol, 0.0
+    remembered = symbol if symbol in (SPEAKER, REPORTING) else OTHER
+    return (remembered, is_reported, is_quoted != (symbol == QUOTE)), symbol, 0.0
 
 
 def _targets(has_target: bool, symbol: int) -> Step:

@@ -28,7 +28,8 @@ KINDS_OF_WORDS = {
     "header": frozenset("header masthead".split()),
     "furniture": frozenset(
         "alert banner breadcrumb breadcrumbs contentinfo copyright disclaimer discussion foot footer login menu nav "
-        "navbar navigation notice pager pagination related search share sharing side social toolbar topbar widget".split()
+        "navbar navigation notice pager pagination related search share sharing side social toolbar topbar "
+        "widget".split()
     ),
 }
 BOILERPLATE_WORDS = frozenset().union(*KINDS_OF_WORDS.values())

@@ -156,7 +156,8 @@ def find_copies(documents: DataFrame) -> DataFrame:
 
     Returns per document doc_id, keep_id, group_size, kept and digest, the SHA-256 of the lower-cased text.
     A null text equals the empty one, and a text of any length is compared whole. Rows without an id are left
-    out, rows with the same id count once, other columns are ignored, and an empty table gives no rows.
+    out, of rows with the same id the greatest text counts, other columns are ignored, and an empty table gives
+    no rows.
     """
     texts = identified_texts(documents)
     middle = texts.agg(F.percentile_approx("doc_id", 0.5)).first()[0] or 0

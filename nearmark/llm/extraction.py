@@ -1,8 +1,8 @@
 """Extract the main text of web pages by a minimum cut between content and boilerplate.
 
 A classifier gives each block of text its log-odds of being content, which become, unchanged, its capacity from the
-source or to the sink. Edges join blocks that follow each other or share a parent, the more firmly the closer they are in the
-element tree, so a short line inside an article stays and a stray sentence among menus goes.
+source or to the sink. Edges join blocks that follow each other or share a parent, the more firmly the closer they are
+in the element tree, so a short line inside an article stays and a stray sentence among menus goes.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ class MainTextExtractor:
 
     @classmethod
     def fit(cls, pages: DataFrame, most_paragraphs: int = 100) -> MainTextExtractor:
-        """:meth:`train` with a sample of at most ``most_paragraphs`` of ``pages``, which shows what their prose is like."""
+        """:meth:`train` with a sample of at most ``most_paragraphs`` of ``pages``, as examples of their prose."""
         chosen = thinned(pages.select("page_id", valid_text("html")), most_paragraphs)
         sample = chosen.mapInArrow(_paragraphs, "text string").distinct().orderBy(F.xxhash64("text"))
         return cls.train([row.text for row in sample.take(most_paragraphs)])

@@ -42,7 +42,7 @@ def _paragraphs() -> Column:
 
 
 def train_classifier(documents: DataFrame, sample_size: int = 1000) -> LicenceClassifier:
-    """Train with at most ``sample_size`` paragraphs of ``documents``, of any length, as examples of the unknown class."""
+    """Train with at most ``sample_size`` whole paragraphs of ``documents`` as examples of the unknown class."""
     chosen = thinned(documents.select("doc_id", "text"), sample_size)
     paragraphs = chosen.select(F.explode(_paragraphs()).alias("text")).where("text != ''").distinct()
     return LicenceClassifier.train([row.text for row in paragraphs.orderBy(F.xxhash64("text")).take(sample_size)])

@@ -218,8 +218,8 @@ def find_near_copies(
 
     Returns per document doc_id, n_shingles, component_id (the group's smallest id) and kept (for that document).
     A text of fewer words is one shingle, one that is null or has no words is linked with nothing, and one of any
-    length is read whole. Rows without an id are left out, rows with the same id count once, other columns are
-    ignored, and an empty table gives no rows.
+    length is read whole. Rows without an id are left out, of rows with the same id the greatest text counts, other
+    columns are ignored, and an empty table gives no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1]")

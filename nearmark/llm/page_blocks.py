@@ -40,7 +40,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``names`` has the words of each of its names. ``length`` counts its characters, and ``prose`` those outside links."""
+    """``names`` has the words of each name. ``length`` counts characters, and ``prose`` those outside links."""
 
     tag: str
     parent: Element | None = None

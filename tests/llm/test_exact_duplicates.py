@@ -51,3 +51,11 @@ def test_later_batches_are_checked_against_stored_snapshots(spark, tmp_path):
 
 def test_empty_table(spark):
     assert find_copies(documents(spark, [])).collect() == []
+
+
+def test_groups_equal_those_of_a_plain_dictionary(spark):
+    texts = {key: "".join(np.random.default_rng(key).choice(list("aAéÉ "), key % 4)) or None for key in range(300)}
+    folded = {key: (text or "").encode().lower() for key, text in texts.items()}
+    groups = {text: [key for key in folded if folded[key] == text] for text in folded.values()}
+    found = by_id(find_copies(documents(spark, texts)), "keep_id", "group_size")
+    assert found == {key: (max(groups[text]), len(groups[text])) for key, text in folded.items()}

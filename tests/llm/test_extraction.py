@@ -83,7 +83,7 @@ LAYOUTS = {
         f"<section><div><h2>Kommentare (1)</h2></div><p>{ASIDE}</section></article><article><p>{ASIDE}</article></main>"
     ),
     "body in an inner article": f"<article><h1>Flood</h1><article><p>{FIRST}<p>Wet.<p>{SECOND}</article></article>",
-    "a body that is free of adverts": f'<article><h1>Flood</h1><div class="article-body ad-free">{BODY}</div></article>',
+    "a body without adverts": f'<article><h1>Flood</h1><div class="article-body ad-free">{BODY}</div></article>',
     "a layout named after its sidebar": (
         f'<h1>Site</h1><div class="layout sidebar-right"><article><h2>Flood</h2>{BODY}</article></div>'
     ),
@@ -108,7 +108,8 @@ def test_articles_are_found_in_different_layouts(extractor, page):
 def test_sections_that_are_about_comments_stay(extractor):
     page = f"<article><h1>Flood</h1><h2>Comments</h2><p>{FIRST}<section><h2>Comments on the plan</h2><p>{SECOND}"
     assert extractor.main_text(page) == f"Flood\nComments\n{FIRST}\nComments on the plan\n{SECOND}"
-    page = f"<article><h1>Flood</h1><p>{FIRST}<section><h2>Responses</h2><p>{SECOND}</section><div><h2>2 Responses</h2>{ASIDE}"
+    page = f"<article><h1>Flood</h1><p>{FIRST}<section><h2>Responses</h2><p>{SECOND}</section>"
+    page += f"<div><h2>2 Responses</h2>{ASIDE}"
     assert extractor.main_text(page) == f"Flood\n{FIRST}\nResponses\n{SECOND}"
 
 
@@ -133,8 +134,8 @@ def test_named_links_in_an_article_and_named_prose_beside_it_go(extractor):
 def test_the_result_needs_both_the_classifier_and_the_edges(spark, general):
     page = f'{MENU}<div><p>{FIRST}</p><div>See <a href="/map">this map</a></div><p>{SECOND}</p></div>'
     pages = spark.createDataFrame([(1, "u", page)], "page_id bigint, url string, html string")
-    variants = general, replace(general, adjacency=0, siblinghood=0), replace(general, weights=[0] * len(general.weights))
-    texts = [variant.extract(pages).first().text for variant in variants]
+    changes = {}, {"adjacency": 0, "siblinghood": 0}, {"weights": (0,) * len(general.weights)}
+    texts = [replace(general, **change).extract(pages).first().text for change in changes]
     assert texts == [f"{FIRST}\nSee this map\n{SECOND}", f"{FIRST}\n{SECOND}", ""]
 
 

@@ -12,7 +12,8 @@ from tests.comparing import assert_same_rows
 from tests.llm import plain_structures as plain
 from tests.llm.making import by_id, documents, prose
 
-TEXTS = dict(enumerate([None, "", "a", "é😀", "a" * 5000, "ab\n" * 700, *(prose(1, n) for n in (9, 150, 200, 400, 900))]))
+OPENINGS = [prose(1, count) for count in (9, 150, 200, 400, 900)]
+TEXTS = dict(enumerate([None, "", "a", "é😀", "a" * 5000, "ab\n" * 700, *OPENINGS]))
 
 
 @given(st.text(max_size=300), st.integers(1, 9))

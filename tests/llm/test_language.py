@@ -52,3 +52,27 @@ def test_empty_table(spark):
     identifier = LanguageIdentifier.fit(documents(spark, []))
     assert identifier.predict(documents(spark, [])).collect() == []
     assert by_id(identifier.predict(documents(spark, {1: "words"})), "lang_pred") == {1: "und"}
+
+
+def plain_chances(text, shape, weights):
+    """The mean of the network's answers for all windows of a text, each weighted by the bytes that it adds."""
+    embedding, kernels, thresholds, output, bias = weights
+    data, widest = b" " + text.encode().lower(), max(shape.widths)
+    stride, total = shape.window - widest + 1, 0
+    for start in range(0, len(data), stride):
+        window = list(data[start : start + shape.window].ljust(shape.window))
+        pooled = np.max([embedding[window[place : place + widest]].ravel() @ kernels for place in range(stride)], 0)
+        powers = np.exp(np.maximum(pooled + thresholds, 0) @ output + bias)
+        total += powers / powers.sum() * min(stride, len(data) - start) / len(data)
+    return total
+
+
+def test_predictions_equal_a_plain_forward_pass_and_ties_go_to_the_first_language(spark):
+    shape, random = NetworkShape(window=16), np.random.default_rng(2)
+    identifier = LanguageIdentifier(["aa", "bb", "cc"], shape, ByteNetwork(shape, 3, random))
+    texts = {count: prose(count, count, ["Ba", "жи", "7"]) + "x" for count in (0, 1, 2, 3, 9, 400)}
+    assert set(by_id(identifier.predict(documents(spark, texts)), "lang_pred").values()) == {"aa"}
+    identifier.network.weights[3][:] = random.normal(size=identifier.network.weights[3].shape) / 9
+    for key, (lang, score) in by_id(identifier.predict(documents(spark, texts)), "lang_pred", "score").items():
+        chances = plain_chances(texts[key], shape, identifier.network.weights)
+        assert (lang, score) == (identifier.languages[chances.argmax()], pytest.approx(chances.max(), rel=1e-4))

@@ -83,7 +83,7 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     lone = plain.leaf(ROWS[0])
     assert proofs_of(Manifest.build(table(spark, ROWS[:1])).proofs()) == [(ROWS[0]["doc_id"], lone, lone, lone, [])]
     empty = Manifest.build(table(spark, []))
-    assert empty.root is None and [found.verified for found in empty.verify(table(spark, ROWS[:1])).collect()] == [False]
+    assert empty.root is None and empty.verify(table(spark, ROWS[:1])).first().verified is False
 
 
 @pytest.mark.parametrize("settings", [{"fanout": 1}, {"stride": 0}])
@@ -95,6 +95,6 @@ def test_impossible_shapes_are_rejected(settings):
 def test_a_group_of_ties_is_ranked_across_tasks(spark):
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 'cold', 'hot') AS tree", "IF(id % 3 = 1, NULL, id) AS id")
     ranked = rank_within(rows, "tree", "id").selectExpr("*", "spark_partition_id() AS task")
-    ties = ranked.where("id IS NULL").selectExpr("count(DISTINCT position)", "max(position)", "count(DISTINCT task) > 1")
-    assert tuple(ties.first()) == (100_000, 99_999, True)
+    figures = "count(DISTINCT position)", "max(position)", "count(DISTINCT task) > 1"
+    assert tuple(ranked.where("id IS NULL").selectExpr(*figures).first()) == (100_000, 99_999, True)
     assert ranked.where("position = id DIV 3 + total - 100000").count() == 200_000

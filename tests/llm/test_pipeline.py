@@ -1,5 +1,7 @@
 import hashlib
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.making import by_id, documents, prose
 
@@ -24,6 +26,25 @@ def test_every_stage_takes_effect_on_what_the_one_before_has_kept(spark, tmp_pat
     }
 
 
+LONG = prose(1, 40_000)
+ODD_TEXTS = {1: None, 2: "", 3: LONG, 4: LONG, 5: prose(5, 300)}
+KEPT_BY_STAGE = {"quality_rules": {3, 4, 5}, "exact_dedup": {2, 4, 5}, "near_dedup": {1, 2, 3, 5}}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_on_its_own_with_odd_rows(spark, name, stage):
+    rows = [*ODD_TEXTS.items(), (5, ODD_TEXTS[5]), (5, "a lesser text"), (None, prose(6, 300))]
+    table = documents(spark, rows, lang=None, source=None)
+    result = stage(spark, table, "unused")
+    if name == "tokenize":
+        digests = [(key, hashlib.sha256((text or "").encode()).hexdigest()) for key, text in rows]
+        assert [(row.doc_id, row.decoded_sha256) for row in result.collect()] == digests
+        return
+    kept = by_id(result, "text")
+    assert result.dtypes == table.dtypes and kept.items() <= ODD_TEXTS.items()
+    assert set(kept) <= {3, 4, 5} if name == "mix_sources" else set(kept) == KEPT_BY_STAGE[name]
+
+
 def test_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from nearmark.llm import jobs
+from nearmark.llm import jobs, quality
 from nearmark.llm.kneser_ney import KneserNey
-from nearmark.llm.quality import BASE_COLUMNS, judge_quality, texts_by_language
+from nearmark.llm.quality import BASE_COLUMNS, QualityRules, judge_quality, texts_by_language
 from nearmark.runtime import BROADCAST_LIMIT_SETTING
 from tests.llm import plain
 from tests.llm.making import by_id, documents, prose
@@ -95,3 +95,13 @@ def test_near_copies_that_are_a_third_of_all_rows_hardly_move_the_band(spark, wi
 
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).collect() == []
+
+
+def test_a_perplexity_right_on_a_bound_passes(spark, monkeypatch):
+    def that_of_the_first(measured, rules):
+        return measured.where("doc_id = 0").selectExpr("lang", "log_perplexity AS median", "1D AS deviation")
+
+    monkeypatch.setattr(quality, "_typical", that_of_the_first)
+    rules = QualityRules(deviations_below=0, deviations_above=0)
+    judged = judge_quality(documents(spark, {key: prose(key, 50) for key in range(3)}), rules)
+    assert by_id(judged, "kept") == {0: True, 1: False, 2: False}
