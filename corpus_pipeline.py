@@ -1,9 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mix and tokenize.
 
 Every stage takes the documents that the one before has kept. All but the last return them with their columns
-unchanged, extra ones included; they leave out rows without an id and keep one row of those that share an id.
-Null texts count as empty and fall to the quality rules, texts of any length are read whole, and an empty table
-stays empty. The operators' docstrings say how ties are broken.
+unchanged, extra ones included; they leave out rows without an id and, of those that share an id, keep the one with
+the greatest text. Null texts count as empty, texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,31 +23,43 @@ from nearmark.sources.tables import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or outside their language's perplexity band."""
+    """Drop documents that are too short, too repetitive or outside their language's perplexity band.
+
+    Empty texts are too short. Rows without a language form one of their own, and a perplexity on a bound passes.
+    """
     docs = one_row_per_id(docs)
     return without(docs, judge_quality(docs).where("NOT kept"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep the one with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep the one with the largest id. Empty ones are equal."""
     docs = one_row_per_id(docs)
     return without(docs, find_copies(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group that is linked by 80% of five-word shingles, keep the document with the smallest id."""
+    """Of each group that is linked by 80% of five-word shingles, keep the document with the smallest id.
+
+    Exactly 80% is a link. Texts without words are linked with nothing, and all stay.
+    """
     docs = one_row_per_id(docs)
     return without(docs, find_near_copies(docs, shingle_words=5, threshold=0.8).where("NOT kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, flattening the shares of sources, languages and topics."""
+    """Sample half of the tokens, flattening the shares of sources, languages and topics.
+
+    A null source or language counts as "unknown". Empty texts add no tokens, and the draw depends on the id alone.
+    """
     docs = one_row_per_id(docs)
     return without(docs, mix_to_targets(profile_documents(docs)).documents.where("NOT sampled"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return doc_id, token_ids, n_tokens and the SHA-256 of what the ids decode to, which equals that of the text."""
+    """Return doc_id, token_ids, n_tokens and the SHA-256 of what the ids decode to, which equals that of the text.
+
+    Every row is encoded, repeated ones and those without an id too. An empty text has no tokens.
+    """
     return bpe.encode(docs, default_vocabulary(), round_trip=True).selectExpr(
         "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )

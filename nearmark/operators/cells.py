@@ -34,6 +34,7 @@ SAFETY = 1e-6
 
 WHOLE_DATASET = "xxhash64(dataset) AS cell"
 ROUTERS = "cell bigint, number int, centroid array<float>"
+NO_CENTROID = "CAST(NULL AS array<float>)"
 
 
 class _Router:
@@ -117,7 +118,7 @@ def _fit_router(sample: pa.Table) -> pa.Table:
 
 
 def _plan_children(sample: DataFrame, rows_per_cell: float, most_children: int) -> Pinned:
-    """The cells that are too large, each with as many ``children`` as spread its division evenly over the fewest levels."""
+    """The cells that are too large, with as many ``children`` as divide them evenly in the fewest levels."""
     sizes = aggregate(sample, ["cell"], n="count(*)", child_bytes=f"4L * max(size(embedding)) * {SAMPLE_ROWS_PER_CELL}")
     plans = sizes.where(f"n > {LARGEST_CELL * rows_per_cell}D").selectExpr(
         "*",
@@ -158,16 +159,15 @@ class CellTree:
         if cell_rows < 1 or most_children < 2:
             raise ValueError(f"Cannot make cells of {cell_rows} rows with at most {most_children} children")
         one_in = max(1, cell_rows // SAMPLE_ROWS_PER_CELL)
-        drawn = base.where(f"pmod(xxhash64(vec_id, 'sample'), {one_in}) = 0").join(roots.as_lookup(), "cell", "left_semi")
-        sample = pin(drawn.select("cell", "vec_id", "embedding").dropDuplicates(["vec_id", "cell"])).frame
-        undivided = with_columns(roots.frame, root="cell", parent="cell", child="cell", centroid="CAST(NULL AS array<float>)")
+        drawn = base.select("cell", "vec_id", "embedding").where(f"pmod(xxhash64(vec_id, 'sample'), {one_in}) = 0")
+        sample = pin(drawn.join(roots.as_lookup(), "cell", "left_semi").dropDuplicates(["vec_id", "cell"])).frame
+        undivided = with_columns(roots.frame, root="cell", parent="cell", child="cell", centroid=NO_CENTROID)
         levels = [replace(roots, frame=undivided)]
         while len(levels) <= MOST_LEVELS and (plans := _plan_children(sample, cell_rows / one_in, most_children)).rows:
             cells = levels[-1].frame.selectExpr("root", "child AS cell")
-            branches = cells.join(_fit_routers(sample, plans).hint("merge"), "cell", "left").selectExpr(
-                "cell", "root", "cell AS parent", "IF(number IS NULL, cell, xxhash64(cell, number)) AS child", "centroid"
-            )
-            level = pin(branches, n_new="count(centroid)")
+            fitted = cells.join(_fit_routers(sample, plans).hint("merge"), "cell", "left")
+            branches = with_columns(fitted, parent="cell", child="IF(number IS NULL, cell, xxhash64(cell, number))")
+            level = pin(branches.drop("number"), n_new="count(centroid)")
             if not level.measures["n_new"]:
                 break
             levels.append(level)

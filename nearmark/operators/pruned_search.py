@@ -56,13 +56,12 @@ class PrunedSearch:
         return merge_lists(far.unionByName(self._near.selectExpr("*", f"{self._k} AS k")))
 
     def cost(self) -> DataFrame:
-        """Per ``dataset``: ``n_cells``, the rows of the ``largest_cell``, and the ``pairs_compared`` of ``all_pairs``."""
+        """Per ``dataset``: ``n_cells``, the size of the ``largest_cell``, and ``pairs_compared`` of ``all_pairs``."""
         stays = self._at_home.selectExpr("dataset", "cell", "1 AS is_home")
-        visits = stays.union(self._visitors.selectExpr("dataset", "cell", "0"))
-        asked = aggregate(visits, ["dataset", "cell"], n_visits="count(*)", n_queries="sum(is_home)")
-        cells = self._cells.frame.join(asked, "cell", "full").selectExpr("* EXCEPT (root)", "coalesce(root, xxhash64(dataset)) AS root")
+        visits = with_columns(stays.union(self._visitors.selectExpr("dataset", "cell", "0")), root="xxhash64(dataset)")
+        asked = aggregate(visits, ["root", "cell", "dataset"], n_visits="count(*)", n_queries="sum(is_home)")
         totals = aggregate(
-            cells,
+            self._cells.frame.join(asked, ["root", "cell"], "full"),
             ["root"],
             dataset="max(dataset)",
             n_cells="count(n_rows)",

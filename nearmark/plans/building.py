@@ -84,20 +84,27 @@ class Build:
         self._stored = downloads.binary(self._binary_needs.as_lookup())
 
     def run(self, search: bool = True) -> Build:
-        """Convert text, check every recipe, import sources, cut subsets from their parents, and ``search``."""
+        """Convert text, check every recipe, import sources, cut subsets from their parents, and ``search``.
+
+        Published datasets are committed as soon as they are imported, and so before their subsets are cut.
+        """
         self._texts.convert()
         self._report()
-        search = search and self._plan.measures["n_searched"] > 0
+        measures = self._plan.measures
+        search = search and measures["n_searched"] > 0
         paths = "IF(problem IS NULL, file_path, NULL) AS file_path"
-        planned = self._plan.gathered.selectExpr("dataset", paths, "signature")
+        planned = self._plan.gathered.selectExpr("dataset", paths, "signature", "flow = 'published' AS is_import")
         if search:
-            planned = planned.union(self._searches.gathered.select("dataset", *OUTPUT))
+            planned = planned.union(self._searches.gathered.selectExpr("dataset", *OUTPUT, "false"))
         due = self._target.unfinished(self._files)
         self._commit.begin(planned, _addressed(self._from_sources(due), due) if due.rows else None)
-        if due.rows and self._plan.measures["n_subsets"]:
+        if measures["n_files"] > measures["n_searched"]:
+            self._commit.finish(planned.where("is_import"))
+        if due.rows and measures["n_subsets"]:
             write_files(_addressed(self._from_parents(due), due), self._target.folder)
-        truths = self._target.write_ground_truth(self._target.store, self._searches, self._k) if search else None
-        self._commit.finish(planned, truths)
+        if measures["n_searched"]:
+            truths = self._target.write_ground_truth(self._target.store, self._searches, self._k) if search else None
+            self._commit.finish(planned.where("NOT is_import"), truths)
         return self
 
     def prune(self) -> Build:

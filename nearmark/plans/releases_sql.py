@@ -4,7 +4,8 @@ from nearmark.plans.inputs_sql import FILE_CONTENTS
 from nearmark.plans.validation_sql import DATASET_CATALOG, DATASET_FINDINGS
 
 # The CRC-32 of the hexadecimal ``digits``, byte by byte from a table of remainders. 3988292384 is its polynomial.
-_REMAINDERS = "list_transform(range(256), lambda n: list_reduce(range(8), lambda r, _: xor(r >> 1, (r & 1) * 3988292384), n))"
+_NEXT_BIT = "lambda rest, _: xor(rest >> 1, (rest & 1) * 3988292384)"
+_REMAINDERS = f"list_transform(range(256), lambda n: list_reduce(range(8), {_NEXT_BIT}, n))"
 _BYTES = "list_transform(regexp_extract_all(digits, '..'), lambda pair: ('0x' || pair)::BIGINT)"
 _NEXT_BYTE = f"lambda crc, byte: xor(crc >> 8, {_REMAINDERS}[(xor(crc, byte) & 255) + 1])"
 _CRC32 = f"xor(list_reduce({_BYTES}, {_NEXT_BYTE}, 4294967295), 4294967295)"
@@ -16,7 +17,9 @@ SELECT *, min(file_path) OVER (PARTITION BY file_bytes, crc32) AS same_as FROM s
 
 RELEASED_FILES = f"""
 WITH {FILE_CONTENTS},
-passed AS (SELECT * FROM ({DATASET_CATALOG}) JOIN ({DATASET_FINDINGS}) USING (dataset) WHERE status != 'FAIL'),
+catalog AS MATERIALIZED ({DATASET_CATALOG}),
+findings AS MATERIALIZED ({DATASET_FINDINGS}),
+passed AS (SELECT * FROM catalog WHERE dataset IN (SELECT dataset FROM findings WHERE status != 'FAIL')),
 wanted AS (
     SELECT dataset, unnest(['base', 'query', 'groundtruth', 'learn']) AS role,
         unnest([base_path, query_path, gt_path, base_path[:-11] || 'learn' || base_path[-6:]]) AS file_path

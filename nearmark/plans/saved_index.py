@@ -49,7 +49,8 @@ class SavedIndex:
         due = pin(states.frame.join(states.as_lookup(kept.select("dataset").distinct()), "dataset", "left_anti"))
         if not due.rows:
             return kept
-        index, build = CellIndex.train(pin(once(base.join(due.as_lookup(), "dataset", "left_semi"))).frame), new_generation()
+        changed = pin(once(base.join(due.as_lookup(), "dataset", "left_semi"))).frame
+        index, build = CellIndex.train(changed), new_generation()
         clustered = index.members.hint("rebalance", "dataset", "cell").sortWithinPartitions("dataset", "cell")
         with_columns(clustered, build=repr(build)).write.parquet((self._members / build).uri)
         return kept.unionByName(with_columns(index.cells.frame.join(due.as_lookup(), "dataset"), build=repr(build)))
@@ -65,10 +66,11 @@ class SavedIndex:
         return members.drop("build")
 
     def probes(self, queries: Pinned, k: int, recall: float, sample_size: int) -> DataFrame:
-        """What :meth:`CellIndex.calibrate` gives. A dataset is calibrated again only for other rows, queries or settings."""
+        """What :meth:`CellIndex.calibrate` gives, measured again only for other rows, queries or settings."""
         states = self._current.as_lookup(self._current.gathered.select("dataset", "state").distinct())
         asked = aggregate(queries.gathered, ["dataset"], queries=state_of("query_id")).join(states, "dataset")
-        wanted = asked.selectExpr("dataset", signature("state", "queries", f"'{k}:{recall}:{sample_size}'") + " AS basis")
+        basis = signature("state", "queries", f"'{k}:{recall}:{sample_size}'")
+        wanted = asked.selectExpr("dataset", f"{basis} AS basis")
         known = pin(wanted.join(self._probes.read(), ["dataset", "basis"], "left"), n_due="count_if(probes IS NULL)")
         if not known.measures["n_due"]:
             return known.as_lookup().drop("basis")

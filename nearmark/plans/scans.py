@@ -77,7 +77,7 @@ def scan_shard_folders(spark: SparkSession, tables: str, output: str | None = No
     Shards follow each other by name. One unsound or differently shaped shard rejects its folder, which
     goes to the report ``rejected_collections``.
     """
-    slabs, _ = shard_collections(spark, tables, output_folder(spark, output, "scan"))
+    slabs = shard_collections(spark, tables, output_folder(spark, output, "scan"))
     vectors = decode(slabs, ["folder", "first_id", "file_path"])
     return vectors.selectExpr("folder", "first_id + vec_id AS vec_id", "file_path", "embedding")
 

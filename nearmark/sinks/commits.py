@@ -33,7 +33,7 @@ RECORDS = (
 
 
 def recorded_datasets(spark: SparkSession, root: Folder) -> DataFrame:
-    """Every ``folder`` under ``root`` that has a record, with the ``job`` that wrote it, its ``state`` and ``files``."""
+    """Every ``folder`` under ``root`` that has a record, with its ``job``, ``state`` and ``files``."""
     schema = arrow.schema_of(RECORDS)
 
     def read(name: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,7 @@ def report(findings: DataFrame, folder: Folder, name: str, level: int = logging.
 
 
 def report_if_any(findings: Pinned, folder: Folder, name: str, *columns: str) -> None:
-    """Like :func:`report`, for what rarely happens: a report is not begun for no findings. ``columns`` default to all."""
+    """Like :func:`report`, for what rarely happens: none is begun for no findings. ``columns`` default to all."""
     if findings.rows or folder.holds(f"{REPORTS}/{name}"):
         report(findings.frame.select(*columns or "*"), folder, name)
 

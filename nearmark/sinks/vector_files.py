@@ -221,7 +221,7 @@ class StagedFiles:
     def insist_on_intact(self) -> None:
         """Raise if storage has failed a file. Unlike the other problems, that says nothing about its source."""
         if damaged := self.files.measures["damaged"]:
-            raise OSError(f"{damaged} is refused, because {self._writer.folder.uri} does not give back what was written")
+            raise OSError(f"{damaged} is refused: {self._writer.folder.uri} does not give back what was written")
 
     def insist_on_all(self) -> None:
         """Raise if any file is refused."""
@@ -251,7 +251,8 @@ def staged_files(slabs: DataFrame, folder: Folder, form: str | None = None) -> I
     receipts = writer.prepare(slabs).mapInArrow(stage, schema_with(slabs, slab_labels, RECEIPT))
     try:
         dealt = receipts.repartition(task_slots(slabs.sparkSession), "file_path", "first_row")
-        ranges = with_columns(dealt, is_staged="part_path IS NOT NULL", end_byte=f"first_row * {ROW_BYTES} + slab_bytes")
+        end_byte = f"first_row * {ROW_BYTES} + slab_bytes"
+        ranges = with_columns(dealt, is_staged="part_path IS NOT NULL", end_byte=end_byte)
         files = pin(
             _verdicts(read_checksums(ranges, folder), file_labels),
             refused="count(problem)",

@@ -4,6 +4,7 @@ import hashlib
 import json
 import re
 import struct
+import zlib
 from collections import defaultdict
 from pathlib import Path
 
@@ -451,6 +452,15 @@ class Tables:
             )
             yield name, "FAIL" if broken else "WARN" if None in paths else "OK", base, queries, truth
 
+    def publish_datasets(self):
+        result, passed = [], {name for name, status, *_ in self._structures() if status != "FAIL"}
+        for name, base, query, truth in self.datasets():
+            paths = {"base": base, "query": query, "groundtruth": truth, "learn": f"{base[:-10]}learn{base[-6:]}"}
+            for role, path in paths.items():
+                if name in passed and (content := self.contents.get(path)) is not None:
+                    result.append((name, role, path.rpartition("/")[2], len(content), zlib.crc32(content)))
+        return result
+
     def verify_datasets_audited(self):
         result = []
         for name, status, base, queries, truth in self._structures():

@@ -57,7 +57,7 @@ def cut_the_last_byte(path):
 
 
 @pytest.mark.parametrize("damage", [zero_the_first_record, cut_the_last_byte, os.remove])
-def test_bytes_lost_after_their_receipt_refuse_the_file_and_leave_the_old_one(spark, tmp_path, form, monkeypatch, damage):
+def test_a_file_that_loses_staged_bytes_is_refused_and_the_old_one_stays(spark, tmp_path, form, monkeypatch, damage):
     target, read = tmp_path / "out.fvecs", vector_files.read_checksums
 
     def read_after_damage(ranges, folder):

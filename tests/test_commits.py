@@ -65,7 +65,7 @@ def test_a_rebuild_leaves_just_the_new_set_of_files_even_after_a_stop(spark, tmp
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(BenchmarkFolder, "write_ground_truth", stop)
         builds.build_all_datasets(spark, new, output, k=3)
-    assert findings(spark, output) == {"moved": (20, "unfinished", "gt_missing"), "thinned": (12, "unfinished"), "dropped": (12,)}
+    assert findings(spark, output) == {"moved": (20, "unfinished", "gt_missing"), "thinned": (12,), "dropped": (12,)}
 
     builds.build_all_datasets(spark, new, output, prune=True, k=3)
     assert findings(spark, output) == {"moved": (20,), "thinned": (12,)}
@@ -142,12 +142,12 @@ def deliver(path, version, names, renames=1000):
     """Commit files whose content and signature are their ``version``, staging only those that are not there."""
     root, planned = Folder(f"file:{path}"), dict.fromkeys(names, version)
     vars(root)["_opened"] = Stopping(renames), str(path)
-    dataset = DatasetFolder(root, "set")
+    dataset, content = DatasetFolder(root, "set"), version.encode()
     dataset.begin(planned, "job", f"{version}-{renames}")
     for name in names:
         if not (file := VectorFile(root, f"set/{name}")).is_finished():
-            manifest = {"generation": version, "signature": version, "file_bytes": 3, "crc32": zlib.crc32(version.encode())}
-            file.publish_plain(put(path / ".staged", version.encode()), manifest)
+            manifest = {"generation": version, "signature": version, "file_bytes": 3, "crc32": zlib.crc32(content)}
+            file.publish_plain(put(path / ".staged", content), manifest)
     dataset.commit(planned, "job")
 
 

@@ -35,7 +35,7 @@ def test_arrays_become_a_dataset_folder_without_a_vector_being_shuffled_or_pinne
     configure({FORM_SETTING: form, SHARD_SIZE_SETTING: 200})
     pin = vector_files.pin
     for module in (files, vector_files):
-        monkeypatch.setattr(module, "pin", lambda frame, **measures: frame.explain("formatted") or pin(frame, **measures))
+        monkeypatch.setattr(module, "pin", lambda frame, **sums: frame.explain("formatted") or pin(frame, **sums))
     files.convert_hdf5(spark, tmp_path / "toy.hdf5", tmp_path / "toy", k=2)
     assert read_file(tmp_path / "toy/toy_base.fvecs").tolist() == TRAIN.tolist()
     assert read_file(tmp_path / "toy/toy_groundtruth.ivecs").tolist() == NEIGHBORS[:, :2].tolist()

@@ -4,11 +4,11 @@ import zlib
 
 import pytest
 
-from nearmark.plans import releases
+from nearmark.plans import releases, releases_sql
 from nearmark.sinks.reports import read_report
 from nearmark.sinks.vector_files import FORM_SETTING, StagedFiles
 from tests.brute_force import file_bytes
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.making import put, snapshot, stored, write_tables
 from tests.test_commits import recorded
 from tests.test_outputs import POINTS, dataset_files, rewritten, stop
@@ -29,6 +29,10 @@ def released(tmp_path):
     return {f"datasets/{path.relative_to(output)}": path.read_bytes() for path in paths}
 
 
+def test_the_sql_agrees_with_zlib(tables, expected):
+    assert_same_rows(run_sql(tables, releases_sql.RELEASED_FILES), expected.publish_datasets())
+
+
 def test_names_and_bytes_stay_and_only_a_passing_datasets_own_files_are_released(spark, tmp_path, configure):
     configure({FORM_SETTING: "shards"})
     base = bytes.fromhex("01000000 0000c07f 63000000 000080ff")
@@ -65,7 +69,8 @@ def test_a_rerun_follows_every_change_and_mends_damage_even_after_a_stop(spark,
         ("rotten", "wrong_checksum"), ("rotten", "missing"), ("rotten", "wrong_size")
     ]
 
-    passing = dataset_files("same", "changed", "rotten") | {"datasets/changed/x_base.fvecs": file_bytes(-POINTS, "fvecs")}
+    passing = dataset_files("same", "changed", "rotten")
+    passing["datasets/changed/x_base.fvecs"] = file_bytes(-POINTS, "fvecs")
     new, before = passing | dataset_files("failing") | {"datasets/failing/x_query.fvecs": b"cut"}, snapshot(output)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(StagedFiles, "publish", stop)

@@ -101,7 +101,8 @@ def test_a_tree_that_cannot_be_broadcast_is_exact_with_a_third_of_equal_and_repe
     points = cloud("clusters", 3000)
     points[::3] = 0
     base, asked = vectors(spark, "base", points).coalesce(2), np.vstack([points[:40], points[:5] + 1000])
-    pruned = PrunedSearch(base.union(base), vectors(spark, "query", asked).coalesce(1), 9, cell_rows=200, most_children=6)
+    queries = vectors(spark, "query", asked).coalesce(1)
+    pruned = PrunedSearch(base.union(base), queries, 9, cell_rows=200, most_children=6)
     assert len(pruned.tree.tiers) > 1
     assert_same_rows(ranked(pruned.lists()).drop("dataset"), list(neighbors(points, asked, 9)))
 
