@@ -83,7 +83,7 @@ def likeness(left: str, right: str) -> Column:
     """How alike the fingerprints in two columns are: 1 less their edit distance over the longer signature's length.
 
     They are compared at the smallest block size that both have. If there is none, the texts differ too much in length,
-    and the likeness is 0. Equal fingerprints give 1, those of unrelated texts about 0.05, and a null gives null.
+    and the likeness is 0. Equal fingerprints give 1, those of unrelated texts about 0.03, and a null gives null.
     """
     sizes = {name: f"bigint(split_part(`{name}`, ':', 1))" for name in (left, right)}
     common = f"greatest({sizes[left]}, {sizes[right]})"

@@ -22,6 +22,7 @@ from nearmark.llm.near_duplicates import find_near_copies
 from nearmark.llm.quality import judge_quality
 from nearmark.llm.substrings import remove_repeated_passages
 from nearmark.llm.toxicity import ToxicityModel
+from nearmark.runtime import frees_scratch
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -31,6 +32,7 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+@frees_scratch
 def mix_sources(spark: SparkSession, tables: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Sample half of all tokens with flattened shares of sources, languages and topics.
 
@@ -39,11 +41,13 @@ def mix_sources(spark: SparkSession, tables: str, recipe: Recipe = Recipe()) ->
     return mix_to_targets(profile_documents(read_table(spark, tables, "documents")), recipe).with_misses()
 
 
+@frees_scratch
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Judge every document by its length, its repetition and its perplexity; see :func:`judge_quality`."""
     return judge_quality(read_table(spark, tables, "documents"))
 
 
+@frees_scratch
 def language_id(spark: SparkSession, tables: str) -> DataFrame:
     """Predict every document's language, learning from those not held out: doc_id, held_out, lang_pred, score."""
     documents = read_table(spark, tables, "documents")
@@ -51,6 +55,7 @@ def language_id(spark: SparkSession, tables: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+@frees_scratch
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Remove runs of 13 or more words that an earlier document has.
 
@@ -60,17 +65,20 @@ def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
+@frees_scratch
 def html_extraction(spark: SparkSession, tables: str) -> DataFrame:
     """The article of every page without what surrounds it: page_id, url, text and its length n_chars."""
     pages = read_table(spark, tables, "pages")
     return MainTextExtractor.fit(pages).extract(pages).selectExpr("*", "CAST(length(text) AS BIGINT) AS n_chars")
 
 
+@frees_scratch
 def near_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Group documents that share 80% of their word pairs: doc_id, n_shingles, component_id, kept."""
     return find_near_copies(read_table(spark, tables, "documents"), shingle_words=2, threshold=0.8)
 
 
+@frees_scratch
 def exact_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Group texts that differ at most in the case of A to Z: doc_id, keep_id, group_size, kept, text_sha256."""
     copies = find_copies(read_table(spark, tables, "documents"))
@@ -82,6 +90,7 @@ def _id_digests(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
 
 
+@frees_scratch
 def bpe_round_trip(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document: doc_id, n_tokens, and SHA-256 digests of the 32-bit ids and of the bytes."""
     encoded = bpe.encode(read_table(spark, tables, "documents"), default_vocabulary(tokenizer_dir), round_trip=True)
@@ -93,6 +102,7 @@ def bpe_round_trip(spark: SparkSession, tables: str, tokenizer_dir: str | None =
     )
 
 
+@frees_scratch
 def toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Score every document, learning from labels not held out: doc_id, held_out, score, predicted, n_clauses."""
     documents = read_table(spark, tables, "documents")
@@ -103,6 +113,7 @@ def toxicity(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def licence_scan(spark: SparkSession, tables: str) -> DataFrame:
     """The licence notices of every document; see :func:`scan_licences`."""
     documents = read_table(spark, tables, "documents")

@@ -15,12 +15,13 @@ from nearmark.functions.sql import aggregate, with_columns
 from nearmark.llm.fingerprints import compare_pairs, fingerprint, likeness
 from nearmark.llm.merkle import Manifest
 from nearmark.llm.prefix_trie import PrefixTrie
-from nearmark.runtime import pin
+from nearmark.runtime import frees_scratch, pin
 
 ID_SPAN_BITS = 16
 DIGESTS_PER_BATCH = 10_000
 
 
+@frees_scratch
 def audit_against(documents: DataFrame, presented: DataFrame) -> DataFrame:
     """Commit to ``documents`` and check every ``presented`` row; see :meth:`~nearmark.llm.merkle.Manifest.verify`.
 
@@ -31,6 +32,7 @@ def audit_against(documents: DataFrame, presented: DataFrame) -> DataFrame:
     return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
 
 
+@frees_scratch
 def compare_revisions(revisions: DataFrame) -> DataFrame:
     """How near each ``text`` is to its ``edited`` version and, as a yardstick, to the document ``next_id``.
 
@@ -75,6 +77,7 @@ def _id_digests(members: DataFrame) -> DataFrame:
     return in_order.mapInArrow(_hash_stretches, "node binary, ids_sha256 string")
 
 
+@frees_scratch
 def describe_trie(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
     """The nodes of the :class:`~nearmark.llm.prefix_trie.PrefixTrie`, each named by its smallest member and depth.
 
