@@ -18,7 +18,7 @@ from nearmark.llm.jobs import default_vocabulary
 from nearmark.llm.mixing import mix_to_targets, profile_documents
 from nearmark.llm.near_duplicates import find_near_copies
 from nearmark.llm.quality import judge_quality
-from nearmark.runtime import output_folder
+from nearmark.runtime import Scratch, output_folder
 from nearmark.sources.tables import table_path
 
 
@@ -78,11 +78,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the table ``documents`` in the folder ``sf_dir``.
 
     Each stage's result is written as Parquet under its name, in the new folder ``output`` or else in one in the
-    shared folder, and read back for the next stage.
+    shared folder, and read back for the next stage. Its checkpoints are freed as soon as it is written.
     """
     folder, docs = output_folder(spark, output, "corpus"), spark.read.parquet(table_path(sf_dir, "documents"))
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), (folder / name).uri
-        result.write.parquet(path)
+        with Scratch():
+            result, path = stage(spark, docs, sf_dir), (folder / name).uri
+            result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
