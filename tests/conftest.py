@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from nearmark.operators import ordering
+from nearmark.operators.search import PILOT_SIZE_SETTING
 from nearmark.operators.side_input import BLOCK_SIZE_SETTING
 from nearmark.runtime import BROADCAST_LIMIT_SETTING
 from nearmark.sinks.vector_files import SHARD_SIZE_SETTING
@@ -75,6 +76,7 @@ def cramped(configure, monkeypatch):
         {
             BROADCAST_LIMIT_SETTING: 0,
             BLOCK_SIZE_SETTING: 20_000,
+            PILOT_SIZE_SETTING: 0,
             SHARD_SIZE_SETTING: 3_000,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.execution.arrow.maxRecordsPerBatch": 7,

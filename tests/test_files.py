@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from nearmark import files
+from nearmark.operators.search import PILOT_SIZE_SETTING
 from nearmark.sinks import vector_files
 from nearmark.sinks.vector_files import FORM_SETTING, FORMS, SHARD_SIZE_SETTING
 from nearmark.storage import VectorFile
@@ -105,6 +106,16 @@ def test_numpy_sampler_reproduces_a_known_split(spark, tmp_path):
         files.hold_out_queries(spark, source, *targets, num_queries=10)
 
 
+@pytest.mark.parametrize("k", [4, 300])
+def test_a_pilot_changes_no_ground_truth_with_ties_negative_scores_or_too_few_rows(spark, tmp_path, configure, k):
+    configure({PILOT_SIZE_SETTING: 0})
+    rows = np.random.default_rng(11).integers(-3, 4, (200, 3))
+    base, asked = put(tmp_path / "b.i8bin", file_bytes(rows, "i8bin")), tmp_path / "q.fvecs"
+    files.write_ground_truth(spark, base, put(asked, file_bytes(rows[:9], "fvecs")), tmp_path / "t.ivecs", k, "ip")
+    best = np.argsort(-rows[:9] @ rows.T, axis=1, kind="stable")
+    assert read_file(tmp_path / "t.ivecs")[:, :200].tolist() == best[:, :k].tolist()
+
+
 @pytest.fixture(params=FORMS)
 def form(request, configure):
     """Each form of file, with slabs and shards of a few rows."""
