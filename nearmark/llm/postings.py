@@ -2,7 +2,8 @@
 
 A posting says that a key occurs at a place in a document. Each task first settles the repeats among its own
 documents, so a key that most documents share travels once per task. The remaining postings are shuffled in
-compact packs, one per hash bucket, and each bucket is settled in memory.
+compact packs, one per hash bucket, and each bucket is settled in memory. Where the buckets are so many that packs
+would be nearly empty, postings first travel to coarse buckets, whose tasks pack them again for the fine ones.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nearmark.functions.arrow import joined_bytes, runs, starts_run, to_binary
+from nearmark.functions.sql import with_columns
 from nearmark.llm.hashing import changes, first_occurrences
 from nearmark.runtime import task_slots
 
 POSTINGS_PER_FLUSH = 1 << 19
 POSTINGS_PER_BUCKET = 1 << 18
 BUCKETS_PER_TASK = 32
+FEWEST_POSTINGS_PER_PACK = 16
 PACKS = "bucket bigint, n bigint, keys binary, id_gaps binary, places binary, settled binary"
 REPEAT_COLUMNS = ("doc_id", "place", "earlier_id", "earlier_place")
 
@@ -118,6 +121,29 @@ def _unpack(packs: pa.Table, key_type: type) -> Postings:
     return Postings(keys, doc_ids, _from_varints(packs["places"])).at(np.argsort(doc_ids, kind="stable"))
 
 
+def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The packs of each bucket, from batches that are sorted by bucket."""
+    pieces = (piece for batch in batches for piece in runs(batch, starts_run(batch, ["bucket"])))
+    return (bucket for _, bucket in groupby(pieces, lambda piece: piece["bucket"][0].as_py()))
+
+
+def _repacked(coarse_packs: DataFrame, coarse: int, buckets: int, key_type: type, tasks: int) -> DataFrame:
+    """Turn packs for ``coarse`` buckets, which have whole keys, into packs for ``buckets``.
+
+    A coarse bucket is a range of the fine ones. Its packs are dealt into lanes of about one flush each.
+    """
+    lanes = math.ceil(buckets * POSTINGS_PER_BUCKET / POSTINGS_PER_FLUSH / coarse)
+
+    def repack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lane in _buckets(batches):
+            packs = pa.Table.from_batches(list(lane))
+            yield _pack(_unpack(packs, np.uint64), joined_bytes(packs["settled"]), buckets, key_type)
+
+    in_lanes = with_columns(coarse_packs, bucket=f"bucket * {lanes} + pmod(xxhash64(keys, id_gaps), {lanes})")
+    dealt = in_lanes.repartition(tasks, "bucket").sortWithinPartitions("bucket", "keys", "id_gaps", "places")
+    return dealt.mapInArrow(repack, PACKS)
+
+
 def find_repeats(
     rows: DataFrame,
     make_postings: Callable[[Iterable[pa.RecordBatch]], Iterable[Postings]],
@@ -138,22 +164,26 @@ def find_repeats(
     """
     slots = task_slots(rows.sparkSession)
     buckets = max(4 * slots, math.ceil(expected / POSTINGS_PER_BUCKET))
+    tasks = max(2 * slots, buckets // BUCKETS_PER_TASK)
+    is_relayed = buckets * FEWEST_POSTINGS_PER_PACK > POSTINGS_PER_FLUSH
+    first_buckets, first_key_type = (math.isqrt(buckets), np.uint64) if is_relayed else (buckets, key_type)
     names = [*REPEAT_COLUMNS, *["key"] * with_keys]
     settle = partial(_settle, with_keys=with_keys, with_origins=with_origins)
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in _flushes(make_postings(batches)):
             settled, unsettled = settle(postings)
-            yield _pack(unsettled, settled, buckets, key_type)
+            yield _pack(unsettled, settled, first_buckets, first_key_type)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in runs(batch, starts_run(batch, ["bucket"])))
-        for _, bucket in groupby(pieces, lambda piece: piece["bucket"][0].as_py()):
+        for bucket in _buckets(batches):
             packs = pa.Table.from_batches(list(bucket))
             carried = joined_bytes(packs["settled"]).view(np.int64).reshape(-1, len(names))
             for repeats in (carried, settle(_unpack(packs, key_type))[0]):
                 yield pa.RecordBatch.from_arrays(list(repeats.T), names)
 
     packed = rows.sortWithinPartitions(*order).mapInArrow(scatter, PACKS)
-    dealt = packed.repartition(max(2 * slots, buckets // BUCKETS_PER_TASK), "bucket").sortWithinPartitions("bucket")
+    if is_relayed:
+        packed = _repacked(packed, first_buckets, buckets, key_type, tasks)
+    dealt = packed.repartition(tasks, "bucket").sortWithinPartitions("bucket")
     return dealt.mapInArrow(gather, ", ".join(f"{name} bigint" for name in names))
