@@ -1,8 +1,10 @@
 """Group near copies: banded HyperMinHash proposes pairs, its estimate screens them, and full sets confirm them.
 
-No bucket is expanded into all its pairs. Documents with equal sets collapse into one. Then each member of a bucket
-is tried against one earlier member, which links most of a group of any size in linear work. Last, in the buckets
-that still hold several components, the members outside the largest are screened against all others, in tiles.
+No bucket is expanded into all its pairs. Documents with equal sets collapse into one. Then each is tried against the
+one earlier document that most of its bands name, which links most of a group of any size in linear work. A bucket that
+is still *crowded* with unlinked members, as by the pages of one template, gives way to those of their rarest shingles,
+where each is tried against one hub; see :mod:`~nearmark.llm.rare_shingles`. Last, in the buckets of either kind that
+hold several components, the members outside the largest are screened against all others, in tiles.
 
 Sets are compared in *cells*: bounded parts of a component, which a *visitor* enters once however many of the
 residents it resembles, and leaves with at most one link.
@@ -23,15 +25,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearmark.functions.arrow import joined_bytes, to_binary
+from nearmark.functions.sql import aggregate, with_columns
 from nearmark.llm.components import connected_components, relabel
 from nearmark.llm.corpus import identified_texts
 from nearmark.llm.hashing import changes
 from nearmark.llm.hyperminhash import BUCKETS, Banding, Comparison, shingle_sets, sketch
 from nearmark.llm.joins import attach, attach_skewed, attach_sparse
 from nearmark.llm.postings import Postings, find_repeats
-from nearmark.llm.words import chunks
-from nearmark.runtime import Pinned, pin
+from nearmark.llm.rare_shingles import rare_buckets
+from nearmark.llm.words import chunks, sums_by_text
+from nearmark.runtime import Pinned, busy_task_count, pin
 
+# A band's bucket is crowded if more members than this lie outside its largest component.
+MOST_OUTSIDERS = 16
+ANY_SIZE = f"{2**63 - 1}L"
 TILE_SIDE = 512
 CELL_SHINGLES = 1 << 15
 VISITORS_PER_TASK = 2000
@@ -76,12 +83,12 @@ def _as_batches(pairs: Iterable[tuple[int, int]], names: list[str]) -> Iterator[
 
 
 def _tiles(batches: Batches) -> Iterator[list[np.ndarray]]:
-    """The ids, components, cells, set sizes and registers of each tile of rows that are sorted by tile."""
+    """The ids, components, cells, set sizes, reaches and registers of each tile of rows that are sorted by tile."""
 
     def pieces() -> Iterator[tuple]:
         for batch in batches:
             tiles = batch["tile"].to_numpy()
-            columns = [batch[name].to_numpy() for name in ("doc_id", "component", "cell", "n_shingles")]
+            columns = [batch[name].to_numpy() for name in ("doc_id", "component", "cell", "n_shingles", "reach")]
             columns.append(_registers(batch))
             bounds = [*np.flatnonzero(changes(tiles)).tolist(), len(tiles)]
             for start, end in zip(bounds, bounds[1:]):
@@ -93,15 +100,32 @@ def _tiles(batches: Batches) -> Iterator[list[np.ndarray]]:
 
 def _plausible_visits(threshold: float, batches: Batches) -> Iterator[tuple[int, int]]:
     """Screen each member of a tile against the components that come after its own."""
-    for ids, components, cells, sizes, registers in _tiles(batches):
+    for ids, components, cells, sizes, reaches, registers in _tiles(batches):
         starts = np.flatnonzero(changes(components)).tolist()
         for start, end in zip(starts, starts[1:]):
             for member in range(start, end):
-                compared = Comparison.of(registers[member], sizes[member], registers[end:], sizes[end:])
-                for cell in set(cells[end:][compared.may_reach(threshold)].tolist()):
+                others = end + np.flatnonzero((sizes[end:] <= reaches[member]) & (reaches[end:] >= sizes[member]))
+                compared = Comparison.of(registers[member], sizes[member], registers[others], sizes[others])
+                for cell in set(cells[others[compared.may_reach(threshold)]].tolist()):
                     yield int(ids[member]), cell
 
 
+class _Residents:
+    """The full sets of one cell end to end, so that a visitor is compared with all of them at once."""
+
+    def __init__(self, sets: dict[int, np.ndarray]):
+        self._ids, self._shingles = list(sets), np.concatenate(list(sets.values()))
+        self._sizes = np.array([len(shingles) for shingles in sets.values()])
+
+    def closest(self, shingles: np.ndarray) -> tuple[int, Fraction]:
+        """The resident that is most similar to a sorted set, and that similarity."""
+        is_shared = shingles.take(shingles.searchsorted(self._shingles), mode="clip") == self._shingles
+        shared = sums_by_text(is_shared, self._sizes)
+        united = len(shingles) + self._sizes - shared
+        best = np.argmax(shared / united)
+        return self._ids[best], Fraction(int(shared[best]), int(united[best]))
+
+
 def _confirmed_links(width: int, threshold: Fraction, batches: Batches) -> Iterator[tuple[int, int]]:
     """Compare the visitors of each cell, which stream by after its residents, with those residents' full sets."""
 
@@ -110,17 +134,14 @@ def _confirmed_links(width: int, threshold: Fraction, batches: Batches) -> Itera
             columns = (chunk[name].to_numpy(zero_copy_only=False).tolist() for name in ("cell", "visits", "doc_id"))
             yield from zip(*columns, shingle_sets(chunk["text"], width))
 
-    for _, cell in groupby(rows(), lambda row: row[0]):
-        residents: dict[int, np.ndarray] = {}
-        for _, visits, doc_id, shingles in cell:
-            if not visits:
-                residents[doc_id] = shingles
-                continue
-            for resident, others in residents.items():
-                shared = np.count_nonzero(shingles.take(shingles.searchsorted(others), mode="clip") == others)
-                if int(shared) >= threshold * (len(shingles) + len(others) - int(shared)):
-                    yield doc_id, resident
-                    break
+    for (_, visits), group in groupby(rows(), lambda row: row[:2]):
+        if not visits:
+            residents = _Residents({doc_id: shingles for *_, doc_id, shingles in group})
+            continue
+        for *_, doc_id, shingles in group:
+            resident, similarity = residents.closest(shingles)
+            if similarity >= threshold:
+                yield doc_id, resident
 
 
 @dataclass(frozen=True)
@@ -152,18 +173,35 @@ class _Candidates:
         )
         rows = attach(self.texts.frame, pin(hosts.union(guests)), "doc_id").repartition("cell", "copy")
         links = partial(_confirmed_links, self.width, Fraction(str(self.threshold)))
-        return rows.sortWithinPartitions("cell", "visits").mapInArrow(
+        return rows.sortWithinPartitions("cell", "visits", "doc_id").mapInArrow(
             lambda batches: _as_batches(links(batches), ["a", "b"]), "a bigint, b bigint"
         )
 
+    def try_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The links (a, b) among ``pairs`` (visitor, host), of which any number may have the same host."""
+        both = "stack(2, visitor, 0, host, 1) AS (id, weight)"
+        ends = pairs.selectExpr("xxhash64(visitor, host) AS tile", both)
+        tiles = ends.selectExpr("tile", "id AS doc_id", "id AS component", "id AS cell", "weight")
+        visits = self.screen(tiles.withColumn("reach", F.expr(ANY_SIZE)))
+        return self.confirm(visits, self.sketches.frame.selectExpr("doc_id", "doc_id AS cell"))
+
+    def by_rare_shingles(self, crowd: Pinned) -> DataFrame:
+        """The :func:`rare_buckets` of the documents in ``crowd`` (doc_id, component)."""
+        texts = attach_sparse(self.texts.frame, crowd, "doc_id")
+        tasks = busy_task_count(texts.sparkSession, self.texts.nbytes)
+        return rare_buckets(texts.coalesce(tasks), self.width, Fraction(str(self.threshold)))
 
-def _link_to_earlier_members(repeats: DataFrame, candidates: _Candidates) -> DataFrame:
-    """Try each member of a bucket against the one earlier member that the index paired it with."""
-    pairs = repeats.select("doc_id", "earlier_id").distinct()
-    both = "stack(2, doc_id, 0, earlier_id, 1) AS (id, weight)"
-    ends = pairs.selectExpr("xxhash64(doc_id, earlier_id) AS tile", both)
-    visits = candidates.screen(ends.selectExpr("tile", "id AS doc_id", "id AS component", "id AS cell", "weight"))
-    return candidates.confirm(visits, candidates.sketches.frame.selectExpr("doc_id", "doc_id AS cell"))
+
+def _likeliest(proposals: DataFrame, host: str) -> DataFrame:
+    """Each doc_id as a visitor, with the other document that its ``proposals`` name most often as ``host``."""
+    pairs = proposals.selectExpr("doc_id AS visitor", f"{host} AS host").where("visitor != host")
+    return aggregate(pairs.groupBy("visitor", "host").count(), ["visitor"], host="min(struct(-count, host)).host")
+
+
+def _unconnected(pairs: DataFrame, labels: Pinned) -> DataFrame:
+    """The ``pairs`` whose visitor and host lie in different components."""
+    ends = with_columns(pairs, own="visitor", other="host")
+    return relabel(relabel(ends, "own", labels), "other", labels).where("own != other").select(*pairs.columns)
 
 
 def _cells(sketches: DataFrame, labels: Pinned) -> Pinned:
@@ -174,30 +212,60 @@ def _cells(sketches: DataFrame, labels: Pinned) -> Pinned:
     return pin(attach_skewed(placed, weights, "component").selectExpr("doc_id", "component", "weight", cell))
 
 
-def _link_across_components(repeats: DataFrame, candidates: _Candidates, labels: Pinned) -> DataFrame:
-    """Try all pairs that share a bucket and are not yet connected.
+def _mixed_buckets(members: DataFrame) -> Pinned:
+    """The buckets of several components, with their size, their largest component and the members outside it."""
+    shares = members.groupBy("key", "component").count()
+    buckets = aggregate(shares, ["key"], size="sum(count)", top="max(struct(count, component))")
+    described = buckets.selectExpr("key", "size", "top.component AS largest", "size - top.count AS outsiders")
+    return pin(described.where("outsiders > 0"), crowded=f"count_if(outsiders > {MOST_OUTSIDERS})")
+
+
+def _in_tiles(members: DataFrame, buckets: Pinned) -> DataFrame:
+    """Tiles in which every pair that shares one of the mixed ``buckets`` and is not yet connected meets.
 
     A large bucket's members are dealt into blocks, those outside its largest component into the first ones,
     and each of these first blocks meets every block in a tile.
     """
-    cells = _cells(candidates.sketches.frame, labels)
-    ends = repeats.selectExpr("key", "explode(array(doc_id, earlier_id)) AS doc_id").distinct()
-    members = pin(attach(ends, cells, "doc_id")).frame
-    shares = members.groupBy("key", "component").count()
-    buckets = shares.groupBy("key").agg(F.expr("sum(count) AS size"), F.expr("max(struct(count, component)) AS top"))
-    mixed = buckets.where("size > 2 AND top.count < size").selectExpr(
-        "key",
-        "top.component AS largest",
-        f"ceil((size - top.count) / {TILE_SIDE}) AS outer_blocks",
-        f"if(size > {TILE_SIDE}, ceil(top.count / {TILE_SIDE}), 0) AS inner_blocks",
+    sized = with_columns(
+        attach_skewed(members, buckets, "key"),
+        outer_blocks=f"ceil(outsiders / {TILE_SIDE})",
+        inner_blocks=f"if(size > {TILE_SIDE}, ceil((size - outsiders) / {TILE_SIDE}), 0)",
     )
     block = """if(component = largest AND inner_blocks > 0,
                   outer_blocks + pmod(xxhash64(doc_id), inner_blocks), pmod(xxhash64(doc_id), outer_blocks))"""
     partner = "explode(sequence(0L, outer_blocks + if(block < outer_blocks, inner_blocks, 0) - 1))"
     tile = "xxhash64(key, least(block, partner), greatest(block, partner)) AS tile"
-    dealt = attach_skewed(members, pin(mixed), "key").withColumn("block", F.expr(block))
-    tiles = dealt.withColumn("partner", F.expr(partner)).selectExpr(tile, "doc_id", "component", "cell", "weight")
-    return candidates.confirm(candidates.screen(tiles), cells.frame.select("doc_id", "cell"))
+    dealt = with_columns(with_columns(sized, block=block), partner=partner)
+    return dealt.selectExpr(tile, "doc_id", "component", "cell", "weight", "reach")
+
+
+def _beyond_crowd(members: DataFrame, crowd: Pinned) -> DataFrame:
+    """The members of the bands' buckets that have someone outside the ``crowd``; rare shingles cover the others."""
+    needed = pin(attach(members, crowd, "doc_id", how="left_anti").select("key").distinct())
+    return attach_skewed(members, needed, "key").selectExpr("key", "doc_id", f"{ANY_SIZE} AS reach")
+
+
+def _components(repeats: DataFrame, candidates: _Candidates) -> Pinned:
+    """Label the documents that are joined by chains of confirmed links within the buckets of ``repeats``."""
+    labels = connected_components(candidates.try_pairs(_likeliest(repeats, "earlier_id")))
+    cells = _cells(candidates.sketches.frame, labels)
+    ends = repeats.selectExpr("key", "explode(array(doc_id, earlier_id)) AS doc_id").distinct()
+    members = pin(attach(with_columns(ends, reach=ANY_SIZE), cells, "doc_id")).frame
+    buckets = _mixed_buckets(members)
+    if buckets.measures["crowded"]:
+        mixed = pin(attach_skewed(members, buckets, "key").select("key", "doc_id", "component", "outsiders")).frame
+        crowd = pin(mixed.where(f"outsiders > {MOST_OUTSIDERS}").select("doc_id", "component").distinct())
+        rare = candidates.by_rare_shingles(crowd)
+        spokes = pin(_unconnected(_likeliest(rare, "hub"), labels))
+        if spokes.rows:
+            labels = connected_components(candidates.try_pairs(spokes.frame).union(labels.frame))
+            cells = _cells(candidates.sketches.frame, labels)
+        members = pin(attach(_beyond_crowd(mixed, crowd).union(rare.drop("hub")), cells, "doc_id")).frame
+        buckets = _mixed_buckets(members)
+    if not buckets.rows:
+        return labels
+    links = candidates.confirm(candidates.screen(_in_tiles(members, buckets)), cells.frame.select("doc_id", "cell"))
+    return connected_components(links.union(labels.frame))
 
 
 def _equal_sets(sketches: DataFrame) -> Pinned:
@@ -235,8 +303,7 @@ def find_near_copies(
     sharing = pin(repeats.selectExpr("explode(array(doc_id, earlier_id)) AS doc_id").distinct())
     their_sketches = pin(attach_sparse(filled.drop("set_digest"), sharing, "doc_id"))
     candidates = _Candidates(their_sketches, pin(attach_sparse(texts, sharing, "doc_id")), shingle_words, threshold)
-    so_far = connected_components(_link_to_earlier_members(repeats, candidates))
-    labels = connected_components(_link_across_components(repeats, candidates, so_far).union(so_far.frame))
+    labels = _components(repeats, candidates)
 
     rows = sketches.frame.selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
     grouped = relabel(relabel(rows, "component_id", copies), "component_id", labels)

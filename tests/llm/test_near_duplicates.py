@@ -1,4 +1,7 @@
 import random
+from collections import defaultdict
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -7,6 +10,7 @@ from nearmark.llm import components, jobs, near_duplicates
 from nearmark.llm.hashing import mix
 from nearmark.llm.hyperminhash import Banding, Comparison, sketch
 from nearmark.llm.near_duplicates import find_near_copies
+from nearmark.llm.rare_shingles import rare_buckets
 from tests.llm import plain
 from tests.llm.making import by_id, documents, prose
 
@@ -56,6 +60,52 @@ def test_a_loose_family_is_linked_completely_through_small_tiles_and_cells(spark
     assert by_id(find_near_copies(documents(spark, texts), 2), "n_shingles", "component_id") == expected
 
 
+def pages_of_a_template(count, own_words):
+    template = prose(-1, 320)
+    return {number: f"{template} {prose(number + 2, own_words(number))}" for number in range(count)}
+
+
+def test_work_on_the_pages_of_one_template_grows_in_proportion(spark, monkeypatch):
+    confirm, compared = near_duplicates._Candidates.confirm, []
+
+    def counting(candidates, visits, residents):
+        compared[-1] += visits.join(residents, "cell").count()
+        return confirm(candidates, visits, residents)
+
+    monkeypatch.setattr(near_duplicates._Candidates, "confirm", counting)
+    for count in (2000, 8000):
+        compared.append(0)
+        pages = documents(spark, pages_of_a_template(count, lambda number: 60))
+        assert find_near_copies(pages).where("kept").count() == count
+    assert compared[1] < 5 * compared[0] and compared[1] < 2 * 8000
+
+
+@pytest.mark.parametrize("threshold", [0.8, 2 / 3])
+def test_pages_on_both_sides_of_the_threshold_match_all_pairs(spark, threshold):
+    texts = pages_of_a_template(300, lambda number: 180 - number // 2)
+    texts |= {1000 + number: f"{texts[number]} {prose(-number, 25)}" for number in range(0, 300, 7)}
+    sets = {key: set(zip(text.split(), text.split()[1:])) for key, text in texts.items()}
+    least = Fraction(str(threshold))
+    links = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b])]
+    expected = plain.components(list(texts), links)
+    assert 20 < len(set(expected.values())) < 290
+    assert by_id(find_near_copies(documents(spark, texts), 2, threshold), "component_id") == expected
+
+
+def test_every_similar_pair_shares_a_rare_bucket_within_reach(spark):
+    draw = random.Random(5)
+    sets = {number: set(draw.sample("abcdefghijklm", draw.randint(1, 12))) for number in range(250)}
+    texts = documents(spark, {key: " ".join(words) for key, words in sets.items()})
+    crowd, reaches = texts.selectExpr("doc_id", "doc_id % 99 AS component", "text"), defaultdict(dict)
+    for row in rare_buckets(crowd, 1, Fraction(4, 5)).collect():
+        reaches[row.doc_id][row.key] = row.reach
+    margins = {(a, b): 5 * len(sets[a] & sets[b]) - 4 * len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    assert 0 in margins.values()
+    for a, b in (pair for pair, margin in margins.items() if margin >= 0 and (pair[0] - pair[1]) % 99):
+        shared = reaches[a].keys() & reaches[b].keys()
+        assert any(reaches[a][key] >= len(sets[b]) and reaches[b][key] >= len(sets[a]) for key in shared)
+
+
 def test_odd_rows_and_ties(spark):
     long, words = prose(2, 200_000), [f"w{number}" for number in range(15)]
     texts = {1: None, 2: "", 3: " \n", 4: "One", 5: " one ", 6: "É", 7: "é", 8: "one two", 9: long, 10: f"{long} more"}
