@@ -14,23 +14,20 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearmark.functions.sql import with_columns
+from nearmark.functions.sql import aggregate, with_columns
 from nearmark.llm.corpus import uniform_draw, valid_text
-from nearmark.llm.hashing import mix
 from nearmark.llm.joins import attach_skewed
-from nearmark.llm.words import Words, chunks
+from nearmark.llm.topics import Clustering, find_topics
 from nearmark.runtime import Pinned, pin
 
 log = logging.getLogger(__name__)
 
 DIMENSIONS = ("source", "lang", "topic")
-PROFILES = "doc_id bigint, source string, lang string, topic string, n_tokens bigint"
 UNNAMED = "unknown"
-SHORTEST_CONTENT_WORD = 5
+TOKEN = r"[^\x20\x09-\x0D]+"
 CELLS_PER_TASK = 200_000
 # A factor that cannot meet its target would grow without end.
 LARGEST_FACTOR = 1e6
@@ -42,6 +39,7 @@ class Recipe:
 
     ``weights`` maps a dimension to the weights of its values; values that it does not list get nothing. In
     the other dimensions a value weighs its tokens to the power ``smoothing``, which favours the small ones.
+    Topics are flattened like that within each language, so that their targets never contradict the languages'.
     """
 
     token_share: float = 0.5
@@ -85,25 +83,22 @@ class Mixture:
         return marked
 
 
-def _profile(topics: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words = Words.of(pc.ascii_lower(chunk["text"]))
-        is_content = words.lengths >= SHORTEST_CONTENT_WORD
-        groups = (mix(words.hashes()[is_content]) % np.uint64(topics)).view(np.int64)
-        cells = words.owners()[is_content] * topics + groups
-        votes = np.bincount(cells, minlength=len(chunk) * topics).reshape(-1, topics)
-        topic = pa.array(votes.argmax(axis=1), mask=~votes.any(axis=1)).cast(pa.string())
-        yield chunk.drop_columns("text").append_column("topic", topic).append_column("n_tokens", pa.array(words.counts))
+def _named(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(UNNAMED)).alias(column)
 
 
-def profile_documents(documents: DataFrame, topics: int = 8) -> DataFrame:
-    """What :func:`mix_to_targets` needs, for documents that have neither token counts nor topic labels.
+def profile_documents(documents: DataFrame, topics: Clustering | str = Clustering()) -> DataFrame:
+    """What :func:`mix_to_targets` needs, for documents that have no token counts.
 
-    Tokens are the runs between white space. Words of five or more bytes are hashed into ``topics`` groups, and a
-    document's topic is the group that it uses most (the first of equal ones): a lexical stand-in for a classifier.
+    Tokens are the runs between white space, of which a null text has none. ``topics`` names a column of your own
+    labels, or says how to cluster the texts; see :func:`~nearmark.llm.topics.find_topics`.
     """
-    rows = documents.select(F.col("doc_id").cast("bigint"), "source", "lang", valid_text())
-    return rows.mapInArrow(partial(_profile, topics), PROFILES)
+    known = [F.col("doc_id").cast("bigint"), "source", _named("lang")]
+    if isinstance(topics, str):
+        tokens = F.regexp_count(valid_text(), F.lit(TOKEN)).cast("bigint")
+        return documents.select(*known, F.col(topics).alias("topic"), tokens.alias("n_tokens"))
+    found = find_topics(documents.select(*known, valid_text()), topics)
+    return found.selectExpr("doc_id", *DIMENSIONS, "n_words AS n_tokens")
 
 
 def _targets(cells: Pinned, dimension: str, recipe: Recipe) -> DataFrame:
@@ -119,6 +114,30 @@ def _targets(cells: Pinned, dimension: str, recipe: Recipe) -> DataFrame:
     return weighted.frame.select(dimension, "available", (F.col("weight") * per_weight).alias("target"))
 
 
+def _topic_targets(cells: Pinned, languages: DataFrame, smoothing: float) -> DataFrame:
+    """Divide the target of each of the ``languages`` among its topics, by their tokens to the power ``smoothing``.
+
+    What a topic is too small to give falls to the others, in proportion to the tokens that they have left.
+    """
+
+    def with_totals(parts: DataFrame, **totals: str) -> DataFrame:
+        return attach_skewed(parts, pin(aggregate(parts, ["lang"], **totals)), "lang")
+
+    parts = aggregate(cells.gathered, ["lang", "topic"], tokens="sum(tokens)", weight=f"pow(sum(tokens), {smoothing}D)")
+    parts = with_totals(attach_skewed(parts, pin(languages.select("lang", "target")), "lang"), weights="sum(weight)")
+    parts = with_columns(parts, share="least(target * weight / weights, tokens)")
+    parts = with_totals(parts, given="sum(share)", room="sum(tokens - share)")
+    topped_up = "share + coalesce(try_divide((target - given) * (tokens - share), room), 0)"
+    return aggregate(parts, ["topic"], available="sum(tokens)", target=f"sum({topped_up})")
+
+
+def _all_targets(cells: Pinned, recipe: Recipe) -> dict[str, DataFrame]:
+    targets = {name: _targets(cells, name, recipe) for name in DIMENSIONS if name != "topic" or name in recipe.weights}
+    if "topic" not in targets:
+        targets["topic"] = _topic_targets(cells, targets["lang"], recipe.smoothing)
+    return targets
+
+
 def _rake_in_memory(recipe: Recipe, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (batches := list(batches)):
         return
@@ -163,11 +182,11 @@ def mix_to_targets(profiles: DataFrame, recipe: Recipe = Recipe()) -> Mixture:
     the seed and doc_id, so rows with the same id, or with none, share one. Other columns are ignored, and an empty
     table gives no rows.
     """
-    named = (F.coalesce(F.col(name).cast("string"), F.lit(UNNAMED)).alias(name) for name in DIMENSIONS)
+    named = map(_named, DIMENSIONS)
     rows = pin(profiles.select("doc_id", *named, F.expr("greatest(CAST(n_tokens AS BIGINT), 0) AS n_tokens"))).frame
     totals = rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
     cells = pin(totals.where("tokens > 0"), tokens="sum(tokens)")
-    targets, aimed = {name: _targets(cells, name, recipe) for name in DIMENSIONS}, cells.frame
+    targets, aimed = _all_targets(cells, recipe), cells.frame
     for name in DIMENSIONS:
         aimed = attach_skewed(aimed, pin(targets[name].selectExpr(name, f"target AS {name}_target")), name)
     if cells.rows <= CELLS_PER_TASK:

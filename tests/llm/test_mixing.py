@@ -66,10 +66,16 @@ def test_probabilities_equal_those_of_plain_raking_and_an_early_stop_is_reported
     assert {row[1:4]: row.missed_targets for row in rows} == missed and any(missed.values())
 
 
-def test_a_tie_between_topics_goes_to_the_first(spark):
-    words = ["alpha", "bravo", "charlie"]
-    topics = by_id(profile_documents(documents(spark, enumerate([*words, " ".join(words)])), 1000), "topic")
-    assert len(set(topics.values())) == 3 and int(topics[3]) == min(map(int, topics.values()))
+def test_topics_within_languages_are_flattened_without_moving_the_languages(spark):
+    sizes = {("en", "news"): 900, ("en", "law"): 99, ("en", "verse"): 1, ("de", "Sport"): 300, ("de", "Recht"): 100}
+    cells = [cell for cell, size in sizes.items() for _ in range(size)]
+    rows = [(number, "web", lang, subject, "two\twords") for number, (lang, subject) in enumerate(cells)]
+    table = spark.createDataFrame(rows, "doc_id int, source string, lang string, subject string, text string")
+    marginals = mix_to_targets(profile_documents(table.coalesce(2), "subject")).marginals.collect()
+    targets = {row.value: row.target for row in marginals}
+    assert {row.value: row.expected for row in marginals} == pytest.approx(targets, rel=1e-4)
+    assert targets["en"] / targets["de"] == pytest.approx(2.5**0.7) and targets["web"] == pytest.approx(1400)
+    assert targets["Sport"] / targets["Recht"] == pytest.approx(3**0.7) and targets["verse"] == pytest.approx(2)
 
 
 def test_job_flattens_the_languages(spark, corpus, corpus_texts):
