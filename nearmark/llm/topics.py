@@ -28,6 +28,8 @@ TERMS_PER_CHUNK = 1 << 15
 SUMS_PER_BLOCK = 1 << 11
 # Weights are rounded to multiples of one over this before they are added up.
 UNIT = 1 << 16
+# A topic is seeded only by at least this part of an even share of the sample, so that stray texts found none.
+SMALLEST_SEED = 0.25
 
 Batches = Iterable[pa.RecordBatch]
 Addends = tuple[np.ndarray, np.ndarray | int]
@@ -78,21 +80,26 @@ def _features(bags: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.repeat(firsts, byte_lengths(bags["levels"])) + joined_bytes(bags["terms"]).view(np.uint16)
 
 
-def ward_labels(similarities: np.ndarray, clusters: int) -> np.ndarray:
-    """Merge unit vectors, always where it adds the least variance, until at most ``clusters`` different ones remain."""
+def ward_labels(similarities: np.ndarray, clusters: int, least_size: float = 1) -> np.ndarray:
+    """Merge unit vectors, always where that adds the least variance (Ward, 1963), and number the clusters.
+
+    The result is the last state that comes closest to having ``clusters`` of ``least_size`` or more, without having
+    more of them or parting equal vectors. The members of smaller clusters get -1.
+    """
     costs, labels = 1 - similarities.astype(np.float64), np.arange(len(similarities))
-    sizes = np.ones(len(labels))
+    sizes, best = np.ones(len(labels)), np.zeros_like(labels)
     np.fill_diagonal(costs, np.inf)
-    for left in range(len(labels), 1, -1):
+    for _ in range(len(labels) - 1):
         one, other = divmod(int(costs.argmin()), len(labels))
-        if left <= clusters and costs[one, other] > 1 / UNIT:
-            break
+        is_large = sizes >= least_size
+        if best.max() < is_large.sum() <= clusters and costs[one, other] > 1 / UNIT:
+            best = np.where(is_large, is_large.cumsum() - 1, -1)[labels]
         both = (sizes + sizes[one]) * costs[one] + (sizes + sizes[other]) * costs[other] - sizes * costs[one, other]
         costs[one] = costs[:, one] = both / (sizes + sizes[one] + sizes[other])
         costs[other] = costs[:, other] = np.inf
-        sizes[one] += sizes[other]
+        sizes[one], sizes[other] = sizes[one] + sizes[other], 0
         labels[labels == other] = one
-    return np.unique(labels, return_inverse=True)[1]
+    return best
 
 
 @dataclass(frozen=True)
@@ -121,13 +128,15 @@ class _Space:
         return features * self.centroids.shape[1] + np.repeat(topics, sizes), np.rint(weights * UNIT).astype(np.int64)
 
     def seeded(self, bags: pa.Table) -> pa.Table:
-        """The sampled bags of one model, each with its first ``topic``."""
+        """The sampled bags of one model, each with its first ``topic``; those that resemble too few are left out."""
         bags = bags.sort_by("place")
         sizes, features, weights = self.weights(bags)
         used, columns = np.unique(features, return_inverse=True)
         vectors = np.zeros((len(bags), len(used)), np.float32)
         vectors[np.repeat(np.arange(len(bags)), sizes), columns] = weights
-        return bags.append_column("topic", pa.array(ward_labels(vectors @ vectors.T, self.centroids.shape[1])))
+        wanted = self.centroids.shape[1]
+        topics = ward_labels(vectors @ vectors.T, wanted, SMALLEST_SEED * len(bags) / wanted)
+        return bags.append_column("topic", pa.array(topics)).filter(topics >= 0)
 
     def labelled(self, batches: Batches, names: list[str]) -> Iterator[pa.RecordBatch]:
         """The ``names`` columns of the bags and their nearest ``topic``, which is null for an empty bag."""
