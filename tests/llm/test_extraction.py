@@ -1,15 +1,16 @@
 import html
 import re
 from dataclasses import replace
-from itertools import product
+from itertools import compress, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nearmark.llm import jobs
+from nearmark.llm.block_features import block_features
 from nearmark.llm.composed_pages import CONTENT, PageComposer
-from nearmark.llm.extraction import MainTextExtractor
+from nearmark.llm.extraction import CAPACITY_PER_LOG_ODDS, MainTextExtractor
 from nearmark.llm.min_cut import source_side
 from nearmark.llm.page_blocks import read_page
 
@@ -178,3 +179,25 @@ def test_odd_rows(spark):
     found = MainTextExtractor.fit(pages).extract(pages).collect()
     assert [row.text for row in found] == ["", "", "", "\n".join(["a & b"] * 20_000), FIRST, FIRST, "�"]
     assert MainTextExtractor.fit(pages.limit(0)).extract(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("smoothness", [1.5, 20])
+def test_each_short_page_gets_the_best_of_all_its_labellings(general, smoothness):
+    extractor = replace(general, adjacency=smoothness)
+
+    def by_trying_all(page):
+        features = block_features(page)
+        gains = [round(CAPACITY_PER_LOG_ODDS * sum(row * extractor.weights)) for row in features]
+        edges = list(extractor._edges(page.blocks, features))
+
+        def value(chosen):
+            cut = sum(weight for a, b, weight in edges if chosen[a] != chosen[b])
+            return sum(compress(gains, chosen)) - cut, -sum(chosen)
+
+        best = max(product([False, True], repeat=len(gains)), key=value)
+        return "\n".join(block.text for block in compress(page.blocks, best))
+
+    short = [layout for layout in LAYOUTS.values() if len(read_page(layout).blocks) <= 12]
+    assert len(short) >= 3
+    for layout in short:
+        assert extractor.main_text(layout) == by_trying_all(read_page(layout))
