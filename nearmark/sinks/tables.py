@@ -25,6 +25,18 @@ class Version(NamedTuple):
     folder: Folder
 
 
+def current_versions(folder: Folder) -> list[Version]:
+    """The latest committed snapshot in a table's folder and the committed changes after it, oldest first."""
+    current = []
+    for entry in reversed(folder.entries()):
+        number, kind, *_ = [*entry.base_name.split("-"), None]
+        if number.isdigit() and folder.holds(f"{entry.base_name}/{COMMIT_MARKER}"):
+            current.append(Version(int(number), kind == "snapshot", folder / entry.base_name))
+            if current[-1].is_snapshot:
+                break
+    return current[::-1]
+
+
 class VersionedTable:
     """A table kept as numbered Parquet folders, for one writer at a time.
 
@@ -41,14 +53,7 @@ class VersionedTable:
 
     def versions(self) -> list[Version]:
         """The committed versions that make up the table now, oldest first."""
-        current = []
-        for entry in reversed(self.folder.entries()):
-            number, kind, *_ = [*entry.base_name.split("-"), None]
-            if number.isdigit() and self.folder.holds(f"{entry.base_name}/{COMMIT_MARKER}"):
-                current.append(Version(int(number), kind == "snapshot", self.folder / entry.base_name))
-                if current[-1].is_snapshot:
-                    break
-        return current[::-1]
+        return current_versions(self.folder)
 
     def latest(self) -> int:
         """The number of the last committed version, or -1 for a table never written."""
