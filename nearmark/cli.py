@@ -22,6 +22,7 @@ from nearmark.plans import refreshes, releases, validation
 from nearmark.plans.building import Build
 from nearmark.runtime import Scratch, output_folder, pin
 from nearmark.sinks.benchmarks import BenchmarkFolder
+from nearmark.sinks.leftovers import find_leftovers
 from nearmark.sinks.vector_files import FORM_SETTING, FORMS
 from nearmark.sources.downloads import FolderDownloads, TableDownloads
 from nearmark.sources.folders import FolderStore
@@ -83,6 +84,11 @@ def checksums(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(not findings.measures["passed"])
 
 
+def leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List what earlier runs have left in an output folder and no reader needs; deletes nothing."""
+    _present(find_leftovers(spark, args.folder), args.save, "kind", "path")
+
+
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute, in place, the ground truth that is missing, broken or out of date."""
     target = BenchmarkFolder(spark, Folder.at(args.folder))
@@ -119,7 +125,7 @@ def holdout(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the exact ground truth of a base and a query file."""
-    files.write_ground_truth(spark, args.base, args.queries, args.truth, args.k, args.metric)
+    files.write_ground_truth(spark, args.base, args.queries, args.truth, args.k, args.metric, args.progress)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--report", metavar="FOLDER", help="where to keep the findings")
     command(release, "folder target", saving)
     command(checksums, "folder", saving)
+    command(leftovers, "folder", saving)
     command(refresh, "folder", depth)
     option = command(inspect, "path", saving)
     option("--rows", type=int, default=0, help="also show this many vectors of each file")
@@ -182,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command(holdout, "source base queries", depth, draw)
     option("--count", type=int, default=DEFAULT_HOLDOUT, help="number of queries (default %(default)s)")
     option("--truth", metavar="FILE", help="also write ground truth")
-    command(search, "base queries truth", depth)("--metric", choices=METRICS, default=METRICS[0])
+    option = command(search, "base queries truth", depth)
+    option("--metric", choices=METRICS, default=METRICS[0])
+    option("--progress", metavar="FOLDER", help="keep the progress there, so that a stopped search can go on")
     option = command(run, "job tables", saving)
     option("--output", metavar="FOLDER", help="where a job that writes keeps its files")
     return parser

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearmark.functions.files import dataset_file, signature
-from nearmark.functions.sql import with_columns
+from nearmark.functions.sql import aggregate, with_columns
 from nearmark.functions.vectors import has_score
 from nearmark.operators.containers import KNOWN_ARRAYS, ROLE, missing_arrays
 from nearmark.operators.file_holdout import FileHoldout
@@ -28,6 +28,7 @@ from nearmark.runtime import Pinned, frees_scratch, pin, spread, task_count
 from nearmark.sinks.benchmarks import ground_truth_slabs
 from nearmark.sinks.commits import Commit
 from nearmark.sinks.reports import report
+from nearmark.sinks.search_progress import ResumableSearch
 from nearmark.sinks.vector_files import shard_number, write_files
 from nearmark.sources import hdf5, text
 from nearmark.sources.folders import FolderStore
@@ -235,11 +236,28 @@ def hold_out_queries(
         write_ground_truth(spark, base_target, query_target, truth_target, k)
 
 
+def _resumed_lists(base: Collection, queries: Queries, progress: str) -> DataFrame:
+    """The search is known by the base's paths, sizes and times, and by the queries with their depth and metric."""
+    listing = base.store.files().withColumn("root", F.lit(base.store.root.uri))
+    version = aggregate(listing, [], version="bit_xor(xxhash64(root, file_path, file_bytes, modified_at))")
+    signed = with_columns(version, dataset="''", signature=signature("version", f"'{queries.checksum}'"))
+    return ResumableSearch(base.store, pin(signed), queries, Folder.at(progress)).lists(base.ranges, base.nbytes)
+
+
 @frees_scratch
 def write_ground_truth(
-    spark: SparkSession, base: str, queries: str, target: str, k: int = DEFAULT_DEPTH, metric: str = "l2"
+    spark: SparkSession,
+    base: str,
+    queries: str,
+    target: str,
+    k: int = DEFAULT_DEPTH,
+    metric: str = "l2",
+    progress: str | None = None,
 ) -> None:
-    """Write, as ivecs padded with -1, the positions of each query's ``k`` best base rows."""
+    """Write, as ivecs padded with -1, the positions of each query's ``k`` best base rows.
+
+    With a folder for its ``progress``, a search that was stopped goes on after its last finished leg.
+    """
     if _extension(target) != "ivecs":
         raise ValueError(f"Cannot write {target}: ground truth needs the extension ivecs")
     searched = Collection.open(spark, base)
@@ -248,6 +266,9 @@ def write_ground_truth(
         raise ValueError(f"The base has {searched.dim} dimensions and the queries have {asked.dim}")
     rows = decode(asked.slabs, ["dataset"]).where(has_score("embedding", repr(metric)))
     prepared = Queries(rows.withColumnRenamed("vec_id", "query_id"), k, metric)
-    lists = prepared.after_pilot(searched.slabs, searched.nbytes).nearest(searched.slabs)
+    if progress is None:
+        lists = prepared.after_pilot(searched.slabs, searched.nbytes).nearest(searched.slabs)
+    else:
+        lists = _resumed_lists(searched, prepared, progress)
     whole_file = _literal_rows(spark, [{"dataset": "", "n_rows": asked.n_rows}])
     _write(ground_truth_slabs(whole_file, lists, k, asked.n_rows), target)

@@ -248,8 +248,13 @@ class Queries:
         if nbytes < int(base.sparkSession.conf.get(PILOT_SIZE_SETTING, str(DEFAULT_PILOT_BYTES))):
             return prepared
         tasks = nbytes // block_bytes(base) if self.tiled else in_place_tasks(base, nbytes)
-        pilot = merge_lists(prepared.partial_lists(base, max(2, math.isqrt(tasks))), self._by).drop("neighbor_ids")
-        informed = self.frame.join(pilot.hint("merge"), self._by, "left")
+        return self.bounded_by(merge_lists(prepared.partial_lists(base, max(2, math.isqrt(tasks))), self._by), nbytes)
+
+    def bounded_by(self, lists: DataFrame, base_bytes: int) -> Queries:
+        """These queries for a base of ``base_bytes``, each looking no further than the k-th entry of its list."""
+        prepared = copy.copy(self)
+        prepared._base_bytes = base_bytes
+        informed = self.frame.join(lists.select(*self._by, "dists").hint("merge"), self._by, "left")
         prepared.frame = pin(with_columns(informed, radius="least(radius, get(dists, k - 1))").drop("dists")).frame
         return prepared
 

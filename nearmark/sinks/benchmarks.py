@@ -12,6 +12,7 @@ from nearmark.operators.ordering import SPAN_BITS, positions
 from nearmark.operators.search import DEFAULT_DEPTH, LISTS, QUERY, Queries
 from nearmark.runtime import Pinned, pin
 from nearmark.sinks.reports import REPORTS
+from nearmark.sinks.search_progress import ResumableSearch, leg_count
 from nearmark.sinks.tables import VersionedTable
 from nearmark.sinks.vector_files import write_or_report
 from nearmark.sources.folders import FolderStore
@@ -59,7 +60,8 @@ class BenchmarkFolder:
 
     Every output is planned with a ``signature`` of its inputs and settings. It is finished if, when
     the folder was opened, its manifest had that signature. The ivecs layout has no room for
-    distances, so searches also keep their full results in the table ``_tables/neighbors``.
+    distances, so searches also keep their full results in the table ``_tables/neighbors``. Those
+    of more than one leg keep their progress in ``_tables/progress``, and a rerun goes on from there.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder):
@@ -89,17 +91,26 @@ class BenchmarkFolder:
         due = self.unfinished(searches)
         if not due.rows:
             return None
-        base, asked = (store.read(requests_for(due.frame, role), due.measures[f"{role}_bytes"]) for role in SIDES)
+        asked = store.read(requests_for(due.frame, "query"), due.measures["query_bytes"])
         finite = decode(asked, ["dataset"]).where(is_finite("embedding"))
         queries = Queries(finite.withColumnRenamed("vec_id", "query_id"), k)
-        if isinstance(store, FolderStore):
-            # A pilot pays where the base is read in place. Blocks would have to be put together twice.
-            queries = queries.after_pilot(base, due.measures["base_bytes"])
-        self._neighbors.upsert(queries.nearest(base).join(due.as_lookup().select("dataset", "signature"), "dataset"))
+        lists = self._search(store, due, queries)
+        self._neighbors.upsert(lists.join(due.as_lookup().select("dataset", "signature"), "dataset"))
         targets = due.frame.select("dataset", *OUTPUT, "query.n_rows")
         slabs = ground_truth_slabs(targets, self.neighbor_lists(due), k, queries.count)
         return write_or_report(slabs.join(due.as_lookup(targets), "dataset"), self.folder)
 
+    def _search(self, store: FileStore, searches: Pinned, queries: Queries) -> DataFrame:
+        """Pilots and legs pay where the base is read in place. Blocks would have to be put together for each."""
+        requests, nbytes = requests_for(searches.frame, "base"), searches.measures["base_bytes"]
+        if not isinstance(store, FolderStore):
+            return queries.nearest(store.read(requests, nbytes))
+        progress = self.folder / "_tables/progress"
+        if leg_count(requests.sparkSession, nbytes) > 1 or progress.entries():
+            return ResumableSearch(store, searches, queries, progress).lists(store.ranges(requests), nbytes)
+        base = store.read(requests, nbytes)
+        return queries.after_pilot(base, nbytes).nearest(base)
+
     def neighbor_lists(self, searches: Pinned) -> DataFrame:
         """The stored lists, with distances, of finished ``searches``."""
         current = self._neighbors.read().join(searches.as_lookup(), ["dataset", "signature"], "left_semi")
