@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearmark.functions.sql import aggregate, with_columns
+from nearmark.functions.sql import aggregate, first_label, with_columns
 from nearmark.llm.joins import attach
 from nearmark.llm.ranking import rank_within
 from nearmark.runtime import Pinned, pin
@@ -66,6 +66,20 @@ def fold(leaf: str, proof: str) -> str:
     return f"aggregate({proof}, {leaf}, (node, step) -> sha2(concat(step.before, node, step.after), 256))"
 
 
+def check_proofs(rows: DataFrame, root: str | None, shape: TreeShape = TreeShape()) -> DataFrame:
+    """``doc_id`` of rows that come with their ``proof``, and whether each is ``verified`` by a trusted ``root`` alone.
+
+    This is the recipient's side: it takes no manifest and no shuffle. Siblings must be whole digests, fewer than the
+    fanout. Otherwise a committed text that quotes the digest of a forged row could pose as that row's parent.
+    Every row is judged, repeated ones too. A null proof, or a null in one, fails, and so does all without a root.
+    """
+    sides = ("step.before", "step.after")
+    digests = " AND ".join(f"length({side}) % {DIGEST_CHARS} = 0 AND {side} NOT RLIKE '[^0-9a-f]'" for side in sides)
+    is_run = f"{digests} AND length(step.before || step.after) < {DIGEST_CHARS * shape.fanout}"
+    holds = F.expr(f"forall(proof, step -> {is_run})") & (F.expr(fold(shape.leaf(), "proof")) == F.lit(root))
+    return rows.select("doc_id", F.coalesce(holds, F.lit(False)).alias("verified"))
+
+
 def _step(run: str, place: str, level: int) -> str:
     """SQL for what ``level`` adds to the proof of the node at ``place`` in a joined ``run``; nothing above the top."""
     start = f"{DIGEST_CHARS} * int({place})"
@@ -115,6 +129,12 @@ class _Forest:
             tiers.append(pin(firsts.selectExpr("tree", "height", "subtree AS position", "digest")).frame)
         return cls(shape, tiers)
 
+    def leaves_unlike(self, other: _Forest) -> DataFrame:
+        """The leaves of those aligned subtrees whose stored top ``other`` does not have in the same place."""
+        tops = self.tiers[1].join(other.tiers[1].hint("merge"), ["tree", "position", "digest"], "left_anti")
+        leaves = with_columns(self.tiers[0], subtree=f"position DIV {self.shape.span}")
+        return attach(leaves, pin(tops.selectExpr("tree", "position AS subtree")), *SUBTREE, how="left_semi")
+
     def prove(self, wanted: Pinned, crowns: DataFrame, tier: int = 0) -> DataFrame:
         """Add the ``proof`` of the node at each wanted ``tree`` and ``position``; other subtrees are not touched.
 
@@ -209,6 +229,22 @@ class Manifest:
         verified = "coalesce(folded_root = root, false) AS verified"
         return folded.selectExpr("doc_id", "leaf", "subroot", "root", "proof", "folded_root", verified)
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """The ids whose rows differ between two versions of a dataset, from their manifests alone.
+
+        Per ``doc_id``, the null one included: how many rows ``n_added`` and ``n_removed`` it has, repeated ones each
+        counting, and its ``change``: 'added', 'removed' or, with both, 'changed'. Subtrees with equal stored tops are
+        passed over. An edit thus opens one subtree, while an insertion shifts, and opens, the rest of its source.
+        """
+        if self._rows.shape != earlier._rows.shape:
+            raise ValueError(f"Cannot compare a manifest of {self._rows.shape} with one of {earlier._rows.shape}")
+        gained = self._rows.leaves_unlike(earlier._rows).selectExpr("doc_id", "digest", "1 AS gain")
+        lost = earlier._rows.leaves_unlike(self._rows).selectExpr("doc_id", "digest", "-1 AS gain")
+        balances = aggregate(gained.union(lost), ["doc_id", "digest"], gain="sum(gain)").where("gain != 0")
+        counts = aggregate(balances, ["doc_id"], n_added="sum(greatest(gain, 0))", n_removed="sum(greatest(-gain, 0))")
+        change = first_label({"added": "n_removed = 0", "removed": "n_added = 0"}, "'changed'")
+        return with_columns(counts, change=change)
+
     def _leaves(self) -> DataFrame:
         return self._rows.tiers[0].selectExpr("doc_id", "tree", "position", "digest AS leaf")
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from nearmark.llm.merkle import Manifest, TreeShape
+from nearmark.llm.merkle import Manifest, TreeShape, check_proofs
 from nearmark.llm.ranking import rank_within
 from nearmark.llm.summaries import audit_against
 from nearmark.runtime import BROADCAST_LIMIT_SETTING
@@ -79,6 +79,53 @@ def test_rows_that_share_an_id_verify_and_strangers_do_not(spark, saved):
     assert_same_rows(checked.selectExpr("doc_id", "leaf IS NOT NULL", "verified"), expected)
 
 
+def proved(spark, rows):
+    fields = "doc_id bigint, source string, lang string, n_chars bigint, text string"
+    frame = spark.createDataFrame(rows, f"{fields}, proof array<struct<before: string, after: string>>")
+    return frame.coalesce(2).withColumns({name: F.lit("extra") for name in ("step", "node", "verified", "root")})
+
+
+def test_a_recipient_checks_rows_with_nothing_but_the_root(spark):
+    rows = ROWS[:40] + ODD
+    found = plain.merkle_proofs(rows)
+    root, proofs = found[0][3], {doc_id: proof for doc_id, *_, proof in found}
+    sound = [{**sent, "proof": proofs[sent["doc_id"]]} for sent in rows + rows[:1]]
+    # Damage made up for the test.
+    faults = [{"text": "other"}, {"proof": None}, {"proof": []}, {"proof": [None]}, {"proof": [(None, "")]}]
+    presented = proved(spark, sound + [{**sound[0], **fault} for fault in faults])
+    expected = [(sent["doc_id"], True) for sent in sound] + [(sound[0]["doc_id"], False)] * len(faults)
+    assert_same_rows(check_proofs(presented, root), expected)
+    assert check_proofs(presented, None).where("verified").isEmpty()
+
+
+def test_a_text_that_quotes_a_forged_leaf_cannot_pose_as_its_parent(spark):
+    # A forgery made up for the test.
+    forged = row(2, "a", "never committed")
+    quoting = row(1, "a", plain.leaf(forged))
+    root, proof = plain.leaf(quoting), [("1:11:a2:en2:6464:", "")]
+    assert plain.folded(plain.leaf(forged), proof) == root
+    assert_same_rows(check_proofs(proved(spark, [{**forged, "proof": proof}]), root), [(2, False)])
+
+
+def test_changes_between_versions_open_only_the_subtrees_that_differ(spark, saved, configure):
+    configure({BROADCAST_LIMIT_SETTING: 0})
+    edited, moved = {**ROWS[100], "text": None}, {**ODD[1], "source": "new"}
+    rows = [*ROWS[:100], edited, *ROWS[101:], ODD[0], moved, ODD[3], *TIED[1:], TIED[2], row(4000, "y", "")]
+    earlier, later = Manifest.load(spark, saved), Manifest.build(table(spark, rows), TreeShape(fanout=3, stride=2))
+    expected = [(edited["doc_id"], 1, 1, "changed"), (2001, 1, 1, "changed"), (2002, 0, 1, "removed")]
+    expected += [(None, 0, 1, "removed"), (3000, 1, 0, "added"), (4000, 1, 0, "added")]
+    assert_same_rows(later.changes_since(earlier), expected)
+    assert later._rows.leaves_unlike(earlier._rows).where("tree = '+a'").count() == 9
+    assert later.changes_since(later).isEmpty()
+
+
+def test_all_rows_are_new_since_an_empty_table_and_other_shapes_are_refused(spark, saved):
+    empty, few = Manifest.build(table(spark, [])), Manifest.build(table(spark, TIED))
+    assert_same_rows(few.changes_since(empty), [(None, 2, 0, "added"), (3000, 4, 0, "added")])
+    with pytest.raises(ValueError, match="Cannot compare"):
+        few.changes_since(Manifest.load(spark, saved))
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     lone = plain.leaf(ROWS[0])
     assert proofs_of(Manifest.build(table(spark, ROWS[:1])).proofs()) == [(ROWS[0]["doc_id"], lone, lone, lone, [])]
