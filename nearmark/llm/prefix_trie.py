@@ -193,3 +193,23 @@ class PrefixTrie:
             nodes = _nodes_of_many_bands(pin(prefixes).frame, sharding)
         rooted = with_columns(nodes, parent="IF(depth > 0, parent, NULL)")
         return cls(rooted, paths.frame.select("conv_id", "depth", "node", "is_last"))
+
+    def look_up(self, turns: DataFrame, conv_ids: DataFrame | None = None, tokens: str = "length(text)") -> DataFrame:
+        """How far other conversations, given as for :meth:`build`, follow this trie: what a cache of it would spare.
+
+        Per ``conv_id``: its ``n_turns`` and ``n_tokens``, the ``known_turns`` and ``known_tokens`` of its longest
+        prefix that is a node, and that node's smallest member ``known_from``, which is null if the trie is empty.
+        All depths are looked up at once, by their digests, and prefixes that very many share are salted.
+        """
+        asked = prefix_paths(turns, conv_ids, tokens).frame.select("conv_id", "depth", "node", "n_tokens")
+        known = pin(self.nodes.selectExpr("node", "depth", "conv_id AS known_from"))
+        if_known = "FILTER (WHERE known_from IS NOT NULL)"
+        return aggregate(
+            attach_skewed(asked, known, "node", "depth", how="left"),
+            ["conv_id"],
+            n_turns="max(depth)",
+            n_tokens="sum(n_tokens)",
+            known_turns=f"coalesce(max(depth) {if_known}, 0)",
+            known_tokens=f"coalesce(sum(n_tokens) {if_known}, 0)",
+            known_from=f"max_by(known_from, depth) {if_known}",
+        )

@@ -119,3 +119,16 @@ def trie(conversations):
         parent = members[node[:-1]][0] if node else None
         rows.append((ids[0], len(node), parent, len(ids), len(below), leaves[node], saved[node], ends))
     return rows
+
+
+def looked_up(stored, asked):
+    """The rows of ``PrefixTrie.look_up``, by comparing every prefix with every stored conversation."""
+
+    def size(turns):
+        return sum(len(text) for _, text in turns)
+
+    for conv_id, turns in asked.items():
+        depths = reversed(range(len(turns) + 1))
+        matches = ((depth, key) for depth in depths for key in sorted(stored) if stored[key][:depth] == turns[:depth])
+        depth, member = next(matches, (0, None))
+        yield conv_id, len(turns), size(turns), depth, size(turns[:depth]), member

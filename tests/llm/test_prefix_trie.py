@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from nearmark.llm import prefix_trie
+from nearmark.llm import joins, prefix_trie
 from nearmark.llm.perfect_hash import ABSENT, PerfectHash
 from nearmark.llm.prefix_trie import PrefixTrie, Sharding
 from nearmark.llm.prefixes import prefix_paths
@@ -108,3 +108,17 @@ def test_repeated_keys_and_colliding_digests_are_errors():
     digests = {"node": [b"n" * 16] * 2, "parent": [b"p" * 16] * 2, "said": [b"a" * 16, b"b" * 16]}
     with pytest.raises(ValueError, match="same digest"):
         prefix_trie._NodeTable(pa.table({**digests, "depth": [1, 1]}), 4)
+
+
+def test_other_conversations_are_followed_as_far_as_the_trie_goes(spark, configure, monkeypatch):
+    conversations = list(branching(90, 9).items())
+    stored, asked = dict(conversations[:40]), {**dict(conversations[30:]), 1: [("user", "new" * 100_000)], 2: []}
+    trie = PrefixTrie.build(*turns_of(spark, stored))
+    configure({BROADCAST_LIMIT_SETTING: 0})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    assert_same_rows(trie.look_up(*turns_of(spark, asked)), list(plain.looked_up(stored, asked)))
+
+
+def test_an_empty_trie_knows_nothing(spark):
+    asked = table(spark, [(1, None, None, None), (1, 0, "user", "hi"), (1, 0, "user", "hi"), (None, 0, "user", "hi")])
+    assert_same_rows(PrefixTrie.build(table(spark, [])).look_up(asked), [(1, 3, 4, 0, 0, None)])
