@@ -38,8 +38,9 @@ class Recipe:
     """What to aim for: ``token_share`` of all tokens, divided in each dimension by weights.
 
     ``weights`` maps a dimension to the weights of its values; values that it does not list get nothing. In
-    the other dimensions a value weighs its tokens to the power ``smoothing``, which favours the small ones.
-    Topics are flattened like that within each language, so that their targets never contradict the languages'.
+    the other dimensions a value weighs its tokens to the power ``smoothing``, which favours the small ones,
+    but is never asked for more than it has. Topics are flattened like that within each language, so that their
+    targets never contradict the languages'.
     """
 
     token_share: float = 0.5
@@ -101,9 +102,19 @@ def profile_documents(documents: DataFrame, topics: Clustering | str = Clusterin
     return found.selectExpr("doc_id", *DIMENSIONS, "n_words AS n_tokens")
 
 
+def _within_reach(targets: DataFrame) -> DataFrame:
+    """What a value is too small to give falls to the others, in proportion to the tokens that they have left.
+
+    Otherwise one rare value would lower its dimension's total, and no target of the other dimensions could be met.
+    """
+    asked = pin(targets, excess="sum(greatest(target - available, 0))", room="sum(greatest(available - target, 0))")
+    part = asked.measures["excess"] / (asked.measures["room"] or 1.0)
+    return with_columns(asked.frame, target=f"least(target + {part}D * greatest(available - target, 0), available)")
+
+
 def _targets(cells: Pinned, dimension: str, recipe: Recipe) -> DataFrame:
     """Each value of the dimension with the tokens that it has and the tokens that it should give."""
-    values = cells.frame.groupBy(dimension).agg(F.sum("tokens").alias("available"))
+    values = cells.gathered.groupBy(dimension).agg(F.sum("tokens").alias("available"))
     weight = F.pow("available", recipe.smoothing)
     if dimension in recipe.weights:
         listed = recipe.weights[dimension]
@@ -111,7 +122,8 @@ def _targets(cells: Pinned, dimension: str, recipe: Recipe) -> DataFrame:
         weight = F.coalesce(F.try_element_at(lookup, dimension), F.lit(0.0))
     weighted = pin(values.withColumn("weight", weight), total="sum(weight)")
     per_weight = recipe.token_share * cells.measures["tokens"] / (weighted.measures["total"] or 1.0)
-    return weighted.frame.select(dimension, "available", (F.col("weight") * per_weight).alias("target"))
+    targets = weighted.frame.select(dimension, "available", (F.col("weight") * per_weight).alias("target"))
+    return targets if dimension in recipe.weights else _within_reach(targets)
 
 
 def _topic_targets(cells: Pinned, languages: DataFrame, smoothing: float) -> DataFrame:

@@ -78,6 +78,16 @@ def test_topics_within_languages_are_flattened_without_moving_the_languages(spar
     assert targets["Sport"] / targets["Recht"] == pytest.approx(3**0.7) and targets["verse"] == pytest.approx(2)
 
 
+def test_a_rare_language_gives_all_it_has_and_every_target_is_still_met(profiles):
+    with_rare = profiles.selectExpr("* EXCEPT (lang, topic)", "IF(doc_id < 100, 'rare', lang) AS lang")
+    with_topics = with_rare.selectExpr("*", "concat(lang, doc_id DIV 7 % 2) AS topic")
+    marginals = mix_to_targets(with_topics).marginals.collect()
+    assert [row.expected for row in marginals] == pytest.approx([row.target for row in marginals], rel=1e-3)
+    languages = {row.value: row for row in marginals if row.dimension == "lang"}
+    assert languages["rare"].target == languages["rare"].available
+    assert sum(2 * row.target - row.available for row in languages.values()) == pytest.approx(0, abs=1e-6)
+
+
 def test_job_flattens_the_languages(spark, corpus, corpus_texts):
     rows, available, expected = jobs.mix_sources(spark, corpus).collect(), Counter(), Counter()
     assert {row.doc_id: row.n_tokens for row in rows} == {
