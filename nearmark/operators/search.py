@@ -75,14 +75,17 @@ def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     return rows[np.argsort(copies, kind="stable")][arrow.places_in_runs(np.bincount(copies)) < k]
 
 
-def _base_rows(block: pa.Table, metric: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and vectors of a block. Slabs still hold the rows that have no score."""
+def _base_rows(block: pa.Table, metric: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors of a block. Slabs still hold the rows that have no score.
+
+    They are decoded in portions, since bytes take many times their room once they are floats with ids.
+    """
     if "data" not in block.column_names:
-        return block["vec_id"].to_numpy(), arrow.to_matrix(block["embedding"])
-    rows = SlabRows(block)
-    vectors = rows.components()
-    has_score = np.isfinite(vectors).all(axis=1) & (metric != "cosine" or vectors.any(axis=1))
-    return rows.positions()[has_score], vectors[has_score].astype(np.float32, copy=False)
+        yield block["vec_id"].to_numpy(), arrow.to_matrix(block["embedding"])
+        return
+    for positions, vectors in SlabRows(block).in_portions():
+        has_score = np.isfinite(vectors).all(axis=1) & (metric != "cosine" or vectors.any(axis=1))
+        yield positions[has_score], vectors[has_score].astype(np.float32, copy=False)
 
 
 class TopK(BlockTask):
@@ -98,11 +101,11 @@ class TopK(BlockTask):
         self._best = _Lists(queries, np.full(shape, -1), np.full(shape, np.inf))
 
     def add(self, block: pa.Table) -> Iterable[pa.RecordBatch]:
-        ids, vectors = _base_rows(block, self._metric)
-        for asked, rows in self.meetings(block, _contenders(ids, vectors, self.k)):
-            met = ids[rows], vectors.take(rows, 0)
-            for some in row_ranges(len(asked), self.queries.shape[1]):
-                self._compare(asked[some], *met)
+        for ids, vectors in _base_rows(block, self._metric):
+            for asked, rows in self.meetings(block, _contenders(ids, vectors, self.k)):
+                met = ids[rows], vectors.take(rows, 0)
+                for some in row_ranges(len(asked), self.queries.shape[1]):
+                    self._compare(asked[some], *met)
         return ()
 
     def _compare(self, asked: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:

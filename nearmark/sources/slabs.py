@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from nearmark.functions import arrow
+from nearmark.functions.distances import row_ranges
 from nearmark.functions.sql import schema_with
 from nearmark.sources.layouts import LAYOUTS, Layout
 
@@ -45,8 +46,8 @@ class SlabRows:
             starts |= _starts_slab(pc.binary_length(batch["data"]).to_numpy())
             yield from map(cls, arrow.runs(batch, starts))
 
-    def components(self) -> np.ndarray:
-        return np.ascontiguousarray(self.records[:, self.layout.row_header :]).view(self.layout.dtype)
+    def components(self, rows: slice = slice(None)) -> np.ndarray:
+        return np.ascontiguousarray(self.records[rows, self.layout.row_header :]).view(self.layout.dtype)
 
     def mended(self) -> np.ndarray:
         """The records of a record layout, each with the file's dimension as its header."""
@@ -57,6 +58,14 @@ class SlabRows:
     def positions(self) -> np.ndarray:
         return np.repeat(self.slabs["first_row"].to_numpy(), self.counts) + arrow.places_in_runs(self.counts)
 
+    def in_portions(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The positions and components of all records, a bounded number at a time."""
+        ends = self.counts.cumsum()
+        shifts = self.slabs["first_row"].to_numpy() - (ends - self.counts)
+        for rows in row_ranges(len(self.records), self.records.shape[1] // self.layout.dtype.itemsize):
+            places = np.arange(rows.start, rows.stop)
+            yield places + shifts[ends.searchsorted(places, "right")], self.components(rows)
+
     def one_by_one(self, labels: Sequence[str], **columns: pa.Array) -> pa.RecordBatch:
         """A row per record: its slab's labels, its position as ``vec_id``, and ``columns``."""
         slab = np.repeat(np.arange(len(self.counts)), self.counts)

@@ -8,8 +8,10 @@ import pyarrow as pa
 
 from nearmark.functions import arrow
 from nearmark.operators.cell_index import _Probe, _ProbingTopK
-from nearmark.operators.search import QUERY
+from nearmark.operators.search import QUERY, TopK
 from nearmark.operators.side_input import BlockTask, map_tiles
+from nearmark.sources.layouts import LAYOUTS
+from nearmark.sources.slabs import encoded
 from tests.brute_force import distances
 
 
@@ -73,6 +75,18 @@ def test_the_visitors_of_cells_take_little_more_room_than_their_lists_of_cells()
     assert found_by(task)[::99] == reachable
 
 
+def test_slabs_of_bytes_are_searched_without_widening_them_all_at_once():
+    points = np.random.default_rng(2).integers(0, 256, (400_000, 32), np.uint8)
+    counts = np.array([150_001, 1, 99_998, 150_000])
+    columns = {"layout": ["bvecs"] * 4, "dim": [32] * 4, "first_row": counts.cumsum() - counts}
+    slabs = pa.table({**columns, "data": encoded(points, LAYOUTS["bvecs"], counts)}).take([2, 1, 3, 0])
+    queries = points[[0, 150_000, 150_001, 150_002, 399_999]]
+    with needing_less_than(32):
+        task = TopK(asking(queries, 20), QUERY)
+        task.add(slabs)
+    assert found_by(task) == [nearest(points.astype(float), query.astype(float), 20) for query in queries]
+
+
 def test_the_output_of_a_tile_leaves_as_it_is_made(spark):
     class Inflate(BlockTask):
         def __init__(self, side):
