@@ -24,6 +24,7 @@ TILE_PAIRS = 1 << 23
 SMALL_TILE_PAIRS = 1 << 17
 TILE_ROWS = 256
 RESCORED_COMPONENTS = 1 << 14
+RESCORED_PAIRS = 1 << 17
 # Beyond these, single precision overflows or its error bound says nothing.
 LARGEST_SINGLE_VALUE = 1e15
 LARGEST_SINGLE_DIM = 50_000
@@ -158,7 +159,8 @@ def close_pairs(
     """Yield ``(query rows, base rows, exact scores)``, ordered by query row.
 
     Every query's ``k`` best pairs and all their ties are among them, except for pairs that score
-    worse than its entry in ``bounds``. A query's pairs all come in the same batch.
+    worse than its entry in ``bounds``. A query's pairs all come in the same batch, and
+    batches hold fewer queries where masses of pairs tie.
     """
     estimates = ScoreEstimates(queries, base, metric)
     for rows, tile in estimates.tiles():
@@ -167,10 +169,12 @@ def close_pairs(
         if close is None or np.count_nonzero(close) > 2 * k * len(tile):
             kth = estimates.widened(rows, _kth_or_above(tile, k) + estimates.shift[rows])
             close = estimates.may_reach(rows, tile, np.minimum(worst, kth))
-        query_rows, base_rows = np.divmod(_few_marked(close), len(base))
-        query_rows += rows.start
-        if len(query_rows):
-            yield query_rows, base_rows, exact_scores(queries, base, query_rows, base_rows, metric)
+        is_crowded = np.count_nonzero(close) > RESCORED_PAIRS
+        for some in row_ranges(*close.shape, RESCORED_PAIRS if is_crowded else close.size):
+            query_rows, base_rows = np.divmod(_few_marked(close[some]), len(base))
+            query_rows += rows.start + some.start
+            if len(query_rows):
+                yield query_rows, base_rows, exact_scores(queries, base, query_rows, base_rows, metric)
 
 
 def nearest_first(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:

@@ -158,9 +158,10 @@ def merge_lists(partial: DataFrame, by: Sequence[str] = QUERY) -> DataFrame:
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
         for batch in filter(len, batches):
-            merged = _merge_runs(pa.concat_batches([*unfinished, batch]), by).cast(batch.schema)
-            yield merged[:-1]
-            unfinished = [merged[-1:]]
+            for some in row_ranges(len(batch), pc.max(batch["k"]).as_py(), LISTED_AT_A_TIME):
+                merged = _merge_runs(pa.concat_batches([*unfinished, batch[some]]), by).cast(batch.schema)
+                yield merged[:-1]
+                unfinished = [merged[-1:]]
         yield from unfinished
 
     grouped = partial.select(*by, "k", "neighbor_ids", "dists").repartition(*by).sortWithinPartitions(*reversed(by))

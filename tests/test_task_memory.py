@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from nearmark.functions import arrow
 from nearmark.operators.cell_index import _Probe, _ProbingTopK
-from nearmark.operators.search import QUERY, TopK
+from nearmark.operators.search import QUERY, TopK, merge_lists
 from nearmark.operators.side_input import BlockTask, map_tiles
 from nearmark.sources.layouts import LAYOUTS
 from nearmark.sources.slabs import encoded
@@ -87,6 +87,23 @@ def test_slabs_of_bytes_are_searched_without_widening_them_all_at_once():
     assert found_by(task) == [nearest(points.astype(float), query.astype(float), 20) for query in queries]
 
 
+def test_masses_of_tied_pairs_are_scored_in_portions():
+    corners = np.random.default_rng(3).choice([-1.0, 1.0], (20_000, 24))
+    queries = np.vstack([np.zeros((80, 24)), corners[:3]])
+    base = table("vec_id", corners)
+    with needing_less_than(40):
+        task = TopK(asking(queries, 5), QUERY)
+        task.add(base)
+    assert found_by(task) == [[0, 1, 2, 3, 4]] * 80 + [nearest(corners, query, 5) for query in corners[:3]]
+
+
+def test_the_lists_of_a_query_are_merged_across_portions(spark):
+    lists = ["array(id) AS neighbor_ids", "array(double(-id)) AS dists"]
+    partial = spark.range(90).selectExpr("'d' AS dataset", "id % 3 AS query_id", "20000 AS k", *lists)
+    merged = {row.query_id: row.neighbor_ids for row in merge_lists(partial).collect()}
+    assert merged == {query: list(range(query, 90, 3))[::-1] for query in range(3)}
+
+
 def test_the_output_of_a_tile_leaves_as_it_is_made(spark):
     class Inflate(BlockTask):
         def __init__(self, side):
